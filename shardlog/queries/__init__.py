@@ -5,13 +5,3 @@ have scalar columns only, with bytes given as their length and MD5. Jobs that st
 to a fresh folder under ``spark.checkpoint.dir`` and return what they read back. Streaming jobs run
 over a replay of their table and are stopped and restarted midway.
 """
-
-# The captured logs' deployment, and the year of their yearless times.
-ENV = "production"
-YEAR = 2024
-
-# The example sink refuses longer messages.
-SINK_MESSAGE_LIMIT = 1024
-
-# The name under which a whole captured table is stored as one load.
-WHOLE_TABLE = "capture"

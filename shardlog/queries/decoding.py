@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from shardlog.operators import decode, json_text
 from shardlog.operators.decode import CONTAINER_COLUMNS, LOG_COLUMNS
 from shardlog.plans import ingest
-from shardlog.queries import ENV, YEAR
+from shardlog.queries.capture import ENV, YEAR, decoded_lines
 from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
 
 
-def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured log lines with everything that decoding adds, for the reports built on them."""
-    return decode.decode_logs(read_table(spark, data_dir, "log_lines"), ENV, YEAR)
-
-
 def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, host, program and body of each syslog line."""
     parsed = decode.parse_syslog(read_table(spark, data_dir, "log_lines"), year=YEAR)

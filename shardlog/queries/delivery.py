@@ -9,7 +9,7 @@ from shardlog.functions.payloads import byte_length, or_no_bytes
 from shardlog.operators import batching, progress, stats, transform
 from shardlog.operators.batching import QUEUE
 from shardlog.plans import delivery as delivery_jobs
-from shardlog.queries import ENV, SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR
+from shardlog.queries.capture import ENV, SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR
 from shardlog.sinks.batch_sinks import FolderSink
 from shardlog.sources.tables import read_table
 from shardlog.workspace import work_folder

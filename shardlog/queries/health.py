@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import forecast, log_health, stream_health
-from shardlog.queries.decoding import decoded_lines
+from shardlog.queries.capture import decoded_lines
 from shardlog.sources.tables import read_table
 from shardlog.workspace import materialize
 

@@ -11,7 +11,7 @@ from shardlog.operators import batching
 from shardlog.operators.records import RECORD_KEY
 from shardlog.plans.daily import EventArchive, TaskInventory, daily_loads
 from shardlog.plans.ingest import log_tables
-from shardlog.queries import ENV, YEAR
+from shardlog.queries.capture import ENV, YEAR
 from shardlog.sinks.tables import Table
 from shardlog.sources.replay import Replay
 from shardlog.sources.tables import read_table, table_path

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import log_content, requests, templates
 from shardlog.plans.learning import learn_log_levels
-from shardlog.queries import WHOLE_TABLE
-from shardlog.queries.decoding import decoded_lines
+from shardlog.queries.capture import WHOLE_TABLE, decoded_lines
 from shardlog.sinks.tables import Table
 from shardlog.sources.tables import read_table
 from shardlog.workspace import work_folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardlog.operators import bundles, records, resharding, unbundle
 from shardlog.operators.records import RECORD_KEY
 from shardlog.plans import records as record_jobs
-from shardlog.queries import WHOLE_TABLE
+from shardlog.queries.capture import WHOLE_TABLE
 from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
 

@@ -8,7 +8,7 @@ from shardlog.analytics import routing as reports
 from shardlog.operators import routes
 from shardlog.plans import routing as routing_jobs
 from shardlog.plans.ingest import MESSAGE_KEY
-from shardlog.queries import WHOLE_TABLE, YEAR
+from shardlog.queries.capture import WHOLE_TABLE, YEAR
 from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
 
