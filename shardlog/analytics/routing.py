@@ -12,9 +12,9 @@ from shardlog.operators.ordering import OrderedGroups, with_run_successors
 from shardlog.operators.routes import (
     ROUTE_TYPES,
     explode_routes,
-    extract_route_meta,
     is_complete,
     metrics_routes,
+    owning_team,
     resolve_route_values,
 )
 from shardlog.workspace import materialize
@@ -35,7 +35,7 @@ def audit_routing_rules(entries: DataFrame) -> DataFrame:
     )
     return (
         resolve_route_values(explode_routes(entries))
-        .groupBy("team", "rule_name", "route_type", verdict.alias("verdict"))
+        .groupBy(owning_team().alias("team"), "rule_name", "route_type", verdict.alias("verdict"))
         .agg(
             F.count("*").alias("n_routes"),
             F.count_distinct("entry_id").alias("n_entries"),
@@ -78,8 +78,8 @@ def log_volume_by_team(entries: DataFrame) -> DataFrame:
     """
     totals = (F.sum("n_logs").alias("n_logs"), F.sum("n_bytes").alias("n_bytes"))
     volumes = (
-        extract_route_meta(add_container_meta(entries))
-        .withColumns({"n_logs": F.lit(1), "n_bytes": byte_length("rawlog")})
+        add_container_meta(entries)
+        .withColumns({"team": owning_team(), "n_logs": F.lit(1), "n_bytes": byte_length("rawlog")})
         .groupBy(F.to_date("arrival_ts").alias("arrival_date"), "team", or_empty("container_app").alias("app"))
         .agg(*totals)
     )

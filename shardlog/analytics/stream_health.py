@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.functions.payloads import byte_length
 from shardlog.functions.text import or_empty
-from shardlog.functions.times import HOUR, SECOND, period_start
+from shardlog.functions.times import HOUR, MINUTE, SECOND, period_start
 from shardlog.operators.batching import QUEUE
-from shardlog.operators.ordering import OrderedGroups, with_run_successors
-from shardlog.operators.records import RECORD_KEY, classify_payloads, drop_redelivered, validate_records
+from shardlog.operators.ordering import OrderedGroups, running_sum, with_run_successors
+from shardlog.operators.records import RECORD_KEY, SHARD_ORDER, classify_payloads, drop_redelivered, validate_records
 from shardlog.operators.unbundle import deaggregate_records
 from shardlog.sources.actions import parse_actions
+from shardlog.workspace import materialize
 
 
 def record_arrivals(records: DataFrame) -> DataFrame:
@@ -90,6 +93,67 @@ def consumer_lag_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def consumer_sessions(lines: DataFrame) -> DataFrame:
+    """One row per time that a shard's consumer was initialized, to expose crashes and failovers.
+
+    A session lasts until the shard is initialized again; lines before the first are session 0.
+    ``shutdown_reason`` is that of its first shutdown, and null if it has not had one.
+    ``n_unsaved_records`` were fetched after its last accepted checkpoint, so the next session reads
+    them again.
+    """
+    actions = parse_actions(lines).where("error is null")
+    steps = materialize(
+        actions.selectExpr(
+            "shard_id",
+            "received_at",
+            "action_id",
+            "shutdown_reason",
+            "int(action = 'initialize') as starts",
+            "int(action = 'checkpoint' and refusal is null) as saves",
+            "coalesce(array_size(records), 0) as n_records",
+        )
+    )
+    numbered = OrderedGroups.of(steps, ["shard_id"], ["received_at", "action_id"]).scan(
+        session_no=running_sum(F.col("starts")), n_saves=running_sum(F.col("saves"))
+    )
+    between_saves = numbered.rows.groupBy("shard_id", "session_no", "n_saves").agg(
+        F.sum("n_records").alias("n_records"),
+        F.sum("saves").alias("saves"),
+        F.min("received_at").alias("started_at"),
+        F.max("received_at").alias("last_action_at"),
+        F.expr("min(if(shutdown_reason is null, null, struct(received_at, action_id, shutdown_reason))) as shutdown"),
+    )
+    return between_saves.groupBy("shard_id", "session_no").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("last_action_at").alias("last_action_at"),
+        F.sum("n_records").alias("n_records"),
+        F.sum("saves").alias("n_checkpoints"),
+        F.max_by("n_records", "n_saves").alias("n_unsaved_records"),
+        F.min("shutdown")["shutdown_reason"].alias("shutdown_reason"),
+    )
+
+
+def producer_retries(records: DataFrame, within: timedelta = MINUTE) -> DataFrame:
+    """The records that a producer put again, which no check of positions can tell from new ones.
+
+    A retry has the shard, partition key and payload of a record that arrived at most ``within``
+    before it. That record is named by ``prev_sequence`` and ``prev_sub``.
+    """
+    valid = validate_records(records.where("arrival_ts is not null")).where("payload is not null")
+    puts = valid.select(*RECORD_KEY, "partition_key", "arrival_ts", "position", F.sha2("payload", 256).alias("digest"))
+    same_data = OrderedGroups.of(
+        materialize(drop_redelivered(puts)), ["shard_id", "partition_key", "digest"], ["arrival_ts", *SHARD_ORDER]
+    )
+    linked = same_data.scan(previous=same_data.previous("sequence_number", "sub_sequence_number", "arrival_ts")).rows
+    return linked.where(F.col("arrival_ts") <= F.col("previous.arrival_ts") + F.lit(within)).selectExpr(
+        *RECORD_KEY,
+        "partition_key",
+        "previous.sequence_number as prev_sequence",
+        "previous.sub_sequence_number as prev_sub",
+        "unix_micros(arrival_ts) - unix_micros(previous.arrival_ts) as delay_us",
+    )
+
+
 def sink_outages(receipts: DataFrame) -> DataFrame:
     """One row per unbroken run of catastrophic sends from a shard to a tag's sink.
 

@@ -1,80 +1,108 @@
 """Learn the templates behind free-text logs, such as ``no label found for <*>``.
 
 Anything with a digit in it is a variable from the start. Word-valued variables are learned: if
-several lines are equal except for one word, that word is a slot. No two lines are ever compared.
-Each word is grouped under a hash of the rest of its line, so the work is linear in the words of the
-distinct lines.
+several lines are equal except for one word, that place is a slot, and it then also takes values of
+a few words. No two lines are ever compared. Each word is grouped under a hash of the rest of its
+line, so the work is linear in the words of the distinct lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlog.analytics.log_content import log_text
 from shardlog.functions.text import or_empty
-from shardlog.operators.frames import compute_once
+from shardlog.operators.frames import as_lookup
 from shardlog.operators.json_text import ensure_embedded_json
 from shardlog.workspace import materialize
 
 SLOT = "<*>"
 
 _WITH_DIGIT = r"(?<![\w.-])[A-Za-z_.-]*+[0-9][\w.-]*+"
-# A run of capitalised words is one name, so that "Old Fen" fills the same slot as "Norrvale".
-_TOKEN = r"\p{Lu}\S*+(?: \p{Lu}\p{Ll}\S*+)*+|\S+"
-_MIN_FIXED_WORDS = 2
+_MAX_SLOT_WORDS = 3
 
 
-def _masked(text: Column) -> Column:
-    """The text's distinct non-blank lines, with numbers masked. Repeated stack frames fold into one."""
+def _masked_lines(text: Column) -> Column:
+    """The text's distinct non-blank lines, with numbers masked."""
     spaced = F.regexp_replace(F.regexp_replace(text, _WITH_DIGIT, SLOT), r"[^\S\n]+", " ")
     return F.array_distinct(F.array_remove(F.split(F.trim(spaced), " ?\n ?"), ""))
 
 
-def _open_slots(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Replace, in the ``tokens`` of each ``line_id``, the words that vary while the rest stays."""
-    line_hash = F.expr("aggregate(transform(tokens, (token, place) -> xxhash64(token, place)), 0L, (a, b) -> a ^ b)")
-    words = (
-        compute_once(lines, "line_hash", line_hash)
-        .selectExpr("line_id", "line_hash", "posexplode(tokens) as (place, token)")
-        .selectExpr("line_id", "place", "token", "xxhash64(line_hash ^ xxhash64(token, place), place) as context")
+def _spans(lines: DataFrame) -> DataFrame:
+    """Each run of ``width`` words from ``place``, with a hash of the line around it as ``context``.
+
+    Words before the run are hashed with their distance from the line's start and those after it
+    with their distance from its end, so the context doesn't depend on the width.
+    """
+    words = lines.selectExpr("line_id", "size(words) as n_words", "posexplode(words) as (place, word)")
+    line = Window.partitionBy("line_id").orderBy("place")
+    from_end = F.bit_xor(F.xxhash64("word", F.col("place") - F.col("n_words")))
+    hashed = words.withColumns(
+        {
+            "before": F.bit_xor(F.xxhash64("word", "place")).over(line.rowsBetween(Window.unboundedPreceding, -1)),
+            "after": from_end.over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).bitwiseXOR(
+                from_end.over(line)
+            ),
+        }
+    )
+    afters = F.array(*(F.lead("after", extra).over(line) for extra in range(_MAX_SLOT_WORDS)))
+    return (
+        hashed.withColumn("afters", afters)
+        .selectExpr("line_id", "place", "word", "before", "posexplode(afters) as (extra, rest)")
+        .where("rest is not null")
+        .selectExpr("line_id", "place", "word", "extra + 1 as width", "xxhash64(before, rest) as context")
     )
+
+
+def _open_slots(lines: DataFrame, min_variants: int) -> DataFrame:
+    """Turn the ``words`` that vary into slots, unless the new slots would outnumber the words left."""
+    spans = _spans(lines)
     varying = (
-        words.select("context", "token")
-        .distinct()
+        spans.where("width = 1")
         .groupBy("context")
-        .agg(((F.count("*") >= min_variants) | F.bool_or(F.col("token") == SLOT)).alias("varies"))
+        .agg(((F.count_distinct("word") >= min_variants) | F.bool_or(F.col("word") == SLOT)).alias("varies"))
         .where("varies")
     )
-    slots = words.join(varying, "context", "left_semi").groupBy("line_id").agg(F.collect_set("place").alias("slots"))
-    opened = f"transform(tokens, (token, place) -> if(array_contains(slots, place), '{SLOT}', token))"
-    says_enough = f"size(filter(opened, token -> not contains(token, '{SLOT}'))) >= {_MIN_FIXED_WORDS}"
+    slots = (
+        spans.join(varying, "context", "left_semi")
+        .selectExpr("line_id", "place", "explode(sequence(place, place + width - 1)) as covered")
+        .groupBy("line_id")
+        .agg(F.expr("collect_set(place) as starts"), F.expr("collect_set(nullif(covered, place)) as absorbed"))
+    )
+    opened = f"""array_compact(transform(words, (word, place) -> case
+        when array_contains(absorbed, place) then null
+        when array_contains(starts, place) then '{SLOT}'
+        else word
+        end))"""
+    fixed_after, fixed_before = (f"size(array_remove({name}, '{SLOT}'))" for name in ("opened", "words"))
+    n_new_slots = f"(size(opened) - {fixed_after}) - (size(words) - {fixed_before})"
     return (
         lines.join(slots, "line_id", "left")
         .selectExpr("*", f"{opened} as opened")
-        .selectExpr("line_id", f"if({says_enough}, opened, tokens) as tokens")
+        .selectExpr("line_id", f"if({fixed_after} >= greatest({n_new_slots}, 1), opened, words) as words")
     )
 
 
 def mine_log_templates(entries: DataFrame, min_variants: int = 3, passes: int = 2) -> DataFrame:
     """One row per entry: its ``template``, a ``template_id`` that is a hash of it, and ``n_slots``.
 
-    A word becomes a slot where ``min_variants`` different words are seen. Each further pass finds
-    the slots that only show once others are open. A text of several lines has a line of template
-    for each distinct kind of line.
+    A place becomes a slot where ``min_variants`` different words are seen. Each further pass finds
+    the slots that only show once others are open. A text of several lines has one line of template
+    for each kind of line, so the frames of a stack trace fold into one.
     """
-    logs = ensure_embedded_json(entries).select("entry_id", _masked(or_empty(log_text())).alias("lines"))
+    logs = ensure_embedded_json(entries).select("entry_id", _masked_lines(or_empty(log_text())).alias("lines"))
     logs = materialize(logs.selectExpr("*", r"md5(array_join(lines, '\n')) as shape_id"))
-    shape_lines = logs.dropDuplicates(["shape_id"]).selectExpr("shape_id", "posexplode_outer(lines) as (place, line)")
-    shape_lines = materialize(shape_lines.withColumn("line_id", F.md5("line")))
-    lines = shape_lines.select("line_id", "line").distinct().select("line_id", F.regexp_extract_all("line", F.lit(_TOKEN), 0).alias("tokens"))
+    shapes = logs.dropDuplicates(["shape_id"]).selectExpr("shape_id", "posexplode_outer(lines) as (place, line)")
+    shapes = materialize(shapes.withColumn("line_id", F.md5("line")))
+    lines = shapes.select("line_id", "line").distinct().selectExpr("line_id", "split(line, ' ') as words")
     for _ in range(passes):
         lines = materialize(_open_slots(lines, min_variants))
-    in_order = "sort_array(collect_list(struct(place, array_join(tokens, ' ') as line))).line"
+    in_order = "sort_array(collect_list(struct(place, array_join(words, ' ') as line))).line"
     templates = (
-        shape_lines.join(lines, "line_id", "left")
+        shapes.join(lines, "line_id", "left")
         .groupBy("shape_id")
         .agg(F.expr(rf"array_join(array_distinct({in_order}), '\n') as template"))
         .selectExpr("*", "xxhash64(template) as template_id", r"regexp_count(template, r'<\*>') as n_slots")
     )
-    return logs.join(materialize(templates), "shape_id").select("entry_id", "template_id", "template", "n_slots")
+    return logs.join(as_lookup(templates), "shape_id").select("entry_id", "template_id", "template", "n_slots")

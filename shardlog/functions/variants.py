@@ -2,6 +2,9 @@
 
 Spark's variant casts convert freely, so that ``5`` reads as the text ``"5"`` and ``"5"`` as a
 number. Log data needs the opposite: a value of the wrong type is no value.
+
+Keys are read by casting to a struct, never through a path such as ``$.level``. Spark handles a
+path's missing key with an exception, which costs about as much as parsing the whole log.
 """
 
 from __future__ import annotations
@@ -15,55 +18,53 @@ from pyspark.sql import functions as F
 RESERVED_KEYS = ("prefix", "postfix", "decoder_msg_type", "timestamp", "hostname", "rawlog")
 
 
-def strings_at(value: Column | str, path: str = "$", shape: str = "string") -> Column:
-    """The value at ``path`` as ``shape``, a type whose leaves are ``string``.
+def loosely(value: Column | str, shape: str) -> Column:
+    """The value as the type ``shape``, converting scalars as needed. Parts that don't fit are null."""
+    return F.try_variant_get(value, "$", shape)
+
+
+def strictly(value: Column | str, shape: str = "string") -> Column:
+    """As :func:`loosely`, but a ``string`` in ``shape`` accepts JSON strings only.
 
-    Every part that has another JSON type than ``shape`` asks for is null. This rests on strings
-    being the only JSON values that Spark casts to binary.
+    This rests on strings being the only JSON values that Spark casts to binary.
     """
-    return F.try_variant_get(value, path, re.sub(r"\bstring\b", "binary", shape)).cast(shape)
+    return loosely(value, re.sub(r"\bstring\b(?!`)", "binary", shape)).cast(shape)
 
 
-def only_strings_at(value: Column | str, path: str, shape: str) -> Column:
-    """Whether each leaf of ``shape`` is a string, null or missing."""
-    return strings_at(value, path, shape).eqNullSafe(F.try_variant_get(value, path, shape))
+def member(value: Column | str, key: str) -> Column:
+    """The variant under an object's ``key``. It is SQL null only if there is no such key."""
+    return loosely(value, f"struct<`{key}`: variant>")[key]
 
 
-def is_absent(value: Column | str, path: str = "$") -> Column:
-    """Whether the value at ``path`` is missing or JSON null."""
-    return F.try_variant_get(value, path, "string").isNull()
+def is_absent(value: Column | str) -> Column:
+    """Whether the value is missing or JSON null."""
+    return F.isnull(value) | F.is_variant_null(value)
 
 
 def is_object(value: Column | str) -> Column:
-    return F.try_variant_get(value, "$", "struct<_: binary>").isNotNull()
+    return F.isnotnull(loosely(value, "struct<_: binary>"))
 
 
-def is_integer(value: Column) -> Column:
+def is_integer(value: Column | str) -> Column:
     """Whether the value is written as an integer of at most 64 bits; null if it is missing."""
     return F.schema_of_variant(value) == "BIGINT"
 
 
 def json_type(value: Column | str) -> Column:
-    """One of ``string``, ``object``, ``array``, ``null``, ``boolean`` and ``number``."""
-    text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(strings_at(value).isNotNull(), "string")
-        .when(is_object(value), "object")
-        .when(F.try_variant_get(value, "$", "array<binary>").isNotNull(), "array")
-        .when(text.isNull(), "null")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
-
-def as_number(value: Column) -> Column:
+    """One of ``object``, ``array``, ``string``, ``boolean``, ``null`` and ``number``."""
+    # Objects are tested first, because naming their Spark type would mean walking all of them.
+    names = F.expr("map('ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')")
+    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.when(is_object(value), "object").when(F.isnotnull(value), F.coalesce(named, F.lit("number")))
+
+
+def as_number(value: Column | str) -> Column:
     """The nearest double of a JSON number; null for numeric strings, booleans and the rest."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, F.try_variant_get(value, "$", "double"))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), loosely(value, "double"))
 
 
 def string_field(name: str) -> Column:
     """A top-level field of a log's ``embedded`` JSON if it is a string, else null."""
     if name in RESERVED_KEYS:
         raise ValueError(f"{name} is reserved and never a field")
-    return strings_at("embedded", f"$['{name}']")
+    return strictly("embedded", f"struct<`{name}`: string>")[name]

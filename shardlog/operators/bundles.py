@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.text import UUID, or_empty
 from shardlog.functions.times import FIRST_EPOCH_MS, LAST_EPOCH_MS, epoch_instant
-from shardlog.functions.variants import is_absent, only_strings_at
-from shardlog.operators.frames import compute_once, explode_items
+from shardlog.functions.variants import strictly
+from shardlog.operators.frames import compute_once, explode_items, with_sql
 from shardlog.operators.json_text import parse_json_object
 
 # How each service names its log groups and streams.
@@ -30,12 +30,9 @@ NO_TASK = "12345678-1234-1234-1234-555566667777"
 
 CONTROL_MESSAGE = "CONTROL_MESSAGE"
 
-# The columns of a bundle's header, with their JSON keys.
-_HEADER = {"message_type": "messageType", "owner_account": "owner", "log_group": "logGroup", "log_stream": "logStream"}
-_BUNDLE_TEXTS = """struct<
-    messageType: string, owner: string, logGroup: string, logStream: string,
-    subscriptionFilters: array<string>, logEvents: array<struct<id: string, message: string>>>"""
-_WIRE_EVENTS = "array<struct<id: string, timestamp: bigint, message: string>>"
+_HEADER = """struct<
+    messageType: string, owner: string, logGroup: string, logStream: string, subscriptionFilters: array<string>>"""
+_WIRE_EVENTS = "struct<logEvents: array<struct<id: string, timestamp: variant, message: string>>>"
 _EVENTS = "array<struct<event_id: string, epoch_ms: bigint, message: string>>"
 
 
@@ -45,31 +42,34 @@ def parse_bundles(rows: DataFrame, text: Column) -> DataFrame:
     Missing strings and lists read as empty. ``log_events`` is null if the text is not one JSON
     object, if a value has the wrong type or if an event lacks an integer time.
     """
-
-    def is_list(key: str) -> Column:
-        return F.try_variant_get("_json", f"$.{key}", "array<binary>").isNotNull() | is_absent("_json", f"$.{key}")
-
-    all_timed = F.expr(f"""coalesce(forall(
-        try_variant_get(_json, '$.logEvents', 'array<struct<timestamp: variant>>'),
-        event -> schema_of_variant(event.timestamp) <=> 'BIGINT'
-            and try_cast(event.timestamp as bigint) between {FIRST_EPOCH_MS} and {LAST_EPOCH_MS}), true)""")
-    is_valid = (
-        F.col("_json").isNotNull()
-        & only_strings_at("_json", "$", _BUNDLE_TEXTS)
-        & is_list("subscriptionFilters")
-        & is_list("logEvents")
-        & all_timed
-    )
-    events = F.expr(f"coalesce(cast(try_variant_get(_json, '$.logEvents', '{_WIRE_EVENTS}') as {_EVENTS}), array())")
-    header = {name: F.expr(f"coalesce(try_variant_get(_json, '$.{key}', 'string'), '')") for name, key in _HEADER.items()}
-    filters = F.expr("coalesce(try_variant_get(_json, '$.subscriptionFilters', 'array<string>'), array())")
-    return (
-        parse_json_object(rows, text, "_json")
-        .withColumns({**header, "subscription_filters": filters})
-        .transform(compute_once, "log_events", F.when(is_valid, events))
-        .drop("_json")
+    parsed = parse_json_object(rows, text, "_json").withColumns(
+        {"_header": strictly("_json", _HEADER), "_events": strictly("_json", _WIRE_EVENTS)["logEvents"]}
     )
 
+    # A null from a strict cast is a fault only if the loose cast finds a value there.
+    def is_list(strict: str, key: str) -> str:
+        return f"({strict} is not null or try_cast(_json as struct<{key}: string>).{key} is null)"
+
+    def all_strings(key: str) -> str:
+        loose = f"try_cast(_json as struct<logEvents: array<struct<{key}: string>>>).logEvents.{key}"
+        return f"(forall(_events, event -> event.{key} is not null) or _events.{key} = {loose})"
+
+    all_timed = f"""forall(_events, event -> schema_of_variant(event.timestamp) <=> 'BIGINT'
+        and try_cast(event.timestamp as bigint) between {FIRST_EPOCH_MS} and {LAST_EPOCH_MS})"""
+    is_valid = f"""_header = try_cast(_json as {_HEADER})
+        and {is_list("_header.subscriptionFilters", "subscriptionFilters")}
+        and {is_list("_events", "logEvents")}
+        and (_events is null or {all_timed} and {all_strings("id")} and {all_strings("message")})"""
+    events = F.expr(f"if(_json is not null and {is_valid}, coalesce(cast(_events as {_EVENTS}), array()), null)")
+    return with_sql(
+        compute_once(parsed, "log_events", events),
+        message_type="coalesce(_header.messageType, '')",
+        owner_account="coalesce(_header.owner, '')",
+        log_group="coalesce(_header.logGroup, '')",
+        log_stream="coalesce(_header.logStream, '')",
+        subscription_filters="coalesce(_header.subscriptionFilters, array())",
+    ).drop("_json", "_header", "_events")
+
 
 def _source_rules() -> Column:
     def group(pattern: str, index: int) -> str:
@@ -97,29 +97,21 @@ def _source_rules() -> Column:
         end""")
 
 
-def _with_names(bundles: DataFrame) -> DataFrame:
-    return bundles.withColumns({name: or_empty(name) for name in ("log_group", "log_stream")})
-
-
 def explode_events(bundles: DataFrame, keep_eventless: bool = False) -> DataFrame:
     """One row per event: ``event_idx``, ``event_id``, ``epoch_ms``, ``event_ts`` and ``message``.
 
     Null names and texts read as empty. With ``keep_eventless``, a row without events stays, with a
     null ``event_idx``.
     """
-    bundles = _with_names(bundles)
-    if keep_eventless:
-        events = bundles.select("*", F.posexplode_outer("log_events").alias("event_idx", "_event"))
-    else:
-        events = explode_items(bundles, "log_events", "event_idx", "_event")
-    return events.withColumns(
-        {
-            "event_id": or_empty("_event.event_id"),
-            "epoch_ms": F.col("_event.epoch_ms"),
-            "event_ts": epoch_instant(F.col("_event.epoch_ms")),
-            "message": or_empty("_event.message"),
-        }
-    ).drop("_event", "log_events")
+    events = with_sql(
+        explode_items(bundles, "log_events", "event_idx", "_event", keep_eventless),
+        log_group="coalesce(log_group, '')",
+        log_stream="coalesce(log_stream, '')",
+        event_id="coalesce(_event.event_id, '')",
+        epoch_ms="_event.epoch_ms",
+        message="coalesce(_event.message, '')",
+    )
+    return events.withColumn("event_ts", epoch_instant(F.col("epoch_ms"))).drop("_event", "log_events")
 
 
 def data_events(bundles: DataFrame) -> DataFrame:
@@ -134,26 +126,21 @@ def attribute_sources(bundles: DataFrame, keep_eventless: bool = False) -> DataF
     names are matched once per bundle. Only a function's task, the first request id in the message,
     is found per event.
     """
-    sourced = _with_names(bundles).withColumn("_source", F.when(F.size("log_events") > 0, _source_rules()))
-    return (
-        explode_events(sourced, keep_eventless)
-        .selectExpr("*", f"if(_source.service = 'lambda', regexp_extract(message, '{UUID}', 0), '') as _request")
-        .withColumns(
-            {
-                "service": F.col("_source.service"),
-                "env": F.col("_source.env"),
-                "app": F.col("_source.app"),
-                "task": F.expr("if(_request = '', _source.task, _request)"),
-            }
-        )
-        .withColumns(
-            {
-                "hostname": F.expr("if(service = 'default', log_stream, 'aws-' || service)"),
-                "programname": F.expr(f"if(service = 'rds', app, concat(env, '--', app, '{TASK_ARN}', task))"),
-            }
-        )
-        .drop("_source", "_request")
+    named = bundles.withColumns({name: or_empty(name) for name in ("log_group", "log_stream")})
+    sourced = named.withColumn("_source", F.when(F.expr("size(log_events) > 0"), _source_rules()))
+    request_id = f"nullif(regexp_extract(message, '{UUID}', 0), '')"
+    events = with_sql(
+        explode_events(sourced, keep_eventless),
+        service="_source.service",
+        env="_source.env",
+        app="_source.app",
+        task=f"if(_source.service = 'lambda', coalesce({request_id}, _source.task), _source.task)",
     )
+    return with_sql(
+        events,
+        hostname="if(service = 'default', log_stream, 'aws-' || service)",
+        programname=f"if(service = 'rds', app, concat(env, '--', app, '{TASK_ARN}', task))",
+    ).drop("_source")
 
 
 def render_syslog(events: DataFrame) -> DataFrame:

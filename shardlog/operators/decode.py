@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shardlog.functions import times
 from shardlog.functions.text import UUID, unless_empty
-from shardlog.functions.variants import json_type, only_strings_at, string_field, strings_at
-from shardlog.operators.frames import compute_once, copy_through
+from shardlog.functions.variants import json_type, loosely, strictly
+from shardlog.operators.frames import compute_once, copy_through, with_sql
 from shardlog.operators.json_text import ensure_embedded_json, extract_embedded_json, parse_json_object
 
 LOG_COLUMNS = (
@@ -45,7 +45,12 @@ CONTAINER_PROGRAM = (
 
 _SYSLOG_HEADER = rf"\A(?:{times.RFC3339_TIME}|{times.YEARLESS_TIME}) [^ ]* [^ \[:]*(?:\[[^\]]*\])?:? ?"
 _YEARLESS_WIDTH = len("Feb  9 08:01:02")
-_ENVELOPE = "struct<log: string, fluent_ts: string, ecs_task_arn: string, ecs_task_definition: string>"
+_ENVELOPE_KEYS = ("log", "fluent_ts", "ecs_task_arn", "ecs_task_definition")
+_ENVELOPE = "struct<{}>".format(", ".join(f"{key}: string" for key in _ENVELOPE_KEYS))
+# The fields with which a log can override a column. As variants, they tell null from missing.
+_OVERRIDES = """struct<
+    programname: variant, container_env: variant, container_app: variant, container_task: variant,
+    user: variant, user_id: variant>"""
 
 
 def parse_syslog(lines: DataFrame, line: str = "raw_line", year: int | None = None) -> DataFrame:
@@ -54,33 +59,31 @@ def parse_syslog(lines: DataFrame, line: str = "raw_line", year: int | None = No
     The time is RFC 3339 or the yearless RFC 3164 form, which is read as UTC in ``year``, by default
     the current one. Any other line gets the ``error`` ``not_syslog`` and null columns.
     """
-    kept = copy_through(lines, ("logged_at", "hostname", "programname", "rawlog", "error"))
-    headers = compute_once(lines, "_header", F.regexp_extract(line, _SYSLOG_HEADER, 0))
-    headers = headers.selectExpr("*", "substr(_header, 4, 1) = ' ' as _yearless").selectExpr(
-        "*", f"if(_yearless, left(_header, {_YEARLESS_WIDTH}), substring_index(_header, ' ', 1)) as _time"
+    is_yearless = "substr(_header, 4, 1) = ' '"
+    headers = with_sql(
+        compute_once(lines, "_header", F.regexp_extract(line, _SYSLOG_HEADER, 0)),
+        _time=f"if({is_yearless}, left(_header, {_YEARLESS_WIDTH}), substring_index(_header, ' ', 1))",
     )
-    instant = F.when(F.col("_yearless"), times.yearless_instant("_time", year)).when(
-        F.col("_time") != "", times.zoned_instant("_time", len("+00:00"))
+    instant = F.when(F.expr(is_yearless), times.yearless_instant("_time", year)).when(
+        F.expr("_time != ''"), times.zoned_instant("_time", len("+00:00"))
     )
-    return (
-        compute_once(headers, "logged_at", instant)
-        .selectExpr("*", "if(logged_at is null, null, substr(_header, length(_time) + 2)) as _writer")
-        .selectExpr(
-            *kept,
-            "logged_at",
-            "substring_index(_writer, ' ', 1) as hostname",
-            "substring_index(substring_index(split_part(_writer, ' ', 2), '[', 1), ':', 1) as programname",
-            f"""if(logged_at is null, null,
-                cast(substring(cast({line} as binary), octet_length(_header) + 1) as string)) as rawlog""",
-            "if(logged_at is null, 'not_syslog', null) as error",
-        )
+    timed = with_sql(
+        compute_once(headers, "logged_at", instant),
+        _writer="if(logged_at is null, null, string(substring(binary(_header), length(_time) + 2)))",
     )
+    return with_sql(
+        timed,
+        hostname="substring_index(_writer, ' ', 1)",
+        programname=r"regexp_extract(_writer, r' ([^ \[:]*)')",
+        rawlog=f"if(logged_at is null, null, string(substring(binary({line}), octet_length(_header) + 1)))",
+        error="if(logged_at is null, 'not_syslog', null)",
+    ).drop("_header", "_time", "_writer")
 
 
 def _slow_query_part(group: int) -> Column:
     # Java's \s includes the vertical tab, and without (?d) its dot stops at more than line feeds.
     pattern = "(?d)" + SLOW_QUERY_USER.replace(r"\s", r"[ \t\n\f\r]")
-    return F.when(F.col("hostname") == DATABASE_HOST, unless_empty(F.regexp_extract("rawlog", pattern, group)))
+    return F.when(F.expr(f"hostname = '{DATABASE_HOST}'"), unless_empty(F.regexp_extract("rawlog", pattern, group)))
 
 
 def extract_slowquery_users(logs: DataFrame) -> DataFrame:
@@ -88,25 +91,30 @@ def extract_slowquery_users(logs: DataFrame) -> DataFrame:
     return logs.withColumns({"db_user": _slow_query_part(1), "user_id": _slow_query_part(2)})
 
 
-def _stated_or(name: str, fallback: Column) -> Column:
-    """The field ``name`` whenever the log has that key, null unless it is a string."""
-    is_stated = F.try_variant_get("embedded", f"$.{name}", "variant").isNotNull()
-    return F.when(is_stated, string_field(name)).otherwise(fallback)
+def _stated(name: str) -> str:
+    """SQL for an overriding field if it is a string, else null."""
+    return f"string(try_cast(_overrides.{name} as binary))"
 
 
-def _with_container(logs: DataFrame, program: Column) -> DataFrame:
-    """Add ``_container``: the env, app and task in a program name, or null without a match."""
-    # One replacement yields all three groups. The look-behind only skips starts that cannot be leftmost.
-    whole_name = rf"(?s)\A(?:.*?(?<![a-z0-9-]){CONTAINER_PROGRAM})?.*"
-    groups = F.when(program.contains("/arn%3A"), F.regexp_replace(program, whole_name, "$1 $2 $3"))
-    return logs.withColumn("_container", groups).withColumn(
-        "_container", F.expr("if(_container = '  ', null, split(_container, ' '))")
+def _stated_or(name: str, fallback: str) -> str:
+    """SQL for :func:`_stated` whenever the log has that key, whatever its value, else for ``fallback``."""
+    return f"if(_overrides.{name} is null, {fallback}, {_stated(name)})"
+
+
+def _match_container(logs: DataFrame, condition: str = "true") -> DataFrame:
+    """Add ``_overrides``, the winning ``_program`` and, where ``condition`` holds, its ``_container`` match."""
+    logs = with_sql(
+        logs.withColumn("_overrides", loosely("embedded", _OVERRIDES)), _program=_stated_or("programname", "programname")
     )
+    # One replacement gives "env app task". The look-behind only skips starts that cannot be leftmost.
+    whole_name = rf"(?s)\A(?:.*?(?<![a-z0-9-]){CONTAINER_PROGRAM})?.*"
+    groups = f"split(regexp_replace(_program, r'{whole_name}', '$1 $2 $3'), ' ')"
+    return with_sql(logs, _container=f"if({condition} and contains(_program, '--'), {groups}, null)")
 
 
-def _container_part(index: int) -> Column:
-    stated = string_field(CONTAINER_COLUMNS[index])
-    return F.coalesce(unless_empty(stated), F.get("_container", index), stated)
+def _container_part(index: int) -> str:
+    stated = _stated(CONTAINER_COLUMNS[index])
+    return f"if(_container[0] != '' and coalesce({stated}, '') = '', _container[{index}], {stated})"
 
 
 def add_container_meta(logs: DataFrame) -> DataFrame:
@@ -115,101 +123,81 @@ def add_container_meta(logs: DataFrame) -> DataFrame:
     A log may speak for another container: its field ``programname`` replaces the column, and a
     non-empty string field with one of the three names wins over the program name.
     """
-    logs = _with_container(ensure_embedded_json(logs), _stated_or("programname", F.col("programname")))
     parts = {name: _container_part(index) for index, name in enumerate(CONTAINER_COLUMNS)}
-    return logs.withColumns(parts).drop("_container")
+    return with_sql(_match_container(ensure_embedded_json(logs)), **parts).drop("_overrides", "_program", "_container")
 
 
 def _parse_envelopes(lines: DataFrame, text: Column) -> DataFrame:
     """Add ``_envelope`` (null unless ``text`` is a JSON object), ``_sent_at`` and ``_refusal``."""
-    parsed = parse_json_object(lines, text, "_json").withColumn("_envelope", strings_at("_json", "$", _ENVELOPE))
-    stamp = F.col("_envelope.fluent_ts")
-    return (
-        parsed.withColumns(
-            {
-                "_well_typed": F.col("_json").isNotNull() & only_strings_at("_json", "$", _ENVELOPE),
-                "_sent_at": F.when(
-                    stamp.rlike(rf"\A{times.FLUENTBIT_TIME}\z"),
-                    times.zoned_instant("_envelope.fluent_ts", len("+0000")),
-                ),
-            }
-        )
-        .drop("_json")
-        .transform(
-            compute_once,
-            "_refusal",
-            F.expr("""case
-                when not _well_typed then 'unparsable'
-                when coalesce(_envelope.fluent_ts, '') = '' then 'no_timestamp'
-                when _sent_at is null then 'bad_timestamp'
-                when _envelope.log is null then 'no_log'
-                end"""),
-        )
-    )
+    parsed = compute_once(parse_json_object(lines, text, "_json"), "_envelope", strictly("_json", _ENVELOPE))
+    is_time = F.expr(rf"_envelope.fluent_ts rlike r'\A{times.FLUENTBIT_TIME}\z'")
+    timed = parsed.withColumn("_sent_at", F.when(is_time, times.zoned_instant("_envelope.fluent_ts", len("+0000"))))
+    lacks_a_string = " or ".join(f"_envelope.{key} is null" for key in _ENVELOPE_KEYS)
+    refusal = F.expr(f"""case
+        when _envelope is null then 'unparsable'
+        when ({lacks_a_string}) and _envelope != try_cast(_json as {_ENVELOPE}) then 'unparsable'
+        when coalesce(_envelope.fluent_ts, '') = '' then 'no_timestamp'
+        when _sent_at is null then 'bad_timestamp'
+        when _envelope.log is null then 'no_log'
+        end""")
+    return compute_once(timed, "_refusal", refusal)
 
 
 def _open_envelopes(lines: DataFrame) -> DataFrame:
-    """Fill the header columns of the lines that are not syslog from their envelopes."""
-    return lines.withColumns(
-        {
-            "_is_syslog": F.expr("error is null"),
-            "logged_at": F.expr("if(_refusal is null, _sent_at, logged_at)"),
-            "hostname": F.expr(f"if(_refusal is null, '{FLUENTBIT_HOST}', hostname)"),
-            "rawlog": F.expr("if(_refusal is null, _envelope.log, rawlog)"),
-            "_definition": F.expr("if(_refusal is null, split(_envelope.ecs_task_definition, '--', 3), null)"),
-            "_arn": F.expr("if(_refusal is null, _envelope.ecs_task_arn, null)"),
-            "error": F.expr("if(error is null, null, _refusal)"),
-        }
-    ).withColumn(
-        "_task",
-        F.expr("""array(
+    """Fill the header columns of the lines that are not syslog, and ``_task``, from their envelopes."""
+    return with_sql(
+        with_sql(lines, _definition="split(_envelope.ecs_task_definition, '--', 3)", _arn="_envelope.ecs_task_arn"),
+        _is_syslog="error is null",
+        logged_at="if(_refusal is null, _sent_at, logged_at)",
+        hostname=f"if(_refusal is null, '{FLUENTBIT_HOST}', hostname)",
+        rawlog="if(_refusal is null, _envelope.log, rawlog)",
+        error="if(error is null, null, _refusal)",
+        _task="""if(_refusal is not null, null, array(
             if(array_size(_definition) = 3, _definition[0], null),
             if(array_size(_definition) = 3, _definition[1], null),
-            if(contains(_arn, '/'), substring_index(_arn, '/', -1), null))"""),
+            if(contains(_arn, '/'), substring_index(_arn, '/', -1), null)))""",
     )
 
 
 def _enrich(headers: DataFrame, source: DataFrame, env: str) -> DataFrame:
     """Complete logs whose header is known: parse each body once and settle which value wins."""
-    is_syslog, decoded = F.col("_is_syslog"), F.col("error").isNull()
-    logs = extract_embedded_json(headers).withColumn("programname", _stated_or("programname", F.col("programname")))
-    logs = _with_container(logs, F.when(is_syslog, F.col("programname"))).withColumns(
+    settled = {
+        "programname": "_program",
+        "n_fields": "if(error is null, n_fields, null)",
+        "decoder_msg_type": f"""case
+            when has_json then '{JSON_LOG_TYPE}'
+            when _is_syslog then 'syslog'
+            when error is null then 'fluentbit'
+            end""",
+        **{
+            name: f"if(_is_syslog, {_container_part(index)}, {_stated_or(name, f'_task[{index}]')})"
+            for index, name in enumerate(CONTAINER_COLUMNS)
+        },
+    }
+    logs = _match_container(extract_embedded_json(headers), "_is_syslog").withColumns(
         {
-            "decoder_msg_type": F.expr(f"""case
-                when has_json then '{JSON_LOG_TYPE}'
-                when _is_syslog then 'syslog'
-                when error is null then 'fluentbit'
-                end"""),
-            "env": F.when(decoded, env),
-            "n_fields": F.when(decoded, F.col("n_fields")),
-            "db_user": F.coalesce(_slow_query_part(1), string_field("user")),
-            "user_id": F.coalesce(_slow_query_part(2), string_field("user_id")),
-            **{
-                name: F.when(is_syslog, _container_part(index)).otherwise(_stated_or(name, F.get("_task", index)))
-                for index, name in enumerate(CONTAINER_COLUMNS)
-            },
+            **{name: F.expr(expression) for name, expression in settled.items()},
+            "env": F.when(F.isnull("error"), env),
+            "db_user": F.coalesce(_slow_query_part(1), F.expr(_stated("user"))),
+            "user_id": F.coalesce(_slow_query_part(2), F.expr(_stated("user_id"))),
         }
     )
     added = (*LOG_COLUMNS, "has_json", "fields", "embedded", "error")
-    return logs.select(*copy_through(source, added), *added)
+    return logs.selectExpr(*copy_through(source, added), *added)
 
 
 def decode_syslog(lines: DataFrame, env: str, year: int | None = None, line: str = "raw_line") -> DataFrame:
     """Structured logs from the syslog lines among ``lines``; see :func:`decode_logs`."""
     headers = parse_syslog(lines, line, year).where("error is null")
-    return _enrich(headers.selectExpr("*", "true as _is_syslog", "cast(null as array<string>) as _task"), lines, env)
+    return _enrich(with_sql(headers, _is_syslog="true", _task="cast(null as array<string>)"), lines, env)
 
 
 def decode_fluentbit(lines: DataFrame, env: str, line: str = "raw_line") -> DataFrame:
     """Structured logs, or refusals, from the lines that are JSON objects; see :func:`decode_logs`."""
-    no_header = {name: F.lit(None).cast("string") for name in ("hostname", "programname", "rawlog")}
-    envelopes = (
-        _parse_envelopes(lines, F.col(line))
-        .transform(compute_once, "_is_object", F.col("_envelope").isNotNull())
-        .where("_is_object")
-        .withColumns({**no_header, "logged_at": F.lit(None).cast("timestamp"), "error": F.lit("not_syslog")})
-    )
-    return _enrich(_open_envelopes(envelopes), lines, env)
+    envelopes = _parse_envelopes(lines.where(F.col(line).rlike(r"\A\s*\{")), F.col(line)).where("_envelope is not null")
+    no_header = dict.fromkeys(("hostname", "programname", "rawlog"), "string(null)")
+    headers = with_sql(envelopes, **no_header, logged_at="timestamp(null)", error="'not_syslog'")
+    return _enrich(_open_envelopes(headers), lines, env)
 
 
 def decode_logs(lines: DataFrame, env: str, year: int | None = None, line: str = "raw_line") -> DataFrame:
@@ -232,17 +220,13 @@ def flatten_fields(logs: DataFrame) -> DataFrame:
     """One row per top-level field of each log, with its value in the column of its JSON type."""
     logs = ensure_embedded_json(logs)
     fields = logs.select("*", F.explode_outer("fields").alias("field_name", "_value")).where("field_name is not null")
-    return (
-        fields.withColumn("json_type", json_type("_value"))
-        .selectExpr(
-            "*",
-            "if(json_type = 'string', cast(_value as string), null) as string_value",
-            "if(json_type = 'number', cast(_value as double), null) as number_value",
-            "if(json_type = 'boolean', cast(_value as boolean), null) as bool_value",
-            """case json_type
-                when 'object' then size(try_cast(_value as map<string, binary>))
-                when 'array' then size(try_cast(_value as array<binary>))
-                end as n_children""",
-        )
-        .drop("_value")
-    )
+    return with_sql(
+        fields.withColumn("json_type", json_type("_value")),
+        string_value="if(json_type = 'string', cast(_value as string), null)",
+        number_value="if(json_type = 'number', cast(_value as double), null)",
+        bool_value="if(json_type = 'boolean', cast(_value as boolean), null)",
+        n_children="""case json_type
+            when 'object' then size(try_cast(_value as map<string, binary>))
+            when 'array' then size(try_cast(_value as array<binary>))
+            end""",
+    ).drop("_value")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ MAX_LOOKUP_BYTES = 32 << 20
 _LONGEST_SEQUENCE = 4096
 
 
+def with_sql(rows: DataFrame, **expressions: str) -> DataFrame:
+    """``withColumns`` for SQL expressions, all of which see the columns as they were before."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for an expensive value.
 
@@ -25,12 +31,13 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def explode_items(rows: DataFrame, items: Column | str, index: str, item: str) -> DataFrame:
-    """One row per array element, with its place from 0.
+def explode_items(rows: DataFrame, items: Column | str, index: str, item: str, keep_empty: bool = False) -> DataFrame:
+    """One row per array element, with its place from 0; with ``keep_empty``, also one per empty array.
 
     A plain ``posexplode`` makes Catalyst add an emptiness filter that computes the array again.
     """
-    return rows.select("*", F.posexplode_outer(items).alias(index, item)).where(F.col(index).isNotNull())
+    exploded = rows.select("*", F.posexplode_outer(items).alias(index, item))
+    return exploded if keep_empty else exploded.where(F.isnotnull(index))
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column, step: int = 1) -> DataFrame:
@@ -66,6 +73,11 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name. A column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def copy_through(rows: DataFrame, dropped: Sequence[str]) -> list[str]:
-    """The names of the columns that an operator passes on."""
-    return [name for name in rows.columns if name not in dropped]
+    """The quoted names of the columns that an operator passes on."""
+    return [f"`{name}`" for name in rows.columns if name not in dropped]

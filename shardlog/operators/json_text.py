@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.functions.variants import RESERVED_KEYS
-from shardlog.operators.frames import compute_once
+from shardlog.operators.frames import compute_once, with_sql
+from shardlog.session import configure
 
 # A reserved key, so that the seal can hide nothing that a reader may see.
 _SEAL_KEY = "decoder_msg_type"
@@ -20,12 +21,11 @@ _BLANK = r"[ \t\r\n]*"
 
 def _parse_braces(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Parse ``text`` from its first ``{`` to its last ``}``; adds ``_before`` and ``_after`` too."""
-    rows = rows.selectExpr(
-        "*", f"substring_index({text}, '{{', 1) as _before", f"substring_index({text}, '}}', -1) as _after"
-    )
+    configure(rows.sparkSession)
+    rows = with_sql(rows, _before=f"substring_index({text}, '{{', 1)", _after=f"substring_index({text}, '}}', -1)")
     length = f"octet_length({text}) - octet_length(_before) - octet_length(_after) - 1"
-    unclosed = f"cast(substring(cast({text} as binary), octet_length(_before) + 1, {length}) as string)"
-    sealed = f"""concat({unclosed}, ',"{_SEAL_KEY}":', cast(xxhash64({text}) as string), '}}')"""
+    unclosed = f"string(substring(binary({text}), octet_length(_before) + 1, {length}))"
+    sealed = f"""concat({unclosed}, ',"{_SEAL_KEY}":', string(xxhash64({text})), '}}')"""
     rows = compute_once(rows, into, F.expr(f"if({length} > 0, try_parse_json({sealed}), null)"))
     intact = f"try_variant_get({into}, '$.{_SEAL_KEY}', 'bigint') = xxhash64({text})"
     return rows.withColumn(into, F.expr(f"if({intact}, {into}, null)"))
@@ -33,12 +33,12 @@ def _parse_braces(rows: DataFrame, text: str, into: str) -> DataFrame:
 
 def parse_json_object(rows: DataFrame, text: Column, into: str) -> DataFrame:
     """Add the variant ``into``, null unless all of ``text`` is exactly one valid JSON object."""
-    rows = rows.withColumn("_text", text).withColumn("_text", F.expr(rf"if(_text rlike r'\A{_BLANK}\{{', _text, null)"))
     whole = F.expr(rf"""case
-        when {into} is not null and _after rlike r'\A{_BLANK}\z' then {into}
+        when {into} is not null and (_before || _after) rlike r'\A{_BLANK}\z' then {into}
         when _text rlike r'\A{_BLANK}\{{{_BLANK}\}}{_BLANK}\z' then parse_json(_text)
         end""")
-    return _parse_braces(rows, "_text", into).withColumn(into, whole).drop("_text", "_before", "_after")
+    parsed = _parse_braces(rows.withColumn("_text", text), "_text", into)
+    return parsed.withColumn(into, whole).drop("_text", "_before", "_after")
 
 
 def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
@@ -46,30 +46,24 @@ def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
 
     The object runs from the first ``{`` to the last ``}`` and needs at least one key. Added are:
 
-    ``has_json``             whether there is such an object
-    ``prefix``, ``postfix``  the text around it
-    ``fields``, ``n_fields`` its top-level keys and values, without the reserved keys
-    ``embedded``             the parse result, from which the other operators read single fields
-                             without building ``fields``; its reserved keys mean nothing
+    ``has_json``              whether there is such an object
+    ``prefix``, ``postfix``   the text around it
+    ``fields``, ``n_fields``  its top-level keys and values, without the reserved keys
+    ``embedded``              the parse result, from which the other operators read single fields
+                              without building ``fields``; its reserved keys mean nothing
     """
-    reserved = ", ".join(f"'{key}'" for key in RESERVED_KEYS)
-    return (
-        _parse_braces(logs, body, "embedded")
-        .withColumns(
-            {
-                "has_json": F.expr("embedded is not null"),
-                "prefix": F.expr("if(embedded is null, null, _before)"),
-                "postfix": F.expr("if(embedded is null, null, _after)"),
-                "fields": F.expr(
-                    f"map_filter(cast(embedded as map<string, variant>), (key, _) -> key not in ({reserved}))"
-                ),
-                "n_fields": F.expr(f"""coalesce(
-                    array_size(array_except(map_keys(try_cast(embedded as map<string, binary>)), array({reserved}))),
-                    0)"""),
-            }
-        )
-        .drop("_before", "_after")
-    )
+    reserved = [f"'{key}'" for key in RESERVED_KEYS]
+    # Hardly any value fits this type, so listing the keys copies none of them.
+    keys = "map_keys(try_cast(embedded as map<string, struct<_: binary>>))"
+    n_reserved = " + ".join(f"int(array_contains(_keys, {key}))" for key in reserved)
+    return with_sql(
+        with_sql(_parse_braces(logs, body, "embedded"), _keys=keys),
+        has_json="embedded is not null",
+        prefix="if(embedded is null, null, _before)",
+        postfix="if(embedded is null, null, _after)",
+        fields=f"map_filter(cast(embedded as map<string, variant>), (key, _) -> key not in ({', '.join(reserved)}))",
+        n_fields=f"coalesce(array_size(_keys) - ({n_reserved}), 0)",
+    ).drop("_before", "_after", "_keys")
 
 
 def ensure_embedded_json(logs: DataFrame) -> DataFrame:

@@ -7,16 +7,14 @@ string reads as empty text.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.functions.text import or_empty
-from shardlog.functions.variants import RESERVED_KEYS, as_number, strings_at
-from shardlog.operators.frames import explode_items
+from shardlog.functions.variants import RESERVED_KEYS, as_number, strictly
+from shardlog.operators.frames import compute_once, explode_items, with_sql
 from shardlog.operators.json_text import ensure_embedded_json
 
 
@@ -51,10 +49,28 @@ _ROUTE_TEXTS = {
 }
 METADATA_FIELD = "_kvmeta"
 _METADATA_TEXTS = ("team", "kv_version", "kv_language")
+_ROUTE_COLUMNS = (*_ROUTE_TEXTS, "dimensions")
 
-_ROUTES = "array<struct<{}, dimensions: array<string>>>".format(
-    ", ".join(f"{key}: string" for key, _ in _ROUTE_TEXTS.values())
-)
+
+def _metadata(key: str, shape: str) -> Column:
+    return strictly("embedded", f"struct<{METADATA_FIELD}: struct<{key}: {shape}>>")[METADATA_FIELD][key]
+
+
+def _route_list(columns: Iterable[str]) -> Column:
+    """The objects in a log's route list, read only as far as ``columns`` need; null without a list."""
+    keys = (f"{_ROUTE_TEXTS[name][0]}: string" if name in _ROUTE_TEXTS else f"{name}: array<string>" for name in columns)
+    return F.array_compact(_metadata("routes", f"array<struct<{', '.join(keys)}>>"))
+
+
+def owning_team() -> Column:
+    """The team that a log's metadata names, or empty text."""
+    return F.coalesce(_metadata("team", "string"), F.lit(""))
+
+
+def routed_series(route_type: str) -> Column:
+    """The series of a log's usable routes of one type, in order and with repeats."""
+    routes = F.filter(_route_list(["route_type", "series"]), lambda route: (route["type"] == route_type) & (route["series"] != ""))
+    return F.coalesce(routes["series"], F.array())
 
 
 def extract_route_meta(logs: DataFrame) -> DataFrame:
@@ -62,58 +78,46 @@ def extract_route_meta(logs: DataFrame) -> DataFrame:
 
     Elements of the route list that are not objects are skipped. None of the columns is ever null.
     """
-    texts = {name: or_empty(strings_at("embedded", f"$.{METADATA_FIELD}.{name}")) for name in _METADATA_TEXTS}
-    routes = F.array_compact(strings_at("embedded", f"$.{METADATA_FIELD}.routes", _ROUTES))
-    return (
-        ensure_embedded_json(logs)
-        .withColumns({**texts, "routes": F.coalesce(routes, F.array().cast(_ROUTES))})
-        .withColumn("n_routes", F.size("routes"))
+    return ensure_embedded_json(logs).withColumns(
+        {
+            **{name: F.coalesce(_metadata(name, "string"), F.lit("")) for name in _METADATA_TEXTS},
+            "routes": F.coalesce(_route_list(_ROUTE_COLUMNS), F.array()),
+            "n_routes": F.coalesce(F.array_size(_route_list(["route_type"])), F.lit(0)),
+        }
     )
 
 
-def explode_routes(logs: DataFrame, keep_unrouted: bool = False) -> DataFrame:
-    """One row per route of any type, with ``route_idx`` and the route's values, defaults applied.
+def explode_routes(logs: DataFrame, columns: Iterable[str] = _ROUTE_COLUMNS, keep_unrouted: bool = False) -> DataFrame:
+    """One row per route of any type, with ``route_idx`` and the route's ``columns``, defaults applied.
 
     ``dimensions`` is an array, empty unless the route lists strings only. With ``keep_unrouted``,
     a log without routes stays as one row with a null ``route_idx``.
     """
-    if "routes" not in logs.columns:
-        logs = extract_route_meta(logs)
-    if keep_unrouted:
-        routes = logs.select("*", F.posexplode_outer("routes").alias("route_idx", "_route"))
-    else:
-        routes = explode_items(logs, "routes", "route_idx", "_route")
-    texts = {
-        name: F.expr(f"if(_route.{key} != '', _route.{key}, '{default}')")
-        for name, (key, default) in _ROUTE_TEXTS.items()
-    }
+    values = {name: f"if(_route.{key} != '', _route.{key}, '{default}')" for name, (key, default) in _ROUTE_TEXTS.items()}
     # Sorting puts nulls, which stand for elements that are not strings, first.
-    dimensions = F.expr("if(get(sort_array(_route.dimensions), 0) is null, array(), _route.dimensions)")
-    return routes.withColumns({**texts, "dimensions": dimensions}).drop("_route", "routes")
+    values["dimensions"] = "if(get(sort_array(_route.dimensions), 0) is null, array(), _route.dimensions)"
+    wanted = {name: values[name] for name in columns}
+    routes = explode_items(ensure_embedded_json(logs), _route_list(wanted), "route_idx", "_route", keep_unrouted)
+    return with_sql(routes, **wanted).drop("_route")
 
 
 def is_complete(*route_types: str) -> Column:
     """Whether a row of :func:`explode_routes` has one of the types and that type's required values."""
-    return reduce(
-        or_,
-        (
-            reduce(and_, (F.col(name) != "" for name in ROUTE_TYPES[kind].required), F.col("route_type") == kind)
-            for kind in route_types
-        ),
+    tests = (
+        " and ".join([f"route_type = '{kind}'", *(f"{name} != ''" for name in ROUTE_TYPES[kind].required)])
+        for kind in route_types
     )
-
-
-def _only_columns(routes: DataFrame, wanted: tuple[str, ...]) -> DataFrame:
-    return routes.drop(*({*_ROUTE_TEXTS, "dimensions"} - set(wanted)))
+    return F.expr(" or ".join(tests))
 
 
 def _routes_of_type(logs: DataFrame, route_type: str) -> DataFrame:
-    return _only_columns(explode_routes(logs).where(is_complete(route_type)), ROUTE_TYPES[route_type].columns)
+    routes = explode_routes(logs, ["route_type", *ROUTE_TYPES[route_type].columns])
+    return routes.where(is_complete(route_type)).drop("route_type")
 
 
 def rule_names(logs: DataFrame) -> DataFrame:
     """One row per rule that fired on a log, with ``rule_name`` and ``route_type``, usable or not."""
-    return _only_columns(explode_routes(logs), ("rule_name", "route_type"))
+    return explode_routes(logs, ["rule_name", "route_type"])
 
 
 def metrics_routes(logs: DataFrame) -> DataFrame:
@@ -143,20 +147,17 @@ def resolve_route_values(routes: DataFrame) -> DataFrame:
     ``name=text`` for each distinct dimension, sorted and joined by commas, where the text is the
     log's string field of that name.
     """
-    named_value = F.try_element_at(F.col("embedded").cast("map<string, variant>"), F.col("value_field"))
-    routes = routes.withColumns(
-        {
-            "_value": F.when(F.col("value_field") == "value", F.try_variant_get("embedded", "$.value", "variant")).when(
-                ~F.col("value_field").isin(*RESERVED_KEYS), named_value
-            ),
-            "_texts": F.col("embedded").try_cast("map<string, binary>"),
-        }
+    reserved = ", ".join(f"'{key}'" for key in RESERVED_KEYS)
+    routes = with_sql(
+        routes,
+        _value=f"""case
+            when value_field = 'value' then cast(embedded as struct<value: variant>).value
+            when value_field not in ({reserved}) then try_element_at(cast(embedded as map<string, variant>), value_field)
+            end""",
     )
-
-    def label(name: Column) -> Column:
-        text = F.when(~name.isin(*RESERVED_KEYS), F.try_element_at("_texts", name).cast("string"))
-        return F.concat(name, F.lit("="), or_empty(text))
-
-    labels = F.array_join(F.transform(F.sort_array(F.array_distinct("dimensions")), label), ",")
-    valued = routes.select("*", F.explode(F.array(as_number(F.col("_value")))).alias("value"))
-    return valued.withColumn("labels", labels).drop("_value", "_texts")
+    valued = with_sql(compute_once(routes, "value", as_number("_value")), _texts="try_cast(embedded as map<string, binary>)")
+    text = f"if(name in ({reserved}), null, string(try_element_at(_texts, name)))"
+    # Naming _texts twice keeps Catalyst from folding it into the lambda, to be cast once per dimension.
+    labels = f"""if(_texts is null, '', array_join(
+        transform(sort_array(array_distinct(dimensions)), name -> concat(name, '=', coalesce({text}, ''))), ','))"""
+    return with_sql(valued, labels=labels).drop("_value", "_texts")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardlog.operators.decode import decode_logs
 from shardlog.operators.frames import compute_once
 from shardlog.operators.records import drop_redelivered
-from shardlog.operators.routes import METADATA_FIELD, ROUTE_TYPES, explode_routes, extract_route_meta, is_complete
+from shardlog.operators.routes import METADATA_FIELD, ROUTE_TYPES, explode_routes, is_complete, owning_team, routed_series
 from shardlog.plans.ingest import MESSAGE_KEY, QUARANTINE_COLUMNS, decode_records
 from shardlog.sinks.tables import TableSet, load_name
 from shardlog.sources.records import read_records
@@ -27,7 +27,8 @@ def route_logs(
     """Add the usable routes in a folder of records to the :func:`route_tables` under ``output``."""
     logs = decode_records(drop_redelivered(read_records(spark, source, file_format)), env="", year=year)
     table = F.when(F.col("error").isNotNull(), "quarantine").when(is_complete(*ROUTE_TYPES), F.col("route_type"))
-    rows = compute_once(explode_routes(logs, keep_unrouted=True), "table", table).where("`table` is not null")
+    routes = explode_routes(logs.withColumn("team", owning_team()), keep_unrouted=True)
+    rows = compute_once(routes, "table", table).where("`table` is not null")
     tables = route_tables(spark, output)
     tables.write_once(rows, load_name(spark, source, year))
     return tables
@@ -45,10 +46,8 @@ def export_analytics_events(lines: DataFrame, output: str, load: str, year: int
     A log is exported once per distinct series, to the table ``events``. Its ``event`` is its fields
     without the routing metadata. Lines that don't decode go to ``quarantine``.
     """
-    logs = extract_route_meta(decode_logs(lines, env="", year=year))
-    targets = F.expr("""if(error is null,
-        array_distinct(filter(routes, route -> route.type = 'analytics' and route.series != '').series),
-        array(null))""")
+    logs = decode_logs(lines, env="", year=year)
+    targets = F.when(F.isnull("error"), F.array_distinct(routed_series("analytics"))).otherwise(F.array(F.lit(None)))
     rows = logs.withColumn("series", F.explode(targets)).withColumns(
         {
             "table": F.expr("if(error is null, 'events', 'quarantine')"),

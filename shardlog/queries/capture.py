@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.operators.decode import decode_logs
-from shardlog.sources.tables import read_table
+from shardlog.sources.tables import read_to_parse, table_path
 
 # The captured logs' deployment, and the year of their yearless times.
 ENV = "production"
@@ -18,6 +18,16 @@ SINK_MESSAGE_LIMIT = 1024
 WHOLE_TABLE = "capture"
 
 
+def unparsed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A captured table whose text or payloads the query is about to parse."""
+    return read_to_parse(spark, table_path(data_dir, table), table)
+
+
+def entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured syslog entries, for a query that parses their bodies."""
+    return unparsed(spark, data_dir, "syslog_entries")
+
+
 def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured log lines with everything that decoding adds."""
-    return decode_logs(read_table(spark, data_dir, "log_lines"), ENV, YEAR)
+    return decode_logs(unparsed(spark, data_dir, "log_lines"), ENV, YEAR)

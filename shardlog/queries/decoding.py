@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardlog.operators import decode, json_text
 from shardlog.operators.decode import CONTAINER_COLUMNS, LOG_COLUMNS
 from shardlog.plans import ingest
-from shardlog.queries.capture import ENV, YEAR, decoded_lines
+from shardlog.queries.capture import ENV, YEAR, decoded_lines, entries, unparsed
 from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
 
@@ -21,14 +21,14 @@ def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON object in each log body, and the text around it."""
-    return json_text.extract_embedded_json(read_table(spark, data_dir, "syslog_entries")).selectExpr(
+    return json_text.extract_embedded_json(entries(spark, data_dir)).selectExpr(
         "entry_id", "has_json", "prefix", "postfix", "n_fields", "to_json(fields) as fields_json"
     )
 
 
 def flatten_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed key-value table of all embedded fields, for searching logs by any field."""
-    return decode.flatten_fields(read_table(spark, data_dir, "syslog_entries")).select(
+    return decode.flatten_fields(entries(spark, data_dir)).select(
         "entry_id", "field_name", "json_type", "string_value", "number_value", "bool_value", "n_children"
     )
 
@@ -41,17 +41,17 @@ def extract_slowquery_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_container_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The container environment, app and task that each log speaks for."""
-    return decode.add_container_meta(read_table(spark, data_dir, "syslog_entries")).select("entry_id", *CONTAINER_COLUMNS)
+    return decode.add_container_meta(entries(spark, data_dir)).select("entry_id", *CONTAINER_COLUMNS)
 
 
 def decode_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structured logs from the syslog lines."""
-    return decode.decode_syslog(read_table(spark, data_dir, "log_lines"), ENV, YEAR).select("line_id", *LOG_COLUMNS)
+    return decode.decode_syslog(unparsed(spark, data_dir, "log_lines"), ENV, YEAR).select("line_id", *LOG_COLUMNS)
 
 
 def decode_fluentbit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structured logs from the Fluent Bit envelopes, with a reason for each one refused."""
-    return decode.decode_fluentbit(read_table(spark, data_dir, "log_lines"), ENV).select(
+    return decode.decode_fluentbit(unparsed(spark, data_dir, "log_lines"), ENV).select(
         "line_id", "logged_at", "hostname", "rawlog", "decoder_msg_type", "env", *CONTAINER_COLUMNS, "error"
     )
 

@@ -9,14 +9,13 @@ from shardlog.functions.payloads import byte_length, or_no_bytes
 from shardlog.operators import batching, progress, stats, transform
 from shardlog.operators.batching import QUEUE
 from shardlog.plans import delivery as delivery_jobs
-from shardlog.queries.capture import ENV, SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR
+from shardlog.queries.capture import ENV, SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR, unparsed
 from shardlog.sinks.batch_sinks import FolderSink
 from shardlog.sources.tables import read_table
 from shardlog.workspace import work_folder
 
 
-def _lines_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "log_lines")
+def _as_messages(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "shard_id", or_no_bytes(F.col("raw_line").cast("binary")).alias("message"))
 
 
@@ -26,7 +25,8 @@ def _with_digest(rows: DataFrame) -> DataFrame:
 
 def process_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the transform that tags logs with their metric series makes of each line."""
-    processed = transform.process_messages(_lines_as_messages(spark, data_dir), transform.tag_by_series(ENV, YEAR))
+    messages = _as_messages(unparsed(spark, data_dir, "log_lines"))
+    processed = transform.process_messages(messages, transform.tag_by_series(ENV, YEAR))
     return processed.selectExpr(
         "line_id",
         "outcome",
@@ -39,10 +39,24 @@ def process_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the example transform, which tags by byte length, makes of each line."""
-    processed = transform.process_messages(_lines_as_messages(spark, data_dir), transform.tag_by_length)
+    messages = _as_messages(read_table(spark, data_dir, "log_lines"))
+    processed = transform.process_messages(messages, transform.tag_by_length)
     return processed.selectExpr("line_id", "outcome", "tags[0] as tag", "string(msg) as msg")
 
 
+def compress_for_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a transform written in Python, which deflates messages for a relay, makes of each line."""
+    deflate = transform.python_transform(transform.deflate_for_relay)
+    return transform.process_messages(_as_messages(unparsed(spark, data_dir, "log_lines")), deflate).selectExpr(
+        "line_id",
+        "outcome",
+        "tags[0] as tag",
+        "bigint(octet_length(message)) as n_bytes",
+        "bigint(octet_length(msg)) as relay_bytes",
+        "base64(msg) as data_b64",
+    )
+
+
 def split_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sets of accepted, ignored and failed messages, together."""
     processed = read_table(spark, data_dir, "processed_messages")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import forecast, log_health, stream_health
-from shardlog.queries.capture import decoded_lines
+from shardlog.queries.capture import decoded_lines, unparsed
 from shardlog.sources.tables import read_table
 from shardlog.workspace import materialize
 
@@ -27,7 +27,17 @@ def unbundling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each shard's consumer was behind per hour, and how many checkpoints were refused."""
-    return stream_health.consumer_lag_report(read_table(spark, data_dir, "shard_actions"))
+    return stream_health.consumer_lag_report(unparsed(spark, data_dir, "shard_actions"))
+
+
+def consumer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session of a shard's consumer, how it ended, and the records it read but never checkpointed."""
+    return stream_health.consumer_sessions(unparsed(spark, data_dir, "shard_actions"))
+
+
+def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that repeat, under a new position, data put within the minute before."""
+    return stream_health.producer_retries(read_table(spark, data_dir, "shard_records"))
 
 
 def sink_outages(spark: SparkSession, data_dir: str) -> DataFrame:

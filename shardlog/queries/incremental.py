@@ -52,7 +52,7 @@ def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batcher = StreamBatcher(spark, work_folder(spark, "batcher"))
     order = [position(), "copy_id"]
     _replay(spark, data_dir, "tagged_messages", min_slices=3, order=order).play(batcher.start)
-    batcher.drain()
+    batcher.flush()
     return batcher.closed().select(
         *batching.QUEUE,
         "batch_no",

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import log_content, requests, templates
 from shardlog.plans.learning import learn_log_levels
-from shardlog.queries.capture import WHOLE_TABLE, decoded_lines
+from shardlog.queries.capture import WHOLE_TABLE, decoded_lines, entries
 from shardlog.sinks.tables import Table
 from shardlog.sources.tables import read_table
 from shardlog.workspace import work_folder
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "syslog_entries")
-
-
 def app_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's hourly error rate beside its rate over the preceding day."""
     return log_content.app_error_rates(decoded_lines(spark, data_dir))
@@ -28,12 +24,12 @@ def frequent_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slow_query_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where query time goes, by database, user and statement shape."""
-    return log_content.slow_query_digest(_entries(spark, data_dir))
+    return log_content.slow_query_digest(read_table(spark, data_dir, "syslog_entries"))
 
 
 def search_logs_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that say "timed out", with the two lines that their program wrote before and after."""
-    return log_content.search_logs_with_context(_entries(spark, data_dir), "timed out")
+    return log_content.search_logs_with_context(read_table(spark, data_dir, "syslog_entries"), "timed out")
 
 
 def function_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +39,21 @@ def function_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_call_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the request that started its chain of calls."""
-    return requests.request_call_trees(_entries(spark, data_dir))
+    return requests.request_call_trees(entries(spark, data_dir))
 
 
 def sample_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sample of about a tenth of the logs, with every error and with whole requests."""
     table = Table(spark, work_folder(spark, "sample"))
-    table.write_once(requests.sample_logs(_entries(spark, data_dir)), WHOLE_TABLE)
+    table.write_once(requests.sample_logs(entries(spark, data_dir)), WHOLE_TABLE)
     return table.read().select("entry_id", "request_id", "weight")
 
 
 def predict_log_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level predicted for each plain-text log, and for the labelled logs held out of training."""
-    return learn_log_levels(_entries(spark, data_dir), work_folder(spark, "levels"))
+    return learn_log_levels(entries(spark, data_dir), work_folder(spark, "levels"))
 
 
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned message template of each log."""
-    return templates.mine_log_templates(_entries(spark, data_dir))
+    return templates.mine_log_templates(entries(spark, data_dir))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import metrics
-from shardlog.queries.capture import decoded_lines
-from shardlog.sources.tables import read_table
+from shardlog.queries.capture import decoded_lines, entries
 
 
 def app_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,24 +15,24 @@ def app_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, minimum and maximum per series, labels and minute."""
-    return metrics.metric_minute_rollup(read_table(spark, data_dir, "syslog_entries"))
+    return metrics.metric_minute_rollup(entries(spark, data_dir))
 
 
 def alert_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute values that alerts watch."""
-    return metrics.alert_series_values(read_table(spark, data_dir, "syslog_entries"))
+    return metrics.alert_series_values(entries(spark, data_dir))
 
 
 def metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated daily median and tail percentiles of each series."""
-    return metrics.metric_percentiles(read_table(spark, data_dir, "syslog_entries"))
+    return metrics.metric_percentiles(entries(spark, data_dir))
 
 
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct label combinations and hosts of each series, to catch runaway dimensions."""
-    return metrics.series_cardinality(read_table(spark, data_dir, "syslog_entries"))
+    return metrics.series_cardinality(entries(spark, data_dir))
 
 
 def flag_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point beside its series' level on the day before, flagged if far outside it."""
-    return metrics.flag_metric_anomalies(read_table(spark, data_dir, "syslog_entries"))
+    return metrics.flag_metric_anomalies(entries(spark, data_dir))

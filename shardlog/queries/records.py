@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlog.operators import bundles, records, resharding, unbundle
+from shardlog.operators import bundles, checkpoints, records, resharding, unbundle
 from shardlog.operators.records import RECORD_KEY
 from shardlog.plans import records as record_jobs
-from shardlog.queries.capture import WHOLE_TABLE
+from shardlog.queries.capture import WHOLE_TABLE, unparsed
 from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
 
@@ -38,6 +38,12 @@ def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select(*RECORD_KEY, "record_no", "prev_sequence", "prev_sub")
 
 
+def shard_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's largest position, which is where a consumer of new records only would start."""
+    marks = checkpoints.high_water_marks(read_table(spark, data_dir, "shard_records"))
+    return marks.selectExpr("shard_id", "mark.sequence as high_sequence", "mark.sub as high_sub")
+
+
 def replay_order_across_reshards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which to replay each partition key's records, across shard splits and merges."""
     ordered = resharding.replay_order_across_reshards(
@@ -66,7 +72,7 @@ def advance_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_action_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in a fetcher's JSON action lines, together with the quarantined lines."""
-    lines = read_table(spark, data_dir, "shard_actions")
+    lines = unparsed(spark, data_dir, "shard_actions")
     tables = record_jobs.store_action_records(lines, work_folder(spark, "actions"), WHOLE_TABLE)
     return tables.files.read().select("action_id", "record_idx", *RECORD_KEY, "partition_key", "data_b64", "error")
 

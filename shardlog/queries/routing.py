@@ -8,49 +8,45 @@ from shardlog.analytics import routing as reports
 from shardlog.operators import routes
 from shardlog.plans import routing as routing_jobs
 from shardlog.plans.ingest import MESSAGE_KEY
-from shardlog.queries.capture import WHOLE_TABLE, YEAR
-from shardlog.sources.tables import read_table, table_path
+from shardlog.queries.capture import WHOLE_TABLE, YEAR, entries, unparsed
+from shardlog.sources.tables import table_path
 from shardlog.workspace import work_folder
 
 _ROUTE = ("entry_id", "route_idx")
 _DIMENSIONS = "array_join(dimensions, ',') as dimensions"
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "syslog_entries")
-
-
 def extract_route_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log's owning team, logger version and language, and its number of routes."""
-    meta = routes.extract_route_meta(_entries(spark, data_dir))
+    meta = routes.extract_route_meta(entries(spark, data_dir))
     return meta.select("entry_id", "team", "kv_version", "kv_language", "n_routes")
 
 
 def rule_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routing rules that fired on each log."""
-    return routes.rule_names(_entries(spark, data_dir)).select(*_ROUTE, "rule_name", "route_type")
+    return routes.rule_names(entries(spark, data_dir)).select(*_ROUTE, "rule_name", "route_type")
 
 
 def metrics_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics routes, with defaults applied."""
-    found = routes.metrics_routes(_entries(spark, data_dir))
+    found = routes.metrics_routes(entries(spark, data_dir))
     return found.selectExpr(*_ROUTE, "series", _DIMENSIONS, "value_field", "rule_name")
 
 
 def analytics_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics routes."""
-    return routes.analytics_routes(_entries(spark, data_dir)).select(*_ROUTE, "series", "rule_name")
+    return routes.analytics_routes(entries(spark, data_dir)).select(*_ROUTE, "series", "rule_name")
 
 
 def notification_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat notification routes, with the default icon and user applied."""
-    found = routes.notification_routes(_entries(spark, data_dir))
+    found = routes.notification_routes(entries(spark, data_dir))
     return found.select(*_ROUTE, "channel", "message", "icon", "post_user", "rule_name")
 
 
 def alert_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert routes, with defaults applied."""
-    found = routes.alert_routes(_entries(spark, data_dir))
+    found = routes.alert_routes(entries(spark, data_dir))
     return found.selectExpr(*_ROUTE, "series", _DIMENSIONS, "stat_type", "value_field", "rule_name")
 
 
@@ -78,7 +74,7 @@ def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_analytics_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics events, read back from the JSON files written per series and day."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = unparsed(spark, data_dir, "log_lines")
     tables = routing_jobs.export_analytics_events(lines, work_folder(spark, "export"), WHOLE_TABLE, YEAR)
     return tables.read("events").selectExpr(
         "series",
@@ -93,14 +89,14 @@ def export_analytics_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_routing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each team's rules fire, and which are dropped or carry no usable value."""
-    return reports.audit_routing_rules(_entries(spark, data_dir))
+    return reports.audit_routing_rules(entries(spark, data_dir))
 
 
 def routing_rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each app's metrics rules, with their periods of validity."""
-    return reports.routing_rule_history(_entries(spark, data_dir))
+    return reports.routing_rule_history(entries(spark, data_dir))
 
 
 def log_volume_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily log volume charged to teams and apps."""
-    return reports.log_volume_by_team(_entries(spark, data_dir))
+    return reports.log_volume_by_team(entries(spark, data_dir))

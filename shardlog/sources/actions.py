@@ -2,59 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.functions.text import or_empty
-from shardlog.functions.variants import is_absent, is_integer, is_object, only_strings_at, strings_at
-from shardlog.operators.frames import compute_once
+from shardlog.functions.variants import is_absent, is_integer, is_object, loosely, member, strictly
+from shardlog.operators.frames import compute_once, with_sql
 from shardlog.operators.json_text import parse_json_object
 
 # The names of the actions: the one that carries records, and the others.
 FETCH = "processRecords"
 CONTROL_ACTIONS = ("initialize", "checkpoint", "shutdown", "shutdownRequested")
 
+_ACTION = "struct<action: string, error: string, reason: string, millisBehindLatest: variant, records: variant>"
 _RECORD_TEXTS = "struct<sequenceNumber: string, partitionKey: string, data: string>"
 _RECORDS = "array<struct<sequenceNumber: string, subSequenceNumber: bigint, partitionKey: string, data: string>>"
 
 
-def parse_actions(lines: DataFrame, line: str = "raw_line") -> DataFrame:
-    """Parse each line against the action schema.
+def _integer_or_absent(value: Column) -> Column:
+    return is_absent(value) | is_integer(value)
 
-    Adds ``action``; for a fetch, ``lag_ms`` and the array ``records``; and for a checkpoint reply,
-    the text of its ``refusal``. ``error`` is ``bad_json`` for a line that is not one JSON object or
-    is a fetch with a wrongly typed value, ``unknown_action`` for any other name, else null.
-    """
 
-    def integer_or_absent(value, path):
-        return is_absent(value, path) | is_integer(F.try_variant_get(value, path, "variant"))
+def _record_or_absent(item: Column) -> Column:
+    has_strings = strictly(item, _RECORD_TEXTS) == loosely(item, _RECORD_TEXTS)
+    is_typed = has_strings & _integer_or_absent(member(item, "subSequenceNumber"))
+    return F.when(is_object(item), is_typed).otherwise(is_absent(item))
 
-    def is_record(item):
-        is_typed = only_strings_at(item, "$", _RECORD_TEXTS) & integer_or_absent(item, "$.subSequenceNumber")
-        return F.when(is_object(item), is_typed).otherwise(is_absent(item))
 
-    records_are_typed = F.coalesce(
-        F.forall(F.try_variant_get("_json", "$.records", "array<variant>"), is_record), is_absent("_json", "$.records")
-    )
-    action = F.col("action")
+def parse_actions(lines: DataFrame, line: str = "raw_line") -> DataFrame:
+    """Parse each line against the action schema.
+
+    Adds ``action``; for a fetch, ``lag_ms`` and the array ``records``; for a checkpoint reply, the
+    text of its ``refusal``; and for a shutdown, its ``shutdown_reason``. ``error`` is ``bad_json``
+    for a line that is not one JSON object or is a fetch with a wrongly typed value,
+    ``unknown_action`` for any other name, else null.
+    """
+    parsed = parse_json_object(lines, F.col(line), "_json").withColumn("_given", strictly("_json", _ACTION))
+    action, lag, records = (F.col(f"_given.{key}") for key in ("action", "millisBehindLatest", "records"))
+    has_records = F.coalesce(F.forall(loosely(records, "array<variant>"), _record_or_absent), is_absent(records))
     error = (
-        F.when(F.col("_json").isNull(), "bad_json")
-        .when(action == FETCH, F.when(~(integer_or_absent("_json", "$.millisBehindLatest") & records_are_typed), "bad_json"))
+        F.when(F.isnull("_given"), "bad_json")
+        .when(action == FETCH, F.when(~(_integer_or_absent(lag) & has_records), "bad_json"))
         .when(~or_empty(action).isin(*CONTROL_ACTIONS), "unknown_action")
     )
-    parsed = parse_json_object(lines, F.col(line), "_json").withColumn("action", strings_at("_json", "$.action"))
-    is_fetch = (action == FETCH) & F.col("error").isNull()
-    return (
-        compute_once(parsed, "error", error)
-        .withColumns(
-            {
-                "lag_ms": F.when(is_fetch, F.expr("coalesce(try_variant_get(_json, '$.millisBehindLatest', 'bigint'), 0)")),
-                "records": F.when(is_fetch, F.expr(f"coalesce(try_variant_get(_json, '$.records', '{_RECORDS}'), array())")),
-                "refusal": F.when(action == "checkpoint", strings_at("_json", "$.error")),
-            }
-        )
-        .drop("_json")
-    )
+    is_fetch = f"_given.action = '{FETCH}' and error is null"
+    return with_sql(
+        compute_once(parsed, "error", error),
+        action="_given.action",
+        lag_ms=f"if({is_fetch}, coalesce(try_cast(_given.millisBehindLatest as bigint), 0), null)",
+        records=f"if({is_fetch}, coalesce(try_cast(_given.records as {_RECORDS}), array()), null)",
+        refusal="if(_given.action = 'checkpoint', _given.error, null)",
+        shutdown_reason="""case _given.action
+            when 'shutdown' then coalesce(_given.reason, '')
+            when 'shutdownRequested' then 'SHUTDOWN_REQUESTED'
+            end""",
+    ).drop("_json", "_given")
 
 
 def read_action_records(lines: DataFrame, line: str = "raw_line") -> DataFrame:

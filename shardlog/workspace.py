@@ -31,8 +31,9 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def size(self) -> int:
-        """The bytes of all files at or below the path."""
-        return self._fs.getContentSummary(self._child("")).getLength()
+        """The bytes of all files at or below the path, which may be a glob pattern."""
+        matches = self._fs.globStatus(self._child("")) or ()
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of the entries that match a glob pattern."""

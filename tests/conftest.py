@@ -34,11 +34,23 @@ def spark():
 
 
 @pytest.fixture
-def tiny_slices(spark):
+def settings(spark):
+    """Change a session setting for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def tiny_slices(settings):
     """Make even a few dozen rows count as a hot group, so that they are cut into slices."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    settings(MIN_SLICE_ROWS_SETTING, 2)
 
 
 @pytest.fixture(scope="session")

@@ -43,4 +43,4 @@ def outage_totals(tables):
 
 
 def run_position_consumer(tables):
-    return [(shard, str(sequence), sub) for shard, (sequence, sub) in records.marks(tables).items()]
+    return records.shard_high_water(tables)

@@ -4,7 +4,7 @@ from collections import Counter
 from contextlib import suppress
 from itertools import groupby, pairwise
 
-from tests.plain import MICROSECOND, delivery, grouped, hour, instant, logs, record_key, records, unique, wire
+from tests.plain import MICROSECOND, delivery, grouped, hour, instant, logs, position, record_key, records, unique, wire
 
 
 def shard_load_report(tables):
@@ -47,6 +47,37 @@ def consumer_lag_report(tables):
             yield *key, len(fetches), sum(len(found) for _, found in fetches), *lag, len(refusals), sum(refusals)
 
 
+def consumer_sessions(tables):
+    lines = sorted(tables.shard_actions, key=lambda line: (line.received_at, line.action_id))
+    numbers, steps = Counter(), []
+    for line in lines:
+        with suppress(wire.Failure):
+            _, fetched = wire.fetch(line.raw_line) or (0, [])
+            action = logs.json_object(line.raw_line)
+            numbers[line.shard_id] += action["action"] == "initialize"
+            steps.append((line.shard_id, numbers[line.shard_id], line.received_at, action, len(fetched)))
+    for key, rows in grouped(steps, lambda step: step[:2]).items():
+        n_checkpoints, unsaved, reasons = 0, 0, []
+        for *_, action, n_fetched in rows:
+            unsaved += n_fetched
+            if action["action"] == "checkpoint" and not isinstance(action.get("error"), str):
+                n_checkpoints, unsaved = n_checkpoints + 1, 0
+            elif action["action"] == "shutdown":
+                reasons.append(logs.string(action.get("reason")) or "")
+            elif action["action"] == "shutdownRequested":
+                reasons.append("SHUTDOWN_REQUESTED")
+        yield *key, rows[0][2], rows[-1][2], sum(row[4] for row in rows), n_checkpoints, unsaved, [*reasons, None][0]
+
+
+def producer_retries(tables):
+    timed = [pair for pair in wire.valid(records.positioned(tables)) if pair[0].arrival_ts]
+    for puts in grouped(timed, lambda pair: (pair[0].shard_id, pair[0].partition_key, pair[1])).values():
+        in_order = sorted((record for record, _ in puts), key=lambda r: (r.arrival_ts, position(r), r.sequence_number))
+        for earlier, later in pairwise(in_order):
+            if (delay := (later.arrival_ts - earlier.arrival_ts) // MICROSECOND) <= 60_000_000:
+                yield *record_key(later), later.partition_key, *record_key(earlier)[1:], delay
+
+
 def sink_outages(tables):
     receipts = sorted(tables.send_receipts, key=lambda receipt: (receipt.sent_at, receipt.receipt_id))
     for key, rows in grouped(receipts, delivery.queue).items():

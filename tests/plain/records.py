@@ -30,6 +30,10 @@ def order_records(tables):
             previous = record_key(record)[1:]
 
 
+def shard_high_water(tables):
+    return [(shard, str(sequence), sub) for shard, (sequence, sub) in marks(tables).items()]
+
+
 def replay_order_across_reshards(tables):
     parents = {lease.shard_id: {p for p in lease.parent_shard_ids or [] if p is not None} for lease in tables.shard_leases}
 

@@ -82,7 +82,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
 def _comparable(row, columns) -> tuple:
     def canonical(name, value):
         if isinstance(value, datetime):
-            return value.astimezone(UTC)
+            return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
         if name.endswith("_json") and isinstance(value, str):
             return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
         return value
@@ -96,15 +96,19 @@ def _equal(left, right) -> bool:
     return left == right and isinstance(left, bool) == isinstance(right, bool)
 
 
-def assert_rows(actual: DataFrame, expected) -> None:
+def assert_same_rows(actual, expected, columns) -> None:
     """The same rows in any order. Sums of doubles may differ in their last digits."""
 
     def ordered(rows):
-        comparable = [_comparable(row, actual.columns) for row in rows]
+        comparable = [_comparable(row, columns) for row in rows]
         return sorted(comparable, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
-    found, wanted = ordered(tuples(actual)), ordered(expected)
+    found, wanted = ordered(actual), ordered(expected)
     for found_row, wanted_row in zip(found, wanted):
         if not all(map(_equal, found_row, wanted_row)):
-            raise AssertionError(f"of {len(found)} rows found {found_row!r:.600}\nof {len(wanted)} wanted {wanted_row!r:.600}")
-    assert len(found) == len(wanted)
+            raise AssertionError(f"found {found_row!r:.600}\nwanted {wanted_row!r:.600}")
+    assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
+
+
+def assert_rows(actual: DataFrame, expected) -> None:
+    assert_same_rows(tuples(actual), expected, actual.columns)
