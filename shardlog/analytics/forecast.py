@@ -49,7 +49,8 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
     span = hours.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).where("last is not null")
     history = (
         span.selectExpr("*", "explode(sequence(0, 23)) as hour", "timestamp(date_add(date(last), 1)) as next_day")
-        .selectExpr("*", f"explode(sequence(1, {history_days})) as age", "next_day + make_dt_interval(0, hour) as target")
+        .selectExpr("*", "next_day + make_dt_interval(0, hour) as target")
+        .selectExpr("*", f"explode(sequence(1, {history_days})) as age")
         .selectExpr("*", "target - make_dt_interval(age) as hour_start")
         .join(hours, "hour_start", "left")
         .selectExpr(
@@ -68,9 +69,9 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
         F.max("peak_bytes").alias("peak_bytes"),
     )
     whole_day = Window.partitionBy(F.to_date("hour_start"))
-    filled = profile.withColumns(
-        {name: F.coalesce(name, F.avg(name).over(whole_day)) for name in ("records", "bytes", "peak_records", "peak_bytes")}
-    )
+    averaged = ("records", "bytes", "peak_records", "peak_bytes")
+    filled = profile.withColumns({name: F.coalesce(name, F.avg(name).over(whole_day)) for name in averaged})
+    shards = f"greatest(1, peak_records / {SHARD_RECORDS_PER_SECOND}, peak_bytes / {SHARD_BYTES_PER_SECOND})"
     # Few days tell little about variance, so it is taken to be at least that of random arrivals.
     margin = f"{_NORMAL_95TH_PERCENTILE} * sqrt(1 + 1 / n_days)"
     return filled.selectExpr(
@@ -80,6 +81,5 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
         f"records + {margin} * sqrt(greatest(records_variance, records)) as high_records",
         f"bytes + {margin} * sqrt(greatest(bytes_variance, try_divide(bytes * bytes, records), 0)) as high_bytes",
         "ceil(peak_records) as peak_records_per_second",
-        f"""int(greatest(1, ceil(peak_records / {SHARD_RECORDS_PER_SECOND}), ceil(peak_bytes / {SHARD_BYTES_PER_SECOND})))
-            as shards_needed""",
+        f"int(ceil({shards})) as shards_needed",
     )

@@ -31,7 +31,8 @@ def level_examples(entries: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
         level.alias("true_level"),
     )
     plain = F.expr("named_struct('subset', 'plain', 'text', rawlog, 'true_level', string(null))")
-    example = F.when(text.isNotNull() & level.isin(*LEVELS), labelled).when(F.expr("not has_json and rawlog != ''"), plain)
+    is_labelled = text.isNotNull() & level.isin(*LEVELS)
+    example = F.when(is_labelled, labelled).when(F.expr("not has_json and rawlog != ''"), plain)
     examples = compute_once(ensure_embedded_json(entries), "example", example)
     return examples.where("example is not null").select("entry_id", "example.*")
 

@@ -52,8 +52,8 @@ def frequent_log_messages(logs: DataFrame, min_share: float = 0.005) -> DataFram
     A pattern is the headline of :func:`log_text` with each number replaced by ``#``. Noisy patterns
     collapse before the shuffle, so exact counts cost little more than a sketch would.
     """
-    pattern = F.regexp_replace(F.substring_index(log_text(), "\n", 1), "[0-9]+", "#")
-    counts = materialize(logs.where("error is null").groupBy(pattern.alias("pattern")).agg(F.count("*").alias("n_logs")))
+    pattern = F.regexp_replace(F.substring_index(log_text(), "\n", 1), "[0-9]+", "#").alias("pattern")
+    counts = materialize(logs.where("error is null").groupBy(pattern).agg(F.count("*").alias("n_logs")))
     shares = counts.withColumn("n_total", counts.agg(F.sum("n_logs")).scalar())
     return shares.where(F.col("n_logs") / F.col("n_total") >= min_share)
 
@@ -124,6 +124,7 @@ def search_logs_with_context(entries: DataFrame, phrase: str, context: int = 2)
         end""")
     return (
         near.rows.withColumn("hit", nearest)
-        .where(F.abs(F.col("hit.place") - F.col("place")) <= context)
-        .selectExpr("entry_id", "hit.entry_id as hit_entry_id", "int(abs(hit.place - place)) as distance", "logged_at", "rawlog")
+        .withColumn("distance", F.expr("abs(hit.place - place)"))
+        .where(F.col("distance") <= context)
+        .selectExpr("entry_id", "hit.entry_id as hit_entry_id", "int(distance) as distance", "logged_at", "rawlog")
     )

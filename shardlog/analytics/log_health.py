@@ -12,6 +12,7 @@ from shardlog.functions.times import micros, period_start
 from shardlog.functions.variants import json_type
 from shardlog.operators.bundles import data_events
 from shardlog.operators.ordering import exact_quantiles
+from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize
 
 
@@ -34,7 +35,9 @@ def log_field_catalog(logs: DataFrame) -> DataFrame:
     ``has_conflict`` marks a field that comes in several types, which a typed store would reject.
     """
     fields = logs.where("error is null").select(
-        or_empty("container_app").alias("app"), "logged_at", F.posexplode_outer("fields").alias("place", "field_name", "value")
+        or_empty("container_app").alias("app"),
+        "logged_at",
+        F.posexplode_outer("fields").alias("place", "field_name", "value"),
     )
     # Every log has exactly one row that is first or fieldless, so the same pass counts the logs.
     usage = materialize(
@@ -49,7 +52,7 @@ def log_field_catalog(logs: DataFrame) -> DataFrame:
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("app", "field_name"))
     return (
         usage.where("field_name is not null")
-        .join(apps, "app")
+        .join(as_lookup(apps), "app")
         .withColumns({"coverage": F.col("n_logs") / F.col("n_app_logs"), "has_conflict": n_types > 1})
         .select("app", "field_name", "json_type", "n_logs", "coverage", "first_seen", "last_seen", "has_conflict")
     )
@@ -90,7 +93,8 @@ def log_stream_silences(bundles: DataFrame, at_least: timedelta = timedelta(minu
     return (
         periods.withColumn("silent_from", F.lag("last_ts").over(Window.partitionBy(*source).orderBy("last_ts")))
         .where(F.col("silent_until") >= F.col("silent_from") + F.lit(at_least))
-        .selectExpr(*source, "silent_from", "silent_until", "unix_millis(silent_until) - unix_millis(silent_from) as gap_ms")
+        .withColumn("gap_ms", F.unix_millis("silent_until") - F.unix_millis("silent_from"))
+        .select(*source, "silent_from", "silent_until", "gap_ms")
     )
 
 

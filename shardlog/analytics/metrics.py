@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.text import or_empty
 from shardlog.functions.times import MINUTE, period_start
-from shardlog.operators.frames import as_lookup
 from shardlog.operators.ordering import exact_quantiles
 from shardlog.operators.routes import alert_routes, metrics_routes, resolve_route_values
+from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize
 
 # Keeps a series whose values never vary from flagging differences in the last binary digit.
@@ -117,9 +117,10 @@ def flag_metric_anomalies(entries: DataFrame, spreads: float = 6.0, min_points:
         )
     )
     centers = exact_quantiles(points, day, "point_value", center=50).where(F.col("n_values") >= min_points)
-    deviations = points.join(as_lookup(centers), day).selectExpr(*day, "center", "abs(point_value - center) as deviation")
+    deviation = F.expr("abs(point_value - center)")
+    deviations = points.join(as_lookup(centers), day).withColumn("deviation", deviation)
     baselines = exact_quantiles(deviations, [*day, "center"], "deviation", spread=50)
-    is_anomaly = F.abs(F.col("point_value") - F.col("center")) > F.col("spread") * spreads + _ANOMALY_FLOOR
+    is_anomaly = deviation > F.col("spread") * spreads + _ANOMALY_FLOOR
     return points.join(as_lookup(baselines.withColumn("log_date", F.date_add("log_date", 1))), day).select(
         "entry_id", "route_idx", "series", "point_value", "center", "spread", is_anomaly.alias("is_anomaly")
     )

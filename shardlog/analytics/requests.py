@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shardlog.functions.text import unless_empty
 from shardlog.functions.variants import string_field
 from shardlog.operators.bundles import LAMBDA_GROUP, NO_TASK, attribute_sources
-from shardlog.operators.frames import compute_once
+from shardlog.operators.frames import compute_once, union_all
 from shardlog.operators.json_text import ensure_embedded_json
+from shardlog.operators.skew import salted_join
 from shardlog.workspace import materialize
 
 
@@ -36,21 +37,27 @@ def function_invocations(bundles: DataFrame) -> DataFrame:
 
 
 def _parent_links(entries: DataFrame) -> DataFrame:
-    """Per request: ``ancestor``, ``depth`` steps up, and the ``state`` of the chain if it ends here."""
+    """Per request: an ``ancestor``, ``depth`` steps up, and the chain's ``state`` if that is its root."""
     logs = compute_once(ensure_embedded_json(entries), "request_id", string_field("request_id"))
-    requests = materialize(
-        logs.where("request_id != ''").groupBy("request_id").agg(F.min(unless_empty(string_field("parent_id"))).alias("parent"))
-    )
-    known = requests.selectExpr("request_id as ancestor", "true as is_known")
+    parent = F.min(unless_empty(string_field("parent_id"))).alias("parent")
+    requests = materialize(logs.where("request_id != ''").groupBy("request_id").agg(parent))
     # A request without a parent looks itself up, which keeps all of those off one null key.
-    return (
-        requests.withColumn("ancestor", F.coalesce("parent", "request_id"))
-        .join(known, "ancestor", "left")
-        .withColumn("state", F.expr("case when parent is null then 'rooted' when is_known is null then 'orphaned' end"))
-        .selectExpr("request_id", "state", "if(state is null, ancestor, request_id) as ancestor", "bigint(state is null) as depth")
+    asking = requests.withColumn("ancestor", F.coalesce("parent", "request_id"))
+    known = requests.selectExpr("request_id as ancestor", "true as is_known")
+    state = F.expr("case when parent is null then 'rooted' when is_known is null then 'orphaned' end")
+    linked = salted_join(asking, known, ["ancestor"], "left", "request_id").withColumn("state", state)
+    return linked.selectExpr(
+        "request_id", "state", "if(state is null, ancestor, request_id) as ancestor", "bigint(state is null) as depth"
     )
 
 
+def _jump(climbing: DataFrame, links: DataFrame, n_climbing: int | None) -> DataFrame:
+    """Move each climbing request on to its ancestor's ancestor, taking over the ancestor's state."""
+    above = links.selectExpr("request_id as ancestor", "state", "ancestor as next_ancestor", "depth as next_depth")
+    joined = salted_join(climbing.drop("state"), above, ["ancestor"], "inner", "request_id", n_climbing)
+    return joined.selectExpr("request_id", "state", "next_ancestor as ancestor", "depth + next_depth as depth")
+
+
 def request_call_trees(entries: DataFrame) -> DataFrame:
     """Follow each request's parents to the ``root_id`` that started its chain of calls.
 
@@ -61,20 +68,17 @@ def request_call_trees(entries: DataFrame) -> DataFrame:
     takes ``log2(d)`` passes. Once a pass finishes no request, only cycles are left.
     """
     links = materialize(_parent_links(entries))
-    finished, climbing = links.where("state is not null"), links.where("state is null")
+    finished, climbing, n_climbing = links.where("state is not null"), links.where("state is null"), None
     while True:
-        above = finished.union(climbing).toDF("ancestor", "state", "next_ancestor", "next_depth")
-        jumped = climbing.drop("state").join(above, "ancestor")
-        jumped = materialize(jumped.selectExpr("request_id", "state", "next_ancestor as ancestor", "depth + next_depth as depth"))
-        n_jumped, n_finished = jumped.agg(F.count("*"), F.count("state")).first()
+        jumped = materialize(_jump(climbing, finished.union(climbing), n_climbing))
         finished, climbing = finished.union(jumped.where("state is not null")), jumped.where("state is null")
-        if n_finished in (0, n_jumped):
+        n_finished, n_climbing = jumped.selectExpr("count(state)", "count_if(state is null)").first()
+        if not n_finished or not n_climbing:
             break
-    sizes = finished.groupBy("ancestor").agg(F.count("*").alias("tree_size"))
-    trees = finished.join(sizes, "ancestor").selectExpr(
-        "request_id", "state", "ancestor as root_id", "int(depth) as depth", "tree_size"
-    )
-    return trees.unionByName(climbing.selectExpr("request_id", "'cyclic' as state"), allowMissingColumns=True)
+    trees = finished.selectExpr("request_id", "state", "ancestor as root_id", "int(depth) as depth")
+    sizes = trees.groupBy("root_id").agg(F.count("*").alias("tree_size"))
+    sized = salted_join(trees, sizes, ["root_id"], "inner", "request_id").select(*trees.columns, "tree_size")
+    return union_all(sized, climbing.selectExpr("request_id", "'cyclic' as state"))
 
 
 def sample_logs(entries: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -82,16 +86,23 @@ def sample_logs(entries: DataFrame, one_in: int = 10, seed: int = 0) -> DataFram
 
     A request's entries are kept or dropped together. A request, or a lone entry, with an error or
     critical log is always kept. The rest are drawn by a hash of their id, so that a rerun, and
-    another job with the same seed, draws the same.
+    another job with the same seed, draws the same. Only the entries of requests are shuffled.
     """
-    marked = materialize(
-        ensure_embedded_json(entries).select(
-            "entry_id",
-            unless_empty(string_field("request_id")).alias("request_id"),
-            string_field("level").isin("error", "critical").alias("is_error"),
-        )
-    ).withColumn("unit", F.expr("coalesce('request ' || request_id, 'entry ' || entry_id)"))
-    failing = marked.where("is_error").groupBy("unit").agg(F.lit(1).alias("weight"))
-    is_drawn = F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(one_in)) == 0
-    kept = marked.join(failing, "unit", "left").where(F.col("weight").isNotNull() | is_drawn)
-    return entries.join(kept.select("entry_id", "request_id", F.coalesce("weight", F.lit(one_in)).alias("weight")), "entry_id")
+    request_id = unless_empty(string_field("request_id"))
+    is_error = F.coalesce(string_field("level").isin("error", "critical"), F.lit(False))
+    marks = F.struct(request_id.alias("request_id"), is_error.alias("is_error"))
+    unit = "coalesce('request ' || request_id, 'entry ' || entry_id)"
+    candidates = materialize(
+        compute_once(ensure_embedded_json(entries), "marks", marks)
+        .select(*entries.columns, "marks.*")
+        .withColumn("is_drawn", F.expr(f"pmod(xxhash64({seed}, {unit}), {one_in}) = 0"))
+        .where("request_id is not null or is_error or is_drawn")
+    )
+    in_requests = candidates.where("request_id is not null")
+    failing = in_requests.where("is_error").select("request_id", "is_error").distinct()
+    judged = salted_join(in_requests.drop("is_error"), failing, ["request_id"], "left", "entry_id")
+    return (
+        judged.unionByName(candidates.where("request_id is null"))
+        .where("is_error or is_drawn")
+        .select(*entries.columns, "request_id", F.expr(f"if(is_error, 1, {one_in}) as weight"))
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shardlog.analytics.log_content import log_text
 from shardlog.functions.text import or_empty
-from shardlog.operators.frames import as_lookup
 from shardlog.operators.json_text import ensure_embedded_json
+from shardlog.operators.skew import salted_join
 from shardlog.workspace import materialize
 
 SLOT = "<*>"
@@ -33,7 +33,8 @@ def _spans(lines: DataFrame) -> DataFrame:
     """Each run of ``width`` words from ``place``, with a hash of the line around it as ``context``.
 
     Words before the run are hashed with their distance from the line's start and those after it
-    with their distance from its end, so the context doesn't depend on the width.
+    with their distance from its end, so the context doesn't depend on the width. A run takes at
+    most half of its line, or its context would say too little.
     """
     words = lines.selectExpr("line_id", "size(words) as n_words", "posexplode(words) as (place, word)")
     line = Window.partitionBy("line_id").orderBy("place")
@@ -49,15 +50,15 @@ def _spans(lines: DataFrame) -> DataFrame:
     afters = F.array(*(F.lead("after", extra).over(line) for extra in range(_MAX_SLOT_WORDS)))
     return (
         hashed.withColumn("afters", afters)
-        .selectExpr("line_id", "place", "word", "before", "posexplode(afters) as (extra, rest)")
-        .where("rest is not null")
+        .selectExpr("line_id", "place", "word", "n_words", "before", "posexplode(afters) as (extra, rest)")
+        .where("rest is not null and 2 * (extra + 1) <= n_words")
         .selectExpr("line_id", "place", "word", "extra + 1 as width", "xxhash64(before, rest) as context")
     )
 
 
 def _open_slots(lines: DataFrame, min_variants: int) -> DataFrame:
     """Turn the ``words`` that vary into slots, unless the new slots would outnumber the words left."""
-    spans = _spans(lines)
+    spans = materialize(_spans(lines))
     varying = (
         spans.where("width = 1")
         .groupBy("context")
@@ -65,7 +66,7 @@ def _open_slots(lines: DataFrame, min_variants: int) -> DataFrame:
         .where("varies")
     )
     slots = (
-        spans.join(varying, "context", "left_semi")
+        salted_join(spans, varying, ["context"], "left_semi", "line_id")
         .selectExpr("line_id", "place", "explode(sequence(place, place + width - 1)) as covered")
         .groupBy("line_id")
         .agg(F.expr("collect_set(place) as starts"), F.expr("collect_set(nullif(covered, place)) as absorbed"))
@@ -105,4 +106,5 @@ def mine_log_templates(entries: DataFrame, min_variants: int = 3, passes: int =
         .agg(F.expr(rf"array_join(array_distinct({in_order}), '\n') as template"))
         .selectExpr("*", "xxhash64(template) as template_id", r"regexp_count(template, r'<\*>') as n_slots")
     )
-    return logs.join(as_lookup(templates), "shape_id").select("entry_id", "template_id", "template", "n_slots")
+    assigned = salted_join(logs.drop("lines"), templates, ["shape_id"], "inner", "entry_id")
+    return assigned.select("entry_id", "template_id", "template", "n_slots")

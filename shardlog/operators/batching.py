@@ -38,9 +38,11 @@ def assign_idle_sessions(tagged: DataFrame, idle: timedelta = BatchLimits.idle)
     message resets the clock, so a busy tag's session has no maximum age.
     """
     queues = OrderedGroups.of(queued_messages(tagged), QUEUE, QUEUE_ORDER, like=with_position(tagged))
-    sessions = queues.runs(
-        lambda previous: F.unix_micros("queued_at") - F.unix_micros(previous["queued_at"]) >= micros(idle), ["queued_at"]
-    )
+
+    def follows_a_gap(previous: Column) -> Column:
+        return F.unix_micros("queued_at") - F.unix_micros(previous["queued_at"]) >= micros(idle)
+
+    sessions = queues.runs(follows_a_gap, ["queued_at"])
     return sessions.result().withColumnsRenamed({"run_no": "session_no", "idx_in_run": "idx_in_session"})
 
 
@@ -75,7 +77,9 @@ def assign_batches(tagged: DataFrame, limits: BatchLimits = BatchLimits(), keep_
     return pack_queues(messages, limits, QUEUE, QUEUE_ORDER, "queued_at", like=with_position(tagged))
 
 
-def collect_batches(assigned: DataFrame, queue: Sequence[str] = QUEUE, carried: Sequence[str] = COPY_COLUMNS) -> DataFrame:
+def collect_batches(
+    assigned: DataFrame, queue: Sequence[str] = QUEUE, carried: Sequence[str] = COPY_COLUMNS
+) -> DataFrame:
     """One row per batch, with ``n_messages``, ``n_bytes`` and the ordered array ``messages``.
 
     Each element holds ``idx_in_batch``, the ``carried`` columns and ``msg``. The batch limits bound

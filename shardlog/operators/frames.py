@@ -6,14 +6,12 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shardlog.functions.times import micros
 
-MAX_LOOKUP_ROWS = 200_000
-MAX_LOOKUP_BYTES = 32 << 20
-
 _LONGEST_SEQUENCE = 4096
 
 
@@ -58,19 +56,9 @@ def explode_periods(rows: DataFrame, name: str, first: Column, last: Column, per
     return instants.withColumn(name, F.timestamp_micros(name))
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join whose other side may have hot keys.
-
-    It is computed now and broadcast if it proves to be within :data:`MAX_LOOKUP_ROWS` and
-    :data:`MAX_LOOKUP_BYTES`, which spares the other side a shuffle. Otherwise it is returned as it
-    is, for a shuffle join whose hot keys adaptive execution splits.
-    """
-    # Arrow refuses a null struct that has non-nullable fields. A type's plain name declares none.
-    rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in rows.dtypes))
-    head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOOKUP_ROWS or head.nbytes > MAX_LOOKUP_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -78,6 +66,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def schema_plus(rows: DataFrame, added: str) -> StructType:
+    """The frame's schema followed by the columns declared in ``added``."""
+    return StructType([*rows.schema, *StructType.fromDDL(added)])
+
+
 def copy_through(rows: DataFrame, dropped: Sequence[str]) -> list[str]:
     """The quoted names of the columns that an operator passes on."""
     return [f"`{name}`" for name in rows.columns if name not in dropped]

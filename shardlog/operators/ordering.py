@@ -5,7 +5,7 @@ third of all rows. Here a large group is cut along its order into *slices* of si
 run per slice, and each slice is then corrected with a one-row summary of the slices before it.
 Results are exactly those of the plain window, wherever the cuts fall.
 
-Cuts come from a sample. There are at most :data:`MAX_CUTS` of them, which bounds everything that
+Cuts come from a sample. There are at most ``MAX_SLICES`` of them, which bounds everything that
 is broadcast. Groups without a cut, normally nearly all, pay for none of this.
 """
 
@@ -21,15 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The session setting for the number of rows below which a group is not worth cutting.
-MIN_SLICE_ROWS_SETTING = "spark.shardlog.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-MAX_CUTS = 16_384
+from shardlog.operators.skew import MAX_SLICES, sample_slices
 
 SLICE = "_slice"
 _IS_CUT = "_is_cut"
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
 
 
 class Running(NamedTuple):
@@ -169,7 +164,7 @@ class OrderedGroups:
         return self.rows.where(F.col(_IS_CUT))
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Join on one row per slice of :meth:`cut_rows`; there are at most twice ``MAX_CUTS``."""
+        """Join on one row per slice of :meth:`cut_rows`; there are at most twice ``MAX_SLICES``."""
         return _attach(rows, per_slice, (*self.keys, SLICE))
 
     def result(self, rows: DataFrame | None = None) -> DataFrame:
@@ -185,25 +180,20 @@ def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFra
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
     """The sorted array ``_cuts`` of each large group, and the length of the longest array."""
-    spark = rows.sparkSession
-    places = rows.select(*keys, F.struct(*order).alias("_cut"))
-    n_rows = places.count()
-    n_slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_CUTS)
-    slice_rows = max(n_rows / n_slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
-    if n_rows <= 2 * slice_rows:
+    sample = sample_slices(rows.select(*keys, F.struct(*order).alias("_cut")))
+    if sample is None:
         return None, 0
-    stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     cuts = (
-        places.sample(fraction=stride / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_rank") % stride == 0)
-        .limit(MAX_CUTS)
+        sample.rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        .where(F.col("_rank") % sample.per_slice == 0)
+        .limit(MAX_SLICES)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
     # A retried task may sample other rows, so the cuts are fixed before any plan uses them.
     fixed = cuts.toArrow()
-    return spark.createDataFrame(fixed, cuts.schema), pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0
+    most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
+    return rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts or 0
 
 
 def with_run_successors(runs: DataFrame) -> DataFrame:

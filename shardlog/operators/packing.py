@@ -26,9 +26,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from shardlog.functions.times import micros
+from shardlog.operators.frames import schema_plus
 from shardlog.operators.ordering import SLICE, OrderedGroups
 from shardlog.session import ship_package
 
@@ -36,8 +36,11 @@ SIZE = "n_bytes"
 CLOCK = "_clock_us"
 
 _CARRY = ("_joining", "_open_count", "_batches_before")
-_SUMMARY_CLOCKS = ("first_clock", "last_clock")
-_SUMMARY_LISTS = ("sizes", "endings")
+_CARRY_DDL = ", ".join(f"{name} bigint" for name in _CARRY)
+_SUMMARY = ("first_clock", "last_clock", "sizes", "endings")
+_SUMMARY_DDL = "first_clock bigint, last_clock bigint, sizes array<bigint>, endings array<bigint>"
+
+Chunks = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -53,22 +56,28 @@ class BatchLimits:
             raise ValueError("batch limits must be positive")
 
 
-def _slice_starts(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each non-empty Arrow batch with a mask of the rows that start a slice."""
+def _slice_starts(chunks: Chunks, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each non-empty chunk of sorted rows, with a mask of the rows that start a slice."""
     last_key = None
-    for batch in filter(len, batches):
-        starts = np.zeros(len(batch), bool)
-        starts[0] = [batch[key][0].as_py() for key in keys] != last_key
+    for chunk in filter(len, chunks):
+        starts = np.zeros(len(chunk), bool)
+        starts[0] = [chunk[key][0].as_py() for key in keys] != last_key
         for key in keys:
-            later, earlier = batch[key][1:], batch[key][:-1]
+            later, earlier = chunk[key][1:], chunk[key][:-1]
             differs = pc.coalesce(pc.not_equal(later, earlier), pc.xor(later.is_null(), earlier.is_null()))
             starts[1:] |= differs.to_numpy(zero_copy_only=False)
-        last_key = [batch[key][-1].as_py() for key in keys]
-        yield batch, starts
+        last_key = [chunk[key][-1].as_py() for key in keys]
+        yield chunk, starts
+
+
+def _numbers(chunk: pa.RecordBatch, name: str) -> list[int]:
+    return chunk[name].to_numpy().tolist()
 
 
-def _numbers(batch: pa.RecordBatch, name: str) -> list[int]:
-    return batch[name].to_numpy().tolist()
+def _with_columns(chunk: pa.RecordBatch | pa.Table, names: Sequence[str], columns: Iterable[Sequence]):
+    for name, values in zip(names, columns, strict=True):
+        chunk = chunk.append_column(name, pa.array(values))
+    return chunk
 
 
 class _SliceSummary:
@@ -79,7 +88,7 @@ class _SliceSummary:
     would hold, and ``_beyond`` is the ending of the row that would open the next batch.
     """
 
-    def __init__(self, key: dict, last_clock: int, limits: BatchLimits):
+    def __init__(self, key: pa.RecordBatch, last_clock: int, limits: BatchLimits):
         self._key, self._limits, self._idle = key, limits, micros(limits.idle)
         self._clock = self._last_clock = last_clock
         self._reach: deque[tuple[int, tuple[int, int, int]]] = deque()
@@ -97,28 +106,24 @@ class _SliceSummary:
         later_batches, count, held = self._beyond or (0, len(reach) + 1, self._held)
         reach.appendleft((size, (later_batches + (size <= max_bytes), count, held)))
 
-    def row(self) -> dict:
+    def row(self) -> pa.RecordBatch:
         sizes, endings = zip(*self._reach, strict=True)
         numbers = [number for ending in (*endings, self._beyond or ()) for number in ending]
-        return {**self._key, "first_clock": self._clock, "last_clock": self._last_clock, "sizes": sizes, "endings": numbers}
+        return _with_columns(self._key, _SUMMARY, [[self._clock], [self._last_clock], [sizes], [numbers]])
 
 
-def _summarize(batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: BatchLimits) -> Iterator[pa.RecordBatch]:
+def _summarize(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
     summary = None
-    for batch, starts in _slice_starts(batches, keys):
-        names = batch.select(keys)
-        schema = pa.schema(
-            [*names.schema, *((name, pa.int64()) for name in _SUMMARY_CLOCKS), *((name, pa.list_(pa.int64())) for name in _SUMMARY_LISTS)]
-        )
-        rows = zip(starts.tolist(), _numbers(batch, SIZE), _numbers(batch, CLOCK), strict=True)
+    for chunk, starts in _slice_starts(chunks, keys):
+        rows = zip(starts.tolist(), _numbers(chunk, SIZE), _numbers(chunk, CLOCK), strict=True)
         for index, (starts_slice, size, clock) in enumerate(rows):
             if starts_slice:
                 if summary:
-                    yield pa.RecordBatch.from_pylist([summary.row()], schema)
-                summary = _SliceSummary(names.slice(index, 1).to_pylist()[0], clock, limits)
+                    yield summary.row()
+                summary = _SliceSummary(chunk.select(keys).take([index]), clock, limits)
             summary.prepend(size, clock)
     if summary:
-        yield pa.RecordBatch.from_pylist([summary.row()], schema)
+        yield summary.row()
 
 
 def _chain(summaries: pa.Table, limits: BatchLimits) -> pa.Table:
@@ -127,7 +132,7 @@ def _chain(summaries: pa.Table, limits: BatchLimits) -> pa.Table:
     carries = []
     n_batches = count = held = last_clock = 0
     for index in range(len(summaries)):
-        sizes, endings = (summaries[name][index].values.to_numpy() for name in _SUMMARY_LISTS)
+        sizes, endings = (summaries[name][index].values.to_numpy() for name in ("sizes", "endings"))
         endings = endings.reshape(-1, 3)
         joining = 0
         if count and summaries["first_clock"][index].as_py() - last_clock < micros(limits.idle):
@@ -140,20 +145,17 @@ def _chain(summaries: pa.Table, limits: BatchLimits) -> pa.Table:
         else:
             count, held = count + joining, held + int(sizes.sum())
         last_clock = summaries["last_clock"][index].as_py()
-    result = summaries.drop_columns([*_SUMMARY_CLOCKS, *_SUMMARY_LISTS])
-    for name, values in zip(_CARRY, zip(*carries, strict=True), strict=True):
-        result = result.append_column(name, pa.array(values, pa.int64()))
-    return result
+    return _with_columns(summaries.drop_columns(list(_SUMMARY)), _CARRY, zip(*carries, strict=True))
 
 
-def _pack(batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: BatchLimits) -> Iterator[pa.RecordBatch]:
+def _pack(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
     max_count, max_bytes, idle = limits.max_count, limits.max_bytes, micros(limits.idle)
     joining = count = batch_no = held = last_clock = 0
-    for batch, starts in _slice_starts(batches, keys):
-        sizes, clocks = _numbers(batch, SIZE), _numbers(batch, CLOCK)
-        carries = np.column_stack([batch[name].to_numpy() for name in _CARRY])
+    for chunk, starts in _slice_starts(chunks, keys):
+        sizes, clocks = _numbers(chunk, SIZE), _numbers(chunk, CLOCK)
+        carries = np.column_stack([chunk[name].to_numpy() for name in _CARRY])
         numbers, places = [], []
-        for begin, end in pairwise([0, *(np.flatnonzero(starts[1:]) + 1).tolist(), len(batch)]):
+        for begin, end in pairwise([0, *(np.flatnonzero(starts[1:]) + 1).tolist(), len(chunk)]):
             if starts[begin]:
                 joining, count, batch_no = carries[begin].tolist()
                 # The batch taken over admits exactly the joining rows, so it counts as overfull.
@@ -161,43 +163,41 @@ def _pack(batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: BatchL
             for size, clock in zip(sizes[begin:end], clocks[begin:end], strict=True):
                 if joining:
                     joining -= 1
-                elif count == max_count or held + size > max_bytes or clock - last_clock >= idle:
+                elif count >= max_count or held + size > max_bytes or clock - last_clock >= idle:
                     batch_no += size <= max_bytes
                     count = held = 0
                 numbers.append(batch_no)
                 places.append(count)
                 count, held, last_clock = count + 1, held + size, clock
-        packed = batch.drop_columns([CLOCK, *_CARRY]).append_column("batch_no", pa.array(numbers, pa.int64()))
-        yield packed.append_column("idx_in_batch", pa.array(places, pa.int64()))
+        yield _with_columns(chunk.drop_columns([CLOCK, *_CARRY]), ["batch_no", "idx_in_batch"], [numbers, places])
 
 
-def _extended(rows: DataFrame, numbers: Sequence[str], lists: Sequence[str] = ()) -> StructType:
-    added = [StructField(name, LongType()) for name in numbers] + [StructField(name, ArrayType(LongType())) for name in lists]
-    return StructType(rows.schema.fields + added)
+def _carries(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
+    """Steps 1 and 2. A queue's group holds one row per slice."""
+    keys = [*queues.keys, SLICE]
+    slices = queues.rows.select(*keys)
+    return (
+        queues.cut_rows()
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, *(F.desc(name) for name in queues.order))
+        .select(*keys, SIZE, CLOCK)
+        .mapInArrow(partial(_summarize, keys=keys, limits=limits), schema_plus(slices, _SUMMARY_DDL))
+        .groupBy(*queues.keys)
+        .applyInArrow(lambda summaries: _chain(summaries, limits), schema_plus(slices, _CARRY_DDL))
+    )
 
 
 def pack(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
     """Add ``batch_no``, ``idx_in_batch`` and ``oversize`` to rows with :data:`SIZE` and :data:`CLOCK`."""
     ship_package(queues.rows.sparkSession)
     keys = [*queues.keys, SLICE]
-    rows = queues.rows.withColumns(dict.fromkeys(_CARRY, F.lit(0).cast("bigint")))
     if queues.has_cuts:
-        slices = queues.rows.select(*keys)
-        carries = (
-            queues.cut_rows()
-            .repartition(*keys)
-            .sortWithinPartitions(*keys, *(F.desc(name) for name in queues.order))
-            .select(*keys, SIZE, CLOCK)
-            .mapInArrow(partial(_summarize, keys=keys, limits=limits), _extended(slices, _SUMMARY_CLOCKS, _SUMMARY_LISTS))
-            .groupBy(*queues.keys)
-            .applyInArrow(lambda summaries: _chain(summaries, limits), _extended(slices, _CARRY))
-        )
-        rows = queues.attach(queues.rows, carries).fillna(0, list(_CARRY))
-    packed = (
-        rows.repartition(*keys)
-        .sortWithinPartitions(*keys, *queues.order)
-        .mapInArrow(partial(_pack, keys=keys, limits=limits), _extended(queues.rows.drop(CLOCK), ("batch_no", "idx_in_batch")))
-    )
+        rows = queues.attach(queues.rows, _carries(queues, limits)).fillna(0, list(_CARRY))
+    else:
+        rows = queues.rows.withColumns(dict.fromkeys(_CARRY, F.lit(0)))
+    schema = schema_plus(queues.rows.drop(CLOCK), "batch_no bigint, idx_in_batch bigint")
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *queues.order)
+    packed = ordered.mapInArrow(partial(_pack, keys=keys, limits=limits), schema)
     fits = F.col(SIZE) <= limits.max_bytes
     return queues.result(packed).withColumns(
         {

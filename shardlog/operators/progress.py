@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.positions import position
 from shardlog.operators.batching import QUEUE, queued_messages
-from shardlog.operators.frames import as_lookup, explode_range
+from shardlog.operators.frames import explode_range
 from shardlog.operators.ordering import OrderedGroups, running_sum
 from shardlog.operators.packing import BatchLimits
 from shardlog.operators.records import with_position
+from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize
 
 # The order of things at one position. Ranges include their ends.

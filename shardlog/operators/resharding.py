@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.operators.frames import as_lookup
 from shardlog.operators.ordering import OrderedGroups, row_number
 from shardlog.operators.records import SHARD_ORDER, drop_redelivered, with_position
+from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize
 
 _STEPS_PER_PASS = 8

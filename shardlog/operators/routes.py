@@ -58,8 +58,9 @@ def _metadata(key: str, shape: str) -> Column:
 
 def _route_list(columns: Iterable[str]) -> Column:
     """The objects in a log's route list, read only as far as ``columns`` need; null without a list."""
-    keys = (f"{_ROUTE_TEXTS[name][0]}: string" if name in _ROUTE_TEXTS else f"{name}: array<string>" for name in columns)
-    return F.array_compact(_metadata("routes", f"array<struct<{', '.join(keys)}>>"))
+    shapes = {name: f"{key}: string" for name, (key, _) in _ROUTE_TEXTS.items()}
+    shapes["dimensions"] = "dimensions: array<string>"
+    return F.array_compact(_metadata("routes", f"array<struct<{', '.join(shapes[name] for name in columns)}>>"))
 
 
 def owning_team() -> Column:
@@ -69,8 +70,9 @@ def owning_team() -> Column:
 
 def routed_series(route_type: str) -> Column:
     """The series of a log's usable routes of one type, in order and with repeats."""
-    routes = F.filter(_route_list(["route_type", "series"]), lambda route: (route["type"] == route_type) & (route["series"] != ""))
-    return F.coalesce(routes["series"], F.array())
+    routes = _route_list(["route_type", "series"])
+    usable = F.filter(routes, lambda route: (route["type"] == route_type) & (route["series"] != ""))
+    return F.coalesce(usable["series"], F.array())
 
 
 def extract_route_meta(logs: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def explode_routes(logs: DataFrame, columns: Iterable[str] = _ROUTE_COLUMNS, kee
     ``dimensions`` is an array, empty unless the route lists strings only. With ``keep_unrouted``,
     a log without routes stays as one row with a null ``route_idx``.
     """
-    values = {name: f"if(_route.{key} != '', _route.{key}, '{default}')" for name, (key, default) in _ROUTE_TEXTS.items()}
+    values = {
+        name: f"if(_route.{key} != '', _route.{key}, '{default}')" for name, (key, default) in _ROUTE_TEXTS.items()
+    }
     # Sorting puts nulls, which stand for elements that are not strings, first.
     values["dimensions"] = "if(get(sort_array(_route.dimensions), 0) is null, array(), _route.dimensions)"
     wanted = {name: values[name] for name in columns}
@@ -152,10 +156,12 @@ def resolve_route_values(routes: DataFrame) -> DataFrame:
         routes,
         _value=f"""case
             when value_field = 'value' then cast(embedded as struct<value: variant>).value
-            when value_field not in ({reserved}) then try_element_at(cast(embedded as map<string, variant>), value_field)
+            when value_field in ({reserved}) then null
+            else try_element_at(cast(embedded as map<string, variant>), value_field)
             end""",
     )
-    valued = with_sql(compute_once(routes, "value", as_number("_value")), _texts="try_cast(embedded as map<string, binary>)")
+    valued = compute_once(routes, "value", as_number("_value"))
+    valued = with_sql(valued, _texts="try_cast(embedded as map<string, binary>)")
     text = f"if(name in ({reserved}), null, string(try_element_at(_texts, name)))"
     # Naming _texts twice keeps Catalyst from folding it into the lambda, to be cast once per dimension.
     labels = f"""if(_texts is null, '', array_join(

@@ -63,7 +63,7 @@ def _messages(parts: DataFrame, keep_empty: bool = False) -> DataFrame:
     events = attribute_sources(_keep_wire_data(parts, "error is not null"), keep_eventless=True)
     return render_syslog(events).selectExpr(
         *kept,
-        "coalesce(event_idx, 0) as event_idx",
+        "if(is_bundle and error is null, event_idx, 0) as event_idx",
         "if(event_idx is null, depth, depth + 1) as depth",
         "if(event_idx is null, data, cast(syslog_line as binary)) as message",
         "error",
@@ -114,20 +114,20 @@ def unpack_bundles(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES) -> D
     )
 
 
-def split_records(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
+def split_records(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES, keep_empty: bool = False) -> DataFrame:
     """One row per ``message``, numbered by ``msg_idx``, for a fetcher that opens aggregates itself.
 
     A gzip bundle gives a syslog line per event, zlib data is inflated once and anything else is one
-    message. ``data_b64`` survives on failed rows only.
+    message. ``data_b64`` survives on failed rows only. With ``keep_empty``, a record without
+    messages leaves one row, whose ``msg_idx``, ``message`` and ``error`` are all null.
     """
-    return _numbered(_messages(_open(records, Opener.decompress, ("gzip", "zlib"), max_bytes)))
+    return _numbered(_messages(_open(records, Opener.decompress, ("gzip", "zlib"), max_bytes), keep_empty))
 
 
 def deaggregate_records(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES, keep_empty: bool = False) -> DataFrame:
     """As :func:`split_records`, and an aggregate gives its members, zlib ones inflated.
 
-    One corrupt member fails the whole aggregate. With ``keep_empty``, a record without messages
-    leaves one row that has neither a message nor an error.
+    One corrupt member fails the whole aggregate.
     """
     return _numbered(_messages(_open(records, Opener.deaggregate, ("kpl", "gzip", "zlib"), max_bytes), keep_empty))
 

@@ -22,16 +22,24 @@ _FIRST_COPY = ("first_arrival_ts", "first_bundle_id", "first_event_idx", "event_
 
 
 def daily_loads(rows: DataFrame) -> Iterator[tuple[DataFrame, str]]:
-    """The rows of each UTC date of ``arrival_ts``, oldest first, with the date as the load's name."""
-    dates = rows.select(F.to_date("arrival_ts").alias("day")).distinct().selectExpr("string(day)")
-    for (day,) in sorted(dates.collect()):
+    """The rows of each UTC date of ``arrival_ts``, oldest first, with the date as the load's name.
+
+    No rows at all are one empty load, so that the tables they are loaded into come to exist.
+    """
+    dates = rows.select(F.to_date("arrival_ts").alias("day")).distinct().selectExpr("string(day)").collect()
+    if not dates:
+        yield rows, "empty"
+    for (day,) in sorted(dates):
         # A range on the column itself reaches the file scan; a test of its date would not.
         yield rows.where(f"arrival_ts >= timestamp '{day}' and arrival_ts < timestamp '{day}' + interval 1 day"), day
 
 
 def _first_copies(events: DataFrame) -> DataFrame:
-    merged = events.groupBy(*_EVENT_KEY).agg(F.min(F.struct(*_FIRST_COPY)).alias("first"), F.sum("n_copies").alias("n_copies"))
-    return merged.select(*_EVENT_KEY, "first.*", "n_copies")
+    return (
+        events.groupBy(*_EVENT_KEY)
+        .agg(F.min(F.struct(*_FIRST_COPY)).alias("first"), F.sum("n_copies").alias("n_copies"))
+        .select(*_EVENT_KEY, "first.*", "n_copies")
+    )
 
 
 class EventArchive:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from shardlog.operators.decode import decode_logs
 from shardlog.operators.frames import compute_once
 from shardlog.operators.records import drop_redelivered
-from shardlog.operators.routes import METADATA_FIELD, ROUTE_TYPES, explode_routes, is_complete, owning_team, routed_series
+from shardlog.operators.routes import (
+    METADATA_FIELD,
+    ROUTE_TYPES,
+    explode_routes,
+    is_complete,
+    owning_team,
+    routed_series,
+)
 from shardlog.plans.ingest import MESSAGE_KEY, QUARANTINE_COLUMNS, decode_records
 from shardlog.sinks.tables import TableSet, load_name
 from shardlog.sources.records import read_records

@@ -1,6 +1,7 @@
 """What the queries in ``decoding`` return, stated in DuckDB SQL for the tests."""
 
-from shardlog.queries.records_sql import UUID
+from shardlog.functions.variants import RESERVED_KEYS
+from shardlog.operators.decode import CONTAINER_PROGRAM, JSON_LOG_TYPE, SLOW_QUERY_USER
 
 
 def is_json_object(text: str) -> str:
@@ -36,8 +37,7 @@ def with_fields(logs: str) -> str:
             if(has_json, parts.head, null) as prefix, if(has_json, parts.tail, null) as postfix,
             map_from_entries([
                 (all_keys[i], all_values[i]) for i in range(1, len(all_keys) + 1)
-                if not list_contains(all_keys[i + 1:], all_keys[i])
-                and all_keys[i] not in ('prefix', 'postfix', 'decoder_msg_type', 'timestamp', 'hostname', 'rawlog')
+                if not list_contains(all_keys[i + 1:], all_keys[i]) and all_keys[i] not in {RESERVED_KEYS}
             ]) as fields
         from listed"""
 
@@ -52,15 +52,13 @@ def _field_or(name: str, fallback: str) -> str:
 
 
 def _container(name: str, group: int) -> str:
-    matched = f"""nullif(regexp_extract({_field_or("programname", "logs.programname")},
-        '([a-z0-9-]+)--([a-z0-9-]+)/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[12]%3A[0-9]{{12}}%3Atask%2F'
-        || '({UUID}|[a-z0-9]{{32}}|jr_[a-z0-9-]+)', {group}), '')"""
+    program = _field_or("programname", "logs.programname")
+    matched = f"nullif(regexp_extract({program}, '{CONTAINER_PROGRAM}', {group}), '')"
     return f"coalesce(nullif({field(name)}, ''), {matched}, {field(name)})"
 
 
 def _slow_query_user(group: int) -> str:
-    pattern = r"#\sUser@Host:\s([a-zA-Z]+\[[a-zA-Z]+\])\s@\s.*Id:\s+([0-9]+)"
-    return f"case when hostname = 'aws-rds' then nullif(regexp_extract(rawlog, '{pattern}', {group}), '') end"
+    return f"case when hostname = 'aws-rds' then nullif(regexp_extract(rawlog, '{SLOW_QUERY_USER}', {group}), '') end"
 
 
 def _instant(local: str, offset: str) -> str:
@@ -129,7 +127,7 @@ _LINE_CONTAINER = ", ".join(
 DECODED_LINES = f"""
     select * replace ({_field_or("programname", "logs.programname")} as programname), {_LINE_CONTAINER},
         if(error is null, cardinality(fields)::int, null) as n_fields, if(error is null, 'production', null) as env,
-        case when has_json then 'Kayvee' when is_syslog then 'syslog' when error is null then 'fluentbit' end
+        case when has_json then '{JSON_LOG_TYPE}' when is_syslog then 'syslog' when error is null then 'fluentbit' end
             as decoder_msg_type,
         coalesce({_slow_query_user(1)}, {field("user")}) as db_user,
         coalesce({_slow_query_user(2)}, {field("user_id")}) as user_id

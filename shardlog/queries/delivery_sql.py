@@ -1,11 +1,11 @@
 """What the queries in ``delivery`` return, stated in DuckDB SQL for the tests."""
 
+from shardlog.operators.stats import CORE_COUNTERS
 from shardlog.queries.decoding_sql import DECODED_LINES
 from shardlog.queries.metrics_sql import LINE_METRICS_ROUTES
 from shardlog.queries.records_sql import position
 
-CORE_COUNTERS = """select unnest(['batches-sent', 'checkpoints-sent', 'msg-batched', 'batch-log-failures',
-    'unknown-error', 'processed-messages', 'no-tags', 'blank-tag']) as stat_name"""
+EACH_CORE_COUNTER = f"unnest({list(CORE_COUNTERS)}) as stat_name"
 
 STATS = "select *, date_trunc('minute', timezone('UTC', emitted_at)) as minute_start from consumer_stats"
 
@@ -157,7 +157,7 @@ MINUTE_COUNTERS = f"""
     amounts as (
         select shard_id, run_id, minute_start, stat_name, stat_value from ({STATS}) where category = 'counter'
         union all by name
-        {CORE_COUNTERS}, *, 0 as stat_value from minutes)
+        select {EACH_CORE_COUNTER}, *, 0 as stat_value from minutes)
     select shard_id, run_id, minute_start, stat_name, sum(stat_value)::bigint as total from amounts group by all"""
 
 MINUTE_GAUGES = f"""

@@ -1,7 +1,7 @@
 """What queries in ``incremental`` return, stated in DuckDB SQL as one load of everything, for the tests."""
 
 from shardlog.queries.decoding_sql import DECODED_LINES, ENTRY_FIELDS, field
-from shardlog.queries.delivery_sql import BATCH_MD5, CORE_COUNTERS, PACKED_MESSAGES, STATS
+from shardlog.queries.delivery_sql import BATCH_MD5, EACH_CORE_COUNTER, PACKED_MESSAGES, STATS
 from shardlog.queries.metrics_sql import POINTS
 from shardlog.queries.records_sql import BUNDLE_EVENTS
 from shardlog.queries.routing_sql import NOTIFICATIONS
@@ -36,7 +36,7 @@ STREAM_MINUTE_STATS = f"""
     filled as (
         from runs
         union all by name
-        {CORE_COUNTERS}, minute_start, 'counter' as category, 0 as amount from runs)
+        select {EACH_CORE_COUNTER}, minute_start, 'counter' as category, 0 as amount from runs)
     select minute_start, category, stat_name, sum(amount)::bigint as total, count(run_id) as n_runs
     from filled group by all"""
 

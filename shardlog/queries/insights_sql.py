@@ -2,8 +2,9 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from shardlog.operators.bundles import NO_TASK
 from shardlog.queries.decoding_sql import DECODED_LINES, ENTRIES, ENTRY_FIELDS, EXTRACT_SLOWQUERY_USERS, field
-from shardlog.queries.records_sql import NO_TASK, SOURCED_EVENTS
+from shardlog.queries.records_sql import SOURCED_EVENTS
 
 
 def _ascii_lower(text: str) -> str:

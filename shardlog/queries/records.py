@@ -128,13 +128,13 @@ def render_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of plain, zlib and bundle records, as the batch consumer sees them."""
-    messages = unbundle.split_records(_validated(spark, data_dir))
+    messages = unbundle.split_records(records.validate_records(unparsed(spark, data_dir, "shard_records")))
     return messages.selectExpr(*RECORD_KEY, "msg_idx", *_digest("message", "msg_md5"), "error")
 
 
 def deaggregate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all records, producer aggregates included."""
-    messages = unbundle.deaggregate_records(_validated(spark, data_dir))
+    messages = unbundle.deaggregate_records(records.validate_records(unparsed(spark, data_dir, "shard_records")))
     return messages.selectExpr(*RECORD_KEY, "msg_idx", *_digest("message", "msg_md5"), "error")
 
 

@@ -1,5 +1,9 @@
 """What the queries in ``records`` return, stated in DuckDB SQL for the tests."""
 
+from shardlog.functions.text import UUID
+from shardlog.operators import bundles
+from shardlog.operators.bundles import NO_TASK, TASK_ARN
+
 
 def position(sequence: str = "sequence_number", sub: str = "sub_sequence_number") -> str:
     """A struct that sorts like a position, or null if the sequence is not a number."""
@@ -10,8 +14,6 @@ def position(sequence: str = "sequence_number", sub: str = "sub_sequence_number"
 
 
 RECORD_KEY = "shard_id, sequence_number, sub_sequence_number"
-UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-NO_TASK = "12345678-1234-1234-1234-555566667777"
 
 PLACED_RECORDS = f"select distinct *, {position()} as pos from shard_records where pos is not null"
 
@@ -30,13 +32,13 @@ BUNDLE_EVENTS = """
 SOURCED_EVENTS = f"""
     with matched as (
         select *,
-            regexp_extract(log_group, '^/aws/lambda/([a-z0-9-]+)--([a-z0-9-]+)$', ['env', 'app']) as func,
-            regexp_extract(log_group, '^/ecs/([a-z0-9-]+)--([a-z0-9-]+)$', ['env', 'app']) as ecs,
-            regexp_extract(log_stream, '^fargate/[a-z0-9-]+--[a-z0-9-]+/([a-z0-9]+)$', 1) as ecs_task,
-            regexp_extract(log_stream, '([a-z0-9-]+)--([a-z0-9-]+)/default/({UUID})', ['env', 'app', 'task']) as job,
-            regexp_extract(log_group, '^/aws/rds/cluster/([a-z0-9-]+)/slowquery$', 1) as db,
-            regexp_extract(log_group, '^/aws-glue/jobs/([a-z0-9-]+)/([a-z0-9-]+)/[a-z0-9-]+$', ['env', 'app']) as etl,
-            regexp_extract(log_stream, '^(jr_[a-z0-9-]+)-.*$', 1) as etl_run,
+            regexp_extract(log_group, '{bundles.LAMBDA_GROUP}', ['env', 'app']) as func,
+            regexp_extract(log_group, '{bundles.FARGATE_GROUP}', ['env', 'app']) as ecs,
+            regexp_extract(log_stream, '{bundles.FARGATE_STREAM}', 1) as ecs_task,
+            regexp_extract(log_stream, '{bundles.BATCH_STREAM}', ['env', 'app', 'task']) as job,
+            regexp_extract(log_group, '{bundles.RDS_GROUP}', 1) as db,
+            regexp_extract(log_group, '{bundles.GLUE_GROUP}', ['env', 'app']) as etl,
+            regexp_extract(log_stream, '{bundles.GLUE_STREAM}', 1) as etl_run,
             coalesce(nullif(regexp_extract(message, '{UUID}'), ''), '{NO_TASK}') as request
         from ({BUNDLE_EVENTS})),
     ruled as (
@@ -50,8 +52,7 @@ SOURCED_EVENTS = f"""
         from matched)
     select *, found[1] as service, found[2] as env, found[3] as app, found[4] as task,
         if(service = 'default', log_stream, 'aws-' || service) as hostname,
-        if(service = 'rds', app,
-            env || '--' || app || '/arn%3Aaws%3Aecs%3Aus-east-1%3A999988887777%3Atask%2F' || task) as programname
+        if(service = 'rds', app, env || '--' || app || '{TASK_ARN}' || task) as programname
     from ruled"""
 
 VALIDATE_RECORDS = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,7 @@ REQUIRED_SETTINGS = {
 }
 
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -61,19 +63,23 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors. Steps that run Python there call this."""
-    application = spark.sparkContext.applicationId
-    if application in _applications_with_package:
-        return
+def _zipped_package() -> bytes:
     archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as package:
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as package:
         for name, source in _modules(resources.files(__package__), __package__):
             package.writestr(name, source)
-    folder = Folder(spark, work_folder(spark, "package"))
-    folder.write("shardlog-modules.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/shardlog-modules.zip")
-    _applications_with_package.add(application)
+    return archive.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors. Steps that run Python there call this."""
+    application = spark.sparkContext.applicationId
+    with _shipping:
+        if application not in _applications_with_package:
+            folder = Folder(spark, work_folder(spark, "package"))
+            folder.write("shardlog-modules.zip", _zipped_package())
+            spark.sparkContext.addPyFile(f"{folder.path}/shardlog-modules.zip")
+            _applications_with_package.add(application)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardlog.operators.frames import no_rows
 from shardlog.workspace import Folder, scratch
 
-_MARKERS = "_loads"
+_MARKERS_PER_FOLDER = 100
 
 
 def load_name(spark: SparkSession, source: str, *parameters: object) -> str:
@@ -39,19 +40,33 @@ def load_name(spark: SparkSession, source: str, *parameters: object) -> str:
     return f"{name}@{revision}"
 
 
+def _marker_folder(number: int) -> str:
+    return f"_loads/{number // _MARKERS_PER_FOLDER}"
+
+
 class _Write(NamedTuple):
-    """A finished write. ``stamp`` sorts in the order of writing and is unique per attempt."""
+    """A finished write. ``number`` counts the table's writes, and ``attempt`` is unique to this one."""
 
-    stamp: str
+    number: int
+    attempt: str
     load: str
 
+    @classmethod
+    def named(cls, name: str) -> _Write:
+        number, attempt, load = name.split("-", 2)
+        return cls(int(number), attempt, load)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}-{self.attempt}-{self.load}"
+
     @property
     def marker(self) -> str:
-        return f"{_MARKERS}/{self.stamp}-{self.load}"
+        return f"{_marker_folder(self.number)}/{self.name}"
 
     @property
     def folder(self) -> str:
-        return f"load={self.stamp}-{self.load}"
+        return f"load={self.name}"
 
 
 class Table:
@@ -63,9 +78,16 @@ class Table:
         self.path = self._folder.path
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._older_writes: list[_Write] = []
 
     def _writes(self) -> list[_Write]:
-        return [_Write(*name.split("-", 1)) for name in self._folder.names(f"{_MARKERS}/[0-9]*")]
+        """All finished writes, oldest first. A full folder of markers is listed only once."""
+        while True:
+            older = self._older_writes
+            newer = [_Write.named(name) for name in self._folder.names(f"{_marker_folder(len(older))}/*")]
+            if len(newer) < _MARKERS_PER_FOLDER:
+                return older + newer
+            self._older_writes = older + newer
 
     def _current(self) -> list[_Write]:
         """The last write of each load, where the revisions of a name are one load."""
@@ -77,12 +99,12 @@ class Table:
     def _save(self, rows: DataFrame, load: str) -> _Write:
         if not re.fullmatch(r"[A-Za-z0-9_.@-]+", load):
             raise ValueError(f"the load name {load!r} cannot be part of a file name")
-        write = _Write(f"{len(self._writes()):09d}x{uuid.uuid4().hex[:8]}", load)
+        write = _Write(len(self._writes()), uuid.uuid4().hex[:8], load)
         rows.write.save(f"{self.path}/{write.folder}", self._format, partitionBy=self._partition_by, **self._options())
         return write
 
     def _publish(self, write: _Write, schema: StructType, **details: object) -> None:
-        self._folder.create(_MARKERS)
+        self._folder.create(_marker_folder(write.number))
         self._folder.write(write.marker, json.dumps({"schema": schema.jsonValue(), **details}).encode())
 
     def _options(self) -> dict[str, str]:
@@ -97,7 +119,7 @@ class Table:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._newest()["schema"])
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         rows = self.spark.read.load(list(folders), self._format, schema, basePath=self.path, **self._options())
         return rows.select(*schema.names)
 
@@ -155,9 +177,8 @@ class TableSet:
         for table, columns in self._columns.items():
             for column in columns:
                 owners.setdefault(column, []).append(f"'{table}'")
-        return rows.selectExpr(
-            "`table`", *(f"if(`table` in ({', '.join(tables)}), {name}, null) as {name}" for name, tables in owners.items())
-        )
+        own_values = (f"if(`table` in ({', '.join(tables)}), {name}, null) {name}" for name, tables in owners.items())
+        return rows.selectExpr("`table`", *own_values)
 
     def write(self, rows: DataFrame, load: str) -> None:
         """Store each row in the table that its column ``table`` names."""

@@ -65,14 +65,17 @@ class FleetStats:
         self._run_minutes.merge(readings, load, _merge_run_minutes)
         changed = self._run_minutes.read(load)
         values = changed.selectExpr(*_STAT, "coalesce(sum, last.stat_value) as total", "1 as n_runs")
-        zeros = changed.select("stat_date", "minute_start").distinct().select("*", F.lit("counter"), each_core_counter(), F.lit(0), F.lit(0))
+        minutes = changed.select("stat_date", "minute_start").distinct()
+        zeros = minutes.select("*", F.lit("counter"), each_core_counter(), F.lit(0), F.lit(0))
         totals = values.union(zeros).groupBy(*_STAT).agg(F.sum("total").alias("total"), F.sum("n_runs").alias("n_runs"))
         self.minutes.write_once(totals, load)
 
 
 def _merge_windows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_date", "series", "window_start").agg(
-        F.sum("n_points").alias("n_points"), F.sum("sum_value").alias("sum_value"), F.max("max_value").alias("max_value")
+        F.sum("n_points").alias("n_points"), F.sum(
+            "sum_value"
+        ).alias("sum_value"), F.max("max_value").alias("max_value")
     )
 
 

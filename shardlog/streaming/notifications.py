@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.functions.times import micros
 from shardlog.operators.routes import notification_routes
-from shardlog.sinks.tables import SnapshotTable, Table
 from shardlog.session import ship_package
+from shardlog.sinks.tables import SnapshotTable, Table
 from shardlog.streaming.runner import Trigger, start_loads
 from shardlog.workspace import scratch
 
@@ -30,7 +30,13 @@ _TOPIC = ("channel", "message")
 _STRETCH = timedelta(seconds=5)
 _STEP_DDL = "channel string, message string, at_us bigint, n_suppressed bigint, is_post boolean"
 _STEP_TYPE = pa.struct(
-    {"channel": pa.string(), "message": pa.string(), "at_us": pa.int64(), "n_suppressed": pa.int64(), "is_post": pa.bool_()}
+    {
+        "channel": pa.string(),
+        "message": pa.string(),
+        "at_us": pa.int64(),
+        "n_suppressed": pa.int64(),
+        "is_post": pa.bool_(),
+    }
 )
 
 
@@ -91,13 +97,17 @@ class NotificationThrottle:
         if self._pauses.has(load):
             return
         with scratch(notifications.sparkSession) as keep:
-            instants = keep(notifications.groupBy(*_TOPIC, "at_us").agg(F.count("*").alias("n"), F.min("post").alias("post")))
+            per_instant = notifications.groupBy(*_TOPIC, "at_us")
+            instants = keep(per_instant.agg(F.count("*").alias("n"), F.min("post").alias("post")))
             steps = keep(self._walk_topics(instants))
             posts = instants.join(steps.where("is_post"), [*_TOPIC, "at_us"]).selectExpr(
                 *_TOPIC, "post.*", "timestamp_micros(at_us) as posted_at", "n_suppressed as n_suppressed_before"
             )
             self.outbox.write_once(posts, load)
-            self._pauses.write(steps.where("not is_post").drop("is_post"), load)
+            # A pause that is over and held nothing back makes no difference to the next post.
+            is_running = F.col("at_us") + micros(self._pause) > steps.agg(F.max("at_us")).scalar()
+            pauses = steps.where("not is_post").where(is_running | (F.col("n_suppressed") > 0))
+            self._pauses.write(pauses.drop("is_post"), load)
 
     def _walk_topics(self, instants: DataFrame) -> DataFrame:
         stretch_us = micros(min(_STRETCH, self._pause))

@@ -33,11 +33,10 @@ def pair_candidates(entries: DataFrame, timeout: timedelta = MINUTE, horizon: st
     """
     logs = ensure_embedded_json(entries.where("logged_at is not null"))
     mark = F.struct(string_field("request_id").alias("request_id"), string_field("title").alias("title"))
-    marks = compute_once(logs, "mark", mark).select("logged_at", "mark.*").where(f"request_id != '' and title in ('{BEGIN}', '{END}')")
+    marks = compute_once(logs, "mark", mark).select("logged_at", "mark.*")
     own_period, limit = period_start("logged_at", timeout), F.lit(timeout)
-    told = marks.withColumn(
-        "period", F.explode(F.when(F.col("title") == END, F.array(own_period, own_period - limit)).otherwise(F.array(own_period)))
-    )
+    concerned = F.when(F.col("title") == END, F.array(own_period, own_period - limit)).otherwise(F.array(own_period))
+    told = marks.where(f"request_id != '' and title in ('{BEGIN}', '{END}')").withColumn("period", F.explode(concerned))
     if horizon is not None:
         told = told.withWatermark("period", horizon)
     time, is_own = F.col("logged_at"), F.col("period") == own_period

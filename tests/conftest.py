@@ -1,28 +1,33 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shardlog.operators.ordering import MIN_SLICE_ROWS_SETTING
+from shardlog.operators.skew import MIN_SLICE_ROWS_SETTING
+from shardlog.queries.catalog import QUERIES
 from shardlog.session import create_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import odd_tables
 from tests.plain import Tables
+from tests.support import tuples, write_file
 
-BUILT = "built"
+BUILT, EMPTY = "built", "empty"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help=f"run the queries over this folder of TEST_DATA_DIR, or over the tests' own tables for '{BUILT}'",
+        help=f"run the queries over this folder of TEST_DATA_DIR, or over '{BUILT}' or '{EMPTY}' tables",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "table_set" in metafunc.fixturenames:
-        metafunc.parametrize("table_set", metafunc.config.getoption("tables", None) or [BUILT, "sf0.01"], scope="session")
+        metafunc.parametrize(
+            "table_set", metafunc.config.getoption("tables", None) or [BUILT, "sf0.01"], scope="session"
+        )
 
 
 @pytest.fixture(scope="session")
@@ -54,16 +59,33 @@ def tiny_slices(settings):
 
 
 @pytest.fixture(scope="session")
-def loaded_tables(table_set, spark, tmp_path_factory):
-    if table_set != BUILT:
+def tables(table_set, spark, tmp_path_factory):
+    if table_set not in (BUILT, EMPTY):
         return Tables(os.path.join(os.environ["TEST_DATA_DIR"], table_set))
     folder = tmp_path_factory.mktemp("tables")
-    write_odd_tables(folder)
+    for name, rows in odd_tables().items():
+        write_file(folder / f"{name}.parquet", name, rows if table_set == BUILT else [])
     return Tables(str(folder))
 
 
-@pytest.fixture
-def tables(loaded_tables, table_set, request):
+@pytest.fixture(scope="session")
+def query_runs(request, table_set, spark, tables):
+    """Start the queries of all selected tests, a few at a time: on small tables one leaves most cores idle."""
+    session = spark.newSession()
     if table_set == BUILT:
-        request.getfixturevalue("tiny_slices")
-    return loaded_tables
+        session.conf.set(MIN_SLICE_ROWS_SETTING, 2)
+
+    def run(name):
+        result = QUERIES[name](session, tables.folder)
+        return result.columns, tuples(result)
+
+    selected = [item.callspec.params for item in request.session.items if "query" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(params["query"] for params in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def rows(query_runs, query):
+    """The result of the query that the test is parametrized with."""
+    return query_runs[query].result()[1]

@@ -10,9 +10,8 @@ import gzip
 import json
 import random
 import zlib
-from pathlib import Path
 
-from tests.support import aggregate, at, bundle, checksummed, delimited, record, routed, write_file
+from tests.support import aggregate, at, bundle, checksummed, delimited, record, routed
 
 UUID = "0a1b2c3d-0000-4000-8000-00000000abcd"
 ARN = "/arn%3Aaws%3Aecs%3Aus-west-2%3A000000000000%3Atask%2F"
@@ -71,11 +70,18 @@ BODIES = [
     routed({**METRIC, "series": 5}, {**METRIC, "type": "Metrics"}, {**METRIC, "dimensions": ["a", 1]}, value="3"),
     routed({**METRIC, "dimensions": [None]}, {**METRIC, "dimensions": "path"}, team="", value=True),
     routed({**METRIC, "value_field": "timestamp"}, {**METRIC, "value_field": "decoder_msg_type"}, timestamp=5),
-    routed({**METRIC, "value_field": "it's.a \"key\"", "dimensions": ["", "é", "Z"]}, **{"it's.a \"key\"": 1.5, "": "x"}),
+    routed(
+        {**METRIC, "value_field": "it's.a \"key\"", "dimensions": ["", "é", "Z"]}, **{"it's.a \"key\"": 1.5, "": "x"}
+    ),
     routed(METRIC, value={"nested": 1}),
-    routed(*({"type": "analytics", "series": name} for name in ("a/b c", "A/b c", "..", "Süd", "x" * 300, "Süd")), n=None),
+    routed(
+        *({"type": "analytics", "series": name} for name in ("a/b c", "A/b c", "..", "Süd", "x" * 300, "Süd")), n=None
+    ),
     routed({**ALARM, "icon": ":x:", "user": "bot"}, {**ALARM, "channel": ""}, {**ALARM, "message": " "}, team="ember"),
-    routed(*({"type": "alerts", "series": "heap", "stat_type": kind} for kind in ("", "gauge", "gauge", "other", 4)), value=2),
+    routed(
+        *({"type": "alerts", "series": "heap", "stat_type": kind} for kind in ("", "gauge", "gauge", "other", 4)),
+        value=2,
+    ),
     SLOW + "SELECT 'it''s',  t1.A, 2.5, 'open \r\n FROM Ünits; ",
     SLOW + "SET timestamp=2;\nselect 1",
     SLOW.replace("shop[shop]", "app_rw[app_rw]").rstrip("\n"),
@@ -129,7 +135,19 @@ def _envelope(**overrides) -> str:
 
 
 def _lines() -> list[str | None]:
-    tails = ["h", "h ", " p: x", "h p", "h p[1]x", "h p[a b]:  x", "h p[open: x", "h :x", "h  p: x", "h p\n: x", "hö pé:ü"]
+    tails = [
+        "h",
+        "h ",
+        " p: x",
+        "h p",
+        "h p[1]x",
+        "h p[a b]:  x",
+        "h p[open: x",
+        "h :x",
+        "h  p: x",
+        "h p\n: x",
+        "hö pé:ü",
+    ]
     return [
         None,
         "",
@@ -158,14 +176,24 @@ def _payloads() -> list[bytes]:
     return [
         *(b"", b"\x1f", b"x", b"x^ looks like zlib", b"\xf3\x89\x9a\xc2", line + b"\xe2\x82 \xff", line + b"x" * 1100),
         *(zlib.compress(line), zlib.compress(line) + b"tail", zlib.compress(line)[:-2], zlib.compress(b"")),
-        *(zlib.compress(b"y" * size) for size in (4 * MEBIBYTE - 8, 4 * MEBIBYTE - 3, 3 * MEBIBYTE - 2, 3 * MEBIBYTE - 2)),
+        *(
+            zlib.compress(b"y" * size)
+            for size in (4 * MEBIBYTE - 8, 4 * MEBIBYTE - 3, 3 * MEBIBYTE - 2, 3 * MEBIBYTE - 2)
+        ),
         *(bundle(f"START {UUID}", BODIES[29], "", group=group, stream=stream) for group, stream in SOURCES),
         *(bundle(logEvents=listed) for listed in events),
         *(bundle("m", subscriptionFilters=names) for names in (["a", None, "b"], ["a", 1], "a", None)),
         *(bundle(), bundle("m", owner=5), bundle("m")[:-3], bundle("m") + b"junk", bundle(*["many"] * 1100)),
-        *map(gzip.compress, (b"text", b"null", b" { } ", b'{"logEvents":[{"timestamp":0,"message":"\xff"}]}', b"{} {}")),
+        *map(
+            gzip.compress, (b"text", b"null", b" { } ", b'{"logEvents":[{"timestamp":0,"message":"\xff"}]}', b"{} {}")
+        ),
         gzip.compress(b'{"logEvents":') + gzip.compress(b'[{"timestamp":0}]}'),
-        *(aggregate(), aggregate(line, b"", zlib.compress(line)), aggregate(line)[:-1] + b"?", aggregate(line, b"x^bad")),
+        *(
+            aggregate(),
+            aggregate(line, b"", zlib.compress(line)),
+            aggregate(line)[:-1] + b"?",
+            aggregate(line, b"x^bad"),
+        ),
         aggregate(bundle("a", "b"), aggregate(), aggregate(line, b"\x1f\x8b"), bundle(), gzip.compress(b"text"), line),
         zlib.compress(zlib.compress(aggregate(zlib.compress(bundle("deep"))))),
         *map(checksummed, (b"", b"\x1a\x05ab", b"\x00\x00", b"\x0f", delimited(3, delimited(3, b"no key index")))),
@@ -176,12 +204,35 @@ def _payloads() -> list[bytes]:
 def _shard_records(draw: random.Random) -> list[tuple]:
     payloads = _payloads() + [line.encode() for line in _lines()[1::3]]
     rows = [
-        record(10**55 - 30 + n // 2, data, draw.choice("aaabcdefg"), n % 2, draw.choice(["hot", "hot", "K", "k", "", None]), n * 700 // 3)
+        record(
+            10**55 - 30 + n // 2,
+            data,
+            draw.choice("aaabcdefg"),
+            n % 2,
+            draw.choice(["hot", "hot", "K", "k", "", None]),
+            n * 700 // 3,
+        )
         for n, data in enumerate(payloads)
     ]
-    rows += [record(sequence, b"four", "a") for sequence in ("9", "10", "009", "0", "000", "", " 1", "1\n", "-1", "1.0", "٣")]
+    rows += [
+        record(sequence, b"four", "a") for sequence in ("9", "10", "009", "0", "000", "", " 1", "1\n", "-1", "1.0", "٣")
+    ]
     wrapped = base64.encodebytes(b"wrapped " * 20).decode()
-    texts = [None, wrapped, "QQ=\r\n=", "QQ", "QQ= ", "Q Q=", "QUJD QUJD   ", "QQ==QQ==", "====", "Q===", "QU-_", "QUJé", "QR=="]
+    texts = [
+        None,
+        wrapped,
+        "QQ=\r\n=",
+        "QQ",
+        "QQ= ",
+        "Q Q=",
+        "QUJD QUJD   ",
+        "QQ==QQ==",
+        "====",
+        "Q===",
+        "QU-_",
+        "QUJé",
+        "QR==",
+    ]
     rows += [("b", str(100 + n), 0, "k", text, None) for n, text in enumerate(texts)]
     return rows + [record("x", b"", "only-bad")] + rows[::7] + [rows[5]] * 40
 
@@ -203,11 +254,24 @@ def _shard_actions() -> list[tuple]:
     good = {"sequenceNumber": "1", "subSequenceNumber": 2, "partitionKey": "k", "data": "QQ==", "extra": [1]}
     faults = ({"data": 5}, {"subSequenceNumber": "2"}, {"subSequenceNumber": 2.0}, {"subSequenceNumber": None})
     lists = [[good, {}], [], None, {}, "x", [5], [[]], [None], *([good, {**good, **fault}] for fault in faults)]
-    actions = [{"action": "processRecords", "millisBehindLatest": 7 - n, "records": found} for n, found in enumerate(lists)]
+    actions = [
+        {"action": "processRecords", "millisBehindLatest": 7 - n, "records": found} for n, found in enumerate(lists)
+    ]
     actions += [{"action": "processRecords", "millisBehindLatest": lag} for lag in (None, "1", 1.5, True, 2**70)]
     actions += [{"action": "checkpoint", "error": error} for error in (None, "", "Throttled", 5)]
-    actions += [{"action": name, "records": 5} for name in ("initialize", "shutdown", "shutdownRequested", "other", 5, None)]
-    lines = [*map(json.dumps, actions), None, "", "{}", "[]", '{"action":"shutdown"} x', '{"Action":"shutdown"}', '{"action":']
+    actions += [
+        {"action": name, "records": 5} for name in ("initialize", "shutdown", "shutdownRequested", "other", 5, None)
+    ]
+    lines = [
+        *map(json.dumps, actions),
+        None,
+        "",
+        "{}",
+        "[]",
+        '{"action":"shutdown"} x',
+        '{"Action":"shutdown"}',
+        '{"action":',
+    ]
     return [(n, "ab"[n % 3 == 0], at(n // 4 * 1500), line) for n, line in enumerate(lines * 2)]
 
 
@@ -217,7 +281,9 @@ def _log_bundles(draw: random.Random) -> list[tuple]:
 
     def event():
         epoch_ms = draw.choice([None, *(base + offset for offset in offsets)])
-        return draw.choice([None, "", *"12345"]), epoch_ms, draw.choice([None, "", f"é {UUID} b{UUID[1:]}", UUID.upper()])
+        return draw.choice([None, "", *"12345"]), epoch_ms, draw.choice(
+            [None, "", f"é {UUID} b{UUID[1:]}", UUID.upper()]
+        )
 
     rows = []
     for n, (group, stream) in enumerate(SOURCES * 3 + SOURCES[:1] * 15):
@@ -228,18 +294,51 @@ def _log_bundles(draw: random.Random) -> list[tuple]:
 
 
 def _syslog_entries(draw: random.Random) -> list[tuple]:
-    logs = [(n * 30, draw.choice(["aws-rds", "web", "", None]), draw.choice(PROGRAMS), body) for n, body in enumerate(BODIES * 3)]
+    logs = [
+        (n * 30, draw.choice(["aws-rds", "web", "", None]), draw.choice(PROGRAMS), body)
+        for n, body in enumerate(BODIES * 3)
+    ]
     logs += [(0, "aws-rds", "db", body) for body in BODIES[-4:]]
     for n in range(90):
         timing = {**METRIC, "dimensions": ["path"] * (n // 20 % 2)}
-        fields = {"value": draw.choice([1, 2, 2, 2.5, 900]), "path": draw.choice("ab"), "msg": draw.choice(["ok"] * 6 + ["timed out"])}
-        logs.append((n % 2 * DAY + n // 4 * 100, "hot", PROGRAM, routed(timing, ALARM, team=draw.choice(["", "a", "b"]), **fields)))
+        fields = {
+            "value": draw.choice([1, 2, 2, 2.5, 900]),
+            "path": draw.choice("ab"),
+            "msg": draw.choice(["ok"] * 6 + ["timed out"]),
+        }
+        logs.append(
+            (
+                n % 2 * DAY + n // 4 * 100,
+                "hot",
+                PROGRAM,
+                routed(timing, ALARM, team=draw.choice(["", "a", "b"]), **fields),
+            )
+        )
     parents = {f"r{n}": f"r{n - 1}" for n in range(1, 20)} | {f"leaf{n}": "r3" for n in range(12)}
-    parents |= {"r0": "", "lost": "gone", "kid": "lost", "self": "self", "x": "y", "y": "x", "z": "x", "typed": 5, "": "r0"}
+    parents |= {
+        "r0": "",
+        "lost": "gone",
+        "kid": "lost",
+        "self": "self",
+        "x": "y",
+        "y": "x",
+        "z": "x",
+        "typed": 5,
+        "": "r0",
+    }
     for n, (request, parent) in enumerate([*parents.items(), ("r5", "zz"), ("r6", "r1")]):
-        marks = [("request-begin", 0), ("request-end", draw.choice([-1, 0, 30, 60, 60.000001])), ("request-end", 59 + n % 3)]
+        marks = [
+            ("request-begin", 0),
+            ("request-end", draw.choice([-1, 0, 30, 60, 60.000001])),
+            ("request-end", 59 + n % 3),
+        ]
         for title, delay in marks[: 1 + n % 3]:
-            fields = {"title": title, "request_id": request, "parent_id": parent, "level": draw.choice(["info"] * 9 + ["error"])}
+            fields = {
+                "title": title,
+                "request_id": request,
+                "parent_id": parent,
+                "level": draw.choice(["info"] * 9 + ["error"]),
+            }
             logs.append((n * 17 + delay, "api", "api", json.dumps(fields)))
     rows = []
     for n, (seconds, host, program, body) in enumerate(logs + logs[::9]):
@@ -252,7 +351,16 @@ def _processed_messages(draw: random.Random) -> list[tuple]:
     tags = [None, [], [""], ["a", None], ["a", "a"], [" "], ["A"], ["b", "c"], ["a"]]
     errors = [None, None, None, "ignored", "Ignored", "", "broken"]
     return [
-        (n, draw.choice("aab"), draw.choice(["1", "01", "x", str(n)]), 0, at(n * 9), draw.choice([None, b"", b"\xff"]), draw.choice(tags), draw.choice(errors))
+        (
+            n,
+            draw.choice("aab"),
+            draw.choice(["1", "01", "x", str(n)]),
+            0,
+            at(n * 9),
+            draw.choice([None, b"", b"\xff"]),
+            draw.choice(tags),
+            draw.choice(errors),
+        )
         for n in range(120)
     ]
 
@@ -263,25 +371,59 @@ def _tagged_messages(draw: random.Random) -> list[tuple]:
         clock += 0.001 if n < 1300 else draw.choice([0, -3, 9.999999, 10, 10.000001])
         shard, tag = ("a", "hot") if n % 8 else (draw.choice("abc"), draw.choice(["hot", "Hot", "a/b é"]))
         sequence = draw.choice(["", "", "00"]) + str(n // 3) if n % 97 else "bad"
-        rows.append((n, shard, sequence, n % 3 // 2, at(clock), tag, draw.choice([None, b"", b"\xff\xfe", b"m" * 1025])))
+        rows.append(
+            (n, shard, sequence, n % 3 // 2, at(clock), tag, draw.choice([None, b"", b"\xff\xfe", b"m" * 1025]))
+        )
     sizes = [3 * MEBIBYTE, MEBIBYTE, 0, 1, 4 * MEBIBYTE + 1, 0, 4 * MEBIBYTE, 4 * MEBIBYTE + 1]
     rows += [(5000 + n, "d", str(n * 70), 0, at(0), "big", b"z" * size) for n, size in enumerate(sizes)]
     return rows + rows[:1500:11]
 
 
 def _send_receipts(draw: random.Random) -> list[tuple]:
-    rows = [(1000, "a", "hot", at(900), "0", 0, "400", 0, "ok", None, None), (1001, "d", "big", at(1), "0", 0, "420", 0, "ok", None, [])]
+    rows = [
+        (1000, "a", "hot", at(900), "0", 0, "400", 0, "ok", None, None),
+        (1001, "d", "big", at(1), "0", 0, "420", 0, "ok", None, []),
+    ]
     for n in range(150):
         shard, tag = ("a", "hot") if n % 2 else (draw.choice("abc"), draw.choice(["hot", "Hot", "a/b é"]))
         first = draw.randrange(0, 500, 25)
         last = draw.choice([str(first + length) for length in (0, 0, 3, 40, 200)] + ["0", "x"])
         status = draw.choice(["ok", "partial", "partial", "catastrophic", "catastrophic", "catastrophic", "OK"])
         failed = draw.choice([None, [], [None, b"a", b"a"], [b"many"] * 90])
-        rows.append((n, shard, tag, at(draw.randrange(40)), str(first), n % 4 // 3, last, 1, status, draw.choice([None, "", "no"]), failed))
-    return [*rows, (1002, "d", "big", at(2), "9", 0, "9", 0, "partial", "big", [b"z" * (size * MEBIBYTE) for size in (3, 5, 1, 1)])]
+        rows.append(
+            (
+                n,
+                shard,
+                tag,
+                at(draw.randrange(40)),
+                str(first),
+                n % 4 // 3,
+                last,
+                1,
+                status,
+                draw.choice([None, "", "no"]),
+                failed,
+            )
+        )
+    return [
+        *rows,
+        (
+            1002,
+            "d",
+            "big",
+            at(2),
+            "9",
+            0,
+            "9",
+            0,
+            "partial",
+            "big",
+            [b"z" * (size * MEBIBYTE) for size in (3, 5, 1, 1)],
+        ),
+    ]
 
 
-def write_odd_tables(folder: Path) -> None:
+def odd_tables() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     tables = {
         "shard_records": _shard_records(draw),
@@ -306,6 +448,6 @@ def write_odd_tables(folder: Path) -> None:
             for n in range(200)
         ],
     }
-    for name, rows in tables.items():
+    for rows in tables.values():
         draw.shuffle(rows)
-        write_file(folder / f"{name}.parquet", name, rows)
+    return tables

@@ -59,7 +59,16 @@ def decode_logs(tables):
 
 
 def ingest_logs(tables):
-    names = ("logged_at", "hostname", "programname", "decoder_msg_type", *logs.CONTAINER, "db_user", "user_id", "n_fields")
+    names = (
+        "logged_at",
+        "hostname",
+        "programname",
+        "decoder_msg_type",
+        *logs.CONTAINER,
+        "db_user",
+        "user_id",
+        "n_fields",
+    )
     for record, index, log, error in ingested(tables):
         body = None if error else md5(log.rawlog.encode())
         yield *record_key(record), index, *(getattr(log, name, None) for name in names), body, error

@@ -197,7 +197,9 @@ def delivery_latency(tables):
 def _run_minutes(tables):
     """Per run, each of its minutes in order with that minute's rows."""
     for run, rows in grouped(tables.consumer_stats, lambda row: (row.shard_id, row.run_id)).items():
-        minutes = grouped(sorted(rows, key=lambda row: (row.emitted_at, row.stat_id)), lambda row: minute(row.emitted_at))
+        minutes = grouped(
+            sorted(rows, key=lambda row: (row.emitted_at, row.stat_id)), lambda row: minute(row.emitted_at)
+        )
         first, span = min(minutes), (max(minutes) - min(minutes)) // timedelta(minutes=1)
         yield run, [(start := first + timedelta(minutes=step), minutes[start]) for step in range(span + 1)]
 

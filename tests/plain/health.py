@@ -97,7 +97,9 @@ def decode_failure_report(tables):
 
 
 def log_field_catalog(tables):
-    for app, found in grouped((log for _, log in logs.decoded_lines(tables)), lambda log: log.container_app or "").items():
+    for app, found in grouped(
+        (log for _, log in logs.decoded_lines(tables)), lambda log: log.container_app or ""
+    ).items():
         uses = [(name, logs.type_name(value), log.logged_at) for log in found for name, value in log.fields.items()]
         typed = grouped(uses, lambda use: use[:2])
         n_types = Counter(name for name, kind in typed if kind != "null")

@@ -24,13 +24,17 @@ def app_error_rates(tables):
         }
         for start, flags in hours.items():
             prior = [flag for back in range(1, 25) for flag in hours.get(start - timedelta(hours=back), [])]
-            yield *app, start, len(flags), sum(flags), sum(flags) / len(flags), sum(prior) / len(prior) if prior else None
+            yield *app, start, len(
+                flags
+            ), sum(flags), sum(flags) / len(flags), sum(prior) / len(prior) if prior else None
 
 
 def frequent_log_messages(tables):
     patterns = Counter()
     for _, log in logs.decoded_lines(tables):
-        text = next(text for text in (log.fields.get("msg"), log.fields.get("title"), log.rawlog) if isinstance(text, str))
+        text = next(
+            text for text in (log.fields.get("msg"), log.fields.get("title"), log.rawlog) if isinstance(text, str)
+        )
         patterns[re.sub("[0-9]+", "#", text.split("\n")[0])] += 1
     total = patterns.total()
     return [(pattern, count, total) for pattern, count in patterns.items() if count * 200 >= total]

@@ -8,10 +8,12 @@ import re
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
+# The reserved keys, the container columns, and the shapes of ids and names in the log formats.
 RESERVED = {"prefix", "postfix", "decoder_msg_type", "timestamp", "hostname", "rawlog"}
 CONTAINER = ("container_env", "container_app", "container_task")
-UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 NAME = "[a-z0-9-]+"
+TASK = f"{UUID}|[a-z0-9]{{32}}|jr_{NAME}"
 
 _SYSLOG = re.compile(
     r"([A-Z][a-z]{2} [ \d]\d \d\d:\d\d:\d\d|\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:[0-5]\d))"
@@ -19,7 +21,7 @@ _SYSLOG = re.compile(
     re.DOTALL | re.ASCII,
 )
 _PROGRAM = re.compile(
-    rf"({NAME})--({NAME})/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[12]%3A[0-9]{{12}}%3Atask%2F({UUID}|[a-z0-9]{{32}}|jr_{NAME})"
+    rf"({NAME})--({NAME})/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[12]%3A[0-9]{{12}}%3Atask%2F({TASK})"
 )
 _SPACE = "[ \t\n\f\r]"
 _USER = re.compile(rf"#{_SPACE}User@Host:{_SPACE}([a-zA-Z]+\[[a-zA-Z]+\]){_SPACE}@{_SPACE}.*Id:{_SPACE}+([0-9]+)")
@@ -160,7 +162,9 @@ def _route(index: int, given: dict, fields: dict) -> SimpleNamespace:
     route.labels = ",".join(f"{name}={string(fields.get(name)) or ''}" for name in sorted(set(names)))
     route.value = number(fields.get(route.value_field))
     route.known = route.type in ("metrics", "analytics", "notifications", "alerts")
-    route.kept = route.known and bool(route.channel and route.message if route.type == "notifications" else route.series)
+    route.kept = route.known and bool(
+        route.channel and route.message if route.type == "notifications" else route.series
+    )
     return route
 
 

@@ -8,7 +8,9 @@ def positioned(tables):
 
 
 def marks(tables):
-    return {shard: max(map(position, rows)) for shard, rows in grouped(positioned(tables), lambda r: r.shard_id).items()}
+    return {
+        shard: max(map(position, rows)) for shard, rows in grouped(positioned(tables), lambda r: r.shard_id).items()
+    }
 
 
 def events(tables):
@@ -35,7 +37,9 @@ def shard_high_water(tables):
 
 
 def replay_order_across_reshards(tables):
-    parents = {lease.shard_id: {p for p in lease.parent_shard_ids or [] if p is not None} for lease in tables.shard_leases}
+    parents = {
+        lease.shard_id: {p for p in lease.parent_shard_ids or [] if p is not None} for lease in tables.shard_leases
+    }
 
     def generation(shard, below=()):
         if shard in below:
@@ -69,7 +73,9 @@ def advance_checkpoints(tables):
     left = marks(tables)
     for lease in tables.shard_leases:
         mark, stored = left.pop(lease.shard_id, None), lease.checkpoint_sequence
-        if not mark or stored == "SHARD_END" or (is_number(stored) and (int(stored), lease.checkpoint_sub or 0) >= mark):
+        if not mark or stored == "SHARD_END" or (
+            is_number(stored) and (int(stored), lease.checkpoint_sub or 0) >= mark
+        ):
             yield lease.shard_id, stored, lease.checkpoint_sub, "kept"
         else:
             yield lease.shard_id, str(mark[0]), mark[1], "advanced"

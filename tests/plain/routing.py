@@ -15,7 +15,9 @@ def _routes(tables, route_type, *names):
 
 def extract_route_meta(tables):
     for entry in tables.syslog_entries:
-        texts = (logs.string(logs.metadata(entry.rawlog).get(key)) or "" for key in ("team", "kv_version", "kv_language"))
+        texts = (
+            logs.string(logs.metadata(entry.rawlog).get(key)) or "" for key in ("team", "kv_version", "kv_language")
+        )
         yield entry.entry_id, *texts, len(logs.routes(entry.rawlog))
 
 
@@ -81,7 +83,13 @@ def audit_routing_rules(tables):
 
 def routing_rule_history(tables):
     uses = sorted(
-        ((app, route.rule), entry.logged_at, entry.entry_id, route.idx, (route.series, route.dimensions, route.value_field))
+        (
+            (app, route.rule),
+            entry.logged_at,
+            entry.entry_id,
+            route.idx,
+            (route.series, route.dimensions, route.value_field),
+        )
         for entry in tables.syslog_entries
         if entry.logged_at and (app := logs.container(entry.programname, entry.rawlog)[1]) is not None
         for route in logs.routes(entry.rawlog, "metrics")

@@ -8,24 +8,27 @@ import zlib
 from collections import Counter
 from datetime import timedelta
 
-from shardlog.queries.catalog import QUERIES
+import pytest
+
 from tests.plain import consumers, delivery, grouped, insights, logs, metrics, position, record_key, records, wire
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows
 
 
-def run(name, spark, tables):
-    return tuples(QUERIES[name](spark, tables.folder))
+@pytest.fixture(autouse=True)
+def needs_input(tables):
+    if not tables.shard_records:
+        pytest.skip("test_queries.py covers empty tables")
 
 
-def test_an_outage_loses_no_message(spark, tables):
-    rows = run("recover_from_sink_outage", spark, tables)
+@pytest.mark.parametrize("query", ["recover_from_sink_outage"])
+def test_an_outage_loses_no_message(tables, rows):
     assert_same_rows([row[:5] for row in rows], consumers.outage_totals(tables), "abcde")
     assert all(n_written >= n_delivered for _, _, n_delivered, _, _, n_written in rows)
     assert sum(row[5] for row in rows) > sum(row[2] for row in rows)
 
 
-def test_the_tail_delivers_what_comes_after_its_start(spark, tables):
-    rows = run("tail_live_stream", spark, tables)
+@pytest.mark.parametrize("query", ["tail_live_stream"])
+def test_the_tail_delivers_what_comes_after_its_start(tables, rows):
     sendable = [copy for copy in consumers.copies(tables, delivery.by_length) if len(copy.msg) <= delivery.MAX_BYTES]
     queues, marks = grouped(sendable, delivery.queue), records.marks(tables)
     assert 0 < sum(row[2] for row in rows) < len(sendable)
@@ -37,8 +40,9 @@ def test_the_tail_delivers_what_comes_after_its_start(spark, tables):
         assert int(checkpoint) == marks[shard][0]
 
 
-def test_relayed_messages_inflate_to_the_original(spark, tables):
-    rows = {row[0]: row[1:] for row in run("compress_for_relay", spark, tables)}
+@pytest.mark.parametrize("query", ["compress_for_relay"])
+def test_relayed_messages_inflate_to_the_original(tables, rows):
+    rows = {row[0]: row[1:] for row in rows}
     assert len(rows) == len(tables.log_lines)
     for line in tables.log_lines:
         outcome, tag, n_bytes, relay_bytes, data_b64 = rows[line.line_id]
@@ -50,8 +54,9 @@ def test_relayed_messages_inflate_to_the_original(spark, tables):
         assert (tag, n_bytes, relay_bytes) == (f"relay-{line.shard_id}", len(line.raw_line.encode()), len(relayed))
 
 
-def test_percentiles_are_within_their_rank_error(spark, tables):
-    days, rows = metrics.daily_values(tables), run("metric_percentiles", spark, tables)
+@pytest.mark.parametrize("query", ["metric_percentiles"])
+def test_percentiles_are_within_their_rank_error(tables, rows):
+    days = metrics.daily_values(tables)
     assert sorted(row[:2] for row in rows) == sorted(days)
     for series, day, n, least, most, *estimates in rows:
         values = days[series, day]
@@ -61,20 +66,25 @@ def test_percentiles_are_within_their_rank_error(spark, tables):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
-def test_cardinalities_are_within_five_percent(spark, tables):
+@pytest.mark.parametrize("query", ["series_cardinality"])
+def test_cardinalities_are_within_five_percent(tables, rows):
     points = logs.points(tables)
-    periods = grouped(points, lambda p: (p.series, str(p.logged_at.date()))) | grouped(points, lambda p: (p.series, "all"))
-    rows = run("series_cardinality", spark, tables)
+    periods = grouped(points, lambda p: (p.series, str(p.logged_at.date()))) | grouped(
+        points, lambda p: (p.series, "all")
+    )
     assert sorted(row[:2] for row in rows) == sorted(periods)
     for series, period, n_points, n_labels, n_hosts in rows:
         found = periods[series, period]
         assert n_points == len(found)
-        for estimate, values in ((n_labels, {p.labels for p in found}), (n_hosts, {p.hostname for p in found} - {None})):
+        for estimate, values in (
+            (n_labels, {p.labels for p in found}),
+            (n_hosts, {p.hostname for p in found} - {None}),
+        ):
             assert abs(estimate - len(values)) <= 0.05 * len(values)
 
 
-def test_the_sample_keeps_errors_and_whole_requests(spark, tables):
-    rows = run("sample_logs", spark, tables)
+@pytest.mark.parametrize("query", ["sample_logs"])
+def test_the_sample_keeps_errors_and_whole_requests(tables, rows):
     kept = {entry_id: (request, weight) for entry_id, request, weight in rows}
     assert len(kept) == len(rows)
     drawn = []
@@ -89,7 +99,8 @@ def test_the_sample_keeps_errors_and_whole_requests(spark, tables):
     assert abs(sum(drawn) - len(drawn) / 10) <= 1.5 * math.sqrt(len(drawn)) + 1
 
 
-def test_predicted_levels_beat_the_commonest_level(spark, tables):
+@pytest.mark.parametrize("query", ["predict_log_level"])
+def test_predicted_levels_beat_the_commonest_level(tables, rows):
     labelled, expected, texts = {}, set(), {}
     for entry in tables.syslog_entries:
         body = logs.embedded(entry.rawlog)
@@ -102,7 +113,6 @@ def test_predicted_levels_beat_the_commonest_level(spark, tables):
     held_out = {entry_id: level for entry_id, level in labelled.items() if entry_id % 5 == 0}
     trained = Counter(level for entry_id, level in labelled.items() if entry_id % 5)
 
-    rows = run("predict_log_level", spark, tables)
     assert sorted(row[:3] for row in rows) == sorted(expected | {(key, "holdout", held_out[key]) for key in held_out})
     assert {row[3] for row in rows} <= (trained.keys() or {None})
     assert len({(texts[row[0]], row[3]) for row in rows}) == len({texts[row[0]] for row in rows})
@@ -111,17 +121,18 @@ def test_predicted_levels_beat_the_commonest_level(spark, tables):
         assert sum(row[2] == row[3] for row in rows) - always_commonest >= 0.25 * len(held_out)
 
 
-def test_every_log_gets_one_template(spark, tables):
-    rows = run("mine_log_templates", spark, tables)
+@pytest.mark.parametrize("query", ["mine_log_templates"])
+def test_every_log_gets_one_template(tables, rows):
     assert sorted(row[0] for row in rows) == sorted(entry.entry_id for entry in tables.syslog_entries)
     assert len({row[1] for row in rows}) == len({row[2] for row in rows}) < len(rows) / 5
     assert all(n_slots == template.count("<*>") for _, _, template, n_slots in rows)
 
 
-def test_the_forecast_covers_the_next_day(spark, tables):
+@pytest.mark.parametrize("query", ["forecast_shard_load"])
+def test_the_forecast_covers_the_next_day(tables, rows):
     times = [record.arrival_ts for record, _ in wire.valid(tables.shard_records) if record.arrival_ts]
     midnight = max(times).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
-    rows = sorted(run("forecast_shard_load", spark, tables))
+    rows = sorted(rows)
     assert [row[0] for row in rows] == [midnight + timedelta(hours=hour) for hour in range(24)]
     for _, n_records, n_bytes, high_records, high_bytes, _, shards in rows:
         assert 0 <= n_records <= high_records and 0 <= n_bytes <= high_bytes and shards >= 1

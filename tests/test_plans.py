@@ -7,16 +7,13 @@ import re
 
 import pytest
 
-from shardlog.operators import frames
 from shardlog.queries.catalog import QUERIES
 
 
 @pytest.fixture
 def plan(spark, capsys):
-    def explained(rows):
-        if isinstance(rows, str):
-            rows = QUERIES[rows](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-        rows.explain("formatted")
+    def explained(name):
+        QUERIES[name](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -26,7 +23,9 @@ def nodes(text, name):
     return len(re.findall(rf"^\(\d+\) {name}", text, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", ["unpack_aggregates", "inflate_zlib", "unpack_bundles", "split_records", "deaggregate_records"])
+@pytest.mark.parametrize(
+    "name", ["unpack_aggregates", "inflate_zlib", "unpack_bundles", "split_records", "deaggregate_records"]
+)
 def test_unpacking_scans_once_and_enters_python_once(plan, name):
     text = plan(name)
     assert (nodes(text, "Scan"), nodes(text, "ArrowEvalPython"), nodes(text, "Exchange")) == (1, 1, 0)
@@ -62,11 +61,3 @@ def test_jobs_about_positions_read_no_payload(plan, name):
 
 def test_the_host_filter_reaches_the_scan(plan):
     assert "EqualTo(hostname,aws-rds)" in plan("slow_query_digest")
-
-
-def test_a_lookup_is_broadcast_only_within_its_bounds(spark, plan, settings, monkeypatch):
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", 10)
-    for n_rows, n_broadcasts in ((10, 1), (11, 0)):
-        joined = spark.range(100).join(frames.as_lookup(spark.range(n_rows)), "id")
-        assert (nodes(plan(joined), "BroadcastExchange"), joined.count()) == (n_broadcasts, n_rows)

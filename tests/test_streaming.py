@@ -60,7 +60,9 @@ def test_records_pass_once_however_late(spark, feed, output, horizon):
 
 def test_streamed_failures_are_quarantined_once(spark, feed, output):
     rows = [record(1, b"Feb 29 12:00:00 web app: fine"), record(2, b"no header")]
-    feed("shard_records", lambda records, trigger: start_ingest(records, output, "test", 2024, trigger=trigger), rows * 2)
+    feed(
+        "shard_records", lambda records, trigger: start_ingest(records, output, "test", 2024, trigger=trigger), rows * 2
+    )
     assert_rows(log_tables(spark, output).read("logs").select("rawlog"), [("fine",)])
     assert_rows(log_tables(spark, output).read("quarantine").select("error"), [("unparsable",)])
 
@@ -70,7 +72,9 @@ def test_batches_stay_open_and_late_messages_are_not_lost(spark, feed, output):
         return number, "s", str(number), 0, at(0), "t", b"x" * size
 
     batcher = StreamBatcher(spark, output, BatchLimits(max_count=3, max_bytes=10))
-    feed("tagged_messages", batcher.start, [copy(2), copy(3)], [copy(1), copy(3), copy(4), copy(5), copy(6, 11), copy(7)])
+    feed(
+        "tagged_messages", batcher.start, [copy(2), copy(3)], [copy(1), copy(3), copy(4), copy(5), copy(6, 11), copy(7)]
+    )
     assert_rows(batcher.closed().select("batch_no", "messages.copy_id"), [(1, [2, 3, 4]), (2, [5])])
     assert_rows(batcher.dead_letters().select("copy_id", "reason"), [(1, "out_of_order"), (6, "oversize")])
     assert batcher.closed(batcher.flush(idle_at=at(9))).isEmpty()
@@ -83,7 +87,10 @@ def test_statistics_count_once_and_unknown_categories_are_reported(spark, feed,
         return stat_id, 1, "s", at(seconds), "custom", category, value
 
     fleet = FleetStats(spark, output)
-    first, late = [stat(1, 30, "counter", 5), stat(2, 30, "gauge", 7)], [stat(3, 1, "counter", 2), stat(4, 1, "gauge", 9)]
+    first, late = [stat(1, 30, "counter", 5), stat(2, 30, "gauge", 7)], [
+        stat(3, 1, "counter", 2),
+        stat(4, 1, "gauge", 9),
+    ]
     feed("consumer_stats", fleet.start, first, [*late, stat(5, 90, "Gauge", 1)])
     assert_rows(fleet.minutes.read().where("n_runs > 0").select("category", "total"), [("counter", 7), ("gauge", 7)])
     assert_rows(fleet.unknown.read().select("stat_id"), [(5,)])
@@ -91,7 +98,12 @@ def test_statistics_count_once_and_unknown_categories_are_reported(spark, feed,
 
 def test_a_clock_that_runs_ahead_makes_no_other_point_late(spark, feed, output):
     metrics, point = MetricWindows(spark, output, length="1 minute"), routed(METRIC, value=2)
-    feed("syslog_entries", metrics.start, [entry(1, 90_000, point, -90_000)], [entry(2, 0, point, 600), entry(3, 0, point, 601)])
+    feed(
+        "syslog_entries",
+        metrics.start,
+        [entry(1, 90_000, point, -90_000)],
+        [entry(2, 0, point, 600), entry(3, 0, point, 601)],
+    )
     assert_rows(metrics.windows().select("window_start", "n_points"), [(at(0), 1), (at(90_000), 1)])
     assert_rows(metrics.late_points.read().select("entry_id"), [(3,)])
 
@@ -111,13 +123,19 @@ def test_a_late_begin_revises_its_pair(spark, feed, output, horizon):
     requests = RequestPairs(spark, output, horizon=horizon)
     first = [mark("a", "end", 70), mark("b", "begin", 100), mark("b", "end", 110)]
     feed("syslog_entries", requests.start, first, [mark("a", "begin", 10), mark("b", "begin", 20)])
-    assert_rows(requests.pairs(), [("a", at(10), at(70), 60_000_000, "finished"), ("b", at(20), None, None, "timed_out")])
+    assert_rows(
+        requests.pairs(), [("a", at(10), at(70), 60_000_000, "finished"), ("b", at(20), None, None, "timed_out")]
+    )
 
 
 def test_a_replay_grows_its_slices_with_the_table_and_keeps_order(spark, tmp_path, output):
     source = tmp_path / "entries.parquet"
     write_file(source, "syslog_entries", [entry(n * 37 % 100, 0, "x") for n in range(100)])
-    replay = Replay(spark, str(source), "syslog_entries", order=["entry_id"], max_slice_bytes=source.stat().st_size // 4)
+    replay = Replay(
+        spark, str(source), "syslog_entries", order=["entry_id"], max_slice_bytes=source.stat().st_size // 4
+    )
     seen = []
-    replay.play(lambda rows: start_loads(rows, output, lambda load, _: seen.append(sorted(row[0] for row in load.collect()))))
+    replay.play(
+        lambda rows: start_loads(rows, output, lambda load, _: seen.append(sorted(row[0] for row in load.collect())))
+    )
     assert len(seen) >= 4 and sum(seen, []) == list(range(100))
