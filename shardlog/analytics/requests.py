@@ -9,7 +9,7 @@ from shardlog.functions.text import unless_empty
 from shardlog.functions.variants import string_field
 from shardlog.operators.bundles import LAMBDA_GROUP, NO_TASK, attribute_sources
 from shardlog.operators.frames import compute_once, union_all
-from shardlog.operators.json_text import ensure_embedded_json
+from shardlog.operators.json_text import ensure_embedded_json, possibly_naming
 from shardlog.operators.skew import salted_join
 from shardlog.workspace import materialize
 
@@ -38,7 +38,8 @@ def function_invocations(bundles: DataFrame) -> DataFrame:
 
 def _parent_links(entries: DataFrame) -> DataFrame:
     """Per request: an ``ancestor``, ``depth`` steps up, and the chain's ``state`` if that is its root."""
-    logs = compute_once(ensure_embedded_json(entries), "request_id", string_field("request_id"))
+    logs = ensure_embedded_json(possibly_naming(entries, "request_id"))
+    logs = compute_once(logs, "request_id", string_field("request_id"))
     parent = F.min(unless_empty(string_field("parent_id"))).alias("parent")
     requests = materialize(logs.where("request_id != ''").groupBy("request_id").agg(parent))
     # A request without a parent looks itself up, which keeps all of those off one null key.

@@ -24,20 +24,20 @@ COPY_COLUMNS = ("copy_id", "sequence_number", "sub_sequence_number", "queued_at"
 
 
 def queued_messages(tagged: DataFrame) -> DataFrame:
-    """The distinct tagged messages that have a ``position``, with their size ``n_bytes``.
+    """The tagged messages that have a ``position``, with their size ``n_bytes``.
 
-    The size is taken before the shuffle, so a job that doesn't read ``msg`` never moves it.
+    The size is taken before any shuffle, so a job that doesn't read ``msg`` never moves it.
     """
-    return with_position(tagged.withColumn(SIZE, byte_length("msg")).dropDuplicates(["copy_id"]))
+    return with_position(tagged).withColumn(SIZE, byte_length("msg"))
 
 
 def assign_idle_sessions(tagged: DataFrame, idle: timedelta = BatchLimits.idle) -> DataFrame:
-    """Add ``session_no``, from 1, and ``idx_in_session``, from 0, to :func:`queued_messages`.
+    """Add ``session_no``, from 1, and ``idx_in_session``, from 0, to the distinct :func:`queued_messages`.
 
     A message opens a session if it was queued ``idle`` or more after the one before it. Every
     message resets the clock, so a busy tag's session has no maximum age.
     """
-    queues = OrderedGroups.of(queued_messages(tagged), QUEUE, QUEUE_ORDER, like=with_position(tagged))
+    queues = OrderedGroups.of(queued_messages(tagged), QUEUE, QUEUE_ORDER, drop_copies=True)
 
     def follows_a_gap(previous: Column) -> Column:
         return F.unix_micros("queued_at") - F.unix_micros(previous["queued_at"]) >= micros(idle)
@@ -53,6 +53,7 @@ def pack_queues(
     order: Sequence[str],
     clock: str | None = None,
     like: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Pack each ``queue`` of messages, in ``order``, which must tell any two of them apart.
 
@@ -61,11 +62,12 @@ def pack_queues(
     and ``idx_in_batch``. A message that alone exceeds the byte limit is ``oversize``: it closes the
     open batch and joins none.
 
-    Sizes come from ``n_bytes`` if present, else from ``msg``. See ``OrderedGroups.of`` for ``like``.
+    Sizes come from ``n_bytes`` if present, else from ``msg``. See ``OrderedGroups.of`` for ``like``
+    and ``drop_copies``.
     """
     size = F.col(SIZE) if SIZE in messages.columns else byte_length("msg")
     timed = messages.withColumns({SIZE: size, CLOCK: F.unix_micros(clock) if clock else F.lit(0).cast("bigint")})
-    return pack(OrderedGroups.of(timed, queue, order, like), limits)
+    return pack(OrderedGroups.of(timed, queue, order, like, drop_copies), limits)
 
 
 def assign_batches(tagged: DataFrame, limits: BatchLimits = BatchLimits(), keep_bytes: bool = True) -> DataFrame:
@@ -74,7 +76,7 @@ def assign_batches(tagged: DataFrame, limits: BatchLimits = BatchLimits(), keep_
     Without ``keep_bytes`` the result has no ``msg``, and the messages themselves are never shuffled.
     """
     messages = queued_messages(tagged) if keep_bytes else queued_messages(tagged).drop("msg")
-    return pack_queues(messages, limits, QUEUE, QUEUE_ORDER, "queued_at", like=with_position(tagged))
+    return pack_queues(messages, limits, QUEUE, QUEUE_ORDER, "queued_at", drop_copies=True)
 
 
 def collect_batches(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlog.functions import times
 from shardlog.functions.text import UUID, unless_empty
-from shardlog.functions.variants import json_type, loosely, strictly
+from shardlog.functions.variants import RESERVED_KEYS, json_type, loosely, strictly
 from shardlog.operators.frames import compute_once, copy_through, with_sql
 from shardlog.operators.json_text import ensure_embedded_json, extract_embedded_json, parse_json_object
 
@@ -199,6 +199,12 @@ def decode_fluentbit(lines: DataFrame, env: str, line: str = "raw_line") -> Data
     return _enrich(_open_envelopes(headers), lines, env)
 
 
+def parse_headers(lines: DataFrame, year: int | None = None, line: str = "raw_line") -> DataFrame:
+    """The first half of :func:`decode_logs`, which settles ``error`` without parsing any body."""
+    headers = parse_syslog(lines.withColumn("_line", F.col(line)), "_line", year)
+    return _open_envelopes(_parse_envelopes(headers, F.expr("if(error is null, null, _line)")))
+
+
 def decode_logs(lines: DataFrame, env: str, year: int | None = None, line: str = "raw_line") -> DataFrame:
     """Decode mixed syslog lines and Fluent Bit envelopes in one pass.
 
@@ -210,15 +216,13 @@ def decode_logs(lines: DataFrame, env: str, year: int | None = None, line: str =
     A line that cannot be decoded stays, with null columns and the ``error`` ``unparsable``,
     ``no_timestamp``, ``bad_timestamp`` or ``no_log``.
     """
-    headers = parse_syslog(lines.withColumn("_line", F.col(line)), "_line", year)
-    envelopes = _parse_envelopes(headers, F.expr("if(error is null, null, _line)"))
-    return _enrich(_open_envelopes(envelopes), lines, env)
+    return _enrich(parse_headers(lines, year, line), lines, env)
 
 
 def flatten_fields(logs: DataFrame) -> DataFrame:
     """One row per top-level field of each log, with its value in the column of its JSON type."""
-    logs = ensure_embedded_json(logs)
-    fields = logs.select("*", F.explode_outer("fields").alias("field_name", "_value")).where("field_name is not null")
+    pairs = F.explode(loosely("embedded", "map<string, variant>")).alias("field_name", "_value")
+    fields = ensure_embedded_json(logs).select("*", pairs).where(~F.col("field_name").isin(*RESERVED_KEYS))
     return with_sql(
         fields.withColumn("json_type", json_type("_value")),
         string_value="if(json_type = 'string', cast(_value as string), null)",

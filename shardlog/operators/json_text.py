@@ -66,6 +66,14 @@ def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
     ).drop("_before", "_after", "_keys")
 
 
+def possibly_naming(logs: DataFrame, word: str) -> DataFrame:
+    """Leave out, without parsing them, logs whose JSON cannot have ``word`` as a key or a value.
+
+    ``word`` is made of letters and underscores, which JSON writes as they are or as Unicode escapes.
+    """
+    return logs.where(rf"contains(rawlog, '{word}') or contains(rawlog, r'\u00')")
+
+
 def ensure_embedded_json(logs: DataFrame) -> DataFrame:
     """:func:`extract_embedded_json`, unless an earlier step has parsed the bodies already."""
     return logs if "embedded" in logs.columns else extract_embedded_json(logs)

@@ -17,7 +17,6 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -98,23 +97,36 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        drop_copies: bool = False,
     ) -> OrderedGroups:
         """Choose cuts, which runs a count and a sample now, and give each row its slice.
 
-        ``like`` is sampled in place of ``rows``. Pass a cheaper frame with similar keys and order,
-        such as the same rows before duplicates are dropped.
+        ``like``, a cheaper frame with similar keys and order, is sampled in place of ``rows``.
+
+        With ``drop_copies``, rows equal in keys and order count once. They meet in their slice, so
+        that normally costs no shuffle of its own. Only if the sample shows a row with enough copies
+        to fill a slice are they reduced beforehand.
         """
         keys, order = tuple(keys), tuple(order)
-        cuts, most_cuts = _choose_cuts(rows if like is None else like, keys, order)
-        if not most_cuts:
-            return cls(rows.withColumns({SLICE: F.lit(0), _IS_CUT: F.lit(False)}), keys, order, False)
-        rows = _attach(rows, cuts, keys).withColumns({SLICE: F.lit(0), _IS_CUT: F.col("_cuts").isNotNull()})
-        # A binary search for the number of cuts at or before the row, one projection per step.
-        for step in (1 << power for power in reversed(range(most_cuts.bit_length()))):
-            passed = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.struct(*order)
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-        return cls(rows.drop("_cuts"), keys, order, True)
+        cuts = _choose_cuts(rows if like is None else like, keys, order)
+        reduce_first = drop_copies and cuts is not None and cuts.has_repeats
+        if reduce_first:
+            rows = _one_row_per(rows, (*keys, *order))
+        groups = cls(_with_slices(rows, cuts, keys, order), keys, order, cuts is not None)
+        if drop_copies and not reduce_first:
+            gathered = groups.rows.repartition(*groups.slice_keys)
+            groups = replace(groups, rows=_one_row_per(gathered, (*keys, SLICE, *order, _IS_CUT)))
+        return groups
+
+    @property
+    def slice_keys(self) -> tuple[str, ...]:
+        """The columns that rows are shuffled by."""
+        return (*self.keys, SLICE) if self.has_cuts else self.keys
 
     def previous(self, *columns: str) -> Running:
         """A struct of ``columns`` from the preceding row; null for a group's first row."""
@@ -128,7 +140,7 @@ class OrderedGroups:
 
     def scan(self, **values: Running) -> OrderedGroups:
         """Add a column for each running value. Successive scans share one shuffle and sort."""
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
         scanned = self.rows.withColumns({name: value.within(window) for name, value in values.items()})
         if not self.has_cuts:
             return replace(self, rows=scanned)
@@ -178,22 +190,49 @@ def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The sorted array ``_cuts`` of each large group, and the length of the longest array."""
+def _one_row_per(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` that groups in the given column order, so that a window can reuse the sort."""
+    others = (F.first(name).alias(name) for name in rows.columns if name not in identity)
+    return rows.groupBy(*identity).agg(F.count("*"), *others).selectExpr(*rows.columns)
+
+
+class _Cuts(NamedTuple):
+    per_group: DataFrame
+    """The sorted array ``_cuts`` of each group that has any."""
+    longest: int
+    has_repeats: bool
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     sample = sample_slices(rows.select(*keys, F.struct(*order).alias("_cut")))
     if sample is None:
-        return None, 0
+        return None
     cuts = (
         sample.rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_rank") % sample.per_slice == 0)
         .limit(MAX_SLICES)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_n_picked"))
     )
     # A retried task may sample other rows, so the cuts are fixed before any plan uses them.
     fixed = cuts.toArrow()
-    most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
-    return rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts or 0
+    if not fixed.num_rows:
+        return None
+    lengths = [len(group_cuts) for group_cuts in fixed["_cuts"]]
+    per_group = rows.sparkSession.createDataFrame(fixed, cuts.schema).drop("_n_picked")
+    return _Cuts(per_group, max(lengths), has_repeats=lengths != fixed["_n_picked"].to_pylist())
+
+
+def _with_slices(rows: DataFrame, cuts: _Cuts | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A row's slice is the number of its group's cuts at or before it."""
+    if cuts is None:
+        return rows.withColumns({SLICE: F.lit(0), _IS_CUT: F.lit(False)})
+    rows = _attach(rows, cuts.per_group, keys).withColumns({SLICE: F.lit(0), _IS_CUT: F.isnotnull("_cuts")})
+    # A binary search, one projection per step.
+    for step in (1 << power for power in reversed(range(cuts.longest.bit_length()))):
+        is_passed = f"get(_cuts, {SLICE} + {step - 1}) <= struct({', '.join(order)})"
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({is_passed}, {step}, 0)"))
+    return rows.drop("_cuts")
 
 
 def with_run_successors(runs: DataFrame) -> DataFrame:

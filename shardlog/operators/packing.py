@@ -174,7 +174,7 @@ def _pack(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
 
 def _carries(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
     """Steps 1 and 2. A queue's group holds one row per slice."""
-    keys = [*queues.keys, SLICE]
+    keys = list(queues.slice_keys)
     slices = queues.rows.select(*keys)
     return (
         queues.cut_rows()
@@ -190,7 +190,7 @@ def _carries(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
 def pack(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
     """Add ``batch_no``, ``idx_in_batch`` and ``oversize`` to rows with :data:`SIZE` and :data:`CLOCK`."""
     ship_package(queues.rows.sparkSession)
-    keys = [*queues.keys, SLICE]
+    keys = list(queues.slice_keys)
     if queues.has_cuts:
         rows = queues.attach(queues.rows, _carries(queues, limits)).fillna(0, list(_CARRY))
     else:

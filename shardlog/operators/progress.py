@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.positions import position
 from shardlog.operators.batching import QUEUE, queued_messages
-from shardlog.operators.frames import explode_range
+from shardlog.operators.frames import explode_range, union_all
 from shardlog.operators.ordering import OrderedGroups, running_sum
 from shardlog.operators.packing import BatchLimits
 from shardlog.operators.records import with_position
@@ -35,14 +35,10 @@ def _sweep(tagged: DataFrame, receipts: DataFrame) -> DataFrame:
     ends = ranges.where("first <= last").selectExpr(
         *QUEUE, "id", "time_us", f"stack(2, first, {_OPENS}, last, {_CLOSES}) as (position, phase)"
     )
-    place = (*QUEUE, "position", f"{_MESSAGE} as phase", "copy_id as id")
-    messages = queued_messages(tagged).selectExpr(*place, "unix_micros(queued_at) as time_us", "n_bytes")
-    queues = OrderedGroups.of(
-        messages.unionByName(ends, allowMissingColumns=True),
-        QUEUE,
-        ("position", "phase", "id"),
-        like=with_position(tagged).selectExpr(*place).unionByName(ends.drop("time_us")),
+    messages = queued_messages(tagged).selectExpr(
+        *QUEUE, "position", f"{_MESSAGE} as phase", "copy_id as id", "unix_micros(queued_at) as time_us", "n_bytes"
     )
+    queues = OrderedGroups.of(union_all(messages, ends), QUEUE, ("position", "phase", "id"), drop_copies=True)
     return queues.scan(n_covering=running_sum(-F.col("phase")), segment=running_sum(F.abs("phase"))).result()
 
 

@@ -72,9 +72,7 @@ def order_records(records: DataFrame) -> DataFrame:
     Adds ``record_no`` (from 1), ``prev_sequence`` and ``prev_sub``. Records without a position are
     left out.
     """
-    shards = OrderedGroups.of(
-        with_position(drop_redelivered(records)), ["shard_id"], SHARD_ORDER, like=with_position(records)
-    )
+    shards = OrderedGroups.of(with_position(records), ["shard_id"], SHARD_ORDER, drop_copies=True)
     numbered = shards.scan(record_no=row_number(), _previous=shards.previous("sequence_number", "sub_sequence_number"))
     links = {"prev_sequence": F.col("_previous.sequence_number"), "prev_sub": F.col("_previous.sub_sequence_number")}
     return numbered.result().withColumns(links).drop("_previous")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.operators.ordering import OrderedGroups, row_number
-from shardlog.operators.records import SHARD_ORDER, drop_redelivered, with_position
+from shardlog.operators.records import SHARD_ORDER, with_position
 from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize
 
@@ -18,15 +18,22 @@ def shard_generations(leases: DataFrame) -> DataFrame:
 
     Any other shard is generation 0 and has no row. A shard on or below a cycle has a null.
     """
-    parents = leases.select("shard_id", F.explode("parent_shard_ids").alias("parent")).where("parent is not null")
+    links = leases.selectExpr(
+        "shard_id as child", "explode(parent_shard_ids) as shard_id"
+    ).where("shard_id is not null")
+    children, born = as_lookup(links), links.selectExpr("child as shard_id", "1 as generation")
     # After n steps a shard has the smaller of n and its generation. Generations have no gaps, so
     # once none is n - 1, those that still climb will climb for ever.
-    generations, steps = parents.select("shard_id", F.lit(1).alias("generation")).distinct(), 1
+    generations, steps = born, 1
     while True:
         for _ in range(_STEPS_PER_PASS):
-            known = generations.withColumnRenamed("shard_id", "parent")
-            above = F.coalesce(F.max("generation"), F.lit(0))
-            generations = parents.join(known, "parent", "left").groupBy("shard_id").agg((above + 1).alias("generation"))
+            generations = (
+                generations.join(children, "shard_id", "left")
+                .selectExpr("stack(2, shard_id, generation, child, generation + 1) as (shard_id, generation)")
+                .where("shard_id is not null")
+                .groupBy("shard_id")
+                .agg(F.max("generation").alias("generation"))
+            )
         generations, steps = materialize(generations), steps + _STEPS_PER_PASS
         if generations.where(F.col("generation") == steps - 1).isEmpty():
             return generations.withColumn("generation", F.nullif("generation", F.lit(steps)))
@@ -38,12 +45,9 @@ def replay_order_across_reshards(records: DataFrame, leases: DataFrame) -> DataF
     Adds the shard's ``generation`` too. Records without a key or a position are left out.
     """
     generations = as_lookup(shard_generations(leases).withColumn("_in_cycle", F.col("generation").isNull()))
-
-    def placed(rows: DataFrame) -> DataFrame:
-        keyed = with_position(rows).where("partition_key is not null").join(generations, "shard_id", "left")
-        return keyed.fillna({"_in_cycle": False, "generation": 0})
-
+    keyed = with_position(records).where("partition_key is not null")
+    placed = keyed.join(generations, "shard_id", "left").fillna({"_in_cycle": False, "generation": 0})
     order = ("_in_cycle", "generation", "shard_id", *SHARD_ORDER)
-    keys = OrderedGroups.of(placed(drop_redelivered(records)), ["partition_key"], order, like=placed(records))
+    keys = OrderedGroups.of(placed, ["partition_key"], order, drop_copies=True)
     numbered = keys.scan(replay_no=row_number()).result()
     return numbered.withColumn("generation", F.expr("if(_in_cycle, null, generation)")).drop("_in_cycle")

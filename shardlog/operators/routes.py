@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.variants import RESERVED_KEYS, as_number, strictly
 from shardlog.operators.frames import compute_once, explode_items, with_sql
-from shardlog.operators.json_text import ensure_embedded_json
+from shardlog.operators.json_text import ensure_embedded_json, possibly_naming
 
 
 class RouteType(NamedTuple):
@@ -115,7 +115,7 @@ def is_complete(*route_types: str) -> Column:
 
 
 def _routes_of_type(logs: DataFrame, route_type: str) -> DataFrame:
-    routes = explode_routes(logs, ["route_type", *ROUTE_TYPES[route_type].columns])
+    routes = explode_routes(possibly_naming(logs, route_type), ["route_type", *ROUTE_TYPES[route_type].columns])
     return routes.where(is_complete(route_type)).drop("route_type")
 
 

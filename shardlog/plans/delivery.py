@@ -47,7 +47,7 @@ def deliver_tagged_messages(
     spark = tagged.sparkSession
     receipts = Table(spark, f"{output}/receipts")
     receipts.write_once(delivery.deliver_batches(_batches(tagged, limits), sink), load)
-    oversize = batching.queued_messages(delivery.oversize_messages(tagged, limits.max_bytes))
+    oversize = batching.queued_messages(delivery.oversize_messages(tagged, limits.max_bytes)).distinct()
     refused = delivery.refused_messages(receipts.read(load))
     Table(spark, f"{output}/dead_letters").write_once(refused.union(oversize.select(*refused.columns)), load)
     return receipts

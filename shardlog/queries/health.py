@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import forecast, log_health, stream_health
-from shardlog.queries.capture import decoded_lines, unparsed
+from shardlog.queries.capture import YEAR, decoded_lines, unparsed
 from shardlog.sources.tables import read_table
 from shardlog.workspace import materialize
 
@@ -47,7 +47,7 @@ def sink_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of lines that fail to decode, per shard, day and reason."""
-    return log_health.decode_failure_report(decoded_lines(spark, data_dir))
+    return log_health.decode_failure_report(unparsed(spark, data_dir, "log_lines"), YEAR)
 
 
 def log_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

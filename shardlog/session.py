@@ -46,7 +46,9 @@ def create_session(master: str | None = None, settings: Mapping[str, object] | N
     builder = SparkSession.builder.appName("shardlog").config(
         map={
             "spark.ui.enabled": "false",
+            # Streaming jobs build their plans again in every micro-batch. These two make that cheap.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

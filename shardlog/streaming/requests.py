@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shardlog.functions.times import MINUTE, period_start
 from shardlog.functions.variants import string_field
 from shardlog.operators.frames import compute_once
-from shardlog.operators.json_text import ensure_embedded_json
+from shardlog.operators.json_text import ensure_embedded_json, possibly_naming
 from shardlog.sinks.tables import Table
 from shardlog.streaming.runner import Trigger, start_loads
 
@@ -31,7 +31,7 @@ def pair_candidates(entries: DataFrame, timeout: timedelta = MINUTE, horizon: st
     By default no entry is ever too late. With a ``horizon`` such as ``"1 day"``, the state of
     periods that far behind the newest entry is dropped, and so are entries for them.
     """
-    logs = ensure_embedded_json(entries.where("logged_at is not null"))
+    logs = ensure_embedded_json(possibly_naming(entries, "request_id").where("logged_at is not null"))
     mark = F.struct(string_field("request_id").alias("request_id"), string_field("title").alias("title"))
     marks = compute_once(logs, "mark", mark).select("logged_at", "mark.*")
     own_period, limit = period_start("logged_at", timeout), F.lit(timeout)

@@ -65,6 +65,7 @@ BODIES = [
     '{"programname":null,"container_env":"","container_app":12}',
     json.dumps({"programname": f"dev--other{ARN}{UUID}", "container_task": "forced", "container_app": ""}),
     '{"_kvmeta":"none"}',
+    '{"request\\u005Fid":"escaped","\\u005fkvmeta":{"routes":[{"type":"\\u006detrics","series":"escaped"}]}}',
     '{"_kvmeta":{"team":7,"kv_version":"1","routes":{"type":"metrics"}}}',
     routed("text", None, [], {}, METRIC, METRIC, value=3, path="/a", hostname="reserved"),
     routed({**METRIC, "series": 5}, {**METRIC, "type": "Metrics"}, {**METRIC, "dimensions": ["a", 1]}, value="3"),

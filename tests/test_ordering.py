@@ -53,6 +53,13 @@ def test_only_hot_groups_are_cut_and_their_slices_are_small(spark):
     assert_rows(groups.cut_rows().select("key").distinct(), [("hot",), (None,)])
 
 
+@pytest.mark.parametrize("n_copies", [2, 3000], ids=["few copies", "one row is most of the table"])
+def test_copies_count_once(spark, tiny_slices, n_copies):
+    rows = spark.range(1000).union(spark.range(n_copies).select(F.lit(500))).selectExpr("0 as key", "id")
+    groups = OrderedGroups.of(rows, ["key"], ["id"], drop_copies=True)
+    assert_rows(groups.scan(n=ordering.row_number()).result(), [(0, n, n + 1) for n in range(1000)])
+
+
 def messages(sizes, seconds=None, tags=None):
     seconds, tags = seconds or [0] * len(sizes), tags or "t" * len(sizes)
     return [(n, "s", str(n + 1), 0, at(seconds[n]), tags[n], b"x" * size) for n, size in enumerate(sizes)]

@@ -49,9 +49,11 @@ def test_decoding_stays_in_one_stage_and_parses_each_text_once(plan, name, n_par
     assert text.count("parseJson(concat") == n_parses
 
 
-@pytest.mark.parametrize("name", ["app_series_totals", "decode_failure_report", "app_error_rates"])
-def test_filters_in_reports_do_not_repeat_the_parsing(plan, name):
-    assert plan(name).count("parseJson(concat") <= 2
+@pytest.mark.parametrize(
+    ("name", "n_parses"), [("app_series_totals", 2), ("decode_failure_report", 1), ("app_error_rates", 2)]
+)
+def test_filters_in_reports_do_not_repeat_the_parsing(plan, name, n_parses):
+    assert plan(name).count("parseJson(concat") == n_parses
 
 
 @pytest.mark.parametrize("name", ["order_records", "shard_high_water", "replay_order_across_reshards"])
@@ -59,5 +61,12 @@ def test_jobs_about_positions_read_no_payload(plan, name):
     assert not re.search(r"ReadSchema:.*data_b64", plan(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["order_records", "assign_idle_sessions", "assign_batches", "search_logs_with_context"]
+)
+def test_ordered_jobs_shuffle_once(plan, name):
+    assert nodes(plan(name), "Exchange") == 1
+
+
 def test_the_host_filter_reaches_the_scan(plan):
     assert "EqualTo(hostname,aws-rds)" in plan("slow_query_digest")
