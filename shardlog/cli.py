@@ -5,10 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
+import signal
+import threading
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.operators.packing import BatchLimits
 from shardlog.operators.transform import Transform, tag_by_length, tag_by_series
@@ -21,7 +24,7 @@ from shardlog.sinks.batch_sinks import FolderSink
 from shardlog.sources.records import read_records
 from shardlog.streaming.consumer import PositionConsumer, start_batch_consumer
 from shardlog.streaming.ingest import start_ingest
-from shardlog.streaming.runner import Trigger
+from shardlog.streaming.runner import Trigger, stop_in_order
 from shardlog.streaming.tail import READ_RATE, LiveTail
 
 
@@ -33,6 +36,12 @@ def _trigger(options: argparse.Namespace) -> Trigger:
     return {"processingTime": options.every} if options.every else {"availableNow": True}
 
 
+def _stoppable(query: StreamingQuery) -> StreamingQuery:
+    """Let SIGTERM end the query in order."""
+    signal.signal(signal.SIGTERM, lambda *_: threading.Thread(target=stop_in_order, args=[query]).start())
+    return query
+
+
 def _transform(options: argparse.Namespace) -> Transform:
     built_in = {"length": tag_by_length, "series": tag_by_series(options.env, options.year)}
     return built_in.get(options.transform) or pkgutil.resolve_name(options.transform)
@@ -52,7 +61,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a log table up to date with a growing folder of records."""
     records, trigger = _stream(spark, options), _trigger(options)
-    start_ingest(records, options.output, options.env, options.year, options.horizon, trigger).awaitTermination()
+    query = start_ingest(records, options.output, options.env, options.year, options.horizon, trigger)
+    _stoppable(query).awaitTermination()
 
 
 def _route(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,19 +77,21 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Transform, batch and deliver a growing folder of records, resuming where it stopped."""
-    start_batch_consumer(_stream(spark, options), _consumer(spark, options), _trigger(options)).awaitTermination()
+    query = start_batch_consumer(_stream(spark, options), _consumer(spark, options), _trigger(options))
+    _stoppable(query).awaitTermination()
 
 
 def _tail(spark: SparkSession, options: argparse.Namespace) -> None:
     """Deliver only new records, at a bounded rate, in batches that wait until full or idle."""
     tail = LiveTail(_consumer(spark, options), options.records_per_second)
     history = read_records(spark, options.source, options.format)
-    tail.follow(tail.start(_stream(spark, options), history, _trigger(options)))
+    tail.follow(_stoppable(tail.start(_stream(spark, options), history, {"processingTime": "1 second"})))
 
 
 def _positions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep each shard's largest position in a checkpoint table."""
-    PositionConsumer(spark, options.output).start(_stream(spark, options), _trigger(options)).awaitTermination()
+    query = PositionConsumer(spark, options.output).start(_stream(spark, options), _trigger(options))
+    _stoppable(query).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     command("route", _route, folders, decoding)
     command("backfill", _backfill, folders, decoding, delivery)
     command("consume", _consume, folders, decoding, delivery, streaming)
-    tail = command("tail", _tail, folders, decoding, delivery, streaming)
+    tail = command("tail", _tail, folders, decoding, delivery)
     tail.add_argument("--records-per-second", type=int, default=READ_RATE, help="per shard")
     command("positions", _positions, folders, streaming)
     return parser

@@ -25,9 +25,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stored times get column statistics, and a log dated centuries ago can still be written.
+    # Stored times get column statistics, so that readers can skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
 }
 
 _applications_with_package: set[str] = set()

@@ -17,9 +17,9 @@ from shardlog.streaming.runner import Trigger, start_loads
 def start_batch_consumer(records: DataFrame, consumer: Consumer, trigger: Trigger = None) -> StreamingQuery:
     """Run a :class:`Consumer` over a stream of records.
 
-    Each micro-batch sends all of its batches, full or not, before Spark stores its progress, so a
-    stop leaves nothing open. A sink error other than a partial failure stops the query, and the
-    next start replays that micro-batch. The trigger interval bounds how long a message waits.
+    Each micro-batch sends all of its batches, full or not, before Spark stores its progress, so
+    ``stop_in_order`` leaves nothing open. A sink error other than a partial failure stops the query,
+    and the next start replays that micro-batch. The trigger interval bounds how long a message waits.
 
     A record redelivered in a later micro-batch is sent again, under the same identity. To spend
     state on preventing that, pass ``dedupe_records(records)``.

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.analytics.metrics import metric_points
 from shardlog.functions.times import MINUTE, period_start
-from shardlog.operators.stats import RUN, each_core_counter
+from shardlog.operators.stats import CORE_COUNTERS, RUN
 from shardlog.session import run_together
 from shardlog.sinks.tables import DailyTable, Table
 from shardlog.streaming.runner import Trigger, start_loads
@@ -66,8 +66,11 @@ class FleetStats:
         changed = self._run_minutes.read(load)
         values = changed.selectExpr(*_STAT, "coalesce(sum, last.stat_value) as total", "1 as n_runs")
         minutes = changed.select("stat_date", "minute_start").distinct()
-        zeros = minutes.select("*", F.lit("counter"), each_core_counter(), F.lit(0), F.lit(0))
-        totals = values.union(zeros).groupBy(*_STAT).agg(F.sum("total").alias("total"), F.sum("n_runs").alias("n_runs"))
+        zeros = minutes.withColumn("stat_name", F.explode(F.lit(list(CORE_COUNTERS)))).selectExpr(
+            "*", "'counter' as category", "0 as total", "0 as n_runs"
+        )
+        sums = (F.sum(name).alias(name) for name in ("total", "n_runs"))
+        totals = values.unionByName(zeros).groupBy(*_STAT).agg(*sums)
         self.minutes.write_once(totals, load)
 
 

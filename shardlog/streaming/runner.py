@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import functools
+import json
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.session import configure
+from shardlog.workspace import Folder
 
 Trigger = Mapping[str, object] | None
 
@@ -30,12 +34,32 @@ def start_loads(
     """Call ``handle(rows, load)`` for each micro-batch, keeping Spark's progress under ``output``.
 
     After a failure Spark repeats the last micro-batch with the same rows and the same load name,
-    which is what lets a stored table take it exactly once.
+    which is what lets a stored table take it exactly once. The name includes the query's id, so a
+    job whose progress was reset doesn't mistake new micro-batches for stored ones.
     """
     spark = configure(stream.sparkSession)
     for name, value in _STATE_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
-    writer = stream.writeStream.foreachBatch(lambda rows, epoch: handle(rows, f"epoch-{epoch}"))
+    progress = Folder(spark, f"{output}/_stream")
+
+    @functools.cache
+    def query_id() -> str:
+        return json.loads(progress.read("metadata"))["id"][:8]
+
+    writer = stream.writeStream.foreachBatch(lambda rows, epoch: handle(rows, f"{query_id()}-epoch-{epoch}"))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(outputMode=output_mode, checkpointLocation=f"{output}/_stream")
+    return writer.start(outputMode=output_mode, checkpointLocation=progress.path)
+
+
+def stop_in_order(query: StreamingQuery) -> None:
+    """Stop once the micro-batch under way is finished. A plain ``stop`` would leave it to be repeated."""
+
+    def last_finished() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        time.sleep(0.05)
+    query.stop()

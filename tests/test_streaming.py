@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import threading
+import time
 
 import pytest
 
@@ -16,7 +18,7 @@ from shardlog.streaming.ingest import start_dedupe, start_ingest
 from shardlog.streaming.metrics import FleetStats, MetricWindows
 from shardlog.streaming.notifications import NotificationThrottle
 from shardlog.streaming.requests import RequestPairs
-from shardlog.streaming.runner import start_loads
+from shardlog.streaming.runner import start_loads, stop_in_order
 from tests.odd_tables import ALARM, METRIC
 from tests.support import assert_rows, at, record, routed, write_file
 
@@ -128,6 +130,29 @@ def test_a_late_begin_revises_its_pair(spark, feed, output, horizon):
     )
 
 
+def test_an_orderly_stop_finishes_the_micro_batch(spark, tmp_path, output):
+    write_file(tmp_path / "in/0.parquet", "shard_records", [record(1, b"")])
+    begun = threading.Event()
+
+    def slow_load(rows, load):
+        begun.set()
+        time.sleep(1)
+
+    query = start_loads(stream_files(spark, f"{tmp_path}/in", "shard_records"), output, slow_load)
+    assert begun.wait(120)
+    stop_in_order(query)
+    assert not query.isActive and (tmp_path / "out/_stream/commits/0").exists()
+
+
+def test_streams_with_separate_progress_can_share_a_table(spark, tmp_path, output):
+    table = Table(spark, output)
+    for name in ("1", "2"):
+        write_file(tmp_path / f"in{name}/0.parquet", "shard_records", [record(name, b"")])
+        records = stream_files(spark, f"{tmp_path}/in{name}", "shard_records")
+        start_loads(records, f"{tmp_path}/job{name}", table.write_once, {"availableNow": True}).awaitTermination()
+    assert_rows(table.read().select("sequence_number"), [("1",), ("2",)])
+
+
 def test_a_replay_grows_its_slices_with_the_table_and_keeps_order(spark, tmp_path, output):
     source = tmp_path / "entries.parquet"
     write_file(source, "syslog_entries", [entry(n * 37 % 100, 0, "x") for n in range(100)])
