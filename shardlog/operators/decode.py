@@ -104,7 +104,7 @@ def _stated_or(name: str, fallback: str) -> str:
 def _match_container(logs: DataFrame, condition: str = "true") -> DataFrame:
     """Add ``_overrides``, the winning ``_program`` and, where ``condition`` holds, its ``_container`` match."""
     logs = logs.withColumn("_overrides", loosely("embedded", _OVERRIDES))
-    logs = with_sql(logs, _program=_stated_or("programname", "programname"))
+    logs = compute_once(logs, "_program", F.expr(_stated_or("programname", "programname")))
     # One replacement gives "env app task". The look-behind only skips starts that cannot be leftmost.
     whole_name = rf"(?s)\A(?:.*?(?<![a-z0-9-]){CONTAINER_PROGRAM})?.*"
     groups = f"split(regexp_replace(_program, r'{whole_name}', '$1 $2 $3'), ' ')"

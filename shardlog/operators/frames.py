@@ -24,7 +24,8 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for an expensive value.
 
     Catalyst copies a projected expression into every filter that it pushes below the projection,
-    so a parse would run once per use. It never pushes such a filter below a generator.
+    so a parse would run once per use. It never pushes such a filter below a generator. A
+    generator also starts a new generated method, and the JVM compiles none over 8,000 bytes.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

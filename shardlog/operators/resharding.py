@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlog.operators.ordering import OrderedGroups, row_number
 from shardlog.operators.records import SHARD_ORDER, with_position
-from shardlog.operators.skew import as_lookup
+from shardlog.operators.skew import as_lookup, fetch_if_small
 from shardlog.workspace import materialize
 
 _STEPS_PER_PASS = 8
@@ -18,22 +18,18 @@ def shard_generations(leases: DataFrame) -> DataFrame:
 
     Any other shard is generation 0 and has no row. A shard on or below a cycle has a null.
     """
-    links = leases.selectExpr(
-        "shard_id as child", "explode(parent_shard_ids) as shard_id"
-    ).where("shard_id is not null")
-    children, born = as_lookup(links), links.selectExpr("child as shard_id", "1 as generation")
+    links = leases.selectExpr("shard_id", "explode(parent_shard_ids) as parent").where("parent is not null")
+    if (small := fetch_if_small(links)) is not None:
+        # A lineage proven to be small fits one partition, where the steps below need no shuffle.
+        links = small.coalesce(1).hint("shuffle_hash")
     # After n steps a shard has the smaller of n and its generation. Generations have no gaps, so
     # once none is n - 1, those that still climb will climb for ever.
-    generations, steps = born, 1
+    generations, steps = links.selectExpr("shard_id", "1 as generation").distinct(), 1
     while True:
         for _ in range(_STEPS_PER_PASS):
-            generations = (
-                generations.join(children, "shard_id", "left")
-                .selectExpr("stack(2, shard_id, generation, child, generation + 1) as (shard_id, generation)")
-                .where("shard_id is not null")
-                .groupBy("shard_id")
-                .agg(F.max("generation").alias("generation"))
-            )
+            parents = generations.toDF("parent", "generation")
+            inherited = F.expr("coalesce(max(generation), 0) + 1 as generation")
+            generations = links.join(parents, "parent", "left").groupBy("shard_id").agg(inherited)
         generations, steps = materialize(generations), steps + _STEPS_PER_PASS
         if generations.where(F.col("generation") == steps - 1).isEmpty():
             return generations.withColumn("generation", F.nullif("generation", F.lit(steps)))

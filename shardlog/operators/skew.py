@@ -43,19 +43,29 @@ def sample_slices(rows: DataFrame, n_rows: int | None = None) -> Sample | None:
     return Sample(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare a side of a join that is usually small, such as a row per shard.
+def fetch_if_small(rows: DataFrame) -> DataFrame | None:
+    """The rows as a local table, or None unless they are within the two ``MAX_LOOKUP`` bounds.
 
-    It is computed now, and broadcast if it proves to have at most :data:`MAX_LOOKUP_ROWS` rows of
-    at most :data:`MAX_LOOKUP_ROW_BYTES`; no more than that is ever fetched. Otherwise it is left
-    to a shuffle join, whose hot keys adaptive execution splits.
+    No more than those bounds allow is ever fetched.
     """
     # The cast makes every field nullable, without which Arrow refuses a null struct.
     row = F.struct("*").cast(rows.schema.simpleString())
     bounded = rows.select(F.when(F.octet_length(F.to_json(row)) <= MAX_LOOKUP_ROW_BYTES, row).alias("row"))
     head = bounded.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_LOOKUP_ROWS and not head["row"].null_count:
-        return F.broadcast(rows.sparkSession.createDataFrame(head, bounded.schema).select("row.*"))
+    if head.num_rows > MAX_LOOKUP_ROWS or head["row"].null_count:
+        return None
+    return rows.sparkSession.createDataFrame(head, bounded.schema).select("row.*")
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare a side of a join that is usually small, such as a row per shard.
+
+    It is computed now, and broadcast if it proves to be small. Otherwise it is left to a shuffle
+    join, whose hot keys adaptive execution splits.
+    """
+    small = fetch_if_small(rows)
+    if small is not None:
+        return F.broadcast(small)
     # Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate on
     # the join key would not, so its partitioning is given up.
     return rows.hint("rebalance")

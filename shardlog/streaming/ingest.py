@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.operators.records import RECORD_KEY, drop_redelivered
 from shardlog.plans.ingest import log_table_rows, log_tables
+from shardlog.session import ship_package
 from shardlog.sinks.tables import Table
 from shardlog.streaming.runner import Trigger, start_loads
 
 
+def _is_first_in_chunk(keys: pa.Array) -> pa.Array:
+    return pa.array(~pa.Table.from_struct_array(keys).to_pandas(integer_object_nulls=True).duplicated())
+
+
+def _thin_out_copies(records: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch. Only the keys enter Python.
+
+    Streaming deduplication has no step before its shuffle, so without this every copy of a record
+    stuck in a redelivery loop would go to one task.
+    """
+    ship_package(records.sparkSession)
+    return records.where(F.arrow_udf(_is_first_in_chunk, "boolean").asNondeterministic()(F.struct(*RECORD_KEY)))
+
+
 def dedupe_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Pass on the first copy of each record key, remembering the keys across restarts.
 
@@ -19,6 +35,7 @@ def dedupe_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     forgotten that long after they were read, which bounds the state. The horizon runs on the clock
     of the job and not on ``arrival_ts``, so a first copy is never dropped for being late or untimed.
     """
+    records = _thin_out_copies(records)
     if horizon is None:
         return drop_redelivered(records)
     stamped = records.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", horizon)

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from shardlog.plans.ingest import decode_records
 from shardlog.queries.catalog import QUERIES
+from shardlog.sources.tables import read_table
 
 
 @pytest.fixture
@@ -68,5 +70,12 @@ def test_ordered_jobs_shuffle_once(plan, name):
     assert nodes(plan(name), "Exchange") == 1
 
 
+@pytest.mark.parametrize("dropped", [(), ("fields", "embedded")])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, capsys, dropped):
+    records = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "shard_records")
+    decode_records(records, "test").drop(*dropped).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7000
+
+
 def test_the_host_filter_reaches_the_scan(plan):
     assert "EqualTo(hostname,aws-rds)" in plan("slow_query_digest")
