@@ -35,17 +35,8 @@ def hourly_load(records: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days: float = 7.0) -> DataFrame:
-    """One row for each hour of the day after the last in ``hours``, a result of :func:`hourly_load`.
-
-    ``forecast_records`` and ``forecast_bytes`` are the expected load. ``high_records`` and
-    ``high_bytes`` should hold 19 times in 20, judging by how much the days differed.
-    ``peak_records_per_second`` is the busiest second seen in that hour of the day, a floor for a
-    rate limit, and ``shards_needed`` would carry the peaks if keys spread evenly.
-
-    A silent hour counts as no load. An hour of the day that the history doesn't reach is given the
-    average of the others.
-    """
+def _daily_profile(hours: DataFrame, history_days: int, half_life_days: float) -> DataFrame:
+    """For each hour of the next day, the mean, variance and peaks of that hour on the days before."""
     span = hours.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).where("last is not null")
     history = (
         span.selectExpr("*", "explode(sequence(0, 23)) as hour", "timestamp(date_add(date(last), 1)) as next_day")
@@ -59,7 +50,7 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
             *(f"if(hour_start between first and last, coalesce({name}, 0), null) as {name}" for name in _MEASURES),
         )
     )
-    profile = history.groupBy(F.col("target").alias("hour_start")).agg(
+    return history.groupBy(F.col("target").alias("hour_start")).agg(
         F.expr("sum(weight * n_records) / sum(weight) as records"),
         F.expr("sum(weight * n_bytes) / sum(weight) as bytes"),
         F.expr("var_samp(n_records) as records_variance"),
@@ -68,6 +59,20 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
         F.max("peak_records").alias("peak_records"),
         F.max("peak_bytes").alias("peak_bytes"),
     )
+
+
+def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days: float = 7.0) -> DataFrame:
+    """One row for each hour of the day after the last in ``hours``, a result of :func:`hourly_load`.
+
+    ``forecast_records`` and ``forecast_bytes`` are the expected load. ``high_records`` and
+    ``high_bytes`` should hold 19 times in 20, judging by how much the days differed.
+    ``peak_records_per_second`` is the busiest second seen in that hour of the day, a floor for a
+    rate limit, and ``shards_needed`` would carry the peaks if keys spread evenly.
+
+    A silent hour counts as no load. An hour of the day that the history doesn't reach is given the
+    average of the others.
+    """
+    profile = _daily_profile(hours, history_days, half_life_days)
     whole_day = Window.partitionBy(F.to_date("hour_start"))
     averaged = ("records", "bytes", "peak_records", "peak_bytes")
     filled = profile.withColumns({name: F.coalesce(name, F.avg(name).over(whole_day)) for name in averaged})

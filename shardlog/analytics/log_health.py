@@ -11,7 +11,7 @@ from shardlog.functions.text import or_empty
 from shardlog.functions.times import micros, period_start
 from shardlog.functions.variants import json_type
 from shardlog.operators.bundles import data_events
-from shardlog.operators.decode import parse_headers
+from shardlog.operators.headers import parse_headers
 from shardlog.operators.ordering import exact_quantiles
 from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize
@@ -22,7 +22,7 @@ def decode_failure_report(lines: DataFrame, year: int | None = None) -> DataFram
     day = ("shard_id", "arrival_date")
     first = F.when(F.col("error").isNotNull(), F.struct("arrival_ts", "line_id"))
     return (
-        parse_headers(lines, year)
+        parse_headers(lines, year=year)
         .groupBy("shard_id", F.to_date("arrival_ts").alias("arrival_date"), "error")
         .agg(F.count("*").alias("n_failed"), F.min_by("line_id", first).alias("first_line_id"))
         .withColumn("n_lines", F.sum("n_failed").over(Window.partitionBy(*day)))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.functions import times
-from shardlog.functions.text import UUID, unless_empty
-from shardlog.functions.variants import RESERVED_KEYS, json_type, loosely, strictly
+from shardlog.functions.text import UUID
+from shardlog.functions.variants import RESERVED_KEYS, json_type, loosely
 from shardlog.operators.frames import compute_once, copy_through, with_sql
-from shardlog.operators.json_text import ensure_embedded_json, extract_embedded_json, parse_json_object
+from shardlog.operators.headers import parse_fluentbit, parse_headers, parse_syslog
+from shardlog.operators.json_text import ensure_embedded_json, extract_embedded_json
 
 LOG_COLUMNS = (
     "logged_at",
@@ -30,10 +30,9 @@ LOG_COLUMNS = (
 CONTAINER_COLUMNS = ("container_env", "container_app", "container_task")
 
 # Values that downstream searches match on: the decoder_msg_type of a log with embedded JSON, and
-# the hosts that stand for managed databases and for Fluent Bit containers.
+# the host that stands for managed databases.
 JSON_LOG_TYPE = "Kayvee"
 DATABASE_HOST = "aws-rds"
-FLUENTBIT_HOST = "aws-fargate"
 
 # The line of a slow-query report that names the user and the connection id.
 SLOW_QUERY_USER = r"#\sUser@Host:\s([a-zA-Z]+\[[a-zA-Z]+\])\s@\s.*Id:\s+([0-9]+)"
@@ -43,52 +42,22 @@ CONTAINER_PROGRAM = (
     f"({UUID}|[a-z0-9]{{32}}|jr_[a-z0-9-]+)"
 )
 
-_SYSLOG_HEADER = rf"\A(?:{times.RFC3339_TIME}|{times.YEARLESS_TIME}) [^ ]* [^ \[:]*(?:\[[^\]]*\])?:? ?"
-_YEARLESS_WIDTH = len("Feb  9 08:01:02")
-_ENVELOPE_KEYS = ("log", "fluent_ts", "ecs_task_arn", "ecs_task_definition")
-_ENVELOPE = "struct<{}>".format(", ".join(f"{key}: string" for key in _ENVELOPE_KEYS))
 # The fields with which a log can override a column. As variants, they tell null from missing.
 _OVERRIDES = """struct<
     programname: variant, container_env: variant, container_app: variant, container_task: variant,
     user: variant, user_id: variant>"""
 
 
-def parse_syslog(lines: DataFrame, line: str = "raw_line", year: int | None = None) -> DataFrame:
-    """Split syslog lines into ``logged_at``, ``hostname``, ``programname`` and the body ``rawlog``.
-
-    The time is RFC 3339 or the yearless RFC 3164 form, which is read as UTC in ``year``, by default
-    the current one. Any other line gets the ``error`` ``not_syslog`` and null columns.
-    """
-    is_yearless = "substr(_header, 4, 1) = ' '"
-    headers = with_sql(
-        compute_once(lines, "_header", F.regexp_extract(line, _SYSLOG_HEADER, 0)),
-        _time=f"if({is_yearless}, left(_header, {_YEARLESS_WIDTH}), substring_index(_header, ' ', 1))",
-    )
-    instant = F.when(F.expr(is_yearless), times.yearless_instant("_time", year)).when(
-        F.expr("_time != ''"), times.zoned_instant("_time", len("+00:00"))
-    )
-    timed = with_sql(
-        compute_once(headers, "logged_at", instant),
-        _writer="if(logged_at is null, null, string(substring(binary(_header), length(_time) + 2)))",
-    )
-    return with_sql(
-        timed,
-        hostname="substring_index(_writer, ' ', 1)",
-        programname=r"regexp_extract(_writer, r' ([^ \[:]*)')",
-        rawlog=f"if(logged_at is null, null, string(substring(binary({line}), octet_length(_header) + 1)))",
-        error="if(logged_at is null, 'not_syslog', null)",
-    ).drop("_header", "_time", "_writer")
-
-
-def _slow_query_part(group: int) -> Column:
+def _slow_query_part(group: int) -> str:
+    """SQL for a group of :data:`SLOW_QUERY_USER` in a database's log, else null."""
     # Java's \s includes the vertical tab, and without (?d) its dot stops at more than line feeds.
     pattern = "(?d)" + SLOW_QUERY_USER.replace(r"\s", r"[ \t\n\f\r]")
-    return F.when(F.expr(f"hostname = '{DATABASE_HOST}'"), unless_empty(F.regexp_extract("rawlog", pattern, group)))
+    return f"if(hostname = '{DATABASE_HOST}', nullif(regexp_extract(rawlog, r'{pattern}', {group}), ''), null)"
 
 
 def extract_slowquery_users(logs: DataFrame) -> DataFrame:
     """Add ``db_user`` and the connection id ``user_id`` that a database's slow-query report names."""
-    return logs.withColumns({"db_user": _slow_query_part(1), "user_id": _slow_query_part(2)})
+    return with_sql(logs, db_user=_slow_query_part(1), user_id=_slow_query_part(2))
 
 
 def _stated(name: str) -> str:
@@ -112,6 +81,7 @@ def _match_container(logs: DataFrame, condition: str = "true") -> DataFrame:
 
 
 def _container_part(index: int) -> str:
+    """SQL for one container column: the program name's part, unless a non-empty field overrides it."""
     stated = _stated(CONTAINER_COLUMNS[index])
     return f"if(_container[0] != '' and coalesce({stated}, '') = '', _container[{index}], {stated})"
 
@@ -126,61 +96,22 @@ def add_container_meta(logs: DataFrame) -> DataFrame:
     return with_sql(_match_container(ensure_embedded_json(logs)), **parts).drop("_overrides", "_program", "_container")
 
 
-def _parse_envelopes(lines: DataFrame, text: Column) -> DataFrame:
-    """Add ``_envelope`` (null unless ``text`` is a JSON object), ``_sent_at`` and ``_refusal``."""
-    parsed = compute_once(parse_json_object(lines, text, "_json"), "_envelope", strictly("_json", _ENVELOPE))
-    is_time = F.expr(rf"_envelope.fluent_ts rlike r'\A{times.FLUENTBIT_TIME}\z'")
-    timed = parsed.withColumn("_sent_at", F.when(is_time, times.zoned_instant("_envelope.fluent_ts", len("+0000"))))
-    lacks_a_string = " or ".join(f"_envelope.{key} is null" for key in _ENVELOPE_KEYS)
-    refusal = F.expr(f"""case
-        when _envelope is null then 'unparsable'
-        when ({lacks_a_string}) and _envelope != try_cast(_json as {_ENVELOPE}) then 'unparsable'
-        when coalesce(_envelope.fluent_ts, '') = '' then 'no_timestamp'
-        when _sent_at is null then 'bad_timestamp'
-        when _envelope.log is null then 'no_log'
-        end""")
-    return compute_once(timed, "_refusal", refusal)
-
-
-def _open_envelopes(lines: DataFrame) -> DataFrame:
-    """Fill the header columns of the lines that are not syslog, and ``_task``, from their envelopes."""
-    return with_sql(
-        with_sql(lines, _definition="split(_envelope.ecs_task_definition, '--', 3)", _arn="_envelope.ecs_task_arn"),
-        _is_syslog="error is null",
-        logged_at="if(_refusal is null, _sent_at, logged_at)",
-        hostname=f"if(_refusal is null, '{FLUENTBIT_HOST}', hostname)",
-        rawlog="if(_refusal is null, _envelope.log, rawlog)",
-        error="if(error is null, null, _refusal)",
-        _task="""if(_refusal is not null, null, array(
-            if(array_size(_definition) = 3, _definition[0], null),
-            if(array_size(_definition) = 3, _definition[1], null),
-            if(contains(_arn, '/'), substring_index(_arn, '/', -1), null)))""",
-    )
-
-
 def _enrich(headers: DataFrame, source: DataFrame, env: str) -> DataFrame:
     """Complete logs whose header is known: parse each body once and settle which value wins."""
-    settled = {
-        "programname": "_program",
-        "n_fields": "if(error is null, n_fields, null)",
-        "decoder_msg_type": f"""case
-            when has_json then '{JSON_LOG_TYPE}'
-            when _is_syslog then 'syslog'
-            when error is null then 'fluentbit'
-            end""",
-        **{
-            name: f"if(_is_syslog, {_container_part(index)}, {_stated_or(name, f'_task[{index}]')})"
-            for index, name in enumerate(CONTAINER_COLUMNS)
-        },
+    is_syslog = "line_format = 'syslog'"
+    containers = {
+        name: f"if({is_syslog}, {_container_part(index)}, {_stated_or(name, f'sender.{name}')})"
+        for index, name in enumerate(CONTAINER_COLUMNS)
     }
-    logs = _match_container(extract_embedded_json(headers), "_is_syslog").withColumns(
-        {
-            **{name: F.expr(expression) for name, expression in settled.items()},
-            "env": F.when(F.isnull("error"), env),
-            "db_user": F.coalesce(_slow_query_part(1), F.expr(_stated("user"))),
-            "user_id": F.coalesce(_slow_query_part(2), F.expr(_stated("user_id"))),
-        }
-    )
+    logs = with_sql(
+        _match_container(extract_embedded_json(headers), is_syslog),
+        programname="_program",
+        n_fields="if(error is null, n_fields, null)",
+        decoder_msg_type=f"case when has_json then '{JSON_LOG_TYPE}' when error is null then line_format end",
+        db_user=f"coalesce({_slow_query_part(1)}, {_stated('user')})",
+        user_id=f"coalesce({_slow_query_part(2)}, {_stated('user_id')})",
+        **containers,
+    ).withColumn("env", F.when(F.isnull("error"), env))
     added = (*LOG_COLUMNS, "has_json", "fields", "embedded", "error")
     return logs.selectExpr(*copy_through(source, added), *added)
 
@@ -188,21 +119,13 @@ def _enrich(headers: DataFrame, source: DataFrame, env: str) -> DataFrame:
 def decode_syslog(lines: DataFrame, env: str, year: int | None = None, line: str = "raw_line") -> DataFrame:
     """Structured logs from the syslog lines among ``lines``; see :func:`decode_logs`."""
     headers = parse_syslog(lines, line, year).where("error is null")
-    return _enrich(with_sql(headers, _is_syslog="true", _task="cast(null as array<string>)"), lines, env)
+    no_sender = f"struct({', '.join(f'string(null) as {name}' for name in CONTAINER_COLUMNS)})"
+    return _enrich(with_sql(headers, line_format="'syslog'", sender=no_sender), lines, env)
 
 
 def decode_fluentbit(lines: DataFrame, env: str, line: str = "raw_line") -> DataFrame:
     """Structured logs, or refusals, from the lines that are JSON objects; see :func:`decode_logs`."""
-    envelopes = _parse_envelopes(lines.where(F.col(line).rlike(r"\A\s*\{")), F.col(line)).where("_envelope is not null")
-    no_header = dict.fromkeys(("hostname", "programname", "rawlog"), "string(null)")
-    headers = with_sql(envelopes, **no_header, logged_at="timestamp(null)", error="'not_syslog'")
-    return _enrich(_open_envelopes(headers), lines, env)
-
-
-def parse_headers(lines: DataFrame, year: int | None = None, line: str = "raw_line") -> DataFrame:
-    """The first half of :func:`decode_logs`, which settles ``error`` without parsing any body."""
-    headers = parse_syslog(lines.withColumn("_line", F.col(line)), "_line", year)
-    return _open_envelopes(_parse_envelopes(headers, F.expr("if(error is null, null, _line)")))
+    return _enrich(parse_fluentbit(lines, line), lines, env)
 
 
 def decode_logs(lines: DataFrame, env: str, year: int | None = None, line: str = "raw_line") -> DataFrame:
@@ -216,7 +139,7 @@ def decode_logs(lines: DataFrame, env: str, year: int | None = None, line: str =
     A line that cannot be decoded stays, with null columns and the ``error`` ``unparsable``,
     ``no_timestamp``, ``bad_timestamp`` or ``no_log``.
     """
-    return _enrich(parse_headers(lines, year, line), lines, env)
+    return _enrich(parse_headers(lines, line, year), lines, env)
 
 
 def flatten_fields(logs: DataFrame) -> DataFrame:

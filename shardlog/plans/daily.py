@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shardlog.operators.bundles import data_events
 from shardlog.operators.decode import CONTAINER_COLUMNS, decode_logs
 from shardlog.session import run_together
-from shardlog.sinks.tables import DailyTable, SnapshotTable, Table
+from shardlog.sinks.tables import PeriodTable, SnapshotTable, Table
 
 _EVENT_KEY = ("log_group", "log_stream", "event_id")
 # The first three decide which copy of an event is the first.
@@ -50,7 +50,7 @@ class EventArchive:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.events = DailyTable(spark, f"{output}/events", "event_date")
+        self.events = PeriodTable(spark, f"{output}/events", "event_date")
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def load(self, bundles: DataFrame, load: str) -> None:

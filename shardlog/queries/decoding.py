@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlog.operators import decode, json_text
+from shardlog.operators import decode, headers, json_text
 from shardlog.operators.decode import CONTAINER_COLUMNS, LOG_COLUMNS
 from shardlog.plans import ingest
 from shardlog.queries.capture import ENV, YEAR, decoded_lines, entries, unparsed
@@ -15,7 +15,7 @@ from shardlog.workspace import work_folder
 
 def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, host, program and body of each syslog line."""
-    parsed = decode.parse_syslog(read_table(spark, data_dir, "log_lines"), year=YEAR)
+    parsed = headers.parse_syslog(read_table(spark, data_dir, "log_lines"), year=YEAR)
     return parsed.select("line_id", "logged_at", "hostname", "programname", "rawlog", "error")
 
 

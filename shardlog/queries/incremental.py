@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.positions import position
 from shardlog.functions.text import or_empty
+from shardlog.functions.times import DAY
 from shardlog.operators import batching
 from shardlog.operators.records import RECORD_KEY
 from shardlog.plans.daily import EventArchive, TaskInventory, daily_loads
@@ -90,14 +91,14 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of fleet-wide counters and gauges per minute, once all statistics are in."""
-    fleet = FleetStats(spark, work_folder(spark, "fleet-stats"))
+    fleet = FleetStats(spark, work_folder(spark, "fleet-stats"), folder_per=DAY)
     _replay(spark, data_dir, "consumer_stats").play(fleet.start)
-    return fleet.minutes.read().drop("stat_date")
+    return fleet.minutes.read().select("minute_start", "category", "stat_name", "total", "n_runs")
 
 
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute windows, sliding by the minute, over the points that arrived in time."""
-    metrics = MetricWindows(spark, work_folder(spark, "windows"))
+    metrics = MetricWindows(spark, work_folder(spark, "windows"), folder_per=DAY)
     _replay(spark, data_dir, "syslog_entries", order=_ARRIVAL_ORDER).play(metrics.start)
     return metrics.windows()
 

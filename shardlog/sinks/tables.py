@@ -198,28 +198,31 @@ class SnapshotTable(Table):
         return super().folders(load)[-1:]
 
 
-class DailyTable(Table):
-    """A table with a folder per ``date``, where a load replaces the dates it has and leaves the rest."""
+class PeriodTable(Table):
+    """A table with a folder per ``period``, where a load replaces the periods it has and leaves the rest.
 
-    def __init__(self, spark: SparkSession, path: str, date: str):
-        super().__init__(spark, path, [date])
-        self._date = date
+    The column ``period`` holds a date, or text of digits and dashes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: str):
+        super().__init__(spark, path, [period])
+        self._period = period
 
     def _homes(self) -> dict[str, str]:
-        """For each date, the load folder that holds its current rows."""
+        """For each period, the load folder that holds its current rows."""
         return self._newest()["homes"] if self.exists() else {}
 
     def _replace(self, rows: DataFrame, load: str, cleared: Sequence[str] = ()) -> None:
         write = self._save(rows, load)
-        homes = {day: home for day, home in self._homes().items() if day not in cleared}
-        for name in self._folder.names(f"{write.folder}/{self._date}=*"):
+        homes = {period: home for period, home in self._homes().items() if period not in cleared}
+        for name in self._folder.names(f"{write.folder}/{self._period}=*"):
             homes[name.partition("=")[2]] = write.folder
         self._publish(write, rows.schema, homes=homes)
 
     def folders(self, load: str | None = None) -> list[str]:
         if load is not None:
             return super().folders(load)
-        return [f"{self.path}/{home}/{self._date}={day}" for day, home in self._homes().items()]
+        return [f"{self.path}/{home}/{self._period}={period}" for period, home in self._homes().items()]
 
     def write(self, rows: DataFrame, load: str) -> None:
         self._replace(rows, load)
@@ -227,10 +230,10 @@ class DailyTable(Table):
     def merge(
         self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame], roaming_key: Sequence[str] = ()
     ) -> None:
-        """Merge ``rows`` into the dates they touch. Merging a load again changes nothing.
+        """Merge ``rows`` into the periods they touch. Merging a load again changes nothing.
 
         ``combine`` reduces stored and new rows, given together, to the rows to keep. If rows of one
-        key can carry different dates, name that ``roaming_key``, so that its stored rows are found.
+        key can lie in different periods, name that ``roaming_key``, so that its stored rows are found.
         """
         if self.has(load):
             return
@@ -238,10 +241,9 @@ class DailyTable(Table):
             self._replace(combine(rows), load)
             return
         with scratch(self.spark) as keep:
-            changes, stored = keep(combine(rows)), self.read()
-            dates = changes.select(self._date)
+            changes, stored, period = keep(combine(rows)), self.read(), F.col(self._period).cast("string")
+            periods = changes.select(period)
             if roaming_key:
-                dates = dates.union(stored.join(changes, list(roaming_key), "left_semi").select(self._date))
-            day = F.col(self._date).cast("string")
-            touched = [text for (text,) in dates.distinct().select(day).collect()]
-            self._replace(combine(stored.where(day.isin(touched)).unionByName(changes)), load, touched)
+                periods = periods.union(stored.join(changes, list(roaming_key), "left_semi").select(period))
+            touched = [name for (name,) in periods.distinct().collect()]
+            self._replace(combine(stored.where(period.isin(touched)).unionByName(changes)), load, touched)

@@ -66,7 +66,8 @@ def read_to_parse(spark: SparkSession, path: str, table: str, file_format: str =
     n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_PARSE_TASK)
     if n_tasks < 2 * (1 + n_bytes // _BYTES_PER_SCAN_TASK):
         return rows
-    return rows.repartition(n_tasks, "sequence_number" if table == "shard_records" else rows.columns[0])
+    # In every table, the first two columns include an id or a sequence number.
+    return rows.repartition(n_tasks, *rows.columns[:2])
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -1,27 +1,32 @@
 """Live tables of time series.
 
 Each micro-batch is reduced to partial aggregates and merged into a stored table, of which only the
-dates it touches are rewritten. The table is the state, so a row may come any time after its minute
-and nothing piles up in a state store.
+folders it touches are rewritten. The table is the state, so a row may come any time after its minute
+and nothing piles up in a state store. ``folder_per`` should be somewhat longer than the time that
+one micro-batch spans, and must not change once the table exists.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.analytics.metrics import metric_points
-from shardlog.functions.times import MINUTE, period_start
+from shardlog.functions.times import HOUR, MINUTE, period_start
 from shardlog.operators.stats import CORE_COUNTERS, RUN
 from shardlog.session import run_together
-from shardlog.sinks.tables import DailyTable, Table
+from shardlog.sinks.tables import PeriodTable, Table
 from shardlog.streaming.runner import Trigger, start_loads
 from shardlog.workspace import scratch
 
-_STAT = ("stat_date", "minute_start", "category", "stat_name")
+_STAT = ("period", "minute_start", "category", "stat_name")
+
+
+def _folder(time: str, folder_per: timedelta) -> Column:
+    return F.date_format(period_start(time, folder_per), "yyyy-MM-dd-HHmm").alias("period")
 
 
 def _merge_run_minutes(rows: DataFrame) -> DataFrame:
@@ -35,10 +40,10 @@ class FleetStats:
     with any statistic shows all core counters. Rows of another category go to ``unknown``.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._output = output
-        self._run_minutes = DailyTable(spark, f"{output}/run_minutes", "stat_date")
-        self.minutes = DailyTable(spark, f"{output}/minutes", "stat_date")
+    def __init__(self, spark: SparkSession, output: str, folder_per: timedelta = HOUR):
+        self._output, self._folder_per = output, folder_per
+        self._run_minutes = PeriodTable(spark, f"{output}/run_minutes", "period")
+        self.minutes = PeriodTable(spark, f"{output}/minutes", "period")
         self.unknown = Table(spark, f"{output}/unknown")
 
     def start(self, stats: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -54,7 +59,7 @@ class FleetStats:
 
     def _merge(self, stats: DataFrame, load: str) -> None:
         readings = stats.select(
-            F.to_date("emitted_at").alias("stat_date"),
+            _folder("emitted_at", self._folder_per),
             period_start("emitted_at", MINUTE).alias("minute_start"),
             "category",
             "stat_name",
@@ -65,7 +70,7 @@ class FleetStats:
         self._run_minutes.merge(readings, load, _merge_run_minutes)
         changed = self._run_minutes.read(load)
         values = changed.selectExpr(*_STAT, "coalesce(sum, last.stat_value) as total", "1 as n_runs")
-        minutes = changed.select("stat_date", "minute_start").distinct()
+        minutes = changed.select("period", "minute_start").distinct()
         zeros = minutes.withColumn("stat_name", F.explode(F.lit(list(CORE_COUNTERS)))).selectExpr(
             "*", "'counter' as category", "0 as total", "0 as n_runs"
         )
@@ -75,7 +80,7 @@ class FleetStats:
 
 
 def _merge_windows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_date", "series", "window_start").agg(
+    return rows.groupBy("period", "series", "window_start").agg(
         F.sum("n_points").alias("n_points"), F.sum(
             "sum_value"
         ).alias("sum_value"), F.max("max_value").alias("max_value")
@@ -97,9 +102,11 @@ class MetricWindows:
         length: str = "5 minutes",
         slide: str = "1 minute",
         tolerance: timedelta = timedelta(minutes=10),
+        folder_per: timedelta = HOUR,
     ):
         self._output, self._length, self._slide, self._tolerance = output, length, slide, tolerance
-        self._windows = DailyTable(spark, f"{output}/windows", "window_date")
+        self._folder_per = folder_per
+        self._windows = PeriodTable(spark, f"{output}/windows", "period")
         self.late_points = Table(spark, f"{output}/late_points")
 
     def start(self, entries: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -119,14 +126,8 @@ class MetricWindows:
             windows = (
                 points.where(~is_late)
                 .withColumn("window_start", F.window("logged_at", self._length, self._slide)["start"])
-                .selectExpr(
-                    "to_date(window_start) as window_date",
-                    "series",
-                    "window_start",
-                    "bigint(1) as n_points",
-                    "value as sum_value",
-                    "value as max_value",
-                )
+                .select("series", "window_start", _folder("window_start", self._folder_per), "value")
+                .selectExpr("*", "bigint(1) as n_points", "value as sum_value", "value as max_value")
             )
             run_together(
                 points.sparkSession,
