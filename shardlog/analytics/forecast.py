@@ -1,7 +1,7 @@
 """Forecast a stream's hourly load, to plan its shard count and its consumers' rate limits.
 
 Log traffic follows the time of day, so an hour is forecast from the same hour of the days before,
-recent days counting more. All but the first aggregation works on at most 24 rows per day of history.
+recent days counting more. After ``hourly_load`` there are at most 24 rows per day of history.
 """
 
 from __future__ import annotations
@@ -15,22 +15,29 @@ from shardlog.analytics.stream_health import record_arrivals
 SHARD_RECORDS_PER_SECOND = 1000
 SHARD_BYTES_PER_SECOND = 1 << 20
 
-_MEASURES = ("n_records", "n_bytes", "peak_records", "peak_bytes")
+_PEAKS = ("peak_records", "peak_bytes", "peak_shard_records")
+_MEASURES = ("n_records", "n_bytes", *_PEAKS)
 _NORMAL_95TH_PERCENTILE = 1.645
 
 
 def hourly_load(records: DataFrame) -> DataFrame:
-    """The whole stream's records and bytes per hour, and the most of each in one second of it."""
+    """The whole stream's records and bytes per hour, and the most of each in one second of it.
+
+    ``peak_shard_records`` is the most records that a single shard took in one second.
+    """
     return (
         record_arrivals(records)
-        .groupBy("hour_start", "second")
+        .groupBy("hour_start", "second", "shard_id")
         .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size"))
+        .groupBy("hour_start", "second")
+        .agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max("n").alias("on_one_shard"))
         .groupBy("hour_start")
         .agg(
             F.sum("n").alias("n_records"),
             F.sum("size").alias("n_bytes"),
             F.max("n").alias("peak_records"),
             F.max("size").alias("peak_bytes"),
+            F.max("on_one_shard").alias("peak_shard_records"),
         )
     )
 
@@ -56,8 +63,7 @@ def _daily_profile(hours: DataFrame, history_days: int, half_life_days: float) -
         F.expr("var_samp(n_records) as records_variance"),
         F.expr("var_samp(n_bytes) as bytes_variance"),
         F.expr("greatest(count(weight), 1) as n_days"),
-        F.max("peak_records").alias("peak_records"),
-        F.max("peak_bytes").alias("peak_bytes"),
+        *(F.max(name).alias(name) for name in _PEAKS),
     )
 
 
@@ -66,15 +72,15 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
 
     ``forecast_records`` and ``forecast_bytes`` are the expected load. ``high_records`` and
     ``high_bytes`` should hold 19 times in 20, judging by how much the days differed.
-    ``peak_records_per_second`` is the busiest second seen in that hour of the day, a floor for a
-    rate limit, and ``shards_needed`` would carry the peaks if keys spread evenly.
+    ``shard_peak_per_second`` is the busiest second of any shard in that hour of the day, a floor
+    for a consumer's rate limit. ``shards_needed`` would carry the stream's peaks if keys spread evenly.
 
     A silent hour counts as no load. An hour of the day that the history doesn't reach is given the
     average of the others.
     """
     profile = _daily_profile(hours, history_days, half_life_days)
     whole_day = Window.partitionBy(F.to_date("hour_start"))
-    averaged = ("records", "bytes", "peak_records", "peak_bytes")
+    averaged = ("records", "bytes", *_PEAKS)
     filled = profile.withColumns({name: F.coalesce(name, F.avg(name).over(whole_day)) for name in averaged})
     shards = f"greatest(1, peak_records / {SHARD_RECORDS_PER_SECOND}, peak_bytes / {SHARD_BYTES_PER_SECOND})"
     # Few days tell little about variance, so it is taken to be at least that of random arrivals.
@@ -85,6 +91,18 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
         "bytes as forecast_bytes",
         f"records + {margin} * sqrt(greatest(records_variance, records)) as high_records",
         f"bytes + {margin} * sqrt(greatest(bytes_variance, try_divide(bytes * bytes, records), 0)) as high_bytes",
-        "ceil(peak_records) as peak_records_per_second",
+        "ceil(peak_shard_records) as shard_peak_per_second",
         f"int(ceil({shards})) as shards_needed",
     )
+
+
+def backtest_error(hours: DataFrame) -> Column:
+    """How far off the method was on the last day, given only the days before; null with one day.
+
+    It is the sum of the hourly errors in records, as a share of that day's records.
+    """
+    last_hour = hours.agg(F.max("hour_start")).scalar()
+    forecast = forecast_next_day(hours.where(F.col("hour_start") < F.date_trunc("day", last_hour)))
+    compared = forecast.where(F.col("hour_start") <= last_hour).join(hours, "hour_start", "left")
+    missed = F.sum(F.abs(F.col("forecast_records") - F.coalesce("n_records", F.lit(0))))
+    return compared.agg(F.try_divide(missed, F.sum("n_records"))).scalar()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.text import or_empty
 from shardlog.functions.times import MINUTE, period_start
+from shardlog.operators.decode import decode_logs
+from shardlog.operators.json_text import possibly_naming
 from shardlog.operators.ordering import exact_quantiles
 from shardlog.operators.routes import alert_routes, metrics_routes, resolve_route_values
 from shardlog.operators.skew import as_lookup
@@ -23,8 +25,9 @@ def metric_points(logs: DataFrame) -> DataFrame:
     return resolve_route_values(metrics_routes(logs.where("logged_at is not null"))).where("value is not null")
 
 
-def app_series_totals(logs: DataFrame) -> DataFrame:
-    """Per app and series of decoded logs: the metric events, those with a value, and their total."""
+def app_series_totals(lines: DataFrame, year: int | None = None) -> DataFrame:
+    """Per app and series in raw log lines: the metric events, those with a value, and their total."""
+    logs = decode_logs(possibly_naming(lines, "metrics", "raw_line"), year=year)
     return (
         resolve_route_values(metrics_routes(logs))
         .groupBy(or_empty("container_app").alias("app"), "series")

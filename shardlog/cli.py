@@ -17,10 +17,13 @@ from shardlog.operators.packing import BatchLimits
 from shardlog.operators.transform import Transform, tag_by_length, tag_by_series
 from shardlog.plans.consumer import Consumer
 from shardlog.plans.ingest import ingest_logs
+from shardlog.plans.records import store_action_records
 from shardlog.plans.routing import route_logs
 from shardlog.queries.catalog import QUERIES
 from shardlog.session import create_session
 from shardlog.sinks.batch_sinks import FolderSink
+from shardlog.sinks.tables import load_name
+from shardlog.sources.actions import read_action_lines
 from shardlog.sources.records import read_records
 from shardlog.streaming.consumer import PositionConsumer, start_batch_consumer
 from shardlog.streaming.ingest import start_ingest
@@ -43,7 +46,7 @@ def _stoppable(query: StreamingQuery) -> StreamingQuery:
 
 
 def _transform(options: argparse.Namespace) -> Transform:
-    built_in = {"length": tag_by_length, "series": tag_by_series(options.env, options.year)}
+    built_in = {"length": tag_by_length, "series": tag_by_series(options.year)}
     return built_in.get(options.transform) or pkgutil.resolve_name(options.transform)
 
 
@@ -94,6 +97,12 @@ def _positions(spark: SparkSession, options: argparse.Namespace) -> None:
     _stoppable(query).awaitTermination()
 
 
+def _actions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn a fetcher's JSON action lines into records, and print the folders that hold them."""
+    lines = read_action_lines(spark, options.source)
+    print(*store_action_records(lines, options.output, load_name(spark, options.source)).folders("records"), sep="\n")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of captured tables."""
     result = QUERIES[options.name](spark, options.data_dir)
@@ -131,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result (default: print its first rows)")
+    actions = command("actions", _actions)
+    actions.add_argument("source", help="folder with a shard_id=<id> folder of text files per shard")
+    actions.add_argument("output", help="folder for the records and the quarantine")
     command("ingest", _ingest, folders, decoding)
     ingest_stream = command("ingest-stream", _ingest_stream, folders, decoding, streaming)
     ingest_stream.add_argument("--horizon", help="how long to remember record keys (default: for ever)")

@@ -96,7 +96,7 @@ def add_container_meta(logs: DataFrame) -> DataFrame:
     return with_sql(_match_container(ensure_embedded_json(logs)), **parts).drop("_overrides", "_program", "_container")
 
 
-def _enrich(headers: DataFrame, source: DataFrame, env: str) -> DataFrame:
+def _enrich(headers: DataFrame, source: DataFrame, env: str | None) -> DataFrame:
     """Complete logs whose header is known: parse each body once and settle which value wins."""
     is_syslog = "line_format = 'syslog'"
     containers = {
@@ -111,7 +111,7 @@ def _enrich(headers: DataFrame, source: DataFrame, env: str) -> DataFrame:
         db_user=f"coalesce({_slow_query_part(1)}, {_stated('user')})",
         user_id=f"coalesce({_slow_query_part(2)}, {_stated('user_id')})",
         **containers,
-    ).withColumn("env", F.when(F.isnull("error"), env))
+    ).withColumn("env", F.when(F.isnull("error"), F.lit(env).cast("string")))
     added = (*LOG_COLUMNS, "has_json", "fields", "embedded", "error")
     return logs.selectExpr(*copy_through(source, added), *added)
 
@@ -128,7 +128,7 @@ def decode_fluentbit(lines: DataFrame, env: str, line: str = "raw_line") -> Data
     return _enrich(parse_fluentbit(lines, line), lines, env)
 
 
-def decode_logs(lines: DataFrame, env: str, year: int | None = None, line: str = "raw_line") -> DataFrame:
+def decode_logs(lines: DataFrame, env: str | None = None, year: int | None = None, line: str = "raw_line") -> DataFrame:
     """Decode mixed syslog lines and Fluent Bit envelopes in one pass.
 
     Adds :data:`LOG_COLUMNS`, the columns of ``extract_embedded_json`` and ``error``. The time, host

@@ -66,12 +66,13 @@ def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
     ).drop("_before", "_after", "_keys")
 
 
-def possibly_naming(logs: DataFrame, word: str) -> DataFrame:
+def possibly_naming(logs: DataFrame, word: str, text: str = "rawlog") -> DataFrame:
     """Leave out, without parsing them, logs whose JSON cannot have ``word`` as a key or a value.
 
     ``word`` is made of letters and underscores, which JSON writes as they are or as Unicode escapes.
+    That also holds for JSON inside an envelope, so ``text`` may be the body or the whole line.
     """
-    return logs.where(rf"contains(rawlog, '{word}') or contains(rawlog, r'\u00')")
+    return logs.where(rf"contains({text}, '{word}') or contains({text}, r'\u00')")
 
 
 def ensure_embedded_json(logs: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def sample_slices(rows: DataFrame, n_rows: int | None = None) -> Sample | None:
     """Sample ``rows``, counting them unless ``n_rows`` is known. None if they are too few to split."""
     settings = rows.sparkSession.conf
     n_rows = rows.count() if n_rows is None else n_rows
-    n_slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
+    n_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n_partitions = int(n_partitions or settings.get("spark.sql.shuffle.partitions"))
+    n_slices = min(n_partitions * _SLICES_PER_PARTITION, MAX_SLICES)
     slice_rows = max(n_rows // n_slices, int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), 1)
     if n_rows <= 2 * slice_rows:
         return None

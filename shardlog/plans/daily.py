@@ -82,7 +82,7 @@ class TaskInventory:
         self._year = year
 
     def load(self, lines: DataFrame, load: str) -> None:
-        sightings = decode_logs(lines, env="", year=self._year).selectExpr(
+        sightings = decode_logs(lines, year=self._year).selectExpr(
             *CONTAINER_COLUMNS,
             "logged_at as first_seen",
             "logged_at as last_seen",

@@ -26,11 +26,12 @@ def store_outcomes(processed: DataFrame, output: str, load: str) -> TableSet:
 
 def _batches(tagged: DataFrame, limits: BatchLimits) -> DataFrame:
     batches = batching.collect_batches(batching.assign_batches(tagged, limits))
-    return batching.with_position_range(batches).withColumn("last_updated", batching.last_message("queued_at"))
+    described = {"last_updated": batching.last_message("queued_at"), "batch_md5": batching.batch_md5()}
+    return batching.with_position_range(batches).withColumns(described)
 
 
 def store_batches(tagged: DataFrame, path: str, load: str, limits: BatchLimits = BatchLimits()) -> Table:
-    """Write one row per batch, with its ordered messages, sizes and position range."""
+    """Write one row per batch, with its ordered messages, sizes, position range and checksum."""
     table = Table(tagged.sparkSession, path)
     table.write_once(_batches(tagged, limits), load)
     return table

@@ -17,7 +17,7 @@ MESSAGE_KEY = (*RECORD_KEY, "msg_idx")
 QUARANTINE_COLUMNS = (*MESSAGE_KEY, "partition_key", "arrival_ts", "error", "data_b64", "raw_message")
 
 
-def decode_records(records: DataFrame, env: str, year: int | None = None) -> DataFrame:
+def decode_records(records: DataFrame, env: str | None = None, year: int | None = None) -> DataFrame:
     """Validate, unpack and decode records in one stage, giving one log or failure per message."""
     messages = deaggregate_records(validate_records(records)).withColumnsRenamed(
         {"error": "_record_error", "message": "raw_message"}

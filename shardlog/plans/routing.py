@@ -32,7 +32,7 @@ def route_logs(
     spark: SparkSession, source: str, output: str, year: int | None = None, file_format: str = "parquet"
 ) -> TableSet:
     """Add the usable routes in a folder of records to the :func:`route_tables` under ``output``."""
-    logs = decode_records(drop_redelivered(read_records(spark, source, file_format)), env="", year=year)
+    logs = decode_records(drop_redelivered(read_records(spark, source, file_format)), year=year)
     table = F.when(F.col("error").isNotNull(), "quarantine").when(is_complete(*ROUTE_TYPES), F.col("route_type"))
     routes = explode_routes(logs.withColumn("team", owning_team()), keep_unrouted=True)
     rows = compute_once(routes, "table", table).where("`table` is not null")
@@ -53,7 +53,7 @@ def export_analytics_events(lines: DataFrame, output: str, load: str, year: int
     A log is exported once per distinct series, to the table ``events``. Its ``event`` is its fields
     without the routing metadata. Lines that don't decode go to ``quarantine``.
     """
-    logs = decode_logs(lines, env="", year=year)
+    logs = decode_logs(lines, year=year)
     targets = F.when(F.isnull("error"), F.array_distinct(routed_series("analytics"))).otherwise(F.array(F.lit(None)))
     rows = logs.withColumn("series", F.explode(targets)).withColumns(
         {

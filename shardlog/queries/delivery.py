@@ -9,7 +9,7 @@ from shardlog.functions.payloads import byte_length, or_no_bytes
 from shardlog.operators import batching, progress, stats, transform
 from shardlog.operators.batching import QUEUE
 from shardlog.plans import delivery as delivery_jobs
-from shardlog.queries.capture import ENV, SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR, unparsed
+from shardlog.queries.capture import SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR, unparsed
 from shardlog.sinks.batch_sinks import FolderSink
 from shardlog.sources.tables import read_table
 from shardlog.workspace import work_folder
@@ -26,7 +26,7 @@ def _with_digest(rows: DataFrame) -> DataFrame:
 def process_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the transform that tags logs with their metric series makes of each line."""
     messages = _as_messages(unparsed(spark, data_dir, "log_lines"))
-    processed = transform.process_messages(messages, transform.tag_by_series(ENV, YEAR))
+    processed = transform.process_messages(messages, transform.tag_by_series(YEAR))
     return processed.selectExpr(
         "line_id",
         "outcome",
@@ -85,8 +85,7 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batches, with their sizes and position ranges."""
     tagged = read_table(spark, data_dir, "tagged_messages")
-    stored = delivery_jobs.store_batches(tagged, work_folder(spark, "batches"), WHOLE_TABLE).read()
-    return stored.withColumn("batch_md5", batching.batch_md5()).drop("messages")
+    return delivery_jobs.store_batches(tagged, work_folder(spark, "batches"), WHOLE_TABLE).read().drop("messages")
 
 
 def deliver_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def shard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's expected records and bytes for each hour of the next day, and the shards they need."""
-    return forecast.forecast_next_day(materialize(forecast.hourly_load(read_table(spark, data_dir, "shard_records"))))
+    hours = materialize(forecast.hourly_load(read_table(spark, data_dir, "shard_records")))
+    return forecast.forecast_next_day(hours).withColumn("backtest_error", forecast.backtest_error(hours))
 
 
 def unbundling_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardlog.operators.frames import no_rows
-from shardlog.workspace import Folder, scratch
+from shardlog.workspace import PARQUET_OPTIONS, Folder, scratch
 
 _MARKERS_PER_FOLDER = 100
 
+_FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+
 
 def load_name(spark: SparkSession, source: str, *parameters: object) -> str:
     """Name the load that reads the files under ``source``, as ``<source>@<revision>``.
@@ -77,7 +79,7 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._partition_by = list(partition_by)
-        self._format = file_format
+        self._format, self._options = file_format, _FORMAT_OPTIONS[file_format]
         self._older_writes: list[_Write] = []
 
     def _writes(self) -> list[_Write]:
@@ -100,16 +102,13 @@ class Table:
         if not re.fullmatch(r"[A-Za-z0-9_.@-]+", load):
             raise ValueError(f"the load name {load!r} cannot be part of a file name")
         write = _Write(len(self._writes()), uuid.uuid4().hex[:8], load)
-        rows.write.save(f"{self.path}/{write.folder}", self._format, partitionBy=self._partition_by, **self._options())
+        rows.write.save(f"{self.path}/{write.folder}", self._format, partitionBy=self._partition_by, **self._options)
         return write
 
     def _publish(self, write: _Write, schema: StructType, **details: object) -> None:
         self._folder.create(_marker_folder(write.number))
         self._folder.write(write.marker, json.dumps({"schema": schema.jsonValue(), **details}).encode())
 
-    def _options(self) -> dict[str, str]:
-        return {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"} if self._format == "json" else {}
-
     def _newest(self) -> dict:
         writes = self._writes()
         if not writes:
@@ -120,7 +119,7 @@ class Table:
         schema = StructType.fromJson(self._newest()["schema"])
         if not folders:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.load(list(folders), self._format, schema, basePath=self.path, **self._options())
+        rows = self.spark.read.load(list(folders), self._format, schema, basePath=self.path, **self._options)
         return rows.select(*schema.names)
 
     def exists(self) -> bool:
@@ -187,6 +186,11 @@ class TableSet:
     def write_once(self, rows: DataFrame, load: str) -> None:
         self.files.write_once(self._shaped(rows), load)
 
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold one of the tables, for tools that read plain files."""
+        candidates = (f"{folder}/table={table}" for folder in self.files.folders())
+        return [folder for folder in candidates if Folder(self.files.spark, folder).exists()]
+
     def read(self, table: str, load: str | None = None) -> DataFrame:
         return self.files.read(load).where(F.col("table") == table).select(*self._columns[table])
 

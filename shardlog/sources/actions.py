@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlog.functions.text import or_empty
@@ -19,6 +19,20 @@ _RECORD_TEXTS = "struct<sequenceNumber: string, partitionKey: string, data: stri
 _RECORDS = "array<struct<sequenceNumber: string, subSequenceNumber: bigint, partitionKey: string, data: string>>"
 
 
+def read_action_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files, in a ``shard_id=<id>`` folder per shard, as rows of ``shard_actions``.
+
+    The lines carry no time, so ``received_at`` is their file's. ``action_id`` is unique within one read.
+    """
+    lines = spark.read.schema("value string, shard_id string").text(path)
+    return lines.selectExpr(
+        "monotonically_increasing_id() as action_id",
+        "shard_id",
+        "_metadata.file_modification_time as received_at",
+        "value as raw_line",
+    )
+
+
 def _integer_or_absent(value: Column) -> Column:
     return is_absent(value) | is_integer(value)
 

@@ -11,6 +11,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A row can be a message or a batch of megabytes, and Spark reads thousands of rows of a row group
+# at once. Modest row groups, measured from their first row, keep that within memory.
+PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 class Folder:
     """A folder on any file system that the cluster's Hadoop configuration can reach."""
@@ -82,7 +86,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark.ml import PipelineModel
 
-from shardlog.analytics.forecast import forecast_next_day
+from shardlog.analytics.forecast import backtest_error, forecast_next_day
 from shardlog.analytics.levels import predict_levels
 from shardlog.analytics.requests import sample_logs
 from shardlog.analytics.templates import mine_log_templates
@@ -18,7 +18,8 @@ from shardlog.sinks.tables import Table
 from tests.support import assert_rows, at, frame, tuples
 
 ENTRIES = "entry_id bigint, rawlog string"
-HOURS = "hour_start timestamp, n_records bigint, n_bytes bigint, peak_records bigint, peak_bytes bigint"
+HOURS = """hour_start timestamp, n_records bigint, n_bytes bigint,
+    peak_records bigint, peak_bytes bigint, peak_shard_records bigint"""
 
 
 def test_templates_are_recovered(spark):
@@ -49,18 +50,20 @@ def test_a_saved_level_model_scores_new_logs(spark, tmp_path):
 def test_the_forecast_is_close_to_a_held_out_day(spark):
     draw = random.Random(2)
     loads = [int((5000 + 4000 * math.sin(hour * math.pi / 12)) * draw.uniform(0.9, 1.1)) for hour in range(24 * 8)]
-    hours = [(at((12 + hour) * 3600), load, load * 500, load // 2, load * 50) for hour, load in enumerate(loads)]
+    hours = [(at((12 + hour) * 3600), load, load * 500, load // 2, load * 50, 9) for hour, load in enumerate(loads)]
     forecast = sorted(tuples(forecast_next_day(frame(spark, HOURS, hours[:-24]))))
 
     pairs = list(zip(forecast, hours[-24:], strict=True))
     assert all(guess[0] == actual[0] for guess, actual in pairs)
-    assert sum(abs(guess[1] - actual[1]) for guess, actual in pairs) < 0.08 * sum(loads[-24:])
+    error = sum(abs(guess[1] - actual[1]) for guess, actual in pairs) / sum(loads[-24:])
+    assert error < 0.08
+    assert_rows(spark.range(1).select(backtest_error(frame(spark, HOURS, hours))), [(error,)])
     assert sum(actual[1] <= guess[3] for guess, actual in pairs) >= 21
     assert {guess[6] for guess in forecast} == {1, 2, 3, 4, 5}
 
 
 def test_the_forecast_tells_silent_hours_from_unseen_ones(spark):
-    forecast = forecast_next_day(frame(spark, HOURS, [(at(0), 30, 30, 1, 1), (at(7200), 60, 60, 1, 1)]))
+    forecast = forecast_next_day(frame(spark, HOURS, [(at(0), 30, 30, 1, 1, 1), (at(7200), 60, 60, 1, 1, 1)]))
     by_hour = {row[0].hour: row[1] for row in tuples(forecast)}
     assert [int(by_hour[hour] + 0.5) for hour in (11, 12, 13, 14, 15)] == [30, 30, 0, 60, 30]
 

@@ -134,5 +134,5 @@ def test_the_forecast_covers_the_next_day(tables, rows):
     midnight = max(times).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
     rows = sorted(rows)
     assert [row[0] for row in rows] == [midnight + timedelta(hours=hour) for hour in range(24)]
-    for _, n_records, n_bytes, high_records, high_bytes, _, shards in rows:
+    for _, n_records, n_bytes, high_records, high_bytes, _, shards, _ in rows:
         assert 0 <= n_records <= high_records and 0 <= n_bytes <= high_bytes and shards >= 1
