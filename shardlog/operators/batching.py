@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.payloads import byte_length, or_no_bytes
 from shardlog.functions.times import micros
+from shardlog.operators import packing
 from shardlog.operators.ordering import OrderedGroups
-from shardlog.operators.packing import CLOCK, SIZE, BatchLimits, pack
+from shardlog.operators.packing import CLOCK, SIZE, BatchLimits
 from shardlog.operators.records import with_position
 
 QUEUE = ("shard_id", "tag")
@@ -46,57 +47,45 @@ def assign_idle_sessions(tagged: DataFrame, idle: timedelta = BatchLimits.idle)
     return sessions.result().withColumnsRenamed({"run_no": "session_no", "idx_in_run": "idx_in_session"})
 
 
-def pack_queues(
+def assign_batches(tagged: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
+    """Give each of the distinct :func:`queued_messages` its place in a batch. The result has no ``msg``.
+
+    The open batch closes after an idle gap, and before a message that would exceed a limit; an
+    exact fit stays. Adds ``batch_no``, from 1 and without gaps, and ``idx_in_batch``. A message that
+    alone exceeds the byte limit is ``oversize``: it closes the open batch and joins none.
+    """
+    sizes = queued_messages(tagged).drop("msg").withColumn(CLOCK, F.unix_micros("queued_at"))
+    return packing.assign(OrderedGroups.of(sizes, QUEUE, QUEUE_ORDER, drop_copies=True), limits)
+
+
+def pack_batches(
     messages: DataFrame,
     limits: BatchLimits,
     queue: Sequence[str],
     order: Sequence[str],
+    carried: Sequence[str],
     clock: str | None = None,
     like: DataFrame | None = None,
     drop_copies: bool = False,
 ) -> DataFrame:
-    """Pack each ``queue`` of messages, in ``order``, which must tell any two of them apart.
+    """One row per batch, for any ``queue`` columns and an ``order`` that tells any two messages apart.
 
-    The open batch closes before a message that would exceed a limit; an exact fit stays. With a
-    ``clock`` column it also closes after an idle gap. Adds ``batch_no``, from 1 and without gaps,
-    and ``idx_in_batch``. A message that alone exceeds the byte limit is ``oversize``: it closes the
-    open batch and joins none.
-
-    Sizes come from ``n_bytes`` if present, else from ``msg``. See ``OrderedGroups.of`` for ``like``
-    and ``drop_copies``.
+    The rules are those of :func:`assign_batches`; idle gaps count only with a ``clock`` column. A
+    batch has ``batch_no``, ``n_messages``, ``n_bytes`` and the ordered array ``messages``, whose
+    elements hold ``idx_in_batch``, the ``carried`` columns and ``msg``. The messages are shuffled
+    once. See ``OrderedGroups.of`` for ``like`` and ``drop_copies``.
     """
-    size = F.col(SIZE) if SIZE in messages.columns else byte_length("msg")
-    timed = messages.withColumns({SIZE: size, CLOCK: F.unix_micros(clock) if clock else F.lit(0).cast("bigint")})
-    return pack(OrderedGroups.of(timed, queue, order, like, drop_copies), limits)
-
+    time = F.unix_micros(clock) if clock else F.lit(0).cast("bigint")
+    sized = messages.withColumns({"msg": or_no_bytes("msg"), SIZE: byte_length("msg"), CLOCK: time})
+    return packing.collect(OrderedGroups.of(sized, queue, order, like, drop_copies), limits, [*carried, "msg"])
 
-def assign_batches(tagged: DataFrame, limits: BatchLimits = BatchLimits(), keep_bytes: bool = True) -> DataFrame:
-    """:func:`pack_queues` for tagged messages, by count, bytes and idle time.
 
-    Without ``keep_bytes`` the result has no ``msg``, and the messages themselves are never shuffled.
-    """
-    messages = queued_messages(tagged) if keep_bytes else queued_messages(tagged).drop("msg")
-    return pack_queues(messages, limits, QUEUE, QUEUE_ORDER, "queued_at", drop_copies=True)
-
-
-def collect_batches(
-    assigned: DataFrame, queue: Sequence[str] = QUEUE, carried: Sequence[str] = COPY_COLUMNS
-) -> DataFrame:
-    """One row per batch, with ``n_messages``, ``n_bytes`` and the ordered array ``messages``.
-
-    Each element holds ``idx_in_batch``, the ``carried`` columns and ``msg``. The batch limits bound
-    the array.
-    """
-    entry = F.struct("idx_in_batch", *carried, or_no_bytes("msg").alias("msg"))
-    return (
-        assigned.where(~F.col("oversize"))
-        .groupBy(*queue, "batch_no")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.sum(SIZE).alias("n_bytes"),
-            F.sort_array(F.collect_list(entry)).alias("messages"),
-        )
-    )
+def collect_batches(tagged: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
+    """:func:`pack_batches` for tagged messages, with the position range, ``last_updated`` and ``batch_md5``."""
+    placed = with_position(tagged)
+    batches = pack_batches(placed, limits, QUEUE, QUEUE_ORDER, COPY_COLUMNS, "queued_at", drop_copies=True)
+    described = {"last_updated": last_message("queued_at"), "batch_md5": batch_md5()}
+    return with_position_range(batches).withColumns(described)
 
 
 def first_message(column: str) -> Column:

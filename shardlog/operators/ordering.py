@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -90,10 +90,12 @@ def group_sum(value: Column) -> Running:
 class OrderedGroups:
     """Rows grouped by ``keys``, ordered by ``order`` and cut into slices. See :meth:`of`."""
 
-    rows: DataFrame
+    sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_cuts: bool
+    has_copies: bool
+    """Whether ``sliced`` still holds copies, which :attr:`rows` drops."""
 
     @classmethod
     def of(
@@ -117,11 +119,18 @@ class OrderedGroups:
         reduce_first = drop_copies and cuts is not None and cuts.has_repeats
         if reduce_first:
             rows = _one_row_per(rows, (*keys, *order))
-        groups = cls(_with_slices(rows, cuts, keys, order), keys, order, cuts is not None)
-        if drop_copies and not reduce_first:
-            gathered = groups.rows.repartition(*groups.slice_keys)
-            groups = replace(groups, rows=_one_row_per(gathered, (*keys, SLICE, *order, _IS_CUT)))
-        return groups
+        sliced = _with_slices(rows, cuts, keys, order)
+        return cls(sliced, keys, order, has_cuts=cuts is not None, has_copies=drop_copies and not reduce_first)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, with their slicing columns."""
+        if not self.has_copies:
+            return self.sliced
+        return _one_row_per(self.sliced.repartition(*self.slice_keys), (*self.keys, SLICE, *self.order, _IS_CUT))
+
+    def _with_rows(self, rows: DataFrame) -> OrderedGroups:
+        return replace(self, sliced=rows, has_copies=False)
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -143,7 +152,7 @@ class OrderedGroups:
         window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
         scanned = self.rows.withColumns({name: value.within(window) for name, value in values.items()})
         if not self.has_cuts:
-            return replace(self, rows=scanned)
+            return self._with_rows(scanned)
         carried = {f"_carried_{name}": value for name, value in values.items()}
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         carries = (
@@ -155,7 +164,7 @@ class OrderedGroups:
         combined = self.attach(scanned, carries).withColumns(
             {name: value.combine(F.col(name), F.col(f"_carried_{name}")) for name, value in values.items()}
         )
-        return replace(self, rows=combined.drop(*carried))
+        return self._with_rows(combined.drop(*carried))
 
     def runs(self, opens_run: Callable[[Column], Column], compared: Sequence[str]) -> OrderedGroups:
         """Add ``run_no``, from 1, and ``idx_in_run``, from 0.
@@ -169,7 +178,7 @@ class OrderedGroups:
             run_no=running_sum(opens.cast("int")), _opened_at=running_max(F.when(opens, F.col("_row_no")))
         )
         rows = numbered.rows.withColumn("idx_in_run", F.col("_row_no") - F.col("_opened_at"))
-        return replace(self, rows=rows.drop("_row_no", "_previous", "_opened_at"))
+        return self._with_rows(rows.drop("_row_no", "_previous", "_opened_at"))
 
     def cut_rows(self) -> DataFrame:
         """The rows of the groups that have several slices."""

@@ -3,20 +3,22 @@
 Where a batch ends depends on where the one before it ended, which no window function can state. A
 long queue is therefore packed slice by slice, in three steps:
 
-1. Each slice is read backwards, to learn how it would end for every row at which its first new
-   batch could start. There are at most ``max_count + 1`` such rows.
-2. Those summaries, one row per slice, are chained per queue. That tells each slice how many of its
-   rows complete the previous slice's open batch, and how many batches came before.
-3. Each slice is packed on its own.
-
-A queue of a single slice needs only the last step. Every step streams its input in constant memory.
+1. The sizes in each slice are read backwards, to learn how the slice would end for every row at
+   which its first new batch could start. There are at most ``max_count + 1`` such rows.
+2. Those summaries, one row per slice, are chained per queue. That tells where each slice's first
+   batch really starts, and how many batches came before.
+3. The rows ahead of that start are handed to the slice whose batch they complete. Every slice now
+   holds whole batches and is packed on its own.
+
+A queue of a single slice needs only the last step, the only one that shuffles the messages' bytes.
+Every step streams its input in constant memory.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
@@ -28,17 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.functions.times import micros
-from shardlog.operators.frames import schema_plus
+from shardlog.operators.frames import schema_plus, with_sql
 from shardlog.operators.ordering import SLICE, OrderedGroups
 from shardlog.session import ship_package
 
 SIZE = "n_bytes"
 CLOCK = "_clock_us"
 
-_CARRY = ("_joining", "_open_count", "_batches_before")
-_CARRY_DDL = ", ".join(f"{name} bigint" for name in _CARRY)
-_SUMMARY = ("first_clock", "last_clock", "sizes", "endings")
-_SUMMARY_DDL = "first_clock bigint, last_clock bigint, sizes array<bigint>, endings array<bigint>"
+_SUMMARY = ("first_clock", "last_clock", "sizes", "endings", "places")
+_HANDOVER = ("_first_own", "_earlier_slice", "_earlier_base", "_base")
 
 Chunks = Iterable[pa.RecordBatch]
 
@@ -56,8 +56,8 @@ class BatchLimits:
             raise ValueError("batch limits must be positive")
 
 
-def _slice_starts(chunks: Chunks, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each non-empty chunk of sorted rows, with a mask of the rows that start a slice."""
+def _group_starts(chunks: Chunks, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each non-empty chunk of sorted rows, with a mask of the rows at which ``keys`` change."""
     last_key = None
     for chunk in filter(len, chunks):
         starts = np.zeros(len(chunk), bool)
@@ -70,13 +70,13 @@ def _slice_starts(chunks: Chunks, keys: Sequence[str]) -> Iterator[tuple[pa.Reco
         yield chunk, starts
 
 
-def _numbers(chunk: pa.RecordBatch, name: str) -> list[int]:
-    return chunk[name].to_numpy().tolist()
+def _rows(chunk: pa.RecordBatch, *integer_columns: str) -> Iterator[tuple[int, ...]]:
+    return zip(*(chunk[name].to_numpy().tolist() for name in integer_columns), strict=True)
 
 
-def _with_columns(chunk: pa.RecordBatch | pa.Table, names: Sequence[str], columns: Iterable[Sequence]):
+def _with_columns(chunk: pa.RecordBatch, names: Sequence[str], columns: Iterable[Sequence]) -> pa.RecordBatch:
     for name, values in zip(names, columns, strict=True):
-        chunk = chunk.append_column(name, pa.array(values))
+        chunk = chunk.append_column(name, values if isinstance(values, pa.Array) else pa.array(values))
     return chunk
 
 
@@ -88,121 +88,172 @@ class _SliceSummary:
     would hold, and ``_beyond`` is the ending of the row that would open the next batch.
     """
 
-    def __init__(self, key: pa.RecordBatch, last_clock: int, limits: BatchLimits):
-        self._key, self._limits, self._idle = key, limits, micros(limits.idle)
-        self._clock = self._last_clock = last_clock
+    def __init__(self, last_row: pa.RecordBatch, keys: Sequence[str], limits: BatchLimits):
+        self._key, self._limits = last_row.select(keys), limits
+        self._clock = self._last_clock = last_row[CLOCK][0].as_py()
+        self._places = last_row["place"][:0]
         self._reach: deque[tuple[int, tuple[int, int, int]]] = deque()
         self._held = 0
         self._beyond: tuple[int, int, int] | None = None
 
-    def prepend(self, size: int, clock: int) -> None:
-        reach, max_bytes = self._reach, self._limits.max_bytes
-        room = 0 if self._clock - clock >= self._idle else self._limits.max_count - 1
-        while reach and (len(reach) > room or self._held + size > max_bytes):
-            dropped, self._beyond = reach.pop()
-            self._held -= dropped
-        self._held += size
-        self._clock = clock
-        later_batches, count, held = self._beyond or (0, len(reach) + 1, self._held)
-        reach.appendleft((size, (later_batches + (size <= max_bytes), count, held)))
+    def prepend(self, rows: pa.RecordBatch) -> None:
+        reach, idle = self._reach, micros(self._limits.idle)
+        max_count, max_bytes = self._limits.max_count, self._limits.max_bytes
+        for size, clock in _rows(rows, SIZE, CLOCK):
+            room = 0 if self._clock - clock >= idle else max_count - 1
+            while reach and (len(reach) > room or self._held + size > max_bytes):
+                dropped, self._beyond = reach.pop()
+                self._held -= dropped
+            self._held += size
+            self._clock = clock
+            later_batches, count, held = self._beyond or (0, len(reach) + 1, self._held)
+            reach.appendleft((size, (later_batches + (size <= max_bytes), count, held)))
+        self._places = pa.concat_arrays([self._places, rows["place"]])[-max_count - 1 :]
 
     def row(self) -> pa.RecordBatch:
         sizes, endings = zip(*self._reach, strict=True)
         numbers = [number for ending in (*endings, self._beyond or ()) for number in ending]
-        return _with_columns(self._key, _SUMMARY, [[self._clock], [self._last_clock], [sizes], [numbers]])
+        places = pa.ListArray.from_arrays([0, len(self._places)], self._places[::-1])
+        return _with_columns(self._key, _SUMMARY, [[self._clock], [self._last_clock], [sizes], [numbers], places])
 
 
 def _summarize(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
+    """Step 1."""
     summary = None
-    for chunk, starts in _slice_starts(chunks, keys):
-        rows = zip(starts.tolist(), _numbers(chunk, SIZE), _numbers(chunk, CLOCK), strict=True)
-        for index, (starts_slice, size, clock) in enumerate(rows):
-            if starts_slice:
+    for chunk, starts in _group_starts(chunks, keys):
+        for begin, end in pairwise([0, *(np.flatnonzero(starts[1:]) + 1).tolist(), len(chunk)]):
+            if starts[begin]:
                 if summary:
                     yield summary.row()
-                summary = _SliceSummary(chunk.select(keys).take([index]), clock, limits)
-            summary.prepend(size, clock)
+                summary = _SliceSummary(chunk.take([begin]), keys, limits)
+            summary.prepend(chunk[begin:end])
     if summary:
         yield summary.row()
 
 
-def _chain(summaries: pa.Table, limits: BatchLimits) -> pa.Table:
-    """Turn one queue's slice summaries into what each slice takes over from those before it."""
-    summaries = summaries.sort_by(SLICE)
-    carries = []
-    n_batches = count = held = last_clock = 0
-    for index in range(len(summaries)):
-        sizes, endings = (summaries[name][index].values.to_numpy() for name in ("sizes", "endings"))
-        endings = endings.reshape(-1, 3)
-        joining = 0
-        if count and summaries["first_clock"][index].as_py() - last_clock < micros(limits.idle):
-            fitting = np.searchsorted(np.cumsum(sizes), limits.max_bytes - held, side="right")
-            joining = min(limits.max_count - count, int(fitting))
-        carries.append((joining, count, n_batches))
-        if joining < len(endings):
-            opened, count, held = endings[joining].tolist()
-            n_batches += opened
-        else:
-            count, held = count + joining, held + int(sizes.sum())
-        last_clock = summaries["last_clock"][index].as_py()
-    return _with_columns(summaries.drop_columns(list(_SUMMARY)), _CARRY, zip(*carries, strict=True))
-
-
-def _pack(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
+def _chain(chunks: Chunks, queue: Sequence[str], limits: BatchLimits) -> Chunks:
+    """Step 2. A slice's *base* is the number of batches before its first own row."""
+    n_batches = count = held = last_clock = open_slice = open_base = 0
+    for chunk, starts in _group_starts(chunks, queue):
+        for index, (slice_no, first_clock, end_clock) in enumerate(_rows(chunk, SLICE, "first_clock", "last_clock")):
+            if starts[index]:
+                n_batches = count = 0
+            sizes = chunk["sizes"][index].values.to_numpy()
+            endings = chunk["endings"][index].values.to_numpy().reshape(-1, 3)
+            n_joining = 0
+            if count and first_clock - last_clock < micros(limits.idle):
+                n_fitting = np.searchsorted(np.cumsum(sizes), limits.max_bytes - held, side="right")
+                n_joining = min(limits.max_count - count, int(n_fitting))
+            has_own = n_joining < len(endings)
+            first_own = chunk["places"][index].values.take(pa.array([n_joining if has_own else None], pa.int64()))
+            key = chunk.select([*queue, SLICE]).take([index])
+            yield _with_columns(key, _HANDOVER, [first_own, [open_slice], [open_base], [n_batches]])
+            if has_own:
+                n_opened, count, held = endings[n_joining].tolist()
+                open_slice, open_base, n_batches = slice_no, n_batches, n_batches + n_opened
+            else:
+                count, held = count + n_joining, held + int(sizes.sum())
+            last_clock = end_clock
+
+
+def _number(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
+    """Step 3. An oversize row counts as a full batch here, but takes no number."""
     max_count, max_bytes, idle = limits.max_count, limits.max_bytes, micros(limits.idle)
-    joining = count = batch_no = held = last_clock = 0
-    for chunk, starts in _slice_starts(chunks, keys):
-        sizes, clocks = _numbers(chunk, SIZE), _numbers(chunk, CLOCK)
-        carries = np.column_stack([chunk[name].to_numpy() for name in _CARRY])
-        numbers, places = [], []
-        for begin, end in pairwise([0, *(np.flatnonzero(starts[1:]) + 1).tolist(), len(chunk)]):
-            if starts[begin]:
-                joining, count, batch_no = carries[begin].tolist()
-                # The batch taken over admits exactly the joining rows, so it counts as overfull.
-                held = max_bytes + 1
-            for size, clock in zip(sizes[begin:end], clocks[begin:end], strict=True):
-                if joining:
-                    joining -= 1
-                elif count >= max_count or held + size > max_bytes or clock - last_clock >= idle:
-                    batch_no += size <= max_bytes
-                    count = held = 0
-                numbers.append(batch_no)
-                places.append(count)
-                count, held, last_clock = count + 1, held + size, clock
-        yield _with_columns(chunk.drop_columns([CLOCK, *_CARRY]), ["batch_no", "idx_in_batch"], [numbers, places])
-
-
-def _carries(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
-    """Steps 1 and 2. A queue's group holds one row per slice."""
+    count = batch_no = held = last_clock = 0
+    for chunk, starts in _group_starts(chunks, keys):
+        numbers, indexes = [], []
+        for is_first, (size, clock, base) in zip(starts.tolist(), _rows(chunk, SIZE, CLOCK, "_base"), strict=True):
+            if is_first or count == max_count or held + size > max_bytes or clock - last_clock >= idle:
+                batch_no = (base if is_first else batch_no) + (size <= max_bytes)
+                count = held = 0
+            numbers.append(batch_no)
+            indexes.append(count)
+            count, held, last_clock = count + 1, held + size, clock
+        added = [numbers, pa.array(indexes, pa.int32())]
+        yield _with_columns(chunk.drop_columns([CLOCK, "_base"]), ["batch_no", "idx_in_batch"], added)
+
+
+def _nest(rows: pa.RecordBatch, queue: Sequence[str], entry: Sequence[str]) -> pa.RecordBatch:
+    """The rows of whole batches as one row per batch. The messages' bytes are not copied."""
+    starts = np.flatnonzero(rows["idx_in_batch"].to_numpy() == 0)
+    offsets = np.append(starts, len(rows))
+    messages = pa.ListArray.from_arrays(offsets, rows.select(entry).to_struct_array())
+    totals = [np.diff(offsets), np.add.reduceat(rows[SIZE].to_numpy(), starts), messages]
+    return _with_columns(rows.select([*queue, "batch_no"]).take(starts), ["n_messages", SIZE, "messages"], totals)
+
+
+def _whole_batches(chunks: Chunks, max_bytes: int) -> Chunks:
+    """The numbered rows that are in a batch, in chunks that split no batch."""
+    unfinished = []
+    for chunk in chunks:
+        rows = pa.concat_batches([*unfinished, chunk.filter(pc.less_equal(chunk[SIZE], max_bytes))])
+        if len(rows):
+            last_start = len(rows) - 1 - rows["idx_in_batch"][-1].as_py()
+            unfinished = [rows[last_start:]]
+            if last_start:
+                yield rows[:last_start]
+    yield from unfinished
+
+
+def _hand_over(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
+    """The rows, each in the slice in which its batch starts and with that slice's ``_base``."""
     keys = list(queues.slice_keys)
+    # The cast makes the fields nullable, without which Arrow refuses a null place.
+    place_type = queues.rows.select(*queues.order).schema.simpleString()
+    place = f"cast(struct({', '.join(queues.order)}) as {place_type})"
+    summary = "first_clock bigint, last_clock bigint, sizes array<bigint>, endings array<bigint>"
+    handover = f"_first_own {place_type}, _earlier_slice bigint, _earlier_base bigint, _base bigint"
     slices = queues.rows.select(*keys)
-    return (
+    handovers = (
         queues.cut_rows()
         .repartition(*keys)
         .sortWithinPartitions(*keys, *(F.desc(name) for name in queues.order))
-        .select(*keys, SIZE, CLOCK)
-        .mapInArrow(partial(_summarize, keys=keys, limits=limits), schema_plus(slices, _SUMMARY_DDL))
-        .groupBy(*queues.keys)
-        .applyInArrow(lambda summaries: _chain(summaries, limits), schema_plus(slices, _CARRY_DDL))
+        .selectExpr(*keys, SIZE, CLOCK, f"{place} as place")
+        .mapInArrow(
+            partial(_summarize, keys=keys, limits=limits), schema_plus(slices, f"{summary}, places array<{place_type}>")
+        )
+        .repartition(*queues.keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(partial(_chain, queue=queues.keys, limits=limits), schema_plus(slices, handover))
+    )
+    is_own = f"_base is null or {place} >= _first_own"
+    moved = with_sql(
+        queues.attach(queues.sliced, handovers),
+        **{SLICE: f"if({is_own}, {SLICE}, _earlier_slice)"},
+        _base=f"if({is_own}, coalesce(_base, 0), _earlier_base)",
     )
+    return replace(queues, sliced=moved.select(*queues.sliced.columns, "_base")).rows
 
 
-def pack(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
-    """Add ``batch_no``, ``idx_in_batch`` and ``oversize`` to rows with :data:`SIZE` and :data:`CLOCK`."""
+def _sorted_slices(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
     ship_package(queues.rows.sparkSession)
-    keys = list(queues.slice_keys)
-    if queues.has_cuts:
-        rows = queues.attach(queues.rows, _carries(queues, limits)).fillna(0, list(_CARRY))
-    else:
-        rows = queues.rows.withColumns(dict.fromkeys(_CARRY, F.lit(0)))
-    schema = schema_plus(queues.rows.drop(CLOCK), "batch_no bigint, idx_in_batch bigint")
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *queues.order)
-    packed = ordered.mapInArrow(partial(_pack, keys=keys, limits=limits), schema)
-    fits = F.col(SIZE) <= limits.max_bytes
-    return queues.result(packed).withColumns(
-        {
-            "batch_no": F.when(fits, F.col("batch_no")),
-            "idx_in_batch": F.when(fits, F.col("idx_in_batch").cast("int")),
-            "oversize": ~fits,
-        }
+    rows = _hand_over(queues, limits) if queues.has_cuts else queues.rows.withColumn("_base", F.lit(0))
+    return rows.repartition(*queues.slice_keys).sortWithinPartitions(*queues.slice_keys, *queues.order)
+
+
+def assign(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
+    """Add ``batch_no``, ``idx_in_batch`` and ``oversize`` to rows with :data:`SIZE` and :data:`CLOCK`."""
+    rows = _sorted_slices(queues, limits)
+    schema = schema_plus(rows.drop(CLOCK, "_base"), "batch_no bigint, idx_in_batch int")
+    numbered = rows.mapInArrow(partial(_number, keys=queues.slice_keys, limits=limits), schema)
+    oversize = f"{SIZE} > {limits.max_bytes}"
+    return with_sql(
+        queues.result(numbered),
+        batch_no=f"if({oversize}, null, batch_no)",
+        idx_in_batch=f"if({oversize}, null, idx_in_batch)",
+        oversize=oversize,
     )
+
+
+def collect(queues: OrderedGroups, limits: BatchLimits, columns: Sequence[str]) -> DataFrame:
+    """One row per batch of :func:`assign`, whose array ``messages`` holds ``idx_in_batch`` and ``columns``."""
+    queue, keys, entry = queues.keys, queues.slice_keys, ["idx_in_batch", *columns]
+    rows = _sorted_slices(queues, limits).select(*keys, *columns, SIZE, CLOCK, "_base")
+
+    def pack(chunks: Chunks) -> Chunks:
+        for whole in _whole_batches(_number(chunks, keys, limits), limits.max_bytes):
+            yield _nest(whole, queue, entry)
+
+    entry_type = rows.selectExpr("0 as idx_in_batch", *columns).schema.simpleString()
+    added = f"batch_no bigint, n_messages bigint, {SIZE} bigint, messages array<{entry_type}>"
+    return rows.mapInArrow(pack, schema_plus(rows.select(*queue), added))

@@ -24,16 +24,10 @@ def store_outcomes(processed: DataFrame, output: str, load: str) -> TableSet:
     return tables
 
 
-def _batches(tagged: DataFrame, limits: BatchLimits) -> DataFrame:
-    batches = batching.collect_batches(batching.assign_batches(tagged, limits))
-    described = {"last_updated": batching.last_message("queued_at"), "batch_md5": batching.batch_md5()}
-    return batching.with_position_range(batches).withColumns(described)
-
-
 def store_batches(tagged: DataFrame, path: str, load: str, limits: BatchLimits = BatchLimits()) -> Table:
     """Write one row per batch, with its ordered messages, sizes, position range and checksum."""
     table = Table(tagged.sparkSession, path)
-    table.write_once(_batches(tagged, limits), load)
+    table.write_once(batching.collect_batches(tagged, limits), load)
     return table
 
 
@@ -47,7 +41,7 @@ def deliver_tagged_messages(
     """
     spark = tagged.sparkSession
     receipts = Table(spark, f"{output}/receipts")
-    receipts.write_once(delivery.deliver_batches(_batches(tagged, limits), sink), load)
+    receipts.write_once(delivery.deliver_batches(batching.collect_batches(tagged, limits), sink), load)
     oversize = batching.queued_messages(delivery.oversize_messages(tagged, limits.max_bytes)).distinct()
     refused = delivery.refused_messages(receipts.read(load))
     Table(spark, f"{output}/dead_letters").write_once(refused.union(oversize.select(*refused.columns)), load)
@@ -72,14 +66,8 @@ def replay_failed_messages(receipts: DataFrame, sink: Sink, ledger: str, limits:
     messages = delivery.messages_to_replay(receipts).where(F.octet_length("msg") <= limits.max_bytes)
     if table.exists():
         messages = messages.join(table.read().select(F.inline("replayed")), identity, "left_anti")
-    assigned = batching.pack_queues(
-        messages.select("tag", "sent_at", *identity, "msg"),
-        limits,
-        queue=["tag"],
-        order=["sent_at", *identity],
-        like=delivery.failed_items(receipts),
-    )
-    batches = batching.collect_batches(assigned, ["tag"], identity).withColumn(
+    order, unfiltered = ["sent_at", *identity], delivery.failed_items(receipts)
+    batches = batching.pack_batches(messages, limits, ["tag"], order, identity, like=unfiltered).withColumn(
         "replayed", F.transform("messages", lambda entry: entry.dropFields("idx_in_batch", "msg"))
     )
     table.write(delivery.deliver_batches(batches, sink), f"replay-{uuid.uuid4().hex}")

@@ -78,7 +78,7 @@ def assign_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tagged message's batch under the default count, byte and idle limits."""
-    assigned = batching.assign_batches(read_table(spark, data_dir, "tagged_messages"), keep_bytes=False)
+    assigned = batching.assign_batches(read_table(spark, data_dir, "tagged_messages"))
     return assigned.select("copy_id", *QUEUE, "batch_no", "idx_in_batch", "oversize")
 
 

@@ -29,6 +29,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Loopback TCP to a Python worker can stall when tens of megabytes wait in both directions. This is
+# not set for clusters, where the default socket folder's path may be too long.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 _applications_with_package: set[str] = set()
 _shipping = threading.Lock()
 
@@ -48,6 +52,7 @@ def create_session(master: str | None = None, settings: Mapping[str, object] | N
             # Streaming jobs build their plans again in every micro-batch. These two make that cheap.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            **(_LOCAL_SETTINGS if master and master.startswith("local") else {}),
             **(settings or {}),
         }
     )

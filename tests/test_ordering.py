@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shardlog.operators import frames, ordering
-from shardlog.operators.batching import assign_batches
+from shardlog.operators.batching import assign_batches, collect_batches
 from shardlog.operators.ordering import SLICE, OrderedGroups
 from shardlog.operators.packing import BatchLimits
 from tests.plain import delivery
@@ -91,11 +91,17 @@ def test_packing_in_slices_equals_packing_in_one_go(spark, tiny_slices, settings
     table = arrow_table("tagged_messages", messages(sizes, seconds, draw.choices("aaaabbc", k=n_rows)))
     limits = BatchLimits(max_count, max_bytes, timedelta(seconds=5))
 
-    batches = delivery.batches([SimpleNamespace(**row) for row in table.to_pylist()], max_count, max_bytes, limits.idle)
+    rows = [SimpleNamespace(**row) for row in table.to_pylist()]
+    batches = list(delivery.batches(rows, max_count, max_bytes, limits.idle))
     expected = [(row.copy_id, key[2], index) for key, batch in batches for index, row in enumerate(batch)]
     assigned = assign_batches(spark.createDataFrame(table), limits).where("not oversize")
     assert_rows(assigned.select("copy_id", "batch_no", "idx_in_batch"), expected)
 
+    collected = collect_batches(spark.createDataFrame(table), limits)
+    expected = [(*key, [row.copy_id for row in batch], *delivery.summary(batch)) for key, batch in batches]
+    columns = ("shard_id", "tag", "batch_no", "messages.copy_id", "n_messages", "n_bytes", "batch_md5")
+    assert_rows(collected.select(*columns), expected)
+
 
 def test_limits_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
