@@ -8,13 +8,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # A row can be a message or a batch of megabytes, and Spark reads thousands of rows of a row group
 # at once. Modest row groups, measured from their first row, keep that within memory.
 PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# Hadoop's names for stores that PyArrow calls something else.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class Folder:
     """A folder on any file system that the cluster's Hadoop configuration can reach."""
@@ -65,6 +70,12 @@ class Folder:
         self.move(draft, name)
 
 
+def open_on_executor(path: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system of a :attr:`Folder.path`, for tasks that run Python, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
 @functools.cache
 def _local_root() -> str:
     return "file://" + tempfile.mkdtemp(prefix="shardlog-")
