@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.llm.columns import WORD, whole_text, words_of
+from shardlog.llm.columns import WORD, whole_text
 from shardlog.operators.frames import compute_once
 
 REPEAT_WINDOW_WORDS = 5
@@ -16,7 +16,7 @@ _COUNTED = {
     "n_non_letters": r"[^\p{L}\p{M}\s]",
     "n_capitals": r"\p{Lu}",
     "n_mark_runs": r"[!?#*$%&|<>]{2,}",
-    "n_sentence_ends": r"[.!?](?<![.!?].)(?!\S)|[。！？]",
+    "n_sentence_ends": r"[.!?](?!\S)",
     "n_letterless_words": r"(?<!\S)[^\p{L}\s]++(?!\S)",
 }
 
@@ -33,40 +33,45 @@ def text_signals(docs: DataFrame) -> DataFrame:
     Nothing is shuffled, and the work on a text of n words is at most n log n.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    rows = compute_once(docs.select("doc_id", whole_text().alias("text")), "words", words_of(text))
+    rows = compute_once(docs.select("doc_id", whole_text().alias("text")), "pieces", F.split(text, r"\s"))
+    rows = rows.withColumn("word_chars", F.length(text) - (F.size("pieces") - 1))
+    rows = compute_once(rows, "words", F.array_remove("pieces", ""))
     rows = compute_once(rows, "lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-    rows = compute_once(rows, "windows", _windows(words))
-    rows = compute_once(rows, "windows", _sorted_if_any_repeat(F.col("windows")))
-    rows = compute_once(rows, "starts", _repeated_starts(F.col("windows")))
     signals = {
         "n_words": F.size(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": F.col("word_chars"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _covered_words(F.col("starts")),
         **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()},
     }
-    return rows.select("doc_id", *(value.cast("bigint").alias(name) for name, value in signals.items()))
+    counts = (value.cast("bigint").alias(name) for name, value in signals.items())
+    rows = compute_once(rows.select("doc_id", words, *counts), "windows", _windows(words))
+    rows = compute_once(rows, "hashes", F.transform("windows", lambda window: F.xxhash64(window)))
+    rows = compute_once(rows, "ordered", _sorted_if_any_repeat(F.col("hashes"), F.col("windows")))
+    rows = compute_once(rows, "starts", _repeated_starts(F.col("ordered")))
+    return rows.select("doc_id", *signals, _covered_words(F.col("starts")).cast("bigint").alias("n_repeat_words"))
 
 
 def _windows(words: Column) -> Column:
-    def window(first: Column, start: Column) -> Column:
-        return F.concat_ws(" ", first, *(words[start + place] for place in range(1, REPEAT_WINDOW_WORDS)))
+    """Each window as a struct of its words."""
+    n_windows = F.greatest(F.size(words) - REPEAT_WINDOW_WORDS + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice(words, 1 + place, n_windows) for place in range(REPEAT_WINDOW_WORDS)))
 
-    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW_WORDS + 1, F.lit(0))), window)
 
-
-def _sorted_if_any_repeat(windows: Column) -> Column:
-    """The windows with their starts, equal ones side by side. Null, to save the sort, if all differ."""
-    placed = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed))
+def _sorted_if_any_repeat(hashes: Column, windows: Column) -> Column:
+    """The windows with their starts, equal ones side by side. Null, to save the sort, if all hashes differ."""
+    starts = F.sequence(F.lit(1), F.size(hashes))
+    placed = F.arrays_zip(hashes.alias("hash"), windows.alias("window"), starts.alias("start"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(placed))
 
 
 def _repeated_starts(ordered: Column) -> Column:
     def has_twin(entry: Column, place: Column) -> Column:
-        before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-        return (entry["window"] == before) | (entry["window"] == after)
+        def is_twin(other: Column) -> Column:
+            return (entry["hash"] == other["hash"]) & (entry["window"] == other["window"])
+
+        return is_twin(F.get(ordered, place - 1)) | is_twin(F.get(ordered, place + 1))
 
     return F.sort_array(F.filter(ordered, has_twin)["start"])
 
