@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlog.functions.text import or_empty
-from shardlog.functions.times import micros, period_start
+from shardlog.functions.times import epoch_instant, micros
 from shardlog.functions.variants import json_type
 from shardlog.operators.bundles import data_events
 from shardlog.operators.headers import parse_headers
@@ -85,18 +85,19 @@ def log_stream_silences(bundles: DataFrame, at_least: timedelta = timedelta(minu
     No such gap fits inside a period of that length, so only each period's first and last event
     matter, and a source's window has one row per period however much it logs.
     """
-    source = ("log_group", "log_stream")
+    source, at_least_ms = ("log_group", "log_stream"), max(-(-micros(at_least) // 1000), 1)
     periods = (
         data_events(bundles)
-        .where("event_ts is not null")
-        .groupBy(*source, period_start("event_ts", at_least))
-        .agg(F.min("event_ts").alias("silent_until"), F.max("event_ts").alias("last_ts"))
+        .where("epoch_ms is not null")
+        .groupBy(*source, F.expr("epoch_ms < 0"), F.expr(f"epoch_ms div {at_least_ms}"))
+        .agg(F.min("epoch_ms").alias("until_ms"), F.max("epoch_ms").alias("last_ms"))
+        .withColumn("from_ms", F.lag("last_ms").over(Window.partitionBy(*source).orderBy("last_ms")))
     )
-    return (
-        periods.withColumn("silent_from", F.lag("last_ts").over(Window.partitionBy(*source).orderBy("last_ts")))
-        .where(F.col("silent_until") >= F.col("silent_from") + F.lit(at_least))
-        .withColumn("gap_ms", F.unix_millis("silent_until") - F.unix_millis("silent_from"))
-        .select(*source, "silent_from", "silent_until", "gap_ms")
+    return periods.where(F.col("until_ms") >= F.try_add("from_ms", F.lit(at_least_ms))).select(
+        *source,
+        epoch_instant(F.col("from_ms")).alias("silent_from"),
+        epoch_instant(F.col("until_ms")).alias("silent_until"),
+        F.try_subtract("until_ms", "from_ms").alias("gap_ms"),
     )
 
 

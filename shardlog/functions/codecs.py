@@ -26,7 +26,9 @@ ZLIB_HEADERS = frozenset(
     if (first * 256 + second) % 31 == 0 and not second & 0x20
 )
 
-MAX_INFLATED_BYTES = 128 << 20
+# The most that one row can hold in Spark.
+MAX_ROW_BYTES = 2**31 - 2**20
+_PIECE_BYTES = 16 << 20
 
 _CHECKSUM_BYTES = 16
 _VARINT, _FIXED_64, _DELIMITED, _GROUP_START, _GROUP_END, _FIXED_32 = range(6)
@@ -108,26 +110,28 @@ def aggregate_members(data: bytes) -> list[bytes] | None:
 
 
 class Opener:
-    """Opens one record's payload, inflating at most ``budget`` bytes over all of its layers.
+    """Opens one record's payload. If it inflates to more than Spark can hold in a row, the job fails."""
 
-    The budget turns a decompression bomb into a ``too_large`` row instead of a lost executor.
-    """
-
-    def __init__(self, budget: int):
-        self._budget = budget
+    def __init__(self) -> None:
+        self._n_held = 0
 
     def _decompress(self, data: bytes, window_bits: int, error: str) -> tuple[bytes, bytes]:
-        stream = zlib.decompressobj(window_bits)
-        try:
-            inflated = stream.decompress(data, self._budget + 1)
-        except zlib.error:
-            raise CorruptLayer(error) from None
-        if len(inflated) > self._budget:
-            raise CorruptLayer("too_large")
-        if not stream.eof:
-            raise CorruptLayer(error)
-        self._budget -= len(inflated)
-        return inflated, stream.unused_data
+        """The inflated bytes, and what follows the compressed stream."""
+        stream, pieces = zlib.decompressobj(window_bits), []
+        self._n_held -= len(data)
+        while not stream.eof:
+            try:
+                pieces.append(stream.decompress(data, _PIECE_BYTES))
+            except zlib.error:
+                raise CorruptLayer(error) from None
+            data = stream.unconsumed_tail
+            if not (pieces[-1] or data or stream.eof):
+                raise CorruptLayer(error)
+            self._n_held += len(pieces[-1])
+            if self._n_held > MAX_ROW_BYTES:
+                raise OverflowError(f"a record inflates to more than the {MAX_ROW_BYTES} bytes that Spark can hold")
+        self._n_held += len(stream.unused_data)
+        return b"".join(pieces), stream.unused_data
 
     def members(self, data: bytes) -> list[Part]:
         """An aggregate's members as they are; anything else unchanged."""
@@ -173,12 +177,12 @@ class Opener:
         return parts
 
 
-def open_payload(payload: Column, method: Callable[[Opener, bytes], list[Part]], budget: int) -> Column:
+def open_payload(payload: Column, method: Callable[[Opener, bytes], list[Part]]) -> Column:
     """The array of :class:`Part` structs that an :class:`Opener` method gives; null for null."""
 
     def parts_of(data: bytes) -> list[Part]:
         try:
-            return method(Opener(budget), data)
+            return method(Opener(), data)
         except CorruptLayer as failure:
             return [Part(None, error=str(failure))]
 

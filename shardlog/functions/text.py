@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
+def env_and_app(followed_by: str) -> str:
+    """A Java pattern for ``env--app``, split at the last usable ``--``, where ``followed_by`` comes next.
+
+    The two names are its first groups, and ``followed_by`` may have none. Because it checks what follows
+    before it tries any split, and starts only where a name can, its time is linear in any text.
+    """
+    return f"(?<![a-z0-9-])(?=[a-z0-9-]++{followed_by})([a-z0-9-]+)--([a-z0-9-]++)"
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

@@ -23,9 +23,10 @@ YEARLESS_TIME = f"(?:{MONTHS.replace(',', '|')}) [ 0-9][0-9] {_CLOCK}"
 RFC3339_TIME = rf"{_DATE_AND_CLOCK}(?:\.[0-9]{{1,9}})?(?:Z|{_OFFSET_HOURS}:[0-5][0-9])"
 FLUENTBIT_TIME = rf"{_DATE_AND_CLOCK}(?:\.[0-9]+)?{_OFFSET_HOURS}[0-5][0-9]"
 
-# Epoch milliseconds of the years 1 to 9999, which are all that a log line can state.
-FIRST_EPOCH_MS = -62_135_596_800_000
-LAST_EPOCH_MS = 253_402_300_799_999
+# Spark's timestamps are microseconds in a bigint.
+_MAX_EPOCH_MS = (2**63 - 1) // 1000
+# The calendar repeats itself every 400 years.
+_CALENDAR_CYCLE_MS = 146_097 * 86_400_000
 
 
 def micros(duration: timedelta) -> int:
@@ -58,11 +59,24 @@ def zoned_instant(text: str, offset_width: int) -> Column:
 
 
 def epoch_instant(epoch_ms: Column) -> Column:
-    """The instant of epoch milliseconds; null outside the years 1 to 9999."""
-    return F.when(epoch_ms.between(FIRST_EPOCH_MS, LAST_EPOCH_MS), F.timestamp_millis(epoch_ms))
+    """The instant of epoch milliseconds; null beyond the 292,000 years either way that a timestamp holds."""
+    return F.when(epoch_ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), F.timestamp_millis(epoch_ms))
+
+
+def epoch_text(epoch_ms: str) -> Column:
+    """Any epoch milliseconds as ``2024-02-09T08:01:02.500`` in UTC. The year has a sign and more digits as needed."""
+    in_cycle = f"timestamp_millis({epoch_ms} % {_CALENDAR_CYCLE_MS})"
+    year = f"year({in_cycle}) + 400 * ({epoch_ms} div {_CALENDAR_CYCLE_MS})"
+    padded = f"if(abs({year}) > 999, string({year}), if({year} < 0, '-', '') || lpad(string(abs({year})), 4, '0'))"
+    return F.expr(f"""{padded} || date_format({in_cycle}, "-MM-dd'T'HH:mm:ss.SSS")""")
 
 
 def period_start(time: Column | str, period: timedelta) -> Column:
     """The first instant of the clock period, counted from the epoch, that holds ``time``."""
     instant = F.unix_micros(time)
     return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(period))))
+
+
+def period_name(time: Column | str, period: timedelta) -> Column:
+    """:func:`period_start` to the minute, as text that can name a folder."""
+    return F.date_format(period_start(time, period), "yyyy-MM-dd-HHmm")

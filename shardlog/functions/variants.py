@@ -45,22 +45,30 @@ def is_object(value: Column | str) -> Column:
     return F.isnotnull(loosely(value, "struct<_: binary>"))
 
 
+def _is_array(value: Column | str) -> Column:
+    return F.isnotnull(loosely(value, "array<struct<_: binary>>"))
+
+
+def _scalar_type(value: Column | str) -> Column:
+    """Spark's type of a value that reads as a double, else null. Naming a nested type would walk all of it."""
+    return F.when(F.isnotnull(loosely(value, "double")), F.schema_of_variant(value))
+
+
 def is_integer(value: Column | str) -> Column:
-    """Whether the value is written as an integer of at most 64 bits; null if it is missing."""
-    return F.schema_of_variant(value) == "BIGINT"
+    """Whether the value is written as an integer of at most 64 bits."""
+    return _scalar_type(value).eqNullSafe("BIGINT")
 
 
 def json_type(value: Column | str) -> Column:
     """One of ``object``, ``array``, ``string``, ``boolean``, ``null`` and ``number``."""
-    # Objects are tested first, because naming their Spark type would mean walking all of them.
-    names = F.expr("map('ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')")
-    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(is_object(value), "object").when(F.isnotnull(value), F.coalesce(named, F.lit("number")))
+    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    named = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number"))
+    return F.when(is_object(value), "object").when(_is_array(value), "array").when(F.isnotnull(value), named)
 
 
 def as_number(value: Column | str) -> Column:
     """The nearest double of a JSON number; null for numeric strings, booleans and the rest."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), loosely(value, "double"))
+    return F.when(~_scalar_type(value).isin("STRING", "BOOLEAN"), loosely(value, "double"))
 
 
 def string_field(name: str) -> Column:

@@ -9,20 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.functions.text import UUID, or_empty
-from shardlog.functions.times import FIRST_EPOCH_MS, LAST_EPOCH_MS, epoch_instant
+from shardlog.functions.text import UUID, env_and_app, or_empty
+from shardlog.functions.times import epoch_instant, epoch_text
 from shardlog.functions.variants import strictly
 from shardlog.operators.frames import compute_once, explode_items, with_sql
 from shardlog.operators.json_text import parse_json_object
 
 # How each service names its log groups and streams.
-LAMBDA_GROUP = r"\A/aws/lambda/([a-z0-9-]+)--([a-z0-9-]+)\z"
-FARGATE_GROUP = r"\A/ecs/([a-z0-9-]+)--([a-z0-9-]+)\z"
-FARGATE_STREAM = r"\Afargate/[a-z0-9-]+--[a-z0-9-]+/([a-z0-9]+)\z"
-BATCH_STREAM = rf"([a-z0-9-]+)--([a-z0-9-]+)/default/({UUID})"
+LAMBDA_GROUP = r"\A/aws/lambda/" + env_and_app(r"\z")
+FARGATE_GROUP = r"\A/ecs/" + env_and_app(r"\z")
+FARGATE_STREAM = r"\Afargate/" + env_and_app(r"/[a-z0-9]++\z") + "/([a-z0-9]+)"
+BATCH_STREAM = env_and_app(f"/default/{UUID}") + f"/default/({UUID})"
 RDS_GROUP = r"\A/aws/rds/cluster/([a-z0-9-]+)/slowquery\z"
 GLUE_GROUP = r"\A/aws-glue/jobs/([a-z0-9-]+)/([a-z0-9-]+)/[a-z0-9-]+\z"
-GLUE_STREAM = r"\A(jr_[a-z0-9-]+)-[^\n]*\z"
+GLUE_STREAM = r"\A(?=[^\n]*+\z)(jr_[a-z0-9-]+)-"
 
 # Placeholders that give every source the program name of a container, so one decoder reads all.
 TASK_ARN = "/arn%3Aaws%3Aecs%3Aus-east-1%3A999988887777%3Atask%2F"
@@ -54,8 +54,8 @@ def parse_bundles(rows: DataFrame, text: Column) -> DataFrame:
         loose = f"try_cast(_json as struct<logEvents: array<struct<{key}: string>>>).logEvents.{key}"
         return f"(forall(_events, event -> event.{key} is not null) or _events.{key} = {loose})"
 
-    all_timed = f"""forall(_events, event -> schema_of_variant(event.timestamp) <=> 'BIGINT'
-        and try_cast(event.timestamp as bigint) between {FIRST_EPOCH_MS} and {LAST_EPOCH_MS})"""
+    all_timed = """forall(_events, event -> try_cast(event.timestamp as bigint) is not null
+        and schema_of_variant(event.timestamp) = 'BIGINT')"""
     is_valid = f"""_header = try_cast(_json as {_HEADER})
         and {is_list("_header.subscriptionFilters", "subscriptionFilters")}
         and {is_list("_events", "logEvents")}
@@ -86,7 +86,7 @@ def _source_rules() -> Column:
         when log_group rlike r'{LAMBDA_GROUP}'
             then {source("lambda", group(LAMBDA_GROUP, 1), group(LAMBDA_GROUP, 2), no_task)}
         when log_group rlike r'{FARGATE_GROUP}' and log_stream rlike r'{FARGATE_STREAM}'
-            then {source("fargate", group(FARGATE_GROUP, 1), group(FARGATE_GROUP, 2), stream(FARGATE_STREAM, 1))}
+            then {source("fargate", group(FARGATE_GROUP, 1), group(FARGATE_GROUP, 2), stream(FARGATE_STREAM, 3))}
         when contains(log_stream, '/default/') and log_stream rlike r'{BATCH_STREAM}'
             then {source("batch", stream(BATCH_STREAM, 1), stream(BATCH_STREAM, 2), stream(BATCH_STREAM, 3))}
         when log_group rlike r'{RDS_GROUP}'
@@ -149,6 +149,6 @@ def render_syslog(events: DataFrame) -> DataFrame:
     The time is written in UTC and one microsecond late. Readers of these lines expect that mark,
     which keeps all six fraction digits significant.
     """
-    time = F.expr("""date_format(event_ts + interval 1 microsecond, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")""")
+    time = F.concat(epoch_text("epoch_ms"), F.lit("001+00:00"))
     line = F.concat(time, F.lit(" "), "hostname", F.lit(" "), "programname", F.lit(": "), "message")
     return events.withColumn("syslog_line", line)

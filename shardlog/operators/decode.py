@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.functions.text import UUID
+from shardlog.functions.text import UUID, env_and_app
 from shardlog.functions.variants import RESERVED_KEYS, json_type, loosely
 from shardlog.operators.frames import compute_once, copy_through, with_sql
 from shardlog.operators.headers import parse_fluentbit, parse_headers, parse_syslog
@@ -37,10 +37,9 @@ DATABASE_HOST = "aws-rds"
 # The line of a slow-query report that names the user and the connection id.
 SLOW_QUERY_USER = r"#\sUser@Host:\s([a-zA-Z]+\[[a-zA-Z]+\])\s@\s.*Id:\s+([0-9]+)"
 # A container's program name: env--app, then the URL-encoded ARN that ends in the task.
-CONTAINER_PROGRAM = (
-    "([a-z0-9-]+)--([a-z0-9-]+)/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[12]%3A[0-9]{12}%3Atask%2F"
-    f"({UUID}|[a-z0-9]{{32}}|jr_[a-z0-9-]+)"
-)
+CONTAINER_ARN = "/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[12]%3A[0-9]{12}%3Atask%2F"
+CONTAINER_TASK = f"{UUID}|[a-z0-9]{{32}}|jr_[a-z0-9-]+"
+CONTAINER_PROGRAM = env_and_app(f"{CONTAINER_ARN}(?:{CONTAINER_TASK})") + f"{CONTAINER_ARN}({CONTAINER_TASK})"
 
 # The fields with which a log can override a column. As variants, they tell null from missing.
 _OVERRIDES = """struct<
@@ -74,8 +73,8 @@ def _match_container(logs: DataFrame, condition: str = "true") -> DataFrame:
     """Add ``_overrides``, the winning ``_program`` and, where ``condition`` holds, its ``_container`` match."""
     logs = logs.withColumn("_overrides", loosely("embedded", _OVERRIDES))
     logs = compute_once(logs, "_program", F.expr(_stated_or("programname", "programname")))
-    # One replacement gives "env app task". The look-behind only skips starts that cannot be leftmost.
-    whole_name = rf"(?s)\A(?:.*?(?<![a-z0-9-]){CONTAINER_PROGRAM})?.*"
+    # One replacement gives "env app task".
+    whole_name = rf"(?s)\A(?:.*?{CONTAINER_PROGRAM})?.*"
     groups = f"split(regexp_replace(_program, r'{whole_name}', '$1 $2 $3'), ' ')"
     return with_sql(logs, _container=f"if({condition} and contains(_program, '/arn%3A'), {groups}, null)")
 

@@ -3,6 +3,8 @@
 Spark's parser stops at the end of the first value and ignores what follows, so it would accept
 ``{"a": 1} and {"b": 2}``. To prove in the same pass that it read all of the text, a hash of the
 text is slipped in as a last key before the final brace, and must come out at the top level.
+
+A refused text that is long enough to have met one of the parser's limits is parsed again without them.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardlog.functions import outsize_json
 from shardlog.functions.variants import RESERVED_KEYS
 from shardlog.operators.frames import compute_once, with_sql
 from shardlog.session import configure
@@ -27,6 +30,9 @@ def _parse_braces(rows: DataFrame, text: str, into: str) -> DataFrame:
     unclosed = f"string(substring(binary({text}), octet_length(_before) + 1, {length}))"
     sealed = f"""concat({unclosed}, ',"{_SEAL_KEY}":', string(xxhash64({text})), '}}')"""
     rows = compute_once(rows, into, F.expr(f"if({length} > 0, try_parse_json({sealed}), null)"))
+    again = outsize_json.parse_object(sealed, _SEAL_KEY)
+    may_be_outsize = f"{into} is null and {length} >= {outsize_json.MIN_OUTSIZE_BYTES}"
+    rows = compute_once(rows, into, F.expr(f"if({may_be_outsize}, {again}, {into})"))
     intact = f"try_variant_get({into}, '$.{_SEAL_KEY}', 'bigint') = xxhash64({text})"
     return rows.withColumn(into, F.expr(f"if({intact}, {into}, null)"))
 
@@ -66,6 +72,12 @@ def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
     ).drop("_before", "_after", "_keys")
 
 
+def fields_json(*dropped: str, body: str = "rawlog") -> Column:
+    """The ``fields`` of :func:`extract_embedded_json`, but for those ``dropped``, as the text of a JSON object."""
+    braced = f"substring({body}, length(prefix) + 1, length({body}) - length(prefix) - length(postfix))"
+    return F.expr(outsize_json.object_text("embedded", braced, (*RESERVED_KEYS, *dropped)))
+
+
 def possibly_naming(logs: DataFrame, word: str, text: str = "rawlog") -> DataFrame:
     """Leave out, without parsing them, logs whose JSON cannot have ``word`` as a key or a value.
 

@@ -2,8 +2,7 @@
 
 Every step takes the output of ``validate_records``, scans it once and crosses to Python once,
 handing over only the payloads that have a layer to remove. A record that fails becomes one row
-with an ``error`` and never affects another. A record that inflates beyond ``max_bytes`` fails with
-``too_large``.
+with an ``error`` and never affects another.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardlog.functions.codecs import MAX_INFLATED_BYTES, Opener, Part, open_payload
+from shardlog.functions.codecs import Opener, Part, open_payload
 from shardlog.functions.payloads import as_text, payload_kind
 from shardlog.operators.bundles import attribute_sources, explode_events, parse_bundles, render_syslog
 from shardlog.operators.frames import copy_through
@@ -21,9 +20,7 @@ from shardlog.operators.records import RECORD_KEY, drop_redelivered
 from shardlog.session import ship_package
 
 
-def _open(
-    records: DataFrame, method: Callable[[Opener, bytes], list[Part]], kinds: tuple[str, ...], max_bytes: int
-) -> DataFrame:
+def _open(records: DataFrame, method: Callable[[Opener, bytes], list[Part]], kinds: tuple[str, ...]) -> DataFrame:
     """One row per part of each record: ``part_idx``, ``data``, ``depth``, ``is_bundle``, ``error``.
 
     A record without parts keeps one row, null in all of these.
@@ -32,7 +29,7 @@ def _open(
     packed = F.when(payload_kind("payload").isin(*kinds), F.col("payload"))
     untouched = F.expr("array(named_struct('data', payload, 'depth', 0, 'is_bundle', false, 'error', error))")
     kept = copy_through(records, ("payload", "error"))
-    parts = F.posexplode_outer(F.coalesce(open_payload(packed, method, max_bytes), untouched))
+    parts = F.posexplode_outer(F.coalesce(open_payload(packed, method), untouched))
     return records.select(*kept, parts.alias("part_idx", "_part")).select(*kept, "part_idx", "_part.*")
 
 
@@ -82,7 +79,7 @@ def unpack_aggregates(records: DataFrame) -> DataFrame:
     and stays as it is. A malformed body under a good checksum fails with ``bad_protobuf``.
     """
     return (
-        _open(records, Opener.members, ("kpl",), MAX_INFLATED_BYTES)
+        _open(records, Opener.members, ("kpl",))
         .where("part_idx is not null")
         .selectExpr("*", "depth > 0 or error <=> 'bad_protobuf' as was_aggregate")
         .withColumnsRenamed({"part_idx": "member_idx", "data": "payload"})
@@ -90,20 +87,20 @@ def unpack_aggregates(records: DataFrame) -> DataFrame:
     )
 
 
-def inflate_zlib(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
+def inflate_zlib(records: DataFrame) -> DataFrame:
     """Inflate each zlib ``payload`` once and add ``was_zlib``. A corrupt one fails with ``bad_zlib``."""
     marked = records.withColumn("was_zlib", payload_kind("payload") == "zlib")
-    inflated = _open(marked, Opener.inflate, ("zlib",), max_bytes)
+    inflated = _open(marked, Opener.inflate, ("zlib",))
     return inflated.withColumnRenamed("data", "payload").drop("part_idx", "depth", "is_bundle")
 
 
-def unpack_bundles(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
+def unpack_bundles(records: DataFrame) -> DataFrame:
     """One row per event of the gzip records, with ``msg_idx``, the bundle's header and the event.
 
     Other records are left out. A broken stream fails with ``bad_gzip`` and content that is not a
     well-typed bundle with ``bad_bundle``; such a row has null header and event columns.
     """
-    parts = _open(records.where(payload_kind("payload") == "gzip"), Opener.decompress, ("gzip",), max_bytes)
+    parts = _open(records.where(payload_kind("payload") == "gzip"), Opener.decompress, ("gzip",))
     content = ("message_type", "owner_account", "log_group", "log_stream", "subscription_filters")
     content += ("event_id", "event_ts", "message")
     return explode_events(_parse_bundle_parts(parts), keep_eventless=True).selectExpr(
@@ -114,31 +111,31 @@ def unpack_bundles(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES) -> D
     )
 
 
-def split_records(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES, keep_empty: bool = False) -> DataFrame:
+def split_records(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per ``message``, numbered by ``msg_idx``, for a fetcher that opens aggregates itself.
 
     A gzip bundle gives a syslog line per event, zlib data is inflated once and anything else is one
     message. ``data_b64`` survives on failed rows only. With ``keep_empty``, a record without
     messages leaves one row, whose ``msg_idx``, ``message`` and ``error`` are all null.
     """
-    return _numbered(_messages(_open(records, Opener.decompress, ("gzip", "zlib"), max_bytes), keep_empty))
+    return _numbered(_messages(_open(records, Opener.decompress, ("gzip", "zlib")), keep_empty))
 
 
-def deaggregate_records(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES, keep_empty: bool = False) -> DataFrame:
+def deaggregate_records(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """As :func:`split_records`, and an aggregate gives its members, zlib ones inflated.
 
     One corrupt member fails the whole aggregate.
     """
-    return _numbered(_messages(_open(records, Opener.deaggregate, ("kpl", "gzip", "zlib"), max_bytes), keep_empty))
+    return _numbered(_messages(_open(records, Opener.deaggregate, ("kpl", "gzip", "zlib")), keep_empty))
 
 
-def unwrap_nested_payloads(records: DataFrame, max_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
+def unwrap_nested_payloads(records: DataFrame) -> DataFrame:
     """Unpack distinct records that relays aggregated or compressed any number of times.
 
     Gives one row per ``message`` with ``msg_idx``, depth first, and the ``depth`` it lay at. A
     corrupt layer takes one row in its own place, and its siblings survive.
     """
-    messages = _messages(_open(drop_redelivered(records), Opener.unwrap, ("kpl", "gzip", "zlib"), max_bytes))
+    messages = _messages(_open(drop_redelivered(records), Opener.unwrap, ("kpl", "gzip", "zlib")))
     # The window holds one record's messages and reuses the partitioning of the duplicate check.
     in_record = Window.partitionBy(*RECORD_KEY).orderBy("part_idx", "event_idx")
     return messages.withColumn("msg_idx", F.row_number().over(in_record) - 1).drop("part_idx", "event_idx")

@@ -1,7 +1,9 @@
 """What the queries in ``decoding`` return, stated in DuckDB SQL for the tests."""
 
 from shardlog.functions.variants import RESERVED_KEYS
-from shardlog.operators.decode import CONTAINER_PROGRAM, JSON_LOG_TYPE, SLOW_QUERY_USER
+from shardlog.operators.decode import CONTAINER_ARN, CONTAINER_TASK, JSON_LOG_TYPE, SLOW_QUERY_USER
+
+_CONTAINER_PROGRAM = f"([a-z0-9-]+)--([a-z0-9-]+){CONTAINER_ARN}({CONTAINER_TASK})"
 
 
 def is_json_object(text: str) -> str:
@@ -53,7 +55,7 @@ def _field_or(name: str, fallback: str) -> str:
 
 def _container(name: str, group: int) -> str:
     program = _field_or("programname", "logs.programname")
-    matched = f"nullif(regexp_extract({program}, '{CONTAINER_PROGRAM}', {group}), '')"
+    matched = f"nullif(regexp_extract({program}, '{_CONTAINER_PROGRAM}', {group}), '')"
     return f"coalesce(nullif({field(name)}, ''), {matched}, {field(name)})"
 
 

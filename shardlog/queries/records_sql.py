@@ -1,7 +1,6 @@
 """What the queries in ``records`` return, stated in DuckDB SQL for the tests."""
 
 from shardlog.functions.text import UUID
-from shardlog.operators import bundles
 from shardlog.operators.bundles import NO_TASK, TASK_ARN
 
 
@@ -29,16 +28,18 @@ BUNDLE_EVENTS = """
         coalesce(event.event_id, '') as event_id, event.epoch_ms, coalesce(event.message, '') as message
     from (select *, unnest(log_events) as event, generate_subscripts(log_events, 1) as place from log_bundles)"""
 
+_NAME = "([a-z0-9-]+)"
+
 SOURCED_EVENTS = f"""
     with matched as (
         select *,
-            regexp_extract(log_group, '{bundles.LAMBDA_GROUP}', ['env', 'app']) as func,
-            regexp_extract(log_group, '{bundles.FARGATE_GROUP}', ['env', 'app']) as ecs,
-            regexp_extract(log_stream, '{bundles.FARGATE_STREAM}', 1) as ecs_task,
-            regexp_extract(log_stream, '{bundles.BATCH_STREAM}', ['env', 'app', 'task']) as job,
-            regexp_extract(log_group, '{bundles.RDS_GROUP}', 1) as db,
-            regexp_extract(log_group, '{bundles.GLUE_GROUP}', ['env', 'app']) as etl,
-            regexp_extract(log_stream, '{bundles.GLUE_STREAM}', 1) as etl_run,
+            regexp_extract(log_group, '^/aws/lambda/{_NAME}--{_NAME}$', ['env', 'app']) as func,
+            regexp_extract(log_group, '^/ecs/{_NAME}--{_NAME}$', ['env', 'app']) as ecs,
+            regexp_extract(log_stream, '^fargate/{_NAME}--{_NAME}/([a-z0-9]+)$', 3) as ecs_task,
+            regexp_extract(log_stream, '{_NAME}--{_NAME}/default/({UUID})', ['env', 'app', 'task']) as job,
+            regexp_extract(log_group, '^/aws/rds/cluster/{_NAME}/slowquery$', 1) as db,
+            regexp_extract(log_group, '^/aws-glue/jobs/{_NAME}/{_NAME}/{_NAME}$', ['env', 'app']) as etl,
+            regexp_extract(log_stream, '^(jr_[a-z0-9-]+)-.*$', 1) as etl_run,
             coalesce(nullif(regexp_extract(message, '{UUID}'), ''), '{NO_TASK}') as request
         from ({BUNDLE_EVENTS})),
     ruled as (

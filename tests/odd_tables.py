@@ -60,6 +60,8 @@ BODIES = [
     '{"hostname":"x","decoder_msg_type":"y"}',
     ' é {"a" : 1, "a" : {"b": 1, "b": [1, null]}, "": null, "x.y": -2.5e1, "A": true}\n ü ',
     '[{"title":"caf\\u00e9 \\ud83d\\ude9a","msg":"brace } and \\"quote\\"","big":12345678901234567890}]',
+    '{"huge":-1e400,"word":"Infinity","in":[1e999]}',
+    f'{{"{"k" * 50_001}":1,"in":{{"{"k" * 50_002}":2}}}}',
     '{"level":"ERROR","user":"kiosk","user_id":7,"env":"moon"}',
     '{"level":"error\\n","user":null,"user_id":"7"}',
     '{"programname":null,"container_env":"","container_app":12}',
@@ -167,6 +169,20 @@ def _lines() -> list[str | None]:
         *(_envelope(fluent_ts=time) for time in (..., None, "", 5, TIMES[0], "2024-02-30T12:00:00+0000")),
         *(_envelope(ecs_task_definition=name) for name in (..., "prod--shop", "----", [])),
         *(_envelope(ecs_task_arn=arn) for arn in (None, "no slash", "ends/")),
+        *_call_lines(),
+    ]
+
+
+def _call_lines() -> list[str]:
+    logs = [("gate", "root", {}), ("late", "root", {"title": "request-end"}), ("loop", "self", {"parent_id": "self"})]
+    logs += [("shop", "lost", {"parent_id": parent}) for parent in ("", 5, "gone", "root")]
+    for n, (status, duration) in enumerate([(500, 1.5), ("500", "9"), (499.5, 4), (None, True)] * 3):
+        end = {"title": "request-end", "status": status, "duration_ms": duration}
+        logs += [("shop", f"call{n}", {"parent_id": "root"}), ("other", f"call{n}", end)][: 1 + (n < 9)]
+    logs.append(("shop", "call2", {"title": "request-end", "status": 503}))
+    return [
+        f"2024-02-29T23:59:{n // 2:02d}Z web prod--{app}{ARN}{UUID}: {json.dumps({'request_id': request, **fields})}"
+        for n, (app, request, fields) in enumerate(logs)
     ]
 
 
@@ -181,7 +197,7 @@ def _payloads() -> list[bytes]:
             zlib.compress(b"y" * size)
             for size in (4 * MEBIBYTE - 8, 4 * MEBIBYTE - 3, 3 * MEBIBYTE - 2, 3 * MEBIBYTE - 2)
         ),
-        *(bundle(f"START {UUID}", BODIES[29], "", group=group, stream=stream) for group, stream in SOURCES),
+        *(bundle(f"START {UUID}", BODIES[31], "", group=group, stream=stream) for group, stream in SOURCES),
         *(bundle(logEvents=listed) for listed in events),
         *(bundle("m", subscriptionFilters=names) for names in (["a", None, "b"], ["a", 1], "a", None)),
         *(bundle(), bundle("m", owner=5), bundle("m")[:-3], bundle("m") + b"junk", bundle(*["many"] * 1100)),
@@ -218,6 +234,7 @@ def _shard_records(draw: random.Random) -> list[tuple]:
     rows += [
         record(sequence, b"four", "a") for sequence in ("9", "10", "009", "0", "000", "", " 1", "1\n", "-1", "1.0", "٣")
     ]
+    rows += [record(f"7\0{n}", b"four", "a") for n in range(30)]
     wrapped = base64.encodebytes(b"wrapped " * 20).decode()
     texts = [
         None,

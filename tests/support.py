@@ -81,12 +81,17 @@ def tuples(rows: DataFrame) -> list[tuple]:
     ]
 
 
+def _whole_if_possible(literal: str) -> int | float:
+    """``2.0`` and ``2`` are one number, but no digit of a long integer may be lost."""
+    return int(float(literal)) if float(literal).is_integer() else float(literal)
+
+
 def _comparable(row, columns) -> tuple:
     def canonical(name, value):
         if isinstance(value, datetime):
             return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
         if name.endswith("_json") and isinstance(value, str):
-            return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+            return json.dumps(json.loads(value, parse_float=_whole_if_possible), sort_keys=True)
         return value
 
     return tuple(canonical(name, value) for name, value in zip(columns, row, strict=True))

@@ -53,14 +53,14 @@ def _wrap(tree) -> tuple[bytes, list[tuple[bytes, int]]]:
 @given(st.recursive(st.text(max_size=9), lambda inner: st.lists(inner, max_size=3) | st.tuples(inner)))
 def test_nested_layers_unwrap_depth_first(tree):
     data, leaves = _wrap(tree)
-    assert [part[:2] for part in Opener(codecs.MAX_INFLATED_BYTES).unwrap(data)] == leaves
+    assert [part[:2] for part in Opener().unwrap(data)] == leaves
 
 
 def test_nesting_has_no_depth_limit():
     data = b"core"
     for _ in range(2000):
         data = zlib.compress(data)
-    assert Opener(codecs.MAX_INFLATED_BYTES).unwrap(data) == [codecs.Part(b"core", 2000)]
+    assert Opener().unwrap(data) == [codecs.Part(b"core", 2000)]
 
 
 def test_a_bundle_becomes_syslog_lines(spark):
@@ -69,15 +69,17 @@ def test_a_bundle_becomes_syslog_lines(spark):
     assert_rows(unbundle.split_records(validated(spark, data)).select("message", "data_b64"), [(line, None)])
 
 
-def test_times_that_no_line_can_state_fail_their_bundle(spark):
-    messages = unbundle.split_records(validated(spark, bundle(logEvents=[{"timestamp": 2**62}])))
-    assert_rows(messages.selectExpr("error", "data_b64 is not null"), [("bad_bundle", True)])
+def test_large_values_come_through_whole(spark):
+    half = zlib.compress(bytes(65 << 20))
+    records = validated(spark, zlib.compress(bytes(129 << 20)), aggregate(half, half), bundle("m" * 21_000_000, "next"))
+    sizes = unbundle.deaggregate_records(records).selectExpr("length(message) div 1000000", "error")
+    assert_rows(sizes, [(135, None), (68, None), (68, None), (21, None), (0, None)])
 
 
-def test_a_decompression_bomb_fails_alone(spark):
-    fits, bomb = zlib.compress(b"a" * 1000), aggregate(zlib.compress(b"a" * 600), zlib.compress(b"a" * 401))
-    messages = unbundle.deaggregate_records(validated(spark, fits, bomb), max_bytes=1000)
-    assert_rows(messages.selectExpr("length(message)", "error"), [(1000, None), (None, "too_large")])
+def test_a_record_that_spark_cannot_hold_fails_loudly(monkeypatch):
+    monkeypatch.setattr(codecs, "MAX_ROW_BYTES", 1000)
+    with pytest.raises(OverflowError, match="Spark can hold"):
+        Opener().deaggregate(aggregate(*[zlib.compress(bytes(600))] * 2))
 
 
 def test_results_larger_than_one_arrow_batch_stay_with_their_records(spark):
