@@ -213,7 +213,9 @@ class _Cuts(NamedTuple):
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    sample = sample_slices(rows.select(*keys, F.struct(*order).alias("_cut")))
+    # The cast makes every field nullable, without which Arrow refuses a null struct.
+    place = F.struct(*order).cast(rows.select(*order).schema.simpleString())
+    sample = sample_slices(rows.select(*keys, place.alias("_cut")))
     if sample is None:
         return None
     cuts = (

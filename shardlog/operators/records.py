@@ -9,6 +9,7 @@ from shardlog.functions.payloads import payload_kind
 from shardlog.functions.positions import checked_position, is_sequence, position
 from shardlog.operators.frames import compute_once
 from shardlog.operators.ordering import OrderedGroups, row_number
+from shardlog.operators.skew import as_lookup
 
 RECORD_KEY = ("shard_id", "sequence_number", "sub_sequence_number")
 # Within a shard. The text breaks ties between numbers that differ only in leading zeros.
@@ -40,6 +41,18 @@ def drop_redelivered(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_KEY))
 
 
+def drop_seen(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The records whose key is not among those of ``seen``, which may be a stream's whole history.
+
+    Only the history's keys are read, and only those from each shard's lowest new position on are shuffled.
+    """
+    lowest = as_lookup(records.groupBy(F.col("shard_id").alias("_shard")).agg(F.min(position()).alias("_lowest")))
+    may_return = F.isnull(position()) | (position() >= F.col("_lowest"))
+    recent = seen.join(lowest, F.expr("shard_id <=> _shard")).where(may_return)
+    keys = as_lookup(recent.selectExpr(*(f"{name} as _seen_{name}" for name in RECORD_KEY)).distinct())
+    return records.join(keys, F.expr(" and ".join(f"{name} <=> _seen_{name}" for name in RECORD_KEY)), "anti")
+
+
 def validate_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``position``, the decoded ``payload`` and ``error``: ``bad_sequence``, ``bad_base64`` or null.
 

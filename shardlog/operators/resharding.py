@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardlog.operators.ordering import OrderedGroups, row_number
 from shardlog.operators.records import SHARD_ORDER, with_position
 from shardlog.operators.skew import as_lookup, fetch_if_small
-from shardlog.workspace import materialize
+from shardlog.workspace import materialize, scratch
 
 _STEPS_PER_PASS = 8
 
@@ -24,15 +24,17 @@ def shard_generations(leases: DataFrame) -> DataFrame:
         links = small.coalesce(1).hint("shuffle_hash")
     # After n steps a shard has the smaller of n and its generation. Generations have no gaps, so
     # once none is n - 1, those that still climb will climb for ever.
-    generations, steps = links.selectExpr("shard_id", "1 as generation").distinct(), 1
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            parents = generations.toDF("parent", "generation")
-            inherited = F.expr("coalesce(max(generation), 0) + 1 as generation")
-            generations = links.join(parents, "parent", "left").groupBy("shard_id").agg(inherited)
-        generations, steps = materialize(generations), steps + _STEPS_PER_PASS
-        if generations.where(F.col("generation") == steps - 1).isEmpty():
-            return generations.withColumn("generation", F.nullif("generation", F.lit(steps)))
+    generations, steps, stored = links.selectExpr("shard_id", "1 as generation").distinct(), 1, None
+    with scratch(leases.sparkSession) as keep:
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                parents = generations.toDF("parent", "generation")
+                inherited = F.expr("coalesce(max(generation), 0) + 1 as generation")
+                generations = links.join(parents, "parent", "left").groupBy("shard_id").agg(inherited)
+            generations = stored = keep(generations) if stored is None else keep.replace(stored, generations)
+            steps += _STEPS_PER_PASS
+            if generations.where(F.col("generation") == steps - 1).isEmpty():
+                return materialize(generations.withColumn("generation", F.nullif("generation", F.lit(steps))))
 
 
 def replay_order_across_reshards(records: DataFrame, leases: DataFrame) -> DataFrame:

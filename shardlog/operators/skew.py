@@ -17,8 +17,8 @@ MIN_SLICE_ROWS_SETTING = "spark.shardlog.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 16_384
 
-MAX_LOOKUP_ROWS = 100_000
-MAX_LOOKUP_ROW_BYTES = 640
+MAX_LOOKUP_ROWS = 65_536
+MAX_LOOKUP_ROW_BYTES = 1024
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shardlog.operators.bundles import data_events
 from shardlog.operators.decode import CONTAINER_COLUMNS, decode_logs
 from shardlog.session import run_together
-from shardlog.sinks.tables import PeriodTable, SnapshotTable, Table
+from shardlog.sinks.tables import MergedTable, SnapshotTable, Table
 
 _EVENT_KEY = ("log_group", "log_stream", "event_id")
 # The first three decide which copy of an event is the first.
@@ -47,15 +47,18 @@ class EventArchive:
 
     The copy that arrived first is kept and ``n_copies`` counts them all. Events without an id or a
     time cannot be merged and go to ``quarantine``.
+
+    A load costs what it holds, however large the archive is. Call ``events.compact()`` now and then, and
+    before other tools read the files.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.events = PeriodTable(spark, f"{output}/events", "event_date")
+        self.events = MergedTable(spark, f"{output}/events", _first_copies, ["event_date"])
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def load(self, bundles: DataFrame, load: str) -> None:
         events = data_events(bundles).withColumn(
-            "error", F.expr("case when event_id = '' then 'no_event_id' when event_ts is null then 'no_time' end")
+            "error", F.expr("case when event_id = '' then 'no_event_id' when epoch_ms is null then 'no_time' end")
         )
         copies = events.where("error is null").selectExpr(
             *_EVENT_KEY,
@@ -69,7 +72,7 @@ class EventArchive:
         )
         run_together(
             bundles.sparkSession,
-            lambda: self.events.merge(copies, load, _first_copies, roaming_key=_EVENT_KEY),
+            lambda: self.events.merge(copies, load),
             lambda: self.quarantine.write_once(events.where("error is not null"), load),
         )
 

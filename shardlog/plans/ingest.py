@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.payloads import as_text
 from shardlog.operators.decode import LOG_COLUMNS, decode_logs
-from shardlog.operators.records import RECORD_KEY, drop_redelivered, validate_records
+from shardlog.operators.records import RECORD_KEY, drop_redelivered, drop_seen, validate_records
 from shardlog.operators.unbundle import deaggregate_records
 from shardlog.sinks.tables import TableSet, load_name
 from shardlog.sources.records import read_records
@@ -26,6 +26,11 @@ def decode_records(records: DataFrame, env: str | None = None, year: int | None
     return logs.withColumn("error", F.coalesce("_record_error", "error")).drop("_record_error", "raw_line")
 
 
+def unstored_records(records: DataFrame, tables: TableSet, load: str) -> DataFrame:
+    """The distinct records of which no other load of ``tables`` holds anything."""
+    return drop_redelivered(drop_seen(records, tables.files.read_others(load)) if tables.files.exists() else records)
+
+
 def log_tables(spark: SparkSession, output: str) -> TableSet:
     """The tables ``logs``, with a folder per log date, and ``quarantine``."""
     logs = (*MESSAGE_KEY, "arrival_ts", *LOG_COLUMNS, "fields", "log_date")
@@ -44,9 +49,11 @@ def ingest_logs(
 ) -> TableSet:
     """Add a folder of records to the :func:`log_tables` under ``output``.
 
-    Redelivered records count once, and every message lands in exactly one of the two tables.
+    Redelivered records count once, also if they come again in another folder, and every message lands
+    in exactly one of the two tables.
     """
-    records = drop_redelivered(read_records(spark, source, file_format))
-    tables = log_tables(spark, output)
-    tables.write_once(log_table_rows(records, env, year), load_name(spark, source, env, year))
+    tables, load = log_tables(spark, output), load_name(spark, source, env, year)
+    if not tables.files.has(load):
+        records = unstored_records(read_records(spark, source, file_format), tables, load)
+        tables.write(log_table_rows(records, env, year), load)
     return tables

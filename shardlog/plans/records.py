@@ -46,8 +46,6 @@ def store_action_records(lines: DataFrame, output: str, load: str) -> TableSet:
 
 def store_high_water_marks(records: DataFrame, leases: DataFrame, path: str, load: str) -> CheckpointTable:
     """Advance the checkpoint table at ``path``, which starts as a copy of ``leases``, past ``records``."""
-    checkpoints = CheckpointTable(records.sparkSession, path)
-    if not checkpoints.exists():
-        checkpoints.write(leases, "leases")
+    checkpoints = CheckpointTable(records.sparkSession, path).seeded(leases)
     checkpoints.advance(high_water_marks(records), load)
     return checkpoints

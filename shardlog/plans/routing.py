@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlog.operators.decode import decode_logs
 from shardlog.operators.frames import compute_once
-from shardlog.operators.records import drop_redelivered
+from shardlog.operators.json_text import fields_json
 from shardlog.operators.routes import (
     METADATA_FIELD,
     ROUTE_TYPES,
@@ -16,10 +16,14 @@ from shardlog.operators.routes import (
     owning_team,
     routed_series,
 )
-from shardlog.plans.ingest import MESSAGE_KEY, QUARANTINE_COLUMNS, decode_records
+from shardlog.plans.ingest import MESSAGE_KEY, QUARANTINE_COLUMNS, decode_records, unstored_records
 from shardlog.sinks.tables import TableSet, load_name
 from shardlog.sources.records import read_records
 
+_EVENT_HEADER = {"series": "string", "line_id": "bigint", "logged_at": "timestamp", "container_app": "string"}
+_EVENT_KEY = ',"event":'
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def route_tables(spark: SparkSession, output: str) -> TableSet:
     """One table per route type, named after it, and ``quarantine``."""
@@ -31,13 +35,14 @@ def route_tables(spark: SparkSession, output: str) -> TableSet:
 def route_logs(
     spark: SparkSession, source: str, output: str, year: int | None = None, file_format: str = "parquet"
 ) -> TableSet:
-    """Add the usable routes in a folder of records to the :func:`route_tables` under ``output``."""
-    logs = decode_records(drop_redelivered(read_records(spark, source, file_format)), year=year)
+    """Add the usable routes in a folder of records to the :func:`route_tables` under ``output``, each record's once."""
+    tables, load = route_tables(spark, output), load_name(spark, source, year)
+    if tables.files.has(load):
+        return tables
+    logs = decode_records(unstored_records(read_records(spark, source, file_format), tables, load), year=year)
     table = F.when(F.col("error").isNotNull(), "quarantine").when(is_complete(*ROUTE_TYPES), F.col("route_type"))
     routes = explode_routes(logs.withColumn("team", owning_team()), keep_unrouted=True)
-    rows = compute_once(routes, "table", table).where("`table` is not null")
-    tables = route_tables(spark, output)
-    tables.write_once(rows, load_name(spark, source, year))
+    tables.write(compute_once(routes, "table", table).where("`table` is not null"), load)
     return tables
 
 
@@ -51,25 +56,36 @@ def export_analytics_events(lines: DataFrame, output: str, load: str, year: int
     """Write analytics-routed logs as newline-delimited JSON, in a folder per series and log date.
 
     A log is exported once per distinct series, to the table ``events``. Its ``event`` is its fields
-    without the routing metadata. Lines that don't decode go to ``quarantine``.
+    without the routing metadata. Lines that don't decode go to ``quarantine``. A warehouse can load
+    the result's ``pattern("events")`` as it is, and :func:`read_exported_events` reads it back.
     """
     logs = decode_logs(lines, year=year)
     targets = F.when(F.isnull("error"), F.array_distinct(routed_series("analytics"))).otherwise(F.array(F.lit(None)))
-    rows = logs.withColumn("series", F.explode(targets)).withColumns(
-        {
-            "table": F.expr("if(error is null, 'events', 'quarantine')"),
-            "series_folder": _folder_name(F.col("series")),
-            "log_date": F.to_date("logged_at"),
-            "event": F.map_filter("fields", lambda key, _: key != METADATA_FIELD),
-            "raw_line": F.expr("if(error is null, null, raw_line)"),
-        }
+    header = F.regexp_replace(F.to_json(F.struct(*_EVENT_HEADER, "n_fields"), _JSON_OPTIONS), r"\}\z", _EVENT_KEY)
+    event = F.concat(header, fields_json(METADATA_FIELD), F.lit("}"))
+    refusal = F.to_json(F.struct("line_id", "raw_line", "error"))
+    routed = logs.withColumn("n_fields", F.col("n_fields") - 1).withColumn("series", F.explode(targets))
+    rows = routed.select(
+        F.expr("if(error is null, 'events', 'quarantine') as `table`"),
+        _folder_name(F.col("series")).alias("series_folder"),
+        F.to_date("logged_at").alias("log_date"),
+        F.when(F.isnull("error"), event).otherwise(refusal).alias("value"),
     )
-    columns = {
-        "events": ("series", "line_id", "logged_at", "container_app", "event", "series_folder", "log_date"),
-        "quarantine": ("line_id", "raw_line", "error"),
-    }
     folders = ("series_folder", "log_date")
-    tables = TableSet(lines.sparkSession, output, columns, partition_by=folders, file_format="json")
+    columns = {"events": ("value", *folders), "quarantine": ("value",)}
+    tables = TableSet(lines.sparkSession, output, columns, partition_by=folders, file_format="text")
     # Rebalancing gathers each small folder into one file and splits a hot series over many tasks.
     tables.write_once(rows.hint("rebalance", *folders), load)
     return tables
+
+
+def read_exported_events(tables: TableSet) -> DataFrame:
+    """The events of :func:`export_analytics_events`, each with its exact text as ``event_json``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in (_EVENT_HEADER | {"n_fields": "int"}).items())
+    header, event = (F.split("value", _EVENT_KEY, 2)[part] for part in range(2))
+    lines = tables.read("events").select(
+        F.from_json(F.concat(header, F.lit("}")), schema, _JSON_OPTIONS).alias("header"),
+        "log_date",
+        F.left(event, F.length(event) - 1).alias("event_json"),
+    )
+    return lines.select("header.*", "log_date", "event_json")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.positions import position
 from shardlog.functions.text import or_empty
-from shardlog.functions.times import DAY
 from shardlog.operators import batching
 from shardlog.operators.records import RECORD_KEY
 from shardlog.plans.daily import EventArchive, TaskInventory, daily_loads
@@ -35,6 +34,7 @@ def merge_bundle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = EventArchive(spark, work_folder(spark, "events"))
     for bundles, day in daily_loads(read_table(spark, data_dir, "log_bundles")):
         archive.load(bundles, day)
+    archive.events.compact()
     return archive.events.read().select(
         "log_group", "log_stream", "event_id", "event_ts", "event_date", "message", "first_bundle_id", "n_copies"
     )
@@ -91,14 +91,14 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of fleet-wide counters and gauges per minute, once all statistics are in."""
-    fleet = FleetStats(spark, work_folder(spark, "fleet-stats"), folder_per=DAY)
-    _replay(spark, data_dir, "consumer_stats").play(fleet.start)
+    fleet = FleetStats(spark, work_folder(spark, "fleet-stats"))
+    _replay(spark, data_dir, "consumer_stats", order=["emitted_at", "stat_id"]).play(fleet.start)
     return fleet.minutes.read().select("minute_start", "category", "stat_name", "total", "n_runs")
 
 
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute windows, sliding by the minute, over the points that arrived in time."""
-    metrics = MetricWindows(spark, work_folder(spark, "windows"), folder_per=DAY)
+    metrics = MetricWindows(spark, work_folder(spark, "windows"))
     _replay(spark, data_dir, "syslog_entries", order=_ARRIVAL_ORDER).play(metrics.start)
     return metrics.windows()
 
@@ -115,5 +115,5 @@ def stream_throttle_notifications(spark: SparkSession, data_dir: str) -> DataFra
 def stream_request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its end, or marked as timed out if none came within a minute."""
     requests = RequestPairs(spark, work_folder(spark, "requests"))
-    _replay(spark, data_dir, "syslog_entries").play(requests.start)
+    _replay(spark, data_dir, "syslog_entries", order=_ARRIVAL_ORDER).play(requests.start)
     return requests.pairs()

@@ -1,9 +1,10 @@
-"""Folders of Parquet or JSON files that jobs can write again without doubling or losing rows.
+"""Folders of Parquet or text files that jobs can write again without doubling or losing rows.
 
 Rows are written one named *load* at a time, such as a day or a micro-batch. Each write goes to a
 new folder and counts only once its small marker file exists, so a reader never sees half a load
-and a job can ask whether a load is done. Nothing is ever overwritten or deleted; see
-:meth:`Table.obsolete_folders`. A table has one writer at a time.
+and a job can ask whether a load is done. Neither costs more as loads add up. Nothing is overwritten
+or deleted: a replaced or unfinished load is set aside under a name that readers of plain files skip;
+see :meth:`Table.obsolete_folders`. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,19 +13,18 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shardlog.operators.frames import no_rows
 from shardlog.workspace import PARQUET_OPTIONS, Folder, scratch
 
 _MARKERS_PER_FOLDER = 100
-
-_FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+_SET_ASIDE = "_replaced"
 
 
 def load_name(spark: SparkSession, source: str, *parameters: object) -> str:
@@ -46,21 +46,29 @@ def _marker_folder(number: int) -> str:
     return f"_loads/{number // _MARKERS_PER_FOLDER}"
 
 
+def _name_folder(load: str) -> str:
+    """Where the writes of a load are listed. The revisions of a name are one load."""
+    return f"_loads/named/load-{load.partition('@')[0]}"
+
+
+def _data_folder(number: int) -> str:
+    return f"load={number}"
+
+
 class _Write(NamedTuple):
-    """A finished write. ``number`` counts the table's writes, and ``attempt`` is unique to this one."""
+    """A write of a load. ``number`` counts the table's finished writes."""
 
     number: int
-    attempt: str
     load: str
 
     @classmethod
     def named(cls, name: str) -> _Write:
-        number, attempt, load = name.split("-", 2)
-        return cls(int(number), attempt, load)
+        number, _, load = name.partition("-")
+        return cls(int(number), load)
 
     @property
     def name(self) -> str:
-        return f"{self.number:09d}-{self.attempt}-{self.load}"
+        return f"{self.number:09d}-{self.load}"
 
     @property
     def marker(self) -> str:
@@ -68,73 +76,86 @@ class _Write(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"load={self.name}"
+        return _data_folder(self.number)
 
 
 class Table:
-    """A table that grows by one load at a time."""
+    """A table that grows by one load at a time. Between writes, any reader of plain files can read its ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._partition_by = list(partition_by)
-        self._format, self._options = file_format, _FORMAT_OPTIONS[file_format]
-        self._older_writes: list[_Write] = []
+        self._format = file_format
+        self._last_seen: _Write | None = None
 
-    def _writes(self) -> list[_Write]:
-        """All finished writes, oldest first. A full folder of markers is listed only once."""
+    def n_writes(self) -> int:
+        """The number of finished writes. Only markers after those already seen are listed."""
         while True:
-            older = self._older_writes
-            newer = [_Write.named(name) for name in self._folder.names(f"{_marker_folder(len(older))}/*")]
-            if len(newer) < _MARKERS_PER_FOLDER:
-                return older + newer
-            self._older_writes = older + newer
+            number = self._last_seen.number + 1 if self._last_seen else 0
+            names = self._folder.names(f"{_marker_folder(number)}/*")
+            if not names or _Write.named(names[-1]) == self._last_seen:
+                return number
+            self._last_seen = _Write.named(names[-1])
 
-    def _current(self) -> list[_Write]:
-        """The last write of each load, where the revisions of a name are one load."""
-        return sorted({write.load.partition("@")[0]: write for write in self._writes()}.values())
+    def _write_of(self, load: str) -> _Write | None:
+        """The last finished write of any revision of the load."""
+        attempts = map(_Write.named, reversed(self._folder.names(f"{_name_folder(load)}/*")))
+        return next((write for write in attempts if self._folder.exists(write.marker)), None)
+
+    def _newest(self) -> dict:
+        """The last marker: the ``schema``, the ``first`` number that counts and the numbers it ``replaced``."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return json.loads(self._folder.read(self._last_seen.marker))
 
-    def _describe(self, write: _Write) -> dict:
-        return json.loads(self._folder.read(write.marker))
+    def _set_aside(self, numbers: Iterable[int]) -> None:
+        for folder in filter(self._folder.exists, map(_data_folder, numbers)):
+            self._folder.create(_SET_ASIDE)
+            self._folder.move(folder, f"{_SET_ASIDE}/{folder}-{uuid.uuid4().hex[:8]}")
 
     def _save(self, rows: DataFrame, load: str) -> _Write:
         if not re.fullmatch(r"[A-Za-z0-9_.@-]+", load):
             raise ValueError(f"the load name {load!r} cannot be part of a file name")
-        write = _Write(len(self._writes()), uuid.uuid4().hex[:8], load)
-        rows.write.save(f"{self.path}/{write.folder}", self._format, partitionBy=self._partition_by, **self._options)
+        write = _Write(self.n_writes(), load)
+        # A job that died may have left this write half done, or the one before it untidied.
+        self._set_aside([write.number, *(range(*self._newest()["replaced"]) if write.number else ())])
+        rows.write.save(f"{self.path}/{write.folder}", self._format, partitionBy=self._partition_by, **PARQUET_OPTIONS)
         return write
 
-    def _publish(self, write: _Write, schema: StructType, **details: object) -> None:
+    def _publish(self, write: _Write, schema: StructType, replaced: range = range(0), **details: object) -> None:
+        first = self._newest()["first"] if write.number else 0
+        marker = {"schema": schema.jsonValue(), "first": first, "replaced": [replaced.start, replaced.stop], **details}
+        self._folder.create(f"{_name_folder(write.load)}/{write.name}")
         self._folder.create(_marker_folder(write.number))
-        self._folder.write(write.marker, json.dumps({"schema": schema.jsonValue(), **details}).encode())
+        self._folder.write(write.marker, json.dumps(marker).encode())
+        self._set_aside(replaced)
 
-    def _newest(self) -> dict:
-        writes = self._writes()
-        if not writes:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._describe(writes[-1])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], condition: str = "true") -> DataFrame:
+        """The rows of the folders for which ``condition`` holds. It may test ``load``, the number of their write."""
         schema = StructType.fromJson(self._newest()["schema"])
-        if not folders:
+        # Without a folder to find them in, Spark would look for the partition columns in the text.
+        if not folders or self._format == "text" and not any(Folder(self.spark, name).size() for name in folders):
             return no_rows(self.spark, schema)
-        rows = self.spark.read.load(list(folders), self._format, schema, basePath=self.path, **self._options)
-        return rows.select(*schema.names)
+        numbered = StructType([*schema, StructField("load", LongType())])
+        rows = self.spark.read.load(list(folders), self._format, numbered, basePath=self.path)
+        return rows.where(condition).select(*schema.names)
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return self.n_writes() > 0
 
     def has(self, load: str) -> bool:
-        return any(write.load == load for write in self._current())
+        write = self._write_of(load)
+        return write is not None and write.load == load
 
     def last_load(self) -> str | None:
-        writes = self._writes()
-        return writes[-1].load if writes else None
+        return self._last_seen.load if self.exists() else None
 
     def write(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` as ``load``, in place of what an earlier write stored under that name."""
-        self._publish(self._save(rows, load), rows.schema)
+        write, earlier = self._save(rows, load), self._write_of(load)
+        self._publish(write, rows.schema, range(earlier.number, earlier.number + 1) if earlier else range(0))
 
     def write_once(self, rows: DataFrame, load: str) -> None:
         """As :meth:`write`, but ``rows`` is not even computed if the load is already there."""
@@ -142,16 +163,27 @@ class Table:
             self.write(rows, load)
 
     def folders(self, load: str | None = None) -> list[str]:
-        """The folders that hold the table, or one load of it, for tools that read plain files."""
-        return [f"{self.path}/{write.folder}" for write in self._current() if load in (None, write.load)]
+        """The folders or glob patterns that hold the table, or one load of it, for tools that read plain files."""
+        if load is None:
+            return [f"{self.path}/load=*"]
+        return [f"{self.path}/{self._write_of(load).folder}"] if self.has(load) else []
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of finished writes that no reader needs any more, for a retention policy."""
+        """The folders that no reader needs any more, for a retention policy."""
         needed = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.folders()}
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write.folder not in needed]
+        finished = filter(self._folder.exists, map(_data_folder, range(0 if "load=*" in needed else self.n_writes())))
+        set_aside = (f"{_SET_ASIDE}/{name}" for name in self._folder.names(f"{_SET_ASIDE}/*"))
+        return [f"{self.path}/{folder}" for folder in (*finished, *set_aside) if folder not in needed]
 
     def read(self, load: str | None = None) -> DataFrame:
-        return self._scan(self.folders(load))
+        return self.read_others(None) if load is None else self._scan(self.folders(load))
+
+    def read_others(self, load: str | None) -> DataFrame:
+        """The table without whatever a write of ``load`` would replace."""
+        marker, own = self._newest(), load and self._write_of(load)
+        counts = f"""load between {marker["first"]} and {self._last_seen.number} and load != {own.number if own else -1}
+            and not (load >= {marker["replaced"][0]} and load < {marker["replaced"][1]})"""
+        return self._scan(self.folders(), counts)
 
 
 class TableSet:
@@ -186,10 +218,9 @@ class TableSet:
     def write_once(self, rows: DataFrame, load: str) -> None:
         self.files.write_once(self._shaped(rows), load)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold one of the tables, for tools that read plain files."""
-        candidates = (f"{folder}/table={table}" for folder in self.files.folders())
-        return [folder for folder in candidates if Folder(self.files.spark, folder).exists()]
+    def pattern(self, table: str) -> str:
+        """A glob pattern for the folders of one of the tables, for tools that read plain files."""
+        return f"{self.files.path}/load=*/table={table}"
 
     def read(self, table: str, load: str | None = None) -> DataFrame:
         return self.files.read(load).where(F.col("table") == table).select(*self._columns[table])
@@ -199,7 +230,46 @@ class SnapshotTable(Table):
     """A table that every load replaces whole, for state that is small beside the input."""
 
     def folders(self, load: str | None = None) -> list[str]:
-        return super().folders(load)[-1:]
+        return super().folders(load or self.last_load())
+
+    def write(self, rows: DataFrame, load: str) -> None:
+        self._publish(self._save(rows, load), rows.schema)
+
+
+class MergedTable(Table):
+    """A table with one row per key, into which a load is merged without reading what is stored.
+
+    ``combine`` reduces rows to one per key, and must give the same result in any number of steps. A load
+    is stored reduced, and loads are combined when they are read, until :meth:`compact` does it for good.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, partition_by)
+        self._combine = combine
+
+    def merge(self, rows: DataFrame, load: str) -> None:
+        """Merging a load again changes nothing."""
+        self.write_once(self._combine(rows), load)
+
+    def _is_compact(self) -> bool:
+        return self._newest()["first"] == self._last_seen.number
+
+    def read(self, load: str | None = None) -> DataFrame:
+        rows = super().read(load)
+        return rows if load or self._is_compact() else self._combine(rows)
+
+    def compact(self) -> None:
+        """Store the table as one load, which readers need not combine and can prune by its folders."""
+        if not self._is_compact():
+            rows, first = self.read(), self._newest()["first"]
+            write = self._save(rows, f"compacted-{self.n_writes()}")
+            self._publish(write, rows.schema, range(first, write.number), first=write.number)
 
 
 class PeriodTable(Table):
@@ -216,9 +286,8 @@ class PeriodTable(Table):
         """For each period, the load folder that holds its current rows."""
         return self._newest()["homes"] if self.exists() else {}
 
-    def _replace(self, rows: DataFrame, load: str, cleared: Sequence[str] = ()) -> None:
-        write = self._save(rows, load)
-        homes = {period: home for period, home in self._homes().items() if period not in cleared}
+    def write(self, rows: DataFrame, load: str) -> None:
+        write, homes = self._save(rows.hint("rebalance", self._period), load), self._homes()
         for name in self._folder.names(f"{write.folder}/{self._period}=*"):
             homes[name.partition("=")[2]] = write.folder
         self._publish(write, rows.schema, homes=homes)
@@ -228,26 +297,18 @@ class PeriodTable(Table):
             return super().folders(load)
         return [f"{self.path}/{home}/{self._period}={period}" for period, home in self._homes().items()]
 
-    def write(self, rows: DataFrame, load: str) -> None:
-        self._replace(rows, load)
-
-    def merge(
-        self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame], roaming_key: Sequence[str] = ()
-    ) -> None:
+    def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``rows`` into the periods they touch. Merging a load again changes nothing.
 
-        ``combine`` reduces stored and new rows, given together, to the rows to keep. If rows of one
-        key can lie in different periods, name that ``roaming_key``, so that its stored rows are found.
+        ``combine`` reduces stored and new rows of a period, given together, to the rows to keep.
         """
         if self.has(load):
             return
         if not self.exists():
-            self._replace(combine(rows), load)
+            self.write(combine(rows), load)
             return
         with scratch(self.spark) as keep:
-            changes, stored, period = keep(combine(rows)), self.read(), F.col(self._period).cast("string")
-            periods = changes.select(period)
-            if roaming_key:
-                periods = periods.union(stored.join(changes, list(roaming_key), "left_semi").select(period))
-            touched = [name for (name,) in periods.distinct().collect()]
-            self._replace(combine(stored.where(period.isin(touched)).unionByName(changes)), load, touched)
+            changes = keep(combine(rows))
+            touched = {name for (name,) in changes.select(F.col(self._period).cast("string")).distinct().collect()}
+            stored = self._scan([folder for folder in self.folders() if folder.rpartition("=")[2] in touched])
+            self.write(combine(stored.unionByName(changes)), load)

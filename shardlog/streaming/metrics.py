@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.analytics.metrics import metric_points
-from shardlog.functions.times import HOUR, MINUTE, period_start
+from shardlog.functions.times import HOUR, MINUTE, period_name, period_start
 from shardlog.operators.stats import CORE_COUNTERS, RUN
 from shardlog.session import run_together
 from shardlog.sinks.tables import PeriodTable, Table
@@ -26,7 +26,7 @@ _STAT = ("period", "minute_start", "category", "stat_name")
 
 
 def _folder(time: str, folder_per: timedelta) -> Column:
-    return F.date_format(period_start(time, folder_per), "yyyy-MM-dd-HHmm").alias("period")
+    return period_name(time, folder_per).alias("period")
 
 
 def _merge_run_minutes(rows: DataFrame) -> DataFrame:
@@ -81,9 +81,9 @@ class FleetStats:
 
 def _merge_windows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("period", "series", "window_start").agg(
-        F.sum("n_points").alias("n_points"), F.sum(
-            "sum_value"
-        ).alias("sum_value"), F.max("max_value").alias("max_value")
+        F.sum("n_points").alias("n_points"),
+        F.sum("sum_value").alias("sum_value"),
+        F.max("max_value").alias("max_value"),
     )
 
 

@@ -6,7 +6,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 # at once. Modest row groups, measured from their first row, keep that within memory.
 PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# The session setting that lists, with commas, further local folders that every executor mounts.
+SHARED_MOUNTS_SETTING = "spark.shardlog.sharedMounts"
+
 # Hadoop's names for stores that PyArrow calls something else.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -81,11 +84,26 @@ def _local_root() -> str:
     return "file://" + tempfile.mkdtemp(prefix="shardlog-")
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def folder_for_executors(spark: SparkSession, path: str) -> Folder:
+    """A folder that tasks may write to. A cluster refuses a local path unless it is known to be shared."""
+    folder = Folder(spark, path)
+    if folder.path.startswith("file:") and not _is_one_machine(spark):
+        settings = ("spark.checkpoint.dir", SHARED_MOUNTS_SETTING)
+        mounts = [spark.sparkContext.getCheckpointDir(), *",".join(spark.conf.get(n, "") for n in settings).split(",")]
+        if not any(f"{folder.path}/".startswith(f"{Folder(spark, mount).path}/") for mount in filter(None, mounts)):
+            raise ValueError(f"{path} would be on each executor's own disk; if not, list it in {SHARED_MOUNTS_SETTING}")
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if _is_one_machine(spark):
         return _local_root()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
@@ -106,20 +124,39 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession, "rows"), partition_by)
 
 
+class Scratch:
+    """A :func:`materialize` into a fresh folder of its own. See :func:`scratch`."""
+
+    def __init__(self, spark: SparkSession):
+        self._own = Folder(spark, work_folder(spark, "scratch"))
+        self._names: dict[DataFrame, str] = {}
+
+    def __call__(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        name = uuid.uuid4().hex
+        kept = _write_and_read(rows, f"{self._own.path}/{name}", partition_by)
+        self._names[kept] = name
+        return kept
+
+    def replace(self, kept: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` and then :meth:`release` ``kept``, so that a loop holds one copy and not one per pass."""
+        successor = self(rows)
+        self.release(kept)
+        return successor
+
+    def release(self, kept: DataFrame | None = None) -> None:
+        """Remove the files of a frame that was kept here, or of all."""
+        self._own._fs.delete(self._own._child("" if kept is None else self._names.pop(kept)), True)
+
+
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
     """Yield a :func:`materialize` whose files are removed when the block ends.
 
     A stream materializes something in every micro-batch and would otherwise fill the shared
     folder. Only the fresh folder made here is removed.
     """
-    own = Folder(spark, work_folder(spark, "scratch"))
-    own.create()
-
-    def keep(rows: DataFrame, *partition_by: str) -> DataFrame:
-        return _write_and_read(rows, f"{own.path}/{uuid.uuid4().hex}", partition_by)
-
+    keep = Scratch(spark)
     try:
         yield keep
     finally:
-        own._fs.delete(own._child(""), True)
+        keep.release()
