@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shardlog.functions.times import MINUTE
 from shardlog.operators.packing import BatchLimits
 from shardlog.operators.transform import Transform, tag_by_length, tag_by_series
 from shardlog.plans.consumer import Consumer
@@ -22,13 +23,16 @@ from shardlog.plans.routing import route_logs
 from shardlog.queries.catalog import QUERIES
 from shardlog.session import create_session
 from shardlog.sinks.batch_sinks import FolderSink
+from shardlog.sinks.checkpoints import CheckpointTable
 from shardlog.sinks.tables import load_name
 from shardlog.sources.actions import read_action_lines
 from shardlog.sources.records import read_records
+from shardlog.sources.tables import read_files
 from shardlog.streaming.consumer import PositionConsumer, start_batch_consumer
 from shardlog.streaming.ingest import start_ingest
+from shardlog.streaming.ordered import OrderedConsumer
 from shardlog.streaming.runner import Trigger, stop_in_order
-from shardlog.streaming.tail import READ_RATE, LiveTail
+from shardlog.streaming.tail import READ_RATE, LiveTail, with_heartbeat
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -50,10 +54,26 @@ def _transform(options: argparse.Namespace) -> Transform:
     return built_in.get(options.transform) or pkgutil.resolve_name(options.transform)
 
 
-def _consumer(spark: SparkSession, options: argparse.Namespace) -> Consumer:
+def _checkpoints(spark: SparkSession, options: argparse.Namespace) -> CheckpointTable | None:
+    if not (options.checkpoints or options.leases):
+        return None
+    table = CheckpointTable(spark, options.checkpoints or f"{options.output}/checkpoints")
+    return table.seeded(read_files(spark, options.leases, "shard_leases")) if options.leases else table
+
+
+def _consumer(spark: SparkSession, options: argparse.Namespace, idle: timedelta | None = None) -> Consumer:
     sink = pkgutil.resolve_name(options.sink)() if options.sink else FolderSink(spark, f"{options.output}/sink")
-    limits = BatchLimits(options.max_count, options.max_bytes, timedelta(seconds=options.idle_seconds))
-    return Consumer(spark, options.output, _transform(options), sink, limits, options.in_order)
+    limits = BatchLimits(options.max_count, options.max_bytes, BatchLimits.idle if idle is None else idle)
+    transform, checkpoints = _transform(options), _checkpoints(spark, options)
+    return Consumer(spark, options.output, transform, sink, limits, options.in_order, checkpoints, options.strict)
+
+
+def _checkpoint_period(options: argparse.Namespace) -> timedelta:
+    return MINUTE if options.checkpoint_every is None else options.checkpoint_every
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,15 +100,21 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Transform, batch and deliver a growing folder of records, resuming where it stopped."""
-    query = start_batch_consumer(_stream(spark, options), _consumer(spark, options), _trigger(options))
-    _stoppable(query).awaitTermination()
+    consumer, records = _consumer(spark, options, options.idle), _stream(spark, options)
+    if options.idle is None and options.checkpoint_every is None:
+        _stoppable(start_batch_consumer(records, consumer, _trigger(options))).awaitTermination()
+        return
+    ordered = OrderedConsumer(consumer, _checkpoint_period(options))
+    _stoppable(ordered.start(records, _trigger(options))).awaitTermination()
+    ordered.drain()
 
 
 def _tail(spark: SparkSession, options: argparse.Namespace) -> None:
     """Deliver only new records, at a bounded rate, in batches that wait until full or idle."""
-    tail = LiveTail(_consumer(spark, options), options.records_per_second)
+    tail = LiveTail(_consumer(spark, options, options.idle), options.records_per_second, _checkpoint_period(options))
     history = read_records(spark, options.source, options.format)
-    tail.follow(_stoppable(tail.start(_stream(spark, options), history, {"processingTime": "1 second"})))
+    _stoppable(tail.follow(with_heartbeat(_stream(spark, options)), history)).awaitTermination()
+    tail.drain()
 
 
 def _positions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,9 +124,9 @@ def _positions(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _actions(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn a fetcher's JSON action lines into records, and print the folders that hold them."""
+    """Turn a fetcher's JSON action lines into records, and print the path from which other jobs read them."""
     lines = read_action_lines(spark, options.source)
-    print(*store_action_records(lines, options.output, load_name(spark, options.source)).folders("records"), sep="\n")
+    print(store_action_records(lines, options.output, load_name(spark, options.source)).pattern("records"))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,19 +139,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders, decoding, streaming, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    folders, decoding, logs, streaming, delivery, waiting = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     folders.add_argument("source", help="folder of records")
     folders.add_argument("output", help="folder for the job's tables and progress")
     folders.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    decoding.add_argument("--env", default="production", help="deployment that the logs are labelled with")
+    logs.add_argument("--env", default="production", help="deployment that the logs are labelled with")
     decoding.add_argument("--year", type=int, help="year of yearless syslog times (default: the current one)")
     streaming.add_argument("--every", help="trigger interval, such as '10 seconds' (default: catch up and stop)")
     delivery.add_argument("--transform", default="series", help="'series', 'length' or module:function")
     delivery.add_argument("--sink", help="module:factory of a Sink (default: Parquet files under OUTPUT/sink)")
     delivery.add_argument("--max-count", type=int, default=BatchLimits.max_count)
     delivery.add_argument("--max-bytes", type=int, default=BatchLimits.max_bytes)
-    delivery.add_argument("--idle-seconds", type=float, default=BatchLimits.idle.total_seconds())
     delivery.add_argument("--in-order", action="store_true", help="send a shard's batches of one tag in turn")
+    delivery.add_argument("--strict", action="store_true", help="stop on a bad record (default: dead-letter it)")
+    delivery.add_argument("--checkpoints", help="checkpoint table to start after and to move forward")
+    delivery.add_argument("--leases", help="Parquet table of leases, of which a new checkpoint table is a copy")
+    held = waiting.add_argument_group("open batches", "With either option, batches stay open until full or idle.")
+    held.add_argument("--idle-seconds", dest="idle", type=_seconds, help="when a batch is idle (default: 10)")
+    held.add_argument("--checkpoint-seconds", dest="checkpoint_every", type=_seconds, help="period (default: 60)")
 
     parser = argparse.ArgumentParser(prog="shardlog")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -143,13 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     actions = command("actions", _actions)
     actions.add_argument("source", help="folder with a shard_id=<id> folder of text files per shard")
     actions.add_argument("output", help="folder for the records and the quarantine")
-    command("ingest", _ingest, folders, decoding)
-    ingest_stream = command("ingest-stream", _ingest_stream, folders, decoding, streaming)
+    command("ingest", _ingest, folders, decoding, logs)
+    ingest_stream = command("ingest-stream", _ingest_stream, folders, decoding, logs, streaming)
     ingest_stream.add_argument("--horizon", help="how long to remember record keys (default: for ever)")
     command("route", _route, folders, decoding)
     command("backfill", _backfill, folders, decoding, delivery)
-    command("consume", _consume, folders, decoding, delivery, streaming)
-    tail = command("tail", _tail, folders, decoding, delivery)
+    command("consume", _consume, folders, decoding, delivery, waiting, streaming)
+    tail = command("tail", _tail, folders, decoding, delivery, waiting)
     tail.add_argument("--records-per-second", type=int, default=READ_RATE, help="per shard")
     command("positions", _positions, folders, streaming)
     return parser

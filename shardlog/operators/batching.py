@@ -15,7 +15,7 @@ from shardlog.functions.payloads import byte_length, or_no_bytes
 from shardlog.functions.times import micros
 from shardlog.operators import packing
 from shardlog.operators.ordering import OrderedGroups
-from shardlog.operators.packing import CLOCK, SIZE, BatchLimits
+from shardlog.operators.packing import CLOCK, SIZE, BatchLimits, Packed
 from shardlog.operators.records import with_position
 
 QUEUE = ("shard_id", "tag")
@@ -23,6 +23,9 @@ QUEUE_ORDER = ("position", "copy_id")
 # What a batch of tagged messages remembers about each of them, beside its bytes.
 COPY_COLUMNS = ("copy_id", "sequence_number", "sub_sequence_number", "queued_at")
 
+# Stands for a clock that has not started yet. No later reading is an idle gap after it.
+_NO_CLOCK = 2**62
+
 
 def queued_messages(tagged: DataFrame) -> DataFrame:
     """The tagged messages that have a ``position``, with their size ``n_bytes``.
@@ -67,25 +70,28 @@ def pack_batches(
     clock: str | None = None,
     like: DataFrame | None = None,
     drop_copies: bool = False,
-) -> DataFrame:
+) -> Packed:
     """One row per batch, for any ``queue`` columns and an ``order`` that tells any two messages apart.
 
-    The rules are those of :func:`assign_batches`; idle gaps count only with a ``clock`` column. A
-    batch has ``batch_no``, ``n_messages``, ``n_bytes`` and the ordered array ``messages``, whose
-    elements hold ``idx_in_batch``, the ``carried`` columns and ``msg``. The messages are shuffled
-    once. See ``OrderedGroups.of`` for ``like`` and ``drop_copies``.
+    The rules are those of :func:`assign_batches`; idle gaps count only with a ``clock`` column, which may
+    be null at the start of a queue. A batch has ``batch_no``, ``n_messages``, ``n_bytes`` and the ordered
+    array ``messages``, whose elements hold ``idx_in_batch``, the ``carried`` columns and ``msg``. The
+    messages are shuffled once. See ``OrderedGroups.of`` for ``like`` and ``drop_copies``.
     """
-    time = F.unix_micros(clock) if clock else F.lit(0).cast("bigint")
+    time = F.coalesce(F.unix_micros(clock), F.lit(_NO_CLOCK)) if clock else F.lit(_NO_CLOCK)
     sized = messages.withColumns({"msg": or_no_bytes("msg"), SIZE: byte_length("msg"), CLOCK: time})
     return packing.collect(OrderedGroups.of(sized, queue, order, like, drop_copies), limits, [*carried, "msg"])
 
 
+def pack_tagged(tagged: DataFrame, limits: BatchLimits = BatchLimits()) -> Packed:
+    """:func:`pack_batches` for the distinct tagged messages of each queue."""
+    return pack_batches(with_position(tagged), limits, QUEUE, QUEUE_ORDER, COPY_COLUMNS, "queued_at", drop_copies=True)
+
+
 def collect_batches(tagged: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
-    """:func:`pack_batches` for tagged messages, with the position range, ``last_updated`` and ``batch_md5``."""
-    placed = with_position(tagged)
-    batches = pack_batches(placed, limits, QUEUE, QUEUE_ORDER, COPY_COLUMNS, "queued_at", drop_copies=True)
+    """The batches of :func:`pack_tagged`, with their position range, ``last_updated`` and ``batch_md5``."""
     described = {"last_updated": last_message("queued_at"), "batch_md5": batch_md5()}
-    return with_position_range(batches).withColumns(described)
+    return with_position_range(pack_tagged(tagged, limits).frame()).withColumns(described)
 
 
 def first_message(column: str) -> Column:

@@ -17,17 +17,19 @@ Every step streams its input in constant memory.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shardlog.functions.times import micros
 from shardlog.operators.frames import schema_plus, with_sql
@@ -56,6 +58,20 @@ class BatchLimits:
             raise ValueError("batch limits must be positive")
 
 
+class Packed(NamedTuple):
+    """Batches that are yet to be assembled: ``assemble`` turns the chunks of ``rows`` into rows of ``schema``.
+
+    A step that needs the batches in Python can run in the same pass, so that their bytes never come back.
+    """
+
+    rows: DataFrame
+    assemble: Callable[[Chunks], Chunks]
+    schema: StructType
+
+    def frame(self) -> DataFrame:
+        return self.rows.mapInArrow(self.assemble, self.schema)
+
+
 def _group_starts(chunks: Chunks, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Each non-empty chunk of sorted rows, with a mask of the rows at which ``keys`` change."""
     last_key = None
@@ -245,7 +261,7 @@ def assign(queues: OrderedGroups, limits: BatchLimits) -> DataFrame:
     )
 
 
-def collect(queues: OrderedGroups, limits: BatchLimits, columns: Sequence[str]) -> DataFrame:
+def collect(queues: OrderedGroups, limits: BatchLimits, columns: Sequence[str]) -> Packed:
     """One row per batch of :func:`assign`, whose array ``messages`` holds ``idx_in_batch`` and ``columns``."""
     queue, keys, entry = queues.keys, queues.slice_keys, ["idx_in_batch", *columns]
     rows = _sorted_slices(queues, limits).select(*keys, *columns, SIZE, CLOCK, "_base")
@@ -256,4 +272,4 @@ def collect(queues: OrderedGroups, limits: BatchLimits, columns: Sequence[str])
 
     entry_type = rows.selectExpr("0 as idx_in_batch", *columns).schema.simpleString()
     added = f"batch_no bigint, n_messages bigint, {SIZE} bigint, messages array<{entry_type}>"
-    return rows.mapInArrow(pack, schema_plus(rows.select(*queue), added))
+    return Packed(rows, pack, schema_plus(rows.select(*queue), added))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.operators import batching, delivery
+from shardlog.operators.frames import with_sql
 from shardlog.operators.packing import BatchLimits
 from shardlog.operators.transform import split_outcomes
 from shardlog.sinks.batch_sinks import Sink
@@ -41,7 +42,8 @@ def deliver_tagged_messages(
     """
     spark = tagged.sparkSession
     receipts = Table(spark, f"{output}/receipts")
-    receipts.write_once(delivery.deliver_batches(batching.collect_batches(tagged, limits), sink), load)
+    sent = delivery.deliver_batches(batching.pack_tagged(tagged, limits), sink, load_no=receipts.n_writes())
+    receipts.write_once(batching.with_position_range(sent).drop("messages"), load)
     oversize = batching.queued_messages(delivery.oversize_messages(tagged, limits.max_bytes)).distinct()
     refused = delivery.refused_messages(receipts.read(load))
     Table(spark, f"{output}/dead_letters").write_once(refused.union(oversize.select(*refused.columns)), load)
@@ -66,9 +68,11 @@ def replay_failed_messages(receipts: DataFrame, sink: Sink, ledger: str, limits:
     messages = delivery.messages_to_replay(receipts).where(F.octet_length("msg") <= limits.max_bytes)
     if table.exists():
         messages = messages.join(table.read().select(F.inline("replayed")), identity, "left_anti")
-    order, unfiltered = ["sent_at", *identity], delivery.failed_items(receipts)
-    batches = batching.pack_batches(messages, limits, ["tag"], order, identity, like=unfiltered).withColumn(
-        "replayed", F.transform("messages", lambda entry: entry.dropFields("idx_in_batch", "msg"))
-    )
-    table.write(delivery.deliver_batches(batches, sink), f"replay-{uuid.uuid4().hex}")
+    # A batch mixes the messages of all shards, so it names none.
+    messages = with_sql(messages, shard_id="string(null)")
+    unfiltered = with_sql(delivery.failed_items(receipts), shard_id="string(null)")
+    batches = batching.pack_batches(messages, limits, batching.QUEUE, ["sent_at", *identity], identity, like=unfiltered)
+    sent = delivery.deliver_batches(batches, sink, load_no=table.n_writes(), list_all=True)
+    replayed = F.transform("messages", lambda entry: entry.dropFields("idx_in_batch"))
+    table.write(sent.withColumn("replayed", replayed).drop("messages"), f"replay-{uuid.uuid4().hex}")
     return table

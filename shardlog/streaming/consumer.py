@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,9 +24,10 @@ def start_batch_consumer(records: DataFrame, consumer: Consumer, trigger: Trigge
     and the next start replays that micro-batch. The trigger interval bounds how long a message waits.
 
     A record redelivered in a later micro-batch is sent again, under the same identity. To spend
-    state on preventing that, pass ``dedupe_records(records)``.
+    state on preventing that, pass ``dedupe_records(records)``. For batches that stay open until they are
+    full or idle, see ``OrderedConsumer``.
     """
-    return start_loads(records, consumer.output, consumer.consume, trigger)
+    return start_loads(records, consumer.output, partial(consumer.consume, after=consumer.stream_origin()), trigger)
 
 
 class PositionConsumer:

@@ -18,11 +18,40 @@ def _sendable(tables, transform):
     return [copy for copy in copies(tables, transform) if len(copy.msg) <= delivery.MAX_BYTES]
 
 
+def _batch_rows(key, batches):
+    for number, batch in enumerate(batches, 1):
+        count, size, checksum = delivery.summary(batch)
+        yield *key, number, count, size, batch[0].sequence_number, batch[-1].sequence_number, checksum
+
+
 def backfill_batch_consumer(tables):
     for key, rows in grouped(copies(tables, delivery.by_length), delivery.queue).items():
-        for number, batch in enumerate(delivery.greedy_batches(rows), 1):
-            count, size, checksum = delivery.summary(batch)
-            yield *key, number, count, size, batch[0].sequence_number, batch[-1].sequence_number, checksum
+        yield from _batch_rows(key, delivery.greedy_batches(rows))
+
+
+def resume_batch_consumer(tables):
+    unfinished = {row[:3] for row in records.resume_from_checkpoints(tables)}
+    consumed = grouped((r for r in records.positioned(tables) if record_key(r) in unfinished), lambda r: r.shard_id)
+    for shard, sequence, sub, _ in records.advance_checkpoints(tables):
+        n_failed = sum(bool(error) for *_, error in wire.messages(consumed[shard], wire.split))
+        batches = list(backfill_batch_consumer(SimpleNamespace(shard_records=consumed[shard])))
+        totals = len(batches), sum(batch[3] for batch in batches), sum(batch[4] for batch in batches)
+        yield shard, len(consumed[shard]), n_failed, *totals, sequence, sub
+
+
+def run_ordered_consumer(tables):
+    clocks, latest = {}, {}
+    for record in sorted(records.positioned(tables), key=lambda r: (position(r), r.sequence_number)):
+        known = filter(None, (latest.get(record.shard_id), record.arrival_ts))
+        clocks[record_key(record)] = latest[record.shard_id] = max(known, default=None)
+    for key, rows in grouped(copies(tables, delivery.by_length), delivery.queue).items():
+        sessions, before = [[]], None
+        for row in rows:
+            if before and clocks[record_key(row)] - before >= delivery.IDLE:
+                sessions.append([])
+            sessions[-1].append(row)
+            before = clocks[record_key(row)]
+        yield from _batch_rows(key, [batch for session in sessions for batch in delivery.greedy_batches(session)])
 
 
 def run_batch_consumer(tables):
