@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.functions.text import unless_empty
-from shardlog.functions.variants import string_field
+from shardlog.functions.text import or_empty, unless_empty
+from shardlog.functions.times import epoch_instant
+from shardlog.functions.variants import as_number, member, string_field
 from shardlog.operators.bundles import LAMBDA_GROUP, NO_TASK, attribute_sources
 from shardlog.operators.frames import compute_once, union_all
 from shardlog.operators.json_text import ensure_embedded_json, possibly_naming
 from shardlog.operators.skew import salted_join
-from shardlog.workspace import materialize
+from shardlog.workspace import Scratch, materialize, scratch
+
+# The titles of the logs with which a request begins and ends, and the lowest status of a failed one.
+BEGIN = "request-begin"
+END = "request-end"
+FAILED_STATUS = 500
 
 
 def function_invocations(bundles: DataFrame) -> DataFrame:
@@ -22,7 +28,7 @@ def function_invocations(bundles: DataFrame) -> DataFrame:
     invocation = ("env", "app", "request_id")
     events = attribute_sources(bundles.where(F.col("log_group").rlike(LAMBDA_GROUP)))
     return (
-        compute_once(events.where("event_ts is not null"), "request_id", F.col("task"))
+        compute_once(events.where("epoch_ms is not null"), "request_id", F.col("task"))
         .where(F.col("request_id") != NO_TASK)
         .select(*invocation, "event_id", "epoch_ms", "message")
         .distinct()
@@ -30,18 +36,18 @@ def function_invocations(bundles: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_events"),
             F.sum(F.octet_length("message")).alias("n_bytes"),
-            F.timestamp_millis(F.min("epoch_ms")).alias("started_at"),
-            (F.max("epoch_ms") - F.min("epoch_ms")).alias("duration_ms"),
+            epoch_instant(F.min("epoch_ms")).alias("started_at"),
+            F.try_subtract(F.max("epoch_ms"), F.min("epoch_ms")).alias("duration_ms"),
         )
     )
 
 
-def _parent_links(entries: DataFrame) -> DataFrame:
+def _parent_links(entries: DataFrame, keep: Scratch) -> DataFrame:
     """Per request: an ``ancestor``, ``depth`` steps up, and the chain's ``state`` if that is its root."""
     logs = ensure_embedded_json(possibly_naming(entries, "request_id"))
     logs = compute_once(logs, "request_id", string_field("request_id"))
     parent = F.min(unless_empty(string_field("parent_id"))).alias("parent")
-    requests = materialize(logs.where("request_id != ''").groupBy("request_id").agg(parent))
+    requests = keep(logs.where("request_id != ''").groupBy("request_id").agg(parent))
     # A request without a parent looks itself up, which keeps all of those off one null key.
     asking = requests.withColumn("ancestor", F.coalesce("parent", "request_id"))
     known = requests.selectExpr("request_id as ancestor", "true as is_known")
@@ -68,20 +74,54 @@ def request_call_trees(entries: DataFrame) -> DataFrame:
     In each pass an unfinished request jumps to its ancestor's ancestor, so a chain of depth ``d``
     takes ``log2(d)`` passes. Once a pass finishes no request, only cycles are left.
     """
-    links = materialize(_parent_links(entries))
-    finished, climbing, n_climbing = links.where("state is not null"), links.where("state is null"), None
-    while True:
-        jumped = materialize(_jump(climbing, finished.union(climbing), n_climbing))
-        finished, climbing = finished.union(jumped.where("state is not null")), jumped.where("state is null")
-        n_finished, n_climbing = jumped.selectExpr("count(state)", "count_if(state is null)").first()
-        if not n_finished or not n_climbing:
-            break
+    with scratch(entries.sparkSession) as keep:
+        links = keep(_parent_links(entries, keep))
+        finished, climbing, n_climbing = links.where("state is not null"), links.where("state is null"), None
+        while True:
+            jumped = keep(_jump(climbing, finished.union(climbing), n_climbing))
+            finished, climbing = finished.union(jumped.where("state is not null")), jumped.where("state is null")
+            n_finished, n_climbing = jumped.selectExpr("count(state)", "count_if(state is null)").first()
+            if not n_finished or not n_climbing:
+                break
+        chains = materialize(finished.union(climbing))
+    finished, climbing = chains.where("state is not null"), chains.where("state is null")
     trees = finished.selectExpr("request_id", "state", "ancestor as root_id", "int(depth) as depth")
     sizes = trees.groupBy("root_id").agg(F.count("*").alias("tree_size"))
     sized = salted_join(trees, sizes, ["root_id"], "inner", "request_id").select(*trees.columns, "tree_size")
     return union_all(sized, climbing.selectExpr("request_id", "'cyclic' as state"))
 
 
+def service_dependencies(logs: DataFrame) -> DataFrame:
+    """Which app called which on each day, from decoded logs, with the calls' number, failures and duration.
+
+    A call is a request that names a parent. Its first log tells its app and date, and its first end log its
+    status and duration. If the parent logged nothing, the call is orphaned and ``caller_app`` is empty.
+    """
+    parent = unless_empty(string_field("parent_id")).alias("parent_id")
+    outcome = F.struct(*(as_number(member("embedded", name)).alias(name) for name in ("status", "duration_ms")))
+    end = F.when(string_field("title") == END, outcome).alias("ending")
+    marked = compute_once(logs, "mark", F.struct(string_field("request_id").alias("request_id"), parent, end))
+    marks = marked.select("logged_at", "line_id", or_empty("container_app").alias("app"), "mark.*")
+    earliest = (
+        F.expr(f"min_by({name}, struct(logged_at, line_id)) filter (where {name} is not null) as {name}")
+        for name in ("app", "parent_id", "ending")
+    )
+    requests = materialize(
+        marks.where("request_id != ''").groupBy("request_id").agg(*earliest, F.min("logged_at").alias("began_at"))
+    )
+    callers = requests.selectExpr("request_id as parent_id", "app as caller")
+    calls = salted_join(requests.where("parent_id is not null"), callers, ["parent_id"], "left", "request_id")
+    edge = F.to_date("began_at").alias("call_date"), or_empty("caller").alias("caller_app"), F.expr("app as callee_app")
+    return calls.groupBy(*edge).agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(F.isnull("caller")).alias("n_orphaned"),
+        F.count_if(F.isnull("ending")).alias("n_unfinished"),
+        F.count_if(F.col("ending.status") >= FAILED_STATUS).alias("n_failed"),
+        F.avg("ending.duration_ms").alias("mean_ms"),
+        F.max("ending.duration_ms").alias("max_ms"),
+    )
+
+
 def sample_logs(entries: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Thin the entries for cheap indexing, adding ``request_id`` and the ``weight`` that undoes the thinning.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from shardlog.streaming.runner import Trigger, start_loads
 
 
 def _is_first_in_chunk(keys: pa.Array) -> pa.Array:
-    return pa.array(~pa.Table.from_struct_array(keys).to_pandas(integer_object_nulls=True).duplicated())
+    numbered = pa.Table.from_struct_array(keys).append_column("row", pa.array(np.arange(len(keys))))
+    is_first = np.zeros(len(keys), bool)
+    is_first[numbered.group_by(list(RECORD_KEY), use_threads=False).aggregate([("row", "min")])["row_min"]] = True
+    return pa.array(is_first)
 
 
 def _thin_out_copies(records: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 Each post depends on the time of the one before, so a topic (a channel and a text) has to be walked
 in order. A flood of one alarm is exactly what this job exists for, so the walk does not see the
-notifications: they are first counted per instant and packed into one row per few seconds, and the
-walk takes one step per such row.
+notifications: they are first counted per instant and packed into one row per *stretch* of a second, and
+the walk takes one step per such row.
+
+Nor does it see a flood's instants. The first time, last time and widest gap of each stretch already tell,
+to within a few instants, when each post can be. Only those instants are opened; the rest are just counted.
 """
 
 from __future__ import annotations
@@ -14,20 +17,25 @@ from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shardlog.functions.times import micros
+from shardlog.functions.times import SECOND, micros
+from shardlog.operators.frames import no_rows, union_all
 from shardlog.operators.routes import notification_routes
 from shardlog.session import ship_package
 from shardlog.sinks.tables import SnapshotTable, Table
 from shardlog.streaming.runner import Trigger, start_loads
-from shardlog.workspace import scratch
+from shardlog.workspace import Scratch, scratch
 
 _TOPIC = ("channel", "message")
-_STRETCH = timedelta(seconds=5)
+_STRETCH = (*_TOPIC, "stretch")
+_MOST_INSTANTS_WITHOUT_FLOOD = 8
+_NEVER = 2**62
+_OPENING_DDL = "channel string, message string, stretch bigint, open_from bigint, open_to bigint"
 _STEP_DDL = "channel string, message string, at_us bigint, n_suppressed bigint, is_post boolean"
 _STEP_TYPE = pa.struct(
     {
@@ -73,6 +81,52 @@ def _walk(chunks: Iterable[pa.RecordBatch], pause_us: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_struct_array(pa.array(steps, _STEP_TYPE))
 
 
+def _openings(stretches: pa.Table, pause_us: int) -> pa.Table:
+    """For each stretch of one topic, the times between which a post can fall in it.
+
+    ``low`` and ``high`` bound each post in turn. The first instant from a given time on is less than its
+    stretch's widest gap away.
+    """
+    stretches = stretches.sort_by("stretch")
+    firsts, lasts, gaps = (stretches[name].to_numpy() for name in ("first_us", "last_us", "widest_gap_us"))
+    posted_us = stretches["at_us"][0].as_py()
+    low = high = firsts[0] if posted_us is None else posted_us + pause_us
+    lows, highs = [], []
+    while low <= lasts[-1]:
+        low = max(low, firsts[lasts.searchsorted(low)])
+        if (n := lasts.searchsorted(high)) < len(lasts):
+            high = firsts[n] if high <= firsts[n] else min(high + gaps[n] - 1, lasts[n])
+        lows.append(low)
+        highs.append(high)
+        low, high = low + pause_us, high + pause_us
+    open_from = np.array([*lows, _NEVER])[np.searchsorted(highs, firsts)]
+    open_to = np.array([-_NEVER, *highs])[np.searchsorted(lows, lasts, side="right")]
+    return stretches.select(_STRETCH).append_column("open_from", [open_from]).append_column("open_to", [open_to])
+
+
+def thin_floods(instants: DataFrame, pauses: DataFrame, pause: timedelta, keep: Scratch) -> DataFrame:
+    """Merge the instants of flooded topics that cannot be posts into at most two rows per stretch."""
+    if instants.groupBy(*_STRETCH).count().where(F.col("count") > _MOST_INSTANTS_WITHOUT_FLOOD).isEmpty():
+        return instants
+    gap = F.col("at_us") - F.lag("at_us").over(Window.partitionBy(*_STRETCH).orderBy("at_us"))
+    summaries = keep(
+        instants.withColumn("gap", F.coalesce(gap, F.lit(0)))
+        .groupBy(*_STRETCH)
+        .agg(
+            F.min("at_us").alias("first_us"),
+            F.max("at_us").alias("last_us"),
+            F.max("gap").alias("widest_gap_us"),
+            (F.count("*") > _MOST_INSTANTS_WITHOUT_FLOOD).alias("is_flood"),
+        )
+    )
+    flooded = summaries.join(summaries.where("is_flood"), list(_TOPIC), "semi").join(pauses, list(_TOPIC), "left")
+    pause_us = micros(pause)
+    openings = flooded.groupBy(*_TOPIC).applyInArrow(lambda topic: _openings(topic, pause_us), _OPENING_DDL)
+    part = F.expr(f"case when at_us < open_from then {-_NEVER} when at_us > open_to then {_NEVER} else at_us end")
+    parts = instants.join(openings, list(_STRETCH), "left").groupBy(*_STRETCH, part)
+    return parts.agg(F.min("at_us").alias("at_us"), F.sum("n").alias("n"))
+
+
 class NotificationThrottle:
     """Appends to ``outbox`` each notification that comes ``pause`` or more after its topic's last post.
 
@@ -99,7 +153,7 @@ class NotificationThrottle:
         with scratch(notifications.sparkSession) as keep:
             per_instant = notifications.groupBy(*_TOPIC, "at_us")
             instants = keep(per_instant.agg(F.count("*").alias("n"), F.min("post").alias("post")))
-            steps = keep(self._walk_topics(instants))
+            steps = keep(self._walk_topics(instants, keep))
             posts = instants.join(steps.where("is_post"), [*_TOPIC, "at_us"]).selectExpr(
                 *_TOPIC, "post.*", "timestamp_micros(at_us) as posted_at", "n_suppressed as n_suppressed_before"
             )
@@ -109,13 +163,11 @@ class NotificationThrottle:
             pauses = steps.where("not is_post").where(is_running | (F.col("n_suppressed") > 0))
             self._pauses.write(pauses.drop("is_post"), load)
 
-    def _walk_topics(self, instants: DataFrame) -> DataFrame:
-        stretch_us = micros(min(_STRETCH, self._pause))
-        stretches = instants.groupBy(*_TOPIC, F.expr(f"at_us - pmod(at_us, {stretch_us}) as stretch")).agg(
-            F.sort_array(F.collect_list(F.struct("at_us", "n"))).alias("arrivals")
-        )
-        rows = stretches.selectExpr("*", "bigint(null) as at_us", "bigint(null) as n_suppressed")
-        if self._pauses.exists():
-            rows = rows.unionByName(self._pauses.read(), allowMissingColumns=True)
+    def _walk_topics(self, instants: DataFrame, keep: Scratch) -> DataFrame:
+        pauses = self._pauses.read() if self._pauses.exists() else no_rows(instants.sparkSession, _STEP_DDL)
+        stretch = F.expr(f"at_us - pmod(at_us, {micros(min(SECOND, self._pause))})")
+        thinned = thin_floods(instants.withColumn("stretch", stretch), pauses, self._pause, keep)
+        arrivals = F.sort_array(F.collect_list(F.struct("at_us", "n"))).alias("arrivals")
+        rows = union_all(thinned.groupBy(*_STRETCH).agg(arrivals), pauses)
         ordered = rows.repartition(*_TOPIC).sortWithinPartitions(*_TOPIC, F.asc_nulls_first("stretch"))
         return ordered.mapInArrow(partial(_walk, pause_us=micros(self._pause)), _STEP_DDL)

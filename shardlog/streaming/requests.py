@@ -1,8 +1,9 @@
 """Pair the begin and end logs of requests on a stream, in whatever order they come.
 
-State is kept per request and period of one timeout's length, not per request, so an id that
-floods the logs is spread over time. A begin can only be ended in its own period or the next, so
-each end also tells the period before it.
+Begins and ends are kept as rows, in a folder per period of their own time, and reduced with ``min``. So
+no entry is ever too late, nothing piles up in a state store, and an id that floods the logs is spread over
+tasks. A micro-batch reads only the periods it touches. An end is filed under every period whose begins it
+could end, which makes each period complete in itself.
 """
 
 from __future__ import annotations
@@ -13,67 +14,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shardlog.functions.times import MINUTE, period_start
+from shardlog.analytics.requests import BEGIN, END
+from shardlog.functions.times import HOUR, MINUTE, period_name
 from shardlog.functions.variants import string_field
-from shardlog.operators.frames import compute_once
+from shardlog.operators.frames import compute_once, union_all
 from shardlog.operators.json_text import ensure_embedded_json, possibly_naming
-from shardlog.sinks.tables import Table
+from shardlog.operators.skew import salted_join
+from shardlog.sinks.tables import MergedTable, PeriodTable
 from shardlog.streaming.runner import Trigger, start_loads
+from shardlog.workspace import scratch
 
-# The titles of the two logs.
-BEGIN = "request-begin"
-END = "request-end"
 
-
-def pair_candidates(entries: DataFrame, timeout: timedelta = MINUTE, horizon: str | None = None) -> DataFrame:
-    """Per request and period with a begin: the earliest ``began_at`` and the ``ended_at`` that fits.
-
-    By default no entry is ever too late. With a ``horizon`` such as ``"1 day"``, the state of
-    periods that far behind the newest entry is dropped, and so are entries for them.
-    """
+def request_marks(entries: DataFrame) -> DataFrame:
+    """``request_id``, ``logged_at`` and ``is_end`` for each timed begin or end log."""
     logs = ensure_embedded_json(possibly_naming(entries, "request_id").where("logged_at is not null"))
     mark = F.struct(string_field("request_id").alias("request_id"), string_field("title").alias("title"))
-    marks = compute_once(logs, "mark", mark).select("logged_at", "mark.*")
-    own_period, limit = period_start("logged_at", timeout), F.lit(timeout)
-    concerned = F.when(F.col("title") == END, F.array(own_period, own_period - limit)).otherwise(F.array(own_period))
-    told = marks.where(f"request_id != '' and title in ('{BEGIN}', '{END}')").withColumn("period", F.explode(concerned))
-    if horizon is not None:
-        told = told.withWatermark("period", horizon)
-    time, is_own = F.col("logged_at"), F.col("period") == own_period
-    periods = told.groupBy("request_id", "period").agg(
-        F.min(F.when(F.col("title") == BEGIN, time)).alias("began_at"),
-        F.collect_set(F.when((F.col("title") == END) & is_own, time)).alias("ends"),
-        F.min(F.when(~is_own, time)).alias("next_end"),
-    )
-    began = F.col("began_at")
-    in_time = F.filter(F.array_append("ends", F.col("next_end")), lambda end: end.between(began, began + limit))
-    return periods.where(began.isNotNull()).select("request_id", "began_at", F.array_min(in_time).alias("ended_at"))
+    marks = compute_once(logs, "mark", mark).where(f"mark.request_id != '' and mark.title in ('{BEGIN}', '{END}')")
+    return marks.selectExpr("mark.request_id", "logged_at", f"mark.title = '{END}' as is_end")
+
+
+def _earliest_pairs(pairs: DataFrame) -> DataFrame:
+    """More logs only move a request's times earlier, so its least pair is the current one."""
+    least = F.min(F.struct("began_at", F.isnull("ended_at").alias("is_open"), "ended_at"))
+    return pairs.groupBy("request_id").agg(least.alias("pair")).select("request_id", "pair.began_at", "pair.ended_at")
 
 
 class RequestPairs:
-    """Keeps a table of requests, each ``finished`` within the timeout or, so far, ``timed_out``."""
+    """Keeps a table of requests, each ``finished`` within the timeout or, so far, ``timed_out``.
 
-    def __init__(self, spark: SparkSession, output: str, timeout: timedelta = MINUTE, horizon: str | None = None):
-        self._output, self._timeout, self._horizon = output, timeout, horizon
-        self._updates = Table(spark, f"{output}/pairs")
+    ``folder_per`` should be somewhat longer than the time that one micro-batch spans, and must not change.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, timeout: timedelta = MINUTE, folder_per: timedelta = HOUR):
+        if folder_per < timeout:
+            raise ValueError("folder_per must be at least the timeout")
+        self._output, self._timeout, self._folder_per = output, timeout, folder_per
+        self._marks = PeriodTable(spark, f"{output}/marks", "period")
+        self.table = MergedTable(spark, f"{output}/pairs", _earliest_pairs)
 
     def start(self, entries: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        """Append the pairs that each micro-batch changes. Nothing stored is ever rewritten."""
-        updates = pair_candidates(entries, self._timeout, self._horizon)
-        return start_loads(updates, self._output, self._updates.write, trigger, output_mode="update")
+        time = F.col("logged_at")
+        earliest_begin = F.when(F.col("is_end"), time - F.lit(self._timeout)).otherwise(time)
+        periods = F.array_distinct(F.array(*(period_name(each, self._folder_per) for each in (earliest_begin, time))))
+        filed = request_marks(entries).withColumn("period", F.explode(periods))
+        return start_loads(filed, self._output, self._pair, trigger)
 
     def pairs(self) -> DataFrame:
-        """One row per request. More logs only move its times earlier, so its least update is current."""
-        current = F.min(F.struct("began_at", F.isnull("ended_at").alias("is_open"), "ended_at"))
-        return (
-            self._updates.read()
-            .groupBy("request_id")
-            .agg(current.alias("pair"))
-            .selectExpr(
-                "request_id",
-                "pair.began_at",
-                "pair.ended_at",
-                "unix_micros(pair.ended_at) - unix_micros(pair.began_at) as elapsed_us",
-                "if(pair.is_open, 'timed_out', 'finished') as state",
-            )
+        """One row per request that has begun."""
+        return self.table.read().selectExpr(
+            "*",
+            "unix_micros(ended_at) - unix_micros(began_at) as elapsed_us",
+            "if(ended_at is null, 'timed_out', 'finished') as state",
         )
+
+    def _pair(self, marks: DataFrame, load: str) -> None:
+        if self.table.has(load):
+            return
+        with scratch(marks.sparkSession) as keep:
+            marks = keep(marks)
+            self._marks.merge(marks, load, lambda rows: rows.distinct())
+            nearby = self._marks.read(load)
+            begins = keep(
+                union_all(nearby.where("not is_end"), marks.selectExpr("request_id", "true as is_touched"))
+                .groupBy("request_id")
+                .agg(F.min("logged_at").alias("began_at"), F.bool_or("is_touched").alias("is_touched"))
+                .where("is_touched and began_at is not null")
+            )
+            ends = nearby.where("is_end").selectExpr("request_id", "logged_at as ended_at")
+            in_time = F.col("ended_at").between(F.col("began_at"), F.col("began_at") + F.lit(self._timeout))
+            ended = salted_join(ends, begins, ["request_id"], "inner", "ended_at").where(in_time)
+            self.table.merge(union_all(begins, ended), load)

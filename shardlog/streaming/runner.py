@@ -15,7 +15,7 @@ from shardlog.workspace import Folder
 
 Trigger = Mapping[str, object] | None
 
-# State of one row per record or request outgrows the executors' heaps, so it is kept on disk.
+# State of one row per record outgrows the executors' heaps, so it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,11 +25,7 @@ _STATE_SETTINGS = {
 
 
 def start_loads(
-    stream: DataFrame,
-    output: str,
-    handle: Callable[[DataFrame, str], None],
-    trigger: Trigger = None,
-    output_mode: str = "append",
+    stream: DataFrame, output: str, handle: Callable[[DataFrame, str], None], trigger: Trigger = None
 ) -> StreamingQuery:
     """Call ``handle(rows, load)`` for each micro-batch, keeping Spark's progress under ``output``.
 
@@ -49,7 +45,7 @@ def start_loads(
     writer = stream.writeStream.foreachBatch(lambda rows, epoch: handle(rows, f"{query_id()}-epoch-{epoch}"))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(outputMode=output_mode, checkpointLocation=progress.path)
+    return writer.start(checkpointLocation=progress.path)
 
 
 def stop_in_order(query: StreamingQuery) -> None:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import random
 import threading
 import time
+from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -16,11 +19,13 @@ from shardlog.sources.tables import stream_files
 from shardlog.streaming.batches import StreamBatcher
 from shardlog.streaming.ingest import start_dedupe, start_ingest
 from shardlog.streaming.metrics import FleetStats, MetricWindows
-from shardlog.streaming.notifications import NotificationThrottle
+from shardlog.streaming.notifications import NotificationThrottle, thin_floods
 from shardlog.streaming.requests import RequestPairs
 from shardlog.streaming.runner import start_loads, stop_in_order
+from shardlog.workspace import scratch
 from tests.odd_tables import ALARM, METRIC
-from tests.support import assert_rows, at, record, routed, write_file
+from tests.plain import incremental
+from tests.support import arrow_table, assert_rows, at, frame, record, routed, write_file
 
 
 @pytest.fixture
@@ -62,11 +67,13 @@ def test_records_pass_once_however_late(spark, feed, output, horizon):
 
 def test_streamed_failures_are_quarantined_once(spark, feed, output):
     rows = [record(1, b"Feb 29 12:00:00 web app: fine"), record(2, b"no header")]
+    rows += [record(f"7\0{n}", b"") for n in range(30)]
     feed(
         "shard_records", lambda records, trigger: start_ingest(records, output, "test", 2024, trigger=trigger), rows * 2
     )
     assert_rows(log_tables(spark, output).read("logs").select("rawlog"), [("fine",)])
-    assert_rows(log_tables(spark, output).read("quarantine").select("error"), [("unparsable",)])
+    quarantine = log_tables(spark, output).read("quarantine")
+    assert_rows(quarantine.select("error"), [("unparsable",)] + [("bad_sequence",)] * 30)
 
 
 def test_batches_stay_open_and_late_messages_are_not_lost(spark, feed, output):
@@ -74,9 +81,7 @@ def test_batches_stay_open_and_late_messages_are_not_lost(spark, feed, output):
         return number, "s", str(number), 0, at(0), "t", b"x" * size
 
     batcher = StreamBatcher(spark, output, BatchLimits(max_count=3, max_bytes=10))
-    feed(
-        "tagged_messages", batcher.start, [copy(2), copy(3)], [copy(1), copy(3), copy(4), copy(5), copy(6, 11), copy(7)]
-    )
+    feed("tagged_messages", batcher.start, [copy(2), copy(3)], [*map(copy, range(1, 6)), copy(6, 11), copy(7)])
     assert_rows(batcher.closed().select("batch_no", "messages.copy_id"), [(1, [2, 3, 4]), (2, [5])])
     assert_rows(batcher.dead_letters().select("copy_id", "reason"), [(1, "out_of_order"), (6, "oversize")])
     assert batcher.closed(batcher.flush(idle_at=at(9))).isEmpty()
@@ -89,10 +94,8 @@ def test_statistics_count_once_and_unknown_categories_are_reported(spark, feed,
         return stat_id, 1, "s", at(seconds), "custom", category, value
 
     fleet = FleetStats(spark, output)
-    first, late = [stat(1, 30, "counter", 5), stat(2, 30, "gauge", 7)], [
-        stat(3, 1, "counter", 2),
-        stat(4, 1, "gauge", 9),
-    ]
+    first = [stat(1, 30, "counter", 5), stat(2, 30, "gauge", 7)]
+    late = [stat(3, 1, "counter", 2), stat(4, 1, "gauge", 9)]
     feed("consumer_stats", fleet.start, first, [*late, stat(5, 90, "Gauge", 1)])
     assert_rows(fleet.minutes.read().where("n_runs > 0").select("category", "total"), [("counter", 7), ("gauge", 7)])
     assert_rows(fleet.unknown.read().select("stat_id"), [(5,)])
@@ -117,13 +120,34 @@ def test_pauses_survive_restarts_and_nothing_is_posted_twice(spark, feed, output
     assert_rows(throttle.outbox.read().select("entry_id", "n_suppressed_before"), [(0, 0), (4, 3)])
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_a_late_begin_revises_its_pair(spark, feed, output, horizon):
+def test_a_flood_is_throttled_as_if_walked_one_by_one(spark, feed, output):
+    draw = random.Random(0)
+    bursts = [start + draw.uniform(0, 4) for start in (0, 298, 599, 905, 1204) for _ in range(200)]
+    times = sorted([*bursts, *(draw.uniform(0, 1800) for _ in range(30))])
+    alarms = [entry(n, seconds, routed(ALARM)) for n, seconds in enumerate(times)]
+    throttle = NotificationThrottle(spark, output)
+    feed("syslog_entries", throttle.start, alarms[:250], alarms[250:])
+    entries = [SimpleNamespace(**row) for row in arrow_table("syslog_entries", alarms).to_pylist()]
+    posts = incremental.stream_throttle_notifications(SimpleNamespace(syslog_entries=entries))
+    assert_rows(throttle.outbox.read().select("entry_id", "n_suppressed_before"), [(p[0], p[-1]) for p in posts])
+
+
+def test_the_walk_sees_few_instants_of_a_flood(spark):
+    flood = spark.range(100_000).selectExpr("'c' as channel", "'m' as message", "id * 997 + id % 13 as at_us", "1L as n")
+    pauses = frame(spark, "channel string, message string, at_us bigint", [])
+    with scratch(spark) as keep:
+        thinned = thin_floods(flood.selectExpr("*", "at_us div 1000000 as stretch"), pauses, timedelta(seconds=9), keep)
+        n_rows, n_notifications = thinned.selectExpr("count(*)", "sum(n)").first()
+    assert n_rows < 200 and n_notifications == 100_000
+
+
+def test_a_late_begin_revises_its_pair_even_in_a_flood_of_ends(spark, feed, output, tiny_slices):
     def mark(request, title, seconds):
-        return entry(seconds, seconds, json.dumps({"title": f"request-{title}", "request_id": request}))
+        return entry(int(seconds * 1000), seconds, json.dumps({"title": f"request-{title}", "request_id": request}))
 
-    requests = RequestPairs(spark, output, horizon=horizon)
+    requests = RequestPairs(spark, output, folder_per=timedelta(minutes=1))
     first = [mark("a", "end", 70), mark("b", "begin", 100), mark("b", "end", 110)]
+    first += [mark("a", "end", start + n / 1000) for start in (9, 70) for n in range(1000)]
     feed("syslog_entries", requests.start, first, [mark("a", "begin", 10), mark("b", "begin", 20)])
     assert_rows(
         requests.pairs(), [("a", at(10), at(70), 60_000_000, "finished"), ("b", at(20), None, None, "timed_out")]
