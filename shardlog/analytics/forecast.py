@@ -1,12 +1,14 @@
 """Forecast a stream's hourly load, to plan its shard count and its consumers' rate limits.
 
-Log traffic follows the time of day, so an hour is forecast from the same hour of the days before,
+Log traffic follows the time of day, so an hour is forecast from the same hour of all days before,
 recent days counting more. After ``hourly_load`` there are at most 24 rows per day of history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlog.analytics.stream_health import record_arrivals
@@ -18,6 +20,9 @@ SHARD_BYTES_PER_SECOND = 1 << 20
 _PEAKS = ("peak_records", "peak_bytes", "peak_shard_records")
 _MEASURES = ("n_records", "n_bytes", *_PEAKS)
 _NORMAL_95TH_PERCENTILE = 1.645
+# A day has real traffic if it has this share of a typical day's records, or records in so many hours.
+_REAL_DAY_SHARE = 0.05
+_REAL_DAY_HOURS = 12
 
 
 def hourly_load(records: DataFrame) -> DataFrame:
@@ -42,33 +47,56 @@ def hourly_load(records: DataFrame) -> DataFrame:
     )
 
 
-def _daily_profile(hours: DataFrame, history_days: int, half_life_days: float) -> DataFrame:
+def _traffic_span(hours: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` hour of the days with real traffic, which stray arrival times do not move."""
+    days = hours.groupBy(F.to_date("hour_start")).agg(
+        F.sum("n_records").alias("n"),
+        F.count("*").alias("n_hours"),
+        F.min("hour_start").alias("first"),
+        F.max("hour_start").alias("last"),
+    )
+    # The typical day is that of the median record, so that any number of nearly empty days cannot lower it.
+    typical = days.agg(F.percentile("n", 0.5, F.col("n"))).scalar()
+    real = days.where((F.col("n") >= _REAL_DAY_SHARE * typical) | (F.col("n_hours") >= _REAL_DAY_HOURS))
+    return real.agg(F.min("first").alias("first"), F.max("last").alias("last")).where("last is not null")
+
+
+def _daily_profile(hours: DataFrame, half_life_days: float, as_of: date | None) -> DataFrame:
     """For each hour of the next day, the mean, variance and peaks of that hour on the days before."""
-    span = hours.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).where("last is not null")
+    if as_of is not None:
+        hours = hours.where(F.to_date("hour_start") <= as_of)
     history = (
-        span.selectExpr("*", "explode(sequence(0, 23)) as hour", "timestamp(date_add(date(last), 1)) as next_day")
-        .selectExpr("*", "next_day + make_dt_interval(0, hour) as target")
-        .selectExpr("*", f"explode(sequence(1, {history_days})) as age")
-        .selectExpr("*", "target - make_dt_interval(age) as hour_start")
+        _traffic_span(hours)
+        .withColumn("today", F.coalesce(F.lit(as_of), F.to_date("last")))
+        .selectExpr("*", "explode(sequence(0, 23)) as hour")
+        .selectExpr("*", "explode(sequence(0, date_diff(last, first))) as age")
+        .selectExpr("*", "date_trunc('day', last) + make_dt_interval(-age, hour) as hour_start")
         .join(hours, "hour_start", "left")
         .selectExpr(
-            "target",
+            "timestamp(today) + make_dt_interval(1, hour) as target",
             f"if(hour_start between first and last, pow(0.5, age / {half_life_days}), null) as weight",
             *(f"if(hour_start between first and last, coalesce({name}, 0), null) as {name}" for name in _MEASURES),
         )
     )
+
+    def variance(name: str) -> Column:
+        spread = f"sum(weight * {name} * {name}) - pow(sum(weight * {name}), 2) / sum(weight)"
+        return F.expr(f"if(count(weight) > 1, ({spread}) / (sum(weight) - sum(weight * weight) / sum(weight)), null)")
+
     return history.groupBy(F.col("target").alias("hour_start")).agg(
         F.expr("sum(weight * n_records) / sum(weight) as records"),
         F.expr("sum(weight * n_bytes) / sum(weight) as bytes"),
-        F.expr("var_samp(n_records) as records_variance"),
-        F.expr("var_samp(n_bytes) as bytes_variance"),
-        F.expr("greatest(count(weight), 1) as n_days"),
+        variance("n_records").alias("records_variance"),
+        variance("n_bytes").alias("bytes_variance"),
+        F.expr("coalesce(pow(sum(weight), 2) / sum(weight * weight), 1) as n_days"),
         *(F.max(name).alias(name) for name in _PEAKS),
     )
 
 
-def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days: float = 7.0) -> DataFrame:
-    """One row for each hour of the day after the last in ``hours``, a result of :func:`hourly_load`.
+def forecast_next_day(hours: DataFrame, half_life_days: float = 7.0, as_of: date | None = None) -> DataFrame:
+    """One row for each hour of the day after ``as_of``, from ``hours``, a result of :func:`hourly_load`.
+
+    ``as_of`` is by default the last day with real traffic. All history up to it counts.
 
     ``forecast_records`` and ``forecast_bytes`` are the expected load. ``high_records`` and
     ``high_bytes`` should hold 19 times in 20, judging by how much the days differed.
@@ -78,7 +106,7 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
     A silent hour counts as no load. An hour of the day that the history doesn't reach is given the
     average of the others.
     """
-    profile = _daily_profile(hours, history_days, half_life_days)
+    profile = _daily_profile(hours, half_life_days, as_of)
     whole_day = Window.partitionBy(F.to_date("hour_start"))
     averaged = ("records", "bytes", *_PEAKS)
     filled = profile.withColumns({name: F.coalesce(name, F.avg(name).over(whole_day)) for name in averaged})
@@ -97,11 +125,12 @@ def forecast_next_day(hours: DataFrame, history_days: int = 28, half_life_days:
 
 
 def backtest_error(hours: DataFrame) -> Column:
-    """How far off the method was on the last day, given only the days before; null with one day.
+    """How far off the method was on the last real day, given only the days before; null with one day.
 
     It is the sum of the hourly errors in records, as a share of that day's records.
     """
-    last_hour = hours.agg(F.max("hour_start")).scalar()
+    span = _traffic_span(hours).select(F.unix_micros("last")).first()
+    last_hour = F.timestamp_micros(F.lit(span[0] if span else 0))
     forecast = forecast_next_day(hours.where(F.col("hour_start") < F.date_trunc("day", last_hour)))
     compared = forecast.where(F.col("hour_start") <= last_hour).join(hours, "hour_start", "left")
     missed = F.sum(F.abs(F.col("forecast_records") - F.coalesce("n_records", F.lit(0))))

@@ -1,9 +1,11 @@
 """Learn the templates behind free-text logs, such as ``no label found for <*>``.
 
 Anything with a digit in it is a variable from the start. Word-valued variables are learned: if
-several lines are equal except for one word, that place is a slot, and it then also takes values of
-a few words. No two lines are ever compared. Each word is grouped under a hash of the rest of its
-line, so the work is linear in the words of the distinct lines.
+several lines are equal except for one word, that place is a slot, and it then takes values of any
+number of words. The same is done once more with whole lines as the items, so a report whose lines
+vary independently is one template and not one per combination.
+
+No two lines are ever compared. Each item is grouped under hashes of what stands before and after it.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ from shardlog.analytics.log_content import log_text
 from shardlog.functions.text import or_empty
 from shardlog.operators.json_text import ensure_embedded_json
 from shardlog.operators.skew import salted_join
-from shardlog.workspace import materialize
+from shardlog.workspace import Scratch, materialize, scratch
 
 SLOT = "<*>"
 
 _WITH_DIGIT = r"(?<![\w.-])[A-Za-z_.-]*+[0-9][\w.-]*+"
-_MAX_SLOT_WORDS = 3
+# So many fixed items identify a template, whatever fills its slot. Fewer must at least match the filling's length.
+_TELLING_CONTEXT = 3
 
 
 def _masked_lines(text: Column) -> Column:
@@ -29,82 +32,96 @@ def _masked_lines(text: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.trim(spaced), " ?\n ?"), ""))
 
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """Each run of ``width`` words from ``place``, with a hash of the line around it as ``context``.
+def _places(sequences: DataFrame) -> DataFrame:
+    """Each item, with the hash and the fixed items of what is ``before`` and ``after`` it.
 
-    Words before the run are hashed with their distance from the line's start and those after it
-    with their distance from its end, so the context doesn't depend on the width. A run takes at
-    most half of its line, or its context would say too little.
+    Earlier items are hashed with their distance from the start and later ones with their distance from
+    the end, so neither hash depends on how much lies between them.
     """
-    words = lines.selectExpr("line_id", "size(words) as n_words", "posexplode(words) as (place, word)")
-    line = Window.partitionBy("line_id").orderBy("place")
-    from_end = F.bit_xor(F.xxhash64("word", F.col("place") - F.col("n_words")))
-    hashed = words.withColumns(
-        {
-            "before": F.bit_xor(F.xxhash64("word", "place")).over(line.rowsBetween(Window.unboundedPreceding, -1)),
-            "after": from_end.over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).bitwiseXOR(
-                from_end.over(line)
-            ),
-        }
-    )
-    afters = F.array(*(F.lead("after", extra).over(line) for extra in range(_MAX_SLOT_WORDS)))
+    items = sequences.selectExpr("id", "size(items) as n_items", "posexplode(items) as (place, item)")
+    items = items.where("n_items > 1").withColumn("n_after", F.expr("n_items - place - 1"))
+    for side, distance in (("before", "place"), ("after", "n_after")):
+        further_out = Window.partitionBy("id").orderBy(distance).rowsBetween(Window.unboundedPreceding, -1)
+        hashed = F.coalesce(F.bit_xor(F.xxhash64("item", distance)).over(further_out), F.lit(0))
+        items = items.withColumns({side: hashed, f"fixed_{side}": F.count_if(F.col("item") != SLOT).over(further_out)})
+    return items
+
+
+def _fillings(places: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The runs of ``width`` items from ``place`` that stand in one of the varying ``contexts``."""
+    openings = contexts.groupBy("before").agg(F.collect_set("n_after").alias("tails")).hint("rebalance")
+    starts = places.join(openings, "before").withColumn("tail", F.explode(F.expr("filter(tails, n -> n <= n_after)")))
+    ends = places.selectExpr("id", "n_after as tail", "after", "fixed_after")
     return (
-        hashed.withColumn("afters", afters)
-        .selectExpr("line_id", "place", "word", "n_words", "before", "posexplode(afters) as (extra, rest)")
-        .where("rest is not null and 2 * (extra + 1) <= n_words")
-        .selectExpr("line_id", "place", "word", "extra + 1 as width", "xxhash64(before, rest) as context")
+        starts.drop("after", "fixed_after")
+        .join(ends, ["id", "tail"])
+        .withColumn("width", F.expr("n_after - tail + 1"))
+        .where(f"if(width = 1, item != '{SLOT}', fixed_before + fixed_after >= least(width, {_TELLING_CONTEXT}))")
+        .join(contexts, ["before", "after"], "semi")
     )
 
 
-def _open_slots(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Turn the ``words`` that vary into slots, unless the new slots would outnumber the words left."""
-    spans = materialize(_spans(lines))
-    varying = (
-        spans.where("width = 1")
-        .groupBy("context")
-        .agg(((F.count_distinct("word") >= min_variants) | F.bool_or(F.col("word") == SLOT)).alias("varies"))
-        .where("varies")
-    )
+def _open_slots(sequences: DataFrame, min_variants: int, n_kept: int, keep: Scratch) -> DataFrame:
+    """Turn the ``items`` that vary into slots, unless the new slots would outnumber the items left."""
+    places = keep(_places(sequences).where(F.col("place") >= n_kept))
+    varies = (F.count_distinct("item") >= min_variants) | F.bool_or(F.col("item") == SLOT)
+    contexts = keep(places.groupBy("before", "after", "n_after").agg(varies.alias("varies")).where("varies"))
     slots = (
-        salted_join(spans, varying, ["context"], "left_semi", "line_id")
-        .selectExpr("line_id", "place", "explode(sequence(place, place + width - 1)) as covered")
-        .groupBy("line_id")
+        _fillings(places, contexts)
+        .selectExpr("id", "place", "explode(sequence(place, place + width - 1)) as covered")
+        .groupBy("id")
         .agg(F.expr("collect_set(place) as starts"), F.expr("collect_set(nullif(covered, place)) as absorbed"))
     )
-    opened = f"""array_compact(transform(words, (word, place) -> case
+    opened = f"""array_compact(transform(items, (item, place) -> case
         when array_contains(absorbed, place) then null
         when array_contains(starts, place) then '{SLOT}'
-        else word
+        else item
         end))"""
-    fixed_after, fixed_before = (f"size(array_remove({name}, '{SLOT}'))" for name in ("opened", "words"))
-    n_new_slots = f"(size(opened) - {fixed_after}) - (size(words) - {fixed_before})"
+    fixed_now, fixed_so_far = (f"size(array_remove({name}, '{SLOT}'))" for name in ("opened", "items"))
+    n_new_slots = f"(size(opened) - {fixed_now}) - (size(items) - {fixed_so_far})"
     return (
-        lines.join(slots, "line_id", "left")
+        sequences.select("id", "items")
+        .join(slots, "id", "left")
         .selectExpr("*", f"{opened} as opened")
-        .selectExpr("line_id", f"if({fixed_after} >= greatest({n_new_slots}, 1), opened, words) as words")
+        .selectExpr("*", f"opened != items and {fixed_now} >= greatest({n_new_slots}, 1) as changed")
+        .selectExpr("id", "if(changed, opened, items) as items", "changed")
     )
 
 
-def mine_log_templates(entries: DataFrame, min_variants: int = 3, passes: int = 2) -> DataFrame:
+def _settle(sequences: DataFrame, min_variants: int, n_kept: int, keep: Scratch) -> DataFrame:
+    """Open slots after the first ``n_kept`` items until none opens. Some show only once others are open.
+
+    Every change leaves fewer items or fewer fixed ones, so this ends.
+    """
+    sequences = keep(sequences)
+    while True:
+        with scratch(sequences.sparkSession) as keep_for_pass:
+            sequences = keep.replace(sequences, _open_slots(sequences, min_variants, n_kept, keep_for_pass))
+        if sequences.where("changed").isEmpty():
+            return sequences
+
+
+def mine_log_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
     """One row per entry: its ``template``, a ``template_id`` that is a hash of it, and ``n_slots``.
 
-    A place becomes a slot where ``min_variants`` different words are seen. Each further pass finds
-    the slots that only show once others are open. A text of several lines has one line of template
-    for each kind of line, so the frames of a stack trace fold into one.
+    A place becomes a slot where ``min_variants`` different words, or kinds of line, are seen. A text of
+    several lines has one line of template for each kind of line, so the frames of a stack trace fold into
+    one. Its first line says what it is about, and never becomes a slot as a whole.
     """
     logs = ensure_embedded_json(entries).select("entry_id", _masked_lines(or_empty(log_text())).alias("lines"))
     logs = materialize(logs.selectExpr("*", r"md5(array_join(lines, '\n')) as shape_id"))
     shapes = logs.dropDuplicates(["shape_id"]).selectExpr("shape_id", "posexplode_outer(lines) as (place, line)")
-    shapes = materialize(shapes.withColumn("line_id", F.md5("line")))
-    lines = shapes.select("line_id", "line").distinct().selectExpr("line_id", "split(line, ' ') as words")
-    for _ in range(passes):
-        lines = materialize(_open_slots(lines, min_variants))
-    in_order = "sort_array(collect_list(struct(place, array_join(words, ' ') as line))).line"
-    templates = (
-        shapes.join(lines, "line_id", "left")
-        .groupBy("shape_id")
-        .agg(F.expr(rf"array_join(array_distinct({in_order}), '\n') as template"))
-        .selectExpr("*", "xxhash64(template) as template_id", r"regexp_count(template, r'<\*>') as n_slots")
+    with scratch(entries.sparkSession) as keep:
+        shapes = keep(shapes.withColumn("id", F.md5("line")))
+        words = shapes.select("id", "line").distinct().selectExpr("id", "split(line, ' ') as items")
+        in_order = "sort_array(collect_list(struct(place, array_join(items, ' ') as line))).line"
+        lines = (
+            shapes.join(_settle(words, min_variants, 0, keep), "id", "left")
+            .groupBy(F.col("shape_id").alias("id"))
+            .agg(F.expr(f"array_distinct(array_compact({in_order})) as items"))
+        )
+        settled = _settle(lines, min_variants, 1, keep)
+        templates = materialize(settled.selectExpr("id as shape_id", r"array_join(items, '\n') as template"))
+    return salted_join(logs.drop("lines"), templates, ["shape_id"], "inner", "entry_id").selectExpr(
+        "entry_id", "xxhash64(template) as template_id", "template", r"regexp_count(template, r'<\*>') as n_slots"
     )
-    assigned = salted_join(logs.drop("lines"), templates, ["shape_id"], "inner", "entry_id")
-    return assigned.select("entry_id", "template_id", "template", "n_slots")

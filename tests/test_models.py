@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from datetime import date
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -33,6 +34,18 @@ def test_templates_are_recovered(spark):
     assert_rows(mined.select("entry_id", "template"), enumerate(cases.values()))
 
 
+def test_multi_line_reports_are_neither_splintered_nor_merged(spark):
+    users = ["user: ada from home", "user: bo", "user: cy on pool a\nsession 4", "by the nightly job"]
+    statements = ["select all from parcels", "update slots\nwhere id is 3", "commit", "delete every old label now"]
+    report = "slow query\nbegan {}\ntook {} s\n{}\nset time {}\n{}"
+    cases = {report.format(1, 2, user, 3, text): report.format(*["<*>"] * 5) for user, text in product(users, statements)}
+    cases |= {f"{fault}\nat main.run:7": f"{fault}\nat main.run:<*>" for fault in ("disk full", "no such key", "denied")}
+    places = ["Norrvale", "Ulm", "Añil", "the far end of the old road past the mill by the fen"]
+    cases |= {f"no route found for {place}": "no route found for <*>" for place in places}
+    mined = mine_log_templates(frame(spark, ENTRIES, enumerate(cases)))
+    assert_rows(mined.select("entry_id", "template"), enumerate(cases.values()))
+
+
 def test_a_saved_level_model_scores_new_logs(spark, tmp_path):
     draw = random.Random(1)
     wordings = {"info": "parcel {} stored", "warning": "retrying parcel {}", "critical": "out of memory at block {}"}
@@ -62,6 +75,15 @@ def test_the_forecast_is_close_to_a_held_out_day(spark):
     assert {guess[6] for guess in forecast} == {1, 2, 3, 4, 5}
 
 
+def test_stray_arrivals_do_not_move_the_forecast_and_old_history_counts(spark):
+    hours = [(at((12 + hour) * 3600), 400 if hour < 24 * 10 else 100, 9, 1, 1, 1) for hour in range(24 * 50)]
+    strays = [(at(days * 86_400), 1, 9, 1, 1, 1) for days in (-9000, 90, 91)]
+    forecast = forecast_next_day(frame(spark, HOURS, hours + strays), half_life_days=1e12)
+    assert_rows(forecast.select("hour_start", "forecast_records"), [(at((1212 + n) * 3600), 160.0) for n in range(24)])
+    earlier = forecast_next_day(frame(spark, HOURS, hours), as_of=date(2024, 3, 5))
+    assert_rows(earlier.selectExpr("date(hour_start)", "forecast_records"), [(date(2024, 3, 6), 400.0)] * 24)
+
+
 def test_the_forecast_tells_silent_hours_from_unseen_ones(spark):
     forecast = forecast_next_day(frame(spark, HOURS, [(at(0), 30, 30, 1, 1, 1), (at(7200), 60, 60, 1, 1, 1)]))
     by_hour = {row[0].hour: row[1] for row in tuples(forecast)}
