@@ -13,6 +13,7 @@ from shardlog.functions.variants import string_field
 from shardlog.operators.decode import DATABASE_HOST, extract_slowquery_users
 from shardlog.operators.frames import compute_once
 from shardlog.operators.ordering import OrderedGroups, Running, row_number
+from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize
 
 _QUERY_TIME = r"# Query_time: ([0-9]+\.[0-9]+)"
@@ -105,13 +106,18 @@ def search_logs_with_context(entries: DataFrame, phrase: str, context: int = 2)
     A writer is a host and program. Each entry within ``context`` places of a hit appears once, with
     its ``distance`` from the nearest, ``hit_entry_id``; the earlier hit wins a tie.
     """
+    chosen = as_lookup(materialize(hits_and_neighbours(entries, phrase, context)))
+    return entries.join(chosen, "entry_id").select("entry_id", "hit_entry_id", "distance", "logged_at", "rawlog")
+
+
+def hits_and_neighbours(entries: DataFrame, phrase: str, context: int = 2) -> DataFrame:
+    """The ids and distances of :func:`search_logs_with_context`, for which no text is shuffled or sorted."""
     literal = "".join(f"\\x{{{ord(character):x}}}" for character in phrase)
     lines = entries.where("logged_at is not null").select(
         or_empty("hostname").alias("hostname"),
         or_empty("programname").alias("programname"),
         "logged_at",
         "entry_id",
-        "rawlog",
         F.col("rawlog").rlike(f"(?i){literal}").alias("is_hit"),
     )
     reach = max(context, 1)
@@ -126,5 +132,5 @@ def search_logs_with_context(entries: DataFrame, phrase: str, context: int = 2)
         near.rows.withColumn("hit", nearest)
         .withColumn("distance", F.expr("abs(hit.place - place)"))
         .where(F.col("distance") <= context)
-        .selectExpr("entry_id", "hit.entry_id as hit_entry_id", "int(distance) as distance", "logged_at", "rawlog")
+        .selectExpr("entry_id", "hit.entry_id as hit_entry_id", "int(distance) as distance")
     )

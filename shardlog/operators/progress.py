@@ -7,20 +7,24 @@ once in position order, where a running sum tells how many ranges are open.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlog.functions.positions import position
+from shardlog.functions.times import MINUTE, micros
 from shardlog.operators.batching import QUEUE, queued_messages
 from shardlog.operators.frames import explode_range, union_all
-from shardlog.operators.ordering import OrderedGroups, running_sum
+from shardlog.operators.ordering import OrderedGroups, running_max, running_sum
 from shardlog.operators.packing import BatchLimits
 from shardlog.operators.records import with_position
-from shardlog.operators.skew import as_lookup
-from shardlog.workspace import materialize
+from shardlog.operators.skew import as_lookup, salted_join
+from shardlog.workspace import materialize, scratch
 
 # The order of things at one position. Ranges include their ends.
 _OPENS, _MESSAGE, _CLOSES = -1, 0, 1
+_NEVER = 2**63 - 1
 
 
 def _sweep(tagged: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -94,6 +98,48 @@ def _earliest_sends(segments: DataFrame) -> DataFrame:
     return covered.groupBy(*QUEUE, "segment").agg(F.min("sent_us").alias("sent_us"))
 
 
+def checkpoint_history(
+    tagged: DataFrame, receipts: DataFrame, period: timedelta = MINUTE, max_bytes: int = BatchLimits.max_bytes
+) -> DataFrame:
+    """The checkpoints that each shard would have stored once per ``period``: one row whenever it advances.
+
+    A message settles with the earliest send that covers it, and an oversize one when it is queued. A
+    checkpoint is the largest position up to which all had settled. ``n_passed`` counts the messages that it
+    newly covers, and ``n_ahead`` the settled ones beyond it, which a crash would repeat.
+    """
+    step = micros(period)
+    if step < 1:
+        raise ValueError("the period must be positive")
+    settled_us = f"if(n_bytes > {max_bytes}, time_us, sent_us)"
+    tick = F.expr(f"coalesce({settled_us} + pmod(-{settled_us}, {step}), {_NEVER}) as tick")
+    with scratch(tagged.sparkSession) as keep:
+        swept = keep(_sweep(tagged, receipts))
+        ends = swept.where(F.col("phase") != _MESSAGE).withColumnsRenamed({"id": "receipt_id", "time_us": "sent_us"})
+        messages = swept.where(F.col("phase") == _MESSAGE)
+        timed = salted_join(messages, _earliest_sends(ends), [*QUEUE, "segment"], "left", "id")
+        settled = materialize(timed.groupBy("shard_id", "position", tick).count())
+    # Within a position the latest tick comes first, so that all its messages are passed together.
+    shards = OrderedGroups.of(settled.withColumn("lateness", -F.col("tick")), ["shard_id"], ["position", "lateness"])
+    both_ticks = "stack(2, tick, null, count, 0L, passed_tick, position, -count, count) as (tick, mark, ahead, passed)"
+    changes = shards.scan(passed_tick=running_max(F.col("tick"))).rows.selectExpr("shard_id", both_ticks)
+    so_far = Window.partitionBy("shard_id").orderBy("tick")
+    return (
+        changes.where(F.col("tick") != _NEVER)
+        .groupBy("shard_id", "tick")
+        .agg(F.max("mark").alias("mark"), F.sum("passed").alias("n_passed"), F.sum("ahead").alias("ahead"))
+        .withColumn("n_ahead", F.sum("ahead").over(so_far))
+        .where("n_passed > 0")
+        .selectExpr(
+            "shard_id",
+            "timestamp_micros(tick) as checkpoint_at",
+            "mark.sequence as checkpoint_sequence",
+            "mark.sub as checkpoint_sub",
+            "n_passed",
+            "n_ahead",
+        )
+    )
+
+
 def delivery_latency(tagged: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per tag, how many messages were never sent or sent again, and how long the others waited.
 

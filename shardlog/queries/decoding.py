@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardlog.operators import decode, headers, json_text
 from shardlog.operators.decode import CONTAINER_COLUMNS, LOG_COLUMNS
 from shardlog.plans import ingest
-from shardlog.queries.capture import ENV, YEAR, decoded_lines, entries, unparsed
+from shardlog.queries.capture import ENV, YEAR, decoded_lines, entries
 from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
 
@@ -21,8 +21,8 @@ def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON object in each log body, and the text around it."""
-    return json_text.extract_embedded_json(entries(spark, data_dir)).selectExpr(
-        "entry_id", "has_json", "prefix", "postfix", "n_fields", "to_json(fields) as fields_json"
+    return json_text.extract_embedded_json(entries(spark, data_dir)).select(
+        "entry_id", "has_json", "prefix", "postfix", "n_fields", json_text.fields_json().alias("fields_json")
     )
 
 
@@ -46,12 +46,12 @@ def add_container_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structured logs from the syslog lines."""
-    return decode.decode_syslog(unparsed(spark, data_dir, "log_lines"), ENV, YEAR).select("line_id", *LOG_COLUMNS)
+    return decode.decode_syslog(read_table(spark, data_dir, "log_lines"), ENV, YEAR).select("line_id", *LOG_COLUMNS)
 
 
 def decode_fluentbit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structured logs from the Fluent Bit envelopes, with a reason for each one refused."""
-    return decode.decode_fluentbit(unparsed(spark, data_dir, "log_lines"), ENV).select(
+    return decode.decode_fluentbit(read_table(spark, data_dir, "log_lines"), ENV).select(
         "line_id", "logged_at", "hostname", "rawlog", "decoder_msg_type", "env", *CONTAINER_COLUMNS, "error"
     )
 

@@ -9,7 +9,7 @@ from shardlog.functions.payloads import byte_length, or_no_bytes
 from shardlog.operators import batching, progress, stats, transform
 from shardlog.operators.batching import QUEUE
 from shardlog.plans import delivery as delivery_jobs
-from shardlog.queries.capture import SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR, unparsed
+from shardlog.queries.capture import SINK_MESSAGE_LIMIT, WHOLE_TABLE, YEAR
 from shardlog.sinks.batch_sinks import FolderSink
 from shardlog.sources.tables import read_table
 from shardlog.workspace import work_folder
@@ -25,7 +25,7 @@ def _with_digest(rows: DataFrame) -> DataFrame:
 
 def process_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the transform that tags logs with their metric series makes of each line."""
-    messages = _as_messages(unparsed(spark, data_dir, "log_lines"))
+    messages = _as_messages(read_table(spark, data_dir, "log_lines"))
     processed = transform.process_messages(messages, transform.tag_by_series(YEAR))
     return processed.selectExpr(
         "line_id",
@@ -44,19 +44,6 @@ def tag_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed.selectExpr("line_id", "outcome", "tags[0] as tag", "string(msg) as msg")
 
 
-def compress_for_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a transform written in Python, which deflates messages for a relay, makes of each line."""
-    deflate = transform.python_transform(transform.deflate_for_relay)
-    return transform.process_messages(_as_messages(unparsed(spark, data_dir, "log_lines")), deflate).selectExpr(
-        "line_id",
-        "outcome",
-        "tags[0] as tag",
-        "bigint(octet_length(message)) as n_bytes",
-        "bigint(octet_length(msg)) as relay_bytes",
-        "base64(msg) as data_b64",
-    )
-
-
 def split_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sets of accepted, ignored and failed messages, together."""
     processed = read_table(spark, data_dir, "processed_messages")
@@ -132,6 +119,13 @@ def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def checkpoint_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's checkpoints at a period of one minute, with what a crash at each would repeat."""
+    return progress.checkpoint_history(
+        read_table(spark, data_dir, "tagged_messages"), read_table(spark, data_dir, "send_receipts")
+    )
+
+
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag, how long messages waited for a sink, and how many were sent twice or never."""
     return progress.delivery_latency(

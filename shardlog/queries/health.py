@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import forecast, log_health, stream_health
-from shardlog.queries.capture import YEAR, decoded_lines, unparsed
+from shardlog.queries.capture import YEAR, decoded_lines
 from shardlog.sources.tables import read_table
 from shardlog.workspace import materialize
 
@@ -28,12 +28,12 @@ def unbundling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each shard's consumer was behind per hour, and how many checkpoints were refused."""
-    return stream_health.consumer_lag_report(unparsed(spark, data_dir, "shard_actions"))
+    return stream_health.consumer_lag_report(read_table(spark, data_dir, "shard_actions"))
 
 
 def consumer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session of a shard's consumer, how it ended, and the records it read but never checkpointed."""
-    return stream_health.consumer_sessions(unparsed(spark, data_dir, "shard_actions"))
+    return stream_health.consumer_sessions(read_table(spark, data_dir, "shard_actions"))
 
 
 def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def sink_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of lines that fail to decode, per shard, day and reason."""
-    return log_health.decode_failure_report(unparsed(spark, data_dir, "log_lines"), YEAR)
+    return log_health.decode_failure_report(read_table(spark, data_dir, "log_lines"), YEAR)
 
 
 def log_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

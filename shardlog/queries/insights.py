@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import log_content, requests, templates
+from shardlog.operators.decode import decode_logs
+from shardlog.operators.json_text import possibly_naming
 from shardlog.plans.learning import learn_log_levels
-from shardlog.queries.capture import WHOLE_TABLE, decoded_lines, entries
+from shardlog.queries.capture import WHOLE_TABLE, YEAR, decoded_lines, entries
 from shardlog.sinks.tables import Table
 from shardlog.sources.tables import read_table
 from shardlog.workspace import work_folder
@@ -42,6 +44,12 @@ def request_call_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_call_trees(entries(spark, data_dir))
 
 
+def service_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines: which app calls which each day, with the calls' volume, failures and duration."""
+    lines = possibly_naming(read_table(spark, data_dir, "log_lines"), "request_id", "raw_line")
+    return requests.service_dependencies(decode_logs(lines, year=YEAR))
+
+
 def sample_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sample of about a tenth of the logs, with every error and with whole requests."""
     table = Table(spark, work_folder(spark, "sample"))

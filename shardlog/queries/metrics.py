@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.analytics import metrics
-from shardlog.queries.capture import YEAR, entries, unparsed
+from shardlog.queries.capture import YEAR, entries
+from shardlog.sources.tables import read_table
 
 
 def app_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines: the metric events that each app emitted per series, and their total value."""
-    return metrics.app_series_totals(unparsed(spark, data_dir, "log_lines"), YEAR)
+    return metrics.app_series_totals(read_table(spark, data_dir, "log_lines"), YEAR)
 
 
 def metric_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

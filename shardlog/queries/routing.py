@@ -8,8 +8,8 @@ from shardlog.analytics import routing as reports
 from shardlog.operators import routes
 from shardlog.plans import routing as routing_jobs
 from shardlog.plans.ingest import MESSAGE_KEY
-from shardlog.queries.capture import WHOLE_TABLE, YEAR, entries, unparsed
-from shardlog.sources.tables import table_path
+from shardlog.queries.capture import WHOLE_TABLE, YEAR, entries
+from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
 
 _ROUTE = ("entry_id", "route_idx")
@@ -74,16 +74,10 @@ def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_analytics_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics events, read back from the JSON files written per series and day."""
-    lines = unparsed(spark, data_dir, "log_lines")
+    lines = read_table(spark, data_dir, "log_lines")
     tables = routing_jobs.export_analytics_events(lines, work_folder(spark, "export"), WHOLE_TABLE, YEAR)
-    return tables.read("events").selectExpr(
-        "series",
-        "line_id",
-        "log_date",
-        "logged_at",
-        "container_app",
-        "size(event) as n_fields",
-        "to_json(event) as event_json",
+    return routing_jobs.read_exported_events(tables).select(
+        "series", "line_id", "log_date", "logged_at", "container_app", "n_fields", "event_json"
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardlog.session import configure
-from shardlog.workspace import Folder
 
 SCHEMAS = {
     "shard_records": """
@@ -40,11 +39,6 @@ SCHEMAS = {
 
 MAX_BYTES_PER_TRIGGER = 8 << 30
 
-# Spark gives a scan task at least this much input, however many cores are idle.
-_BYTES_PER_SCAN_TASK = 4 << 20
-# Compressed logs expand tenfold or more, so this much is already worth a task of its own.
-BYTES_PER_PARSE_TASK = 128 << 10
-
 
 def read_files(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """Read the files under ``path`` with the schema of ``table``."""
@@ -56,20 +50,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, table), table)
 
 
-def read_to_parse(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """:func:`read_files` for a job whose parsing costs far more than the scan.
-
-    An input too small to give every core a scan task is spread over them. Larger ones are never shuffled.
-    """
-    rows = read_files(spark, path, table, file_format)
-    n_bytes = Folder(spark, path).size()
-    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_PARSE_TASK)
-    if n_tasks < 2 * (1 + n_bytes // _BYTES_PER_SCAN_TASK):
-        return rows
-    # In every table, the first two columns include an id or a sequence number.
-    return rows.repartition(n_tasks, *rows.columns[:2])
-
-
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from statistics import fmean
 from types import SimpleNamespace
 
-from tests.plain import digest, grouped, is_number, logs, md5, minute, position, record_key, unique
+from tests.plain import MICROSECOND, digest, grouped, is_number, logs, md5, minute, position, record_key, unique
 
 MAX_COUNT, MAX_BYTES, IDLE = 500, 4_194_304, timedelta(seconds=10)
 SINK_LIMIT = 1024
@@ -187,6 +187,19 @@ def delivery_progress(tables):
         yield shard, len(rows), len(pending), *((str(safe[0]), safe[1]) if safe else (None, None))
 
 
+def checkpoint_history(tables):
+    for shard, rows in grouped(_coverage(tables), lambda pair: pair[0].shard_id).items():
+        times = [row.queued_at if len(content(row)) > MAX_BYTES else min(sends, default=None) for row, sends in rows]
+        places, n_before = [position(row) for row, _ in rows], 0
+        for tick in sorted({minute(time - MICROSECOND) + timedelta(minutes=1) for time in times if time}):
+            unsettled = [place for place, time in zip(places, times) if not time or time > tick]
+            limit = min(unsettled, default=(float("inf"), 0))
+            if len(passed := [place for place in places if place < limit]) > n_before:
+                n_ahead = len(places) - len(unsettled) - len(passed)
+                yield shard, tick, str(max(passed)[0]), max(passed)[1], len(passed) - n_before, n_ahead
+                n_before = len(passed)
+
+
 def delivery_latency(tables):
     for tag, rows in grouped(_coverage(tables), lambda pair: pair[0].tag).items():
         waits = [(min(sends) - row.queued_at).total_seconds() for row, sends in rows if sends]

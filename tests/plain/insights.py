@@ -24,9 +24,8 @@ def app_error_rates(tables):
         }
         for start, flags in hours.items():
             prior = [flag for back in range(1, 25) for flag in hours.get(start - timedelta(hours=back), [])]
-            yield *app, start, len(
-                flags
-            ), sum(flags), sum(flags) / len(flags), sum(prior) / len(prior) if prior else None
+            prior_rate = sum(prior) / len(prior) if prior else None
+            yield *app, start, len(flags), sum(flags), sum(flags) / len(flags), prior_rate
 
 
 def frequent_log_messages(tables):
@@ -75,6 +74,24 @@ def function_invocations(tables):
         yield *key, len(rows), sum(len(row[3].encode()) for row in rows), instant(rows[0][1]), rows[-1][1] - rows[0][1]
 
 
+def service_dependencies(tables):
+    ordered = [log for _, log in sorted(logs.decoded_lines(tables), key=lambda p: (p[1].logged_at, p[0].line_id))]
+    requests = dict(grouped(ordered, lambda log: logs.string(log.fields.get("request_id"))))
+    calls = []
+    for request, found in requests.items():
+        parent = next(filter(None, (logs.string(log.fields.get("parent_id")) for log in found)), None)
+        if request and parent:
+            caller = parent in requests and requests[parent][0].container_app or ""
+            end = next((log.fields for log in found if log.fields.get("title") == "request-end"), None)
+            calls.append(((found[0].logged_at.date(), caller, found[0].container_app or ""), parent, end))
+    for key, rows in grouped(calls, lambda call: call[0]).items():
+        ends = [end for _, _, end in rows if end]
+        times = [time for end in ends if (time := logs.number(end.get("duration_ms"))) is not None]
+        counts = len(rows), sum(row[1] not in requests for row in rows), len(rows) - len(ends)
+        n_failed = sum((logs.number(end.get("status")) or 0) >= 500 for end in ends)
+        yield *key, *counts, n_failed, sum(times) / len(times) if times else None, max(times, default=None)
+
+
 def request_call_trees(tables):
     parents = {}
     for request, entries in grouped(filter(request_id, tables.syslog_entries), request_id).items():

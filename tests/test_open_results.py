@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import base64
 import math
-import zlib
 from collections import Counter
 from datetime import timedelta
 
@@ -40,20 +38,6 @@ def test_the_tail_delivers_what_comes_after_its_start(tables, rows):
         assert int(checkpoint) == marks[shard][0]
 
 
-@pytest.mark.parametrize("query", ["compress_for_relay"])
-def test_relayed_messages_inflate_to_the_original(tables, rows):
-    rows = {row[0]: row[1:] for row in rows}
-    assert len(rows) == len(tables.log_lines)
-    for line in tables.log_lines:
-        outcome, tag, n_bytes, relay_bytes, data_b64 = rows[line.line_id]
-        if not line.raw_line:
-            assert (outcome, tag, data_b64) == ("ignored", None, None)
-            continue
-        relayed = base64.b64decode(data_b64)
-        assert zlib.decompress(relayed) == line.raw_line.encode()
-        assert (tag, n_bytes, relay_bytes) == (f"relay-{line.shard_id}", len(line.raw_line.encode()), len(relayed))
-
-
 @pytest.mark.parametrize("query", ["metric_percentiles"])
 def test_percentiles_are_within_their_rank_error(tables, rows):
     days = metrics.daily_values(tables)
@@ -126,6 +110,10 @@ def test_every_log_gets_one_template(tables, rows):
     assert sorted(row[0] for row in rows) == sorted(entry.entry_id for entry in tables.syslog_entries)
     assert len({row[1] for row in rows}) == len({row[2] for row in rows}) < len(rows) / 5
     assert all(n_slots == template.count("<*>") for _, _, template, n_slots in rows)
+    templates = {entry_id: template for entry_id, _, template, _ in rows}
+    assert max(Counter(templates.values()).values()) < len(rows) / 2
+    reports = {templates[e.entry_id] for e in tables.syslog_entries if (e.rawlog or "").startswith("# Time:")}
+    assert len(reports) <= 3 and all(template.startswith("# Time: <*>") for template in reports)
 
 
 @pytest.mark.parametrize("query", ["forecast_shard_load"])

@@ -7,15 +7,23 @@ import re
 
 import pytest
 
+from shardlog.analytics.log_content import hits_and_neighbours
+from shardlog.operators import batching, delivery
 from shardlog.plans.ingest import decode_records
 from shardlog.queries.catalog import QUERIES
+from shardlog.sinks.batch_sinks import Sink
 from shardlog.sources.tables import read_table
 
 
 @pytest.fixture
-def plan(spark, capsys):
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def plan(spark, capsys, data_dir):
     def explained(name):
-        QUERIES[name](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).explain("formatted")
+        QUERIES[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -63,13 +71,30 @@ def test_jobs_about_positions_read_no_payload(plan, name):
     assert not re.search(r"ReadSchema:.*data_b64", plan(name))
 
 
-@pytest.mark.parametrize(
-    "name", ["order_records", "assign_idle_sessions", "assign_batches", "search_logs_with_context"]
-)
+@pytest.mark.parametrize("name", ["order_records", "assign_idle_sessions", "assign_batches"])
 def test_ordered_jobs_shuffle_once(plan, name):
     assert nodes(plan(name), "Exchange") == 1
 
 
+def nodes_given(text, name, column):
+    return len(re.findall(rf"^\(\d+\) {name}\nInput .*\b{column}#", text, re.MULTILINE))
+
+
+def test_sliced_messages_are_shuffled_once_and_enter_python_once(spark, capsys, data_dir, tiny_slices):
+    packed = batching.pack_tagged(read_table(spark, data_dir, "tagged_messages"))
+    delivery.deliver_batches(packed, Sink()).explain("formatted")
+    text = capsys.readouterr().out
+    assert nodes(text, "MapInArrow") == 3 and nodes_given(text, "MapInArrow", "(?:msg|messages)") == 1
+    assert nodes_given(text, "Exchange", "msg") == 1
+
+
+def test_a_sliced_search_shuffles_no_text(spark, capsys, plan, data_dir, tiny_slices):
+    assert nodes(plan("search_logs_with_context"), "Exchange") == 0
+    hits_and_neighbours(read_table(spark, data_dir, "syslog_entries"), "timed out").explain("formatted")
+    text = capsys.readouterr().out
+    assert nodes_given(text, "Exchange", "is_hit") > 0 == nodes_given(text, "Exchange", "rawlog")
+
+
 @pytest.mark.parametrize("dropped", [(), ("fields", "embedded")])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, capsys, dropped):
     records = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "shard_records")
