@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with scratch(configure(links.sparkSession)) as keep:
         edges = keep(downhill.distinct())
         while not _are_stars(edges):
-            edges = keep(_small_star(keep(_large_star(edges))))
+            for step in (_large_star, _small_star):
+                edges = keep.replace(edges, step(edges))
         return materialize(edges)
 
 

@@ -12,7 +12,7 @@ a smaller ring and the same principle deals them into smaller buckets. No link i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shardlog.llm.arrays import scramble, whole_groups
 from shardlog.llm.tasks import prepare
 from shardlog.operators.frames import union_all
+from shardlog.workspace import Scratch
 
 MAX_BUCKET_SIZE = 2048
 
@@ -75,7 +76,7 @@ class Pigeonring:
         """The differences allowed in chains of one, two and more segments."""
         return [length * self.max_distance // self.n_segments for length in range(1, self.n_segments + 1)]
 
-    def links(self, fingerprints: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def links(self, fingerprints: DataFrame, keep: Scratch) -> DataFrame:
         """Pairs of the distinct values of ``fingerprint`` that connect exactly what all near pairs connect.
 
         Each bucket gives a spanning forest, so there are fewer pairs than bucket entries. ``keep``

@@ -6,7 +6,6 @@ Windows are compared by their words, never by a hash alone. See ``super_kmers``
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,7 @@ from shardlog.llm.columns import WORD, identity, whole_text, words_of
 from shardlog.llm.super_kmers import COMMON, REPEATED, RUNS, Partitioner, count_phrases, settle_buckets
 from shardlog.llm.tasks import prepare, short_lived_shuffles
 from shardlog.operators.frames import compute_once
-from shardlog.workspace import materialize, scratch
+from shardlog.workspace import Scratch, materialize, scratch
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
@@ -92,7 +91,7 @@ def _fit_partitioner(sample: DataFrame, window_words: int, minimiser_words: int)
     return Partitioner(window_words, minimiser_words, codebook.Codebook(listed), frequent.to_numpy().view(np.uint64))
 
 
-def _repeated_runs(texts: DataFrame, partitioner: Partitioner, keep: Callable[..., DataFrame]) -> DataFrame:
+def _repeated_runs(texts: DataFrame, partitioner: Partitioner, keep: Scratch) -> DataFrame:
     """``doc``, ``version``, ``start`` and ``n_repeated`` for runs of windows that repeat earlier ones."""
     shared = texts.sparkSession.sparkContext.broadcast(partitioner)
     dealt = texts.mapInArrow(lambda batches: shared.value.deal(batches), RUNS)

@@ -31,7 +31,7 @@ from shardlog.llm.columns import identity, whole_text
 from shardlog.llm.framing import CorruptRecordError, frame, unframe
 from shardlog.llm.tasks import prepare
 from shardlog.llm.tokens import Encoding
-from shardlog.workspace import Folder, open_on_executor
+from shardlog.workspace import folder_for_executors, open_on_executor
 
 FILE_BYTES = 256 << 20
 
@@ -48,7 +48,7 @@ def write_token_records(docs: DataFrame, path: str, encoding: Encoding, file_byt
     ordered by a hash of their text, and null ids come last. Other columns are ignored. No rows give an
     empty index.
     """
-    folder = Folder(docs.sparkSession, path)
+    folder = folder_for_executors(docs.sparkSession, path)
     folder.create("records")
     texts = docs.select(*identity(), F.col("doc_id").cast("bigint"), "text")
     ordered = texts.repartitionByRange("doc", "version").sortWithinPartitions("doc", "version")
@@ -79,7 +79,7 @@ def fetch_records(index: DataFrame, path: str) -> DataFrame:
     The columns are ``doc_id``, ``file``, ``offset``, ``n_tokens`` and ``token_bytes``, which holds the ids
     as little-endian unsigned 32-bit integers. A damaged or cut record fails the job.
     """
-    folder = f"{Folder(prepare(index.sparkSession), path).path}/records"
+    folder = f"{folder_for_executors(prepare(index.sparkSession), path).path}/records"
     return index.select("file", "offset", "n_bytes").mapInArrow(partial(_fetch, folder=folder), _RECORDS)
 
 

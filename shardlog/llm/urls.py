@@ -84,4 +84,5 @@ def _without_dot_segments(path: Column) -> Column:
         parent = F.regexp_replace(done, r"/[^/]*+\z", "")
         return F.when(segment == ".", done).when(segment == "..", parent).otherwise(F.concat(done, F.lit("/"), segment))
 
-    return F.aggregate(F.split(F.regexp_replace(path, "^/", ""), "/"), F.lit(""), step)
+    segments = F.split(F.regexp_replace(path, "^/", ""), "/")
+    return F.when(path.startswith("/") & ~path.contains("/."), path).otherwise(F.aggregate(segments, F.lit(""), step))
