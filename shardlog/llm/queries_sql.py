@@ -1,4 +1,20 @@
-"""DuckDB SQL for the parts of two queries that SQL can state: all but the verdicts of their methods."""
+"""DuckDB SQL for the tests: what two queries return, and two more but for the verdicts of their methods."""
+
+REPEATED_SUBSTRINGS = r"""
+    with split as (select doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') as words from documents),
+    placed as (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split),
+    windowed as (
+        select *, string_agg(word, ' ') over ahead as phrase, count(*) over ahead = 20 as is_whole
+        from placed window ahead as (partition by doc_id order by place rows between current row and 19 following)),
+    judged as (
+        select *, is_whole and row_number() over (partition by phrase order by doc_id, place) > 1 as is_later
+        from windowed),
+    covered as (
+        select *, bool_or(is_later) over (partition by doc_id order by place rows 19 preceding) as is_removed
+        from judged)
+    select doc_id, count(word) as n_words, count(*) filter (is_removed) as n_removed,
+        sha256(coalesce(string_agg(word, ' ' order by place) filter (not is_removed), '')) as kept_sha256
+    from documents left join covered using (doc_id) group by doc_id"""
 
 URL_RULE_MATCHES = """
     with rules(verdict, domain, prefix) as (values

@@ -6,17 +6,18 @@ import hashlib
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shardlog.llm import arrays, queries
+from shardlog.llm import arrays, queries, queries_sql
 from shardlog.llm.codebook import Codebook
 from shardlog.llm.substrings import drop_repeats, trim_repeats
 from shardlog.llm.super_kmers import COMMON, REPEATED, SUPER_KMER, Partitioner, count_phrases, settle_buckets
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, assert_same_rows, tuples
 
 
 def kept_words(rows, width):
@@ -31,12 +32,14 @@ def kept_words(rows, width):
     return kept
 
 
-def test_the_query_equals_brute_force(spark):
+def test_the_query_equals_brute_force_and_its_sql(spark):
     expected = [
         (doc_id, n := len(support.words(text)), n - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for (doc_id, text), kept in kept_words(support.sample_rows("documents", "doc_id", "text"), 20).items()
     ]
     assert_rows(queries.repeated_substrings(spark, support.sample_folder()), expected)
+    stated = duckdb.read_parquet(f"{support.sample_folder()}/documents.parquet")
+    assert_same_rows(stated.query("documents", queries_sql.REPEATED_SUBSTRINGS).fetchall(), expected, "abcd")
 
 
 @pytest.mark.parametrize(("width", "minimiser_words"), [(20, 4), (6, 9)])
