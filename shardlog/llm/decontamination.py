@@ -1,20 +1,21 @@
 """Find benchmark items inside training documents, so that a model is not tested on what it has read.
 
-The index travels to the documents, which are searched where they are read and never shuffled.
+The index travels to the documents, which are searched where they are read. A benchmark too large for one
+index is searched block by block, and only then are the matches joined back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlog.llm.columns import whole_text
+from shardlog.llm.columns import identity, whole_text
 from shardlog.llm.containment import ContainmentIndex, signature_length
 from shardlog.llm.tasks import per_text
-from shardlog.operators.frames import compute_once
+from shardlog.operators.frames import union_all
 from shardlog.operators.ordering import OrderedGroups, running_sum
 from shardlog.workspace import materialize
 
@@ -43,13 +44,7 @@ def find_contamination(
 
     Items beyond ``max_index_bytes`` of text and signatures are searched block by block, a pass for each.
     """
-
-    def add_matches(rows: DataFrame, matches: Column) -> DataFrame:
-        return compute_once(rows, "matches", F.concat("matches", matches))
-
-    unsearched = docs.select("doc_id", "text", F.array().cast(_MATCHES).alias("matches"))
-    searched = _per_block(unsearched, _searches(items, shingle_words, threshold, max_index_bytes), add_matches)
-    return searched.select("doc_id", F.sort_array("matches").alias("matches"))
+    return _with_matches(docs, F.col("doc_id"), _searches(items, shingle_words, threshold, max_index_bytes))
 
 
 def drop_contaminated(
@@ -61,16 +56,23 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_contamination` finds nothing."""
     searches = _searches(items, shingle_words, threshold, max_index_bytes)
-    return _per_block(docs, searches, lambda rows, matches: rows.where(F.size(matches) == 0))
+    searched = _with_matches(docs, F.struct("*").alias("document"), searches)
+    return searched.where(F.size("matches") == 0).select("document.*")
 
 
-def _per_block(
-    rows: DataFrame, searches: Iterator[Column], apply: Callable[[DataFrame, Column], DataFrame]
-) -> DataFrame:
-    """Apply each search, storing the rows in between so that no task holds two indexes."""
-    for block, matches in enumerate(searches):
-        rows = apply(materialize(rows) if block else rows, matches)
-    return rows
+def _with_matches(docs: DataFrame, carried: Column, searches: Iterator[Column]) -> DataFrame:
+    """``carried`` and the ``matches`` of each row. Further blocks run as jobs of their own, one index at a time."""
+    nothing = F.array().cast(_MATCHES)
+
+    def searched(matches: Column) -> DataFrame:
+        return docs.select(carried, *identity(), F.explode(F.array(matches)).alias("matches"))
+
+    rows = searched(next(searches, nothing))
+    if hits := [materialize(searched(each).select("doc", "version", F.explode("matches"))) for each in searches]:
+        more = materialize(union_all(*hits).groupBy("doc", "version").agg(F.collect_set("col").alias("more")))
+        joined = rows.join(more, ["doc", "version"], "left")
+        rows = joined.withColumn("matches", F.concat("matches", F.coalesce("more", nothing))).select(*rows.columns)
+    return rows.select(rows.columns[0], F.sort_array(F.array_distinct("matches")).alias("matches"))
 
 
 def _searches(items: DataFrame, shingle_words: int, threshold: float, max_index_bytes: int) -> Iterator[Column]:
