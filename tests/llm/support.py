@@ -18,7 +18,8 @@ CLASHING = (
     "draw lane best n_tokens kept_text n_removed node rule verdict targets"
 ).split() + ["odd.name"]
 
-ODD_TEXTS = [None, "", " \t\r\n", "One", "two\x0bWORDS", "no\u00a0break\u2003here \x00 nul", "ÀB İ 東京 🚚 e\u0301", "42 -- 7"]
+ODD_TEXTS = [None, "", " \t\r\n", "One", "two\x0bWORDS", "no\u00a0break\u2003here \x00 nul"]
+ODD_TEXTS += ["ÀB İ 東京 🚚 e\u0301", "42 -- 7"]
 
 
 def sample_folder() -> str:

@@ -35,9 +35,8 @@ def items_of(spark, rows):
 
 
 def test_the_query_equals_brute_force(spark):
-    (doc_ids, texts), (item_ids, items) = (
-        zip(*support.sample_rows(table, key, "text")) for table, key in (("documents", "doc_id"), ("benchmark", "item_id"))
-    )
+    doc_ids, texts = zip(*support.sample_rows("documents", "doc_id", "text"))
+    item_ids, items = zip(*support.sample_rows("benchmark", "item_id", "text"))
     matches = {doc_id: {} for doc_id in doc_ids}
     for text, item, share in contained(texts, items):
         matches[doc_ids[text]][item_ids[item]] = share

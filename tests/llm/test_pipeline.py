@@ -30,7 +30,7 @@ def folder(spark, tmp_path):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     trimmed = [QUOTING[0], (61, prose(61, 90))]
-    expected = [CLEAN + COPIES + QUOTING + LEAKING, CLEAN + QUOTING + LEAKING, CLEAN + trimmed + LEAKING, CLEAN + trimmed]
+    expected = [CLEAN + rows for rows in (COPIES + QUOTING + LEAKING, QUOTING + LEAKING, trimmed + LEAKING, trimmed)]
     docs = documents(spark, CLEAN + JUNK + COPIES + QUOTING + LEAKING)
     for (_, stage), rows in zip(corpus_pipeline.STAGES, expected):
         docs = materialize(stage(spark, docs, folder))

@@ -42,7 +42,8 @@ def test_the_query_equals_its_sql_and_agrees_with_labels_it_never_saw(spark):
 def test_odd_rows_equal_plain_counting(spark):
     phrase, draw = "a b c d e", random.Random(0)
     texts = [*ODD_TEXTS, "x\n\nx\n \n \nx\r\nx", "la " * 5, "la " * 6, "<b>#1</b> & 50%", "w" * 1_000_000]
-    texts += [f"{phrase} {prose(1, n)} {phrase}" for n in (39, 40)] + [prose(2, 9), prose(2, 10), "ab c d e f a bc d e f"]
+    texts += [f"{phrase} {prose(1, n)} {phrase}" for n in (39, 40)]
+    texts += [prose(2, 9), prose(2, 10), "ab c d e f a bc d e f"]
     texts += [" ".join(draw.choices("abc", k=60)) for _ in range(10)] + [f"{prose(3, 150_000)} {prose(3, 50_000)}"]
     rows = [*enumerate(texts), (3, texts[3]), (None, phrase)]
     assert_rows(judge_by_rules(documents(spark, rows)).select(*BASE), [base(*row) for row in rows])

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from shardlog.llm import queries
+from shardlog.llm.__main__ import main
 from shardlog.llm.sharding import assign_shards, lookup_table, moved_keys, write_shards
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents
@@ -49,13 +50,14 @@ def test_impossible_tables_are_refused(shards, n_slots):
         lookup_table(shards, n_slots)
 
 
-def test_the_query_stores_every_document_on_its_shard(spark):
+def test_the_query_stores_every_document_on_its_shard(spark, tmp_path):
+    main(["document_shards", support.sample_folder(), f"{tmp_path}/out"])
     table = lookup_table(NAMES)
     expected = [
         (doc_id, slot(doc_id, table), table[slot(doc_id, table)], len(text.encode()))
         for doc_id, text in support.sample_rows("documents", "doc_id", "text")
     ]
-    assert_rows(queries.document_shards(spark, support.sample_folder()), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
