@@ -7,6 +7,8 @@ No stage fails on null columns, and none has rows for an empty input.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shardlog.llm.quality_ranker import drop_low_quality
 from shardlog.llm.queries import ranker_from_labels, read_corpus_table, training_encoding
 from shardlog.llm.simhash import drop_near_duplicates
 from shardlog.llm.substrings import drop_repeats
+from shardlog.session import create_session
 from shardlog.workspace import materialize, scratch
 
 
@@ -71,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = keep(stage(spark, docs, sf_dir))
         cleaned = materialize(last_cleaning(spark, docs, sf_dir))
     return packing(spark, cleaned, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    options = parser.parse_args()
+    run(create_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
