@@ -2,10 +2,10 @@
 
 Anything with a digit in it is a variable from the start. Word-valued variables are learned: if
 several lines are equal except for one word, that place is a slot, and it then takes values of any
-number of words. The same is done once more with whole lines as the items, so a report whose lines
-vary independently is one template and not one per combination.
+number of words. Texts of several lines that begin alike are one kind of report, and the lines that most
+of its variants lack are slots as a whole. So it gets one template, not one per combination of lines.
 
-No two lines are ever compared. Each item is grouped under hashes of what stands before and after it.
+No two lines are ever compared. Each word is grouped under hashes of what stands before and after it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from shardlog.workspace import Scratch, materialize, scratch
 SLOT = "<*>"
 
 _WITH_DIGIT = r"(?<![\w.-])[A-Za-z_.-]*+[0-9][\w.-]*+"
-# So many fixed items identify a template, whatever fills its slot. Fewer must at least match the filling's length.
+# So many fixed words identify a template, whatever fills its slot. Fewer must at least match the filling's length.
 _TELLING_CONTEXT = 3
+# The share of a report's variants that must have a line for it to be fixed.
+_FIXED_LINE_SHARE = 2 / 3
 
 
 def _masked_lines(text: Column) -> Column:
@@ -32,79 +34,96 @@ def _masked_lines(text: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.trim(spaced), " ?\n ?"), ""))
 
 
-def _places(sequences: DataFrame) -> DataFrame:
-    """Each item, with the hash and the fixed items of what is ``before`` and ``after`` it.
+def _places(lines: DataFrame) -> DataFrame:
+    """Each word, with the hash and the fixed words of what is ``before`` and ``after`` it.
 
-    Earlier items are hashed with their distance from the start and later ones with their distance from
-    the end, so neither hash depends on how much lies between them.
+    Earlier words are hashed with their distance from the line's start and later ones with their distance
+    from its end, so neither hash depends on how much lies between them.
     """
-    items = sequences.selectExpr("id", "size(items) as n_items", "posexplode(items) as (place, item)")
-    items = items.where("n_items > 1").withColumn("n_after", F.expr("n_items - place - 1"))
+    words = lines.selectExpr("line_id", "size(words) as n_words", "posexplode(words) as (place, word)")
+    words = words.where("n_words > 1").withColumn("n_after", F.expr("n_words - place - 1"))
     for side, distance in (("before", "place"), ("after", "n_after")):
-        further_out = Window.partitionBy("id").orderBy(distance).rowsBetween(Window.unboundedPreceding, -1)
-        hashed = F.coalesce(F.bit_xor(F.xxhash64("item", distance)).over(further_out), F.lit(0))
-        items = items.withColumns({side: hashed, f"fixed_{side}": F.count_if(F.col("item") != SLOT).over(further_out)})
-    return items
+        further_out = Window.partitionBy("line_id").orderBy(distance).rowsBetween(Window.unboundedPreceding, -1)
+        hashed = F.coalesce(F.bit_xor(F.xxhash64("word", distance)).over(further_out), F.lit(0))
+        words = words.withColumns({side: hashed, f"fixed_{side}": F.count_if(F.col("word") != SLOT).over(further_out)})
+    return words
 
 
 def _fillings(places: DataFrame, contexts: DataFrame) -> DataFrame:
-    """The runs of ``width`` items from ``place`` that stand in one of the varying ``contexts``."""
+    """The runs of ``width`` words from ``place`` that stand in one of the varying ``contexts``."""
     openings = contexts.groupBy("before").agg(F.collect_set("n_after").alias("tails")).hint("rebalance")
     starts = places.join(openings, "before").withColumn("tail", F.explode(F.expr("filter(tails, n -> n <= n_after)")))
-    ends = places.selectExpr("id", "n_after as tail", "after", "fixed_after")
+    ends = places.selectExpr("line_id", "n_after as tail", "after", "fixed_after")
     return (
         starts.drop("after", "fixed_after")
-        .join(ends, ["id", "tail"])
+        .join(ends, ["line_id", "tail"])
         .withColumn("width", F.expr("n_after - tail + 1"))
-        .where(f"if(width = 1, item != '{SLOT}', fixed_before + fixed_after >= least(width, {_TELLING_CONTEXT}))")
+        .where(f"if(width = 1, word != '{SLOT}', fixed_before + fixed_after >= least(width, {_TELLING_CONTEXT}))")
         .join(contexts, ["before", "after"], "semi")
     )
 
 
-def _open_slots(sequences: DataFrame, min_variants: int, n_kept: int, keep: Scratch) -> DataFrame:
-    """Turn the ``items`` that vary into slots, unless the new slots would outnumber the items left."""
-    places = keep(_places(sequences).where(F.col("place") >= n_kept))
-    varies = (F.count_distinct("item") >= min_variants) | F.bool_or(F.col("item") == SLOT)
+def _open_slots(lines: DataFrame, min_variants: int, keep: Scratch) -> DataFrame:
+    """Turn the ``words`` that vary into slots, unless the new slots would outnumber the words left."""
+    places = keep(_places(lines))
+    varies = (F.count_distinct("word") >= min_variants) | F.bool_or(F.col("word") == SLOT)
     contexts = keep(places.groupBy("before", "after", "n_after").agg(varies.alias("varies")).where("varies"))
     slots = (
         _fillings(places, contexts)
-        .selectExpr("id", "place", "explode(sequence(place, place + width - 1)) as covered")
-        .groupBy("id")
+        .selectExpr("line_id", "place", "explode(sequence(place, place + width - 1)) as covered")
+        .groupBy("line_id")
         .agg(F.expr("collect_set(place) as starts"), F.expr("collect_set(nullif(covered, place)) as absorbed"))
     )
-    opened = f"""array_compact(transform(items, (item, place) -> case
+    opened = f"""array_compact(transform(words, (word, place) -> case
         when array_contains(absorbed, place) then null
         when array_contains(starts, place) then '{SLOT}'
-        else item
+        else word
         end))"""
-    fixed_now, fixed_so_far = (f"size(array_remove({name}, '{SLOT}'))" for name in ("opened", "items"))
-    n_new_slots = f"(size(opened) - {fixed_now}) - (size(items) - {fixed_so_far})"
+    fixed_now, fixed_so_far = (f"size(array_remove({name}, '{SLOT}'))" for name in ("opened", "words"))
+    n_new_slots = f"(size(opened) - {fixed_now}) - (size(words) - {fixed_so_far})"
     return (
-        sequences.select("id", "items")
-        .join(slots, "id", "left")
+        lines.select("line_id", "words")
+        .join(slots, "line_id", "left")
         .selectExpr("*", f"{opened} as opened")
-        .selectExpr("*", f"opened != items and {fixed_now} >= greatest({n_new_slots}, 1) as changed")
-        .selectExpr("id", "if(changed, opened, items) as items", "changed")
+        .selectExpr("*", f"opened != words and {fixed_now} >= greatest({n_new_slots}, 1) as changed")
+        .selectExpr("line_id", "if(changed, opened, words) as words", "changed")
     )
 
 
-def _settle(sequences: DataFrame, min_variants: int, n_kept: int, keep: Scratch) -> DataFrame:
-    """Open slots after the first ``n_kept`` items until none opens. Some show only once others are open.
+def _settle(lines: DataFrame, min_variants: int, keep: Scratch) -> DataFrame:
+    """Open slots until none opens; some show only once others are open.
 
-    Every change leaves fewer items or fewer fixed ones, so this ends.
+    Every change leaves fewer words or fewer fixed ones, so this ends.
     """
-    sequences = keep(sequences)
+    lines = keep(lines)
     while True:
-        with scratch(sequences.sparkSession) as keep_for_pass:
-            sequences = keep.replace(sequences, _open_slots(sequences, min_variants, n_kept, keep_for_pass))
-        if sequences.where("changed").isEmpty():
-            return sequences
+        with scratch(lines.sparkSession) as keep_for_pass:
+            lines = keep.replace(lines, _open_slots(lines, min_variants, keep_for_pass))
+        if lines.where("changed").isEmpty():
+            return lines
+
+
+def _fold_reports(shapes: DataFrame, min_variants: int, keep: Scratch) -> DataFrame:
+    """The ``template`` of each shape's ``lines``, in which a run of lines that vary within its report is one slot."""
+    variants = shapes.select("lines").where("size(lines) > 1").distinct()
+    counts = keep(variants.selectExpr("lines[0] as head", "explode(lines) as line").groupBy("head", "line").count())
+    reports = counts.where(f"line = head and count >= {min_variants}").selectExpr("head", "count as n_variants")
+    varying = counts.join(reports, "head").where(F.col("count") < _FIXED_LINE_SHARE * F.col("n_variants"))
+    in_order = f"sort_array(collect_list(struct(place, if(count is null, line, '{SLOT}') as line))).line"
+    is_repeated_slot = f"line = '{SLOT}' and get(lines, n - 1) <=> '{SLOT}'"
+    return (
+        shapes.selectExpr("shape_id", "get(lines, 0) as head", "posexplode_outer(lines) as (place, line)")
+        .join(varying, ["head", "line"], "left")
+        .groupBy("shape_id")
+        .agg(F.expr(f"{in_order} as lines"))
+        .selectExpr("shape_id", rf"array_join(filter(lines, (line, n) -> not ({is_repeated_slot})), '\n') as template")
+    )
 
 
 def mine_log_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
     """One row per entry: its ``template``, a ``template_id`` that is a hash of it, and ``n_slots``.
 
-    A place becomes a slot where ``min_variants`` different words, or kinds of line, are seen. A text of
+    A place becomes a slot where ``min_variants`` different words, or variants of a report, are seen. A text of
     several lines has one line of template for each kind of line, so the frames of a stack trace fold into
     one. Its first line says what it is about, and never becomes a slot as a whole.
     """
@@ -112,16 +131,15 @@ def mine_log_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
     logs = materialize(logs.selectExpr("*", r"md5(array_join(lines, '\n')) as shape_id"))
     shapes = logs.dropDuplicates(["shape_id"]).selectExpr("shape_id", "posexplode_outer(lines) as (place, line)")
     with scratch(entries.sparkSession) as keep:
-        shapes = keep(shapes.withColumn("id", F.md5("line")))
-        words = shapes.select("id", "line").distinct().selectExpr("id", "split(line, ' ') as items")
-        in_order = "sort_array(collect_list(struct(place, array_join(items, ' ') as line))).line"
-        lines = (
-            shapes.join(_settle(words, min_variants, 0, keep), "id", "left")
-            .groupBy(F.col("shape_id").alias("id"))
-            .agg(F.expr(f"array_distinct(array_compact({in_order})) as items"))
+        shapes = keep(shapes.withColumn("line_id", F.md5("line")))
+        lines = shapes.select("line_id", "line").distinct().selectExpr("line_id", "split(line, ' ') as words")
+        in_order = "sort_array(collect_list(struct(place, array_join(words, ' ') as line))).line"
+        settled = keep(
+            shapes.join(_settle(lines, min_variants, keep), "line_id", "left")
+            .groupBy("shape_id")
+            .agg(F.expr(f"array_distinct(array_compact({in_order})) as lines"))
         )
-        settled = _settle(lines, min_variants, 1, keep)
-        templates = materialize(settled.selectExpr("id as shape_id", r"array_join(items, '\n') as template"))
+        templates = materialize(_fold_reports(settled, min_variants, keep))
     return salted_join(logs.drop("lines"), templates, ["shape_id"], "inner", "entry_id").selectExpr(
         "entry_id", "xxhash64(template) as template_id", "template", r"regexp_count(template, r'<\*>') as n_slots"
     )

@@ -38,8 +38,9 @@ def test_multi_line_reports_are_neither_splintered_nor_merged(spark):
     users = ["user: ada from home", "user: bo", "user: cy on pool a\nsession 4", "by the nightly job"]
     statements = ["select all from parcels", "update slots\nwhere id is 3", "commit", "delete every old label now"]
     report = "slow query\nbegan {}\ntook {} s\n{}\nset time {}\n{}"
-    cases = {report.format(1, 2, user, 3, text): report.format(*["<*>"] * 5) for user, text in product(users, statements)}
-    cases |= {f"{fault}\nat main.run:7": f"{fault}\nat main.run:<*>" for fault in ("disk full", "no such key", "denied")}
+    reports = [report.format(1, 2, user, 3, text) for user, text in product(users, statements)]
+    cases = dict.fromkeys(reports, report.format(*["<*>"] * 5))
+    cases |= {f"{fault}\nat main.run:7": f"{fault}\nat main.run:<*>" for fault in ("disk full", "no key", "denied")}
     places = ["Norrvale", "Ulm", "Añil", "the far end of the old road past the mill by the fen"]
     cases |= {f"no route found for {place}": "no route found for <*>" for place in places}
     mined = mine_log_templates(frame(spark, ENTRIES, enumerate(cases)))
