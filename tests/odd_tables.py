@@ -232,7 +232,7 @@ def _shard_records(draw: random.Random) -> list[tuple]:
         for n, data in enumerate(payloads)
     ]
     rows += [
-        record(sequence, b"four", "a") for sequence in ("9", "10", "009", "0", "000", "", " 1", "1\n", "-1", "1.0", "٣")
+        record(text, b"four", "a") for text in ("9", "10", "009", "0", "000", "", " 1", "1\n", "-1", "1.0", "٣")
     ]
     rows += [record(f"7\0{n}", b"four", "a") for n in range(30)]
     wrapped = base64.encodebytes(b"wrapped " * 20).decode()

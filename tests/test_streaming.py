@@ -7,6 +7,7 @@ import random
 import threading
 import time
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -101,6 +102,16 @@ def test_statistics_count_once_and_unknown_categories_are_reported(spark, feed,
     assert_rows(fleet.unknown.read().select("stat_id"), [(5,)])
 
 
+def test_a_load_of_statistics_rewrites_only_its_own_hours(spark, output):
+    fleet, sizes = FleetStats(spark, output), [0]
+    for hour in range(4):
+        rows = [(n, n % 9, "s", at(hour * 3600 + n), "custom", "counter", 1) for n in range(3600)]
+        fleet.load(frame(spark, "consumer_stats", rows), str(hour))
+        sizes.append(sum(path.stat().st_size for path in Path(output).rglob("*.parquet")))
+    assert sizes[4] - sizes[3] < 1.1 * sizes[1]
+    assert fleet.minutes.read().where("total = 60").count() == 4 * 60
+
+
 def test_a_clock_that_runs_ahead_makes_no_other_point_late(spark, feed, output):
     metrics, point = MetricWindows(spark, output, length="1 minute"), routed(METRIC, value=2)
     feed(
@@ -133,7 +144,7 @@ def test_a_flood_is_throttled_as_if_walked_one_by_one(spark, feed, output):
 
 
 def test_the_walk_sees_few_instants_of_a_flood(spark):
-    flood = spark.range(100_000).selectExpr("'c' as channel", "'m' as message", "id * 997 + id % 13 as at_us", "1L as n")
+    flood = spark.range(100_000).selectExpr("'c' as channel", "'m' as message", "id * 997 + id % 9 as at_us", "1 as n")
     pauses = frame(spark, "channel string, message string, at_us bigint", [])
     with scratch(spark) as keep:
         thinned = thin_floods(flood.selectExpr("*", "at_us div 1000000 as stretch"), pauses, timedelta(seconds=9), keep)
@@ -177,6 +188,16 @@ def test_streams_with_separate_progress_can_share_a_table(spark, tmp_path, outpu
     assert_rows(table.read().select("sequence_number"), [("1",), ("2",)])
 
 
+def test_an_unordered_replay_writes_no_file_per_task_and_slice(spark, tmp_path):
+    for part in range(8):
+        write_file(tmp_path / f"{part}.parquet", "syslog_entries", [entry(n, 0, "x") for n in range(200)])
+    replay = Replay(spark, str(tmp_path), "syslog_entries", min_slices=8)
+    for _ in range(replay.n_slices):
+        replay.release()
+    released = spark.read.load(replay.path, recursiveFileLookup=True)
+    assert released.count() == 1600 and len(released.inputFiles()) <= 16
+
+
 def test_a_replay_grows_its_slices_with_the_table_and_keeps_order(spark, tmp_path, output):
     source = tmp_path / "entries.parquet"
     write_file(source, "syslog_entries", [entry(n * 37 % 100, 0, "x") for n in range(100)])
