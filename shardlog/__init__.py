@@ -8,6 +8,7 @@
 ``plans``      whole table jobs, from an input folder to stored results
 ``streaming``  the same for Structured Streaming
 ``queries``    every job and report, ready to run over one folder of captured tables
+``llm``        optional: filter, deduplicate, encode and pack text corpora for training
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
