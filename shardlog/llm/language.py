@@ -2,8 +2,9 @@
 
 Related languages share most of their letter sequences, and a flat classifier spends its weights on the
 easy differences between families. Here each two families, and each two languages of one family, get a
-linear support vector machine of their own, which learns only what tells those two apart. The machines are
-trained side by side on the executors. Prediction reads each text once and shuffles nothing.
+linear support vector machine of their own, which learns only what tells those two apart. Each machine is
+trained on the executors in parts of bounded size, whose weights are averaged. Prediction reads each text
+once and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ FAMILIES = {
 
 # Each training text also gives excerpts of so many words, which teach the machines short texts.
 _EXCERPT_WORDS = (1, 1, 2, 2, 4, 8)
+_EXAMPLES_PER_PART = 2_000
 _COST = 0.1
 _MAX_EPOCHS = 12
 _TOLERANCE = 0.05
@@ -51,13 +53,17 @@ _SCORE_SLOPE = 3.0
 _ALL_FAMILIES = ""
 _EXAMPLES = "lang string, draw bigint, features array<int>, values array<float>"
 
+# A contest (a family, or empty between families) and two rivals in it; and the languages of each rival.
+Duel = tuple[str, str, str]
+Sides = tuple[list[str], list[str]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     families: dict[str, list[str]]
     """The learned languages by family, both sorted."""
-    machines: dict[tuple[str, str, str], np.ndarray]
-    """Weights by contest (a family, or empty between families) and two rivals. Positive margins favour the first."""
+    machines: dict[Duel, np.ndarray]
+    """The weights of each machine. A positive margin favours its first rival."""
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """A struct of ``family``, ``lang`` and ``score`` for each text."""
@@ -104,10 +110,11 @@ def fit_language_model(
         examples = keep(sample.repartition("text").mapInArrow(_examples, _EXAMPLES))
         family_of = {language: family for family, languages in families.items() for language in languages}
         learned: dict[str, list[str]] = {}
-        for (language,) in sorted(examples.select("lang").distinct().collect()):
+        n_examples = dict(examples.groupBy("lang").count().collect())
+        for language in sorted(n_examples):
             learned.setdefault(family_of.get(language, f"only {language}"), []).append(language)
         learned = dict(sorted(learned.items()))
-        return LanguageModel(learned, _train_machines(examples, _duels(learned)))
+        return LanguageModel(learned, _train_machines(examples, n_examples, _duels(learned)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -126,7 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.selectExpr("doc_id", "best.family", "best.lang as lang_pred", "best.score")
 
 
-def fit_svm(vectors: Sequence[tuple[np.ndarray, np.ndarray]], signs: Sequence[int], cost: float = _COST) -> np.ndarray:
+def fit_svm(vectors: Sequence[tuple[np.ndarray, np.ndarray]], signs: Sequence[int], cost: float) -> np.ndarray:
     """The weights of a linear machine with hinge loss, for sparse vectors of features and values.
 
     This is dual coordinate descent (Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear
@@ -165,7 +172,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _duels(families: dict[str, list[str]]) -> dict[tuple[str, str, str], tuple[list[str], list[str]]]:
+def _duels(families: dict[str, list[str]]) -> dict[Duel, Sides]:
     """The languages on the two sides of every machine."""
     duels = {(_ALL_FAMILIES, one, other): (families[one], families[other]) for one, other in combinations(families, 2)}
     for family, languages in families.items():
@@ -175,25 +182,36 @@ def _duels(families: dict[str, list[str]]) -> dict[tuple[str, str, str], tuple[l
     return duels
 
 
-def _train_machines(examples: DataFrame, duels: dict) -> dict[tuple[str, str, str], np.ndarray]:
-    """Train each machine in a task of its own, on the sampled examples of its two sides."""
-    sides = [
-        {"machine": machine, "lang": language, "sign": sign}
-        for machine, both in enumerate(duels.values())
-        for sign, languages in zip((1, -1), both)
-        for language in languages
-    ]
+def _train_machines(examples: DataFrame, counts: dict[str, int], duels: dict[Duel, Sides]) -> dict[Duel, np.ndarray]:
+    """Train each machine on the examples of its two sides, dealt at random into parts."""
+    sides = []
+    for machine, (first, second) in enumerate(duels.values()):
+        n_parts = -(-sum(map(counts.get, first + second)) // _EXAMPLES_PER_PART)
+        signs = dict.fromkeys(first, 1) | dict.fromkeys(second, -1)
+        sides += [{"machine": machine, "n_parts": n_parts, "lang": lang, "sign": sign} for lang, sign in signs.items()]
     if not sides:
         return {}
-    dealt = examples.join(F.broadcast(examples.sparkSession.createDataFrame(pa.Table.from_pylist(sides))), "lang")
-    trained = dealt.groupBy("machine").applyInArrow(_train_machine, "machine bigint, weights binary")
-    weights = dict(trained.collect())
+    weights = dict(
+        examples.join(F.broadcast(examples.sparkSession.createDataFrame(pa.Table.from_pylist(sides))), "lang")
+        .withColumn("part", F.col("draw") % F.col("n_parts"))
+        .groupBy("machine", "part")
+        .applyInArrow(_train_part, "machine bigint, part bigint, weights binary")
+        .groupBy("machine")
+        .applyInArrow(_average_parts, "machine bigint, weights binary")
+        .collect()
+    )
     return {duel: np.frombuffer(weights[machine], np.float32) for machine, duel in enumerate(duels)}
 
 
-def _train_machine(examples: pa.Table) -> pa.Table:
-    signs = examples["sign"].to_numpy()
-    order = np.lexsort((signs, examples["draw"].to_numpy()))
+def _train_part(examples: pa.Table) -> pa.Table:
+    """A part stands for all examples of its machine, so each of its mistakes costs as many times more."""
+    examples = examples.sort_by([("draw", "ascending"), ("sign", "ascending")])
     features, values = ([row.values.to_numpy() for row in examples[name]] for name in ("features", "values"))
-    weights = fit_svm([(features[n], values[n]) for n in order], signs[order].tolist())
-    return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
+    cost = _COST * examples["n_parts"][0].as_py()
+    weights = fit_svm(list(zip(features, values)), examples["sign"].to_pylist(), cost)
+    return examples.select(["machine", "part"])[:1].append_column("weights", [[weights.tobytes()]])
+
+
+def _average_parts(parts: pa.Table) -> pa.Table:
+    weights = [np.frombuffer(part, np.float32) for part in parts.sort_by("part")["weights"].to_pylist()]
+    return pa.table({"machine": parts["machine"][:1], "weights": [np.mean(weights, axis=0).tobytes()]})
