@@ -60,58 +60,66 @@ def _tokens(text: str) -> str:
     )
 
 
+def _key_of(token: str) -> str:
+    return _first_value(f"left({token}, length({token}) - 1)", "string")
+
+
 def _swapped(is_swapped: str = "false") -> str:
-    """The ``tokens`` as text again, with stand-ins for long keys and for the values where ``is_swapped``."""
+    """The ``tokens`` as text again, with stand-ins for long keys and for the values where ``is_swapped``.
+
+    Equal keys get one stand-in however they are escaped, and an invalid one leaves the text invalid.
+    """
+    keys = f"transform(tokens, token -> if({_IS_LONG_KEY}, {_key_of('token')}, null))"
     return f"""array_join(transform(tokens, (token, place) -> case
-        when {_IS_LONG_KEY} then concat('"', mark, array_position(tokens, token) - 1, mark, '":')
+        when {_IS_LONG_KEY} then concat('"', mark, array_position({keys}, {_key_of("token")}) - 1, mark, '":')
         when {is_swapped} then concat('"', mark, place, mark, '"')
         else token
-        end), '')"""
+        end), '', '?')"""
 
 
-def _with_stand_ins(text: str, is_swapped: str, body: str) -> str:
-    """``body``, which may use the variant ``parsed``, the text's ``tokens`` and the ``mark`` around their places."""
-    mark = f"concat('{_STAND_IN}', xxhash64(tokens), ':')"
-    return _let(body, tokens=_tokens(text), mark=mark, parsed=_first_value(_swapped(is_swapped), "variant"))
+def _with_tokens(text: str, body: str) -> str:
+    """``body``, which may use the text's ``tokens`` and the ``mark`` that stand-ins have around their places."""
+    mark = f"concat('{_STAND_IN}', xxhash64({text}), ':')"
+    return f"zip_with(array({_tokens(text)}), array({mark}), (tokens, mark) -> {body})[0]"
 
 
-def parse_object(text: str, last_key: str) -> str:
+def _with_long_keys(parsed: str) -> str:
+    """The variant with the stand-ins among its top-level keys swapped back."""
+    original = f"if(startswith(key, mark), {_key_of('tokens[int(replace(key, mark))]')}, key)"
+    return f"to_variant_object(transform_keys(try_cast({parsed} as map<string, variant>), (key, _) -> {original}))"
+
+
+def parse_object(text: str, last_key: str, with_long_keys: bool) -> str:
     """The variant of the object that ``text`` starts with; null unless that is valid and has ``last_key``.
 
-    Stand-ins remain for long keys below the top level and for values below 1,000 levels. An object too
-    large for any variant fails the job.
+    Stand-ins remain for values below 1,000 levels, and for long keys unless they are at the top level and
+    asked for. An object too large for any variant fails the job.
     """
-    token = "tokens[int(replace(key, mark))]"
-    original = _first_value(f"left({token}, length({token}) - 1)", "string")
-    restored = _let(
-        """if(size(array_compact(array_distinct(keys))) = size(keys),
-            to_variant_object(map_from_arrays(keys, map_values(members))), null)""",
-        members="try_cast(parsed as map<string, variant>)",
-        keys=f"transform(map_keys(members), key -> if(startswith(key, mark), {original}, key))",
-    )
 
     def is_valid(candidate: str) -> str:
         """Skipping a value checks it without recursion, at any depth."""
         return f"{_first_value(candidate, f'struct<{last_key}: string>')}.{last_key} is not null"
 
+    parsed = _first_value(_swapped(_IS_DEEP_VALUE), "variant")
     complaint = "raise_error('a JSON object is larger than the 128 MiB that Spark can hold')"
     checked = f"""if({is_valid(_swapped())}, coalesce(
-        if(exists(tokens, token -> {_IS_LONG_KEY}), {restored}, parsed),
+        {_with_long_keys(parsed) if with_long_keys else parsed},
         if(octet_length(source) >= {_MIN_UNHOLDABLE_BYTES}, {complaint}, null)), null)"""
     may_be_valid = rf"""source rlike r'\A\{{\s*"' and (length(source) > {_LONGEST_KEY} or {is_valid("source")})"""
-    return _let(f"if({may_be_valid}, {_with_stand_ins('source', _IS_DEEP_VALUE, checked)}, null)", source=text)
+    return _let(f"if({may_be_valid}, {_with_tokens('source', checked)}, null)", source=text)
 
 
-def object_text(parsed: str, text: str, dropped_keys: Sequence[str]) -> str:
-    """JSON for the variant ``parsed`` without some top-level keys. ``text`` is what it was parsed from."""
+def object_text(parsed: str, dropped_keys: Sequence[str]) -> str:
+    """JSON for the variant ``parsed`` without some top-level keys."""
+    dropped = ", ".join(f"'{key}'" for key in dropped_keys)
+    return f"to_json(map_filter(cast({parsed} as map<string, variant>), (key, _) -> key not in ({dropped})))"
 
-    def written(value: str) -> str:
-        dropped = ", ".join(f"'{key}'" for key in dropped_keys)
-        return f"to_json(map_filter(cast({value} as map<string, variant>), (key, _) -> key not in ({dropped})))"
 
-    parts = f"""split({written("parsed")}, concat('"', mark, '|', mark, '"'))"""
+def exact_text(written: str, source: str, dropped_keys: Sequence[str]) -> str:
+    """``written``, the :func:`object_text` of ``source``, with whatever its variant could not carry put back."""
+    parsed = _first_value(_swapped(f"{_IS_DEEP_VALUE} or {_IS_HUGE_NUMBER}"), "variant")
+    parts = f"""split({object_text(parsed, dropped_keys)}, concat('"', mark, '|', mark, '"'))"""
     original = "trim(trailing ':' from tokens[int(part)])"
     restored = f"array_join(transform({parts}, (part, n) -> if(n % 2 = 0, part, {original})), '')"
-    exact = _with_stand_ins(text, f"{_IS_DEEP_VALUE} or {_IS_HUGE_NUMBER}", restored)
-    may_differ = f"""contains(plain, 'Infinity"') or contains(plain, '"{_STAND_IN}')"""
-    return _let(f"if({may_differ}, {exact}, plain)", plain=written(parsed))
+    may_differ = f"""contains({written}, 'Infinity"') or contains({written}, '"{_STAND_IN}')"""
+    return f"if({may_differ}, {_with_tokens(source, restored)}, {written})"

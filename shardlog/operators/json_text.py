@@ -22,7 +22,7 @@ _SEAL_KEY = "decoder_msg_type"
 _BLANK = r"[ \t\r\n]*"
 
 
-def _parse_braces(rows: DataFrame, text: str, into: str) -> DataFrame:
+def _parse_braces(rows: DataFrame, text: str, into: str, with_long_keys: bool = False) -> DataFrame:
     """Parse ``text`` from its first ``{`` to its last ``}``; adds ``_before`` and ``_after`` too."""
     configure(rows.sparkSession)
     rows = with_sql(rows, _before=f"substring_index({text}, '{{', 1)", _after=f"substring_index({text}, '}}', -1)")
@@ -30,7 +30,7 @@ def _parse_braces(rows: DataFrame, text: str, into: str) -> DataFrame:
     unclosed = f"string(substring(binary({text}), octet_length(_before) + 1, {length}))"
     sealed = f"""concat({unclosed}, ',"{_SEAL_KEY}":', string(xxhash64({text})), '}}')"""
     rows = compute_once(rows, into, F.expr(f"if({length} > 0, try_parse_json({sealed}), null)"))
-    again = outsize_json.parse_object(sealed, _SEAL_KEY)
+    again = outsize_json.parse_object(sealed, _SEAL_KEY, with_long_keys)
     may_be_outsize = f"{into} is null and {length} >= {outsize_json.MIN_OUTSIZE_BYTES}"
     rows = compute_once(rows, into, F.expr(f"if({may_be_outsize}, {again}, {into})"))
     intact = f"try_variant_get({into}, '$.{_SEAL_KEY}', 'bigint') = xxhash64({text})"
@@ -63,7 +63,7 @@ def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
     keys = "map_keys(try_cast(embedded as map<string, struct<_: binary>>))"
     n_reserved = " + ".join(f"int(array_contains(_keys, {key}))" for key in reserved)
     return with_sql(
-        with_sql(_parse_braces(logs, body, "embedded"), _keys=keys),
+        with_sql(_parse_braces(logs, body, "embedded", with_long_keys=True), _keys=keys),
         has_json="embedded is not null",
         prefix="if(embedded is null, null, _before)",
         postfix="if(embedded is null, null, _after)",
@@ -72,10 +72,12 @@ def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
     ).drop("_before", "_after", "_keys")
 
 
-def fields_json(*dropped: str, body: str = "rawlog") -> Column:
-    """The ``fields`` of :func:`extract_embedded_json`, but for those ``dropped``, as the text of a JSON object."""
+def with_fields_json(logs: DataFrame, *dropped: str, body: str = "rawlog") -> DataFrame:
+    """Add ``fields_json``: the ``fields`` of :func:`extract_embedded_json`, but for those ``dropped``, as text."""
+    keys = (*RESERVED_KEYS, *dropped)
     braced = f"substring({body}, length(prefix) + 1, length({body}) - length(prefix) - length(postfix))"
-    return F.expr(outsize_json.object_text("embedded", braced, (*RESERVED_KEYS, *dropped)))
+    written = with_sql(logs, fields_json=outsize_json.object_text("embedded", keys))
+    return with_sql(written, fields_json=outsize_json.exact_text("fields_json", braced, keys))
 
 
 def possibly_naming(logs: DataFrame, word: str, text: str = "rawlog") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlog.operators.decode import decode_logs
 from shardlog.operators.frames import compute_once
-from shardlog.operators.json_text import fields_json
+from shardlog.operators.json_text import with_fields_json
 from shardlog.operators.routes import (
     METADATA_FIELD,
     ROUTE_TYPES,
@@ -62,10 +62,10 @@ def export_analytics_events(lines: DataFrame, output: str, load: str, year: int
     logs = decode_logs(lines, year=year)
     targets = F.when(F.isnull("error"), F.array_distinct(routed_series("analytics"))).otherwise(F.array(F.lit(None)))
     header = F.regexp_replace(F.to_json(F.struct(*_EVENT_HEADER, "n_fields"), _JSON_OPTIONS), r"\}\z", _EVENT_KEY)
-    event = F.concat(header, fields_json(METADATA_FIELD), F.lit("}"))
+    event = F.concat(header, "fields_json", F.lit("}"))
     refusal = F.to_json(F.struct("line_id", "raw_line", "error"))
     routed = logs.withColumn("n_fields", F.col("n_fields") - 1).withColumn("series", F.explode(targets))
-    rows = routed.select(
+    rows = with_fields_json(routed, METADATA_FIELD).select(
         F.expr("if(error is null, 'events', 'quarantine') as `table`"),
         _folder_name(F.col("series")).alias("series_folder"),
         F.to_date("logged_at").alias("log_date"),

@@ -21,9 +21,8 @@ def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON object in each log body, and the text around it."""
-    return json_text.extract_embedded_json(entries(spark, data_dir)).select(
-        "entry_id", "has_json", "prefix", "postfix", "n_fields", json_text.fields_json().alias("fields_json")
-    )
+    logs = json_text.with_fields_json(json_text.extract_embedded_json(entries(spark, data_dir)))
+    return logs.select("entry_id", "has_json", "prefix", "postfix", "n_fields", "fields_json")
 
 
 def flatten_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Loopback TCP to a Python worker can stall when tens of megabytes wait in both directions. This is
-# not set for clusters, where the default socket folder's path may be too long.
-_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+_LOCAL_SETTINGS = {
+    # Loopback TCP to a Python worker can stall when tens of megabytes wait in both directions. This is
+    # not set for clusters, where the default socket folder's path may be too long.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # A local file is cheap to open, so even a small one's row groups are worth a task each.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 _applications_with_package: set[str] = set()
 _shipping = threading.Lock()
