@@ -196,6 +196,7 @@ def test_an_unordered_replay_writes_no_file_per_task_and_slice(spark, tmp_path):
         replay.release()
     released = spark.read.load(replay.path, recursiveFileLookup=True)
     assert released.count() == 1600 and len(released.inputFiles()) <= 16
+    assert len({Path(name).parent for name in released.inputFiles()}) == 8
 
 
 def test_a_replay_grows_its_slices_with_the_table_and_keeps_order(spark, tmp_path, output):
