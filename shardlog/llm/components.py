@@ -2,7 +2,7 @@
 
 Large-star and small-star steps alternate until every component is a star around its smallest node
 (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). A chain of n nodes takes about
-log n rounds. No step gathers a node's neighbours: minima are aggregated on the map side, and adaptive
+log n passes. No step gathers a node's neighbours: minima are aggregated on the map side, and adaptive
 execution splits the joins at hubs. Each step is written to shared storage, so a lost executor costs
 only its running tasks.
 """

@@ -31,7 +31,7 @@ MAX_REPEAT_PERCENT = 20
 # Before the corpus is seen, each rule counts as having been right in 7 of 10 votes.
 _ASSUMED_RIGHT, _ASSUMED_VOTES = 7, 10
 _TOLERANCE = 1e-9
-_MAX_ROUNDS = 5000
+_MAX_STEPS = 5000
 
 
 def vote(good: Column | bool = False, bad: Column | bool = False) -> Column:
@@ -94,7 +94,7 @@ def estimate_accuracies(votes: DataFrame, good_share: float = 0.5) -> dict[str,
     cast, counts = table[:, :-1], table[:, -1]
     n_votes = counts @ np.abs(cast)
     accuracies = np.full(len(votes.columns), _ASSUMED_RIGHT / _ASSUMED_VOTES)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_STEPS):
         p_good = 1 / (1 + np.exp(-_log_odds(good_share) - cast @ np.log(accuracies / (1 - accuracies))))
         n_right = (counts * p_good) @ (cast == GOOD) + (counts * (1 - p_good)) @ (cast == BAD)
         previous, accuracies = accuracies, np.maximum((n_right + _ASSUMED_RIGHT) / (n_votes + _ASSUMED_VOTES), 0.5)

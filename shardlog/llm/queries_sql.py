@@ -35,9 +35,12 @@ QUALITY_BASE = r"""
         select doc_id, coalesce(text, '') as body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') as words,
             [line for line in string_split(body, chr(10)) if regexp_matches(line, '[^\x20\x09-\x0D]')] as lines
         from documents),
-    repeated as (
-        select doc_id, start from (select doc_id, words, unnest(range(1, len(words) - 3)) as start from split)
-        qualify count(*) over (partition by doc_id, array_to_string(words[start:start + 4], ' ')) > 1),
+    windowed as (
+        select doc_id, start, string_agg(word, ' ') over ahead as phrase
+        from (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as start from split)
+        window ahead as (partition by doc_id order by start rows between current row and 4 following)
+        qualify count(*) over ahead = 5),
+    repeated as (select doc_id, start from windowed qualify count(*) over (partition by doc_id, phrase) > 1),
     covered as (
         select doc_id, count(distinct place) as n
         from (select doc_id, unnest(range(start, start + 5)) as place from repeated) group by doc_id)

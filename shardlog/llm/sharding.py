@@ -28,7 +28,7 @@ MAX_NAME_LENGTH = 64
 def lookup_table(shards: Iterable[str] | Mapping[str, int], n_slots: int = N_SLOTS) -> list[str]:
     """The shard of each slot. It depends on the set of names, not on their order.
 
-    A mapping gives each shard a number of turns per round, and so a share of the slots in proportion.
+    A mapping gives each shard a number of turns in a row, and so a share of the slots in proportion.
     With equal turns, shares differ by at most one slot. Keep ``n_slots`` the same when shards change, and
     at 100 times their number or more.
     """

@@ -41,22 +41,22 @@ def address_of(url: Column) -> Column:
 def declared_targets(url: Column, html: Column) -> Column:
     """The absolute URLs of a page's canonical links and refresh redirects."""
     tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_LINK_OR_META), 1)
-    references = F.transform(F.array_remove(tags, ""), _reference)
-    usable = F.filter(references, lambda reference: reference.rlike("^[^#]"))
-    return F.array_compact(F.transform(usable, lambda reference: resolve(url, reference)))
+    hrefs = F.transform(F.array_remove(tags, ""), _href)
+    usable = F.filter(hrefs, lambda href: href.rlike("^[^#]"))
+    return F.array_compact(F.transform(usable, lambda href: resolve(url, href)))
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """A reference as an absolute URL. Null for schemes without hosts, and if a needed base has no host."""
-    path = F.regexp_extract(reference, r"^[^?#]*", 0)
+def resolve(base: Column, href: Column) -> Column:
+    """An href as an absolute URL. Null for schemes without hosts, and if a needed base has no host."""
+    path = F.regexp_extract(href, r"^[^?#]*", 0)
     folder = F.regexp_extract(path_of(base), r"(?s)^.*/", 0)
     merged = F.when(path == "", path_of(base)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     scheme = F.substring_index(base, "://", 1)
-    rest = F.substr(reference, F.length(path) + 1)
+    rest = F.substr(href, F.length(path) + 1)
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*+://"), reference)
-        .when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*+:") | (host_of(base) == ""), None)
-        .when(reference.startswith("//"), F.concat(scheme, F.lit(":"), reference))
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*+://"), href)
+        .when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*+:") | (host_of(base) == ""), None)
+        .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
         .otherwise(F.concat(scheme, F.lit("://"), host_of(base), _without_dot_segments(merged), rest))
     )
 
@@ -70,13 +70,13 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.btrim(quoted, F.lit("\"' \t\r\n"))
 
 
-def _reference(tag: Column) -> Column:
+def _href(tag: Column) -> Column:
     is_link = F.lower(tag).startswith("link")
-    reference = F.when(is_link & _attribute(tag, "rel").rlike(_CANONICAL), _attribute(tag, "href")).when(
+    href = F.when(is_link & _attribute(tag, "rel").rlike(_CANONICAL), _attribute(tag, "href")).when(
         ~is_link & (F.lower(_attribute(tag, "http-equiv")) == "refresh"),
         F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1),
     )
-    return F.replace(reference, F.lit("&amp;"), F.lit("&"))
+    return F.replace(href, F.lit("&amp;"), F.lit("&"))
 
 
 def _without_dot_segments(path: Column) -> Column:

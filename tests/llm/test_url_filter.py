@@ -85,11 +85,11 @@ def test_blocks_reach_all_aliases_but_not_an_allowed_page(spark, monkeypatch):
     assert_rows(judged.select("page_id", "verdict", "blocked_alias"), [(n, *case[2:]) for n, case in enumerate(cases)])
 
 
-def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g/", "/g?x=../1", "//other.test/g", "?y", "../../../g", "g/../h#s", "ftp://f.test/"]
-    pairs = [(base, reference) for base in ("http://a.test/b/c/d?q", "https://a.test/") for reference in references]
-    rows = frame(spark, "base string, reference string", pairs)
-    assert_rows(rows.select("*", urls.resolve(F.col("base"), F.col("reference"))), [(*p, urljoin(*p)) for p in pairs])
+def test_hrefs_resolve_as_in_the_standard_library(spark):
+    hrefs = ["g", "./g/", "/g?x=../1", "//other.test/g", "?y", "../../../g", "g/../h#s", "ftp://f.test/"]
+    pairs = [(base, href) for base in ("http://a.test/b/c/d?q", "https://a.test/") for href in hrefs]
+    rows = frame(spark, "base string, href string", pairs)
+    assert_rows(rows.select("*", urls.resolve(F.col("base"), F.col("href"))), [(*p, urljoin(*p)) for p in pairs])
 
 
 def test_empty_tables(spark):
