@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise, repeat
 
@@ -33,8 +34,11 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[chunk] for batch in batches for chunk in chunks(byte_lengths(batch["text"])))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``key`` so that no key is divided between two of them."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_rows: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` so that no key is divided between two of them.
+
+    Only after a batch that ends in over ``max_rows`` rows of one key may that key go on in the next.
+    """
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
@@ -43,6 +47,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             yield pa.concat_batches([*held, batch[:last_group]])
             held = []
         held.append(batch[last_group:])
+        if sum(map(len, held)) > max_rows:
+            yield pa.concat_batches(held)
+            held = []
     if held:
         yield pa.concat_batches(held)
 

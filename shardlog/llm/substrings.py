@@ -22,12 +22,13 @@ from shardlog.workspace import Scratch, materialize, scratch
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
+MAX_BUCKET_ROWS = 50_000
 
 # A sample tells which words deserve short codes and which phrases would crowd a bucket. It grows with
 # the number of shuffle partitions, so a phrase that it misses fills only a small part of one.
 MIN_SAMPLE_DOCS = 5_000
 SAMPLE_DOCS_PER_PARTITION = 20
-FREQUENT_IN_SAMPLE_DOCS = 8
+FREQUENT_IN_SAMPLE = 8
 MAX_FREQUENT_PHRASES = 1 << 20
 
 _WORD_WITH_SPACE = re.compile(rf"{WORD}[\x20\x09-\x0D]*")
@@ -41,8 +42,8 @@ def trim_repeats(
 
     A window is ``window_words`` consecutive words of one text. A word is removed if it lies in a window
     whose words also start earlier: under a smaller ``doc_id``, or before it in the same text. Windows are
-    judged on the input, not on what is left. Kept words keep the white space after them, and a text that
-    loses nothing, such as a null, empty or short one, is returned as it is.
+    judged on the input, not on what is left. Each kept word but the last keeps the white space after it, and
+    a text that loses nothing, such as a null, empty or short one, is returned as it is.
 
     Null ids come last, and different texts under one id are ordered by a hash. Rows equal in id and text
     are one document, and each gets its result. Other columns may have any name; no rows give no rows.
@@ -87,7 +88,7 @@ def _fit_partitioner(sample: DataFrame, window_words: int, minimiser_words: int)
     words = sample.select(F.explode(words_of(F.col("text"))).alias("value"), F.lit(1).alias("n"))
     listed = _most_frequent(words.where(F.octet_length("value") <= codebook.MAX_WORD_BYTES), 1, codebook.MAX_WORDS)
     phrases = sample.mapInArrow(partial(count_phrases, width=minimiser_words), "value bigint, n bigint")
-    frequent = _most_frequent(phrases, FREQUENT_IN_SAMPLE_DOCS, MAX_FREQUENT_PHRASES)
+    frequent = _most_frequent(phrases, FREQUENT_IN_SAMPLE, MAX_FREQUENT_PHRASES)
     return Partitioner(window_words, minimiser_words, codebook.Codebook(listed), frequent.to_numpy().view(np.uint64))
 
 
@@ -96,9 +97,9 @@ def _repeated_runs(texts: DataFrame, partitioner: Partitioner, keep: Scratch) ->
     shared = texts.sparkSession.sparkContext.broadcast(partitioner)
     dealt = texts.mapInArrow(lambda batches: shared.value.deal(batches), RUNS)
     buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    settled = buckets.mapInArrow(partial(settle_buckets, window_words=partitioner.window_words), RUNS)
+    settle = partial(settle_buckets, window_words=partitioner.window_words, max_rows=MAX_BUCKET_ROWS)
     with short_lived_shuffles(texts.sparkSession):
-        runs = keep(settled.drop("bucket"))
+        runs = keep(buckets.mapInArrow(settle, RUNS).drop("bucket"))
 
     place = F.struct("doc", "version", "start")
     common = runs.where(F.col("kind") == COMMON)

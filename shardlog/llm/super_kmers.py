@@ -8,7 +8,7 @@ per window. The bucket sorts its windows by their words and finds the repeats ex
 
 Two things keep buckets even. Repeats within a chunk are settled before the shuffle. And phrases known
 to be frequent are never minimisers; a *common* window, which has no other phrase, is passed on alone
-to be settled by an aggregation.
+to be settled by an aggregation. So are the windows of a bucket that is too large to hold all the same.
 """
 
 from __future__ import annotations
@@ -76,6 +76,16 @@ class _Windows:
         heads, lengths = self.runs(is_later)
         return self.rows(REPEATED, heads, n_repeated=lengths.astype(np.int32))
 
+    def packed(self, data: np.ndarray, bounds: np.ndarray, heads: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
+        """The words of runs of windows, cut from the packed bytes of all words."""
+        firsts = self.first_words[heads]
+        sizes = bounds[firsts + lengths + self.width - 1] - bounds[firsts]
+        return arrays.from_bytes(data[arrays.ranges(bounds[firsts], sizes)], arrays.bounds_of(sizes))
+
+    def common_rows(self, data: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+        heads = np.flatnonzero(chosen)
+        return self.rows(COMMON, heads, packed=self.packed(data, bounds, heads, 1))
+
     def rows(self, kind: int, heads: np.ndarray, **given: np.ndarray | pa.Array) -> pa.RecordBatch:
         """Rows of ``RUNS`` that start at the windows ``heads``. Unless given a bucket, they are spread over all."""
         docs, versions, starts = self.docs[self.owners[heads]], self.versions[self.owners[heads]], self.starts[heads]
@@ -112,43 +122,44 @@ class Partitioner:
             minimisers = self._minimisers(words)[windows.first_words]
             is_common = minimisers == _NO_MINIMISER
             heads, lengths = windows.runs(is_earliest & ~is_common, minimisers)
-            packed = self._cut(*packed_words, windows.first_words[heads], lengths)
+            packed = windows.packed(*packed_words, heads, lengths)
             yield windows.rows(SUPER_KMER, heads, packed=packed, bucket=minimisers[heads].astype(np.int32))
-
-            heads = np.flatnonzero(is_earliest & is_common)
-            yield windows.rows(COMMON, heads, packed=self._cut(*packed_words, windows.first_words[heads], 1))
+            yield windows.common_rows(*packed_words, is_earliest & is_common)
 
     def _minimisers(self, words: Words) -> np.ndarray:
         phrases = arrays.hash_windows(words.hashes(), self.minimiser_words)
         phrases[arrays.is_among(phrases, self.frequent_phrases)] = _NO_MINIMISER
         return arrays.fold_windows(phrases, self.window_words - self.minimiser_words + 1, np.minimum)
 
-    def _cut(self, data: np.ndarray, bounds: np.ndarray, firsts: np.ndarray, n_windows: np.ndarray | int) -> pa.Array:
-        """The packed words of runs of windows."""
-        sizes = bounds[firsts + n_windows + self.window_words - 1] - bounds[firsts]
-        return arrays.from_bytes(data[arrays.ranges(bounds[firsts], sizes)], arrays.bounds_of(sizes))
 
+def settle_buckets(batches: Iterator[pa.RecordBatch], window_words: int, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Replace the super-k-mers in rows sorted by bucket with their repeated runs. Other rows pass.
 
-def settle_buckets(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
-    """Replace the super-k-mers in rows sorted by bucket with their repeated runs. Other rows pass."""
-    for batch in arrays.whole_groups(batches, "bucket"):
-        is_super_kmer = batch["kind"].to_numpy() == SUPER_KMER
+    A bucket of over ``max_rows`` is taken piece by piece, and each piece's earliest windows go on as common ones.
+    """
+    crowded = []
+    for batch in arrays.whole_groups(batches, "bucket", max_rows):
+        buckets, is_super_kmer = batch["bucket"].to_numpy(), batch["kind"].to_numpy() == SUPER_KMER
         yield batch.filter(~is_super_kmer)
+        if np.count_nonzero(buckets == buckets[-1]) > max_rows:
+            crowded = [*crowded[-1:], buckets[-1]]
+        is_crowded, opens_bucket = np.isin(buckets, crowded), arrays.changes(buckets)
         # No window repeats within one super-k-mer, so one that is alone in its bucket needs no look.
-        opens_bucket = arrays.changes(batch["bucket"].to_numpy())
-        shared = batch.filter(is_super_kmer & ~(opens_bucket & np.roll(opens_bucket, -1)))
-        if len(shared):
-            windows = _Windows(shared, unpack(shared["packed"]), window_words)
-            yield windows.repeated_rows(windows.judge()[1])
+        is_shared = is_super_kmer & (is_crowded | ~(opens_bucket & np.roll(opens_bucket, -1)))
+        if is_shared.any():
+            words = unpack(batch["packed"].filter(is_shared))
+            windows = _Windows(batch.filter(is_shared), words, window_words)
+            is_earliest, is_later = windows.judge()
+            yield windows.repeated_rows(is_later)
+            if is_crowded.any():
+                packed_words = arrays.to_bytes(words.vocabulary.take(words.codes))
+                yield windows.common_rows(*packed_words, is_earliest & is_crowded[is_shared][windows.owners])
 
 
 def count_phrases(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The hash of each phrase of ``width`` words as ``value``, and in ``n`` how many texts of a chunk have it."""
+    """The hash of each phrase of ``width`` words as ``value``, and as ``n`` how often a chunk has it."""
     for chunk in arrays.text_chunks(batches):
         words = Words.of(chunk["text"])
-        first_words, owners = words.windows(width)
-        phrases = arrays.hash_windows(words.hashes(), width)[first_words]
-        order = np.argsort(phrases, kind="stable")
-        once_per_text = phrases[order][arrays.changes(phrases[order], owners[order])]
-        values, counts = np.unique(once_per_text, return_counts=True)
+        first_words, _ = words.windows(width)
+        values, counts = np.unique(arrays.hash_windows(words.hashes(), width)[first_words], return_counts=True)
         yield pa.record_batch({"value": values.view(np.int64), "n": counts})

@@ -62,6 +62,17 @@ def test_odd_rows_hot_passages_and_small_alphabets(spark, width, minimiser_words
         assert n_removed or kept_text == text
 
 
+def test_buckets_too_large_to_hold_are_settled_exactly(spark, settings, monkeypatch):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr("shardlog.llm.substrings.MAX_BUCKET_ROWS", 9)
+    monkeypatch.setattr("shardlog.llm.substrings.FREQUENT_IN_SAMPLE", 10**9)
+    draw = random.Random(0)
+    rows = [(n * 37 % 101, " ".join(draw.choices("abcde", k=40))) for n in range(101)]
+    trimmed = trim_repeats(documents(spark, rows), window_words=6, minimiser_words=2)
+    expected = [(doc_id, " ".join(kept)) for (doc_id, _), kept in kept_words(rows, 6).items()]
+    assert_rows(trimmed.select("document.doc_id", "kept_text"), expected)
+
+
 def test_layout_and_columns_survive_and_emptied_documents_go(spark):
     rows = [(1, " a b  c\n"), (2, "x\ty\na b c\nz\n\nend"), (3, "a b c"), (4, None), (5, "p q r"), (5, "p  q r")]
     found = sorted(tuples(support.id_and_text(drop_repeats(documents(spark, rows), window_words=3))))
@@ -101,5 +112,5 @@ def test_equal_hashes_alone_remove_nothing(monkeypatch):
     monkeypatch.setattr(arrays, "hash_windows", lambda hashes, width: np.zeros(len(hashes) - width + 1, np.uint64))
     sent = dealt([prose(1, 60), prose(2, 60), prose(1, 25)])
     assert set(sent["kind"].to_pylist()) == {SUPER_KMER}
-    settled = pa.concat_batches(list(settle_buckets([sent], 20))).select(["kind", "doc", "start", "n_repeated"])
+    settled = pa.concat_batches(list(settle_buckets([sent], 20, 100))).select(["kind", "doc", "start", "n_repeated"])
     assert [tuple(row.values()) for row in settled.to_pylist()] == [(REPEATED, 2, 0, 6)]
