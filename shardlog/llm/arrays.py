@@ -31,7 +31,14 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in :func:`chunks` by the size of their ``text``."""
-    return (batch[chunk] for batch in batches for chunk in chunks(byte_lengths(batch["text"])))
+    for batch in batches:
+        yield from (batch[chunk] for chunk in chunks(byte_lengths(batch["text"])))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_rows: float = math.inf) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shardlog.llm.arrays import CHUNK_BYTES, byte_lengths, chunks
+from shardlog.llm.arrays import CHUNK_BYTES, byte_lengths, chunks, release_memory
 from shardlog.llm.columns import whole_text
 from shardlog.session import configure, ship_package
 
@@ -39,6 +39,8 @@ def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], resul
     prepare(spark)
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(byte_lengths(texts))])
+        results = pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(byte_lengths(texts))])
+        release_memory()
+        return results
 
     return F.arrow_udf(over_texts, result_type)(whole_text())
