@@ -2,7 +2,7 @@
 
 The parser stops at strings of 20 million characters and numbers of 1,000 digits, which ``from_json`` can be
 told to accept. Three more things no variant can carry: a key of over 50,000 characters, nesting deep enough
-to fill an executor's stack, and a number beyond the range of doubles, which would be written as the string
+to fill an executor's stack, and a number of over 38 digits, which would be written rounded or as the string
 ``"Infinity"``. Each is swapped for a *stand-in*, a string that names its place among the text's tokens, and
 swapped back afterwards.
 
@@ -13,21 +13,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-# No shorter text can meet a limit of the ordinary parser.
-MIN_OUTSIZE_BYTES = 1000
-_MAX_DEPTH = 1000
+# Spark walks variants by recursion. The 1,000 levels that it parses can overflow a stack and so end an executor.
+_MAX_DEPTH = 256
+# No shorter text can be deeper than that, or meet a limit of the ordinary parser.
+MIN_OUTSIZE_BYTES = 2 * _MAX_DEPTH
 _LONGEST_KEY = 50_000
 # A variant is at most 128 MiB, and at most a few times the size of its text.
 _MIN_UNHOLDABLE_BYTES = 16 << 20
 
 _STAND_IN = "stand-in:"
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:[ \t\r\n]*+:)?|[-0-9][-+.0-9eE]*+|[\[\]{}]|[^-0-9"\[\]{}]++'
-_OPTIONS = f"""map('maxNestingDepth', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}',
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
+_UNLIMITED = 2**31 - 1
 
 _IS_LONG_KEY = f"(endswith(token, ':') and length(token) > {_LONGEST_KEY})"
 _IS_DEEP_VALUE = r"token rlike r'(?s)\A[\[{].'"
-_IS_HUGE_NUMBER = "abs(try_cast(token as double)) = double('Infinity')"
+_IS_HUGE_NUMBER = "abs(try_cast(token as double)) >= 1e38"
 
 
 def _let(body: str, **values: str) -> str:
@@ -37,8 +37,16 @@ def _let(body: str, **values: str) -> str:
     return body
 
 
-def _first_value(text: str, shape: str) -> str:
-    return f"get(from_json('[' || {text} || ']', 'array<{shape}>', {_OPTIONS}), 0)"
+def _first_value(text: str, shape: str, max_depth: int = _UNLIMITED - 1) -> str:
+    options = f"""map('maxNestingDepth', '{max_depth + 1}', 'maxNumLen', '{_UNLIMITED}', 'maxStringLen', '{_UNLIMITED}',
+        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
+    return f"get(from_json('[' || {text} || ']', 'array<{shape}>', {options}), 0)"
+
+
+def is_too_deep(text: str) -> str:
+    """Whether an object that the ordinary parser took needs stand-ins. Only texts with enough brackets are read."""
+    n_brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
+    return f"({n_brackets} > {_MAX_DEPTH} and {_first_value(text, 'struct<>', _MAX_DEPTH)} is null)"
 
 
 def _tokens(text: str) -> str:
@@ -92,7 +100,7 @@ def _with_long_keys(parsed: str) -> str:
 def parse_object(text: str, last_key: str, with_long_keys: bool) -> str:
     """The variant of the object that ``text`` starts with; null unless that is valid and has ``last_key``.
 
-    Stand-ins remain for values below 1,000 levels, and for long keys unless they are at the top level and
+    Stand-ins remain for values below 256 levels, and for long keys unless they are at the top level and
     asked for. An object too large for any variant fails the job.
     """
 
@@ -121,5 +129,6 @@ def exact_text(written: str, source: str, dropped_keys: Sequence[str]) -> str:
     parts = f"""split({object_text(parsed, dropped_keys)}, concat('"', mark, '|', mark, '"'))"""
     original = "trim(trailing ':' from tokens[int(part)])"
     restored = f"array_join(transform({parts}, (part, n) -> if(n % 2 = 0, part, {original})), '')"
-    may_differ = f"""contains({written}, 'Infinity"') or contains({written}, '"{_STAND_IN}')"""
+    may_differ = rf"""contains({written}, 'Infinity"') or contains({written}, '"{_STAND_IN}')
+        or contains({written}, 'E') and {written} rlike r'E[0-9]{{2,3}}[,\]}}]'"""
     return f"if({may_differ}, {_with_tokens(source, restored)}, {written})"

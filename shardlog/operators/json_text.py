@@ -5,6 +5,7 @@ Spark's parser stops at the end of the first value and ignores what follows, so
 text is slipped in as a last key before the final brace, and must come out at the top level.
 
 A refused text that is long enough to have met one of the parser's limits is parsed again without them.
+So is a text that is nested too deeply to be safe as a variant.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def _parse_braces(rows: DataFrame, text: str, into: str, with_long_keys: bool =
     sealed = f"""concat({unclosed}, ',"{_SEAL_KEY}":', string(xxhash64({text})), '}}')"""
     rows = compute_once(rows, into, F.expr(f"if({length} > 0, try_parse_json({sealed}), null)"))
     again = outsize_json.parse_object(sealed, _SEAL_KEY, with_long_keys)
-    may_be_outsize = f"{into} is null and {length} >= {outsize_json.MIN_OUTSIZE_BYTES}"
+    is_unfit = f"{into} is null or {outsize_json.is_too_deep(sealed)}"
+    may_be_outsize = f"{length} >= {outsize_json.MIN_OUTSIZE_BYTES} and ({is_unfit})"
     rows = compute_once(rows, into, F.expr(f"if({may_be_outsize}, {again}, {into})"))
     intact = f"try_variant_get({into}, '$.{_SEAL_KEY}', 'bigint') = xxhash64({text})"
     return rows.withColumn(into, F.expr(f"if({intact}, {into}, null)"))

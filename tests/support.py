@@ -75,9 +75,8 @@ def routed(*routes, team="harbor", **fields) -> str:
 def tuples(rows: DataFrame) -> list[tuple]:
     """A result's rows, with times in UTC whatever the machine's zone."""
     return [
-        tuple(
-            value.astimezone(UTC) if isinstance(value, datetime) else value for value in row
-        ) for row in rows.collect()
+        tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row)
+        for row in rows.collect()
     ]
 
 
