@@ -10,6 +10,7 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from shardlog.operators.packing import BatchLimits
@@ -199,6 +200,16 @@ def test_an_unordered_replay_writes_no_file_per_task_and_slice(spark, tmp_path):
     assert len({Path(name).parent for name in released.inputFiles()}) == 8
 
 
+def test_several_cores_can_share_a_slice_of_a_replay(spark, tmp_path):
+    draw = random.Random(0)
+    write_file(tmp_path / "0.parquet", "shard_records", [record(n, draw.randbytes(1000)) for n in range(4000)])
+    replay = Replay(spark, str(tmp_path), "shard_records")
+    replay.release()
+    files = spark.read.load(replay.path, recursiveFileLookup=True).inputFiles()
+    n_row_groups = sum(pq.read_metadata(name.removeprefix("file://")).num_row_groups for name in files)
+    assert len(files) == 1 and n_row_groups >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_a_replay_grows_its_slices_with_the_table_and_keeps_order(spark, tmp_path, output):
     source = tmp_path / "entries.parquet"
     write_file(source, "syslog_entries", [entry(n * 37 % 100, 0, "x") for n in range(100)])
