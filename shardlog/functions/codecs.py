@@ -28,7 +28,8 @@ ZLIB_HEADERS = frozenset(
 
 # The most that one row can hold in Spark.
 MAX_ROW_BYTES = 2**31 - 2**20
-_PIECE_BYTES = 16 << 20
+# Compressed data is read in pieces, each of which inflates to at most about 16 MiB.
+_PIECE_BYTES = 16 << 10
 
 _CHECKSUM_BYTES = 16
 _VARINT, _FIXED_64, _DELIMITED, _GROUP_START, _GROUP_END, _FIXED_32 = range(6)
@@ -115,23 +116,23 @@ class Opener:
     def __init__(self) -> None:
         self._n_held = 0
 
-    def _decompress(self, data: bytes, window_bits: int, error: str) -> tuple[bytes, bytes]:
-        """The inflated bytes, and what follows the compressed stream."""
+    def _decompress(self, data: bytes, window_bits: int, error: str, at: int = 0) -> tuple[bytes, int]:
+        """The inflated bytes of the compressed stream that starts ``at`` an offset, and the offset after it."""
         stream, pieces = zlib.decompressobj(window_bits), []
-        self._n_held -= len(data)
         while not stream.eof:
+            given = data[at : at + _PIECE_BYTES]
+            if not given:
+                raise CorruptLayer(error)
             try:
-                pieces.append(stream.decompress(data, _PIECE_BYTES))
+                pieces.append(stream.decompress(given))
             except zlib.error:
                 raise CorruptLayer(error) from None
-            data = stream.unconsumed_tail
-            if not (pieces[-1] or data or stream.eof):
-                raise CorruptLayer(error)
-            self._n_held += len(pieces[-1])
+            n_read = len(given) - len(stream.unused_data)
+            at += n_read
+            self._n_held += len(pieces[-1]) - n_read
             if self._n_held > MAX_ROW_BYTES:
                 raise OverflowError(f"a record inflates to more than the {MAX_ROW_BYTES} bytes that Spark can hold")
-        self._n_held += len(stream.unused_data)
-        return b"".join(pieces), stream.unused_data
+        return b"".join(pieces), at
 
     def members(self, data: bytes) -> list[Part]:
         """An aggregate's members as they are; anything else unchanged."""
@@ -148,9 +149,9 @@ class Opener:
         """As :meth:`inflate`, and gzip data becomes the text of a bundle."""
         if not data.startswith(GZIP_MAGIC):
             return self.inflate(data, depth)
-        pieces = []
-        while data:
-            piece, data = self._decompress(data, 16 + zlib.MAX_WBITS, "bad_gzip")
+        pieces, at = [], 0
+        while at < len(data):
+            piece, at = self._decompress(data, 16 + zlib.MAX_WBITS, "bad_gzip", at)
             pieces.append(piece)
         return [Part(b"".join(pieces), depth, is_bundle=True)]
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import random
+import time
 import zlib
 
 import pytest
@@ -82,6 +85,23 @@ def test_a_record_that_spark_cannot_hold_fails_loudly(monkeypatch):
         Opener().deaggregate(aggregate(*[zlib.compress(bytes(600))] * 2))
 
 
+def test_a_record_of_many_gzip_members_takes_linear_time():
+    started = time.process_time()
+    assert Opener().decompress(gzip.compress(b" ") * 200_000) == [codecs.Part(b" " * 200_000, is_bundle=True)]
+    assert time.process_time() - started < 5
+
+
+def test_compressed_streams_may_end_anywhere_in_a_piece(monkeypatch):
+    monkeypatch.setattr(codecs, "_PIECE_BYTES", 7)
+    for content in map(random.Random(0).randbytes, range(15)):
+        deflated, members = zlib.compress(content), gzip.compress(content) * 2
+        assert Opener().decompress(deflated + b"rest")[0].data == content
+        assert Opener().decompress(members)[0].data == content * 2
+        for broken in (deflated[:-1], members[:-1], members + b"rest"):
+            with pytest.raises(CorruptLayer):
+                Opener().decompress(broken)
+
+
 def test_results_larger_than_one_arrow_batch_stay_with_their_records(spark):
     sizes = [(20 << 20) + n for n in range(5)]
     records = validated(spark, *(zlib.compress(bytes(size)) for size in sizes), b"plain").coalesce(1)
