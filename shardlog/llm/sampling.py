@@ -15,16 +15,18 @@ def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataF
     """At most ``limit`` distinct rows, or so many for each non-null value of the column ``per``.
 
     Rows are chosen by a hash of their values, so the sample is the same for any partitioning and after any
-    retry. Each class is thinned to about twice the limit before anything is shuffled.
+    retry. Each class is thinned to about twice the limit before anything is shuffled, by an estimate of its
+    distinct rows, so copies crowd out no other row.
     """
     label = F.col(per).cast("string") if per else F.lit("")
-    sizes = rows.groupBy(label.alias("label")).count().dropna().limit(MAX_CLASSES + 1).collect()
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
+    classes = rows.groupBy(label.alias("label")).agg(F.approx_count_distinct(draw)).dropna()
+    sizes = classes.limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{per} has over {MAX_CLASSES} values")
     if not sizes:
         return rows.limit(0)
     rates = F.create_map(*(F.lit(entry) for name, size in sizes for entry in (name, _OVERSAMPLING * limit / size)))
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
     thinned = rows.where(draw < rates[label] * _DRAWS).distinct()
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
     numbered = thinned.select(F.struct("*").alias("row"), place.alias("place"))

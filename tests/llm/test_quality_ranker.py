@@ -87,3 +87,10 @@ def test_samples_are_bounded_per_class_and_ignore_partitioning(spark):
     drawn = tuples(bounded_sample(rows, 50, per="label"))
     assert sorted(label for _, label in drawn) == ["hot"] * 50 + ["rare"] * 7
     assert_rows(bounded_sample(rows.repartition(5), 50, per="label"), drawn)
+
+
+def test_a_flood_of_copies_leaves_the_sample_as_it_is(spark):
+    rows = spark.range(200_000).selectExpr("least(id, 300) as id", "'hot' as label")
+    drawn = tuples(bounded_sample(rows.distinct(), 50, per="label"))
+    assert len(drawn) == 50
+    assert_rows(bounded_sample(rows, 50, per="label"), drawn)
