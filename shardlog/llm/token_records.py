@@ -50,8 +50,9 @@ def write_token_records(docs: DataFrame, path: str, encoding: Encoding, file_byt
     """
     folder = folder_for_executors(docs.sparkSession, path)
     folder.create("records")
-    texts = docs.select(*identity(), F.col("doc_id").cast("bigint"), "text")
-    ordered = texts.repartitionByRange("doc", "version").sortWithinPartitions("doc", "version")
+    # A row's input partition parts a flood of equal rows and, unlike a random salt, is the same in a retry.
+    texts = docs.select(*identity(), F.spark_partition_id().alias("origin"), F.col("doc_id").cast("bigint"), "text")
+    ordered = texts.repartitionByRange("doc", "version", "origin").sortWithinPartitions("doc", "version")
     write = partial(_write_files, folder=f"{folder.path}/records", encoding=encoding, file_bytes=file_bytes)
     ordered.select("doc_id", whole_text().alias("text")).mapInArrow(write, _INDEX).write.parquet(f"{folder.path}/index")
 

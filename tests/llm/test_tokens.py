@@ -113,6 +113,15 @@ def test_odd_rows_come_back_in_order_or_shuffled(spark, tmp_path, encoding):
     assert contents(fetch_records(read_index(spark, path).where("doc_id = 3"), path)) == [expected[4]]
 
 
+def test_a_flood_of_one_row_is_written_by_several_tasks(spark, settings, tmp_path, encoding):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = spark.range(0, 3000, numPartitions=6).selectExpr("if(id < 20, id, 10) as doc_id", "'same' as text")
+    write_token_records(docs, str(tmp_path), encoding)
+    assert max(count for _, count in tuples(read_index(spark, str(tmp_path)).groupBy("file").count())) < 2000
+    stored = [doc_id for doc_id, _ in contents(read_token_records(spark, str(tmp_path)))]
+    assert stored == sorted([*range(20), *[10] * 2980])
+
+
 def test_wide_ids_are_stored_and_damage_is_reported(spark, tmp_path):
     wide = Encoding.from_file(spark, tokenizer_file(queries.VOCABULARY), 70_000)
     write_token_records(documents(spark, [(1, None)]), str(tmp_path), wide)
