@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The code for a language that is not known.
+UNDETERMINED = "und"
 
 _LARGEST_ID = 2**63 - 1
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlog.llm.arrays import CHUNK_BYTES, byte_lengths, chunks, release_memory
@@ -34,6 +34,11 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is never broadcast."""
+    return side.hint("merge")
+
+
 def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from ``text``. ``compute`` gets a chunk of texts, none null, and returns a value for each."""
     prepare(spark)

@@ -15,7 +15,8 @@ from tests.support import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "doc version document row start spans cut matches strength score kept fingerprint root words label place "
-    "draw lane best n_tokens kept_text n_removed node rule verdict targets"
+    "draw lane best n_tokens kept_text n_removed node rule verdict targets bucket leader n_shingles phrase count "
+    "frequency whitened deviation"
 ).split() + ["odd.name"]
 
 ODD_TEXTS = [None, "", " \t\r\n", "One", "two\x0bWORDS", "no\u00a0break\u2003here \x00 nul"]
