@@ -1,9 +1,10 @@
 """Each operator with production parameters, over a folder that holds these tables as ``<name>.parquet``.
 
-``documents``  doc_id, text, lang, source, n_chars
-``labels``     doc_id, quality (1 or 0), for some of the documents
-``benchmark``  item_id, text
-``pages``      page_id, url, html
+``documents``   doc_id, text, lang, source, n_chars
+``labels``      doc_id, quality (1 or 0), for some of the documents
+``benchmark``   item_id, text
+``pages``       page_id, url, html
+``embeddings``  vec_id, embedding
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlog.llm.collocations import mine_collocations
 from shardlog.llm.columns import in_fold, words_of
 from shardlog.llm.decontamination import find_contamination
 from shardlog.llm.language import fit_language_model, identify_languages
+from shardlog.llm.minhash import Similarity, similar_groups
 from shardlog.llm.packing import pack_documents
 from shardlog.llm.quality_ranker import QualityRanker, fit_ranker, preferences_from_labels, score_documents
 from shardlog.llm.quality_rules import judge_by_rules
@@ -23,6 +26,7 @@ from shardlog.llm.substrings import trim_repeats
 from shardlog.llm.token_records import read_token_records, write_token_records
 from shardlog.llm.tokens import Encoding, tokenizer_file
 from shardlog.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
+from shardlog.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from shardlog.operators.frames import compute_once
 from shardlog.operators.ordering import OrderedGroups, running_sum
 from shardlog.session import configure
@@ -137,3 +141,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id that links of at most two differing bits lead to."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words, with the counts behind their scores."""
+    phrases = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return phrases.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's first eight whitened components. ``deviation`` is null where it does not fit 64 bits."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    whitening = fit_whitening(vectors, n_components=8, grid=Grid(scale=1024, offset=100_000))
+    whitened, shares = materialize(whiten(vectors, whitening)), whitening.explained.tolist()
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.n_vectors).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.lit(shares).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened, len(shares))).alias("identity_error"),
+    )
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id that each document reaches over links of 85% Jaccard similarity of five-word shingles."""
+    groups = similar_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(threshold=0.85))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

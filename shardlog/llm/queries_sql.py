@@ -1,4 +1,4 @@
-"""DuckDB SQL for the tests: what two queries return, and two more but for the verdicts of their methods."""
+"""DuckDB SQL for the tests: what three queries return, and two more but for the verdicts of their methods."""
 
 REPEATED_SUBSTRINGS = r"""
     with split as (select doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') as words from documents),
@@ -51,3 +51,56 @@ QUALITY_BASE = r"""
         coalesce(n, 0) as n_repeat_words,
         n_words < 10 or 100 * n_repeat_words > 20 * n_words as base_failed
     from split left join covered using (doc_id)"""
+
+PHRASE_COLLOCATIONS = r"""
+    with pieces as (
+        select coalesce(lang, 'und') as lang, regexp_extract_all(unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+            '[^\x20\x09]+') as words
+        from documents),
+    counts as (
+        select lang, words, count(*) as f from (
+            select lang, unnest(flatten([[words[start:start + width - 1] for start in range(1, len(words) - width + 2)]
+                for width in [1, 2, 3]])) as words
+            from pieces)
+        group by all),
+    candidates as (select * from counts where len(words) > 1 and f >= 10),
+    absorbing as (select lang, unnest([words[1:2], words[2:3]]) as words, f from candidates where len(words) = 3),
+    cuts as (
+        select lang, words, f as a, unnest(range(1, len(words))) as cut from candidates as c
+        where not exists (from absorbing as o where o.lang = c.lang and o.words = c.words and 100 * o.f >= 50 * c.f)),
+    scored as (
+        select c.lang, array_to_string(c.words, ' ') as phrase, a, head.f as l, tail.f as r,
+            (1000000 * a::hugeint * a // (l::hugeint * r))::bigint as score
+        from cuts as c
+        join counts as head on head.lang = c.lang and head.words = c.words[1:cut]
+        join counts as tail on tail.lang = c.lang and tail.words = c.words[cut + 1:]
+        qualify row_number() over (partition by c.lang, c.words order by score, cut) = 1)
+    select lang, row_number() over (partition by lang order by score desc, a desc, phrase) as rank,
+        phrase, a, l, r, n, score
+    from scored join (select lang, sum(f)::bigint as n from counts where len(words) = 1 group by lang) using (lang)
+    qualify rank <= 2000"""
+
+MINHASH_GROUPS = r"""
+    with recursive split as (
+        select doc_id, regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') as words
+        from documents),
+    shingles as (
+        select distinct doc_id, string_agg(word, ' ') over ahead as shingle
+        from (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split)
+        window ahead as (partition by doc_id order by place rows between current row and 4 following)
+        qualify place = 1 or count(*) over ahead = 5),
+    sizes as (
+        select doc_id, count(shingle) as n_shingles from documents left join shingles using (doc_id) group by all),
+    links as (
+        select one, other
+        from (select a.doc_id as one, b.doc_id as other, count(*) as common
+            from shingles as a join shingles as b using (shingle) group by all)
+        join sizes as a on a.doc_id = one join sizes as b on b.doc_id = other
+        where 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)),
+    reached(doc_id, other) as (
+        select doc_id, doc_id from sizes
+        union select doc_id, links.other from reached join links on links.one = reached.other)
+    select doc_id, n_shingles, min(other) as component_id, doc_id = min(other) as kept
+    from sizes join reached using (doc_id) group by doc_id, n_shingles"""
