@@ -3,12 +3,13 @@
 Related languages share most of their letter sequences, and a flat classifier spends its weights on the
 easy differences between families. Here each two families, and each two languages of one family, get a
 linear support vector machine of their own, which learns only what tells those two apart. Each machine is
-trained on the executors in parts of bounded size, whose weights are averaged. Prediction reads each text
-once and shuffles nothing.
+trained to convergence by one task, on a sample of bounded size. Prediction reads each text once and shuffles
+nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -19,39 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.llm.arrays import hash_strings, text_chunks
-from shardlog.llm.columns import whole_text
-from shardlog.llm.letter_grams import N_FEATURES, LetterGrams
+from shardlog.llm.columns import UNDETERMINED, whole_text
+from shardlog.llm.families import FAMILIES, group_languages
+from shardlog.llm.letter_grams import FEATURE_BITS, LetterGrams, narrowed
 from shardlog.llm.sampling import bounded_sample
 from shardlog.llm.tasks import per_text, prepare
 from shardlog.operators.frames import compute_once
 from shardlog.workspace import scratch
 
-UNDETERMINED = "und"
 MAX_DOCS_PER_LANGUAGE = 1_000
-MAX_MACHINES = 1_000
-
-# ISO 639-1 codes of closely related languages.
-FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "baltic": ("lt", "lv"),
-    "finnic": ("et", "fi"),
-    "turkic": ("az", "kk", "tr", "uz"),
-    "indic": ("bn", "hi", "mr", "ne", "ur"),
-    "malayic": ("id", "ms"),
-}
+MAX_MODEL_BYTES = 64 << 20
 
 # Each training text also gives excerpts of so many words, which teach the machines short texts.
 _EXCERPT_WORDS = (1, 1, 2, 2, 4, 8)
-_EXAMPLES_PER_PART = 2_000
 _COST = 0.1
-_MAX_EPOCHS = 12
 _TOLERANCE = 0.05
 _SCORE_SLOPE = 3.0
+_PROFILE_BITS = 12
 
 _ALL_FAMILIES = ""
-_EXAMPLES = "lang string, draw bigint, features array<int>, values array<float>"
+_EXAMPLES = "lang string, draw double, features array<int>, values array<float>"
 
 # A contest (a family, or empty between families) and two rivals in it; and the languages of each rival.
 Duel = tuple[str, str, str]
@@ -64,19 +52,20 @@ class LanguageModel:
     """The learned languages by family, both sorted."""
     machines: dict[Duel, np.ndarray]
     """The weights of each machine. A positive margin favours its first rival."""
+    feature_bits: int = FEATURE_BITS
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """A struct of ``family``, ``lang`` and ``score`` for each text."""
         families, languages = np.full(len(texts), None), np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.families:
-            grams = LetterGrams(texts)
+            grams = LetterGrams(texts, self.feature_bits)
             winners, family_scores = self._tournament(grams, _ALL_FAMILIES, list(self.families))
             families = np.where(grams.words.counts > 0, winners, None)
             for family in set(families) - {None}:
                 chosen = families == family
-                winners, language_scores = self._tournament(grams, family, self.families[family])
-                languages[chosen], scores[chosen] = winners[chosen], (family_scores * language_scores)[chosen]
+                languages[chosen], language_scores = self._tournament(grams.only(chosen), family, self.families[family])
+                scores[chosen] = family_scores[chosen] * language_scores
         columns = [pa.array(families, pa.string()), pa.array(languages, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["family", "lang", "score"])
 
@@ -97,24 +86,24 @@ def fit_language_model(
     docs: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     max_docs_per_language: int = MAX_DOCS_PER_LANGUAGE,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_docs_per_language`` distinct whole texts per language.
 
-    A language that ``families`` does not list is a family of its own. Rows with a null ``lang`` or without
-    a letter teach nothing, and copies count once. Without any other row, the model knows no language.
+    The families of languages that ``families`` does not list are learned too. Letter sequences are hashed to as
+    many features as let all machines fit ``max_model_bytes``. Rows with a null ``lang`` or without a letter teach
+    nothing, and copies count once. Without any other row, the model knows no language.
     """
     spark = prepare(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     sample = bounded_sample(labelled, max_docs_per_language, per="lang")
     with scratch(spark) as keep:
         examples = keep(sample.repartition("text").mapInArrow(_examples, _EXAMPLES))
-        family_of = {language: family for family, languages in families.items() for language in languages}
-        learned: dict[str, list[str]] = {}
-        n_examples = dict(examples.groupBy("lang").count().collect())
-        for language in sorted(n_examples):
-            learned.setdefault(family_of.get(language, f"only {language}"), []).append(language)
-        learned = dict(sorted(learned.items()))
-        return LanguageModel(learned, _train_machines(examples, n_examples, _duels(learned)))
+        found = examples.groupBy("lang").applyInArrow(_profile, "lang string, n bigint, profile binary").collect()
+        learned = group_languages({row.lang: np.frombuffer(row.profile, np.float32) for row in found}, families)
+        duels = _duels(learned)
+        bits = min(int(math.log2(max_model_bytes / 4 / max(len(duels), 1))), FEATURE_BITS)
+        return LanguageModel(learned, _train_machines(examples, {row.lang: row.n for row in found}, duels, bits), bits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -133,32 +122,43 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.selectExpr("doc_id", "best.family", "best.lang as lang_pred", "best.score")
 
 
-def fit_svm(vectors: Sequence[tuple[np.ndarray, np.ndarray]], signs: Sequence[int], cost: float) -> np.ndarray:
+def fit_svm(
+    vectors: Sequence[tuple[np.ndarray, np.ndarray]],
+    signs: Sequence[int],
+    n_features: int,
+    cost: float = _COST,
+    tolerance: float = _TOLERANCE,
+) -> np.ndarray:
     """The weights of a linear machine with hinge loss, for sparse vectors of features and values.
 
     This is dual coordinate descent (Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear
-    SVM", 2008). There is no intercept: every word has two edges, which makes one feature constant.
+    SVM", 2008). It sets aside the examples that lie well beyond the margin, and ends when a pass over all of
+    them finds each within ``tolerance`` of its optimal margin. There is no intercept: every word has two edges,
+    which makes one feature constant.
     """
-    weights, duals = np.zeros(N_FEATURES, np.float32), [0.0] * len(signs)
+    weights, duals, random = np.zeros(n_features), [0.0] * len(signs), np.random.default_rng(0)
     squares = [float(values @ values) for _, values in vectors]
-    random = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
-        largest_change = 0.0
-        for n in random.permutation(len(signs)).tolist():
+    everyone = [n for n, square in enumerate(squares) if square]
+    active, slack = everyone, math.inf
+    while True:
+        worst, kept = 0.0, []
+        for n in random.permutation(active).tolist():
             features, values = vectors[n]
             shortfall = 1 - signs[n] * float(weights.take(features) @ values)
-            step = min(max(duals[n] + shortfall / squares[n], 0), cost) - duals[n]
-            if step:
-                duals[n] += step
-                weights[features] += step * signs[n] * values
-                largest_change = max(largest_change, abs(step) * squares[n])
-        if largest_change < _TOLERANCE:
-            break
-    return weights
+            dual = min(max(duals[n] + shortfall / squares[n], 0), cost)
+            if dual != duals[n]:
+                weights[features] += (dual - duals[n]) * signs[n] * values
+                duals[n], worst = dual, max(worst, abs(shortfall))
+            elif abs(shortfall) > slack:
+                continue
+            kept.append(n)
+        if worst < tolerance and len(active) == len(everyone):
+            return weights
+        active, slack = (everyone, tolerance) if worst < tolerance else (kept, worst)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vectors of each whole text and of its excerpts. ``draw`` orders them the same way in every run."""
+    """The vectors of each whole text and of its excerpts. ``draw`` is random, but the same in every run."""
     for chunk in text_chunks(batches):
         grams, rows = LetterGrams(chunk["text"]), []
         bounds, seeds = grams.words.bounds.tolist(), hash_strings(chunk["text"])
@@ -167,51 +167,48 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for length in (n for n in (end - start, *_EXCERPT_WORDS) if 0 < n <= end - start):
                 first = random.integers(start, end - length + 1)
                 features, values = grams.vector(first, first + length)
-                rows.append({"lang": language, "draw": random.integers(2**63), "features": features, "values": values})
+                rows.append({"lang": language, "draw": random.random(), "features": features, "values": values})
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
+def _profile(examples: pa.Table) -> pa.Table:
+    """The number of a language's examples, and the sum of their vectors."""
+    features, values = (examples[name].combine_chunks().flatten().to_numpy() for name in ("features", "values"))
+    profile = np.bincount(features >> FEATURE_BITS - _PROFILE_BITS, values, 1 << _PROFILE_BITS).astype(np.float32)
+    return pa.table({"lang": examples["lang"][:1], "n": [len(examples)], "profile": [profile.tobytes()]})
+
+
 def _duels(families: dict[str, list[str]]) -> dict[Duel, Sides]:
     """The languages on the two sides of every machine."""
     duels = {(_ALL_FAMILIES, one, other): (families[one], families[other]) for one, other in combinations(families, 2)}
     for family, languages in families.items():
         duels |= {(family, one, other): ([one], [other]) for one, other in combinations(languages, 2)}
-    if len(duels) > MAX_MACHINES:
-        raise ValueError(f"{len(duels)} machines are too many to broadcast; group the languages into families")
     return duels
 
 
-def _train_machines(examples: DataFrame, counts: dict[str, int], duels: dict[Duel, Sides]) -> dict[Duel, np.ndarray]:
-    """Train each machine on the examples of its two sides, dealt at random into parts."""
-    sides = []
-    for machine, (first, second) in enumerate(duels.values()):
-        n_parts = -(-sum(map(counts.get, first + second)) // _EXAMPLES_PER_PART)
-        signs = dict.fromkeys(first, 1) | dict.fromkeys(second, -1)
-        sides += [{"machine": machine, "n_parts": n_parts, "lang": lang, "sign": sign} for lang, sign in signs.items()]
-    if not sides:
+def _train_machines(
+    examples: DataFrame, counts: dict[str, int], duels: dict[Duel, Sides], feature_bits: int
+) -> dict[Duel, np.ndarray]:
+    """Train each machine on its two sides. A side's languages share about as many examples as one language has."""
+    if not duels:
         return {}
-    weights = dict(
-        examples.join(F.broadcast(examples.sparkSession.createDataFrame(pa.Table.from_pylist(sides))), "lang")
-        .withColumn("part", F.col("draw") % F.col("n_parts"))
-        .groupBy("machine", "part")
-        .applyInArrow(_train_part, "machine bigint, part bigint, weights binary")
-        .groupBy("machine")
-        .applyInArrow(_average_parts, "machine bigint, weights binary")
-        .collect()
-    )
+    most = max(counts.values())
+    sides = [
+        {"machine": machine, "lang": language, "sign": sign, "share": most / len(side) / counts[language]}
+        for machine, rivals in enumerate(duels.values())
+        for sign, side in zip((1, -1), rivals)
+        for language in side
+    ]
+
+    def train(given: pa.Table) -> pa.Table:
+        given = given.sort_by([("draw", "ascending"), ("sign", "ascending")])
+        features, values = ((row.values.to_numpy() for row in given[name]) for name in ("features", "values"))
+        vectors = [narrowed(*vector, feature_bits) for vector in zip(features, values)]
+        weights = fit_svm(vectors, given["sign"].to_pylist(), 1 << feature_bits).astype(np.float32)
+        return pa.table({"machine": given["machine"][:1], "weights": [weights.tobytes()]})
+
+    dealt = examples.join(F.broadcast(examples.sparkSession.createDataFrame(pa.Table.from_pylist(sides))), "lang")
+    trained = dealt.where("draw < share").groupBy("machine").applyInArrow(train, "machine bigint, weights binary")
+    weights = dict(trained.collect())
     return {duel: np.frombuffer(weights[machine], np.float32) for machine, duel in enumerate(duels)}
-
-
-def _train_part(examples: pa.Table) -> pa.Table:
-    """A part stands for all examples of its machine, so each of its mistakes costs as many times more."""
-    examples = examples.sort_by([("draw", "ascending"), ("sign", "ascending")])
-    features, values = ([row.values.to_numpy() for row in examples[name]] for name in ("features", "values"))
-    cost = _COST * examples["n_parts"][0].as_py()
-    weights = fit_svm(list(zip(features, values)), examples["sign"].to_pylist(), cost)
-    return examples.select(["machine", "part"])[:1].append_column("weights", [[weights.tobytes()]])
-
-
-def _average_parts(parts: pa.Table) -> pa.Table:
-    weights = [np.frombuffer(part, np.float32) for part in parts.sort_by("part")["weights"].to_pylist()]
-    return pa.table({"machine": parts["machine"][:1], "weights": [np.mean(weights, axis=0).tobytes()]})

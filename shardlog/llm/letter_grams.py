@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +12,6 @@ from shardlog.llm.arrays import bounds_of, ranges, scramble, to_bytes
 from shardlog.llm.words import Words
 
 FEATURE_BITS = 16
-N_FEATURES = 1 << FEATURE_BITS
 LONGEST_GRAM = 4
 
 # The feature of a sequence that would run past its word's end. It is never counted, so its weight is zero.
@@ -23,7 +24,7 @@ class LetterGrams:
     They are found once per distinct word, and a linear score of a text is the mean of its words' scores.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, feature_bits: int = FEATURE_BITS):
         self.words = Words.of(texts).folded(r"^\PL+|[^\pL\pM]+")
         edged = pc.binary_join_element_wise("", self.words.vocabulary, "", " ")
         lengths = pc.utf8_length(edged).to_numpy()
@@ -35,7 +36,16 @@ class LetterGrams:
         hashes = np.zeros(len(letters), np.uint64)
         for n in range(LONGEST_GRAM):
             hashes = scramble(hashes + np.roll(letters, -n))
-            self._features[n] = np.where(n < n_left, hashes >> np.uint64(64 - FEATURE_BITS), _NOTHING)
+            self._features[n] = np.where(n < n_left, hashes >> np.uint64(64 - feature_bits), _NOTHING)
+
+    def only(self, chosen: np.ndarray) -> LetterGrams:
+        """The same for the texts that a mask chooses, without the words that they do not use."""
+        words, lengths, part = self.words, np.diff(self._bounds), copy.copy(self)
+        codes = words.codes[chosen[words.owners]]
+        is_used = np.bincount(codes, minlength=len(lengths)) > 0
+        part.words = Words(words.vocabulary.filter(is_used), bounds_of(is_used)[codes], bounds_of(words.counts[chosen]))
+        part._features, part._bounds = self._features[:, np.repeat(is_used, lengths)], bounds_of(lengths[is_used])
+        return part
 
     def vector(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The features and their values for the chunk's words from ``start`` up to ``end``."""
@@ -51,3 +61,9 @@ class LetterGrams:
         """The product of ``weights`` with the :meth:`vector` of each whole text; zero if it has no letter."""
         per_word = np.add.reduceat(weights.take(self._features).sum(axis=0), self._bounds[:-1])
         return self.words.totals(per_word) / np.maximum(self.words.counts, 1)
+
+
+def narrowed(features: np.ndarray, values: np.ndarray, feature_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A vector with ``FEATURE_BITS`` as it would be with ``feature_bits``."""
+    merged, slots = np.unique(features >> FEATURE_BITS - feature_bits, return_inverse=True)
+    return merged[merged != _NOTHING], np.bincount(slots, values)[merged != _NOTHING]

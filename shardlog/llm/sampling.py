@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 1_000
+# More than there are languages. A column with more values than this is no label.
+MAX_CLASSES = 10_000
 
 _DRAWS = 1 << 52
 _OVERSAMPLING = 2
@@ -26,8 +28,9 @@ def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataF
         raise ValueError(f"{per} has over {MAX_CLASSES} values")
     if not sizes:
         return rows.limit(0)
-    rates = F.create_map(*(F.lit(entry) for name, size in sizes for entry in (name, _OVERSAMPLING * limit / size)))
-    thinned = rows.where(draw < rates[label] * _DRAWS).distinct()
-    place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    numbered = thinned.select(F.struct("*").alias("row"), place.alias("place"))
+    rates = pa.Table.from_pylist([{"label": name, "rate": _OVERSAMPLING * limit / size} for name, size in sizes])
+    drawn = rows.select(F.struct("*").alias("row"), label.alias("label"), draw.alias("draw"))
+    rated = drawn.join(F.broadcast(rows.sparkSession.createDataFrame(rates)), "label")
+    thinned = rated.where(F.col("draw") < F.col("rate") * _DRAWS).distinct()
+    numbered = thinned.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
     return numbered.where(F.col("place") <= limit).select("row.*")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shardlog.llm import queries
-from shardlog.llm.language import fit_language_model, fit_svm, identify_languages
+from shardlog.llm.language import LanguageModel, fit_language_model, fit_svm, identify_languages
+from shardlog.llm.letter_grams import LetterGrams
 from tests.llm import support
 from tests.llm.support import documents, prose
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, tuples, write_file
 
 # The two languages of a family differ in one syllable of eight.
 SYLLABLES = {
@@ -46,7 +49,7 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
 
 
 def test_only_families_and_relatives_get_machines(model):
-    assert model.families == {"coastal": ["bay", "cape"], "inland": ["dale", "hill"], "only isle": ["isle"]}
+    assert model.families == {"coastal": ["bay", "cape"], "inland": ["dale", "hill"], "like isle": ["isle"]}
     assert [contest for contest, _, _ in model.machines] == ["", "", "", "coastal", "inland"]
 
 
@@ -63,7 +66,7 @@ def test_odd_rows_and_whole_texts(spark, model):
     predicted = identify_languages(documents(spark, letterless + rows), model)
     assert_rows(
         predicted.selectExpr("doc_id", "family", "lang_pred", "round(score)"),
-        [(n, None, "und", 0.0) for n, _ in letterless] + [(n, "only isle", "isle", 1.0) for n, _ in rows],
+        [(n, None, "und", 0.0) for n, _ in letterless] + [(n, "like isle", "isle", 1.0) for n, _ in rows],
     )
     assert_rows(identify_languages(documents(spark, []), model), [])
 
@@ -77,4 +80,63 @@ def test_models_of_no_or_one_language(spark, rows, expected):
 def test_a_machine_finds_the_widest_margin():
     points = [(2, 0), (9, -4), (0, 2), (-5, 7)]
     vectors = [(np.array([1, 2]), np.array(point, np.float32)) for point in points]
-    assert fit_svm(vectors, [1, 1, -1, -1], cost=100)[1:3] == pytest.approx([0.5, -0.5], abs=0.02)
+    assert fit_svm(vectors, [1, 1, -1, -1], n_features=3, cost=100)[1:] == pytest.approx([0.5, -0.5], abs=0.02)
+
+
+def test_a_machine_equals_projected_gradient_ascent_on_overlapping_classes():
+    draw = np.random.default_rng(0)
+    signs = draw.choice([1, -1], 120)
+    points = draw.normal(size=(120, 6)) + 0.4 * signs[:, None]
+    signed, duals = points * signs[:, None], np.zeros(120)
+    for _ in range(50_000):
+        duals = np.clip(duals + (1 - signed @ (duals @ signed)) / 300, 0, 0.5)
+    found = fit_svm([(np.arange(6), point) for point in points], signs.tolist(), 6, cost=0.5, tolerance=1e-7)
+    assert found == pytest.approx(duals @ signed, abs=1e-4)
+
+
+def test_predictions_equal_a_plain_tournament_per_text(model):
+    def winner(contest, rivals, features, values):
+        def lead(one, other):
+            return model.machines[contest, one, other][features] @ values if one < other else -lead(other, one)
+
+        leads = {one: [lead(one, other) for other in rivals if other != one] for one in rivals}
+        best = max(rivals, key=lambda one: (sum(each > 0 for each in leads[one]), min(leads[one], default=0)))
+        return best, (1 + np.tanh(3 * min(leads[best], default=np.inf))) / 2
+
+    texts = [prose(n, 1 + n % 7, " ".join(SYLLABLES.values())) for n in range(200)]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        vector = LetterGrams(pa.array([text])).vector(0, len(text.split()))
+        family, family_score = winner("", list(model.families), *vector)
+        language, score = winner(family, model.families[family], *vector)
+        assert found == {"family": family, "lang": language, "score": pytest.approx(family_score * score, abs=1e-4)}
+
+
+def test_a_tie_goes_to_the_first_name():
+    undecided = LanguageModel({"f": ["a", "b"]}, {("f", "a", "b"): np.zeros(16, np.float32)}, feature_bits=4)
+    assert undecided.predict(pa.array(["word"])).to_pylist() == [{"family": "f", "lang": "a", "score": 0.5}]
+
+
+def test_a_hundred_unlisted_languages_fall_into_learned_families(spark):
+    draw = random.Random(0)
+
+    def syllables(n):
+        return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(n))
+
+    stems = [syllables(7) for _ in range(10)]
+    languages = {f"x{n}{family}": f"{stems[family]} {syllables(2)}" for family in range(10) for n in range(10)}
+    rows = [(language, prose(n, 40, sounds)) for language, sounds in languages.items() for n in range(5)]
+    learned = fit_language_model(labelled(spark, rows), max_model_bytes=16 << 20)
+    assert list(learned.families.values()) == [[f"x{member}{family}" for member in range(10)] for family in range(10)]
+    assert sum(weights.nbytes for weights in learned.machines.values()) <= 16 << 20
+    predicted = learned.predict(pa.array([prose(99, 200, sounds) for sounds in languages.values()]))
+    assert predicted.field("lang").to_pylist() == list(languages)
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    def predictions(held_out_label):
+        rows = [(n, prose(n, 30, SYLLABLES[language]), language) for n, language in enumerate(["hill", "bay"] * 15)]
+        rows = [(n, text, held_out_label if zlib.crc32(b"%d" % n) % 3 == 1 else lang) for n, text, lang in rows]
+        write_file(tmp_path / held_out_label / "documents.parquet", "doc_id bigint, text string, lang string", rows)
+        return sorted(tuples(queries.document_languages(spark, str(tmp_path / held_out_label))))
+
+    assert predictions("hill") == predictions("isle")
