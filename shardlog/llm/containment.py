@@ -34,7 +34,7 @@ _FILTER_SLOTS_PER_ITEM = 64
 _MAX_COLUMN_LENGTH = 64
 
 
-def _plain_words(texts: pa.Array) -> Words:
+def plain_words(texts: pa.Array) -> Words:
     return Words.of(texts).folded(r"[^\p{L}\p{M}\p{N}]+")
 
 
@@ -94,12 +94,12 @@ class ContainmentIndex:
     """Finds the items of which a text holds at least the share ``threshold`` of distinct shingles.
 
     Words are compared in lower case and by their letters and digits alone. An item with fewer than
-    ``shingle_words`` words is one shingle, and one without words is never found.
+    ``shingle_words`` words is one shingle, and one with fewer than ``min_words`` is never found.
     """
 
-    def __init__(self, items: pa.Array, shingle_words: int, threshold: float):
-        self.words, self.threshold = _plain_words(items), threshold
-        self.widths = np.minimum(self.words.counts, shingle_words)
+    def __init__(self, items: pa.Array, shingle_words: int, threshold: float, min_words: int = 1):
+        self.words, self.threshold = plain_words(items), threshold
+        self.widths = np.minimum(self.words.counts, shingle_words) * (self.words.counts >= min_words)
         random = np.random.default_rng(0).integers(0, 2**32, (2, signature_length(threshold)), np.uint32)
         self.multipliers, self.addends = random[0] | np.uint32(1), random[1]
 
@@ -114,7 +114,7 @@ class ContainmentIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """The index of a text, the index of an item in it and the exact containment, in that order."""
-        words = _plain_words(texts)
+        words = plain_words(texts)
         candidates = [pair for width in self.partitions for pair in self._candidates(words, width).tolist()]
         items_of = defaultdict(list)
         for text, item in (divmod(pair, self.words.n_texts) for pair in sorted(candidates)):

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlog.llm.columns import identity, whole_text
-from shardlog.llm.containment import ContainmentIndex, signature_length
+from shardlog.llm.columns import identity, whole_text, words_of
+from shardlog.llm.containment import ContainmentIndex, plain_words, signature_length
 from shardlog.llm.tasks import per_text
 from shardlog.operators.frames import union_all
 from shardlog.operators.ordering import OrderedGroups, running_sum
@@ -22,6 +22,10 @@ from shardlog.workspace import materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 MAX_INDEX_BYTES = 64 << 20
+# Fewer words than this, such as the letter of an answer, occur in clean text too and prove nothing.
+MIN_ITEM_WORDS = 5
+# So many consecutive words of an item hardly ever occur by chance.
+EXCERPT_WORDS = 13
 
 _MATCHES = "array<struct<item_id: bigint, containment: double>>"
 
@@ -32,19 +36,22 @@ def find_contamination(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     max_index_bytes: int = MAX_INDEX_BYTES,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """``doc_id`` and ``matches``, a sorted array of ``item_id`` and ``containment``, for every row of ``docs``.
 
     ``items`` has a bigint ``item_id`` and a ``text``. An item matches if the document holds at least the
     share ``threshold`` of its distinct shingles, anywhere and whatever their case and punctuation. An item
-    with fewer than ``shingle_words`` words must occur whole.
+    with fewer than ``shingle_words`` words must occur whole. One with fewer than ``min_item_words`` matches
+    nothing; :func:`items_too_short` reports those.
 
     Null and wordless texts match nothing, on either side. Repeated documents are all returned, repeated
     items count once, and ids may be null. Other columns are ignored. Without items all arrays are empty.
 
     Items beyond ``max_index_bytes`` of text and signatures are searched block by block, a pass for each.
     """
-    return _with_matches(docs, F.col("doc_id"), _searches(items, shingle_words, threshold, max_index_bytes))
+    searches = _searches(items, shingle_words, threshold, max_index_bytes, min_item_words)
+    return _with_matches(docs, F.col("doc_id"), searches)
 
 
 def drop_contaminated(
@@ -53,13 +60,34 @@ def drop_contaminated(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     max_index_bytes: int = MAX_INDEX_BYTES,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_contamination` finds nothing."""
-    searches = _searches(items, shingle_words, threshold, max_index_bytes)
+    searches = _searches(items, shingle_words, threshold, max_index_bytes, min_item_words)
     searched = _with_matches(docs, F.struct("*").alias("document"), searches)
     return searched.where(F.size("matches") == 0).select("document.*")
 
 
+def items_too_short(items: DataFrame, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The rows of ``items`` that have too few words to be evidence, and so are not searched for."""
+    n_words = per_text(items.sparkSession, lambda texts: pa.array(plain_words(texts).counts), "bigint")
+    return items.where(n_words < min_item_words)
+
+
+def with_excerpts(items: DataFrame, run_words: int, excerpt_words: int = EXCERPT_WORDS) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items, and of enough excerpts that any ``run_words`` of an item hold one.
+
+    Searching for these also finds an item that was cut apart, or of which a document quotes only a long run.
+    """
+    if not 0 < excerpt_words <= run_words:
+        raise ValueError("excerpt_words must be from 1 to run_words")
+    split = items.select("item_id", words_of(whole_text()).alias("words")).where(F.size("words") >= run_words)
+    starts = f"sequence(1, size(words) - {excerpt_words - 1}, {run_words - excerpt_words + 1})"
+    excerpts = split.selectExpr("*", f"explode({starts}) as start")
+    cut = excerpts.selectExpr("item_id", f"array_join(slice(words, start, {excerpt_words}), ' ')")
+    return items.select("item_id", whole_text().alias("text")).union(cut)
+
+
 def _with_matches(docs: DataFrame, carried: Column, searches: Iterator[Column]) -> DataFrame:
     """``carried`` and the ``matches`` of each row. Further blocks run as jobs of their own, one index at a time."""
     nothing = F.array().cast(_MATCHES)
@@ -75,7 +103,9 @@ def _with_matches(docs: DataFrame, carried: Column, searches: Iterator[Column])
     return rows.select(rows.columns[0], F.sort_array(F.array_distinct("matches")).alias("matches"))
 
 
-def _searches(items: DataFrame, shingle_words: int, threshold: float, max_index_bytes: int) -> Iterator[Column]:
+def _searches(
+    items: DataFrame, shingle_words: int, threshold: float, max_index_bytes: int, min_item_words: int
+) -> Iterator[Column]:
     """For each block of items, a column of the matches of ``text``."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -85,7 +115,7 @@ def _searches(items: DataFrame, shingle_words: int, threshold: float, max_index_
     numbered = materialize(ordered.result().withColumn("block", F.floor((F.col("filled") - size) / max_index_bytes)))
     for (block,) in numbered.select("block").distinct().collect():
         fetched = numbered.where(F.col("block") == block).select("item_id", "text").toArrow()
-        index = ContainmentIndex(fetched["text"].combine_chunks(), shingle_words, threshold)
+        index = ContainmentIndex(fetched["text"].combine_chunks(), shingle_words, threshold, min_item_words)
         yield _search(items.sparkSession, index, fetched["item_id"].to_pylist())
 
 

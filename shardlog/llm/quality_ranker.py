@@ -38,11 +38,9 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class QualityRanker:
-    """Learned weights, with the sorted strengths of the training documents that mostly won and mostly lost."""
+    """A weight for each of the features of ``quality_features``."""
 
     weights: np.ndarray
-    winners: np.ndarray
-    losers: np.ndarray
 
     def strength(self, spark: SparkSession) -> Column:
         """The strength of ``text``; null if it has no word."""
@@ -63,8 +61,7 @@ def preferences_from_labels(
     At most ``max_docs_per_label`` documents of each label are drawn, and each of the larger side meets up to
     ``opponents`` of the other. Rows with a null id or any other label are ignored; repeats count once.
     """
-    usable = labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    drawn = bounded_sample(usable, max_docs_per_label, per="quality").collect()
+    drawn = bounded_sample(_usable(labels), max_docs_per_label, per="quality").collect()
     random = np.random.default_rng(0)
     good, bad = (random.permutation(sorted(row.doc_id for row in drawn if row.quality == label)) for label in (1, 0))
     turns = np.arange(max(len(good), len(bad)) if len(good) and len(bad) else 0)
@@ -74,6 +71,19 @@ def preferences_from_labels(
     return labels.sparkSession.createDataFrame(pairs)
 
 
+def low_quality_share(labels: DataFrame) -> float:
+    """The share of all labelled documents that have the ``quality`` 0; none unless both labels occur.
+
+    If the labelled documents were picked at random, this is the share of the corpus to reject.
+    """
+    counts = dict(_usable(labels).distinct().groupBy("quality").count().collect())
+    return counts[0] / (counts[0] + counts[1]) if len(counts) == 2 else 0.0
+
+
+def _usable(labels: DataFrame) -> DataFrame:
+    return labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+
+
 def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityRanker:
     """Learn from at most ``max_pairs`` distinct rows of ``winner_id`` and ``loser_id``, drawn by a hash.
 
@@ -84,10 +94,7 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     pairs = np.unique(np.column_stack([column.to_numpy() for column in drawn.columns]).astype(np.int64), axis=0)
     ids, features = _features_by_id(docs, np.unique(pairs))
     winners, losers = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(axis=1)]).T
-    weights = fit_bradley_terry(features[winners] - features[losers])
-    strengths = _strengths(features, weights)
-    balance = np.bincount(winners, minlength=len(ids)) - np.bincount(losers, minlength=len(ids))
-    return QualityRanker(weights, np.sort(strengths[balance > 0]), np.sort(strengths[balance < 0]))
+    return QualityRanker(fit_bradley_terry(features[winners] - features[losers]))
 
 
 def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
@@ -109,27 +116,26 @@ def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_documents(docs: DataFrame, ranker: QualityRanker, reject_share: float | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, ranker: QualityRanker, reject_share: float) -> DataFrame:
     """``doc_id``, ``strength``, ``score`` and ``kept`` for every row of ``docs``.
 
-    The cut is the exact ``reject_share`` quantile of the strengths of all texts with words; documents that
-    tie at it are kept. By default the share is the one that best parts the ranker's winners from its losers,
-    and none if it saw no pairs. ``score`` rises with the strength from 0 to 1 and passes 0.7 at the cut.
+    The cut is the exact ``reject_share`` quantile of the strengths of all rows, whatever the corpus; documents that
+    tie across it are kept. ``score`` rises with the strength from 0 to 1 and passes 0.7 at the cut.
 
-    A null or wordless text has no strength, the score 0 and is not kept. Repeated rows and null ids are all
-    counted and returned. Other columns are ignored; no rows give no rows.
+    A null or wordless text has no strength and ranks lowest; it has the score 0 and is never kept. Repeated rows
+    and null ids are all counted and returned. Other columns are ignored; no rows give no rows.
     """
     ranked = materialize(docs.select("doc_id", ranker.strength(docs.sparkSession).alias("strength")))
-    lead = F.col("strength") - _quantile_cut(ranked, ranker, reject_share)
+    lead = F.col("strength") - _quantile_cut(ranked, reject_share)
     score = F.coalesce(sigmoid(lead + math.log(SCORE_AT_CUT / (1 - SCORE_AT_CUT))), F.lit(0.0))
     return ranked.withColumns({"score": score, "kept": score >= SCORE_AT_CUT})
 
 
-def drop_low_quality(docs: DataFrame, ranker: QualityRanker, reject_share: float | None = None) -> DataFrame:
-    """The rows that :func:`score_documents` keeps, with all their columns. Texts are read twice, but not shuffled."""
-    strength = ranker.strength(docs.sparkSession)
-    cut = _quantile_cut(docs.select(strength.alias("strength")), ranker, reject_share)
-    return docs.where(strength > cut)
+def drop_low_quality(docs: DataFrame, ranker: QualityRanker, reject_share: float) -> DataFrame:
+    """The rows that :func:`score_documents` keeps, with all their columns. Texts are scored once and not shuffled."""
+    strength = ranker.strength(docs.sparkSession).alias("strength")
+    ranked = materialize(docs.select(F.struct("*").alias("document"), strength))
+    return ranked.where(F.col("strength") > _quantile_cut(ranked, reject_share)).select("document.*")
 
 
 def _strengths(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -152,19 +158,15 @@ def _features_by_id(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, np
     return found["doc_id"].to_numpy(), values.reshape(-1, N_FEATURES)
 
 
-def _quantile_cut(ranked: DataFrame, ranker: QualityRanker, reject_share: float | None) -> float:
+def _quantile_cut(ranked: DataFrame, reject_share: float) -> float:
     """A value halfway between the strongest rejected and the weakest kept document."""
-    if reject_share is not None and not 0 <= reject_share <= 1:
+    if not 0 <= reject_share <= 1:
         raise ValueError("reject_share must be from 0 to 1")
-    histogram = sorted(tuple(row) for row in ranked.groupBy("strength").count().collect() if row.strength is not None)
-    if not histogram:
+    histogram = dict(ranked.groupBy("strength").count().collect())
+    n_wordless, strengths = histogram.pop(None, 0), sorted(histogram)
+    if not strengths:
         return 0.0
-    strengths, counts = np.array(histogram).T
-    padded = np.concatenate([[strengths[0] - 1], strengths, [strengths[-1] + 1]])
-    cuts = (padded[:-1] + padded[1:]) / 2
-    shares = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
-    if reject_share is None:
-        mistakes = np.searchsorted(ranker.winners, cuts) - np.searchsorted(ranker.losers, cuts)
-        # Of equally good shares, the one that ends at the widest gap is the safest.
-        reject_share = shares[np.lexsort((-np.diff(padded), mistakes))[0]]
-    return float(cuts[np.searchsorted(shares, reject_share, side="right") - 1])
+    at_most = n_wordless + np.cumsum([histogram[strength] for strength in strengths])
+    n_rejected = np.searchsorted(at_most / at_most[-1], reject_share, side="right")
+    padded = [strengths[0] - 1, *strengths, strengths[-1] + 1]
+    return (padded[n_rejected] + padded[n_rejected + 1]) / 2

@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 
 from shardlog.llm.collocations import mine_collocations
 from shardlog.llm.columns import in_fold, words_of
-from shardlog.llm.decontamination import find_contamination
+from shardlog.llm.decontamination import find_contamination, items_too_short
 from shardlog.llm.language import fit_language_model, identify_languages
 from shardlog.llm.minhash import Similarity, similar_groups
 from shardlog.llm.packing import pack_documents
-from shardlog.llm.quality_ranker import QualityRanker, fit_ranker, preferences_from_labels, score_documents
+from shardlog.llm.quality_ranker import (
+    QualityRanker,
+    fit_ranker,
+    low_quality_share,
+    preferences_from_labels,
+    score_documents,
+)
 from shardlog.llm.quality_rules import judge_by_rules
 from shardlog.llm.sharding import lookup_table, write_shards
 from shardlog.llm.simhash import near_duplicate_groups
 from shardlog.llm.substrings import trim_repeats
+from shardlog.llm.tasks import shuffled
 from shardlog.llm.token_records import read_token_records, write_token_records
 from shardlog.llm.tokens import Encoding, tokenizer_file
 from shardlog.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
@@ -31,7 +38,7 @@ from shardlog.operators.frames import compute_once
 from shardlog.operators.ordering import OrderedGroups, running_sum
 from shardlog.session import configure
 from shardlog.sources.tables import table_path
-from shardlog.workspace import materialize, work_folder
+from shardlog.workspace import materialize, scratch, work_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
@@ -53,11 +60,12 @@ def training_encoding(spark: SparkSession) -> Encoding:
     return Encoding.from_file(spark, tokenizer_file(VOCABULARY), END_OF_TEXT)
 
 
-def ranker_from_labels(docs: DataFrame, data_dir: str) -> QualityRanker:
-    """A ranker learned from the labels of ``docs``, but for the quarter that is held out to measure it."""
+def ranker_from_labels(docs: DataFrame, data_dir: str) -> tuple[QualityRanker, float]:
+    """A ranker and the share to reject, from the labels of ``docs`` but for a quarter that is held out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id", "quality")
-    usable = labels.where(~_held_out_of_ranking()).join(docs.select("doc_id"), "doc_id", "semi")
-    return fit_ranker(docs, preferences_from_labels(usable))
+    with scratch(docs.sparkSession) as keep:
+        usable = keep(labels.where(~_held_out_of_ranking()).join(shuffled(docs.select("doc_id")), "doc_id", "semi"))
+        return fit_ranker(docs, preferences_from_labels(usable)), low_quality_share(usable)
 
 
 def _held_out_of_ranking() -> Column:
@@ -85,6 +93,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(matches)) as n_items",
         "coalesce(array_max(matches.containment), 0d) as containment",
         "array_join(matches.item_id, ',') as item_ids",
+        f"bigint({items_too_short(items).count()}) as n_items_too_short",
     )
 
 
@@ -125,7 +134,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality score, which is 0.7 or more if it is above the rejected quantile."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return score_documents(docs, ranker_from_labels(docs, data_dir)).select(
+    return score_documents(docs, *ranker_from_labels(docs, data_dir)).select(
         "doc_id", _held_out_of_ranking().alias("held_out"), "score", F.col("kept").cast("int").alias("predicted")
     )
 

@@ -10,7 +10,7 @@ import pytest
 
 from shardlog.llm import queries
 from shardlog.llm.containment import ContainmentIndex
-from shardlog.llm.decontamination import drop_contaminated, find_contamination
+from shardlog.llm.decontamination import drop_contaminated, find_contamination, items_too_short, with_excerpts
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame
@@ -44,7 +44,7 @@ def test_the_query_equals_brute_force(spark):
     assert_rows(
         queries.benchmark_contamination(spark, support.sample_folder()),
         [
-            (doc_id, bool(found), len(found), max(found.values(), default=0.0), ",".join(map(str, sorted(found))))
+            (doc_id, bool(found), len(found), max(found.values(), default=0.0), ",".join(map(str, sorted(found))), 0)
             for doc_id, found in matches.items()
         ],
     )
@@ -79,7 +79,8 @@ CLEAN = [(n, text) for n, text in enumerate([*ODD_TEXTS, BELOW_THRESHOLD]) if n
 
 
 def test_odd_rows_with_the_items_in_several_blocks(spark):
-    found = find_contamination(documents(spark, DIRTY + CLEAN), items_of(spark, ITEMS), max_index_bytes=2000)
+    docs = documents(spark, DIRTY + CLEAN)
+    found = find_contamination(docs, items_of(spark, ITEMS), max_index_bytes=2000, min_item_words=2)
     expected = [(20, [None, 1], [1, 1]), (21, [1], [0.8]), (21, [1], [0.8]), (None, [None], [1]), (4, [5], [1])]
     assert_rows(
         found.select("doc_id", "matches.item_id", "matches.containment"), expected + [(n, [], []) for n, _ in CLEAN]
@@ -87,7 +88,22 @@ def test_odd_rows_with_the_items_in_several_blocks(spark):
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    assert_rows(support.id_and_text(drop_contaminated(documents(spark, DIRTY + CLEAN), items_of(spark, ITEMS))), CLEAN)
+    kept = drop_contaminated(documents(spark, DIRTY + CLEAN), items_of(spark, ITEMS), min_item_words=2)
+    assert_rows(support.id_and_text(kept), CLEAN)
+
+
+def test_an_item_too_short_to_be_evidence_is_reported_and_drops_nothing(spark):
+    items = items_of(spark, enumerate(["(A)", "- none of the above -", "one two three four five", None]))
+    rows = [(1, "A cat is none of the above."), (2, "One, two, three, four, five!")]
+    assert_rows(support.id_and_text(drop_contaminated(documents(spark, rows), items)), rows[:1])
+    assert_rows(items_too_short(items).select("item_id"), [(0,), (1,), (3,)])
+
+
+def test_excerpts_find_every_long_run_of_an_item_and_no_short_one(spark):
+    item = prose(7, 70)
+    long_runs, short_runs = ([(n, " ".join(run)) for run in support.windows(item.split(), n)] for n in (20, 11))
+    items = with_excerpts(items_of(spark, [(1, item), (2, None)]), run_words=20)
+    assert_rows(support.id_and_text(drop_contaminated(documents(spark, long_runs + short_runs), items)), short_runs)
 
 
 def test_empty_tables(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -12,7 +14,7 @@ from tests.llm.support import documents, prose
 from tests.llm.test_tokens import ids_of
 from tests.support import assert_rows, frame, tuples, write_file
 
-ITEM, PASSAGE, LONG = prose(1000, 25), prose(1001, 55), prose(1002, 60_000)
+ITEM, PASSAGE, LONG = prose(1000, 40), prose(1001, 55), prose(1002, 60_000)
 CLEAN = [(n, prose(n, 100 + 7 * n)) for n in range(20)] + [(20, LONG), (None, prose(1003, 120))]
 JUNK = [(n, prose(n, 90).replace(" ", "$$$ ")) for n in range(30, 40)] + [(40, None), (41, "")]
 COPIES = [(50, CLEAN[0][1]), (51, f"{LONG} more"), CLEAN[1], (None, CLEAN[2][1])]
@@ -22,7 +24,9 @@ LEAKING = [(70, f"{prose(70, 200)} {ITEM}")]
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    labels = [(n, 1) for n in range(21)] + [(n, 0) for n in range(30, 38)] + [(None, 1), (60, None)]
+    """Its training labels call 30% of their documents bad, and so many are junk."""
+    good, bad = ([n for n in ids if zlib.crc32(b"%d" % n) % 4 != 2] for ids in (range(21), range(30, 40)))
+    labels = [(n, 1) for n in good[:14]] + [(n, 0) for n in bad[:6]] + [(None, 1), (60, None)]
     write_file(tmp_path / "labels.parquet", "doc_id bigint, quality int", labels)
     write_file(tmp_path / "benchmark.parquet", "item_id bigint, text string", [(1, ITEM), (2, None)])
     return str(tmp_path)
@@ -41,6 +45,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert_rows(packed, zip(doc_ids, map(len, ids_of(texts))))
 
 
+def test_an_item_that_passage_removal_cuts_in_two_does_not_get_through(spark, folder):
+    first_half = " ".join(ITEM.split()[:20])
+    docs = documents(spark, [(1, f"{prose(1, 50)} {first_half}"), (2, f"{prose(2, 50)} {ITEM}"), (3, prose(3, 50))])
+    cleaned = corpus_pipeline.decontaminate(spark, corpus_pipeline.dedupe_passages(spark, docs, folder), folder)
+    assert_rows(cleaned.select("doc_id"), [(3,)])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_stage_has_rows_for_no_documents(spark, folder, name, stage):
     assert_rows(stage(spark, documents(spark, []), folder), [])

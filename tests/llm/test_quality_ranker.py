@@ -5,20 +5,24 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shardlog.llm import queries
+from shardlog.llm.quality_features import quality_features
 from shardlog.llm.quality_ranker import (
     drop_low_quality,
     fit_bradley_terry,
     fit_ranker,
+    low_quality_share,
     preferences_from_labels,
     score_documents,
 )
 from shardlog.llm.sampling import bounded_sample
+from shardlog.llm.words import Words
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, tuples, write_file
 
 
 def junk(seed):
@@ -55,10 +59,45 @@ def test_true_weights_are_recovered_from_noisy_preferences():
     assert fit_bradley_terry(np.where(first_wins[:, None], differences, -differences)) == pytest.approx(truth, abs=0.08)
 
 
+def graded(n, noise):
+    """A text that ends in a run of symbols, the longer the worse."""
+    return prose(n, 100) + " #!" * noise
+
+
+def test_strengths_equal_plain_gradient_descent_on_the_pairs(spark):
+    texts, draw = [graded(n, n) for n in range(30)], np.random.default_rng(0)
+    pairs = {tuple(sorted(pair, reverse=n % 7 == 0)) for n, pair in enumerate(draw.choice(30, (90, 2)).tolist())}
+    features = np.vstack([quality_features(Words.of(pa.array([text]))) for text in texts])
+    differences, weights = np.array([features[winner] - features[loser] for winner, loser in pairs]), features[0] * 0
+    for _ in range(5000):
+        weights += (differences.T @ (1 / (1 + np.exp(differences @ weights))) - weights) / 100
+    docs = documents(spark, enumerate(texts))
+    learned = fit_ranker(docs, frame(spark, "winner_id bigint, loser_id bigint", pairs))
+    strengths = [row[1] for row in sorted(tuples(score_documents(docs, learned, 0.2)))]
+    assert strengths == pytest.approx(features @ weights, abs=1 / 500)
+
+
+@pytest.mark.parametrize("least_noise", [0, 40], ids=["fair corpus", "poor corpus"])
+def test_the_same_share_of_any_corpus_is_rejected(spark, ranker, least_noise):
+    docs = documents(spark, [(n, graded(n, least_noise + n)) for n in range(100)])
+    assert 75 <= drop_low_quality(docs, ranker, 0.25).count() <= 77
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores(name, flipped):
+        labels = [(n, int((n % 3 > 0) != (flipped and zlib.crc32(b"%d" % n) % 4 == 2))) for n in range(40)]
+        rows = [(n, graded(n, 0 if n % 3 else 50)) for n in range(40)]
+        write_file(tmp_path / name / "labels.parquet", "doc_id bigint, quality int", labels)
+        write_file(tmp_path / name / "documents.parquet", "doc_id bigint, text string", rows)
+        return sorted(tuples(queries.quality_scores(spark, str(tmp_path / name))))
+
+    assert scores("true", flipped=False) == scores("false", flipped=True)
+
+
 def test_junk_and_wordless_texts_go_and_other_rows_stay_whole(spark, ranker):
     good = [(1, prose(100, 200)), (1, prose(100, 200)), (None, prose(101, 90)), (2, prose(102, 400_000))]
     bad = [(3, junk(103)), (None, junk(104)), (4, None), (5, " \n")]
-    assert_rows(support.id_and_text(drop_low_quality(documents(spark, good + bad), ranker)), good)
+    assert_rows(support.id_and_text(drop_low_quality(documents(spark, good + bad), ranker, 0.5)), good)
 
 
 @pytest.mark.parametrize("share", [0, 0.3, 1])
@@ -68,18 +107,19 @@ def test_the_cut_is_an_exact_quantile_that_keeps_ties(spark, ranker, share):
     assert sorted(scored)[:3] == [(n, None, 0.0, False) for n in range(3)]
     strengths = [strength for _, strength, _, _ in scored if strength is not None]
     for _, strength, score, kept in sorted(scored)[3:]:
-        assert kept == (score >= 0.7) == (sum(other <= strength for other in strengths) > share * len(strengths))
+        assert kept == (score >= 0.7) == (3 + sum(other <= strength for other in strengths) > share * len(scored))
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)]], ids=["no labels", "one side only"])
 def test_without_pairs_every_text_with_words_is_kept(spark, labels):
     docs = documents(spark, [(1, prose(1, 20)), (2, junk(2)), (3, None)])
-    untrained = fit_ranker(docs, preferences_from_labels(labels_of(spark, labels)))
-    assert_rows(score_documents(docs, untrained).select("doc_id", "kept"), [(1, True), (2, True), (3, False)])
+    given = labels_of(spark, labels)
+    scored = score_documents(docs, fit_ranker(docs, preferences_from_labels(given)), low_quality_share(given))
+    assert_rows(scored.select("doc_id", "kept"), [(1, True), (2, True), (3, False)])
 
 
 def test_no_documents_give_no_scores(spark, ranker):
-    assert_rows(score_documents(documents(spark, []), ranker), [])
+    assert_rows(score_documents(documents(spark, []), ranker, 0.1), [])
 
 
 def test_samples_are_bounded_per_class_and_ignore_partitioning(spark):
