@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables
 ``labels`` and ``benchmark``. All but the last return their input's columns, whatever those are called.
-No stage fails on null columns, and none has rows for an empty input.
+No stage fails on null columns, each reads even the longest text whole, and none has rows for an empty input.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlog.llm.decontamination import drop_contaminated
+from shardlog.llm.decontamination import drop_contaminated, with_excerpts
 from shardlog.llm.packing import pack_documents
 from shardlog.llm.quality_ranker import drop_low_quality
 from shardlog.llm.queries import ranker_from_labels, read_corpus_table, training_encoding
@@ -21,13 +21,16 @@ from shardlog.llm.substrings import drop_repeats
 from shardlog.session import create_session
 from shardlog.workspace import materialize, scratch
 
+PASSAGE_WORDS = 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranker rejects, and null or wordless texts. Without usable labels, drop only those.
+    """Drop the weakest documents by the quality ranker, as large a share as the labels call bad.
 
-    Repeated rows and rows with null ids are judged by their text, like any other.
+    Null and wordless texts always go, and without usable labels only those. Documents that tie across the cut
+    stay. Repeated rows and rows with null ids are judged by their text, like any other.
     """
-    return drop_low_quality(docs, ranker_from_labels(docs, sf_dir))
+    return drop_low_quality(docs, *ranker_from_labels(docs, sf_dir))
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +43,20 @@ def dedupe_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null, empty and shorter texts stay as they are, and null ids count as last. ``n_chars`` is measured again.
     """
-    trimmed = drop_repeats(docs, window_words=20)
+    trimmed = drop_repeats(docs, window_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return trimmed
     return trimmed.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds 80% of a benchmark item's five-word shingles. Null and empty texts stay."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
+    """Drop every row that holds 80% of the five-word shingles of a benchmark item, or of a 13-word excerpt of one.
+
+    The stage before may leave an item spread over two documents, so any passage of it counts too. Null and
+    empty texts stay, and repeated rows share their fate.
+    """
+    items = with_excerpts(read_corpus_table(spark, sf_dir, "benchmark"), run_words=PASSAGE_WORDS)
+    return drop_contaminated(docs, items, shingle_words=5, threshold=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
