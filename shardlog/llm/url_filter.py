@@ -7,13 +7,14 @@ canonical. Addresses joined by such edges, in either direction and over any numb
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlog.llm.columns import ascii_lower
 from shardlog.llm.components import connected_components
+from shardlog.llm.tasks import shuffled
 from shardlog.llm.urls import address_of, declared_targets, host_of, path_of
 from shardlog.workspace import materialize
 
@@ -42,7 +43,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     pointing at an allowed page. A page without a rule is blocked if a rule blocks any URL of its alias
     group, crawled or not, and ``blocked_alias`` then names the smallest one. Otherwise it is allowed.
 
-    A null URL, or one without ``://``, has an empty host and path and no aliases. Null HTML declares nothing.
+    A null URL, or one without ``://``, has an empty host and path and no aliases. Null HTML declares nothing,
+    and links of any length are resolved whole.
     A rule's null path fits every path; rules without a host or a known verdict are ignored. Repeated rows
     and null ids are all returned. Other columns are ignored; no rows give no rows.
     """
@@ -54,46 +56,54 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         edges = edges.union(redirects.select("url", "target"))
     groups = connected_components(edges.select(*(address_of(F.col(end)).alias(end) for end in edges.columns)))
 
+    with_rule = _rule_matcher(rules)
     all_urls = crawled.select("url").union(edges.select(F.explode(F.array("url", "target"))))
-    ruled = materialize(_longest_rules(all_urls, rules))
-    blocked_urls = _with_alias_group(ruled.where(F.col("verdict") == BLOCK), groups)
-    blocked = materialize(blocked_urls.groupBy("alias_group").agg(F.min("url").alias("blocked_alias")))
-
-    judged = _with_alias_group(crawled.join(ruled, "url", "left"), groups).join(blocked, "alias_group", "left")
+    aliases = _aliases(with_rule(all_urls).where(F.col("verdict") == BLOCK), groups)
+    judged = with_rule(crawled).withColumn("node", address_of(url)).join(shuffled(aliases), "node", "left")
     return judged.select(
         "page_id",
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         "rule",
         F.coalesce("verdict", F.when(F.isnull("blocked_alias"), ALLOW).otherwise(BLOCK)).alias("verdict"),
-        "alias_group",
+        F.coalesce("root", "node").alias("alias_group"),
         F.when(F.isnull("rule"), F.col("blocked_alias")).alias("blocked_alias"),
     )
 
 
-def _with_alias_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add the smallest address of the group of each row's ``url``."""
-    joined = rows.withColumn("node", address_of(F.col("url"))).join(groups, "node", "left")
-    return joined.withColumn("alias_group", F.coalesce("root", "node"))
+def _aliases(blocked_urls: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node``, ``root`` and ``blocked_alias`` for each address that is blocked or is not the first of its group."""
+    grouped = blocked_urls.select("url", address_of(F.col("url")).alias("node")).join(shuffled(groups), "node", "left")
+    root = F.coalesce("root", "node").alias("root")
+    blocked = materialize(grouped.groupBy(root).agg(F.min("url").alias("blocked_alias")))
+    members = groups.join(shuffled(blocked), "root", "left")
+    return materialize(members.unionByName(blocked.withColumn("node", F.col("root"))))
+
 
+def _rule_matcher(rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the longest fitting ``rule`` and its ``verdict`` to each row, by its own ``url``.
 
-def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url``, ``rule`` and ``verdict`` for each distinct URL that a rule fits."""
+    The rules are broadcast, so that no row moves, unless they exceed ``MAX_BROADCAST_RULE_BYTES``.
+    """
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         "verdict", ascii_lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")
     )
     rule = F.concat("domain", "prefix")
-    n_bytes, most_labels = usable.agg(
-        F.sum(F.octet_length(rule) + _RULE_OVERHEAD_BYTES), F.max(F.size(F.split("domain", r"\.")))
+    n_bytes, label_counts = usable.agg(
+        F.sum(F.octet_length(rule) + _RULE_OVERHEAD_BYTES), F.collect_set(F.size(F.split("domain", r"\.")))
     ).first()
-    lookup = F.broadcast(usable) if (n_bytes or 0) <= MAX_BROADCAST_RULE_BYTES else usable
-
-    parsed = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    domains = F.array(*(F.substring_index("host", ".", -n_labels) for n_labels in range(1, (most_labels or 1) + 1)))
-    fitting = (
-        parsed.select("url", "path", F.explode(F.array_distinct(domains)).alias("domain"))
-        .join(lookup, "domain")
-        .where(F.startswith("path", "prefix"))
-    )
-    ranked = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
-    return fitting.groupBy("url").agg(F.max(ranked).alias("best")).select("url", "best.rule", "best.verdict")
+    ranked = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict", "prefix")
+    by_domain = materialize(usable.groupBy("domain").agg(F.collect_set(ranked).alias("rules")))
+    lookup = F.broadcast(by_domain) if (n_bytes or 0) <= MAX_BROADCAST_RULE_BYTES else shuffled(by_domain)
+
+    def with_rule(rows: DataFrame) -> DataFrame:
+        url, nothing = F.col("url"), F.lit(None).cast(by_domain.schema["rules"].dataType.elementType)
+        matched = rows.withColumns({"host": host_of(url), "path": path_of(url), "best": nothing})
+        longest = F.array_max(F.filter("rules", lambda each: F.startswith("path", each["prefix"])))
+        for n_labels in label_counts:
+            matched = matched.withColumn("domain", F.substring_index("host", ".", -n_labels))
+            matched = matched.join(lookup, "domain", "left").withColumn("best", F.greatest("best", longest))
+            matched = matched.drop("rules")
+        return matched.select(*rows.columns, "best.rule", "best.verdict")
+
+    return with_rule

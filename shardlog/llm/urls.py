@@ -80,9 +80,23 @@ def _href(tag: Column) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    def step(done: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(done, r"/[^/]*+\z", "")
-        return F.when(segment == ".", done).when(segment == "..", parent).otherwise(F.concat(done, F.lit("/"), segment))
+    """What is left of a path is, for each level down to its final one, the last name that led to that level.
 
-    segments = F.split(F.regexp_replace(path, "^/", ""), "/")
-    return F.when(path.startswith("/") & ~path.contains("/."), path).otherwise(F.aggregate(segments, F.lit(""), step))
+    A name's level follows from its rank among the names and its place among all steps, so one sort finds them.
+    """
+    steps = F.array_remove(F.split(F.regexp_replace(path, "^/", ""), "/"), ".")
+    # A further name at the end tells the final level: it sorts right after all that stays.
+    placed = F.transform(F.array_append(steps, "/"), lambda step, n: F.struct(step.alias("step"), n.alias("place")))
+
+    def leveled(name: Column, rank: Column) -> Column:
+        return F.struct((2 * rank - name["place"]).alias("level"), -rank, name["step"].alias("step"))
+
+    def last_of_each_level(names: Column) -> Column:
+        return F.filter(names, lambda name, n: ~name["level"].eqNullSafe(F.get(names, n - 1)["level"]))["step"]
+
+    def joined(names: Column) -> Column:
+        return F.concat(F.lit("/"), F.array_join(F.slice(names, 1, F.array_position(names, "/").cast("int") - 1), "/"))
+
+    ordered = F.sort_array(F.transform(F.filter(placed, lambda each: each["step"] != ".."), leveled))
+    resolved = F.transform(F.transform(F.array(ordered), last_of_each_level), joined)[0]
+    return F.when(path.startswith("/") & ~path.contains("/."), path).otherwise(resolved)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import time
 from urllib.parse import urljoin
 
 import duckdb
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from shardlog.llm import queries, queries_sql, urls
 from shardlog.llm.url_filter import judge_pages, rule_table
 from tests.llm import support
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, write_file
 
 
 def pages_of(spark, rows):
@@ -31,6 +33,33 @@ def test_the_query_equals_its_sql_and_runs_no_python(spark):
     verdicts = queries.url_verdicts(spark, support.sample_folder())
     assert_rows(verdicts.selectExpr("page_id", "host", "path", "rule", "if(rule is null, null, verdict)"), expected)
     assert not any(node in support.physical_plan(verdicts) for node in ("Python", "Arrow", "ExistingRDD"))
+    assert support.physical_plan(verdicts).count("SortMergeJoin") == 1
+
+
+def test_the_query_equals_brute_force_on_a_random_graph_of_pages(spark, tmp_path):
+    draw = random.Random(0)
+    hosts = draw.choices(["a.net", "example.net", "b.example.com", "c.org", "d.test"], [1, 2, 3, 9, 20], k=900)
+    addresses = [(host, f"/{draw.choice(['en', 'de', 'fr'])}/{n}") for n, host in enumerate(hosts)]
+    all_urls = [f"http://{host}{path}" for host, path in addresses]
+    edges = {page: draw.randrange(900) for page in range(800) if draw.random() < 0.7}
+    html = {page: draw.choice([canonical, refresh])(all_urls[target]) for page, target in edges.items()}
+    rows = [(page, all_urls[page], html.get(page)) for page in range(800)]
+    write_file(tmp_path / "pages.parquet", "page_id bigint, url string, html string", rows)
+
+    def longest_rule(host, path):
+        fitting = [
+            (domain + prefix, verdict)
+            for verdict, domain, prefix in queries.URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting, key=lambda rule: len(rule[0]), default=None)
+
+    roots, rules = support.components(range(900), edges.items()), [longest_rule(*address) for address in addresses]
+    blocked = {roots[n] for n, rule in enumerate(rules) if rule and rule[1] == "block"}
+    inherited = [(None, "block" if roots[n] in blocked else "allow") for n in range(800)]
+    expected = [(n, *addresses[n], *(rules[n] or inherited[n])) for n in range(800)]
+    assert 100 < sum(row[3:] == (None, "block") for row in expected) < 500
+    assert_rows(queries.url_verdicts(spark, str(tmp_path)).drop("alias_group", "blocked_alias"), expected)
 
 
 def test_the_longest_fitting_rule_wins(spark):
@@ -87,11 +116,19 @@ def test_blocks_reach_all_aliases_but_not_an_allowed_page(spark, monkeypatch):
 
 def test_hrefs_resolve_as_in_the_standard_library(spark):
     hrefs = ["g", "./g/", "/g?x=../1", "//other.test/g", "?y", "../../../g", "g/../h#s", "ftp://f.test/"]
+    hrefs += ["/".join([*random.Random(n).choices(["..", "..", ".", "x", "y", "z"], k=n % 20), "g"]) for n in range(99)]
     pairs = [(base, href) for base in ("http://a.test/b/c/d?q", "https://a.test/") for href in hrefs]
     rows = frame(spark, "base string, href string", pairs)
     assert_rows(rows.select("*", urls.resolve(F.col("base"), F.col("href"))), [(*p, urljoin(*p)) for p in pairs])
 
 
+def test_an_href_of_a_megabyte_is_resolved_whole_and_soon(spark):
+    rows = frame(spark, "base string, href string", [("http://a.test/", "a/" * 300_000 + "../" * 150_000 + "end")])
+    started = time.monotonic()
+    assert_rows(rows.select(urls.resolve(F.col("base"), F.col("href"))), [(f"http://a.test/{'a/' * 150_000}end",)])
+    assert time.monotonic() - started < 30
+
+
 def test_empty_tables(spark):
     assert_rows(judge_pages(pages_of(spark, []), rule_table(spark, queries.URL_RULES)), [])
     unruled = judge_pages(pages_of(spark, [(1, "http://a.net/", "")]), rule_table(spark, []))
