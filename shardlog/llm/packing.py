@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardlog.llm.arrays import from_bytes, ranges, text_chunks
@@ -26,6 +26,7 @@ MAX_LANES = 1 << 20
 _LANES_PER_PARTITION = 8
 _ROW_COST_IN_TOKENS = 64
 _DRAW_BITS = 40
+_MIN_FLOOD_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,8 @@ def pack_documents(
     ``token_bytes``             the ids, of the type ``encoding.id_type``
 
     A batch has ``token_budget // bucket_length`` sequences; only a bucket's last one may have fewer. Within
-    a bucket the order is a shuffle that depends on ``seed`` and the rows alone, not on their partitions.
+    a bucket the order is a shuffle that depends on ``seed`` and the rows alone, not on their partitions. Only
+    a flood of over a thousand rows that are equal in id and text is spread by where they were read.
 
     A null or empty text is a sequence of just the end id. Repeated rows and rows with null ids are packed
     like any other, each in a slot of its own. Other columns are ignored; no rows give no rows.
@@ -86,10 +88,14 @@ def pack_documents(
     cut = partial(_sequences, encoding=encoding, max_length=limits.max_length)
     pieces = texts.mapInArrow(cut, "doc_id bigint, piece_no int, n_tokens int, token_bytes binary")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "piece_no", "token_bytes"), 64 - _DRAW_BITS)
-    sequences = materialize(pieces.withColumn("draw", draw))
+    sequences = materialize(pieces.withColumns({"draw": draw, "row_no": F.monotonically_increasing_id()}))
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
 
     # A bucket may hold most of the corpus, so it is numbered in lanes: ranges of the random draw.
-    laned = sequences.join(F.broadcast(_bucket_table(sequences, limits)), "n_tokens").withColumn(
+    all_lanes = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _LANES_PER_PARTITION, MAX_LANES)
+    buckets = _bucket_table(docs.sparkSession, histogram, limits, all_lanes)
+    spread = _spread_floods(sequences, max(sum(histogram.values()) // all_lanes, _MIN_FLOOD_ROWS))
+    laned = spread.join(F.broadcast(buckets), "n_tokens").withColumn(
         "lane", F.shiftright(F.col("draw") * F.col("n_lanes"), _DRAW_BITS)
     )
     earlier = F.sum("count").over(Window.partitionBy("bucket_length").orderBy("lane")) - F.col("count")
@@ -144,12 +150,17 @@ def _sequences(batches: Iterator[pa.RecordBatch], encoding: Encoding, max_length
         )
 
 
-def _bucket_table(sequences: DataFrame, limits: PackingLimits) -> DataFrame:
-    """Each length that occurs, with its bucket: at most ``max_length`` rows and about ``MAX_LANES`` lanes."""
-    spark = sequences.sparkSession
-    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+def _spread_floods(sequences: DataFrame, most_copies: int) -> DataFrame:
+    """Draw again for each row whose draw over ``most_copies`` share. There are fewer such draws than lanes."""
+    floods = materialize(sequences.groupBy("draw").count().where(F.col("count") > most_copies))
+    again = F.shiftrightunsigned(F.xxhash64("draw", "row_no"), 64 - _DRAW_BITS)
+    marked = sequences.join(F.broadcast(floods), "draw", "left")
+    return marked.withColumn("draw", F.when(F.isnull("count"), F.col("draw")).otherwise(again)).drop("count")
+
+
+def _bucket_table(spark: SparkSession, histogram: dict[int, int], limits: PackingLimits, all_lanes: int) -> DataFrame:
+    """Each length that occurs, with its bucket: at most ``max_length`` rows and about ``all_lanes`` lanes."""
     costs = {length: count * (length + _ROW_COST_IN_TOKENS) for length, count in histogram.items()}
-    all_lanes = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _LANES_PER_PARTITION, MAX_LANES)
     rows, first_batch, previous = [], 0, 0
     for boundary in optimal_boundaries(histogram, limits.n_buckets):
         lengths = [length for length in histogram if previous < length <= boundary]

@@ -86,6 +86,14 @@ def test_odd_rows_and_a_hot_length_in_any_partitioning(spark, settings):
     assert_rows(pack_documents(documents(spark, rows[::-1]).coalesce(1), encoding, limits), sequences)
 
 
+def test_a_flood_of_equal_rows_is_packed_by_several_tasks(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    packed = pack_documents(documents(spark, [(1, "same text")] * 9000), queries.training_encoding(spark))
+    sequences = packed.selectExpr("*", "spark_partition_id() as task").collect()
+    assert_well_packed(sequences, PackingLimits())
+    assert len(sequences) == 9000 and max(Counter(row.task for row in sequences).values()) < 6000
+
+
 def test_no_documents_give_no_batches(spark):
     assert_rows(pack_documents(documents(spark, []), queries.training_encoding(spark)), [])
 
