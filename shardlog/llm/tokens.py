@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -20,9 +22,21 @@ from shardlog.llm.words import Words, WordTable
 
 MAX_REMEMBERED_BYTES = 64 << 20
 
-# Latin letters with at most a closing mark. Such a word is no special token and is already in normal form.
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-_PROBE = " It's  12.5%\tof\nΟΔΟΣ \r\n\u0301e\vCafé, McCoy. THE end.\f(b) 's 東京 "
+# Latin letters with at most a closing mark. Such a word is already in normal form.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = rf"^[{_PLAIN_LETTERS}]+[.,]?$"
+
+# The steps, as a vocabulary file states them, of tokenizers that drop white space, fold case and split at marks.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORDWISE_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORDWISE_PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,21 +69,30 @@ class Encoding:
         return np.insert(data.view(self.id_type), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
-class _Encoder:
-    """Encodes each distinct word once, where a probe shows that this gives the same ids, and whole texts otherwise.
+def _is_wordwise(definition: dict) -> bool:
+    """Whether a text's ids are those of its words, and a plain word's those of its lower-case stem and its mark."""
+
+    def is_harmless(added: dict) -> bool:
+        """An added token must neither span words nor match within a plain one."""
+        return not added["normalized"] and not re.search(rf"\s|^[{_PLAIN_LETTERS}.,]*$", added["content"])
 
-    That holds for tokenizers that drop white space, fold case and split at punctuation. It is about ten
-    times faster.
-    """
+    return (
+        (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
+        and not definition["model"].get("dropout")
+        and all(map(is_harmless, definition["added_tokens"]))
+    )
+
+
+class _Encoder:
+    """Encodes each distinct word once if the tokenizer allows it, which is ten times faster, else whole texts."""
 
     def __init__(self, definition: str, id_type: np.dtype):
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.remembered = WordTable()
-        probe = pa.array([_PROBE])
-        is_same = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self.encode = self._by_word if is_same else self._by_text
+        self.encode = self._by_word if _is_wordwise(json.loads(definition)) else self._by_text
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return to_bytes(self._ids(texts))

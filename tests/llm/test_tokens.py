@@ -54,6 +54,16 @@ def test_encoding_equals_the_tokenizer_on_any_text(spark, monkeypatch, name):
     compare()
 
 
+@pytest.mark.parametrize("added", ["new york", "Caf", "k."])
+@pytest.mark.parametrize("is_special", [False, True])
+def test_encoding_equals_a_tokenizer_with_added_tokens(spark, tmp_path, added, is_special):
+    extended, text = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY)), "A Café in new york. New York, again"
+    (extended.add_special_tokens if is_special else extended.add_tokens)([added])
+    extended.save(str(tmp_path / "extended.json"))
+    ids, _ = Encoding.from_file(spark, str(tmp_path / "extended.json"), 2).encode(pa.array([text]))
+    assert ids.tolist() == [*extended.encode(text, add_special_tokens=False).ids, 2]
+
+
 def slow_crc32c(data):
     register = 0xFFFFFFFF
     for byte in data:
