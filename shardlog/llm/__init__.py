@@ -5,8 +5,11 @@
 ``quality_rules``    heuristic rules that vote, weighted by accuracies learned without labels
 ``quality_ranker``   a quality score learned from preference pairs, cut at a corpus quantile
 ``simhash``          near-duplicate groups by fingerprint distance, found with ``pigeonring``
+``minhash``          near-duplicate groups by Jaccard similarity, found with min-max hashing of ``shingle_sets``
 ``substrings``       exact removal of repeated passages, partitioned as ``super_kmers``
 ``decontamination``  benchmark items inside documents, found with ``containment``
+``collocations``     each language's strongest phrases, counted exactly in a ``prefix_free`` parse
+``whitening``        embeddings turned to unit-variance components, from exact moments in ``bit_slices``
 ``packing``          length buckets with the least padding, and batches under a token budget
 ``token_records``    token ids as checksummed binary records with an offset index
 ``sharding``         even and stable placement through a permutation-filled lookup table

@@ -20,6 +20,7 @@ from shardlog.llm.components import connected_components
 from shardlog.llm.pigeonring import Pigeonring
 from shardlog.llm.tasks import per_text
 from shardlog.llm.words import Words
+from shardlog.operators.skew import as_lookup
 from shardlog.workspace import materialize, scratch
 
 SHINGLE_WORDS = 3
@@ -55,10 +56,17 @@ def drop_near_duplicates(
     The row with the smallest id stays, null ids last and ties by a hash of the text. Of rows equal in
     id and text, any one stays. Null and wordless texts form one group.
     """
-    _, roots = _members_and_roots(docs, shingle_words, max_distance)
-    chosen = roots.groupBy("root").agg(F.min("earliest").alias("earliest")).select("earliest.*")
-    distinct = docs.select(*identity(), F.struct("*").alias("document")).dropDuplicates(["doc", "version"])
-    return distinct.join(chosen, ["doc", "version"], "semi").select("document.*")
+    members, roots = _members_and_roots(docs, shingle_words, max_distance)
+    chosen = roots.groupBy("root").agg(F.min("earliest").alias("earliest")).selectExpr("earliest.*", "true as stays")
+    counted = members.groupBy("doc", "version").count().join(chosen, ["doc", "version"], "left")
+    # Every other row stays as it is, so unless these are many, no text is shuffled but those of repeated rows.
+    surplus = materialize(counted.where("stays is null or count > 1"))
+    rows = docs.select(*identity(), F.struct("*").alias("document"))
+    kept = rows.join(as_lookup(surplus.select("doc", "version")), ["doc", "version"], "anti")
+    if not surplus.where("stays").isEmpty():
+        repeated = rows.join(as_lookup(surplus.where("stays")), ["doc", "version"], "semi")
+        kept = kept.union(repeated.dropDuplicates(["doc", "version"]))
+    return kept.select("document.*")
 
 
 def _members_and_roots(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -13,13 +13,15 @@ from shardlog.llm.arrays import CHUNK_BYTES, byte_lengths, chunks, release_memor
 from shardlog.llm.columns import whole_text
 from shardlog.session import configure, ship_package
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Ready a session for sending texts to Python, a few chunks at a time."""
+    """Ready a session for sending texts to Python. Unless it has set a size of its own, a batch is a few chunks."""
     ship_package(configure(spark))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
     return spark
 
 

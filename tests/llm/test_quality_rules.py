@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -64,6 +65,34 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert estimate_accuracies(votes) == pytest.approx(truth, abs=0.02)
 
 
+def plain_posteriors(ballots):
+    """Expectation-maximisation document by document. Each rule starts as right in 7 of 10 votes."""
+    accuracies = [0.7] * len(ballots[0])
+    for _ in range(300):
+        posteriors = []
+        for ballot in ballots:
+            cast = [(given, accuracy) for given, accuracy in zip(ballot, accuracies) if given]
+            good, bad = (math.prod(p if given == truth else 1 - p for given, p in cast) for truth in (1, -1))
+            posteriors.append(good / (good + bad))
+        for rule, votes in enumerate(zip(*ballots)):
+            right = [p_good if given == 1 else 1 - p_good for given, p_good in zip(votes, posteriors) if given]
+            accuracies[rule] = max((sum(right) + 7) / (len(right) + 10), 0.5)
+    return posteriors
+
+
+def test_posteriors_and_verdicts_equal_plain_expectation_maximisation(spark):
+    judged = judge_by_rules(queries.read_corpus_table(spark, support.sample_folder(), "documents"))
+    ballots, p_good, failed, kept = zip(*tuples(judged.select("votes", "p_good", "base_failed", "kept")))
+    expected = plain_posteriors(ballots)
+    assert p_good == pytest.approx(expected, abs=1e-6)
+    assert list(kept) == [posterior >= 0.5 and not base_failed for posterior, base_failed in zip(expected, failed)]
+
+
+def test_a_document_at_even_odds_is_kept(spark):
+    judged = judge_by_rules(documents(spark, [(1, prose(1, 50))]), {"silent": vote()})
+    assert_rows(judged.select("p_good", "kept"), [(0.5, True)])
+
+
 def test_a_noisy_rule_is_outvoted(spark):
     is_shouted = F.col("n_capitals") > 100
     rules = {name: vote(good=~is_shouted, bad=is_shouted) for name in ("first", "second", "count")}
