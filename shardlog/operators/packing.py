@@ -11,12 +11,11 @@ long queue is therefore packed slice by slice, in three steps:
    holds whole batches and is packed on its own.
 
 A queue of a single slice needs only the last step, the only one that shuffles the messages' bytes.
-Every step streams its input in constant memory.
+Every step streams its input in constant memory, and none runs Python per message.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -96,41 +95,61 @@ def _with_columns(chunk: pa.RecordBatch, names: Sequence[str], columns: Iterable
     return chunk
 
 
+def _follows_gap(clocks: np.ndarray, limits: BatchLimits) -> np.ndarray:
+    """Whether each row comes an idle gap after the one before it."""
+    gaps = np.diff(clocks, prepend=clocks[0]).view(np.uint64)
+    return (gaps >= micros(limits.idle)) & (clocks > np.roll(clocks, 1))
+
+
+def _batch_ends(sizes: np.ndarray, opens: np.ndarray, limits: BatchLimits) -> np.ndarray:
+    """For a batch that starts at each row, the row after its last. A row that ``opens`` joins no earlier one."""
+    rows, filled = np.arange(len(sizes)), np.cumsum(sizes)
+    by_count = rows + min(limits.max_count, len(sizes))
+    by_bytes = np.searchsorted(filled, filled - sizes + min(limits.max_bytes, int(filled[-1])), side="right")
+    by_gap = np.append(np.flatnonzero(opens), len(sizes))[np.cumsum(opens)]
+    return np.maximum(np.minimum.reduce([by_count, by_bytes, by_gap]), rows + 1)
+
+
 class _SliceSummary:
     """Takes a slice's rows last to first and tracks how the slice would end.
 
     An *ending* is ``(batches opened, count, bytes)``, the last two being those of the batch left
-    open. ``_reach`` holds the size and ending of each row that a batch opened at the latest row
-    would hold, and ``_beyond`` is the ending of the row that would open the next batch.
+    open. ``_sizes`` are those of the rows that a batch opened at the latest row would hold. ``_endings``
+    has the ending for each of them, and for the row that would open the next batch if there is one.
     """
 
     def __init__(self, last_row: pa.RecordBatch, keys: Sequence[str], limits: BatchLimits):
         self._key, self._limits = last_row.select(keys), limits
         self._clock = self._last_clock = last_row[CLOCK][0].as_py()
         self._places = last_row["place"][:0]
-        self._reach: deque[tuple[int, tuple[int, int, int]]] = deque()
-        self._held = 0
-        self._beyond: tuple[int, int, int] | None = None
+        self._sizes, self._endings = np.zeros(0, np.int64), np.zeros((0, 3), np.int64)
 
     def prepend(self, rows: pa.RecordBatch) -> None:
-        reach, idle = self._reach, micros(self._limits.idle)
-        max_count, max_bytes = self._limits.max_count, self._limits.max_bytes
-        for size, clock in _rows(rows, SIZE, CLOCK):
-            room = 0 if self._clock - clock >= idle else max_count - 1
-            while reach and (len(reach) > room or self._held + size > max_bytes):
-                dropped, self._beyond = reach.pop()
-                self._held -= dropped
-            self._held += size
-            self._clock = clock
-            later_batches, count, held = self._beyond or (0, len(reach) + 1, self._held)
-            reach.appendleft((size, (later_batches + (size <= max_bytes), count, held)))
-        self._places = pa.concat_arrays([self._places, rows["place"]])[-max_count - 1 :]
+        limits, n_new, new = self._limits, len(rows), np.arange(len(rows))
+        sizes = np.append(rows[SIZE].to_numpy()[::-1], self._sizes)
+        clocks = np.append(rows[CLOCK].to_numpy()[::-1], np.full(len(self._sizes), self._clock))
+        ends = _batch_ends(sizes, _follows_gap(clocks, limits), limits)[:n_new]
+
+        # How the slice goes on after a batch that leaves the new rows: as is known, or by leaving that batch open.
+        after = np.column_stack([np.zeros_like(new), ends - new, np.cumsum(sizes[::-1])[::-1][:n_new]])
+        is_known = (ends >= n_new) & (ends - n_new < len(self._endings))
+        after[is_known] = self._endings[ends[is_known] - n_new]
+        # Each row finds the last such batch of its chain in steps that double.
+        is_numbered, last = sizes[:n_new] <= limits.max_bytes, np.where(ends < n_new, ends, new)
+        n_before = (is_numbered & (ends < n_new)).astype(np.int64)
+        while (last[last] != last).any():
+            n_before, last = n_before + n_before[last], last[last]
+        endings = after[last]
+        endings[:, 0] += n_before + is_numbered[last]
+
+        self._sizes, self._endings = sizes[: ends[0]], np.concatenate([endings, self._endings])[: ends[0] + 1]
+        self._clock = int(clocks[0])
+        self._places = pa.concat_arrays([self._places, rows["place"]])[-limits.max_count - 1 :]
 
     def row(self) -> pa.RecordBatch:
-        sizes, endings = zip(*self._reach, strict=True)
-        numbers = [number for ending in (*endings, self._beyond or ()) for number in ending]
         places = pa.ListArray.from_arrays([0, len(self._places)], self._places[::-1])
-        return _with_columns(self._key, _SUMMARY, [[self._clock], [self._last_clock], [sizes], [numbers], places])
+        values = [[self._clock], [self._last_clock], [self._sizes], [self._endings.ravel()], places]
+        return _with_columns(self._key, _SUMMARY, values)
 
 
 def _summarize(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
@@ -174,18 +193,24 @@ def _chain(chunks: Chunks, queue: Sequence[str], limits: BatchLimits) -> Chunks:
 
 def _number(chunks: Chunks, keys: Sequence[str], limits: BatchLimits) -> Chunks:
     """Step 3. An oversize row counts as a full batch here, but takes no number."""
-    max_count, max_bytes, idle = limits.max_count, limits.max_bytes, micros(limits.idle)
     count = batch_no = held = last_clock = 0
-    for chunk, starts in _group_starts(chunks, keys):
-        numbers, indexes = [], []
-        for is_first, (size, clock, base) in zip(starts.tolist(), _rows(chunk, SIZE, CLOCK, "_base"), strict=True):
-            if is_first or count == max_count or held + size > max_bytes or clock - last_clock >= idle:
-                batch_no = (base if is_first else batch_no) + (size <= max_bytes)
-                count = held = 0
-            numbers.append(batch_no)
-            indexes.append(count)
-            count, held, last_clock = count + 1, held + size, clock
-        added = [numbers, pa.array(indexes, pa.int32())]
+    for chunk, is_first in _group_starts(chunks, keys):
+        # Row 0 stands for the batch that the chunk before left open.
+        sizes, clocks = np.append(held, chunk[SIZE].to_numpy()), np.append(last_clock, chunk[CLOCK].to_numpy())
+        is_first = np.append(True, is_first)
+        ends = _batch_ends(sizes, is_first | _follows_gap(clocks, limits), limits)
+        starts = [0, min(ends.item(0), limits.max_count - count + 1)]
+        while starts[-1] < len(sizes):
+            starts.append(ends.item(starts[-1]))
+        starts, lengths = np.array(starts[:-1]), np.diff(starts)
+
+        is_numbered = (sizes[starts] <= limits.max_bytes) & (starts > 0)
+        n_opened, restarts = np.cumsum(is_numbered), is_first[starts]
+        offsets = np.append(batch_no, chunk["_base"].to_numpy())[starts] - (n_opened - is_numbered)
+        numbers = np.repeat(n_opened + offsets[restarts][np.cumsum(restarts) - 1], lengths)
+        indexes = np.arange(len(sizes)) - np.repeat(np.where(starts > 0, starts, 1 - count), lengths)
+        count, batch_no, held, last_clock = indexes.item(-1) + 1, numbers[-1], sizes[starts[-1] :].sum(), clocks[-1]
+        added = [numbers[1:], indexes[1:].astype(np.int32)]
         yield _with_columns(chunk.drop_columns([CLOCK, "_base"]), ["batch_no", "idx_in_batch"], added)
 
 
