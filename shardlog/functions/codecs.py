@@ -1,7 +1,7 @@
 """Remove the layers that Spark has no function for: zlib, gzip and the framing of aggregates.
 
-This is the only Python on the path from records to logs. It yields bytes and never interprets
-them; bundles, syslog lines and JSON are all parsed by Spark.
+This is the only Python on the path from records to logs. It yields bytes, a large bundle's in pieces;
+bundles, syslog lines and JSON are all parsed by Spark.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shardlog.functions.large_bundles import BadBundle, bundle_pieces
+
 # Leading bytes of the wire formats. A zlib header names the deflate method and a window size, is
 # divisible by 31 and asks for no preset dictionary (RFC 1950).
 AGGREGATE_MAGIC = bytes.fromhex("F3 89 9A C2")
@@ -40,10 +42,9 @@ _MEMBER = 3 << 3 | _DELIMITED
 _MEMBER_KEY_INDEX = 1 << 3 | _VARINT
 _MEMBER_DATA = 3 << 3 | _DELIMITED
 
-_PARTS_DDL = "array<struct<data: binary, depth: int, is_bundle: boolean, error: string>>"
-_PARTS_TYPE = pa.list_(
-    pa.struct({"data": pa.binary(), "depth": pa.int32(), "is_bundle": pa.bool_(), "error": pa.string()})
-)
+_PARTS_DDL = """array<struct<
+    data: binary, depth: int, is_bundle: boolean, error: string, first_event: int, layer: binary>>"""
+_PART_TYPES = (pa.binary(), pa.int32(), pa.bool_(), pa.string(), pa.int32(), pa.binary())
 _BYTES_PER_ARROW_BATCH = 32 << 20
 
 
@@ -54,6 +55,13 @@ class Part(NamedTuple):
     depth: int = 0
     is_bundle: bool = False
     error: str | None = None
+    first_event: int = 0
+    """For a piece of a bundle, the number of events in the pieces before it."""
+    layer: bytes | None = None
+    """Within nested layers, the packed bytes of one that has failed or may yet fail to parse."""
+
+
+_PARTS_TYPE = pa.list_(pa.struct(zip(Part._fields, _PART_TYPES, strict=True)))
 
 
 class CorruptLayer(Exception):
@@ -146,14 +154,17 @@ class Opener:
         return [Part(self._decompress(data, zlib.MAX_WBITS, "bad_zlib")[0], depth + 1)]
 
     def decompress(self, data: bytes, depth: int = 0) -> list[Part]:
-        """As :meth:`inflate`, and gzip data becomes the text of a bundle."""
+        """As :meth:`inflate`, and gzip data becomes the text of a bundle, or of its pieces."""
         if not data.startswith(GZIP_MAGIC):
             return self.inflate(data, depth)
         pieces, at = [], 0
         while at < len(data):
             piece, at = self._decompress(data, 16 + zlib.MAX_WBITS, "bad_gzip", at)
             pieces.append(piece)
-        return [Part(b"".join(pieces), depth, is_bundle=True)]
+        try:
+            return [Part(text, depth, True, first_event=first) for first, text in bundle_pieces(b"".join(pieces))]
+        except BadBundle:
+            raise CorruptLayer("bad_bundle") from None
 
     def deaggregate(self, data: bytes) -> list[Part]:
         """An aggregate's members, each inflated once; anything else as :meth:`decompress`."""
@@ -170,11 +181,12 @@ class Opener:
             try:
                 inner = [self.inflate(data)[0].data] if data[:2] in ZLIB_HEADERS else aggregate_members(data)
                 if inner is None:
-                    parts += self.decompress(data, depth)
+                    first, *others = self.decompress(data, depth)
+                    parts += [first._replace(layer=data if first.is_bundle else None), *others]
                 else:
                     waiting += [(item, depth + 1) for item in reversed(inner)]
             except CorruptLayer as failure:
-                parts.append(Part(None, depth, error=str(failure)))
+                parts.append(Part(None, depth, error=str(failure), layer=data))
         return parts
 
 

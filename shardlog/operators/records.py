@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.functions.payloads import payload_kind
 from shardlog.functions.positions import checked_position, is_sequence, position
 from shardlog.operators.frames import compute_once
 from shardlog.operators.ordering import OrderedGroups, row_number
-from shardlog.operators.skew import as_lookup
 
 RECORD_KEY = ("shard_id", "sequence_number", "sub_sequence_number")
+# Tells apart the rows that have no record key, such as the unreadable lines of a file. It is null for all others.
+STRAY_ID = "stray_id"
+# What a reader knows about a line that it could not read.
+UNREADABLE_COLUMNS = ("source_file", "raw_line", "read_error")
 # Within a shard. The text breaks ties between numbers that differ only in leading zeros.
 SHARD_ORDER = ("position", "sequence_number")
 
@@ -31,33 +34,40 @@ def with_position(rows: DataFrame) -> DataFrame:
     return rows.where(is_sequence()).withColumn("position", checked_position())
 
 
+def _position_error(records: DataFrame) -> Column:
+    """Why a row has no position."""
+    return F.expr("coalesce(read_error, 'bad_sequence')" if "read_error" in records.columns else "'bad_sequence'")
+
+
 def without_position(records: DataFrame) -> DataFrame:
-    """The records that :func:`with_position` leaves out, with the ``error`` ``bad_sequence``."""
-    return records.where(~F.coalesce(is_sequence(), F.lit(False))).withColumn("error", F.lit("bad_sequence"))
+    """The rows that :func:`with_position` leaves out, with the ``error`` ``bad_sequence`` or that of their reader."""
+    return records.where(~F.coalesce(is_sequence(), F.lit(False))).withColumn("error", _position_error(records))
 
 
-def drop_redelivered(records: DataFrame) -> DataFrame:
-    """Keep one row per record key. A stream keeps the keys it has seen in its state."""
-    return records.dropDuplicates(list(RECORD_KEY))
+def stray_id(records: DataFrame) -> Column:
+    """The column :data:`STRAY_ID`. If the reader gave none, rows without a sequence are told apart by their data."""
+    if STRAY_ID in records.columns:
+        return F.col(STRAY_ID)
+    data = F.col("data_b64") if "data_b64" in records.columns else F.lit("")
+    return F.when(F.isnull("sequence_number"), F.sha2(data, 256)).alias(STRAY_ID)
 
 
-def drop_seen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """The records whose key is not among those of ``seen``, which may be a stream's whole history.
+def with_stray_columns(records: DataFrame) -> DataFrame:
+    """The records with :data:`STRAY_ID` and :data:`UNREADABLE_COLUMNS`, whatever they were read from."""
+    missing = {name: F.lit(None).cast("string") for name in UNREADABLE_COLUMNS if name not in records.columns}
+    return records.withColumns({STRAY_ID: stray_id(records), **missing})
 
-    Only the history's keys are read, and only those from each shard's lowest new position on are shuffled.
-    """
-    lowest = as_lookup(records.groupBy(F.col("shard_id").alias("_shard")).agg(F.min(position()).alias("_lowest")))
-    may_return = F.isnull(position()) | (position() >= F.col("_lowest"))
-    recent = seen.join(lowest, F.expr("shard_id <=> _shard")).where(may_return)
-    keys = as_lookup(recent.selectExpr(*(f"{name} as _seen_{name}" for name in RECORD_KEY)).distinct())
-    return records.join(keys, F.expr(" and ".join(f"{name} <=> _seen_{name}" for name in RECORD_KEY)), "anti")
+
+def drop_redelivered(records: DataFrame) -> DataFrame:
+    """Keep one row per record key, and every stray. A stream keeps the keys it has seen in its state."""
+    return records.withColumn("_stray", stray_id(records)).dropDuplicates([*RECORD_KEY, "_stray"]).drop("_stray")
 
 
 def validate_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``position``, the decoded ``payload`` and ``error``: ``bad_sequence``, ``bad_base64`` or null.
 
-    The data must be standard, fully padded base64, apart from line breaks. A bad record has no
-    payload and affects no other, unless ``strict`` is set: then it fails the job.
+    The data must be standard, fully padded base64, apart from line breaks. An unreadable line has its reader's
+    error. A bad record has no payload and affects no other, unless ``strict`` is set: then it fails the job.
     """
     decoded = records.withColumns(
         {"_numbered": F.coalesce(is_sequence(), F.lit(False)), "_decoded": F.expr("try_to_binary(data_b64, 'base64')")}
@@ -65,7 +75,7 @@ def validate_records(records: DataFrame, strict: bool = False) -> DataFrame:
     checked = compute_once(decoded, "payload", F.expr(f"if(_numbered, {_STRICT_BASE64}, null)")).withColumns(
         {
             "position": position(),
-            "error": F.expr("if(payload is null, if(_numbered, 'bad_base64', 'bad_sequence'), null)"),
+            "error": F.when(~F.col("_numbered"), _position_error(records)).when(F.isnull("payload"), "bad_base64"),
         }
     )
     if strict:

@@ -7,7 +7,7 @@ with an ``error`` and never affects another.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,21 +16,23 @@ from shardlog.functions.codecs import Opener, Part, open_payload
 from shardlog.functions.payloads import as_text, payload_kind
 from shardlog.operators.bundles import attribute_sources, explode_events, parse_bundles, render_syslog
 from shardlog.operators.frames import copy_through
-from shardlog.operators.records import RECORD_KEY, drop_redelivered
+from shardlog.operators.records import RECORD_KEY, stray_id
 from shardlog.session import ship_package
 
 
 def _open(records: DataFrame, method: Callable[[Opener, bytes], list[Part]], kinds: tuple[str, ...]) -> DataFrame:
-    """One row per part of each record: ``part_idx``, ``data``, ``depth``, ``is_bundle``, ``error``.
+    """One row per part of each record, with ``part_idx`` and the fields of a ``Part``.
 
     A record without parts keeps one row, null in all of these.
     """
     ship_package(records.sparkSession)
     packed = F.when(payload_kind("payload").isin(*kinds), F.col("payload"))
-    untouched = F.expr("array(named_struct('data', payload, 'depth', 0, 'is_bundle', false, 'error', error))")
+    untouched = F.expr("""array(named_struct(
+        'data', payload, 'depth', 0, 'is_bundle', false, 'error', error, 'first_event', 0, 'layer', binary(null)))""")
     kept = copy_through(records, ("payload", "error"))
     parts = F.posexplode_outer(F.coalesce(open_payload(packed, method), untouched))
-    return records.select(*kept, parts.alias("part_idx", "_part")).select(*kept, "part_idx", "_part.*")
+    opened = records.select(*kept, parts.alias("part_idx", "_part")).select(*kept, "part_idx", "_part.*")
+    return opened if method is Opener.unwrap else opened.drop("layer")
 
 
 def _parse_bundle_parts(parts: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -47,20 +49,22 @@ def _parse_bundle_parts(parts: DataFrame, keep_empty: bool = False) -> DataFrame
 
 
 def _keep_wire_data(rows: DataFrame, condition: str) -> DataFrame:
-    if "data_b64" not in rows.columns:
-        return rows
-    return rows.withColumn("data_b64", F.expr(f"if({condition}, data_b64, null)"))
+    present = (name for name in ("data_b64", "layer") if name in rows.columns)
+    return rows.withColumns({name: F.expr(f"if({condition}, {name}, null)") for name in present})
 
 
 def _messages(parts: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per message: bundles become their rendered lines and other parts stay as they are."""
-    kept = copy_through(parts, ("data", "depth", "is_bundle", "error"))
+    """One row per message: bundles become their rendered lines and other parts stay as they are.
+
+    ``_place`` is a line's place in its bundle, and any other part's place in its record.
+    """
+    kept = copy_through(parts, ("data", "depth", "is_bundle", "error", "first_event"))
     # The wire data is needed to quarantine a failure, but must not be copied to every message.
     parts = _parse_bundle_parts(_keep_wire_data(parts, "is_bundle or error is not null"), keep_empty)
     events = attribute_sources(_keep_wire_data(parts, "error is not null"), keep_eventless=True)
     return render_syslog(events).selectExpr(
         *kept,
-        "if(is_bundle and error is null, event_idx, 0) as event_idx",
+        "if(is_bundle and error is null, first_event + event_idx, part_idx) as _place",
         "if(event_idx is null, depth, depth + 1) as depth",
         "if(event_idx is null, data, cast(syslog_line as binary)) as message",
         "error",
@@ -69,7 +73,7 @@ def _messages(parts: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def _numbered(messages: DataFrame) -> DataFrame:
     """For records that are either one bundle or a list of single messages."""
-    return messages.selectExpr("*", "part_idx + event_idx as msg_idx").drop("part_idx", "event_idx", "depth")
+    return messages.selectExpr("*", "_place as msg_idx").drop("part_idx", "_place", "depth")
 
 
 def unpack_aggregates(records: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def unpack_aggregates(records: DataFrame) -> DataFrame:
         .where("part_idx is not null")
         .selectExpr("*", "depth > 0 or error <=> 'bad_protobuf' as was_aggregate")
         .withColumnsRenamed({"part_idx": "member_idx", "data": "payload"})
-        .drop("depth", "is_bundle")
+        .drop("depth", "is_bundle", "first_event")
     )
 
 
@@ -91,21 +95,22 @@ def inflate_zlib(records: DataFrame) -> DataFrame:
     """Inflate each zlib ``payload`` once and add ``was_zlib``. A corrupt one fails with ``bad_zlib``."""
     marked = records.withColumn("was_zlib", payload_kind("payload") == "zlib")
     inflated = _open(marked, Opener.inflate, ("zlib",))
-    return inflated.withColumnRenamed("data", "payload").drop("part_idx", "depth", "is_bundle")
+    return inflated.withColumnRenamed("data", "payload").drop("part_idx", "depth", "is_bundle", "first_event")
 
 
 def unpack_bundles(records: DataFrame) -> DataFrame:
     """One row per event of the gzip records, with ``msg_idx``, the bundle's header and the event.
 
     Other records are left out. A broken stream fails with ``bad_gzip`` and content that is not a
-    well-typed bundle with ``bad_bundle``; such a row has null header and event columns.
+    well-typed bundle with ``bad_bundle``; such a row has null header and event columns. A large
+    bundle is parsed in pieces of a few megabytes.
     """
     parts = _open(records.where(payload_kind("payload") == "gzip"), Opener.decompress, ("gzip",))
     content = ("message_type", "owner_account", "log_group", "log_stream", "subscription_filters")
     content += ("event_id", "event_ts", "message")
     return explode_events(_parse_bundle_parts(parts), keep_eventless=True).selectExpr(
         *copy_through(records, ("payload", "data_b64", "error")),
-        "coalesce(event_idx, 0) as msg_idx",
+        "coalesce(first_event + event_idx, 0) as msg_idx",
         *(f"if(error is null, {name}, null) as {name}" for name in content),
         "error",
     )
@@ -129,13 +134,24 @@ def deaggregate_records(records: DataFrame, keep_empty: bool = False) -> DataFra
     return _numbered(_messages(_open(records, Opener.deaggregate, ("kpl", "gzip", "zlib")), keep_empty))
 
 
+def unwrap_payloads(rows: DataFrame, key: Sequence[str], index: str) -> DataFrame:
+    """Remove every layer of each ``payload``, giving a row per ``message`` with the ``depth`` it lay at.
+
+    ``key`` tells the given rows apart, and the column ``index`` numbers each one's results, depth first. A corrupt
+    layer takes one row in its own place, with its bytes as ``failed_layer``, and its siblings survive.
+    """
+    messages = _messages(_open(rows, Opener.unwrap, ("kpl", "gzip", "zlib"))).withColumnRenamed("layer", "failed_layer")
+    in_payload = Window.partitionBy(*key).orderBy("part_idx", "_place")
+    return messages.withColumn(index, F.row_number().over(in_payload) - 1).drop("part_idx", "_place")
+
+
 def unwrap_nested_payloads(records: DataFrame) -> DataFrame:
     """Unpack distinct records that relays aggregated or compressed any number of times.
 
     Gives one row per ``message`` with ``msg_idx``, depth first, and the ``depth`` it lay at. A
     corrupt layer takes one row in its own place, and its siblings survive.
     """
-    messages = _messages(_open(drop_redelivered(records), Opener.unwrap, ("kpl", "gzip", "zlib")))
     # The window holds one record's messages and reuses the partitioning of the duplicate check.
-    in_record = Window.partitionBy(*RECORD_KEY).orderBy("part_idx", "event_idx")
-    return messages.withColumn("msg_idx", F.row_number().over(in_record) - 1).drop("part_idx", "event_idx")
+    key = [*RECORD_KEY, "_stray"]
+    distinct = records.withColumn("_stray", stray_id(records)).dropDuplicates(key)
+    return unwrap_payloads(distinct, key, "msg_idx").drop("_stray", "failed_layer")

@@ -13,11 +13,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from shardlog.functions import codecs
+from shardlog.functions import codecs, large_bundles
 from shardlog.functions.codecs import CorruptLayer, Opener, aggregate_members
 from shardlog.operators import unbundle
 from shardlog.operators.records import validate_records
 from shardlog.sources.records import read_records
+from tests.plain import wire
 from tests.support import aggregate, assert_rows, bundle, checksummed, delimited, frame, record, write_file
 
 
@@ -79,6 +80,36 @@ def test_large_values_come_through_whole(spark):
     assert_rows(sizes, [(135, None), (68, None), (68, None), (21, None), (0, None)])
 
 
+def test_a_bundle_beyond_any_variant_gives_all_its_events_or_one_error(spark):
+    event = b'{"id":"%d","timestamp":1,"message":"' + b"m" * 1000 + b'"}'
+
+    def huge(n_events, last):
+        events = b",".join(event % n for n in range(n_events))
+        return gzip.compress(b'{"logEvents":[%b,%b],"logGroup":"after the events"}' % (events, last), 1)
+
+    records = validated(spark, huge(205_000, event % 205_000), huge(9000, b'{"timestamp":1.5}'))
+    events = unbundle.unpack_bundles(records).selectExpr("log_group", "msg_idx = event_id as is_in_place", "error")
+    expected = [("after the events", True, None, 205_001), (None, None, "bad_bundle", 1)]
+    assert_rows(events.groupBy(*events.columns).count(), expected)
+
+
+def test_the_pieces_of_a_bundle_are_judged_like_the_whole(monkeypatch):
+    monkeypatch.setattr(large_bundles, "PIECE_BYTES", 20)
+    draw, whole = random.Random(0), gzip.decompress(bundle("a", "é]}", "c", extra={"logEvents": []}))
+    edits = [b"", b"null", b"1", b"[]", b",", b'"', b"}", b" ", b"NaN", b"\xff", b'"logEvents":[],', b'"id":1,', b".0"]
+    for _ in range(3000):
+        start = draw.randrange(len(whole) + 1)
+        text = whole[:start] + draw.choice(edits) + whole[start + draw.choice([0, 0, 1, 3, 7]) :]
+        try:
+            header, events = wire.bundle(gzip.compress(text))
+        except wire.Failure:
+            with pytest.raises(large_bundles.BadBundle):
+                large_bundles.bundle_pieces(text)
+        else:
+            pieces = [(first, *wire.bundle(gzip.compress(piece))) for first, piece in large_bundles.bundle_pieces(text)]
+            assert pieces == ([(n, header, [event]) for n, event in enumerate(events)] or [(0, header, [])])
+
+
 def test_a_record_that_spark_cannot_hold_fails_loudly(monkeypatch):
     monkeypatch.setattr(codecs, "MAX_ROW_BYTES", 1000)
     with pytest.raises(OverflowError, match="Spark can hold"):
@@ -120,7 +151,7 @@ def test_records_are_read_from_json_folders(spark, tmp_path):
     row = {"shard_id": "s", "sequence_number": "7", "data_b64": "aGk=", "arrival_ts": "2024-02-29T12:00:00Z"}
     (tmp_path / "records.json").write_text(json.dumps(row) + "\nnot JSON\n")
     checked = validate_records(read_records(spark, str(tmp_path), "json"))
-    assert_rows(checked.select("payload", "position.sub", "error"), [(b"hi", 0, None), (None, None, "bad_sequence")])
+    assert_rows(checked.select("payload", "position.sub", "error"), [(b"hi", 0, None), (None, None, "bad_json")])
 
 
 def test_tables_and_streams_start_after_the_same_checkpoints(spark, tmp_path):
