@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shardlog.functions.text import or_empty
 from shardlog.functions.times import epoch_instant, micros
-from shardlog.functions.variants import json_type
+from shardlog.functions.variants import fields_of, json_type
 from shardlog.operators.bundles import data_events
 from shardlog.operators.headers import parse_headers
 from shardlog.operators.ordering import exact_quantiles
@@ -39,7 +39,7 @@ def log_field_catalog(logs: DataFrame) -> DataFrame:
     fields = logs.where("error is null").select(
         or_empty("container_app").alias("app"),
         "logged_at",
-        F.posexplode_outer("fields").alias("place", "field_name", "value"),
+        F.posexplode_outer(fields_of("embedded")).alias("place", "field_name", "value"),
     )
     # Every log has exactly one row that is first or fieldless, so the same pass counts the logs.
     usage = materialize(

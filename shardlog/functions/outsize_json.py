@@ -1,17 +1,22 @@
-"""SQL for valid JSON that Spark's variant parser refuses, or that its writer would change.
+"""SQL for valid JSON that a variant cannot hold.
 
-The parser stops at strings of 20 million characters and numbers of 1,000 digits, which ``from_json`` can be
-told to accept. Three more things no variant can carry: a key of over 50,000 characters, nesting deep enough
-to fill an executor's stack, and a number of over 38 digits, which would be written rounded or as the string
-``"Infinity"``. Each is swapped for a *stand-in*, a string that names its place among the text's tokens, and
-swapped back afterwards.
-
-These expressions are slow. They are meant for the branch that only such texts take.
+That is a key of over 50,000 characters, nesting deep enough to fill an executor's stack, a number with more
+digits or range than Spark's types have, and an escaped half of a surrogate pair. What is stored or exported
+keeps such fields as source text; see ``json_source``. This module tells which they are, and makes a working
+copy of their object from which its other fields can be read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from shardlog.functions.json_source import (
+    STRING,
+    has_lone_surrogate,
+    key_of,
+    let,
+    levels,
+    read_value,
+    with_surrogates_spelled,
+)
 
 # Spark walks variants by recursion. The 1,000 levels that it parses can overflow a stack and so end an executor.
 _MAX_DEPTH = 256
@@ -21,114 +26,68 @@ _LONGEST_KEY = 50_000
 # A variant is at most 128 MiB, and at most a few times the size of its text.
 _MIN_UNHOLDABLE_BYTES = 16 << 20
 
-_STAND_IN = "stand-in:"
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:[ \t\r\n]*+:)?|[-0-9][-+.0-9eE]*+|[\[\]{}]|[^-0-9"\[\]{}]++'
-_UNLIMITED = 2**31 - 1
+# The start of a number that may not fit: a decimal has 38 digits, and a double 15 with an exponent of two.
+_LONG_NUMBER = r"-?+(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][-+]?+[0-9]{3})"
 
-_IS_LONG_KEY = f"(endswith(token, ':') and length(token) > {_LONGEST_KEY})"
-_IS_DEEP_VALUE = r"token rlike r'(?s)\A[\[{].'"
-_IS_HUGE_NUMBER = "abs(try_cast(token as double)) >= 1e38"
 
+def is_too_deep(text: str) -> str:
+    """Whether valid JSON nests beyond what a variant may. Only texts with enough brackets are read."""
+    return rf"({text} rlike r'\A(?:[^\[{{]*+.){{{_MAX_DEPTH + 1}}}+' and {_is_refused(text)})"
 
-def _let(body: str, **values: str) -> str:
-    """``body`` with names for values, each computed once and able to use the names before it."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
 
+def _is_refused(text: str) -> str:
+    return f"{read_value(text, 'struct<>', _MAX_DEPTH)} is null"
 
-def _first_value(text: str, shape: str, max_depth: int = _UNLIMITED - 1) -> str:
-    options = f"""map('maxNestingDepth', '{max_depth + 1}', 'maxNumLen', '{_UNLIMITED}', 'maxStringLen', '{_UNLIMITED}',
-        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
-    return f"get(from_json('[' || {text} || ']', 'array<{shape}>', {options}), 0)"
 
+def _has_rounded_number(text: str) -> str:
+    def digits(number: str) -> str:
+        return f"btrim(regexp_replace({number}, '[eE].*|[-.]', ''), '0')"
 
-def is_too_deep(text: str) -> str:
-    """Whether an object that the ordinary parser took needs stand-ins. Only texts with enough brackets are read."""
-    n_brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
-    return f"({n_brackets} > {_MAX_DEPTH} and {_first_value(text, 'struct<>', _MAX_DEPTH)} is null)"
+    written = "to_json(try_parse_json(number))"
+    is_kept = f"{digits('number')} = {digits(written)} and (number rlike '[eE]' or not contains({written}, 'E'))"
+    numbers = f"regexp_extract_all({text}, r'{STRING}|({_LONG_NUMBER}[-+.0-9eE]*+)', 1)"
+    return rf"""({text} rlike r'[:,\[]\s*+{_LONG_NUMBER}'
+        and exists({numbers}, number -> number != '' and ({is_kept}) is not true))"""
 
 
-def _tokens(text: str) -> str:
-    """The text in pieces, where a key includes its colon and a value below ``_MAX_DEPTH`` is one piece.
-
-    A bracket's depth follows from its rank among all brackets and its rank ``n`` among those of its kind.
-    """
-    piece = "slice(pieces, cuts[n] + 1, stop - cuts[n])"
-    return _let(
-        f"""flatten(transform(
-            slice(cuts, 2, size(cuts)), (stop, n) -> if(n % 2 = 0, {piece}, array(array_join({piece}, '')))))""",
-        pieces=f"regexp_extract_all({text}, r'{_TOKEN}', 0)",
-        brackets="""transform(filter(sequence(0, size(pieces) - 1), place -> pieces[place] in ('[', '{', ']', '}')),
-            (place, rank) -> struct(place as place, rank as rank, pieces[place] in ('[', '{') as opens))""",
-        cuts=f"""sort_array(concat(array(0, size(pieces)),
-            filter(filter(brackets, b -> b.opens), (b, n) -> 2 * n - b.rank = {_MAX_DEPTH}).place,
-            transform(filter(filter(brackets, b -> not b.opens), (b, n) -> b.rank - 2 * n - 1 = {_MAX_DEPTH}),
-                b -> b.place + 1)))""",
-    )
+def is_beyond_variant(text: str) -> str:
+    """Whether a variant would change anything in a valid JSON object."""
+    has_long_key = f"(octet_length({text}) > {_LONGEST_KEY} and {_is_refused(text)})"
+    return f"({has_long_key} or {is_too_deep(text)} or {has_lone_surrogate(text)} or {_has_rounded_number(text)})"
 
 
-def _key_of(token: str) -> str:
-    return _first_value(f"left({token}, length({token}) - 1)", "string")
+def working_copy(text: str, last_key: str, with_long_keys: bool) -> str:
+    """A variant of the object that the column ``text`` starts with; null unless that is valid and has ``last_key``.
 
-
-def _swapped(is_swapped: str = "false") -> str:
-    """The ``tokens`` as text again, with stand-ins for long keys and for the values where ``is_swapped``.
-
-    Equal keys get one stand-in however they are escaped, and an invalid one leaves the text invalid.
+    Arrays and objects at level 256 are left empty, and long keys become digests, unless they are at the top level
+    and asked for. An object too large for any variant fails the job. This is slow, and meant for rare texts.
     """
-    keys = f"transform(tokens, token -> if({_IS_LONG_KEY}, {_key_of('token')}, null))"
-    return f"""array_join(transform(tokens, (token, place) -> case
-        when {_IS_LONG_KEY} then concat('"', mark, array_position({keys}, {_key_of("token")}) - 1, mark, '":')
-        when {is_swapped} then concat('"', mark, place, mark, '"')
+    is_long_key = f"endswith(token, ':') and length(token) > {_LONGEST_KEY}"
+    digest = f"sha2({key_of('token')}, 256)"
+    tokens = rf"""regexp_extract_all({text}, r'(?s){STRING}?(?:[ \t\r\n]*+:)?|[^"]++', 0)"""
+    shortened = f"""array_join(transform({tokens}, token -> case
+        when {is_long_key} then concat('"', {digest}, '":')
+        when endswith(token, ':') then {with_surrogates_spelled("token")}
         else token
         end), '', '?')"""
+    shallow = f"""array_join(transform({levels("shortened")}, cut -> case
+        when cut.depth < {_MAX_DEPTH} then cut.piece
+        when cut.depth = {_MAX_DEPTH} and cut.opens then left(cut.piece, 1)
+        end), '')"""
+    parsed = read_value(shallow, "variant")
+    if with_long_keys:
+        long_keys = f"transform(filter({tokens}, token -> {is_long_key}), token -> {key_of('token')})"
+        original = "coalesce(get(filter(long_keys, long_key -> sha2(long_key, 256) = key), 0), key)"
+        restored = f"transform_keys(try_cast({parsed} as map<string, variant>), (key, _) -> {original})"
+        parsed = let("long_keys", long_keys, f"to_variant_object({restored})")
+    # Skipping a value checks it without recursion, at any depth.
+    is_valid = f"{read_value('shortened', f'struct<{last_key}: string>')}.{last_key} is not null"
+    complaint = "raise_error('a JSON object is larger than the 128 MiB that Spark can hold')"
+    held = f"coalesce({parsed}, if(octet_length(shortened) >= {_MIN_UNHOLDABLE_BYTES}, {complaint}, null))"
+    return let("shortened", shortened, f"if({is_valid}, {held}, null)")
 
 
-def _with_tokens(text: str, body: str) -> str:
-    """``body``, which may use the text's ``tokens`` and the ``mark`` that stand-ins have around their places."""
-    mark = f"concat('{_STAND_IN}', xxhash64({text}), ':')"
-    return f"zip_with(array({_tokens(text)}), array({mark}), (tokens, mark) -> {body})[0]"
-
-
-def _with_long_keys(parsed: str) -> str:
-    """The variant with the stand-ins among its top-level keys swapped back."""
-    original = f"if(startswith(key, mark), {_key_of('tokens[int(replace(key, mark))]')}, key)"
-    return f"to_variant_object(transform_keys(try_cast({parsed} as map<string, variant>), (key, _) -> {original}))"
-
-
-def parse_object(text: str, last_key: str, with_long_keys: bool) -> str:
-    """The variant of the object that ``text`` starts with; null unless that is valid and has ``last_key``.
-
-    Stand-ins remain for values below 256 levels, and for long keys unless they are at the top level and
-    asked for. An object too large for any variant fails the job.
-    """
-
-    def is_valid(candidate: str) -> str:
-        """Skipping a value checks it without recursion, at any depth."""
-        return f"{_first_value(candidate, f'struct<{last_key}: string>')}.{last_key} is not null"
-
-    parsed = _first_value(_swapped(_IS_DEEP_VALUE), "variant")
-    complaint = "raise_error('a JSON object is larger than the 128 MiB that Spark can hold')"
-    checked = f"""if({is_valid(_swapped())}, coalesce(
-        {_with_long_keys(parsed) if with_long_keys else parsed},
-        if(octet_length(source) >= {_MIN_UNHOLDABLE_BYTES}, {complaint}, null)), null)"""
-    may_be_valid = rf"""source rlike r'\A\{{\s*"' and (length(source) > {_LONGEST_KEY} or {is_valid("source")})"""
-    return _let(f"if({may_be_valid}, {_with_tokens('source', checked)}, null)", source=text)
-
-
-def object_text(parsed: str, dropped_keys: Sequence[str]) -> str:
-    """JSON for the variant ``parsed`` without some top-level keys."""
-    dropped = ", ".join(f"'{key}'" for key in dropped_keys)
-    return f"to_json(map_filter(cast({parsed} as map<string, variant>), (key, _) -> key not in ({dropped})))"
-
-
-def exact_text(written: str, source: str, dropped_keys: Sequence[str]) -> str:
-    """``written``, the :func:`object_text` of ``source``, with whatever its variant could not carry put back."""
-    parsed = _first_value(_swapped(f"{_IS_DEEP_VALUE} or {_IS_HUGE_NUMBER}"), "variant")
-    parts = f"""split({object_text(parsed, dropped_keys)}, concat('"', mark, '|', mark, '"'))"""
-    original = "trim(trailing ':' from tokens[int(part)])"
-    restored = f"array_join(transform({parts}, (part, n) -> if(n % 2 = 0, part, {original})), '')"
-    may_differ = rf"""contains({written}, 'Infinity"') or contains({written}, '"{_STAND_IN}')
-        or contains({written}, 'E') and {written} rlike r'E[0-9]{{2,3}}[,\]}}]'"""
-    return f"if({may_differ}, {_with_tokens(source, restored)}, {written})"
+def may_be_valid(text: str, last_key: str) -> str:
+    """Whether a text that the ordinary parser refused is worth a :func:`working_copy`."""
+    is_valid = f"{read_value(text, f'struct<{last_key}: string>')}.{last_key} is not null"
+    return rf"""({text} rlike r'\A\{{\s*"' and (octet_length({text}) > {_LONGEST_KEY} or {is_valid}))"""

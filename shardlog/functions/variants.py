@@ -71,6 +71,11 @@ def as_number(value: Column | str) -> Column:
     return F.when(~_scalar_type(value).isin("STRING", "BOOLEAN"), loosely(value, "double"))
 
 
+def fields_of(value: Column | str) -> Column:
+    """The top-level keys and values of a log's JSON as a map, without the reserved keys."""
+    return F.map_filter(loosely(value, "map<string, variant>"), lambda key, _: ~key.isin(*RESERVED_KEYS))
+
+
 def string_field(name: str) -> Column:
     """A top-level field of a log's ``embedded`` JSON if it is a string, else null."""
     if name in RESERVED_KEYS:

@@ -111,7 +111,7 @@ def _enrich(headers: DataFrame, source: DataFrame, env: str | None) -> DataFrame
         user_id=f"coalesce({_slow_query_part(2)}, {_stated('user_id')})",
         **containers,
     ).withColumn("env", F.when(F.isnull("error"), F.lit(env).cast("string")))
-    added = (*LOG_COLUMNS, "has_json", "fields", "embedded", "error")
+    added = (*LOG_COLUMNS, "has_json", "embedded", "error")
     return logs.selectExpr(*copy_through(source, added), *added)
 
 

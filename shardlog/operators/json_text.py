@@ -4,8 +4,8 @@ Spark's parser stops at the end of the first value and ignores what follows, so
 ``{"a": 1} and {"b": 2}``. To prove in the same pass that it read all of the text, a hash of the
 text is slipped in as a last key before the final brace, and must come out at the top level.
 
-A refused text that is long enough to have met one of the parser's limits is parsed again without them.
-So is a text that is nested too deeply to be safe as a variant.
+A text that may be valid but is beyond the parser or a variant is parsed again, into a working copy. Nothing
+that is stored or exported comes from that copy: those fields are cut from the text itself.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardlog.functions import outsize_json
-from shardlog.functions.variants import RESERVED_KEYS
+from shardlog.functions import json_source, outsize_json
+from shardlog.functions.variants import RESERVED_KEYS, fields_of
 from shardlog.operators.frames import compute_once, with_sql
 from shardlog.session import configure
 
@@ -23,20 +23,23 @@ _SEAL_KEY = "decoder_msg_type"
 _BLANK = r"[ \t\r\n]*"
 
 
-def _parse_braces(rows: DataFrame, text: str, into: str, with_long_keys: bool = False) -> DataFrame:
+def _parse_braces(rows: DataFrame, text: str, into: str, all_keys_count: bool = False) -> DataFrame:
     """Parse ``text`` from its first ``{`` to its last ``}``; adds ``_before`` and ``_after`` too."""
     configure(rows.sparkSession)
     rows = with_sql(rows, _before=f"substring_index({text}, '{{', 1)", _after=f"substring_index({text}, '}}', -1)")
     length = f"octet_length({text}) - octet_length(_before) - octet_length(_after) - 1"
     unclosed = f"string(substring(binary({text}), octet_length(_before) + 1, {length}))"
     sealed = f"""concat({unclosed}, ',"{_SEAL_KEY}":', string(xxhash64({text})), '}}')"""
-    rows = compute_once(rows, into, F.expr(f"if({length} > 0, try_parse_json({sealed}), null)"))
-    again = outsize_json.parse_object(sealed, _SEAL_KEY, with_long_keys)
-    is_unfit = f"{into} is null or {outsize_json.is_too_deep(sealed)}"
-    may_be_outsize = f"{length} >= {outsize_json.MIN_OUTSIZE_BYTES} and ({is_unfit})"
-    rows = compute_once(rows, into, F.expr(f"if({may_be_outsize}, {again}, {into})"))
+    rows = compute_once(with_sql(rows, _sealed=f"if({length} > 0, {sealed}, null)"), into, F.try_parse_json("_sealed"))
+    is_outsize = f"""octet_length(_sealed) >= {outsize_json.MIN_OUTSIZE_BYTES} and if({into} is null,
+        {outsize_json.may_be_valid("_sealed", _SEAL_KEY)}, {outsize_json.is_too_deep("_sealed")})"""
+    if all_keys_count:
+        is_outsize += f" or {into} is not null and {json_source.has_lone_surrogate('_sealed')}"
+    again = outsize_json.working_copy("_outsize", _SEAL_KEY, with_long_keys=all_keys_count)
+    rows = with_sql(rows, _outsize=f"if({is_outsize}, _sealed, null)")
+    rows = compute_once(rows, into, F.expr(f"if(_outsize is null, {into}, {again})"))
     intact = f"try_variant_get({into}, '$.{_SEAL_KEY}', 'bigint') = xxhash64({text})"
-    return rows.withColumn(into, F.expr(f"if({intact}, {into}, null)"))
+    return rows.withColumn(into, F.expr(f"if({intact}, {into}, null)")).drop("_sealed", "_outsize")
 
 
 def parse_json_object(rows: DataFrame, text: Column, into: str) -> DataFrame:
@@ -54,32 +57,67 @@ def extract_embedded_json(logs: DataFrame, body: str = "rawlog") -> DataFrame:
 
     The object runs from the first ``{`` to the last ``}`` and needs at least one key. Added are:
 
-    ``has_json``              whether there is such an object
-    ``prefix``, ``postfix``   the text around it
-    ``fields``, ``n_fields``  its top-level keys and values, without the reserved keys
-    ``embedded``              the parse result, from which the other operators read single fields
-                              without building ``fields``; its reserved keys mean nothing
+    ``has_json``             whether there is such an object
+    ``prefix``, ``postfix``  the text around it
+    ``n_fields``             the number of its *fields*: its top-level keys and values, without the reserved keys
+    ``embedded``             a variant from which the other operators read single fields; its reserved keys mean
+                             nothing, and it leaves out what a variant cannot hold
+
+    For all fields with their exact values, go on with :func:`with_fields` or :func:`with_fields_json`.
     """
-    reserved = [f"'{key}'" for key in RESERVED_KEYS]
     # Hardly any value fits this type, so listing the keys copies none of them.
     keys = "map_keys(try_cast(embedded as map<string, struct<_: binary>>))"
-    n_reserved = " + ".join(f"int(array_contains(_keys, {key}))" for key in reserved)
+    n_reserved = " + ".join(f"int(array_contains(_keys, '{key}'))" for key in RESERVED_KEYS)
     return with_sql(
-        with_sql(_parse_braces(logs, body, "embedded", with_long_keys=True), _keys=keys),
+        with_sql(_parse_braces(logs, body, "embedded", all_keys_count=True), _keys=keys),
         has_json="embedded is not null",
         prefix="if(embedded is null, null, _before)",
         postfix="if(embedded is null, null, _after)",
-        fields=f"map_filter(cast(embedded as map<string, variant>), (key, _) -> key not in ({', '.join(reserved)}))",
         n_fields=f"coalesce(array_size(_keys) - ({n_reserved}), 0)",
     ).drop("_before", "_after", "_keys")
 
 
+def _embedded_text(body: str) -> str:
+    """SQL for the text of a log's object, else null. Its line breaks, which can only be white space, are blanks."""
+    length = f"octet_length({body}) - octet_length(prefix) - octet_length(postfix)"
+    text = f"string(substring(binary({body}), octet_length(prefix) + 1, {length}))"
+    return rf"replace(replace({text}, '\n', ' '), '\r', ' ')"
+
+
+def with_members(logs: DataFrame, body: str = "rawlog") -> DataFrame:
+    """Add ``members`` after :func:`extract_embedded_json`: each field as ``"key":value``, cut from the log's text."""
+    logs = with_sql(logs, _object=_embedded_text(body))
+    logs = compute_once(logs, "members", F.expr(json_source.usual_members("_object", RESERVED_KEYS)))
+    are_right = f"members is null or {json_source.are_usual('members', 'n_fields')}"
+    members = f"if({are_right}, members, {json_source.any_members('_object', RESERVED_KEYS)})"
+    return with_sql(logs, members=members).drop("_object")
+
+
 def with_fields_json(logs: DataFrame, *dropped: str, body: str = "rawlog") -> DataFrame:
-    """Add ``fields_json``: the ``fields`` of :func:`extract_embedded_json`, but for those ``dropped``, as text."""
-    keys = (*RESERVED_KEYS, *dropped)
-    braced = f"substring({body}, length(prefix) + 1, length({body}) - length(prefix) - length(postfix))"
-    written = with_sql(logs, fields_json=outsize_json.object_text("embedded", keys))
-    return with_sql(written, fields_json=outsize_json.exact_text("fields_json", braced, keys))
+    """Add ``fields_json``: an object of the fields but for those ``dropped``, on one line, each exactly as logged."""
+    names = ", ".join(f"'{key}'" for key in dropped)
+    kept = f"filter(members, member -> {json_source.key_of('member')} not in ({names}))" if dropped else "members"
+    return with_sql(with_members(logs, body), fields_json=json_source.object_of(kept)).drop("members")
+
+
+def with_fields(logs: DataFrame, body: str = "rawlog") -> DataFrame:
+    """Add two columns after :func:`extract_embedded_json`, which hold every field once and change none.
+
+    ``fields``      a map to variants, of the fields that a variant holds exactly; null without JSON
+    ``raw_fields``  a JSON object of the others, as they were logged; null if there are none, as is usual
+
+    A field is raw if it holds a value below 256 levels, a key of over 50,000 characters, a number that neither a
+    38-digit decimal nor a double gives back digit for digit, or an escaped half of a surrogate pair.
+    """
+    members = json_source.any_members("_object", RESERVED_KEYS)
+    is_raw = json_source.let("field", "concat('{', member, '}')", outsize_json.is_beyond_variant("field"))
+    held = json_source.read_value(json_source.object_of("array_except(members, raw)"), "variant")
+    both = f"struct({held} as held, if(size(raw) = 0, null, {json_source.object_of('raw')}) as raw)"
+    parted = json_source.let("members", members, json_source.let("raw", f"filter(members, member -> {is_raw})", both))
+    logs = with_sql(logs, _object=_embedded_text(body))
+    logs = with_sql(logs, _parted=f"if({outsize_json.is_beyond_variant('_object')}, {parted}, null)")
+    fields = fields_of(F.expr("if(_parted is null, embedded, _parted.held)"))
+    return logs.withColumns({"fields": fields, "raw_fields": F.col("_parted.raw")}).drop("_object", "_parted")
 
 
 def possibly_naming(logs: DataFrame, word: str, text: str = "rawlog") -> DataFrame:

@@ -56,14 +56,14 @@ def test_unpacking_scans_once_and_enters_python_once(plan, name):
 def test_decoding_stays_in_one_stage_and_parses_each_text_once(plan, name, n_parses):
     text = plan(name)
     assert (nodes(text, "Scan"), nodes(text, r"\w*Python"), nodes(text, "Exchange")) == (1, 0, 0)
-    assert text.count("parseJson(concat") == n_parses
+    assert text.count("parseJson(_sealed") == n_parses
 
 
 @pytest.mark.parametrize(
     ("name", "n_parses"), [("app_series_totals", 2), ("decode_failure_report", 1), ("app_error_rates", 2)]
 )
 def test_filters_in_reports_do_not_repeat_the_parsing(plan, name, n_parses):
-    assert plan(name).count("parseJson(concat") == n_parses
+    assert plan(name).count("parseJson(_sealed") == n_parses
 
 
 @pytest.mark.parametrize("name", ["order_records", "shard_high_water", "replay_order_across_reshards"])
@@ -95,7 +95,7 @@ def test_a_sliced_search_shuffles_no_text(spark, capsys, plan, data_dir, tiny_sl
     assert nodes_given(text, "Exchange", "is_hit") > 0 == nodes_given(text, "Exchange", "rawlog")
 
 
-@pytest.mark.parametrize("dropped", [(), ("fields", "embedded")])
+@pytest.mark.parametrize("dropped", [(), ("embedded",)])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, capsys, dropped):
     records = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "shard_records")
     decode_records(records, "test").drop(*dropped).explain("codegen")
