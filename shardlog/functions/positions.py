@@ -32,3 +32,9 @@ def checked_position(sequence: str = "sequence_number", sub: str = "sub_sequence
 def position(sequence: str = "sequence_number", sub: str = "sub_sequence_number") -> Column:
     """The position named by two columns, or null if the sequence is not a number."""
     return F.when(is_sequence(sequence), checked_position(sequence, sub))
+
+
+def sortable_sequence(sequence: str = "sequence_number") -> Column:
+    """Text that sorts as the numbers that pass :func:`is_sequence` do: their length, then their digits."""
+    digits = F.ltrim(sequence, F.lit("0"))
+    return F.concat(F.lpad(F.octet_length(digits).cast("string"), 10, "0"), digits)

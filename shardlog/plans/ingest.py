@@ -2,46 +2,72 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlog.functions.payloads import as_text
 from shardlog.operators.decode import LOG_COLUMNS, decode_logs
-from shardlog.operators.records import RECORD_KEY, drop_redelivered, drop_seen, validate_records
-from shardlog.operators.unbundle import deaggregate_records
-from shardlog.sinks.tables import TableSet, load_name
-from shardlog.sources.records import read_records
+from shardlog.operators.frames import with_sql
+from shardlog.operators.json_text import with_fields
+from shardlog.operators.records import RECORD_KEY, STRAY_ID, validate_records, with_stray_columns
+from shardlog.operators.unbundle import deaggregate_records, unwrap_payloads
+from shardlog.plans.intake import Intake
+from shardlog.sinks.tables import TableSet
+from shardlog.sources.records import RecordFiles
 
 MESSAGE_KEY = (*RECORD_KEY, "msg_idx")
-# A record that cannot be unpacked keeps its data_b64; a message that cannot be decoded, its bytes.
-QUARANTINE_COLUMNS = (*MESSAGE_KEY, "partition_key", "arrival_ts", "error", "data_b64", "raw_message")
+# A record that cannot be unpacked keeps its data_b64; a message that cannot be decoded, its bytes; and a line
+# that cannot be read, its file and its text.
+QUARANTINE_COLUMNS = (
+    *MESSAGE_KEY,
+    "partition_key",
+    "arrival_ts",
+    "error",
+    "data_b64",
+    "raw_message",
+    "source_file",
+    "raw_line",
+    STRAY_ID,
+)
+# Null but for the rows that a retry made of a quarantined row.
+RETRY_COLUMNS = ("part_idx", "first_error")
+
+
+def _decode_messages(messages: DataFrame, env: str | None, year: int | None) -> DataFrame:
+    messages = messages.withColumnsRenamed({"error": "_record_error", "message": "raw_message"})
+    logs = decode_logs(messages.withColumn("_line", as_text("raw_message")), env, year, "_line")
+    return logs.withColumn("error", F.coalesce("_record_error", "error")).drop("_record_error", "_line")
 
 
 def decode_records(records: DataFrame, env: str | None = None, year: int | None = None) -> DataFrame:
     """Validate, unpack and decode records in one stage, giving one log or failure per message."""
-    messages = deaggregate_records(validate_records(records)).withColumnsRenamed(
-        {"error": "_record_error", "message": "raw_message"}
-    )
-    logs = decode_logs(messages.withColumn("raw_line", as_text("raw_message")), env, year)
-    return logs.withColumn("error", F.coalesce("_record_error", "error")).drop("_record_error", "raw_line")
+    return _decode_messages(deaggregate_records(validate_records(records)), env, year)
+
 
+def log_tables(spark: SparkSession, output: str) -> TableSet:
+    """The tables ``logs``, with a folder per log date, and ``quarantine``.
 
-def unstored_records(records: DataFrame, tables: TableSet, load: str) -> DataFrame:
-    """The distinct records of which no other load of ``tables`` holds anything."""
-    return drop_redelivered(drop_seen(records, tables.files.read_others(load)) if tables.files.exists() else records)
+    Each field of a log is stored exactly: in ``fields`` if a variant can hold it, else in ``raw_fields``.
+    """
+    logs = (*MESSAGE_KEY, "arrival_ts", *LOG_COLUMNS, "fields", "raw_fields", *RETRY_COLUMNS, "log_date")
+    quarantine = (*QUARANTINE_COLUMNS, *RETRY_COLUMNS)
+    return TableSet(spark, output, {"logs": logs, "quarantine": quarantine}, partition_by=["log_date"])
 
 
-def log_tables(spark: SparkSession, output: str) -> TableSet:
-    """The tables ``logs``, with a folder per log date, and ``quarantine``."""
-    logs = (*MESSAGE_KEY, "arrival_ts", *LOG_COLUMNS, "fields", "log_date")
-    return TableSet(spark, output, {"logs": logs, "quarantine": QUARANTINE_COLUMNS}, partition_by=["log_date"])
+def _filed(logs: DataFrame) -> DataFrame:
+    return with_sql(with_fields(logs), log_date="to_date(logged_at)", table="if(error is null, 'logs', 'quarantine')")
 
 
 def log_table_rows(records: DataFrame, env: str, year: int | None = None) -> DataFrame:
     """The rows that distinct records add to :func:`log_tables`."""
-    return decode_records(records, env, year).selectExpr(
-        "*", "to_date(logged_at) as log_date", "if(error is null, 'logs', 'quarantine') as `table`"
-    )
+    logs = _filed(decode_records(with_stray_columns(records), env, year))
+    return with_sql(logs, part_idx="int(null)", first_error="string(null)")
+
+
+def _intake(tables: TableSet, env: str, year: int | None) -> Intake:
+    return Intake(tables.files, lambda records: tables.shaped(log_table_rows(records, env, year)))
 
 
 def ingest_logs(
@@ -50,10 +76,42 @@ def ingest_logs(
     """Add a folder of records to the :func:`log_tables` under ``output``.
 
     Redelivered records count once, also if they come again in another folder, and every message lands
-    in exactly one of the two tables.
+    in exactly one of the two tables. What is stored stays as it is, whatever later happens to the folder.
     """
-    tables, load = log_tables(spark, output), load_name(spark, source, env, year)
-    if not tables.files.has(load):
-        records = unstored_records(read_records(spark, source, file_format), tables, load)
-        tables.write(log_table_rows(records, env, year), load)
+    tables = log_tables(spark, output)
+    _intake(tables, env, year).add_files(RecordFiles.under(spark, source, file_format))
     return tables
+
+
+def retry_failures(quarantine: DataFrame, env: str, year: int | None = None) -> DataFrame:
+    """Unwrap each quarantined row's content to any depth and decode what comes out, giving a row per part.
+
+    A part has its ``part_idx`` and the row's ``first_error``. If it still fails, ``raw_message`` has its own bytes.
+    A row without usable content is its own single part, as is a part of an earlier retry.
+    """
+    known = with_sql(quarantine, first_error="coalesce(first_error, error)", _error="error", _part_idx="part_idx")
+    contents = with_sql(
+        validate_records(known.drop("part_idx")),
+        payload="coalesce(raw_message, payload)",
+        error="if(coalesce(raw_message, payload) is null, _error, null)",
+        data_b64="if(payload is null, data_b64, null)",
+    )
+    parts = unwrap_payloads(contents.drop("raw_message"), (*MESSAGE_KEY, STRAY_ID, "_part_idx"), "_turn")
+    numbered = with_sql(parts, part_idx="coalesce(_part_idx, _turn)", message="coalesce(message, failed_layer)")
+    return _decode_messages(numbered.drop("_error", "_part_idx", "_turn", "failed_layer"), env, year)
+
+
+def reprocess_quarantine(tables: TableSet, env: str, year: int | None = None) -> None:
+    """Move what :func:`retry_failures` recovers from the quarantine of :func:`log_tables` into its log table.
+
+    The parts that still fail become the quarantine, and earlier logs are not touched. Both tables change in one
+    write, so a retry that is stopped has changed nothing. One that follows an equal retry does nothing.
+    """
+    retry = "retry-" + hashlib.sha256(repr((env, year)).encode()).hexdigest()[:16]
+    if (tables.files.last_load() or retry).startswith(retry):
+        tables.files.tidy()
+        return
+    # Content that unwraps to nothing leaves no row, so its record's key must be in the ledger by then.
+    _intake(tables, env, year).ledger()
+    parts = _filed(retry_failures(tables.read("quarantine"), env, year))
+    tables.write(parts, f"{retry}-{tables.files.n_writes()}", replacing="quarantine")

@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 from shardlog.operators.checkpoints import after_checkpoints, high_water_marks
 from shardlog.operators.records import drop_redelivered, with_position, without_position
+from shardlog.plans.intake import Intake
 from shardlog.sinks.checkpoints import CheckpointTable
-from shardlog.sinks.tables import Table, TableSet, load_name
+from shardlog.sinks.tables import Table, TableSet
 from shardlog.sources.actions import read_action_records
-from shardlog.sources.records import read_records
+from shardlog.sources.records import RECORD_COLUMNS, RecordFiles
+
+
+def stored_file_ends(files: RecordFiles, path: str) -> DataFrame:
+    """``files.ends()`` from the table at ``path``, to which the files that it lacks are added first."""
+    index = Table(files.spark, path)
+    new = files.without(index.read()) if index.exists() else files
+    if new.ids or not index.exists():
+        index.write(new.ends(), new.name)
+    return index.read()
 
 
 def resume_from_checkpoints(
@@ -18,11 +28,14 @@ def resume_from_checkpoints(
 ) -> DataFrame:
     """The distinct records under ``source`` that the checkpoints have not finished.
 
-    Records whose sequence is not a number cannot be placed and go to the table at ``quarantine``.
-    To resume a stream from the same checkpoints, pass them to ``read_records`` as ``after``.
+    Unreadable lines, and records whose sequence is not a number, cannot be placed and go to the table at
+    ``quarantine``. Beside it, each file's last positions are noted once, so that only the files with
+    unfinished records are opened. To resume a stream from the same checkpoints, pass them to ``read_records``.
     """
-    records = read_records(spark, source, file_format)
-    Table(spark, quarantine).write_once(without_position(records), load_name(spark, source))
+    files = RecordFiles.under(spark, source, file_format)
+    ends = stored_file_ends(files, f"{quarantine}/_file_ends")
+    Intake(Table(spark, quarantine), without_position).add_files(files.among(without_position(ends)))
+    records = files.among(with_position(after_checkpoints(ends, checkpoints))).read().select(*RECORD_COLUMNS)
     return drop_redelivered(with_position(after_checkpoints(records, checkpoints)).drop("position"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlog.functions import json_lines
 from shardlog.operators.decode import decode_logs
 from shardlog.operators.frames import compute_once
 from shardlog.operators.json_text import with_fields_json
@@ -16,13 +17,13 @@ from shardlog.operators.routes import (
     owning_team,
     routed_series,
 )
-from shardlog.plans.ingest import MESSAGE_KEY, QUARANTINE_COLUMNS, decode_records, unstored_records
-from shardlog.sinks.tables import TableSet, load_name
-from shardlog.sources.records import read_records
+from shardlog.plans.ingest import MESSAGE_KEY, QUARANTINE_COLUMNS, decode_records
+from shardlog.plans.intake import Intake
+from shardlog.sinks.tables import TableSet
+from shardlog.sources.records import RecordFiles
 
 _EVENT_HEADER = {"series": "string", "line_id": "bigint", "logged_at": "timestamp", "container_app": "string"}
-_EVENT_KEY = ',"event":'
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_EVENT = "event"
 
 
 def route_tables(spark: SparkSession, output: str) -> TableSet:
@@ -36,13 +37,15 @@ def route_logs(
     spark: SparkSession, source: str, output: str, year: int | None = None, file_format: str = "parquet"
 ) -> TableSet:
     """Add the usable routes in a folder of records to the :func:`route_tables` under ``output``, each record's once."""
-    tables, load = route_tables(spark, output), load_name(spark, source, year)
-    if tables.files.has(load):
-        return tables
-    logs = decode_records(unstored_records(read_records(spark, source, file_format), tables, load), year=year)
-    table = F.when(F.col("error").isNotNull(), "quarantine").when(is_complete(*ROUTE_TYPES), F.col("route_type"))
-    routes = explode_routes(logs.withColumn("team", owning_team()), keep_unrouted=True)
-    tables.write(compute_once(routes, "table", table).where("`table` is not null"), load)
+    tables = route_tables(spark, output)
+
+    def routes_of(records: DataFrame) -> DataFrame:
+        logs = decode_records(records, year=year).withColumn("team", owning_team())
+        table = F.when(F.col("error").isNotNull(), "quarantine").when(is_complete(*ROUTE_TYPES), F.col("route_type"))
+        routes = compute_once(explode_routes(logs, keep_unrouted=True), "table", table)
+        return tables.shaped(routes.where("`table` is not null"))
+
+    Intake(tables.files, routes_of).add_files(RecordFiles.under(spark, source, file_format))
     return tables
 
 
@@ -61,8 +64,7 @@ def export_analytics_events(lines: DataFrame, output: str, load: str, year: int
     """
     logs = decode_logs(lines, year=year)
     targets = F.when(F.isnull("error"), F.array_distinct(routed_series("analytics"))).otherwise(F.array(F.lit(None)))
-    header = F.regexp_replace(F.to_json(F.struct(*_EVENT_HEADER, "n_fields"), _JSON_OPTIONS), r"\}\z", _EVENT_KEY)
-    event = F.concat(header, "fields_json", F.lit("}"))
+    event = json_lines.line([*_EVENT_HEADER, "n_fields"], _EVENT, "fields_json")
     refusal = F.to_json(F.struct("line_id", "raw_line", "error"))
     routed = logs.withColumn("n_fields", F.col("n_fields") - 1).withColumn("series", F.explode(targets))
     rows = with_fields_json(routed, METADATA_FIELD).select(
@@ -82,10 +84,6 @@ def export_analytics_events(lines: DataFrame, output: str, load: str, year: int
 def read_exported_events(tables: TableSet) -> DataFrame:
     """The events of :func:`export_analytics_events`, each with its exact text as ``event_json``."""
     schema = ", ".join(f"{name} {kind}" for name, kind in (_EVENT_HEADER | {"n_fields": "int"}).items())
-    header, event = (F.split("value", _EVENT_KEY, 2)[part] for part in range(2))
-    lines = tables.read("events").select(
-        F.from_json(F.concat(header, F.lit("}")), schema, _JSON_OPTIONS).alias("header"),
-        "log_date",
-        F.left(event, F.length(event) - 1).alias("event_json"),
-    )
+    header, event = json_lines.header(_EVENT, schema), json_lines.body(_EVENT)
+    lines = tables.read("events").select(header.alias("header"), "log_date", event.alias("event_json"))
     return lines.select("header.*", "log_date", "event_json")

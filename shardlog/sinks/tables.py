@@ -82,12 +82,19 @@ class _Write(NamedTuple):
 class Table:
     """A table that grows by one load at a time. Between writes, any reader of plain files can read its ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, object] | None = None,
+    ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._partition_by = list(partition_by)
-        self._format = file_format
+        self._format, self._options = file_format, {**PARQUET_OPTIONS, **(options or {})}
         self._last_seen: _Write | None = None
 
     def n_writes(self) -> int:
@@ -105,23 +112,34 @@ class Table:
         return next((write for write in attempts if self._folder.exists(write.marker)), None)
 
     def _newest(self) -> dict:
-        """The last marker: the ``schema``, the ``first`` number that counts and the numbers it ``replaced``."""
+        """The last marker: the ``schema``, the ``first`` number that counts and the numbers it ``replaced``.
+
+        With a ``part``, it replaced only those of their rows that have this value in the first partition column.
+        """
         if not self.exists():
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return json.loads(self._folder.read(self._last_seen.marker))
 
-    def _set_aside(self, numbers: Iterable[int]) -> None:
-        for folder in filter(self._folder.exists, map(_data_folder, numbers)):
-            self._folder.create(_SET_ASIDE)
-            self._folder.move(folder, f"{_SET_ASIDE}/{folder}-{uuid.uuid4().hex[:8]}")
+    def _set_aside(self, numbers: Iterable[int], part: str | None = None) -> None:
+        within = "" if part is None else f"/{self._partition_by[0]}={part}"
+        for folder in map(_data_folder, numbers):
+            if self._folder.exists(folder + within):
+                self._folder.create(_SET_ASIDE)
+                self._folder.move(folder + within, f"{_SET_ASIDE}/{folder}-{uuid.uuid4().hex[:8]}")
+
+    def tidy(self) -> None:
+        """Set aside what a job that died has left: a half-done write, or what the last finished one replaced."""
+        self._set_aside([self.n_writes()])
+        if self.exists():
+            marker = self._newest()
+            self._set_aside(range(*marker["replaced"]), marker.get("part"))
 
     def _save(self, rows: DataFrame, load: str) -> _Write:
         if not re.fullmatch(r"[A-Za-z0-9_.@-]+", load):
             raise ValueError(f"the load name {load!r} cannot be part of a file name")
         write = _Write(self.n_writes(), load)
-        # A job that died may have left this write half done, or the one before it untidied.
-        self._set_aside([write.number, *(range(*self._newest()["replaced"]) if write.number else ())])
-        rows.write.save(f"{self.path}/{write.folder}", self._format, partitionBy=self._partition_by, **PARQUET_OPTIONS)
+        self.tidy()
+        rows.write.save(f"{self.path}/{write.folder}", self._format, partitionBy=self._partition_by, **self._options)
         return write
 
     def _publish(self, write: _Write, schema: StructType, replaced: range = range(0), **details: object) -> None:
@@ -130,7 +148,7 @@ class Table:
         self._folder.create(f"{_name_folder(write.load)}/{write.name}")
         self._folder.create(_marker_folder(write.number))
         self._folder.write(write.marker, json.dumps(marker).encode())
-        self._set_aside(replaced)
+        self._set_aside(replaced, marker.get("part"))
 
     def _scan(self, folders: Sequence[str], condition: str = "true") -> DataFrame:
         """The rows of the folders for which ``condition`` holds. It may test ``load``, the number of their write."""
@@ -149,6 +167,10 @@ class Table:
         write = self._write_of(load)
         return write is not None and write.load == load
 
+    def number_of(self, load: str) -> int | None:
+        """The number of the write that holds a load."""
+        return self._write_of(load).number if self.has(load) else None
+
     def last_load(self) -> str | None:
         return self._last_seen.load if self.exists() else None
 
@@ -162,6 +184,14 @@ class Table:
         if not self.has(load):
             self.write(rows, load)
 
+    def replace_part(self, rows: DataFrame, load: str, part: str) -> None:
+        """Add ``rows``, and in the same step retire all earlier rows with ``part`` in the first partition column."""
+        write = self._save(rows, load)
+        self._publish(write, rows.schema, range(write.number), part=part)
+
+    def folder_of(self, number: int) -> str:
+        return f"{self.path}/{_data_folder(number)}"
+
     def folders(self, load: str | None = None) -> list[str]:
         """The folders or glob patterns that hold the table, or one load of it, for tools that read plain files."""
         if load is None:
@@ -176,15 +206,19 @@ class Table:
         return [f"{self.path}/{folder}" for folder in (*finished, *set_aside) if folder not in needed]
 
     def read(self, load: str | None = None) -> DataFrame:
-        return self.read_others(None) if load is None else self._scan(self.folders(load))
-
-    def read_others(self, load: str | None) -> DataFrame:
-        """The table without whatever a write of ``load`` would replace."""
-        marker, own = self._newest(), load and self._write_of(load)
-        counts = f"""load between {marker["first"]} and {self._last_seen.number} and load != {own.number if own else -1}
-            and not (load >= {marker["replaced"][0]} and load < {marker["replaced"][1]})"""
+        if load is not None:
+            return self._scan(self.folders(load))
+        marker = self._newest()
+        is_replaced = "load >= {} and load < {}".format(*marker["replaced"])
+        if "part" in marker:
+            is_replaced += f" and `{self._partition_by[0]}` = '{marker['part']}'"
+        counts = f"load between {marker['first']} and {self._last_seen.number} and not ({is_replaced})"
         return self._scan(self.folders(), counts)
 
+    def read_writes(self, numbers: Iterable[int]) -> DataFrame:
+        """What is left of some finished writes."""
+        return self._scan([self.folder_of(number) for number in numbers if self._folder.exists(_data_folder(number))])
+
 
 class TableSet:
     """Several tables filled by one pass over the input, which appear together or not at all.
@@ -203,7 +237,8 @@ class TableSet:
         self._columns = columns
         self.files = Table(spark, path, ["table", *partition_by], file_format)
 
-    def _shaped(self, rows: DataFrame) -> DataFrame:
+    def shaped(self, rows: DataFrame) -> DataFrame:
+        """The rows as :attr:`files` stores them: null in the columns that their ``table`` does not have."""
         owners: dict[str, list[str]] = {}
         for table, columns in self._columns.items():
             for column in columns:
@@ -211,12 +246,15 @@ class TableSet:
         own_values = (f"if(`table` in ({', '.join(tables)}), {name}, null) {name}" for name, tables in owners.items())
         return rows.selectExpr("`table`", *own_values)
 
-    def write(self, rows: DataFrame, load: str) -> None:
-        """Store each row in the table that its column ``table`` names."""
-        self.files.write(self._shaped(rows), load)
+    def write(self, rows: DataFrame, load: str, replacing: str | None = None) -> None:
+        """Store each row in the table that its column ``table`` names. The table ``replacing`` keeps no others."""
+        if replacing is None:
+            self.files.write(self.shaped(rows), load)
+        else:
+            self.files.replace_part(self.shaped(rows), load, replacing)
 
     def write_once(self, rows: DataFrame, load: str) -> None:
-        self.files.write_once(self._shaped(rows), load)
+        self.files.write_once(self.shaped(rows), load)
 
     def pattern(self, table: str) -> str:
         """A glob pattern for the folders of one of the tables, for tools that read plain files."""

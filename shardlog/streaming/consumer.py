@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.operators.checkpoints import high_water_marks
-from shardlog.operators.records import RECORD_KEY, without_position
+from shardlog.operators.records import RECORD_KEY, UNREADABLE_COLUMNS, without_position
 from shardlog.plans.consumer import Consumer
 from shardlog.session import run_together
 from shardlog.sinks.checkpoints import CheckpointTable
@@ -33,7 +33,7 @@ def start_batch_consumer(records: DataFrame, consumer: Consumer, trigger: Trigge
 class PositionConsumer:
     """The plainest consumer: it reads no data and only keeps each shard's largest position.
 
-    Records whose sequence is not a number are listed in ``skipped``.
+    Unreadable lines, and records whose sequence is not a number, are listed in ``skipped``.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -43,7 +43,8 @@ class PositionConsumer:
 
     def start(self, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Checkpoint after every micro-batch, so the table is final whenever the query stops."""
-        return start_loads(records.select(*RECORD_KEY), self._output, self._advance, trigger)
+        read = [name for name in (*RECORD_KEY, *UNREADABLE_COLUMNS) if name in records.columns]
+        return start_loads(records.select(*read), self._output, self._advance, trigger)
 
     def _advance(self, records: DataFrame, load: str) -> None:
         run_together(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shardlog.operators.records import RECORD_KEY, drop_redelivered
+from shardlog.operators.records import RECORD_KEY, drop_redelivered, stray_id
 from shardlog.plans.ingest import log_table_rows, log_tables
 from shardlog.session import ship_package
 from shardlog.sinks.tables import Table
@@ -18,7 +18,7 @@ from shardlog.streaming.runner import Trigger, start_loads
 def _is_first_in_chunk(keys: pa.Array) -> pa.Array:
     numbered = pa.Table.from_struct_array(keys).append_column("row", pa.array(np.arange(len(keys))))
     is_first = np.zeros(len(keys), bool)
-    is_first[numbered.group_by(list(RECORD_KEY), use_threads=False).aggregate([("row", "min")])["row_min"]] = True
+    is_first[numbered.group_by(keys.type.names, use_threads=False).aggregate([("row", "min")])["row_min"]] = True
     return pa.array(is_first)
 
 
@@ -29,7 +29,8 @@ def _thin_out_copies(records: DataFrame) -> DataFrame:
     stuck in a redelivery loop would go to one task.
     """
     ship_package(records.sparkSession)
-    return records.where(F.arrow_udf(_is_first_in_chunk, "boolean").asNondeterministic()(F.struct(*RECORD_KEY)))
+    is_first = F.arrow_udf(_is_first_in_chunk, "boolean").asNondeterministic()
+    return records.where(is_first(F.struct(*RECORD_KEY, stray_id(records))))
 
 
 def dedupe_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -42,8 +43,9 @@ def dedupe_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     records = _thin_out_copies(records)
     if horizon is None:
         return drop_redelivered(records)
-    stamped = records.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", horizon)
-    return stamped.dropDuplicatesWithinWatermark(list(RECORD_KEY)).drop("_read_at")
+    stamped = records.withColumns({"_read_at": F.current_timestamp(), "_stray": stray_id(records)})
+    distinct = stamped.withWatermark("_read_at", horizon).dropDuplicatesWithinWatermark([*RECORD_KEY, "_stray"])
+    return distinct.drop("_read_at", "_stray")
 
 
 def start_dedupe(records: DataFrame, path: str, horizon: str | None = None, trigger: Trigger = None) -> StreamingQuery:
