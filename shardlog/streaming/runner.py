@@ -6,10 +6,12 @@ import functools
 import json
 import time
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shardlog.operators.frames import union_all
 from shardlog.session import configure
 from shardlog.workspace import Folder
 
@@ -48,6 +50,24 @@ def start_loads(
     return writer.start(checkpointLocation=progress.path)
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same stream, but with a micro-batch at least every second or trigger. Spark runs none while it is quiet."""
+    ticks = stream.sparkSession.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1)
+    return union_all(stream, ticks.where("value < 0").select())
+
+
+def await_micro_batch(query: StreamingQuery, until: Callable[[], bool] = lambda: True) -> None:
+    """Wait for the end of a micro-batch that starts after this call, and then for ``until``.
+
+    This is for a query :func:`with_heartbeat`, whose ``processAllAvailable`` may never return.
+    """
+    asked_at = datetime.now(UTC)
+    while not query.awaitTermination(0.05):
+        progress = query.lastProgress
+        if progress and datetime.fromisoformat(progress.timestamp) > asked_at and until():
+            return
+
+
 def stop_in_order(query: StreamingQuery) -> None:
     """Stop once the micro-batch under way is finished. A plain ``stop`` would leave it to be repeated."""
 
