@@ -16,23 +16,26 @@ from pyspark.sql.streaming import StreamingQuery
 from shardlog.functions.times import MINUTE
 from shardlog.operators.packing import BatchLimits
 from shardlog.operators.transform import Transform, tag_by_length, tag_by_series
+from shardlog.plans.archive import RecordArchive
 from shardlog.plans.consumer import Consumer
-from shardlog.plans.ingest import ingest_logs
+from shardlog.plans.documents import export_log_documents
+from shardlog.plans.ingest import ingest_logs, log_tables, reprocess_quarantine
 from shardlog.plans.records import store_action_records
 from shardlog.plans.routing import route_logs
 from shardlog.queries.catalog import QUERIES
 from shardlog.session import create_session
-from shardlog.sinks.batch_sinks import FolderSink
+from shardlog.sinks.batch_sinks import FolderSink, Sink
 from shardlog.sinks.checkpoints import CheckpointTable
 from shardlog.sinks.tables import load_name
 from shardlog.sources.actions import read_action_lines
 from shardlog.sources.records import read_records
-from shardlog.sources.tables import read_files
+from shardlog.sources.tables import read_files, stream_files
 from shardlog.streaming.consumer import PositionConsumer, start_batch_consumer
 from shardlog.streaming.ingest import start_ingest
 from shardlog.streaming.ordered import OrderedConsumer
 from shardlog.streaming.runner import Trigger, stop_in_order
-from shardlog.streaming.tail import READ_RATE, LiveTail, with_heartbeat
+from shardlog.streaming.sender import StreamSender
+from shardlog.streaming.tail import READ_RATE, LiveTail
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -61,9 +64,16 @@ def _checkpoints(spark: SparkSession, options: argparse.Namespace) -> Checkpoint
     return table.seeded(read_files(spark, options.leases, "shard_leases")) if options.leases else table
 
 
+def _sink(spark: SparkSession, options: argparse.Namespace) -> Sink:
+    return pkgutil.resolve_name(options.sink)() if options.sink else FolderSink(spark, f"{options.output}/sink")
+
+
+def _limits(options: argparse.Namespace, idle: timedelta | None) -> BatchLimits:
+    return BatchLimits(options.max_count, options.max_bytes, BatchLimits.idle if idle is None else idle)
+
+
 def _consumer(spark: SparkSession, options: argparse.Namespace, idle: timedelta | None = None) -> Consumer:
-    sink = pkgutil.resolve_name(options.sink)() if options.sink else FolderSink(spark, f"{options.output}/sink")
-    limits = BatchLimits(options.max_count, options.max_bytes, BatchLimits.idle if idle is None else idle)
+    sink, limits = _sink(spark, options), _limits(options, idle)
     transform, checkpoints = _transform(options), _checkpoints(spark, options)
     return Consumer(spark, options.output, transform, sink, limits, options.in_order, checkpoints, options.strict)
 
@@ -81,6 +91,21 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest_logs(spark, options.source, options.output, options.env, options.year, options.format)
 
 
+def _reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Unpack a quarantine's rows further, and move what then decodes into the log table."""
+    reprocess_quarantine(log_tables(spark, options.output), options.env, options.year)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn a folder of records into JSON log documents for a search index."""
+    export_log_documents(spark, options.source, options.output, options.env, options.year, options.format)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather folders of JSON records into one archive, and report every unreadable line."""
+    RecordArchive(spark, options.archive, options.quarantine).load(*options.sources)
+
+
 def _ingest_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a log table up to date with a growing folder of records."""
     records, trigger = _stream(spark, options), _trigger(options)
@@ -101,19 +126,27 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Transform, batch and deliver a growing folder of records, resuming where it stopped."""
     consumer, records = _consumer(spark, options, options.idle), _stream(spark, options)
-    if options.idle is None and options.checkpoint_every is None:
+    if options.idle is None and options.checkpoint_every is None and not options.wall_clock:
         _stoppable(start_batch_consumer(records, consumer, _trigger(options))).awaitTermination()
         return
-    ordered = OrderedConsumer(consumer, _checkpoint_period(options))
-    _stoppable(ordered.start(records, _trigger(options))).awaitTermination()
+    ordered = OrderedConsumer(consumer, _checkpoint_period(options), options.wall_clock)
+    trigger = None if options.wall_clock and not options.every else _trigger(options)
+    _stoppable(ordered.start(records, trigger)).awaitTermination()
     ordered.drain()
 
 
+def _send(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Deliver a growing folder of tagged messages, each batch when it is full or idle in real time."""
+    sender = StreamSender(spark, options.output, _sink(spark, options), _limits(options, options.idle))
+    _stoppable(sender.start(stream_files(spark, options.source, "tagged_messages"))).awaitTermination()
+    sender.drain()
+
+
 def _tail(spark: SparkSession, options: argparse.Namespace) -> None:
     """Deliver only new records, at a bounded rate, in batches that wait until full or idle."""
     tail = LiveTail(_consumer(spark, options, options.idle), options.records_per_second, _checkpoint_period(options))
     history = read_records(spark, options.source, options.format)
-    _stoppable(tail.follow(with_heartbeat(_stream(spark, options)), history)).awaitTermination()
+    _stoppable(tail.follow(_stream(spark, options), history)).awaitTermination()
     tail.drain()
 
 
@@ -139,17 +172,18 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders, decoding, logs, streaming, delivery, waiting = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    folders, decoding, logs, streaming, sending, waiting = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     folders.add_argument("source", help="folder of records")
     folders.add_argument("output", help="folder for the job's tables and progress")
     folders.add_argument("--format", choices=["parquet", "json"], default="parquet")
     logs.add_argument("--env", default="production", help="deployment that the logs are labelled with")
     decoding.add_argument("--year", type=int, help="year of yearless syslog times (default: the current one)")
     streaming.add_argument("--every", help="trigger interval, such as '10 seconds' (default: catch up and stop)")
+    sending.add_argument("--sink", help="module:factory of a Sink (default: Parquet files under OUTPUT/sink)")
+    sending.add_argument("--max-count", type=int, default=BatchLimits.max_count)
+    sending.add_argument("--max-bytes", type=int, default=BatchLimits.max_bytes)
+    delivery = argparse.ArgumentParser(add_help=False, parents=[sending])
     delivery.add_argument("--transform", default="series", help="'series', 'length' or module:function")
-    delivery.add_argument("--sink", help="module:factory of a Sink (default: Parquet files under OUTPUT/sink)")
-    delivery.add_argument("--max-count", type=int, default=BatchLimits.max_count)
-    delivery.add_argument("--max-bytes", type=int, default=BatchLimits.max_bytes)
     delivery.add_argument("--in-order", action="store_true", help="send a shard's batches of one tag in turn")
     delivery.add_argument("--strict", action="store_true", help="stop on a bad record (default: dead-letter it)")
     delivery.add_argument("--checkpoints", help="checkpoint table to start after and to move forward")
@@ -175,11 +209,23 @@ def _parser() -> argparse.ArgumentParser:
     actions.add_argument("source", help="folder with a shard_id=<id> folder of text files per shard")
     actions.add_argument("output", help="folder for the records and the quarantine")
     command("ingest", _ingest, folders, decoding, logs)
+    reprocess = command("reprocess", _reprocess, decoding, logs)
+    reprocess.add_argument("output", help="folder of the log table and the quarantine that ingest wrote")
+    command("export", _export, folders, decoding, logs)
+    archive = command("archive", _archive)
+    archive.add_argument("sources", nargs="+", help="folders of JSON records")
+    archive.add_argument("archive", help="folder for the records")
+    archive.add_argument("quarantine", help="folder for the unreadable lines")
     ingest_stream = command("ingest-stream", _ingest_stream, folders, decoding, logs, streaming)
     ingest_stream.add_argument("--horizon", help="how long to remember record keys (default: for ever)")
     command("route", _route, folders, decoding)
     command("backfill", _backfill, folders, decoding, delivery)
-    command("consume", _consume, folders, decoding, delivery, waiting, streaming)
+    consume = command("consume", _consume, folders, decoding, delivery, waiting, streaming)
+    consume.add_argument("--wall-clock", action="store_true", help="keep running, and send idle batches by real time")
+    send = command("send", _send, sending)
+    send.add_argument("source", help="Parquet folder of tagged messages")
+    send.add_argument("output", help="folder for the job's tables and progress")
+    send.add_argument("--idle-seconds", dest="idle", type=_seconds, help="when a batch is idle (default: 10)")
     tail = command("tail", _tail, folders, decoding, delivery, waiting)
     tail.add_argument("--records-per-second", type=int, default=READ_RATE, help="per shard")
     command("positions", _positions, folders, streaming)

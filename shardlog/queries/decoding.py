@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlog.functions.variants import loosely, strictly
 from shardlog.operators import decode, headers, json_text
 from shardlog.operators.decode import CONTAINER_COLUMNS, LOG_COLUMNS
-from shardlog.plans import ingest
+from shardlog.plans import documents, ingest
 from shardlog.queries.capture import ENV, YEAR, decoded_lines, entries
 from shardlog.sources.tables import read_table, table_path
 from shardlog.workspace import work_folder
@@ -76,3 +77,27 @@ def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         "md5(rawlog) as rawlog_md5",
         "error",
     )
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts into which a retry turns the quarantine of all records: recovered logs, and what still fails."""
+    tables = ingest.ingest_logs(spark, table_path(data_dir, "shard_records"), work_folder(spark, "logs"), ENV, YEAR)
+    ingest.reprocess_quarantine(tables, ENV, YEAR)
+    parts = tables.files.read().where("part_idx is not null")
+    described = "error", "logged_at", "hostname", "container_app", "md5(rawlog) as rawlog_md5"
+    return parts.selectExpr(*ingest.MESSAGE_KEY, *ingest.RETRY_COLUMNS, *described)
+
+
+def export_log_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log of all records as a JSON document for a search index, read back with its time, keys and app."""
+    source, output = table_path(data_dir, "shard_records"), work_folder(spark, "documents")
+    exported = documents.read_log_documents(documents.export_log_documents(spark, source, output, ENV, YEAR))
+    stated = strictly("embedded", "struct<timestamp: string, container_app: string>")
+    keys = F.map_keys(loosely("embedded", "map<string, struct<_: binary>>"))
+    return json_text.extract_embedded_json(exported, "document_json").select(
+        *ingest.MESSAGE_KEY,
+        stated["timestamp"].cast("timestamp").alias("logged_at"),
+        F.array_join(F.sort_array(keys), ",").alias("key_names"),
+        stated["container_app"].alias("container_app"),
+        "document_json",
+    )

@@ -12,6 +12,7 @@ from shardlog.operators.records import RECORD_KEY
 from shardlog.plans.daily import EventArchive, TaskInventory, daily_loads
 from shardlog.plans.ingest import log_tables
 from shardlog.queries.capture import ENV, YEAR
+from shardlog.sinks.batch_sinks import FolderSink
 from shardlog.sinks.tables import Table
 from shardlog.sources.replay import Replay
 from shardlog.sources.tables import read_table, table_path
@@ -20,7 +21,8 @@ from shardlog.streaming.ingest import start_dedupe, start_ingest
 from shardlog.streaming.metrics import FleetStats, MetricWindows
 from shardlog.streaming.notifications import NotificationThrottle
 from shardlog.streaming.requests import RequestPairs
-from shardlog.workspace import work_folder
+from shardlog.streaming.sender import StreamSender
+from shardlog.workspace import materialize, work_folder
 
 _ARRIVAL_ORDER = ("arrival_ts", "entry_id")
 
@@ -65,6 +67,18 @@ def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flush_quiet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages in the sink of a job that is still running, once its stream has been quiet for ten seconds."""
+    output = work_folder(spark, "sender")
+    sink = FolderSink(spark, f"{output}/sink")
+    sender = StreamSender(spark, output, sink)
+    replay = _replay(spark, data_dir, "tagged_messages", min_slices=3, order=[position()])
+    with replay.left_open(sender.start(replay.stream), until=lambda: sender.is_at_rest):
+        stored = sink.read(spark, "copy_id bigint").withColumn("msg_md5", F.md5("msg"))
+        columns = "copy_id", *batching.QUEUE, "msg_md5", "batch_no", "idx_in_batch", "close_reason"
+        return materialize(stored.select(*columns).distinct())
+
+
 def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's records, each once."""
     path = work_folder(spark, "distinct-records")

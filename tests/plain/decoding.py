@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC
 
 from tests.plain import logs, md5, record_key, wire
 
@@ -72,3 +73,26 @@ def ingest_logs(tables):
     for record, index, log, error in ingested(tables):
         body = None if error else md5(log.rawlog.encode())
         yield *record_key(record), index, *(getattr(log, name, None) for name in names), body, error
+
+
+def reprocess_quarantine(tables):
+    for record, index, message, error in wire.distinct_messages(tables, wire.deaggregate):
+        if first_error := error or logs.decode(message.decode(errors="replace")).error:
+            content = wire.payload(record)[0] if error else message
+            for part, (_, data, failure) in enumerate([(0, None, error)] if content is None else wire.unwrap(content)):
+                log = logs.decode(None if failure else data.decode(errors="replace"))
+                columns = (getattr(log, name, None) for name in ("logged_at", "hostname", "container_app"))
+                body = None if log.error else md5(log.rawlog.encode())
+                yield *record_key(record), index, part, first_error, failure or log.error, *columns, body
+
+
+def export_log_documents(tables):
+    names = ("hostname", "programname", "rawlog", "prefix", "postfix", "decoder_msg_type", "env", "user_id")
+    for record, index, log, error in ingested(tables):
+        if not error:
+            decoded = {name: getattr(log, name) for name in (*names, *logs.CONTAINER)}
+            time = log.logged_at.astimezone(UTC).isoformat(timespec="microseconds").replace("+00:00", "Z")
+            decoded |= {"user": log.db_user, "timestamp": time}
+            document = log.fields | {key: value for key, value in decoded.items() if value is not None}
+            described = ",".join(sorted(document)), logs.string(document.get("container_app")), json.dumps(document)
+            yield *record_key(record), index, log.logged_at, *described

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.plain import consumers, delivery, grouped, insights, logs, metrics, position, record_key, records, wire
+from tests.plain import consumers, delivery, grouped, insights, logs, md5, metrics, position, record_key, records, wire
 from tests.support import assert_same_rows
 
 
@@ -38,6 +38,27 @@ def test_the_tail_delivers_what_comes_after_its_start(tables, rows):
         assert int(checkpoint) == marks[shard][0]
 
 
+@pytest.mark.parametrize("query", ["flush_quiet_stream"])
+def test_a_quiet_stream_delivers_everything_in_batches_that_were_full_or_idle(tables, rows):
+    found = {row[0]: row[1:] for row in rows}
+    assert len(found) == len(rows)
+    for queue, messages in grouped(delivery.queued(tables.tagged_messages), delivery.queue).items():
+        messages.sort(key=lambda message: (position(message), message.copy_id))
+        batch_no, count, held = 1, 0, 0
+        for message, following in zip(messages, [*messages[1:], None]):
+            if len(delivery.content(message)) > delivery.MAX_BYTES:
+                continue
+            *place, reason = found.pop(message.copy_id)
+            assert place == [*queue, md5(delivery.content(message)), batch_no, count]
+            count, held = count + 1, held + len(delivery.content(message))
+            lacks_room = following is not None and held + len(delivery.content(following)) > delivery.MAX_BYTES
+            is_full = lacks_room or count == delivery.MAX_COUNT
+            if is_full or following is None or found[following.copy_id][3] != batch_no:
+                assert reason == "idle" or is_full and reason == "full"
+                batch_no, count, held = batch_no + 1, 0, 0
+    assert not found
+
+
 @pytest.mark.parametrize("query", ["metric_percentiles"])
 def test_percentiles_are_within_their_rank_error(tables, rows):
     days = metrics.daily_values(tables)
