@@ -75,8 +75,8 @@ def _frequent_phrases(
     """``lang``, ``phrase``, ``count`` and ``width`` of the candidates, and of the words that are as frequent."""
     levels = []
     for width in range(1, rules.max_words + 1):
-        counts = parse.phrase_counts(dictionary, width, parts=levels[-1] if levels else None)
-        levels.append(keep(counts.where(F.col("count") >= rules.min_count)).withColumn("width", F.lit(width)))
+        found = parse.frequent_phrases(dictionary, width, rules.min_count, parts=levels[-1] if levels else None)
+        levels.append(keep(found).withColumn("width", F.lit(width)))
     return union_all(*levels)
 
 

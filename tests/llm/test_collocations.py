@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from shardlog.llm import collocations, prefix_free, queries, queries_sql
@@ -58,10 +59,11 @@ def test_the_query_and_its_sql_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize(
-    ("rules", "chunk_words", "sieve_bits"),
-    [(CollocationRules(3, 2, 50, 40), 1, 1 << 20), (CollocationRules(5, 3, 80, 500), 4, 64)],
+    ("rules", "chunk_words", "sieve_bits", "bucket_words"),
+    [(CollocationRules(3, 2, 50, 40), 1, 1 << 20, 7), (CollocationRules(5, 3, 80, 500), 4, 64, 10**9)],
 )
-def test_odd_rows_ties_overlaps_and_a_full_sieve(spark, monkeypatch, rules, chunk_words, sieve_bits):
+def test_odd_rows_ties_overlaps_and_a_full_sieve(spark, monkeypatch, rules, chunk_words, sieve_bits, bucket_words):
+    monkeypatch.setattr(prefix_free, "WORDS_PER_BUCKET", bucket_words)
     monkeypatch.setattr(prefix_free, "MAX_SIEVE_BITS", sieve_bits)
     draw = random.Random(0)
     texts = [*ODD_TEXTS, "la " * 300, "...", "a.b,c d;e", "\uffff x. 🚚 y. É z"]
@@ -89,6 +91,15 @@ def test_a_passage_is_stored_once_wherever_it_stands(spark):
     assert sum(n_words for *_, n_words, _ in chunks) < 4 * 2000
 
 
+def test_a_bucket_that_comes_in_many_batches_is_added_up_whole():
+    def packed(bucket, phrases, counts):
+        return pa.record_batch({"bucket": [bucket], "lang": ["en"], "phrases": [phrases], "counts": [counts]})
+
+    batches = [*(packed(1, f"hot\nrare {n}", [2, 1]) for n in range(9)), packed(2, "last", [10])]
+    found = pa.Table.from_batches(prefix_free._add_up(iter(batches), min_count=10, max_rows=2))
+    assert found.to_pydict() == {"lang": ["en", "en"], "phrase": ["hot", "last"], "count": [18, 10]}
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     count, left, right = 3 * 10**15, 3 * 10**15 + 1, 3 * 10**15
     rows = [("en", "a b", count, 2), ("en", "a", left, 1), ("en", "b", right, 1)]
