@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardlog.llm import tallies
 from shardlog.llm.arrays import (
     bounds_of,
     changes,
@@ -36,7 +37,6 @@ from shardlog.llm.arrays import (
     scramble,
     text_chunks,
     to_bytes,
-    whole_groups,
 )
 from shardlog.llm.tasks import prepare
 from shardlog.llm.words import Words
@@ -46,10 +46,8 @@ PIECE_ENDS = ".,;:!?\n\v\f\r"
 BREAK = "."
 MEAN_CHUNK_WORDS = 48
 MAX_SIEVE_BITS = 1 << 27
-WORDS_PER_BUCKET = 200_000
 
 _SIEVE_BITS_PER_PHRASE = 32
-_PACKED = "bucket bigint, lang string, phrases string, counts array<bigint>"
 _FOLDED = np.frombuffer(
     bytes.maketrans(
         (string.ascii_uppercase + PIECE_ENDS).encode(), (string.ascii_lowercase + BREAK * len(PIECE_ENDS)).encode()
@@ -83,18 +81,14 @@ class PrefixFreeParse:
     ) -> DataFrame:
         """``lang``, ``phrase`` and the exact ``count`` of the phrases of ``width`` words that reach ``min_count``.
 
-        ``parts``, this result for one word fewer, lets most rare phrases be left out before the shuffle. The others
-        are added up per batch and dealt into buckets by their hash. There are as many buckets as the dictionary's
-        size calls for, and a task adds up one after the other, so its memory does not grow with the corpus.
+        ``parts``, this result for one word fewer, lets most rare phrases be left out before the shuffle.
         """
         if not 1 <= width <= self.window + 1:
             raise ValueError(f"chunks that overlap by {self.window} words hold no whole phrases of {width}")
-        n_buckets = (dictionary.agg(F.sum("n_words")).collect()[0][0] or 0) // WORDS_PER_BUCKET + 1
+        n_places = dictionary.agg(F.sum("n_words")).collect()[0][0] or 0
         sieve = None if parts is None else _sieve_of(parts, width - 1)
-        deal = partial(self._deal, width=width, sieve=sieve, n_buckets=n_buckets)
-        buckets = dictionary.drop("n_words").mapInArrow(deal, _PACKED).repartition("bucket")
-        add_up = partial(_add_up, min_count=min_count, max_rows=WORDS_PER_BUCKET)
-        return buckets.sortWithinPartitions("bucket").mapInArrow(add_up, "lang string, phrase string, count bigint")
+        deal = partial(self._deal, width=width, sieve=sieve, n_buckets=tallies.FANOUT)
+        return tallies.frequent_totals(dictionary.mapInArrow(deal, tallies.PACKED), tallies.FANOUT, n_places, min_count)
 
     def _marked_words(self, texts: pa.Array) -> Words:
         """The words with A-Z in lower case, one ``BREAK`` after each piece and ``window`` of them at the end."""
@@ -126,7 +120,7 @@ class PrefixFreeParse:
     def _deal(
         self, batches: Iterator[pa.RecordBatch], width: int, sieve: Broadcast[np.ndarray] | None, n_buckets: int
     ) -> Iterator[pa.RecordBatch]:
-        """The weighted phrases that chunks own, in a row of ``_PACKED`` per bucket and language, one to a line."""
+        """The phrases that the chunks own, weighted by the chunks' frequencies, packed into buckets."""
         for batch in text_chunks(batches):
             words, languages = Words.of(batch["text"]), batch["lang"].dictionary_encode()
             places, owners = words.windows(self.window + 1)
@@ -139,46 +133,10 @@ class PrefixFreeParse:
             homes = _slots(words, languages, width, n_buckets)[places]
             keys = {"bucket": homes, "lang": languages.indices.take(owners)}
             keys |= {f"word_{n}": words.codes[places + n] for n in range(width)}
-            totals = _summed(pa.table({**keys, "count": batch["frequency"].take(owners)}))
-            order = np.lexsort([totals["lang"], totals["bucket"]])
-            buckets, langs, *codes, counts = (column.to_numpy()[order] for column in totals.columns)
+            totals = tallies.summed(pa.table({**keys, "count": batch["frequency"].take(owners)}))
+            buckets, langs, *codes, counts = (column.to_numpy() for column in totals.columns)
             phrases = pc.binary_join_element_wise(*map(words.vocabulary.take, codes), " ")
-            bounds = np.append(np.flatnonzero(changes(buckets, langs)), len(order))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[bounds[:-1]],
-                    "lang": languages.dictionary.take(langs[bounds[:-1]]),
-                    "phrases": pc.binary_join(pa.ListArray.from_arrays(bounds, phrases), "\n"),
-                    "counts": pa.ListArray.from_arrays(bounds, counts),
-                }
-            )
-
-
-def _summed(rows: pa.Table) -> pa.Table:
-    """The sum of the last column, ``count``, for each value of the others."""
-    totals = rows.group_by(rows.column_names[:-1], use_threads=False).aggregate([("count", "sum")])
-    return totals.rename_columns({"count_sum": "count"}).select(rows.column_names)
-
-
-def _add_up(batches: Iterator[pa.RecordBatch], min_count: int, max_rows: int) -> Iterator[pa.RecordBatch]:
-    """The frequent phrases of rows of ``_PACKED`` that are sorted by bucket. A long bucket is summed as it comes."""
-
-    def frequent(totals: pa.Table) -> list[pa.RecordBatch]:
-        return totals.filter(pc.greater_equal(totals["count"], min_count)).drop_columns("bucket").to_batches()
-
-    held: list[pa.Table] = []
-    for packed in filter(len, whole_groups(batches, "bucket", max_rows)):
-        if held and held[0]["bucket"][0] != packed["bucket"][0]:
-            yield from frequent(held.pop())
-        phrases = pc.split_pattern(packed["phrases"], "\n")
-        entries = pa.table(packed.select(["bucket", "lang"]).take(pc.list_parent_indices(phrases)))
-        entries = entries.append_column("phrase", phrases.flatten()).append_column("count", packed["counts"].flatten())
-        totals = _summed(pa.concat_tables([*held, entries]))
-        may_go_on = pc.equal(totals["bucket"], packed["bucket"][-1])
-        held = [totals.filter(may_go_on)]
-        yield from frequent(totals.filter(pc.invert(may_go_on)))
-    if held:
-        yield from frequent(held.pop())
+            yield tallies.pack(buckets, pa.DictionaryArray.from_arrays(langs, languages.dictionary), phrases, counts)
 
 
 def _is_word(words: Words) -> np.ndarray:

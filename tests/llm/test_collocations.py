@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from shardlog.llm import collocations, prefix_free, queries, queries_sql
+from shardlog.llm import collocations, prefix_free, queries, queries_sql, tallies
 from shardlog.llm.collocations import CollocationRules, mine_collocations
 from shardlog.llm.prefix_free import PrefixFreeParse
 from tests.llm import support
@@ -60,10 +60,11 @@ def test_the_query_and_its_sql_equal_brute_force(spark):
 
 @pytest.mark.parametrize(
     ("rules", "chunk_words", "sieve_bits", "bucket_words"),
-    [(CollocationRules(3, 2, 50, 40), 1, 1 << 20, 7), (CollocationRules(5, 3, 80, 500), 4, 64, 10**9)],
+    [(CollocationRules(3, 2, 50, 40), 1, 1 << 20, 2000), (CollocationRules(5, 3, 80, 500), 4, 64, 10**9)],
 )
 def test_odd_rows_ties_overlaps_and_a_full_sieve(spark, monkeypatch, rules, chunk_words, sieve_bits, bucket_words):
-    monkeypatch.setattr(prefix_free, "WORDS_PER_BUCKET", bucket_words)
+    monkeypatch.setattr(tallies, "FANOUT", 4)
+    monkeypatch.setattr(tallies, "PHRASES_PER_BUCKET", bucket_words)
     monkeypatch.setattr(prefix_free, "MAX_SIEVE_BITS", sieve_bits)
     draw = random.Random(0)
     texts = [*ODD_TEXTS, "la " * 300, "...", "a.b,c d;e", "\uffff x. 🚚 y. É z"]
@@ -96,7 +97,7 @@ def test_a_bucket_that_comes_in_many_batches_is_added_up_whole():
         return pa.record_batch({"bucket": [bucket], "lang": ["en"], "phrases": [phrases], "counts": [counts]})
 
     batches = [*(packed(1, f"hot\nrare {n}", [2, 1]) for n in range(9)), packed(2, "last", [10])]
-    found = pa.Table.from_batches(prefix_free._add_up(iter(batches), min_count=10, max_rows=2))
+    found = pa.Table.from_batches(tallies._add_up(iter(batches), min_count=10, max_rows=2))
     assert found.to_pydict() == {"lang": ["en", "en"], "phrase": ["hot", "last"], "count": [18, 10]}
 
 
