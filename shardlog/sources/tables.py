@@ -40,9 +40,9 @@ SCHEMAS = {
 MAX_BYTES_PER_TRIGGER = 8 << 30
 
 
-def read_files(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Read the files under ``path`` with the schema of ``table``."""
-    return configure(spark).read.load(path, file_format, SCHEMAS[table], recursiveFileLookup=True)
+def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read the Parquet files under ``path`` with the schema of ``table``."""
+    return configure(spark).read.load(path, "parquet", SCHEMAS[table], recursiveFileLookup=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,12 +55,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    file_format: str = "parquet",
-    max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
+    spark: SparkSession, path: str, table: str, max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER
 ) -> DataFrame:
-    """Follow the files that appear under ``path``, taking a bounded amount per micro-batch."""
+    """Follow the Parquet files that appear under ``path``, taking a bounded amount per micro-batch."""
     intake = {"maxBytesPerTrigger": max_bytes_per_trigger} if max_bytes_per_trigger else {}
-    return configure(spark).readStream.load(path, file_format, SCHEMAS[table], recursiveFileLookup=True, **intake)
+    return configure(spark).readStream.load(path, "parquet", SCHEMAS[table], recursiveFileLookup=True, **intake)
