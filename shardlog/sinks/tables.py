@@ -31,7 +31,8 @@ def load_name(spark: SparkSession, source: str, *parameters: object) -> str:
     """Name the load that reads the files under ``source``, as ``<source>@<revision>``.
 
     The revision changes with the files and the job's parameters. A rerun therefore writes nothing,
-    a run over changed files replaces that source's rows, and another source adds to the table.
+    a run over changed files replaces that source's rows, and another source adds to the table. That suits
+    rows without a key. Records, which sources may share, are added through ``plans.intake`` instead.
     """
     files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
     listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
