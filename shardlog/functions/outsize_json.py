@@ -32,7 +32,10 @@ _LONG_NUMBER = r"-?+(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][-+]?+[0-9]{3})"
 
 def is_too_deep(text: str) -> str:
     """Whether valid JSON nests beyond what a variant may. Only texts with enough brackets are read."""
-    return rf"({text} rlike r'\A(?:[^\[{{]*+.){{{_MAX_DEPTH + 1}}}+' and {_is_refused(text)})"
+    # Such a text has over half that many opening brackets of one kind, which a search in its bytes can tell.
+    heads = ", ".join(f"octet_length(substring_index({text}, '{mark}', {_MAX_DEPTH // 2 + 1}))" for mark in "[{")
+    size = f"octet_length({text})"
+    return f"({size} > {MIN_OUTSIZE_BYTES} and least({heads}) < {size} and {_is_refused(text)})"
 
 
 def _is_refused(text: str) -> str:
@@ -46,7 +49,8 @@ def _has_rounded_number(text: str) -> str:
     written = "to_json(try_parse_json(number))"
     is_kept = f"{digits('number')} = {digits(written)} and (number rlike '[eE]' or not contains({written}, 'E'))"
     numbers = f"regexp_extract_all({text}, r'{STRING}|({_LONG_NUMBER}[-+.0-9eE]*+)', 1)"
-    return rf"""({text} rlike r'[:,\[]\s*+{_LONG_NUMBER}'
+    # Skipping from one run of digits to the next is faster than trying the pattern at every character.
+    return rf"""({text} rlike r'\A\D*+(?:(?!(?<=[-:,\[\s]){_LONG_NUMBER})[0-9.]++\D*+)*+.'
         and exists({numbers}, number -> number != '' and ({is_kept}) is not true))"""
 
 
