@@ -27,6 +27,8 @@ from shardlog.sinks.tables import SnapshotTable, Table
 KEYS_PER_FILE = 500_000
 
 _FANOUT = 8
+# Groups have lanes from zero up. Strays share one, in which their ids sort them by file.
+_STRAY_LANE = -1
 # Sequences that are no numbers have no order, so they are dealt over lanes of their own to keep ranges narrow.
 _UNORDERED_LANES = 1024
 
@@ -91,10 +93,13 @@ class KeyLedger:
 
     def _located(self, keys: DataFrame) -> DataFrame:
         """Add ``lane`` and ``place``. Groups that share a lane by chance only widen each other's ranges."""
-        unordered = -1 - F.when(F.isnull(STRAY_ID), 1 + F.pmod(F.xxhash64("sequence_number"), _UNORDERED_LANES))
-        lane = F.when(is_sequence(), F.shiftrightunsigned(F.xxhash64(*self._group), 1)).otherwise(unordered)
+        lane = (
+            F.when(is_sequence(), F.shiftrightunsigned(F.xxhash64(*self._group), 1))
+            .when(F.isnotnull(STRAY_ID), _STRAY_LANE)
+            .otherwise(_STRAY_LANE - 1 - F.pmod(F.xxhash64("sequence_number"), _UNORDERED_LANES))
+        )
         place = F.when(is_sequence(), sortable_sequence()).otherwise(F.coalesce(STRAY_ID, "sequence_number"))
-        return keys.withColumns({"lane": F.coalesce(lane, F.lit(-1)), "place": place})
+        return keys.withColumns({"lane": lane, "place": place})
 
     def _complete_index(self) -> None:
         for number in range(self._pages.n_writes(), self._keys.n_writes()):

@@ -20,6 +20,7 @@ from shardlog.plans.records import resume_from_checkpoints
 from shardlog.plans.routing import route_logs
 from shardlog.sinks import ledger
 from shardlog.sinks.batch_sinks import FolderSink
+from shardlog.sinks.checkpoints import CheckpointTable
 from shardlog.sinks.ledger import KeyLedger
 from shardlog.sinks.tables import Table
 from shardlog.sources.records import RECORD_COLUMNS, read_records
@@ -218,6 +219,23 @@ def test_a_resume_opens_only_the_files_with_unfinished_records(spark, tmp_path):
     assert sequences(Table(spark, f"{tmp_path}/bad").read()) == ["x"]
 
 
+def test_a_takeover_reads_no_payload_of_a_finished_file(spark, tmp_path):
+    write_file(tmp_path / "in/new.parquet", "shard_records", [record(n, LOG) for n in (9, 10)])
+    # This file's data has the wrong type, so reading that column would fail the job.
+    wrongly_typed = "shard_id string, sequence_number string, sub_sequence_number bigint, data_b64 double"
+    write_file(tmp_path / "in/old.parquet", wrongly_typed, [("s", "8", 0, 0.5)])
+    leases, sink = CheckpointTable(spark, f"{tmp_path}/leases"), FolderSink(spark, f"{tmp_path}/sink")
+    leases.seeded(frame(spark, "shard_leases", [("s", "9", 0, [], at(0))]))
+    Consumer(spark, f"{tmp_path}/out", tag_by_series(2024), sink, checkpoints=leases).backfill(f"{tmp_path}/in")
+    assert sequences(sink.read(spark, COPY_IDENTITY)) == ["10"]
+
+
+def test_records_without_a_sequence_are_not_merged(spark, tmp_path):
+    write_file(tmp_path / "in/0.parquet", "shard_records", [(None, None, None, None, data, None) for data in "abb"])
+    _, failed = ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out", "parquet")
+    assert_rows(failed.select("data_b64", "error"), [("a", "bad_sequence"), ("b", "bad_sequence")])
+
+
 def test_a_retry_moves_what_decodes_and_survives_being_stopped(spark, tmp_path, monkeypatch):
     no_bundle, leap_day = bundle(logEvents=5), b"Feb 29 12:00:00 web app: leap day"
     nested = zlib.compress(aggregate(zlib.compress(LOG), b"x^ broken", no_bundle, leap_day, bundle("event")))

@@ -9,7 +9,7 @@ import pytest
 
 from shardlog.analytics.log_content import hits_and_neighbours
 from shardlog.operators import batching, delivery
-from shardlog.plans.ingest import decode_records
+from shardlog.plans.ingest import log_table_rows
 from shardlog.queries.catalog import QUERIES
 from shardlog.sinks.batch_sinks import Sink
 from shardlog.sources.tables import read_table
@@ -95,10 +95,10 @@ def test_a_sliced_search_shuffles_no_text(spark, capsys, plan, data_dir, tiny_sl
     assert nodes_given(text, "Exchange", "is_hit") > 0 == nodes_given(text, "Exchange", "rawlog")
 
 
-@pytest.mark.parametrize("dropped", [(), ("embedded",)])
+@pytest.mark.parametrize("dropped", [(), ("fields", "raw_fields", "embedded")])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, capsys, dropped):
     records = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "shard_records")
-    decode_records(records, "test").drop(*dropped).explain("codegen")
+    log_table_rows(records, "test").drop(*dropped).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7000
 
 
