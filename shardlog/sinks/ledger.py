@@ -70,17 +70,15 @@ class KeyLedger:
         tops = as_lookup(self._pages.read().groupBy("lane").agg(F.max("highest").alias("top")))
         late = self._located(self._keys_of(rows)).join(tops, "lane").where("place <= top").select("lane", "place")
         few = fetch_if_small(late)
-        if few is None:
-            spans = as_lookup(late.groupBy("lane").agg(F.min("place").alias("first"), F.max("place").alias("last")))
-        else:
-            spans = F.broadcast(few.selectExpr("lane", "place as first", "place as last"))
         own = self._keys.number_of(load) if load else None
-        files = [f"{self._keys.folder_of(number)}/{name}" for number, name in self._overlapping(spans) if number != own]
+        hits = self._files_around(late if few is None else few, are_few=few is not None)
+        files = [f"{self._keys.folder_of(number)}/{name}" for number, name in hits if number != own]
         if not files:
             return rows
         stored = self._located(rows.sparkSession.read.schema(self._keys_of(rows).schema).parquet(*files))
         if few is None:
-            near = stored.join(spans, "lane").where("place between first and last")
+            spans = late.groupBy("lane").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+            near = stored.join(as_lookup(spans), "lane").where("place between first and last")
         else:
             near = stored.join(F.broadcast(few), ["lane", "place"], "semi")
         compared = [name for name in self._key if name in rows.columns]
@@ -115,13 +113,17 @@ class KeyLedger:
             ends = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
             self._pages.write(entries.groupBy("lane", "level", "number", "file").agg(*ends), str(number))
 
-    def _overlapping(self, spans: DataFrame) -> Iterator[tuple[int, str]]:
-        """The write's number and the name of each file with a range that meets a span of its ``lane``."""
-        meets = F.expr("lane = span_lane and lowest <= last and highest >= first")
+    def _files_around(self, places: DataFrame, are_few: bool) -> Iterator[tuple[int, str]]:
+        """The write's number and the name of each file with a range that holds some ``place`` of its ``lane``.
+
+        Few places are sent to the index, and the index to many. Either way an old key costs only its own files.
+        """
+        places = places.withColumnRenamed("lane", "place_lane")
+        holds = F.expr("lane = place_lane and place between lowest and highest")
         pages = {self._pages.n_writes() - 1: math.inf}
         while pages:
             ranges = union_all(*(self._pages.read(str(n)).where(F.col("level") < level) for n, level in pages.items()))
-            met = ranges.join(spans.withColumnRenamed("lane", "span_lane"), meets, "semi")
+            met = ranges.join(F.broadcast(places), holds, "semi") if are_few else places.join(as_lookup(ranges), holds)
             hits = met.select("level", "number", "file").distinct().collect()
             yield from ((hit.number, hit.file) for hit in hits if not hit.level)
             pages = {hit.number: hit.level for hit in hits if hit.level}

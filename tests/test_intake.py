@@ -205,6 +205,19 @@ def test_old_keys_are_found_through_every_level_of_the_index(spark, tmp_path, mo
     assert sequences(known.unseen(asked, load="4")) == ["11", "50", "7", "y", "z"]
 
 
+def test_one_old_key_among_many_recent_repeats_opens_no_load_in_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_FANOUT", 2)
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 20)
+    known = KeyLedger(spark, str(tmp_path))
+    for load in range(4):
+        known.add(keys(spark, range(100 * load, 100 * load + 60, 2)), str(load))
+    between = [path for folder in sorted(tmp_path.glob("load=*"))[1:3] for path in folder.glob("part-*")]
+    assert between
+    with unreadable(between):
+        unseen = known.unseen(keys(spark, [2, 3, *range(300, 360, 2), 301, 400]))
+        assert sequences(unseen.where("shard_id = 'shard-0'")) == ["3", "301", "400"]
+
+
 def test_a_resume_opens_only_the_files_with_unfinished_records(spark, tmp_path):
     for first in (8, 10, 12):
         write_file(tmp_path / f"in/{first}.parquet", "shard_records", [record(n, b"") for n in (first, first + 1, "x")])
