@@ -1,9 +1,9 @@
 """SQL for valid JSON that a variant cannot hold.
 
 That is a key of over 50,000 characters, nesting deep enough to fill an executor's stack, a number with more
-digits or range than Spark's types have, and an escaped half of a surrogate pair. What is stored or exported
-keeps such fields as source text; see ``json_source``. This module tells which they are, and makes a working
-copy of their object from which its other fields can be read.
+digits or range than Spark's types have, a negative zero, and an escaped half of a surrogate pair. What is stored
+or exported keeps such fields as source text; see ``json_source``. This module tells which they are, and makes a
+working copy of their object from which its other fields can be read.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ _LONGEST_KEY = 50_000
 # A variant is at most 128 MiB, and at most a few times the size of its text.
 _MIN_UNHOLDABLE_BYTES = 16 << 20
 
-# The start of a number that may not fit: a decimal has 38 digits, and a double 15 with an exponent of two.
-_LONG_NUMBER = r"-?+(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][-+]?+[0-9]{3})"
+# The start of a number that may not fit: a decimal has 38 digits and no negative zero, and a double has 15 digits
+# with an exponent of two.
+_DOUBTFUL_NUMBER = (
+    r"-?+(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][-+]?+[0-9]{3}|0(?<=[:,\[\s]-0)[.0]*+(?=[,\]}\s]))"
+)
 
 
 def is_too_deep(text: str) -> str:
@@ -47,10 +50,11 @@ def _has_rounded_number(text: str) -> str:
         return f"btrim(regexp_replace({number}, '[eE].*|[-.]', ''), '0')"
 
     written = "to_json(try_parse_json(number))"
-    is_kept = f"{digits('number')} = {digits(written)} and (number rlike '[eE]' or not contains({written}, 'E'))"
-    numbers = f"regexp_extract_all({text}, r'{STRING}|({_LONG_NUMBER}[-+.0-9eE]*+)', 1)"
+    has_type = f"number rlike '[eE]' or not (contains({written}, 'E') or number rlike '^-[.0]+$')"
+    is_kept = f"{digits('number')} = {digits(written)} and ({has_type})"
+    numbers = f"regexp_extract_all({text}, r'{STRING}|({_DOUBTFUL_NUMBER}[-+.0-9eE]*+)', 1)"
     # Skipping from one run of digits to the next is faster than trying the pattern at every character.
-    return rf"""({text} rlike r'\A\D*+(?:(?!(?<=[-:,\[\s]){_LONG_NUMBER})[0-9.]++\D*+)*+.'
+    return rf"""({text} rlike r'\A\D*+(?:(?!(?<=[-:,\[\s]){_DOUBTFUL_NUMBER})[0-9.]++\D*+)*+.'
         and exists({numbers}, number -> number != '' and ({is_kept}) is not true))"""
 
 

@@ -107,7 +107,7 @@ def with_fields(logs: DataFrame, body: str = "rawlog") -> DataFrame:
     ``raw_fields``  a JSON object of the others, as they were logged; null if there are none, as is usual
 
     A field is raw if it holds a value below 256 levels, a key of over 50,000 characters, a number that neither a
-    38-digit decimal nor a double gives back digit for digit, or an escaped half of a surrogate pair.
+    38-digit decimal nor a double gives back with its sign and digits, or an escaped half of a surrogate pair.
     """
     members = json_source.any_members("_object", RESERVED_KEYS)
     is_raw = json_source.let("field", "concat('{', member, '}')", outsize_json.is_beyond_variant("field"))

@@ -23,6 +23,8 @@ BEYOND_A_VARIANT = {
     "huge": "-1e400",
     "precise": "9007199254740993e0",
     "fraction": "0." + "3" * 40,
+    "negative_zero": "-0.0",
+    "whole_negative_zero": "[1,-0]",
     "half_pair": r'"\ud83d"',
     r"\ud800": "1",
     r"\uD801": "2",
@@ -32,6 +34,7 @@ WITHIN_A_VARIANT = {
     "exponent": "1.5e12",
     "double": "1.2345678901234567e-105",
     "decimal": "9" * 38,
+    "near_zero": '[0.0, -0.05, "web-0, -0 "]',
     "pair": r'"🚚 \\ud800"',
     "looks_outsize": '"' + "[" * 300 + ":1e400" + '"',
     "nested": "[" * 255 + "1" + "]" * 255,
