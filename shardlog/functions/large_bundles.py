@@ -25,10 +25,15 @@ def _refuse(constant: str) -> None:
     raise BadBundle(constant)
 
 
+def _bounded_integer(digits: str) -> int:
+    """The integer if it fits 64 bits, else one that doesn't either. Python refuses to read thousands of digits."""
+    return int(digits[:21])
+
+
 class _Reader:
     """Walks the top levels of a JSON text and hands each value below them to the standard decoder."""
 
-    _decode = json.JSONDecoder(parse_constant=_refuse).raw_decode
+    _decode = json.JSONDecoder(parse_constant=_refuse, parse_int=_bounded_integer).raw_decode
 
     def __init__(self, text: str):
         self.text, self.at = text, 0
@@ -48,8 +53,16 @@ class _Reader:
             value, self.at = self._decode(self.text, self.at)
         except json.JSONDecodeError as fault:
             raise BadBundle(fault.msg) from None
+        except RecursionError:
+            return self._top_level()
         return value
 
+    def key(self) -> str:
+        if not isinstance(key := self.value(), str):
+            raise BadBundle("a key is no string")
+        self.expect(":")
+        return key
+
     def items(self, closing_mark: str) -> Iterator[int]:
         """The start of each item of the array or object just opened. The caller reads the item."""
         if self.takes(closing_mark):
@@ -59,6 +72,32 @@ class _Reader:
             yield self.at
         self.expect(closing_mark)
 
+    def _top_level(self) -> list | dict:
+        """An array or object that is too deep for the decoder. Its top level is all that a bundle's types concern."""
+        if self.takes("["):
+            return [self._scalar_or_skip() for _ in self.items("]")]
+        self.expect("{")
+        return {self.key(): self._scalar_or_skip() for _ in self.items("}")}
+
+    def _scalar_or_skip(self) -> object:
+        """A scalar, or ``...`` for an array or object, which is checked at any depth without recursion."""
+        if not self.text.startswith(("[", "{"), self.at):
+            return self.value()
+        unclosed = []
+        while True:
+            closing_mark = "]" if self.takes("[") else "}" if self.takes("{") else None
+            if closing_mark and not self.takes(closing_mark):
+                unclosed.append(closing_mark)
+            else:
+                if not closing_mark:
+                    self.value()
+                while unclosed and not self.takes(","):
+                    self.expect(unclosed.pop())
+            if not unclosed:
+                return ...
+            if unclosed[-1] == "}":
+                self.key()
+
 
 def _are_texts(values: object) -> bool:
     return isinstance(values, list) and all(value is None or isinstance(value, str) for value in values)
@@ -88,10 +127,7 @@ def _cut(text: str) -> list[tuple[int, bytes]]:
     reader, header, runs = _Reader(text), {}, []
     reader.expect("{")
     for _ in reader.items("}"):
-        if not isinstance(key := reader.value(), str):
-            raise BadBundle("a key is no string")
-        reader.expect(":")
-        if key == _EVENTS:
+        if (key := reader.key()) == _EVENTS:
             runs = _event_runs(reader)
         elif key in (*_HEADER_TEXTS, _FILTERS):
             header[key] = reader.value()
@@ -106,10 +142,4 @@ def _cut(text: str) -> list[tuple[int, bytes]]:
 
 def bundle_pieces(text: bytes) -> list[tuple[int, bytes]]:
     """Bundles of about ``PIECE_BYTES`` with all the events of ``text``, each with the index of its first one."""
-    if len(text) <= 2 * PIECE_BYTES:
-        return [(0, text)]
-    try:
-        return _cut(text.decode(errors="replace"))
-    except (RecursionError, ValueError):
-        # Python's decoder stops at thousands of levels or digits, which Spark can still skip.
-        return [(0, text)]
+    return [(0, text)] if len(text) <= 2 * PIECE_BYTES else _cut(text.decode(errors="replace"))

@@ -110,6 +110,33 @@ def test_the_pieces_of_a_bundle_are_judged_like_the_whole(monkeypatch):
             assert pieces == ([(n, header, [event]) for n, event in enumerate(events)] or [(0, header, [])])
 
 
+def test_a_bundle_with_values_of_any_depth_or_length_is_cut_too(spark):
+    deep, long = '[{"a":' * 20_000 + "1" + "}]" * 20_000, "9" * 5000
+    events = [f'{{"timestamp":{n},"message":"{"m" * (1 << 20)}"}}' for n in range(9)]
+    events.append(f'{{"deep":{deep},"timestamp":9,"long":{long},"message":"last"}}')
+    text = f'{{"deep":{deep},"logGroup":"g","logEvents":[{",".join(events)}]}}'.encode()
+    assert [first for first, _ in large_bundles.bundle_pieces(text)] == [0, 3, 6]
+    mistyped = [text.replace(b'"last"', deep.encode()), text.replace(b'"timestamp":9', f'"timestamp":{long}'.encode())]
+    found = unbundle.unpack_bundles(validated(spark, *map(gzip.compress, [text, *mistyped])))
+    expected = [*((n, "g", 1 << 20, None) for n in range(9)), (9, "g", 4, None), *[(0, None, None, "bad_bundle")] * 2]
+    assert_rows(found.selectExpr("msg_idx", "log_group", "length(message)", "error"), expected)
+
+
+def test_skipping_a_value_accepts_what_a_parser_accepts():
+    draw, whole = random.Random(0), '[{"a" : [1, {}, [ ]], "b":{"c":"]}"}} , null]'
+    for _ in range(3000):
+        start = draw.randrange(1, len(whole))
+        text = whole[:start] + draw.choice(["", *'[]{},:" 1']) + whole[start + draw.randint(0, 2) :]
+        reader = large_bundles._Reader(text)
+        try:
+            _, end = json.JSONDecoder().raw_decode(text)
+        except ValueError:
+            with pytest.raises(large_bundles.BadBundle):
+                reader._scalar_or_skip()
+        else:
+            assert reader._scalar_or_skip() is ... and text[reader.at :] == text[end:].lstrip()
+
+
 def test_a_record_that_spark_cannot_hold_fails_loudly(monkeypatch):
     monkeypatch.setattr(codecs, "MAX_ROW_BYTES", 1000)
     with pytest.raises(OverflowError, match="Spark can hold"):
