@@ -4,6 +4,9 @@ A block of rows is shifted so that each dimension starts at zero, which leaves f
 dimension ``i``, taken across the rows, is a *plane*, packed 64 rows to a word. The cross-product of two
 dimensions is then the sum, over their pairs of planes, of ``2 ** (a + b)`` times the bits set in both.
 
+Each dimension has only the planes that its own range needs, so an outlier widens no other, and planes are compared
+in tiles that fit a processor's cache, whatever the dimension.
+
 Nothing is rounded, so the result is the same for any partitioning, any order of rows and after any retry.
 """
 
@@ -15,7 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shardlog.llm.arrays import bounds_of, ranges
+
+# The bits that two planes of a block share are counted in 16 bits.
 BLOCK_ROWS = 4096
+_TILE_WORDS = 1 << 16
 
 # Moments outgrow Spark's numbers, so they are added up as digits to the base 2 ** 32.
 DIGITS = "cell bigint, place int, digit bigint"
@@ -27,40 +34,61 @@ def exact_type(largest: int) -> type:
     return np.int64 if largest < 2**63 else object
 
 
-def bit_planes(values: np.ndarray) -> np.ndarray:
-    """At ``[dimension, bit]``, that bit of the unsigned values of all rows, in 64-bit words."""
+def bit_planes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of 64-bit words per plane of unsigned values, by dimension and bit, and each dimension's number of them."""
     n_rows, n_dimensions = values.shape
     padded = np.zeros((n_dimensions, -(-n_rows // 64) * 64), np.uint64)
     padded[:, :n_rows] = values.T
-    masks = (np.uint64(1 << bit) for bit in range(max(int(values.max()).bit_length(), 1)))
-    return np.stack([np.packbits(padded & mask != 0, axis=1).view(np.uint64) for mask in masks], axis=1)
-
-
-def cross_products(planes: np.ndarray) -> np.ndarray:
-    """At ``[i, j]``, the sum over all rows of the product of two dimensions, as a Python integer."""
-    n_dimensions, n_bits, n_words = planes.shape
-    weights = np.array([1 << bit for bit in range(n_bits)], exact_type(64 * n_words << 2 * n_bits))
-    products = np.zeros((n_dimensions, n_dimensions), object)
-    for i in range(n_dimensions):
-        n_common = np.bitwise_count(planes[i:, :, None] & planes[i]).sum(axis=3, dtype=np.uint32)
-        products[i, i:] = products[i:, i] = n_common.astype(weights.dtype) @ weights @ weights
+    widths = np.array([max(largest.bit_length(), 1) for largest in values.max(axis=0).tolist()])
+    firsts = bounds_of(widths)
+    planes = np.empty((firsts[-1], padded.shape[1] // 64), np.uint64)
+    for bit in range(widths.max()):
+        wide = np.flatnonzero(widths > bit)
+        planes[firsts[wide] + bit] = np.packbits(padded[wide] & np.uint64(1 << bit) != 0, axis=1).view(np.uint64)
+    return planes, widths
+
+
+def _common_bits(planes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """At ``[p, q]``, the number of bits that are set in both ``planes[p]`` and ``others[q]``."""
+    counts, step = np.empty((len(planes), len(others)), np.uint16), max(_TILE_WORDS // others.size, 1)
+    for start in range(0, len(planes), step):
+        both = planes[start : start + step, None] & others
+        np.einsum("pqw->pq", np.bitwise_count(both).astype(np.uint16), out=counts[start : start + step])
+    return counts
+
+
+def cross_products(planes: np.ndarray, widths: np.ndarray, kind: type) -> np.ndarray:
+    """At ``[i, j]``, the sum over all rows of the product of two dimensions, which the type ``kind`` must hold."""
+    firsts, weights = bounds_of(widths), 1 << ranges(np.zeros_like(widths), widths)
+    products = np.zeros((len(widths), len(widths)), kind)
+    for i, (first, width) in enumerate(zip(firsts.tolist(), widths.tolist())):
+        own_weights = weights[first : first + width].astype(exact_type(BLOCK_ROWS << width))
+        sums = _common_bits(planes[first:], planes[first : first + width]).astype(own_weights.dtype) @ own_weights
+        terms = sums.astype(kind) * weights[first:].astype(kind)
+        products[i, i:] = products[i:, i] = np.add.reduceat(terms, firsts[i:-1] - first)
     return products
 
 
-def moments(rows: np.ndarray) -> np.ndarray:
-    """The cross-products of rows of 64-bit integers with a 1 put before each.
+def _block_moments(block: np.ndarray) -> np.ndarray:
+    kind, lowest = exact_type(len(block) * (2 * int(np.abs(block).max())) ** 2), block.min(axis=0)
+    found = cross_products(*bit_planes(np.insert((block - lowest).view(np.uint64), 0, 1, axis=1)), kind)
+    # Undo the shift, on one side of the products and then on the other.
+    found[1:] += np.outer(lowest.astype(kind), found[0])
+    found[:, 1:] += np.outer(found[:, 0], lowest.astype(kind))
+    return found
+
+
+def moments(rows: np.ndarray, earlier: np.ndarray | None = None) -> np.ndarray:
+    """The cross-products of rows of 64-bit integers with a 1 put before each, added to the ``earlier`` ones.
 
-    So ``[0, 0]`` is the number of rows and ``[0, 1:]`` their sum, and the moments of several sets add up.
+    So ``[0, 0]`` is the number of rows and ``[0, 1:]`` their sum. Entries become Python integers when they must.
     """
-    total = np.zeros((rows.shape[1] + 1,) * 2, object)
+    total = np.zeros((rows.shape[1] + 1,) * 2, np.int64) if earlier is None else earlier
     for start in range(0, len(rows), BLOCK_ROWS):
-        block = rows[start : start + BLOCK_ROWS]
-        lowest = block.min(axis=0)
-        found = cross_products(bit_planes(np.insert((block - lowest).view(np.uint64), 0, 1, axis=1)))
-        # Undo the shift, on one side of the products and then on the other.
-        found[1:] += np.outer(lowest.astype(object), found[0])
-        found[:, 1:] += np.outer(found[:, 0], lowest.astype(object))
-        total += found
+        found = _block_moments(rows[start : start + BLOCK_ROWS])
+        # No cross-product exceeds the largest sum of squares.
+        kind = exact_type(int(total.diagonal().max()) + int(found.diagonal().max()))
+        total = total.astype(kind, copy=False) + found.astype(kind, copy=False)
     return total
 
 

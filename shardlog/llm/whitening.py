@@ -4,7 +4,8 @@ Raw embeddings crowd along a few directions, which then decide every distance. V
 fixed grid, whose moments ``bit_slices`` sums exactly. The covariance is centred in integers too, so however far
 the vectors lie from zero, nothing cancels, and the first rounding comes just before the eigendecomposition.
 
-Fitting and applying each read the vectors once and shuffle none. The driver holds one matrix of the dimension.
+Fitting and applying each read the vectors once and shuffle none; finding a dimension that is not given takes a
+further scan. The driver holds one matrix of the dimension.
 """
 
 from __future__ import annotations
@@ -158,7 +159,7 @@ def _usual_dimension(embeddings: DataFrame) -> int:
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch], grid: Grid, dimension: int) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((dimension + 1,) * 2, object)
+    total = np.zeros((dimension + 1,) * 2, np.int64)
     for batch in batches:
-        total += bit_slices.moments(grid.read(batch["embedding"], dimension)[1])
+        total = bit_slices.moments(grid.read(batch["embedding"], dimension)[1], total)
     yield from bit_slices.as_digits(total)

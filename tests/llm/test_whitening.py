@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -39,6 +40,27 @@ def test_popcounts_give_the_exact_moments(n_rows, largest):
     assert (bit_slices.moments(rows) == extended.T @ extended).all()
 
 
+def test_moments_stay_exact_when_their_sum_outgrows_64_bits():
+    rows, total = np.array([[2**30 - 1, 1 - 2**30], [2**30 - 2, 5]]), None
+    extended = np.insert(rows, 0, 1, axis=1).astype(object)
+    for n_times in range(1, 12):
+        total = bit_slices.moments(rows, total)
+        assert total.tolist() == (n_times * extended.T @ extended).tolist()
+        assert (total.dtype == object) == (n_times > 4)
+
+
+def test_an_outlier_in_long_vectors_takes_little_memory():
+    rows = np.random.default_rng(0).integers(-50, 50, (bit_slices.BLOCK_ROWS, 256))
+    rows[7, 3] = 2**60
+    tracemalloc.start()
+    try:
+        found, (_, peak) = bit_slices.moments(rows), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * rows.nbytes
+    assert found[3:6, 1:].tolist() == (rows[:, 2:5].astype(object).T @ rows.astype(object)).tolist()
+
+
 def test_the_query_equals_brute_force(spark):
     ids, embeddings = zip(*sorted(support.sample_rows("embeddings", "vec_id", "embedding")))
     whitened, deviations, shares = plainly_whitened(embeddings, 8)
