@@ -31,6 +31,7 @@ from shardlog.llm.columns import identity, whole_text
 from shardlog.llm.components import connected_components
 from shardlog.llm.shingle_sets import Banding, ShingleSets
 from shardlog.llm.tasks import prepare, short_lived_shuffles, shuffled
+from shardlog.operators.skew import as_lookup
 from shardlog.workspace import Scratch, materialize, scratch
 
 BLOCK_BYTES = 1 << 20
@@ -48,7 +49,7 @@ class Similarity:
     shingle_words: int = 5
     threshold: float = 0.8
     band_rows: int = 5
-    """More rows bring fewer dissimilar documents together, and take more bands."""
+    """More rows bring fewer dissimilar documents together, and take more bands. A low threshold gets fewer."""
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or self.band_rows < 1 or not 0 < self.threshold <= 1:
@@ -61,9 +62,10 @@ class Similarity:
 
     def sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each ``node`` with the ``n_shingles`` and the ``buckets`` of its text."""
+        banding = Banding.affordable(self.ratio, self.band_rows)
         for batch in text_chunks(batches):
             sets = ShingleSets.of(batch["text"], self.shingle_words)
-            keys = Banding(self.ratio, self.band_rows).buckets(sets)
+            keys = banding.buckets(sets)
             buckets = pa.ListArray.from_arrays(bounds_of((sets.sizes > 0) * keys.shape[1]), keys.ravel())
             yield pa.record_batch({"node": batch["node"], "n_shingles": sets.sizes, "buckets": buckets})
 
@@ -100,20 +102,43 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block
     any other, and ``component_id`` is null only if its group has no id at all. Other columns are ignored; no rows
     give no rows. ``block_bytes`` affects only the cost.
     """
-    spark, (doc, version) = prepare(docs.sparkSession), identity()
-    node = F.struct(doc, F.isnull("doc_id"), version, byte_length(F.col("text").cast("string")) + _ROW_BYTES)
-    texts = docs.select(node.cast(_NODE).alias("node"), whole_text().alias("text"))
-    sketches = texts.mapInArrow(similarity.sketches, f"node {_NODE}, n_shingles bigint, buckets array<bigint>")
-    sketches = materialize(sketches)
-    with scratch(spark) as keep, short_lived_shuffles(spark):
-        roots = _Search(similarity, block_bytes, keep).components(sketches, texts)
-    return _rooted(sketches, roots).selectExpr(
+    return _rooted(*_sketches_and_roots(docs, similarity, block_bytes)).selectExpr(
         "if(node.has_no_id, null, node.doc) as doc_id",
         "n_shingles",
         "if(root.has_no_id, null, root.doc) as component_id",
     )
 
 
+def drop_similar(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Exactly one row of each of the :func:`similar_groups`, with all its columns unchanged.
+
+    The row with the smallest id stays, null ids last and ties by a hash of the text. Of rows equal in id and text,
+    any one stays. Null and wordless texts link with nothing, so they all stay. No rows give no rows.
+    """
+    sketches, roots = _sketches_and_roots(docs, similarity, block_bytes)
+    counted = _rooted(sketches.where("n_shingles > 0").groupBy("node").count(), roots)
+    surplus = materialize(counted.where("node != root or count > 1").selectExpr("node", "node = root as stays"))
+    rows = docs.select(_node(), F.struct("*").alias("document"))
+    single = rows.join(as_lookup(surplus), "node", "anti")
+    repeated = rows.join(as_lookup(surplus.where("stays")), "node", "semi").dropDuplicates(["node"])
+    return single.union(repeated).select("document.*")
+
+
+def _node() -> Column:
+    doc, version = identity()
+    weight = byte_length(F.col("text").cast("string")) + _ROW_BYTES
+    return F.struct(doc, F.isnull("doc_id"), version, weight).cast(_NODE).alias("node")
+
+
+def _sketches_and_roots(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """A sketch per row, and the ``root`` of each ``node`` that is not the first of its group."""
+    spark, texts = prepare(docs.sparkSession), docs.select(_node(), whole_text().alias("text"))
+    sketches = texts.mapInArrow(similarity.sketches, f"node {_NODE}, n_shingles bigint, buckets array<bigint>")
+    sketches = materialize(sketches)
+    with scratch(spark) as keep, short_lived_shuffles(spark):
+        return sketches, _Search(similarity, block_bytes, keep).components(sketches, texts)
+
+
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
 

@@ -16,6 +16,7 @@ from shardlog.llm.arrays import bounds_of, changes, from_bytes, ranges, scramble
 from shardlog.llm.words import Words
 
 MISS_PROBABILITY = 1e-9
+AFFORDABLE_BANDS = 128
 
 _NO_WORD = -1
 
@@ -117,16 +118,28 @@ class Banding:
     threshold: Fraction
     rows: int
 
+    @classmethod
+    def affordable(cls, threshold: Fraction, max_rows: int) -> Banding:
+        """The most rows, one at least, that take no more than ``AFFORDABLE_BANDS``. Fewer rows miss no more pairs."""
+        rows = 1
+        while rows < max_rows and cls(threshold, rows + 1).n_bands <= AFFORDABLE_BANDS:
+            rows += 1
+        return cls(threshold, rows)
+
     @property
-    def n_permutations(self) -> int:
+    def n_bands(self) -> int:
         miss = max(1 - self.threshold**self.rows, MISS_PROBABILITY)
-        return self.rows * math.ceil(math.log(MISS_PROBABILITY, miss) / 2)
+        return 2 * math.ceil(math.log(MISS_PROBABILITY, miss) / 2)
+
+    @property
+    def n_permutations(self) -> int:
+        return self.n_bands * self.rows // 2
 
     def buckets(self, sets: ShingleSets) -> np.ndarray:
         """A row of bucket keys, one per band, for each non-empty set."""
-        n_bands = 2 * self.n_permutations // self.rows
-        bands = min_max_signatures(sets, self.n_permutations).reshape(n_bands, self.rows, np.count_nonzero(sets.sizes))
-        keys = scramble(np.arange(n_bands))[:, None]
+        shape = self.n_bands, self.rows, np.count_nonzero(sets.sizes)
+        bands = min_max_signatures(sets, self.n_permutations).reshape(shape)
+        keys = scramble(np.arange(self.n_bands))[:, None]
         for row in range(self.rows):
             keys = scramble(keys + bands[:, row])
         return keys.T.view(np.int64)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from shardlog.llm import minhash, queries, queries_sql
-from shardlog.llm.minhash import Similarity, similar_groups
+from shardlog.llm.minhash import Similarity, drop_similar, similar_groups
 from shardlog.llm.shingle_sets import Banding, ShingleSets, min_max_signatures
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, components, documents, prose
@@ -74,6 +74,20 @@ def test_odd_rows_chains_and_pairs_right_at_the_threshold(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert_rows(similar_groups(documents(spark, [])), [])
+    assert_rows(support.id_and_text(drop_similar(documents(spark, []))), [])
+
+
+def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+    first, second, third = (prose(seed, 100) for seed in range(3))
+    staying = [(1, f"{first} more"), (7, second), (None, third), (7, "short"), (8, None), (8, None), (9, " ")]
+    copies = [(2, first), (2, first), (None, first.upper()), (7, second), (None, third), (10, "SHORT")]
+    assert_rows(support.id_and_text(drop_similar(documents(spark, copies + staying))), staying)
+
+
+@pytest.mark.parametrize(("percent", "rows"), [(100, 5), (85, 5), (80, 5), (50, 2), (30, 1), (1, 1)])
+def test_a_low_threshold_takes_shorter_bands_and_misses_no_more(percent, rows):
+    banding = Banding.affordable(Fraction(percent, 100), max_rows=5)
+    assert banding.rows == rows and (1 - (percent / 100) ** rows) ** banding.n_bands <= 1e-9
 
 
 def test_a_cloud_of_edits_in_small_blocks_loses_no_link(spark, meetings):
