@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlog.llm import bit_slices
@@ -41,7 +41,8 @@ class Grid:
     def read(self, vectors: pa.ListArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the usable vectors, and a row of integers for each."""
         fitting = np.flatnonzero(pc.fill_null(vectors.value_lengths(), -1).to_numpy() == dimension)
-        entries = vectors.take(fitting).flatten().to_numpy(zero_copy_only=False).reshape(len(fitting), dimension)
+        entries = vectors.take(fitting).flatten().to_numpy(zero_copy_only=False)
+        entries = entries.astype(np.float64, copy=False).reshape(len(fitting), dimension)
         usable = (np.abs(entries) < _MAX_MAGNITUDE / self.scale).all(axis=1)
         return fitting[usable], np.floor(entries[usable] * self.scale).astype(np.int64) + self.offset
 
@@ -90,7 +91,7 @@ def fit_whitening(
     none. Components of equal variance are any orthonormal basis of their space, the same in every run.
     """
     prepare(vectors.sparkSession)
-    embeddings = vectors.select(F.col("embedding").cast("array<double>"))
+    embeddings = vectors.select(_embedding(vectors))
     dimension = dimension or _usual_dimension(embeddings)
     digits = embeddings.mapInArrow(partial(_task_moments, grid=grid, dimension=dimension), bit_slices.DIGITS)
     moments = bit_slices.sum_digits(digits, dimension + 1)
@@ -128,7 +129,7 @@ def whiten(vectors: DataFrame, whitening: Whitening) -> DataFrame:
                 }
             )
 
-    given = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    given = vectors.select(F.col("vec_id").cast("bigint"), _embedding(vectors))
     return given.mapInArrow(transform, f"vec_id bigint, whitened array<double>, deviation decimal({_DEVIATION_DIGITS})")
 
 
@@ -153,6 +154,12 @@ def identity_error(whitened: DataFrame, n_components: int) -> float:
     return float(np.abs(covariance - np.eye(n_components)).max(initial=0))
 
 
+def _embedding(vectors: DataFrame) -> Column:
+    """The column as floats or doubles. Tasks widen floats themselves, as Spark's cast would box every entry."""
+    is_float = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    return F.col("embedding") if is_float else F.col("embedding").cast("array<double>")
+
+
 def _usual_dimension(embeddings: DataFrame) -> int:
     lengths = embeddings.groupBy(F.array_size("embedding").alias("length")).count().where("length > 0")
     return lengths.agg(F.max(F.struct("count", "length"))["length"]).collect()[0][0] or 1

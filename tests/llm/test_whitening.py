@@ -6,6 +6,7 @@ import math
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shardlog.llm import bit_slices, queries
@@ -88,6 +89,12 @@ def test_odd_rows_far_from_zero_in_any_partitioning(spark):
     assert_equal_but_for_signs(np.array(whitened)[:, :1], expected)
 
 
+def test_floats_are_widened_before_they_are_put_on_the_grid():
+    floats = pa.array([[0.7, -0.1], [None, 1.0], None, [math.inf, 1.0]], pa.list_(pa.float32()))
+    usable, rows = Grid(scale=10).read(floats, dimension=2)
+    assert usable.tolist() == [0] and rows.tolist() == [[6, -2]]
+
+
 def test_directions_without_variance_give_no_component(spark):
     rows = vectors(spark, enumerate([[1.0, 0.0, 5.0], [-1.0, 0.0, 5.0], [0.0, 1.0, 5.0], [0.0, -1.0, 5.0]]))
     whitening = fit_whitening(rows, n_components=8)
