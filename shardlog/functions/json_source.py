@@ -23,11 +23,16 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def strict_options(max_depth: int = _UNLIMITED) -> dict[str, str]:
+    """Options with which Spark's parser accepts only standard JSON, but strings and numbers of any length."""
+    limits = {"maxNestingDepth": str(max_depth), "maxNumLen": str(_UNLIMITED), "maxStringLen": str(_UNLIMITED)}
+    return limits | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def read_value(text: str, shape: str, max_depth: int = _UNLIMITED - 1) -> str:
     """The strictly valid value that ``text`` starts with, as the type ``shape``. Only keys are limited in length."""
-    options = f"""map('maxNestingDepth', '{max_depth + 1}', 'maxNumLen', '{_UNLIMITED}', 'maxStringLen', '{_UNLIMITED}',
-        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
-    return f"get(from_json('[' || {text} || ']', 'array<{shape}>', {options}), 0)"
+    options = ", ".join(f"'{name}', '{value}'" for name, value in strict_options(max_depth + 1).items())
+    return f"get(from_json('[' || {text} || ']', 'array<{shape}>', map({options})), 0)"
 
 
 def levels(text: str) -> str:

@@ -125,6 +125,14 @@ def test_every_cut_line_is_reported_once_with_its_text(spark, tmp_path, job):
     assert sequences(good) == ["1"]
 
 
+def test_a_valid_line_is_a_record_whatever_its_size_or_depth(spark, tmp_path):
+    extras = [f'"data_b64":"{"A" * 21_000_000}"', f'"trace":{"[" * 5000}{"]" * 5000}', f'"count":{"9" * 2000}']
+    lines = [f'{{"shard_id":"s","sequence_number":"{n}",{extra}}}' for n, extra in enumerate(extras)]
+    write_lines(tmp_path / "0.json", lines)
+    found = read_records(spark, str(tmp_path), "json").selectExpr("sequence_number", "length(data_b64)", "read_error")
+    assert_rows(found, [("0", 21_000_000, None), ("1", None, None), ("2", None, None)])
+
+
 def test_an_archive_takes_folders_and_streams_alike_and_counts_a_further_copy_of_a_line(spark, tmp_path):
     tables = RecordArchive(spark, f"{tmp_path}/records", f"{tmp_path}/quarantine")
     write_lines(tmp_path / "in/0.json", [json_line(1), *CUT_LINES])
