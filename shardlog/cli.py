@@ -31,7 +31,7 @@ from shardlog.sources.actions import read_action_lines
 from shardlog.sources.records import read_records
 from shardlog.sources.tables import read_files, stream_files
 from shardlog.streaming.consumer import PositionConsumer, start_batch_consumer
-from shardlog.streaming.ingest import start_ingest
+from shardlog.streaming.ingest import start_export, start_ingest, start_routing
 from shardlog.streaming.ordered import OrderedConsumer
 from shardlog.streaming.runner import Trigger, stop_in_order
 from shardlog.streaming.sender import StreamSender
@@ -118,6 +118,18 @@ def _route(spark: SparkSession, options: argparse.Namespace) -> None:
     route_logs(spark, options.source, options.output, options.year, options.format)
 
 
+def _route_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the four route tables up to date with a growing folder of records."""
+    query = start_routing(_stream(spark, options), options.output, options.year, _trigger(options))
+    _stoppable(query).awaitTermination()
+
+
+def _export_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep exporting a growing folder of records as JSON log documents."""
+    query = start_export(_stream(spark, options), options.output, options.env, options.year, _trigger(options))
+    _stoppable(query).awaitTermination()
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Transform, batch and deliver a folder of records once."""
     _consumer(spark, options).backfill(options.source, options.format)
@@ -127,7 +139,7 @@ def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Transform, batch and deliver a growing folder of records, resuming where it stopped."""
     consumer, records = _consumer(spark, options, options.idle), _stream(spark, options)
     if options.idle is None and options.checkpoint_every is None and not options.wall_clock:
-        _stoppable(start_batch_consumer(records, consumer, _trigger(options))).awaitTermination()
+        _stoppable(start_batch_consumer(records, consumer, _trigger(options), options.once)).awaitTermination()
         return
     ordered = OrderedConsumer(consumer, _checkpoint_period(options), options.wall_clock)
     trigger = None if options.wall_clock and not options.every else _trigger(options)
@@ -217,10 +229,13 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("archive", help="folder for the records")
     archive.add_argument("quarantine", help="folder for the unreadable lines")
     ingest_stream = command("ingest-stream", _ingest_stream, folders, decoding, logs, streaming)
-    ingest_stream.add_argument("--horizon", help="how long to remember record keys (default: for ever)")
+    ingest_stream.add_argument("--horizon", help="how long Spark's state drops repeats, which spares the ledger")
     command("route", _route, folders, decoding)
+    command("route-stream", _route_stream, folders, decoding, streaming)
+    command("export-stream", _export_stream, folders, decoding, logs, streaming)
     command("backfill", _backfill, folders, decoding, delivery)
     consume = command("consume", _consume, folders, decoding, delivery, waiting, streaming)
+    consume.add_argument("--once", action="store_true", help="skip a record that comes again in a later micro-batch")
     consume.add_argument("--wall-clock", action="store_true", help="keep running, and send idle batches by real time")
     send = command("send", _send, sending)
     send.add_argument("source", help="Parquet folder of tagged messages")

@@ -58,15 +58,8 @@ def document_tables(spark: SparkSession, output: str) -> TableSet:
     return TableSet(spark, output, columns, partition_by=["log_date"], file_format="text")
 
 
-def export_log_documents(
-    spark: SparkSession, source: str, output: str, env: str, year: int | None = None, file_format: str = "parquet"
-) -> TableSet:
-    """Add a folder of records to the :func:`document_tables` under ``output``, each record once.
-
-    A line of ``documents`` has the record key, ``msg_idx`` and the log as ``document``. A line of ``quarantine``
-    has a failure's ``error`` and original content, bytes in base64.
-    """
-    tables = document_tables(spark, output)
+def document_intake(tables: TableSet, env: str, year: int | None) -> Intake:
+    """The way into :func:`document_tables` that folders and streams share."""
 
     def lines(records: DataFrame) -> DataFrame:
         document = json_lines.line(MESSAGE_KEY, _DOCUMENT, "document_json")
@@ -81,7 +74,19 @@ def export_log_documents(
     def keys(stored: DataFrame) -> DataFrame:
         return stored.select(json_lines.header(_DOCUMENT, _HEADER).alias("header")).select("header.*")
 
-    Intake(tables.files, lines, keys).add_files(RecordFiles.under(spark, source, file_format))
+    return Intake(tables.files, lines, keys)
+
+
+def export_log_documents(
+    spark: SparkSession, source: str, output: str, env: str, year: int | None = None, file_format: str = "parquet"
+) -> TableSet:
+    """Add a folder of records to the :func:`document_tables` under ``output``, each record once.
+
+    A line of ``documents`` has the record key, ``msg_idx`` and the log as ``document``. A line of ``quarantine``
+    has a failure's ``error`` and original content, bytes in base64.
+    """
+    tables = document_tables(spark, output)
+    document_intake(tables, env, year).add_files(RecordFiles.under(spark, source, file_format))
     return tables
 
 

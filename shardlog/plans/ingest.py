@@ -66,7 +66,8 @@ def log_table_rows(records: DataFrame, env: str, year: int | None = None) -> Dat
     return with_sql(logs, part_idx="int(null)", first_error="string(null)")
 
 
-def _intake(tables: TableSet, env: str, year: int | None) -> Intake:
+def log_intake(tables: TableSet, env: str, year: int | None) -> Intake:
+    """The way into :func:`log_tables` that folders and streams share."""
     return Intake(tables.files, lambda records: tables.shaped(log_table_rows(records, env, year)))
 
 
@@ -79,7 +80,7 @@ def ingest_logs(
     in exactly one of the two tables. What is stored stays as it is, whatever later happens to the folder.
     """
     tables = log_tables(spark, output)
-    _intake(tables, env, year).add_files(RecordFiles.under(spark, source, file_format))
+    log_intake(tables, env, year).add_files(RecordFiles.under(spark, source, file_format))
     return tables
 
 
@@ -112,6 +113,6 @@ def reprocess_quarantine(tables: TableSet, env: str, year: int | None = None) ->
         tables.files.tidy()
         return
     # Content that unwraps to nothing leaves no row, so its record's key must be in the ledger by then.
-    _intake(tables, env, year).ledger()
+    log_intake(tables, env, year).ledger()
     parts = _filed(retry_failures(tables.read("quarantine"), env, year))
     tables.write(parts, f"{retry}-{tables.files.n_writes()}", replacing="quarantine")

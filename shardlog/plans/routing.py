@@ -33,11 +33,8 @@ def route_tables(spark: SparkSession, output: str) -> TableSet:
     return TableSet(spark, output, {**columns, "quarantine": QUARANTINE_COLUMNS})
 
 
-def route_logs(
-    spark: SparkSession, source: str, output: str, year: int | None = None, file_format: str = "parquet"
-) -> TableSet:
-    """Add the usable routes in a folder of records to the :func:`route_tables` under ``output``, each record's once."""
-    tables = route_tables(spark, output)
+def route_intake(tables: TableSet, year: int | None) -> Intake:
+    """The way into :func:`route_tables` that folders and streams share."""
 
     def routes_of(records: DataFrame) -> DataFrame:
         logs = decode_records(records, year=year).withColumn("team", owning_team())
@@ -45,7 +42,15 @@ def route_logs(
         routes = compute_once(explode_routes(logs, keep_unrouted=True), "table", table)
         return tables.shaped(routes.where("`table` is not null"))
 
-    Intake(tables.files, routes_of).add_files(RecordFiles.under(spark, source, file_format))
+    return Intake(tables.files, routes_of)
+
+
+def route_logs(
+    spark: SparkSession, source: str, output: str, year: int | None = None, file_format: str = "parquet"
+) -> TableSet:
+    """Add the usable routes in a folder of records to the :func:`route_tables` under ``output``, each record's once."""
+    tables = route_tables(spark, output)
+    route_intake(tables, year).add_files(RecordFiles.under(spark, source, file_format))
     return tables
 
 

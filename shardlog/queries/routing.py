@@ -9,7 +9,10 @@ from shardlog.operators import routes
 from shardlog.plans import routing as routing_jobs
 from shardlog.plans.ingest import MESSAGE_KEY
 from shardlog.queries.capture import WHOLE_TABLE, YEAR, entries
+from shardlog.sinks.tables import TableSet
+from shardlog.sources.replay import Replay
 from shardlog.sources.tables import read_table, table_path
+from shardlog.streaming.ingest import start_routing
 from shardlog.workspace import work_folder
 
 _ROUTE = ("entry_id", "route_idx")
@@ -53,6 +56,18 @@ def alert_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stored route tables, together, after all records have been routed."""
     tables = routing_jobs.route_logs(spark, table_path(data_dir, "shard_records"), work_folder(spark, "routes"), YEAR)
+    return _stored_routes(tables)
+
+
+def stream_route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four route tables, together, that a stream of all records has filled across a restart."""
+    output = work_folder(spark, "routes")
+    replay = Replay(spark, table_path(data_dir, "shard_records"), "shard_records")
+    replay.play(lambda records: start_routing(records, output, YEAR))
+    return _stored_routes(routing_jobs.route_tables(spark, output))
+
+
+def _stored_routes(tables: TableSet) -> DataFrame:
     stored = tables.files.read().where("`table` != 'quarantine'")
     return stored.selectExpr(
         *MESSAGE_KEY,

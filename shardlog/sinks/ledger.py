@@ -46,6 +46,9 @@ class KeyLedger:
         self._keys = Table(spark, path, options={"maxRecordsPerFile": KEYS_PER_FILE})
         self._pages = SnapshotTable(spark, f"{path}/_index")
 
+    def exists(self) -> bool:
+        return self._keys.exists()
+
     def read(self) -> DataFrame:
         return self._keys.read()
 
@@ -64,7 +67,7 @@ class KeyLedger:
 
     def unseen(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """The rows whose key no load other than ``load`` has added. They are shuffled only if very many are old."""
-        if not self._keys.exists():
+        if not self.exists():
             return rows
         self._complete_index()
         tops = as_lookup(self._pages.read().groupBy("lane").agg(F.max("highest").alias("top")))

@@ -16,18 +16,21 @@ from shardlog.sinks.tables import Table
 from shardlog.streaming.runner import Trigger, start_loads
 
 
-def start_batch_consumer(records: DataFrame, consumer: Consumer, trigger: Trigger = None) -> StreamingQuery:
+def start_batch_consumer(
+    records: DataFrame, consumer: Consumer, trigger: Trigger = None, once: bool = False
+) -> StreamingQuery:
     """Run a :class:`Consumer` over a stream of records.
 
     Each micro-batch sends all of its batches, full or not, before Spark stores its progress, so
     ``stop_in_order`` leaves nothing open. A sink error other than a partial failure stops the query,
     and the next start replays that micro-batch. The trigger interval bounds how long a message waits.
 
-    A record redelivered in a later micro-batch is sent again, under the same identity. To spend
-    state on preventing that, pass ``dedupe_records(records)``. For batches that stay open until they are
-    full or idle, see ``OrderedConsumer``.
+    What a backfill into the same output has settled is skipped. A record redelivered in a later micro-batch
+    is sent again, under the same identity, unless ``once`` is set: then the stream's records are
+    remembered too. For batches that stay open until they are full or idle, see ``OrderedConsumer``.
     """
-    return start_loads(records, consumer.output, partial(consumer.consume, after=consumer.stream_origin()), trigger)
+    consume = partial(consumer.consume, after=consumer.stream_origin(), once=once)
+    return start_loads(records, consumer.output, consume, trigger)
 
 
 class PositionConsumer:

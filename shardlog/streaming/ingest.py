@@ -1,4 +1,8 @@
-"""Store a stream's records, or the logs inside them, exactly once."""
+"""Store a stream's records, or the logs, routes or documents inside them, exactly once.
+
+The last three share their output's key ledger with the table jobs. So an archive can be loaded first and a stream
+that overlaps it followed afterwards, or the other way round, and a stream whose progress is lost doubles nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardlog.operators.records import RECORD_KEY, drop_redelivered, stray_id
-from shardlog.plans.ingest import log_table_rows, log_tables
+from shardlog.plans.documents import document_intake, document_tables
+from shardlog.plans.ingest import log_intake, log_tables
+from shardlog.plans.routing import route_intake, route_tables
 from shardlog.session import ship_package
 from shardlog.sinks.tables import Table
 from shardlog.streaming.runner import Trigger, start_loads
@@ -61,6 +67,24 @@ def start_ingest(
     horizon: str | None = None,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Append each message once to the ``log_tables`` under ``output``, as a log or to the quarantine."""
-    rows = log_table_rows(dedupe_records(records, horizon), env, year)
-    return start_loads(rows, output, log_tables(records.sparkSession, output).write, trigger)
+    """Append each message once to the ``log_tables`` under ``output``, as a log or to the quarantine.
+
+    ``horizon`` affects only the cost: repeats within it are dropped by Spark's state, and open no file of the ledger.
+    """
+    intake = log_intake(log_tables(records.sparkSession, output), env, year)
+    arriving = records if horizon is None else dedupe_records(records, horizon)
+    return start_loads(arriving, output, intake.add_micro_batch, trigger)
+
+
+def start_routing(records: DataFrame, output: str, year: int | None = None, trigger: Trigger = None) -> StreamingQuery:
+    """Append the usable routes of each record once to the ``route_tables`` under ``output``."""
+    intake = route_intake(route_tables(records.sparkSession, output), year)
+    return start_loads(records, output, intake.add_micro_batch, trigger)
+
+
+def start_export(
+    records: DataFrame, output: str, env: str, year: int | None = None, trigger: Trigger = None
+) -> StreamingQuery:
+    """Append each message once to the ``document_tables`` under ``output``, as a document or to the quarantine."""
+    intake = document_intake(document_tables(records.sparkSession, output), env, year)
+    return start_loads(records, output, intake.add_micro_batch, trigger)

@@ -57,6 +57,9 @@ def route_logs(tables):
             yield *head, route.type, target, route.rule, *rest
 
 
+stream_route_logs = route_logs
+
+
 def export_analytics_events(tables):
     for line, log in logs.decoded_lines(tables):
         event = {name: value for name, value in log.fields.items() if name != "_kvmeta"}
