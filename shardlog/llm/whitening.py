@@ -10,21 +10,24 @@ further scan. The driver holds one matrix of the dimension.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlog.llm import bit_slices
 from shardlog.llm.tasks import prepare
+from shardlog.workspace import Folder
 
 _MAX_MAGNITUDE = 2**61
 _DEVIATION_DIGITS = 38
+_MOMENTS_FILE = "moments.json"
 
 
 @dataclass(frozen=True)
@@ -78,31 +81,85 @@ class Whitening:
         return whitened, n * n * squares - 2 * n * products + rest @ rest
 
 
-def fit_whitening(
-    vectors: DataFrame, n_components: int | None = None, grid: Grid = Grid(), dimension: int | None = None
-) -> Whitening:
-    """Learn the first ``n_components``, by default all, from every usable ``embedding`` of ``vectors``.
+@dataclass(frozen=True)
+class Moments:
+    """The exact count, sums and cross-products of some vectors, which is all that a whitening needs of them.
 
-    A vector is not usable if it is null or empty, if an entry is null, not finite or beyond 2 ** 61 on the grid,
-    or if its length is not ``dimension``, by default the most common one (the longer of equals). Repeated rows
-    count again. The covariance has the divisor ``n_vectors``.
+    They add and subtract without error. So a growing collection is refitted from its new and withdrawn vectors
+    alone, with the very result of reading it whole.
+    """
+
+    grid: Grid
+    matrix: np.ndarray
+    """Python integers, laid out as by ``bit_slices.moments``."""
+
+    @property
+    def n_vectors(self) -> int:
+        return self.matrix[0, 0]
+
+    @property
+    def dimension(self) -> int:
+        return len(self.matrix) - 1
+
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both collections. Those of no vectors go with any others."""
+        if not self.matrix.any() or not other.matrix.any():
+            return self if self.matrix.any() else other
+        if (self.grid, self.dimension) != (other.grid, other.dimension):
+            raise ValueError("moments of different grids or dimensions cannot be combined")
+        return Moments(self.grid, self.matrix + other.matrix)
+
+    def __sub__(self, other: Moments) -> Moments:
+        """The moments without those of ``other``, whose vectors must have been counted here."""
+        if other.n_vectors > self.n_vectors:
+            raise ValueError("more vectors are withdrawn than were counted")
+        return self + Moments(other.grid, -other.matrix)
+
+    def whitening(self, n_components: int | None = None) -> Whitening:
+        """The first ``n_components``, by default all, of the covariance with the divisor ``n_vectors``.
+
+        A direction without variance cannot be whitened and gives no component, so no vectors, or all equal ones,
+        give none. Components of equal variance are any orthonormal basis of their space, the same in every run.
+        """
+        n, sums = self.n_vectors, self.matrix[0, 1:]
+        covariance = ((n * self.matrix[1:, 1:] - np.outer(sums, sums)) / max(n * n, 1)).astype(np.float64)
+        variances, axes = np.linalg.eigh(covariance)
+        noise = variances[-1] * self.dimension * np.finfo(np.float64).eps
+        chosen = np.flatnonzero(variances > noise)[::-1][:n_components]
+        signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(self.dimension)])
+        return Whitening(self.grid, n, sums, (axes * signs)[:, chosen], variances[chosen], float(np.trace(covariance)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the moments, with every digit, in a folder that holds none yet."""
+        folder = Folder(spark, path)
+        if folder.exists(_MOMENTS_FILE):
+            raise FileExistsError(f"{folder.path} holds moments already")
+        folder.write(_MOMENTS_FILE, json.dumps({"grid": asdict(self.grid), "matrix": self.matrix.tolist()}).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Moments:
+        stored = json.loads(Folder(spark, path).read(_MOMENTS_FILE))
+        return cls(Grid(**stored["grid"]), np.array(stored["matrix"], object))
+
+
+def measure_moments(vectors: DataFrame, grid: Grid = Grid(), dimension: int | None = None) -> Moments:
+    """The moments of every usable ``embedding`` of ``vectors``. Repeated rows count again.
 
-    A direction without variance cannot be whitened and gives no component, so no rows, or all equal ones, give
-    none. Components of equal variance are any orthonormal basis of their space, the same in every run.
+    A vector is not usable if it is null or empty, if an entry is null, not finite or beyond 2 ** 61 on the grid,
+    or if its length is not ``dimension``, by default the most common one (the longer of equals).
     """
     prepare(vectors.sparkSession)
     embeddings = vectors.select(_embedding(vectors))
     dimension = dimension or _usual_dimension(embeddings)
     digits = embeddings.mapInArrow(partial(_task_moments, grid=grid, dimension=dimension), bit_slices.DIGITS)
-    moments = bit_slices.sum_digits(digits, dimension + 1)
-    n, sums = moments[0, 0], moments[0, 1:]
-    covariance = ((n * moments[1:, 1:] - np.outer(sums, sums)) / max(n * n, 1)).astype(np.float64)
-
-    variances, axes = np.linalg.eigh(covariance)
-    noise = variances[-1] * dimension * np.finfo(np.float64).eps
-    chosen = np.flatnonzero(variances > noise)[::-1][:n_components]
-    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(dimension)])
-    return Whitening(grid, n, sums, (axes * signs)[:, chosen], variances[chosen], float(np.trace(covariance)))
+    return Moments(grid, bit_slices.sum_digits(digits, dimension + 1))
+
+
+def fit_whitening(
+    vectors: DataFrame, n_components: int | None = None, grid: Grid = Grid(), dimension: int | None = None
+) -> Whitening:
+    """:meth:`Moments.whitening` of all vectors that :func:`measure_moments` can use. No rows give no components."""
+    return measure_moments(vectors, grid, dimension).whitening(n_components)
 
 
 def whiten(vectors: DataFrame, whitening: Whitening) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from shardlog.llm import bit_slices, queries
-from shardlog.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from shardlog.llm.whitening import Grid, Moments, fit_whitening, identity_error, measure_moments, whiten
 from tests.llm import support
 from tests.support import assert_rows, frame, tuples, write_file
 
@@ -107,3 +107,26 @@ def test_directions_without_variance_give_no_component(spark):
 def test_the_query_has_no_rows_without_any_variance(spark, tmp_path, rows):
     write_file(tmp_path / "embeddings.parquet", EMBEDDINGS, rows)
     assert_rows(queries.whitened_embeddings(spark, str(tmp_path)), [])
+
+
+def test_stored_moments_follow_new_and_withdrawn_vectors_exactly(spark, tmp_path):
+    rows = list(enumerate((np.random.default_rng(0).normal(size=(90, 4)) + 1e9).tolist()))
+    first, added, withdrawn, nothing = (
+        measure_moments(vectors(spark, part)) for part in (rows[:60], rows[60:], rows[:10], [])
+    )
+    first.save(spark, str(tmp_path))
+    updated = nothing + Moments.load(spark, str(tmp_path)) + added - withdrawn - nothing
+    exact = np.array([[1, *(math.floor(1024 * entry) for entry in embedding)] for _, embedding in rows[10:]], object)
+    assert (updated.matrix == exact.T @ exact).all() and updated.matrix.max() > 2**64
+    assert (updated.whitening(3).axes == fit_whitening(vectors(spark, rows[10:]), 3).axes).all()
+    with pytest.raises(FileExistsError):
+        updated.save(spark, str(tmp_path))
+
+
+def test_moments_that_do_not_belong_together_are_refused():
+    def of(shape, grid=Grid()):
+        return Moments(grid, bit_slices.moments(np.ones(shape, np.int64)).astype(object))
+
+    for other in (of((2, 4)), of((2, 3), Grid(scale=2)), of((6, 3))):
+        with pytest.raises(ValueError):
+            of((5, 3)) - other
