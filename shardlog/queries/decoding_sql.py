@@ -143,6 +143,11 @@ PARSE_SYSLOG = f"""
         if(header is null, 'not_syslog', null) as error
     from ({_SYSLOG_LINES})"""
 
+EXTRACT_EMBEDDED_JSON = f"""
+    select entry_id, has_json, prefix, postfix, cardinality(fields)::int as n_fields,
+        if(has_json, to_json(fields)::varchar, null) as fields_json
+    from ({ENTRY_FIELDS})"""
+
 FLATTEN_LOG_FIELDS = f"""
     with pairs as (
         select entry_id, unnest(map_keys(fields)) as field_name, unnest(map_values(fields)) as item
